@@ -7,7 +7,7 @@ from areascore.config import PILLARS, Settings
 from areascore.functions.measures import clipped_score
 from areascore.operators.scaling import as_constants
 from areascore.stages.pillars import RAW_COLUMNS, is_priced
-from areascore.stages.prices import price_windows
+from areascore.stages.prices import with_price_window
 
 # The quantile sketch is off by at most one part in this many, by rank.
 MEDIAN_ACCURACY = 1000
@@ -20,7 +20,7 @@ def estimated_medians(sales: DataFrame, settings: Settings) -> DataFrame:
     """Each suburb's median price in the current and the base window, within 0.1% by rank."""
     median = F.percentile_approx("price", 0.5, MEDIAN_ACCURACY).cast("double")
     return (
-        price_windows(sales, settings)
+        with_price_window(sales, settings)
         .groupBy("suburb_id", "price_window")
         .agg(F.count("*").alias("n_sales"), median.alias("approx_median"))
     )

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from areascore.config import Settings
 from areascore.functions.arrays import sorted_quantile
-from areascore.functions.dates import month_start, months_before
 from areascore.functions.measures import (
     budget_headroom,
     clipped_score,
@@ -17,21 +16,25 @@ from areascore.functions.measures import (
 )
 from areascore.functions.parsing import round_to_whole
 from areascore.operators.joins import left_join_all, lookup_join
-from areascore.operators.quantiles import Quantile, grouped_quantiles, quantile_of_positions
+from areascore.operators.quantiles import (
+    Quantile,
+    grouped_quantiles,
+    quantile_of_positions,
+    split_by_group_size,
+)
 from areascore.operators.ranking import top_rows, top_rows_per_group, value_positions, with_rank
 from areascore.operators.scaling import as_constants, population_deviation, with_scores
 from areascore.runtime.scratch import materialize, reusable
-from areascore.stages.prices import in_current_window, in_either_window, price_figures
+from areascore.stages.prices import in_current_window, price_figures
 from areascore.stages.sales import dwelling_type, square_metres
 
 WEEKS_PER_YEAR = 52
 SUBMARKET = ("suburb_id", "dwelling_type")
 
 
-def busiest_names(sales: DataFrame, settings: Settings, k: int, min_sales: int) -> DataFrame:
-    """The ``k`` suburb names with most sales in the last year. Only they get a median."""
-    recent = sales.filter(in_current_window(settings))
-    recent = reusable(recent.select("suburb_name", _sale_day(), "price"))
+def busiest_names(sales: DataFrame, k: int, min_sales: int) -> DataFrame:
+    """The ``k`` suburb names with most sales. Only their medians are worked out."""
+    recent = reusable(sales.select("suburb_name", _sale_day(), "price"))
     activity = recent.groupBy("suburb_name").agg(
         F.count("*").alias("n_sales"), F.max("contract_date").alias("latest_sale")
     )
@@ -45,8 +48,7 @@ def busiest_names(sales: DataFrame, settings: Settings, k: int, min_sales: int)
 
 def affordability_by_dwelling_type(sales: DataFrame, settings: Settings) -> DataFrame:
     """Price figures per suburb and dwelling type. Each type is scored against its own kind."""
-    typed = _typed(sales.filter(in_either_window(settings)))
-    figures = materialize(price_figures(reusable(typed), settings, SUBMARKET))
+    figures = materialize(price_figures(reusable(_typed(sales)), settings, SUBMARKET))
     suburb_sales = F.sum("n_sales_12m").over(Window.partitionBy("suburb_id"))
     described = figures.drop("n_sales_5yr_ago").withColumns(
         {
@@ -59,24 +61,43 @@ def affordability_by_dwelling_type(sales: DataFrame, settings: Settings) -> Data
 
 
 def trailing_medians(sales: DataFrame, settings: Settings, n_months: int) -> DataFrame:
-    """Each suburb's twelve-month median at each of the last ``n_months`` whole months."""
-    this_month = settings.as_of.replace(day=1)
-    first, last = F.lit(months_before(this_month, n_months)), F.lit(months_before(this_month, 1))
-    sold = month_start(F.col("contract_date")).alias("sold")
-    enters, leaves = F.greatest("sold", first), F.least(F.add_months("sold", 11), last)
-    dated = reusable(sales.select("suburb_id", sold, "price").filter(enters <= leaves))
-    months = F.sequence(enters, leaves, F.expr("INTERVAL 1 MONTH"))
-    medians = grouped_quantiles(
-        dated.withColumn("month_start", F.explode(months)),
-        ["suburb_id", "month_start"],
-        {"median_price": Quantile("price")},
-        F.count("*").alias("n_sales"),
+    """Each suburb's twelve-month median at each of the last ``n_months`` whole months.
+
+    A sale counts in twelve windows but is shuffled once: its suburb's prices are sorted together,
+    and each window picks from that list. Only a suburb too large for one task has its sales
+    repeated per window and spread over the cluster.
+    """
+    last = settings.as_of.year * 12 + settings.as_of.month - 2
+    first = last - n_months + 1
+    sold = (F.year("contract_date") * 12 + F.month("contract_date") - 1).alias("sold")
+    dated = sales.select("suburb_id", sold, "price").filter(F.col("sold").between(first - 11, last))
+    ordinary, large = split_by_group_size(reusable(dated), ["suburb_id"])
+
+    month = F.col("month")
+    in_window = F.filter("history", lambda sale: sale["sold"].between(month - 11, month))
+    medians = (
+        ordinary.groupBy("suburb_id")
+        .agg(F.sort_array(F.collect_list(F.struct("price", "sold"))).alias("history"))
+        .withColumn("month", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        .withColumn("prices", in_window["price"])
+        .select("suburb_id", month, F.size("prices"), sorted_quantile(F.col("prices"), 0.5))
+        .toDF("suburb_id", "month", "n_sales", "median_price")
     )
-    month_no = F.year("month_start") * 12 + F.month("month_start")
-    year_before = Window.partitionBy("suburb_id").orderBy(month_no).rangeBetween(-12, -12)
+    if large is not None:
+        windows = F.explode(F.sequence("sold", F.col("sold") + 11))
+        repeated = large.withColumn("month", windows).filter(month.between(first, last))
+        median, count = {"median_price": Quantile("price")}, F.count("*").alias("n_sales")
+        medians = medians.union(grouped_quantiles(repeated, ["suburb_id", "month"], median, count))
+
+    year_before = Window.partitionBy("suburb_id").orderBy(month).rangeBetween(-12, -12)
     sound = F.when(F.col("n_sales") >= settings.min_window_sales, F.col("median_price"))
-    change = relative_change(sound, F.max(sound).over(year_before))
-    return medians.withColumn("yearly_change", change)
+    return medians.select(
+        "suburb_id",
+        F.make_date(F.floor(month / 12), month % 12 + 1, F.lit(1)).alias("month_start"),
+        F.col("n_sales").cast("bigint"),
+        "median_price",
+        relative_change(sound, F.max(sound).over(year_before)).alias("yearly_change"),
+    ).filter(F.col("n_sales") > 0)
 
 
 def place_in_market(sales: DataFrame, settings: Settings) -> DataFrame:
@@ -148,10 +169,10 @@ def income_ratios(prices: DataFrame, household_medians: DataFrame) -> DataFrame:
     return with_rank(materialize(ratios), years_of_income, "income_rank", descending=False)
 
 
-def square_metre_rates(sales: DataFrame, settings: Settings) -> DataFrame:
-    """Quartiles of the last year's price per square metre, per suburb and dwelling type."""
+def square_metre_rates(sales: DataFrame) -> DataFrame:
+    """Quartiles of the price per square metre, per suburb and dwelling type."""
     rate = (F.col("price") / square_metres()).alias("rate")
-    rates = _typed(sales.filter(in_current_window(settings)), rate).select(*SUBMARKET, "rate")
+    rates = _typed(sales, rate).select(*SUBMARKET, "rate")
     quartiles = {
         "p25_per_sqm": Quantile("rate", 0.25),
         "median_per_sqm": Quantile("rate", 0.5),

@@ -22,8 +22,8 @@ def unmatched_names(
     The cause is 'blank' for no name, 'format' if only a qualifier or doubled space is in the way,
     'out_of_scope' for a suburb outside the study area, and otherwise 'unknown'.
     """
-    names = raw_sales.select(F.lit("sales").alias("source"), F.col("property_locality").alias("name"))
-    names = names.union(crime_counts.select(F.lit("crime"), "suburb"))
+    sale_names = raw_sales.select(F.lit("sales"), "property_locality")
+    names = sale_names.union(crime_counts.select(F.lit("crime"), "suburb")).toDF("source", "name")
     counts = names.groupBy("source", source_name_key(F.col("name")).alias("name_key")).agg(
         F.count("*").alias("n_rows")
     )
@@ -81,7 +81,7 @@ def colliding_names(valid_sales: DataFrame, spellings: DataFrame, suburbs: DataF
     """
     sharing = name_index(suburbs).groupBy("name_key").agg(F.collect_list("suburb_id").alias("ids"))
     spelt = spellings.groupBy("name_key").agg(F.count("*").alias("n_crime_spellings"))
-    sold = valid_sales.filter("is_recent").groupBy("name_key").agg(F.count("*").alias("n_sales"))
+    sold = valid_sales.groupBy("name_key").agg(F.count("*").alias("n_sales"))
     n_suburbs, n_spellings = F.size("ids"), F.col("n_crime_spellings")
     return (
         sharing.join(spelt, "name_key", "left")

@@ -4,16 +4,17 @@ Unlike in the fact table, all spellings of a suburb's name are added together he
 """
 
 import re
+from collections.abc import Callable, Sequence
 from datetime import date
-from itertools import groupby
+from functools import reduce
+from itertools import batched, groupby
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areascore.config import Settings
-from areascore.functions.arrays import constant_array
 from areascore.functions.measures import relative_change, suppressed_rate
-from areascore.functions.text import quote_name
+from areascore.functions.text import quote_name, source_name_key
 from areascore.operators.joins import left_join_all, lookup_join
 from areascore.runtime.scratch import materialize, reusable
 from areascore.sources.inputs import InputError
@@ -24,6 +25,7 @@ from areascore.stages.suburbs import name_index
 # Month headers are English whatever the machine's locale is.
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 MONTH_HEADER = re.compile(rf"({'|'.join(MONTH_NAMES)})[_ ](\d{{4}})")
+MONTHS_PER_SCAN = 48
 
 
 def month_of(column: str) -> date:
@@ -34,44 +36,53 @@ def month_of(column: str) -> date:
     return date(int(match[2]), MONTH_NAMES.index(match[1]) + 1, 1)
 
 
+def unpivot_months(counts: DataFrame, rows_of: Callable[[Sequence[str]], Column]) -> DataFrame:
+    """Each record's labels and ``name_key``, beside the rows that ``rows_of`` makes of its months.
+
+    Spark gives up batch reading and code generation beyond 100 columns. So the months are read
+    in blocks, each by a scan of its own. In a columnar file that reads no cell twice.
+    """
+    blocks = batched(month_columns(counts), MONTHS_PER_SCAN)
+    keyed = counts.withColumn("name_key", source_name_key(F.col("suburb")))
+    scans = (keyed.select(*CRIME_COUNTS.columns, "name_key", rows_of(block)) for block in blocks)
+    return reduce(DataFrame.union, scans)
+
+
 def monthly_rows(counts: DataFrame) -> DataFrame:
     """The wide table in long form, without its null and zero cells. Nothing is shuffled."""
-    months = month_columns(counts)
-    cells = F.expr(f"array({', '.join(map(quote_name, months))})")
-    starts = constant_array([month_of(month).isoformat() for month in months], "date")
-    return (
-        counts.select(*CRIME_COUNTS.columns, F.posexplode(cells).alias("place", "offences"))
-        .filter(F.col("offences") != 0)
-        .withColumn("month_start", F.get(starts, F.col("place")))
-        .select(*CRIME_COUNTS.columns, "month_start", "offences")
-    )
+
+    def cells(months: Sequence[str]) -> Column:
+        pairs = (f"DATE '{month_of(month)}', {quote_name(month)}" for month in months)
+        return F.expr(f"stack({len(months)}, {', '.join(pairs)})").alias("month_start", "offences")
+
+    return unpivot_months(counts, cells).drop("name_key").filter(F.col("offences") != 0)
 
 
 def yearly_rates(
     counts: DataFrame, suburbs: DataFrame, population: DataFrame, settings: Settings
 ) -> DataFrame:
-    """Each matched suburb's offences, rate and change for every year of the history.
+    """Each matched suburb's offences, rate and change for every year of the history."""
 
-    The years stay side by side until the end, so one row per name is shuffled and joined.
-    """
-    in_order = sorted(month_columns(counts), key=month_of)
-    years = {year: list(months) for year, months in groupby(in_order, lambda m: month_of(m).year)}
-    totals = F.array(*(F.sum(offences_in(months)) for months in years.values()))
-    per_name = named_records(counts).groupBy("name_key").agg(totals.alias("totals"))
-    matched = lookup_join(name_index(suburbs), per_name, ["name_key"])
+    def yearly_sums(months: Sequence[str]) -> Column:
+        sums = [
+            F.struct(F.lit(year).alias("crime_year"), offences_in(list(its)).alias("offences"))
+            for year, its in groupby(months, lambda month: month_of(month).year)
+        ]
+        return F.inline(F.array(*sums))
 
-    offences, place = F.col("offences"), F.col("place")
+    offences = F.col("offences")
+    year_before = F.lag(offences).over(Window.partitionBy("name_key").orderBy("crime_year"))
+    per_name = (
+        unpivot_months(counts, yearly_sums)
+        .dropna(subset="suburb")
+        .groupBy("name_key", "crime_year")
+        .agg(F.sum(offences).alias("offences"))
+        .withColumn("yearly_change", relative_change(offences, year_before))
+    )
+    residents = left_join_all(name_index(suburbs), [population], "suburb_id")
     rate = suppressed_rate(offences, F.col("total_pop"), settings.crime_min_pop)
-    return (
-        left_join_all(matched, [population], "suburb_id")
-        .select("*", F.posexplode("totals").alias("place", "offences"))
-        .select(
-            "suburb_id",
-            F.get(constant_array(list(years), "int"), place).alias("crime_year"),
-            offences,
-            rate.alias("crime_per_1000"),
-            relative_change(offences, F.get("totals", place - 1)).alias("yearly_change"),
-        )
+    return lookup_join(per_name, residents, ["name_key"]).select(
+        "suburb_id", "crime_year", offences, rate.alias("crime_per_1000"), "yearly_change"
     )
 
 

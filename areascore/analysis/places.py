@@ -18,6 +18,8 @@ from areascore.stages.commute import distance_to
 
 # Land areas, in square kilometres, are compared to the square metre.
 AREA_DECIMALS = 6
+# Polygons of fewer square degrees have no meaningful centre.
+MIN_POLYGON_AREA = 1e-12
 
 
 def suburb_points(suburbs: DataFrame) -> DataFrame:
@@ -25,6 +27,33 @@ def suburb_points(suburbs: DataFrame) -> DataFrame:
     return suburbs.select("suburb_id", "centroid_lat", "centroid_lon").toDF("id", "lat", "lon")
 
 
+def area_centres(shapes: DataFrame) -> DataFrame:
+    """Each suburb's midpoint, and the centre of area of its ``rings`` by the shoelace formula.
+
+    Rings that run against each other cancel, so holes and islands both count. The sums are taken
+    relative to the midpoint, because in absolute degrees they would lose most of their digits.
+    The centre is null if the rings hold a missing value or enclose no area.
+    """
+    size = F.size("ring")
+    following = F.concat(F.slice("ring", 2, size), F.slice("ring", 1, 1)).alias("following")
+    edges = (
+        shapes.withColumnsRenamed({"centroid_lat": "mid_lat", "centroid_lon": "mid_lon"})
+        .select("suburb_id", "mid_lat", "mid_lon", F.explode_outer("rings").alias("ring"))
+        .withColumn("is_empty", size.eqNullSafe(0))
+        .select("*", F.inline_outer(F.arrays_zip("ring", following)).alias("start", "end"))
+    )
+    mid_lat, mid_lon = F.col("mid_lat"), F.col("mid_lon")
+    x0, x1 = F.col("start.lon") - mid_lon, F.col("end.lon") - mid_lon
+    y0, y1 = F.col("start.lat") - mid_lat, F.col("end.lat") - mid_lat
+    triangle = nan_to_null((x0 * y1 - x1 * y0) / 2)
+    is_whole = F.every(triangle.isNotNull() | F.col("is_empty"))
+    area = F.when(is_whole & (F.abs(F.sum(triangle)) >= MIN_POLYGON_AREA), F.sum(triangle))
+    return edges.groupBy("suburb_id", mid_lat, mid_lon).agg(
+        (mid_lat + F.sum(triangle * (y0 + y1) / 3) / area).alias("true_lat"),
+        (mid_lon + F.sum(triangle * (x0 + x1) / 3) / area).alias("true_lon"),
+    )
+
+
 def main_regions(blocks: DataFrame) -> DataFrame:
     """Each suburb's number of mesh blocks, and the region and the council with most of its land."""
     suburb, region, council = "sal_code_2021", "gccsa_code_2021", "lga_code_2021"

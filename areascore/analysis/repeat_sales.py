@@ -6,25 +6,23 @@ from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from areascore.config import Settings
-
 DAYS_PER_YEAR = 365.25
 # Annualising a shorter holding would blow small price changes out of proportion.
 MIN_DAYS_FOR_RETURN = 180
 
 
-def successive_sales(valid_sales: DataFrame, settings: Settings) -> DataFrame:
-    """Pair each sale of the kept history with the previous sale of the same property.
+def successive_sales(valid_sales: DataFrame) -> DataFrame:
+    """Pair each sale with the previous sale of the same property.
 
     Records of one property and day are one sale, at their highest price. That also bounds the
     window: a property has at most one row per day of history.
     """
-    in_history = F.col("is_recent") & (F.col("contract_date") <= settings.as_of)
     sales = (
-        valid_sales.filter(in_history & F.col("property_id").isNotNull())
+        valid_sales.dropna(subset="property_id")
         .groupBy("property_id", F.col("contract_date").alias("sold_date"))
         .agg(F.max("price").alias("sold_price"))
     )
@@ -64,9 +62,13 @@ def quarterly_index(pairs: DataFrame, max_ratio: float) -> DataFrame:
     for link in links:
         n_pairs.update({link.bought: link.n_pairs, link.sold: link.n_pairs})
     index = {quarter: 100 * math.exp(level) for quarter, level in _log_levels(links).items()}
-    rows = [(quarter, n_pairs[quarter], index.get(quarter)) for quarter in sorted(n_pairs)]
-    schema = "quarter_start date, n_pairs bigint, price_index double"
-    return pairs.sparkSession.createDataFrame(rows, schema)
+    quarters = sorted(n_pairs)
+    columns = {
+        "quarter_start": pa.array(quarters, pa.date32()),
+        "n_pairs": pa.array(map(n_pairs.get, quarters), pa.int64()),
+        "price_index": pa.array(map(index.get, quarters), pa.float64()),
+    }
+    return pairs.sparkSession.createDataFrame(pa.table(columns))
 
 
 def _log_levels(links: Sequence[Row]) -> dict[date, float]:

@@ -3,6 +3,8 @@
 from dataclasses import astuple, dataclass
 from datetime import date
 
+from areascore.functions.dates import Period, years_before
+
 PILLARS = ("affordability", "commute", "lifestyle", "growth")
 DEFAULT_BUDGET = 1_200_000
 
@@ -80,6 +82,25 @@ class Settings:
         if not 0 <= self.clip[0] <= self.clip[1] <= 1:
             raise ValueError(f"clip must be two ascending fractions, not {self.clip}")
 
+    @property
+    def history(self) -> Period:
+        """The sales that are kept. Like the current window, it takes in future dates."""
+        return Period(years_before(self.as_of, self.history_years))
+
+    @property
+    def current_window(self) -> Period:
+        """The last year, whose sales give a suburb its price."""
+        return Period(years_before(self.as_of, 1))
+
+    @property
+    def base_window(self) -> Period:
+        """The oldest year of the history, against which growth is measured."""
+        return Period(self.history.start, years_before(self.as_of, self.history_years - 1))
+
+    @property
+    def price_windows(self) -> tuple[Period, Period]:
+        return self.current_window, self.base_window
+
 
 @dataclass(frozen=True)
 class Weights:

@@ -2,21 +2,25 @@
 
 import calendar
 from datetime import date
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def months_before(day: date, months: int) -> date:
-    """The same day of the month ``months`` earlier, or that month's last day if it is shorter."""
-    year, month_index = divmod(day.year * 12 + day.month - 1 - months, 12)
-    days_in_month = calendar.monthrange(year, month_index + 1)[1]
-    return date(year, month_index + 1, min(day.day, days_in_month))
+class Period(NamedTuple):
+    """A span of days with both ends included. Without an ``end``, it has no upper bound."""
+
+    start: date
+    end: date | None = None
 
 
 def years_before(day: date, years: int) -> date:
     """The same day ``years`` earlier; 29 February becomes 28 February where it must."""
-    return months_before(day, 12 * years)
+    year = day.year - years
+    return date(year, day.month, min(day.day, calendar.monthrange(year, day.month)[1]))
 
 
 def midnight(day: date) -> Column:
@@ -24,15 +28,13 @@ def midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
-def in_trailing_years(moment: Column, as_of: date, years: int) -> Column:
-    """Whether ``moment`` is at most ``years`` before ``as_of``. Later dates count too."""
-    return moment >= midnight(years_before(as_of, years))
-
-
-def in_past_window(moment: Column, as_of: date, from_years: int, to_years: int) -> Column:
-    """Whether ``moment`` lies ``from_years`` to ``to_years`` before ``as_of``, ends included."""
-    start, end = years_before(as_of, from_years), years_before(as_of, to_years)
-    return moment.between(midnight(start), midnight(end))
+def within(day: Column, *periods: Period) -> Column:
+    """Whether ``day`` lies in any of the periods. It may be a date, a midnight or ISO text."""
+    tests = (
+        day >= start.isoformat() if end is None else day.between(start.isoformat(), end.isoformat())
+        for start, end in periods
+    )
+    return reduce(or_, tests)
 
 
 def month_start(moment: Column) -> Column:

@@ -7,8 +7,6 @@ from areascore.config import Anchor, Box
 
 # The Earth's mean radius.
 EARTH_RADIUS_KM = 6371.0088
-# Polygons of fewer square degrees have no meaningful centre.
-MIN_POLYGON_AREA = 1e-12
 
 
 def midpoint(low: Column, high: Column) -> Column:
@@ -48,36 +46,3 @@ def z_order(lat: Column, lon: Column) -> Column:
         return F.conv(F.bin(F.floor(fraction * (2**31 - 1))), 4, 10).cast("bigint")
 
     return spaced_bits((lat + 90) / 360) * 2 + spaced_bits((lon + 180) / 360)
-
-
-def polygon_centroid(rings: Column, near_lat: Column, near_lon: Column) -> Column:
-    """The centre of area of ``rings``, as a struct of ``lat`` and ``lon``.
-
-    Rings that run against each other cancel, so holes and islands both count. The shoelace sums
-    are taken relative to a point near the polygon, because in absolute degrees they would lose
-    most of their digits. The result is null if the rings hold a missing value or no area.
-    """
-
-    def moments(area: Column, lon: Column, lat: Column) -> Column:
-        return F.struct(area.alias("area"), lon.alias("lon"), lat.alias("lat"))
-
-    def edge(start: Column, end: Column) -> Column:
-        x0, y0 = start["lon"] - near_lon, start["lat"] - near_lat
-        x1, y1 = end["lon"] - near_lon, end["lat"] - near_lat
-        area = (x0 * y1 - x1 * y0) / 2
-        return moments(area, area * (x0 + x1) / 3, area * (y0 + y1) / 3)
-
-    def edges(ring: Column) -> Column:
-        return F.transform(ring, lambda point, i: edge(point, ring[(i + 1) % F.size(ring)]))
-
-    def add(total: Column, part: Column) -> Column:
-        return moments(*(total[name] + part[name] for name in ("area", "lon", "lat")))
-
-    def centre(total: Column) -> Column:
-        area = total["area"]
-        lat, lon = near_lat + total["lat"] / area, near_lon + total["lon"] / area
-        has_area = ~F.isnan(area) & (F.abs(area) >= MIN_POLYGON_AREA)
-        return F.when(has_area, F.struct(lat.alias("lat"), lon.alias("lon")))
-
-    zero = F.lit(0.0)
-    return F.aggregate(F.flatten(F.transform(rings, edges)), moments(zero, zero, zero), add, centre)

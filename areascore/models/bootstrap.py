@@ -17,7 +17,7 @@ from areascore.functions.arrays import sorted_quantile
 from areascore.operators.joins import lookup_join
 from areascore.operators.ranking import value_positions
 from areascore.runtime.scratch import materialize
-from areascore.stages.prices import growth_of, price_windows
+from areascore.stages.prices import growth_of, with_price_window
 
 # The scenario that holds the sales as they are.
 OBSERVED = 0
@@ -82,7 +82,7 @@ def rank_intervals(
 def resampled_medians(sales: DataFrame, settings: Settings, resamples: int, seed: int) -> DataFrame:
     """Per suburb, both windows' counts and lists of medians: the observed one, then the draws."""
     group = ["suburb_id", "price_window"]
-    prices = materialize(price_windows(sales, settings).select(*group, "price"))
+    prices = materialize(with_price_window(sales, settings).select(*group, "price"))
     sizes = prices.groupBy(*group).agg(F.count("*").alias("n"))
     n, first, beyond = F.col("n"), F.col("n_below"), F.col("n_below") + F.col("n_equal")
     central = (beyond >= n / 2 - REACH * F.sqrt(n)) & (first <= n / 2 + REACH * F.sqrt(n))

@@ -4,17 +4,18 @@ The level weighs recent years most. The season is the suburb's own where it has
 show one, and leans on that of the whole area where it has not.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from areascore.analysis.offences import month_of
+from areascore.analysis.offences import month_of, unpivot_months
 from areascore.functions.text import quote_name
 from areascore.operators.joins import lookup_join
 from areascore.runtime.scratch import materialize
 from areascore.sources.inputs import InputError
-from areascore.stages.crime import month_columns, named_records, offences_in
+from areascore.stages.crime import month_columns
 from areascore.stages.suburbs import name_index
 
 MONTHS_PER_YEAR = 12
@@ -33,11 +34,9 @@ def forecast_last_year(counts: DataFrame, suburbs: DataFrame) -> DataFrame:
     months = month_columns(counts)
     if len(months) < 2 * MONTHS_PER_YEAR:
         raise InputError(f"a forecast needs 24 months of offences, not {len(months)}")
-    held_out = range(len(months) - MONTHS_PER_YEAR, len(months))
-    summaries = F.array(*(_summary(months[place::-MONTHS_PER_YEAR]) for place in held_out))
     per_name = (
-        named_records(counts)
-        .select("name_key", F.inline(summaries))
+        unpivot_months(counts, partial(_summaries, months))
+        .dropna(subset="suburb")
         .groupBy("name_key", "month_start")
         .agg(*(F.sum(name).alias(name) for name in MEASURES))
     )
@@ -68,18 +67,27 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _summary(same_month: Sequence[str]) -> Column:
-    """Sum up one calendar month's columns, given newest first. Only ``actual`` sees the newest."""
-    target, *history = same_month
-    weights = [YEARLY_DECAY**age for age in range(len(history))]
-    recent = " + ".join(
-        f"coalesce({quote_name(month)}, 0L) * {weight / sum(weights):.17e}"
-        for month, weight in zip(history, weights)
-    )
-    return F.struct(
-        F.lit(month_of(target)).alias("month_start"),
-        offences_in([target]).alias("actual"),
-        offences_in(history[:1]).alias("baseline"),
-        offences_in(history).alias("lifetime"),
-        F.expr(recent).alias("recent"),
-    )
+def _summaries(months: Sequence[str], block: Sequence[str]) -> Column:
+    """One row per held-out month, with what a ``block`` of the columns adds to its measures.
+
+    The measures are sums over that calendar month in different years. Only ``actual`` sees the
+    held-out year.
+    """
+
+    def weighted_sum(weights: Mapping[str, str]) -> str:
+        terms = (f"coalesce({quote_name(m)}, 0L) * {w}" for m, w in weights.items() if m in block)
+        return " + ".join(terms) or "0L"
+
+    def summary(place: int) -> str:
+        target, *history = months[place::-MONTHS_PER_YEAR]
+        decay = [YEARLY_DECAY**age for age in range(len(history))]
+        recent = {month: f"{weight / sum(decay)!r}D" for month, weight in zip(history, decay)}
+        return f"""struct(
+            DATE '{month_of(target)}' AS month_start,
+            {weighted_sum({target: "1"})} AS actual,
+            {weighted_sum({history[0]: "1"})} AS baseline,
+            {weighted_sum(dict.fromkeys(history, "1"))} AS lifetime,
+            double({weighted_sum(recent)}) AS recent)"""
+
+    held_out = range(len(months) - MONTHS_PER_YEAR, len(months))
+    return F.expr(f"inline(array({', '.join(map(summary, held_out))}))")

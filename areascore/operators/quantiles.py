@@ -33,21 +33,30 @@ def grouped_quantiles(
     Null values are ignored, and a group without values has null quantiles. Without keys, the
     result is one row.
     """
-    if is_small(df):
+    ordinary, large = split_by_group_size(df, keys)
+    if large is None:
         return _gathered(df, keys, quantiles, aggregates)
-    # Two groups with one hash merely both take the path for large groups, which is just as exact.
+    if not keys:
+        return _selected(df, keys, quantiles, aggregates)
+    gathered = _gathered(ordinary, keys, quantiles, aggregates)
+    return gathered.unionByName(_selected(large, keys, quantiles, aggregates))
+
+
+def split_by_group_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that a task can hold, and those of the others, if there are any."""
+    if is_small(df):
+        return df, None
+    # Two groups with one hash may both be taken for large, which costs time but changes no result.
     hashed = df.withColumn("_group_hash", F.xxhash64(F.lit(0), *keys))
     sizes = hashed.groupBy("_group_hash").count()
     large = materialize(sizes.filter(F.col("count") > MAX_GROUP_ROWS.get(df.sparkSession)))
     if large.isEmpty():
-        return _gathered(df, keys, quantiles, aggregates)
-    if not keys:
-        return _selected(df, keys, quantiles, aggregates)
-    ordinary_rows = lookup_join(hashed, large, ["_group_hash"], "left_anti")
-    large_rows = lookup_join(hashed, large, ["_group_hash"], "left_semi")
-    return _gathered(ordinary_rows, keys, quantiles, aggregates).unionByName(
-        _selected(large_rows, keys, quantiles, aggregates)
+        return df, None
+    ordinary_rows, large_rows = (
+        lookup_join(hashed, large, ["_group_hash"], how).drop("_group_hash")
+        for how in ("left_anti", "left_semi")
     )
+    return ordinary_rows, large_rows
 
 
 def quantile_of_positions(value: Column, n_values: Column, fraction: float) -> Column:

@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,15 +26,21 @@ def skyline(df: DataFrame, criteria: Sequence[Column], block_rows: int = BLOCK_R
     The criteria must not be null. Rows that are equal in all of them stay or go together.
     """
     axes = {f"_axis_{i}": criterion.cast("double") for i, criterion in enumerate(criteria)}
+    names = list(axes)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(_unbeaten(np.column_stack([batch[name] for name in names])))
+
     rows = df.withColumns(axes)
-    points = rows.select(*axes)
-    front = materialize(points.mapInPandas(_thin_batches, points.schema))
+    contenders = materialize(rows.mapInArrow(thin, rows.schema))
+    front = contenders.select(*axes).distinct()
     blocks, previous_blocks = math.ceil(front.count() / block_rows), math.inf
     while 1 < blocks <= previous_blocks / 2:
         front = materialize(_thin_blocks(front, blocks))
         blocks, previous_blocks = math.ceil(front.count() / block_rows), blocks
     front = _thin_blocks(front, 1) if blocks <= 1 else _check_across_blocks(front, blocks)
-    return lookup_join(rows, front, list(axes), "left_semi").select(*df.columns)
+    return lookup_join(contenders, front, names, "left_semi").select(*df.columns)
 
 
 def _home_block(points: DataFrame, blocks: int) -> Column:
@@ -41,14 +48,18 @@ def _home_block(points: DataFrame, blocks: int) -> Column:
 
 
 def _thin_blocks(points: DataFrame, blocks: int) -> DataFrame:
+    axes = points.columns
+
+    def thin(block: pd.DataFrame) -> pd.DataFrame:
+        return block.loc[_unbeaten(block[axes].to_numpy()), axes]
+
     grouped = points.withColumn("block", _home_block(points, blocks)).groupBy("block")
-    return grouped.applyInPandas(lambda block: _thin(block.drop(columns="block")), points.schema)
+    return grouped.applyInPandas(thin, points.schema)
 
 
 def _check_across_blocks(points: DataFrame, blocks: int) -> DataFrame:
     """Keep the points that survive a meeting with each block. A task holds two blocks."""
     axes = points.columns
-    points = points.distinct()
     home, every = _home_block(points, blocks), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     holders = points.select(*axes, home.alias("held"), every.alias("rival"))
     rivals = points.toDF(*axes).select(*axes, every.alias("held"), home.alias("rival"))
@@ -64,17 +75,15 @@ def _check_across_blocks(points: DataFrame, blocks: int) -> DataFrame:
     return survived.filter(F.col("count") == blocks).drop("count")
 
 
-def _thin_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    return map(_thin, batches)
-
-
-def _thin(points: pd.DataFrame) -> pd.DataFrame:
-    """The distinct unbeaten points. In descending order, the first one left is always unbeaten."""
-    left, kept = np.unique(points.to_numpy(), axis=0)[::-1], []
+def _unbeaten(points: np.ndarray) -> np.ndarray:
+    """Which points no other one beats. Of those left, the last in sort order is always unbeaten."""
+    distinct, places = np.unique(points, axis=0, return_inverse=True)
+    left, kept = np.arange(len(distinct)), np.zeros(len(distinct), dtype=bool)
     while len(left):
-        kept.append(left[0].copy())
-        left = left[1:][~_beaten_by(left[0], left[1:])]
-    return pd.DataFrame(kept, columns=points.columns, dtype="float64")
+        left, best = left[:-1], left[-1]
+        kept[best] = True
+        left = left[~_beaten_by(distinct[best], distinct[left])]
+    return kept[places.ravel()]
 
 
 def _beaten_by(point: np.ndarray, others: np.ndarray) -> np.ndarray:

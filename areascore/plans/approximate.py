@@ -15,7 +15,8 @@ def approx_suburb_medians(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Each suburb's current and base median price, estimated to within 0.1% by rank."""
-    return estimates.estimated_medians(Study(spark, data_dir, settings).staged_sales, settings)
+    sales = Study(spark, data_dir, settings).staged_sales(*settings.price_windows)
+    return estimates.estimated_medians(sales, settings)
 
 
 def approx_pillar_scores(
@@ -29,7 +30,7 @@ def approx_distinct_properties(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """About how many different properties changed hands, per suburb and year and in total."""
-    return estimates.estimated_turnover(Study(spark, data_dir, settings).staged_sales)
+    return estimates.estimated_turnover(Study(spark, data_dir, settings).staged_sales())
 
 
 def approx_busiest_localities(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from areascore.config import Settings
+from areascore.functions.dates import within
 from areascore.runtime.reporting import report
 from areascore.sources import tables
 from areascore.sources.score_csv import export_scores
@@ -72,16 +73,17 @@ class Builder:
         return stored
 
     def store_sales(self, suburbs: DataFrame) -> DataFrame:
-        parsed = sales.parse_sales(self.read(tables.PROPERTY_SALES), self.settings)
-        # Counting rows as they pass saves a second scan of the largest input.
+        raw = self.read(tables.PROPERTY_SALES)
+        valid = sales.valid_sales(raw, self.settings)
+        # Counting valid rows as they pass saves parsing the largest input twice.
         passing = Observation()
-        counts = F.count("*").alias("n_raw"), F.count_if("is_valid").alias("n_valid")
-        staged = sales.stage_sales(sales.keep_valid(parsed.observe(passing, *counts)), suburbs)
-        stored = self.warehouse.replace(tables.STAGED_SALES, staged)
+        counted = valid.observe(passing, F.count("*").alias("rows"))
+        recent = counted.filter(within(F.col("contract_date"), self.settings.history))
+        stored = self.warehouse.replace(tables.STAGED_SALES, sales.stage_sales(recent, suburbs))
         n_stored = stored.count()
         # When a join turns out empty, Spark may drop the observed scan from the plan.
-        seen = passing.get if n_stored else parsed.agg(*counts).first().asDict()
-        report(tables.STAGED_SALES.name, **seen, n_stored=n_stored)
+        n_valid = passing.get["rows"] if n_stored else valid.count()
+        report(tables.STAGED_SALES.name, n_raw=raw.count(), n_valid=n_valid, n_stored=n_stored)
         return stored
 
     def store_census(self, suburbs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -107,7 +109,8 @@ class Builder:
         return self.warehouse.replace(tables.STAGED_COMMUTE, commutes)
 
     def store_prices(self, staged_sales: DataFrame) -> DataFrame:
-        figures = prices.price_figures(staged_sales, self.settings)
+        counted = staged_sales.filter(prices.in_either_window(self.settings))
+        figures = prices.price_figures(counted, self.settings)
         return self.warehouse.replace(tables.STAGED_PRICES, figures)
 
     def store_fact(self, star: DataFrame) -> DataFrame:

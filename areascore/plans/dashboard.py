@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from areascore.config import DEFAULT_BUYER, DEFAULT_SETTINGS, Buyer, Settings
-from areascore.functions.labels import decimal_label, dollar_label, percent_label
+from areascore.config import DEFAULT_BUYER, DEFAULT_SETTINGS, PILLARS, Buyer, Settings
+from areascore.functions.labels import decimal_label, dollar_label, minutes_label, percent_label
 from areascore.functions.measures import comparable
 from areascore.operators.ranking import top_rows
 from areascore.plans.study import Study
@@ -32,6 +32,42 @@ def ranked_shortlist(
     return scoring.shortlist(_published(Study(spark, data_dir, settings), output_dir), buyer, k)
 
 
+def shortlist_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    buyer: Buyer = DEFAULT_BUYER,
+    k: int = 20,
+    settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The shortlist with every figure formatted, ready to print or to show."""
+    fact = _published(Study(spark, data_dir, settings), output_dir)
+    scores = zip(PILLARS, SCORE_COLUMNS)
+    return scoring.shortlist(fact, buyer, k).select(
+        "position",
+        "rank",
+        "suburb_name",
+        decimal_label(F.col("composite")).alias("score"),
+        *(decimal_label(F.col(score)).alias(pillar) for pillar, score in scores),
+        dollar_label(F.col("median_sale_price_12m")).alias("median_price"),
+        minutes_label(F.col("commute_minutes_cbd")).alias("travel_time"),
+        decimal_label(F.col("crime_per_1000")).alias("crime_per_1000"),
+        percent_label(F.col("price_5yr_cagr")).alias("yearly_growth"),
+    )
+
+
+def eligible_suburbs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    buyer: Buyer = DEFAULT_BUYER,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """The whole fact rows that pass the buyer's budget and population filters, for further work."""
+    return Study(spark, data_dir, settings).fact.filter(scoring.is_eligible(buyer))
+
+
 def composite_ranking(
     spark: SparkSession,
     data_dir: str,
@@ -135,7 +171,8 @@ def grouped_leaderboard(
     """
     fact = _published(Study(spark, data_dir, settings), output_dir)
     figures = "median_sale_price_12m", "commute_minutes_cbd"
-    names = scoring.score_by_name(fact.filter(scoring.passes_budget(buyer)), buyer.weights, *figures)
+    affordable = fact.filter(scoring.passes_budget(buyer))
+    names = scoring.score_by_name(affordable, buyer.weights, *figures)
     by_score = comparable(F.col("composite")).desc()
     best = names.dropna(subset="composite").orderBy(by_score, "suburb_name").limit(k)
     # Whatever beats a name on the list is on it too, so these k rows suffice for ranking.

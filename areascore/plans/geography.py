@@ -3,11 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from areascore.analysis import places, transit
 from areascore.config import BUSINESS_CENTRES, DEFAULT_SETTINGS, Anchor, Settings
-from areascore.functions.geo import polygon_centroid
 from areascore.plans.study import Study
 from areascore.sources.tables import (
     MESH_BLOCKS,
@@ -40,13 +38,7 @@ def polygon_centroids(
 ) -> DataFrame:
     """Each suburb's true centre of area, beside the box midpoint that stands in for it."""
     boundaries = Study(spark, data_dir).read(SUBURB_BOUNDARIES)
-    lat, lon = F.col("centroid_lat"), F.col("centroid_lon")
-    return (
-        suburbs_in_scope(boundaries, settings, "rings")
-        .withColumn("centre", polygon_centroid(F.col("rings"), lat, lon))
-        .select("suburb_id", lat, lon, "centre.lat", "centre.lon")
-        .toDF("suburb_id", "mid_lat", "mid_lon", "true_lat", "true_lon")
-    )
+    return places.area_centres(suburbs_in_scope(boundaries, settings, "rings"))
 
 
 def nearest_suburbs(

@@ -1,10 +1,13 @@
 """Jobs that look at prices more closely than one median per suburb."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from areascore.analysis import market, repeat_sales
 from areascore.analysis.places import main_regions
 from areascore.config import DEFAULT_SETTINGS, Settings
+from areascore.functions.dates import Period
 from areascore.plans.study import Study
 from areascore.sources.tables import MESH_BLOCKS
 
@@ -13,7 +16,7 @@ def dwelling_type_affordability(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Prices and affordability of houses and units apart, so that units stop flattering suburbs."""
-    sales = Study(spark, data_dir, settings).staged_sales
+    sales = Study(spark, data_dir, settings).staged_sales(*settings.price_windows)
     return market.affordability_by_dwelling_type(sales, settings)
 
 
@@ -21,14 +24,15 @@ def rolling_median_prices(
     spark: SparkSession, data_dir: str, *, months: int = 48, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Each suburb's twelve-month median month by month, to see whether growth is sustained."""
-    return market.trailing_medians(Study(spark, data_dir, settings).staged_sales, settings, months)
+    sales = Study(spark, data_dir, settings).staged_sales()
+    return market.trailing_medians(sales, settings, months)
 
 
 def sale_price_scaling(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Every staged sale's place in the whole market: rank, z-score, clipped price and score."""
-    return market.place_in_market(Study(spark, data_dir, settings).staged_sales, settings)
+    return market.place_in_market(Study(spark, data_dir, settings).staged_sales(), settings)
 
 
 def region_price_rollup(
@@ -37,7 +41,7 @@ def region_price_rollup(
     """Yearly sales, median price and share within budget by council, by region and overall."""
     study = Study(spark, data_dir, settings)
     regions = main_regions(study.read(MESH_BLOCKS))
-    return market.regional_prices(study.staged_sales, regions, settings)
+    return market.regional_prices(study.staged_sales(), regions, settings)
 
 
 def price_to_income_ratios(
@@ -52,7 +56,8 @@ def price_per_sqm(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Quartiles of the last year's price per square metre, for each suburb's houses and units."""
-    return market.square_metre_rates(Study(spark, data_dir, settings).staged_sales, settings)
+    sales = Study(spark, data_dir, settings).staged_sales(settings.current_window)
+    return market.square_metre_rates(sales)
 
 
 def comparable_sales(
@@ -64,7 +69,8 @@ def comparable_sales(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Each recent sale's premium over the latest earlier sales of its kind in its suburb."""
-    sales = Study(spark, data_dir, settings).staged_sales
+    oldest = max(settings.current_window.start - timedelta(max_age_days), settings.history.start)
+    sales = Study(spark, data_dir, settings).staged_sales(Period(oldest))
     return market.with_comparables(sales, settings, k, max_age_days)
 
 
@@ -72,7 +78,8 @@ def repeat_sale_pairs(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Successive sales of the same property, with the days held and the annual return."""
-    return repeat_sales.successive_sales(Study(spark, data_dir, settings).valid_sales, settings)
+    until_today = Period(settings.history.start, settings.as_of)
+    return repeat_sales.successive_sales(Study(spark, data_dir, settings).valid_sales(until_today))
 
 
 def repeat_sales_index(

@@ -13,6 +13,7 @@ from areascore.config import DEFAULT_SETTINGS, Settings
 from areascore.functions.dates import midnight
 from areascore.plans.study import Study
 from areascore.runtime.reporting import report
+from areascore.runtime.scratch import reusable
 from areascore.sources.tables import PROPERTY_SALES, STAGED_PRICES, STAGED_SALES, Table
 from areascore.sources.warehouse import Warehouse
 from areascore.stages import deliveries
@@ -26,6 +27,7 @@ CURRENT_SALES = Table(
 )
 KEYLESS_SALES = Table("sales_without_key", PROPERTY_SALES.columns)
 PRICE_CHANGES = Table("price_changes", {**STAGED_PRICES.columns, "change": "string"})
+BACKLOG_BATCH = "downloaded-until-"
 
 
 def sales_upsert(
@@ -38,12 +40,15 @@ def sales_upsert(
     warehouse = Warehouse(spark, output_dir)
     downloaded = F.col("download_date_time")
     pending = Study(spark, data_dir).read(PROPERTY_SALES)
-    if done := warehouse.last_batch(CURRENT_SALES):
+    if done := warehouse.last_batch(CURRENT_SALES, BACKLOG_BATCH):
         pending = pending.filter(downloaded > F.lit(done.replace("_", ":")).cast("timestamp_ntz"))
-    batch_name = F.translate(F.max(downloaded).cast("string"), " :", "T_")
-    for year, batch in sorted(pending.groupBy(F.year(downloaded)).agg(batch_name).collect()):
-        start, end = midnight(date(year, 1, 1)), midnight(date(year + 1, 1, 1))
-        upsert_sales(warehouse, pending.filter((downloaded >= start) & (downloaded < end)), batch)
+    last_download = F.translate(F.max(downloaded).cast("string"), " :", "T_")
+    pending = pending.withColumn("year", F.year(downloaded))
+    # Splitting the backlog once saves scanning all of it again for every year.
+    keyed, keyless = (reusable(part, partition_by="year") for part in _split_by_key(pending, "year"))
+    for year, until in sorted(pending.groupBy("year").agg(last_download).collect()):
+        in_year, batch = F.col("year") == year, BACKLOG_BATCH + until
+        _store_delivery(warehouse, keyed.filter(in_year), keyless.filter(in_year), batch)
     return warehouse.read_or_empty(CURRENT_SALES)
 
 
@@ -61,9 +66,9 @@ def price_growth_refresh(
     """
     study, warehouse = Study(spark, data_dir, settings), Warehouse(spark, output_dir)
     is_new = F.col("download_date_time") >= midnight(delivery_from)
-    history, delivery = study.staged_sales.filter(~is_new), study.staged_sales.filter(is_new)
-    refresh_prices(warehouse, history, f"before-{delivery_from}", settings)
-    changes = refresh_prices(warehouse, delivery, f"from-{delivery_from}", settings)
+    staged = study.staged_sales()
+    refresh_prices(warehouse, staged.filter(~is_new), f"before-{delivery_from}", settings)
+    changes = refresh_prices(warehouse, staged.filter(is_new), f"from-{delivery_from}", settings)
     figures = warehouse.read(STAGED_PRICES)
     described = figures.join(changes.select("suburb_id", "change"), "suburb_id", "left")
     return described.fillna("unchanged", subset="change")
@@ -71,9 +76,7 @@ def price_growth_refresh(
 
 def upsert_sales(warehouse: Warehouse, raw: DataFrame, batch: str) -> None:
     """Insert a delivery's new sales and update its known ones; set records without a key aside."""
-    warehouse.add_batch(KEYLESS_SALES, raw.filter(~deliveries.has_sale_key()), batch)
-    warehouse.add_batch(CURRENT_SALES, deliveries.latest_versions(raw), batch)
-    report(CURRENT_SALES.name, batch=batch)
+    _store_delivery(warehouse, *_split_by_key(raw), batch)
 
 
 def refresh_prices(
@@ -93,3 +96,15 @@ def refresh_prices(
     recorded = warehouse.read_batch(PRICE_CHANGES, batch)
     warehouse.add_batch(STAGED_PRICES, recorded, batch)
     return recorded
+
+
+def _split_by_key(raw: DataFrame, *carried: str) -> tuple[DataFrame, DataFrame]:
+    """The records that name their sale, cut down to the merged columns, and the others whole."""
+    has_key = deliveries.has_sale_key()
+    return raw.filter(has_key).select(*_VERSION.columns, *carried), raw.filter(~has_key)
+
+
+def _store_delivery(warehouse: Warehouse, keyed: DataFrame, keyless: DataFrame, batch: str) -> None:
+    warehouse.add_batch(KEYLESS_SALES, keyless, batch)
+    warehouse.add_batch(CURRENT_SALES, deliveries.latest_versions(keyed), batch)
+    report(CURRENT_SALES.name, batch=batch)

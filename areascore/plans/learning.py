@@ -15,7 +15,7 @@ def sale_price_model(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Value the last year's sales from place, type, size and date, learning from earlier ones."""
-    sales = Study(spark, data_dir, settings).staged_sales
+    sales = Study(spark, data_dir, settings).staged_sales()
     valued = materialize(valuation.value_recent_sales(sales, settings))
     report("sale_price_model", **valuation.valuation_errors(valued).first().asDict())
     return valued

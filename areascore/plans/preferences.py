@@ -92,7 +92,8 @@ def rank_movers(
     study = Study(spark, data_dir, settings)
     then = replace(settings, as_of=years_before(settings.as_of, 1))
     known = study.read(PROPERTY_SALES).filter(F.col("download_date_time") < midnight(then.as_of))
-    prices_then = price_figures_by_name(valid_sales(known, then), study.suburbs, then)
+    valid_then = valid_sales(known, then, *then.price_windows)
+    prices_then = price_figures_by_name(valid_then, study.suburbs, then)
     return scenarios.rank_changes(study.places, study.prices, prices_then, settings, buyer.weights)
 
 
@@ -110,7 +111,7 @@ def rank_uncertainty(
     """An interval for each suburb's rank, which exposes top picks that rest on a few sales."""
     study = Study(spark, data_dir, settings)
     return rank_intervals(
-        study.staged_sales,
+        study.staged_sales(*settings.price_windows),
         study.places,
         settings,
         buyer.weights,

@@ -55,14 +55,14 @@ def name_key_collisions(
     """The names that multiply rows in the sales and crime joins, and by how many rows."""
     study = Study(spark, data_dir, settings)
     spellings = offences_per_spelling(study.crime_records)
-    return names.colliding_names(study.valid_sales, spellings, study.suburbs)
+    return names.colliding_names(study.valid_sales(settings.history), spellings, study.suburbs)
 
 
 def multi_property_dealings(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The dealings that show one total price on several properties, and so inflate medians."""
-    return sale_audits.shared_dealings(Study(spark, data_dir, settings).valid_sales)
+    return sale_audits.shared_dealings(Study(spark, data_dir, settings).valid_sales())
 
 
 def sale_price_outliers(
@@ -73,11 +73,11 @@ def sale_price_outliers(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The staged sales priced far from their suburb's norm, such as typing errors."""
-    return sale_audits.price_outliers(Study(spark, data_dir, settings).staged_sales, threshold)
+    return sale_audits.price_outliers(Study(spark, data_dir, settings).staged_sales(), threshold)
 
 
 def reporting_lag(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """How long sales take to be published, which tells how incomplete recent months still are."""
-    return sale_audits.publication_lags(Study(spark, data_dir, settings).valid_sales)
+    return sale_audits.publication_lags(Study(spark, data_dir, settings).valid_sales())

@@ -45,7 +45,8 @@ def busiest_suburbs(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The suburb names with most sales in the last year, with median price and latest sale."""
-    return busiest_names(Study(spark, data_dir, settings).staged_sales, settings, k, min_sales)
+    sales = Study(spark, data_dir, settings).staged_sales(settings.current_window)
+    return busiest_names(sales, k, min_sales)
 
 
 def top_income_suburbs(

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from areascore.config import DEFAULT_SETTINGS, Settings
+from areascore.functions.dates import Period
 from areascore.operators.joins import left_join_all
 from areascore.sources import tables
 from areascore.sources.inputs import read_input
@@ -29,25 +30,25 @@ class Study:
     def read(self, table: Table) -> DataFrame:
         return read_input(self.spark, self.data_dir, table)
 
+    def valid_sales(self, *periods: Period) -> DataFrame:
+        """Residential, priced and dated records of any place; by default, of all time."""
+        return sales.valid_sales(self.read(tables.PROPERTY_SALES), self.settings, *periods)
+
+    def staged_sales(self, *periods: Period) -> DataFrame:
+        """The valid sales of the suburbs in scope; by default, all of the kept history."""
+        valid = self.valid_sales(*(periods or [self.settings.history]))
+        return sales.stage_sales(valid, self.suburbs)
+
     @cached_property
     def suburbs(self) -> DataFrame:
         """The suburb dimension."""
         return suburbs_in_scope(self.read(tables.SUBURB_BOUNDARIES), self.settings)
 
-    @cached_property
-    def valid_sales(self) -> DataFrame:
-        """Residential, priced and dated records of any time and place."""
-        return sales.valid_sales(self.read(tables.PROPERTY_SALES), self.settings)
-
-    @cached_property
-    def staged_sales(self) -> DataFrame:
-        """The recent valid sales of the suburbs in scope, with all their raw columns."""
-        return sales.stage_sales(self.valid_sales, self.suburbs)
-
     @cached_property
     def prices(self) -> DataFrame:
         """Median price and growth of each suburb with a sale in the last year."""
-        return prices.price_figures_by_name(self.valid_sales, self.suburbs, self.settings)
+        valid = self.valid_sales(*self.settings.price_windows)
+        return prices.price_figures_by_name(valid, self.suburbs, self.settings)
 
     @cached_property
     def population(self) -> DataFrame:

@@ -17,21 +17,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_own_folder(spark, _shared_root(spark))}/{label}-{uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, *, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into a scratch Parquet table and return a scan of it.
 
     This cuts the lineage. Unlike with a checkpoint, later steps read only the columns they need,
-    and the planner knows the table's true size.
+    and the planner knows the table's true size. With ``partition_by``, a filter on that column
+    reads only its own files.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "rows")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def reusable(df: DataFrame) -> DataFrame:
+def reusable(df: DataFrame, *, partition_by: str | None = None) -> DataFrame:
     """Prepare ``df`` for several passes: store it, unless computing it again is cheaper."""
-    return df if is_small(df) else materialize(df)
+    return df if is_small(df) else materialize(df, partition_by=partition_by)
 
 
 def _shared_root(spark: SparkSession) -> str:

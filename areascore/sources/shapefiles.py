@@ -52,8 +52,9 @@ def read_layer(archive: zipfile.ZipFile, attributes: Sequence[str]) -> Layer:
 
 def _boxes(shapes: bytes, index: bytes) -> list[tuple[float | None, ...]]:
     """Each shape's (x min, y min, x max, y max); all None for a null shape."""
-    if not (shapes.startswith(FILE_CODE) and index.startswith(FILE_CODE)):
-        raise ValueError("not a shapefile")
+    for member in (shapes, index):
+        if len(member) < FILE_HEADER_BYTES or not member.startswith(FILE_CODE):
+            raise ValueError("no shapefile header")
     boxes = []
     for offset_in_words, _length in struct.iter_unpack(">II", index[FILE_HEADER_BYTES:]):
         start = 2 * offset_in_words + RECORD_HEADER_BYTES

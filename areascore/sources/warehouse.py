@@ -23,6 +23,7 @@ from areascore.sources.tables import Table
 
 FULL = "full"
 MARKER = "_COMMITTED"
+MAX_UNMERGED_COMMITS = 32
 COMMIT_NAME = re.compile(r"commit=(?P<number>\d+)-(?P<label>[\w.-]+)")
 
 
@@ -41,12 +42,15 @@ class Warehouse:
     def add_batch(self, table: Table, rows: DataFrame, batch: str) -> None:
         """Append ``rows``, or upsert them if the table has a key, unless ``batch`` is done.
 
-        Only the batch is written, so the cost does not grow with the table.
+        Only the batch is written, so the cost does not grow with the table. Upserts are merged
+        on reading, and compacted once many have piled up.
         """
         if batch == FULL:
             raise ValueError(f"{FULL!r} cannot name a batch")
         if not self.has_batch(table, batch):
             self.publish(table, table.conform(rows).write.parquet, batch)
+        if (table.key or table.merge) and len(self.locations(table)) > MAX_UNMERGED_COMMITS:
+            self.compact(table)
 
     def publish(self, table: Table, write: Callable[[str], None], label: str = FULL) -> str:
         """Call ``write`` with a new folder, then make that folder count. Returns its path."""
@@ -71,7 +75,10 @@ class Warehouse:
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like :meth:`read`, for a table that has no rows until its first batch arrives."""
-        return self.read(table) if self.exists(table) else self.spark.createDataFrame([], table.ddl)
+        if self.exists(table):
+            return self.read(table)
+        nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
+        return self.spark.range(0).limit(0).select(*nulls)
 
     def read_batch(self, table: Table, batch: str) -> DataFrame:
         """The rows that one finished batch stored."""
@@ -87,12 +94,12 @@ class Warehouse:
         """Whether ``batch`` was stored completely, even if it has been compacted since."""
         return self._batch_path(table, batch) is not None
 
-    def last_batch(self, table: Table) -> str | None:
-        """The name of the batch that was finished last, if there is any."""
+    def last_batch(self, table: Table, prefix: str) -> str | None:
+        """The rest of the name of the last finished batch that starts with ``prefix``, if any."""
         folder = self._folder(table)
         for commit in reversed(_commits(folder)):
-            if commit["label"] != FULL and _is_finished(folder, commit):
-                return commit["label"]
+            if commit["label"].startswith(prefix) and _is_finished(folder, commit):
+                return commit["label"].removeprefix(prefix)
         return None
 
     def locations(self, table: Table) -> list[str]:
@@ -105,10 +112,9 @@ class Warehouse:
                     break
         return current[::-1]
 
-    def compact(self, table: Table, max_commits: int = 1) -> None:
-        """Rewrite the table as one commit if it consists of more than ``max_commits``."""
-        if len(self.locations(table)) > max_commits:
-            self.replace(table, self.read(table))
+    def compact(self, table: Table) -> None:
+        """Rewrite the table as one commit, which any Parquet reader can take as it is."""
+        self.replace(table, self.read(table))
 
     def _newest_per_key(self, table: Table, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{table.ddl}, commit string")

@@ -24,9 +24,8 @@ def has_sale_key() -> Column:
     return dealing & property_id
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
-    """One row per sale among the raw records: its winning record, and when it was first seen."""
-    keyed = raw.filter(has_sale_key())
+def latest_versions(keyed: DataFrame) -> DataFrame:
+    """One row per sale among the records: its winning record, and when it was first seen."""
     return merge_versions(keyed.withColumn("first_seen", F.col("download_date_time")))
 
 
@@ -47,5 +46,7 @@ def renewed_prices(staged: DataFrame, delivery: DataFrame, settings: Settings) -
     A median cannot be updated from its old value, so these suburbs are worked out again from
     ``staged``, which must already include the delivery.
     """
-    touched = delivery.filter(in_either_window(settings)).select("suburb_id").distinct()
-    return price_figures(lookup_join(staged, touched, ["suburb_id"], "left_semi"), settings)
+    counted = in_either_window(settings)
+    touched = delivery.filter(counted).select("suburb_id").distinct()
+    their_sales = lookup_join(staged.filter(counted), touched, ["suburb_id"], "left_semi")
+    return price_figures(their_sales, settings)

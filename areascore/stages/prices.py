@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascore.config import Settings
-from areascore.functions.dates import in_past_window, in_trailing_years
+from areascore.functions.dates import within
 from areascore.functions.measures import guarded_cagr, positive
 from areascore.operators.joins import lookup_join
 from areascore.operators.quantiles import Quantile, grouped_quantiles
@@ -15,31 +15,32 @@ from areascore.stages.suburbs import name_index
 
 def in_current_window(settings: Settings) -> Column:
     """Whether a sale is from the last year. There is no upper bound."""
-    return in_trailing_years(F.col("contract_date"), settings.as_of, 1)
+    return within(F.col("contract_date"), settings.current_window)
 
 
 def in_base_window(settings: Settings) -> Column:
     """Whether a sale is from the oldest year of the kept history."""
-    years = settings.history_years
-    return in_past_window(F.col("contract_date"), settings.as_of, years, years - 1)
+    return within(F.col("contract_date"), settings.base_window)
 
 
 def in_either_window(settings: Settings) -> Column:
-    return in_current_window(settings) | in_base_window(settings)
+    return within(F.col("contract_date"), *settings.price_windows)
 
 
-def price_windows(sales: DataFrame, settings: Settings) -> DataFrame:
+def with_price_window(sales: DataFrame, settings: Settings) -> DataFrame:
     """One row per sale and ``price_window``, 'current' or 'base', that it falls in."""
     windows = F.array(
         F.when(in_current_window(settings), "current"), F.when(in_base_window(settings), "base")
     )
-    relevant = sales.filter(in_either_window(settings))
-    return relevant.withColumn("price_window", F.explode(windows)).dropna(subset="price_window")
+    return sales.withColumn("price_window", F.explode(windows)).dropna(subset="price_window")
 
 
 def window_medians(sales: DataFrame, settings: Settings, keys: Sequence[str]) -> DataFrame:
-    """Count and exact median price of both windows per group, from one scan and one shuffle."""
-    prices = sales.filter(in_either_window(settings)).select(
+    """Count and exact median price of both windows per group, from one scan and one shuffle.
+
+    Sales outside both windows do not count, and are best filtered out at their source.
+    """
+    prices = sales.select(
         *keys,
         F.when(in_current_window(settings), F.col("price")).alias("current"),
         F.when(in_base_window(settings), F.col("price")).alias("base"),
@@ -76,5 +77,5 @@ def price_figures_by_name(valid: DataFrame, suburbs: DataFrame, settings: Settin
     A suburb's sales are those of its name, so they can be reduced to one row per name before they
     meet the dimension. No single sale is joined.
     """
-    per_name = price_figures(valid.filter("is_recent"), settings, ["name_key"])
+    per_name = price_figures(valid, settings, ["name_key"])
     return lookup_join(name_index(suburbs), per_name, ["name_key"]).drop("name_key")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascore.config import Settings
-from areascore.functions.dates import years_before
+from areascore.functions.dates import Period, within
 from areascore.functions.parsing import parse_date, parse_number, round_to_whole
 from areascore.functions.text import clean_postcode, source_name_key, strip
 from areascore.operators.joins import lookup_join
@@ -17,86 +17,94 @@ STAGING_INPUT_COLUMNS = (*VALIDATED_COLUMNS, "property_post_code", "primary_purp
 SALE_KEY = ("dealing_number", "property_id")
 
 
-def parse_sales(raw: DataFrame, settings: Settings) -> DataFrame:
-    """Add the typed values of each record, and the two tests that staging applies.
+def sale_date(settings: Settings) -> Column:
+    """A raw record's contract date; null unless it is a real date in the expected format."""
+    return parse_date(F.col("contract_date"), settings.date_format)
 
-    ``amount`` is the price as written and ``price`` the same in whole dollars. A record
-    ``is_valid`` if it is residential, has a real date and an amount above the floor. It
-    ``is_recent`` if that date lies within the kept history or in the future.
-    """
-    first_day = years_before(settings.as_of, settings.history_years)
-    amount = parse_number(F.col("purchase_price"))
-    sale_date = parse_date(F.col("contract_date"), settings.date_format)
+
+def is_valid(settings: Settings) -> Column:
+    """Whether a raw record is residential, has a real date and a price above the floor."""
     residential = F.col("nature_of_property") == settings.nature
-    if settings.date_format is None:
-        # ISO dates sort as text, and a test of the raw text lets Parquet skip whole row groups.
-        is_recent = F.col("contract_date") >= first_day.isoformat()
-    else:
-        is_recent = sale_date >= first_day
-    return raw.withColumns(
-        {
-            "name_key": source_name_key(F.col("property_locality")),
-            "amount": amount,
-            "price": round_to_whole(amount),
-            "sale_date": sale_date,
-            "is_valid": residential & (amount > settings.min_price) & sale_date.isNotNull(),
-            "is_recent": is_recent,
-        }
-    )
+    priced = parse_number(F.col("purchase_price")) > settings.min_price
+    return residential & priced & sale_date(settings).isNotNull()
+
+
+def is_dated_in(settings: Settings, *periods: Period) -> Column:
+    """Whether a raw record, if it is valid, lies in one of the periods.
+
+    ISO dates sort as text, so they are tested unparsed. That lets Parquet skip row groups, and
+    spares all other records the parsing.
+    """
+    is_iso = settings.date_format is None
+    return within(F.col("contract_date") if is_iso else sale_date(settings), *periods)
+
+
+def locality_key() -> Column:
+    """The ``name_key`` by which a raw record looks for its suburb."""
+    return source_name_key(F.col("property_locality")).alias("name_key")
 
 
-def valid_sales(raw: DataFrame, settings: Settings) -> DataFrame:
-    """The valid records of any date and locality, with ``contract_date`` as a date."""
-    return keep_valid(parse_sales(raw, settings))
+def valid_sales(raw: DataFrame, settings: Settings, *periods: Period) -> DataFrame:
+    """The valid records of any locality, typed; those of all time unless ``periods`` are given."""
+    dated = raw.filter(is_dated_in(settings, *periods)) if periods else raw
+    return with_types(dated.filter(is_valid(settings)), settings)
 
 
-def keep_valid(parsed: DataFrame) -> DataFrame:
-    """The second half of :func:`valid_sales`, for callers that count the parsed records first."""
-    return parsed.filter("is_valid").withColumn("contract_date", F.col("sale_date"))
+def with_types(valid: DataFrame, settings: Settings) -> DataFrame:
+    """Add ``name_key`` and a whole-dollar ``price`` to valid records, and type their date."""
+    # Validation has vouched for the text, so plain casts will do.
+    return valid.withColumns(
+        {
+            "name_key": locality_key(),
+            "price": round_to_whole(F.col("purchase_price").try_cast("double")),
+            "contract_date": F.try_to_date("contract_date", settings.date_format),
+        }
+    )
 
 
 def stage_sales(valid: DataFrame, suburbs: DataFrame) -> DataFrame:
-    """One row per recent valid sale and suburb of that name, with the raw columns carried along.
+    """One row per valid sale and suburb of that name, with the raw columns carried along.
 
     A sale's only link to a suburb is its name, so suburbs that share one each get the sale.
     """
-    recent = valid.filter("is_recent").withColumns(
+    renamed = valid.withColumns(
         {
             "vg_locality": F.col("property_locality"),
             "postcode": clean_postcode(F.col("property_post_code")),
             "purpose": F.col("primary_purpose"),
         }
     )
-    return lookup_join(recent, name_index(suburbs, "suburb_name"), ["name_key"])
+    return lookup_join(renamed, name_index(suburbs, "suburb_name"), ["name_key"])
 
 
 def dropped_sales(raw: DataFrame, suburbs: DataFrame, settings: Settings) -> DataFrame:
     """The raw records that staging loses, each with the first ``reason`` that applies."""
     known = name_index(suburbs).groupBy("name_key").agg(F.lit(True).alias("has_suburb"))
+    amount = parse_number(F.col("purchase_price"))
     reason = (
         F.when(~F.col("nature_of_property").eqNullSafe(settings.nature), "not_residential")
-        .when(F.col("amount").isNull(), "bad_price")
-        .when(F.col("amount") <= settings.min_price, "low_price")
-        .when(F.col("sale_date").isNull(), "bad_date")
+        .when(amount.isNull(), "bad_price")
+        .when(amount <= settings.min_price, "low_price")
+        .when(sale_date(settings).isNull(), "bad_date")
         .when(F.col("has_suburb").isNull(), "no_suburb")
-        .when(~F.col("is_recent"), "too_old")
+        .when(~is_dated_in(settings, settings.history), "too_old")
     )
-    matched = lookup_join(parse_sales(raw, settings), known, ["name_key"], "left")
+    matched = lookup_join(raw.select("*", locality_key()), known, ["name_key"], "left")
     return matched.select(*raw.columns, reason.alias("reason")).dropna(subset="reason")
 
 
 def load_counts(raw: DataFrame, suburbs: DataFrame, settings: Settings) -> DataFrame:
     """One row on what staging keeps. Sales are counted per name first, so none is joined."""
-    valid_date = F.when(F.col("is_valid"), F.col("sale_date"))
+    valid_date = F.when(is_valid(settings), sale_date(settings)).alias("valid_date")
     per_name = (
-        parse_sales(raw, settings)
+        raw.select(locality_key(), valid_date)
         .groupBy("name_key")
         .agg(
             F.count("*").alias("n_raw"),
-            F.count_if("is_valid").alias("n_valid"),
-            F.min(valid_date).alias("first_date"),
-            F.max(valid_date).alias("last_date"),
-            F.count_if(F.col("is_valid") & F.col("is_recent")).alias("n_kept"),
+            F.count("valid_date").alias("n_valid"),
+            F.min("valid_date").alias("first_date"),
+            F.max("valid_date").alias("last_date"),
+            F.count_if(within(F.col("valid_date"), settings.history)).alias("n_kept"),
         )
     )
     sharing = name_index(suburbs).groupBy("name_key").agg(F.count("*").alias("n_sharing"))

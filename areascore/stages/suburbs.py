@@ -43,7 +43,7 @@ def suburbs_in_scope(boundaries: DataFrame, settings: Settings, *carried: str) -
 
 def scope_counts(boundaries: DataFrame, settings: Settings) -> DataFrame:
     """One row that counts the boundary records left after each filter."""
-    has_shape = reduce(and_, (nan_to_null(F.col(edge)).isNotNull() for edge in BOX_EDGES))
+    has_shape = _has_shape()
     return locate_boundaries(boundaries, settings).agg(
         F.count("*").alias("n_records"),
         F.count_if(~has_shape).alias("n_without_shape"),
@@ -53,10 +53,28 @@ def scope_counts(boundaries: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def scope_outcomes(boundaries: DataFrame, settings: Settings) -> DataFrame:
+    """Every boundary record with its point, and the filter that stops it or else 'in_scope'."""
+    outcome = (
+        F.when(F.col("in_scope"), "in_scope")
+        .when(~_has_shape(), "no_shape")
+        .when(~_in_state(settings), "other_state")
+        .otherwise("outside_box")
+    )
+    point = "centroid_lat", "centroid_lon"
+    located = locate_boundaries(boundaries, settings)
+    known_point = (nan_to_null(F.col(axis)).alias(axis) for axis in point)
+    return located.select("suburb_id", "suburb_name", *known_point, outcome.alias("outcome"))
+
+
 def name_index(suburbs: DataFrame, *columns: str) -> DataFrame:
     """Each suburb's id and other ``columns`` under the ``name_key`` that records find it by."""
     return suburbs.select(F.col("suburb_name_norm").alias("name_key"), "suburb_id", *columns)
 
 
+def _has_shape() -> Column:
+    return reduce(and_, (nan_to_null(F.col(edge)).isNotNull() for edge in BOX_EDGES))
+
+
 def _in_state(settings: Settings) -> Column:
     return F.col("ste_code21") == settings.state

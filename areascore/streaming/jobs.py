@@ -21,7 +21,7 @@ from areascore.stages.sales import SALE_KEY, stage_sales, valid_sales
 from areascore.stages.scoring import shortlist
 from areascore.stages.suburbs import name_index
 from areascore.streaming import tables, updates
-from areascore.streaming.runner import BACKLOG_BATCHES, MAX_COMMITS, run_stream, stream_input
+from areascore.streaming.runner import BACKLOG_BATCHES, run_stream, stream_input
 
 
 def stream_sales_staging(
@@ -40,7 +40,7 @@ def stream_sales_staging(
         warehouse.add_batch(STAGED_SALES, stage_sales(valid, suburbs), batch)
 
     raw = stream_input(warehouse, data_dir, tables.SALES_FEED, batches)
-    run_stream(valid_sales(raw, settings), warehouse, "staging", append)
+    run_stream(valid_sales(raw, settings, settings.history), warehouse, "staging", append)
     return warehouse.read_or_empty(STAGED_SALES)
 
 
@@ -104,10 +104,9 @@ def stream_monthly_activity(
     def upsert(changed_months: DataFrame, batch: str) -> None:
         per_suburb = lookup_join(changed_months, suburb_ids, ["name_key"])
         warehouse.add_batch(tables.MONTHLY_ACTIVITY, per_suburb, batch)
-        warehouse.compact(tables.MONTHLY_ACTIVITY, MAX_COMMITS)
 
     raw = stream_input(warehouse, data_dir, tables.SALES_FEED, batches)
-    months = updates.monthly_figures(valid_sales(raw, settings), settings)
+    months = updates.monthly_figures(valid_sales(raw, settings, settings.history), settings)
     run_stream(months, warehouse, "months", upsert, stateful=True)
     return warehouse.read_or_empty(tables.MONTHLY_ACTIVITY)
 
@@ -132,7 +131,6 @@ def stream_sale_revisions(
         touched = warehouse.read_batch(tables.PRICE_QUOTES, batch).select(*SALE_KEY)
         quotes = warehouse.read(tables.PRICE_QUOTES).join(touched, list(SALE_KEY), "left_semi")
         warehouse.add_batch(tables.PRICE_HISTORY, updates.price_versions(quotes), batch)
-        warehouse.compact(tables.PRICE_HISTORY, MAX_COMMITS)
 
     raw = stream_input(warehouse, data_dir, tables.SALES_FEED, batches)
     valid = valid_sales(raw, settings).select(*tables.PRICE_QUOTES.columns)
@@ -164,12 +162,11 @@ def stream_shortlist_refresh(
         delivery = warehouse.read_batch(tables.RECEIVED_SALES, batch)
         renewed = renewed_prices(warehouse.read(tables.RECEIVED_SALES), delivery, settings)
         warehouse.add_batch(STAGED_PRICES, renewed, batch)
-        warehouse.compact(STAGED_PRICES, MAX_COMMITS)
         star = places.join(warehouse.read(STAGED_PRICES), "suburb_id", "left")
         signals = materialize(star.withColumns(pillars.price_signals(settings)))
         fact = warehouse.replace(FACT, pillars.fact_rows(signals, settings))
         warehouse.replace(tables.SHORTLIST, shortlist(fact, buyer, k))
 
     raw = stream_input(warehouse, data_dir, tables.SALES_FEED, batches)
-    run_stream(valid_sales(raw, settings), warehouse, "shortlist", refresh)
+    run_stream(valid_sales(raw, settings, settings.history), warehouse, "shortlist", refresh)
     return warehouse.read_or_empty(tables.SHORTLIST)

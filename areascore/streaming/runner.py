@@ -19,8 +19,7 @@ from areascore.sources.tables import Table
 from areascore.sources.warehouse import Warehouse
 
 BACKLOG_BATCHES = 3
-# Tables that are merged on reading are rewritten once they consist of more commits than this.
-MAX_COMMITS = 32
+MIN_ROWS_PER_TASK = 25_000
 # Records may be repeated or corrected at any time, so no state ever expires. It has to live on
 # disk rather than on the executors' heaps.
 STATE_SETTINGS = {
@@ -41,7 +40,7 @@ def stream_input(warehouse: Warehouse, data_dir: str, table: Table, batches: int
     """
     spark, folder = warehouse.spark, input_path(data_dir, table)
     if Folder(spark, folder).is_file():
-        folder = _split_into_deliveries(warehouse, read_input(spark, data_dir, table), table, batches)
+        folder = _split(warehouse, read_input(spark, data_dir, table), table, batches)
     n_files = len(spark.read.schema(table.ddl).parquet(folder).inputFiles())
     files_per_batch = max(math.ceil(n_files / batches), 1)
     return (
@@ -85,10 +84,13 @@ def run_stream(
         query.stop()
 
 
-def _split_into_deliveries(warehouse: Warehouse, rows: DataFrame, table: Table, batches: int) -> str:
+def _split(warehouse: Warehouse, rows: DataFrame, table: Table, batches: int) -> str:
+    """Store ``rows`` as files enough for the batches, and for the cores that share a big one."""
     deliveries = replace(table, name=f"{table.name}_deliveries")
     if not warehouse.exists(deliveries):
-        rows_per_file = max(math.ceil(rows.count() / batches), 1)
+        rows_per_batch = max(math.ceil(rows.count() / batches), 1)
+        cores = warehouse.spark.sparkContext.defaultParallelism
+        rows_per_file = min(max(rows_per_batch // cores, MIN_ROWS_PER_TASK), rows_per_batch)
         warehouse.publish(deliveries, rows.write.option("maxRecordsPerFile", rows_per_file).parquet)
     return warehouse.locations(deliveries)[0]
 

@@ -7,7 +7,7 @@ from areascore.config import Settings
 from areascore.functions.dates import month_start
 from areascore.sources.archives import Status
 from areascore.stages.deliveries import has_sale_key
-from areascore.stages.sales import SALE_KEY, parse_sales
+from areascore.stages.sales import SALE_KEY, is_valid, sale_date
 
 
 def version_sightings(valid: DataFrame) -> DataFrame:
@@ -30,16 +30,13 @@ def monthly_figures(valid: DataFrame, settings: Settings) -> DataFrame:
 
     Suburbs are attached afterwards, to the changed months only, so no single sale is joined.
     """
-    return (
-        valid.filter("is_recent")
-        .groupBy("name_key", month_start(F.col("contract_date")).alias("month_start"))
-        .agg(
-            F.count("*").alias("n_sales"),
-            F.count_if(F.col("price") <= settings.budget).alias("n_under_budget"),
-            F.avg("price").alias("mean_price"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-        )
+    month = month_start(F.col("contract_date")).alias("month_start")
+    return valid.groupBy("name_key", month).agg(
+        F.count("*").alias("n_sales"),
+        F.count_if(F.col("price") <= settings.budget).alias("n_under_budget"),
+        F.avg("price").alias("mean_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
     )
 
 
@@ -69,14 +66,11 @@ def price_versions(quotes: DataFrame) -> DataFrame:
 
 def ledger_entries(files: DataFrame, scan: DataFrame, settings: Settings) -> DataFrame:
     """One row per archive with its status and what its records, in ``scan``, amount to."""
-    loads = (
-        parse_sales(scan, settings)
-        .groupBy("file_path", "status")
-        .agg(
-            F.count("record_no").alias("n_records"),
-            F.count_if("is_valid").alias("n_valid"),
-            F.max(F.when(F.col("is_valid"), F.col("sale_date"))).alias("latest_contract"),
-        )
+    dated = scan.withColumn("valid_date", F.when(is_valid(settings), sale_date(settings)))
+    loads = dated.groupBy("file_path", "status").agg(
+        F.count("record_no").alias("n_records"),
+        F.count("valid_date").alias("n_valid"),
+        F.max("valid_date").alias("latest_contract"),
     )
     entries = files.select("file_path", "modified_at").join(loads, "file_path", "left")
     # An archive that leaves no row in the scan was in order, but held only a header.

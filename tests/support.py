@@ -8,8 +8,10 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from areascore import plain_sql
 from areascore.runtime.limits import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, SMALL_INPUT_BYTES
@@ -28,6 +30,13 @@ def sample_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def local_frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    """A DataFrame of a few rows that needs no Python worker to be read."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema), ddl)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}
@@ -45,11 +54,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def sql_result(name: str, data_dir: str | Path) -> pa.Table:
     """What the plain SQL statement of that name gives for the tables in ``data_dir``."""
+    statement = plain_sql.statement(name)
+    paths = [path for path in Path(data_dir).glob("*.parquet") if path.stem in statement]
     with duckdb.connect() as database:
-        for path in Path(data_dir).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(path.stem)
-        return database.sql(plain_sql.statement(name)).to_arrow_table()
+        for path in paths:
+            # Read by DuckDB itself, Parquet statistics would make it overlook NaN values.
+            database.register(path.stem, pq.read_table(path))
+        return database.sql(statement).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str | Path) -> None:
