@@ -80,7 +80,7 @@ def trailing_medians(sales: DataFrame, settings: Settings, n_months: int) -> Dat
         .agg(F.sort_array(F.collect_list(F.struct("price", "sold"))).alias("history"))
         .withColumn("month", F.explode(F.sequence(F.lit(first), F.lit(last))))
         .withColumn("prices", in_window["price"])
-        .select("suburb_id", month, F.size("prices"), sorted_quantile(F.col("prices"), 0.5))
+        .select("suburb_id", month, F.size("prices"), sorted_quantile("prices", 0.5))
         .toDF("suburb_id", "month", "n_sales", "median_price")
     )
     if large is not None:
@@ -206,7 +206,7 @@ def with_comparables(sales: DataFrame, settings: Settings, k: int, max_age_days:
         .select(
             *day,
             F.size("prices").alias("n_comparables"),
-            sorted_quantile(F.col("prices"), 0.5).alias("comparable_price"),
+            sorted_quantile("prices", 0.5).alias("comparable_price"),
         )
     )
     premium = relative_change(F.col("price"), F.col("comparable_price"))

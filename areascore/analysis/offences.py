@@ -4,22 +4,21 @@ Unlike in the fact table, all spellings of a suburb's name are added together he
 """
 
 import re
-from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
-from itertools import batched, groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areascore.config import Settings
+from areascore.functions.arrays import constant_array
 from areascore.functions.measures import relative_change, suppressed_rate
-from areascore.functions.text import quote_name, source_name_key
+from areascore.functions.text import quote_name
 from areascore.operators.joins import left_join_all, lookup_join
 from areascore.runtime.scratch import materialize, reusable
 from areascore.sources.inputs import InputError
 from areascore.sources.tables import CRIME_COUNTS
-from areascore.stages.crime import month_columns, named_records, offences_in
+from areascore.stages.crime import month_columns, named_records
 from areascore.stages.suburbs import name_index
 
 # Month headers are English whatever the machine's locale is.
@@ -36,47 +35,50 @@ def month_of(column: str) -> date:
     return date(int(match[2]), MONTH_NAMES.index(match[1]) + 1, 1)
 
 
-def unpivot_months(counts: DataFrame, rows_of: Callable[[Sequence[str]], Column]) -> DataFrame:
-    """Each record's labels and ``name_key``, beside the rows that ``rows_of`` makes of its months.
+def month_cells(counts: DataFrame, *kept: str) -> DataFrame:
+    """One row per record and month: the ``kept`` columns, the month's ``place`` and ``offences``.
 
     Spark gives up batch reading and code generation beyond 100 columns. So the months are read
     in blocks, each by a scan of its own. In a columnar file that reads no cell twice.
     """
-    blocks = batched(month_columns(counts), MONTHS_PER_SCAN)
-    keyed = counts.withColumn("name_key", source_name_key(F.col("suburb")))
-    scans = (keyed.select(*CRIME_COUNTS.columns, "name_key", rows_of(block)) for block in blocks)
-    return reduce(DataFrame.union, scans)
+    months = month_columns(counts)
 
+    def block(first: int) -> DataFrame:
+        names = ", ".join(map(quote_name, months[first : first + MONTHS_PER_SCAN]))
+        cells = counts.selectExpr(*kept, f"posexplode(array({names})) AS (place, offences)")
+        return cells.selectExpr(*kept, f"place + {first} AS place", "offences")
 
-def monthly_rows(counts: DataFrame) -> DataFrame:
-    """The wide table in long form, without its null and zero cells. Nothing is shuffled."""
+    return reduce(DataFrame.union, map(block, range(0, len(months), MONTHS_PER_SCAN)))
+
+
+def month_at(counts: DataFrame, place: Column) -> Column:
+    """The first day of the month at a zero-based ``place`` among the month columns."""
+    starts = [month_of(month).isoformat() for month in month_columns(counts)]
+    return F.get(constant_array(starts, "date"), place)
 
-    def cells(months: Sequence[str]) -> Column:
-        pairs = (f"DATE '{month_of(month)}', {quote_name(month)}" for month in months)
-        return F.expr(f"stack({len(months)}, {', '.join(pairs)})").alias("month_start", "offences")
 
-    return unpivot_months(counts, cells).drop("name_key").filter(F.col("offences") != 0)
+def monthly_rows(counts: DataFrame) -> DataFrame:
+    """The wide table in long form, without its null and zero cells. Nothing is shuffled."""
+    cells = month_cells(counts, *CRIME_COUNTS.columns).filter(F.col("offences") != 0)
+    month = month_at(counts, F.col("place")).alias("month_start")
+    return cells.select(*CRIME_COUNTS.columns, month, "offences")
 
 
 def yearly_rates(
     counts: DataFrame, suburbs: DataFrame, population: DataFrame, settings: Settings
 ) -> DataFrame:
     """Each matched suburb's offences, rate and change for every year of the history."""
-
-    def yearly_sums(months: Sequence[str]) -> Column:
-        sums = [
-            F.struct(F.lit(year).alias("crime_year"), offences_in(list(its)).alias("offences"))
-            for year, its in groupby(months, lambda month: month_of(month).year)
-        ]
-        return F.inline(F.array(*sums))
-
+    years = constant_array([month_of(month).year for month in month_columns(counts)], "int")
     offences = F.col("offences")
+    total = F.coalesce(F.sum(offences), F.lit(0)).alias("offences")
+    year = F.get(years, F.col("place")).alias("crime_year")
+    per_spelling = month_cells(counts, "suburb").groupBy("suburb", year).agg(total)
     year_before = F.lag(offences).over(Window.partitionBy("name_key").orderBy("crime_year"))
     per_name = (
-        unpivot_months(counts, yearly_sums)
-        .dropna(subset="suburb")
+        named_records(per_spelling)
+        .repartition("name_key")
         .groupBy("name_key", "crime_year")
-        .agg(F.sum(offences).alias("offences"))
+        .agg(total)
         .withColumn("yearly_change", relative_change(offences, year_before))
     )
     residents = left_join_all(name_index(suburbs), [population], "suburb_id")

@@ -4,11 +4,12 @@ Any number of scenarios go through the build together, told apart by a ``scenari
 each gets its own clip bounds and ranks.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areascore.config import Settings, Weights
 from areascore.functions.measures import comparable
+from areascore.operators.joins import lookup_join
 from areascore.operators.ranking import with_rank
 from areascore.operators.scaling import with_scores
 from areascore.runtime.scratch import materialize
@@ -19,22 +20,28 @@ from areascore.stages.scoring import composite
 def rank_scenarios(
     places: DataFrame, prices: DataFrame, settings: Settings, weights: Weights
 ) -> DataFrame:
-    """Each suburb's ``composite`` and ``rank`` in every scenario that prices it.
+    """Each suburb's best ``composite`` and ``rank`` in every scenario that prices it.
 
     ``places`` holds the star join's columns that do not depend on sales, and ``prices`` the price
-    figures per ``scenario`` and suburb. A suburb with several rows has that many in each scenario.
+    figures per ``scenario`` and suburb. All rows of a suburb compete, but only its best is kept.
     """
     # Commute and lifestyle are scaled over all suburbs, priced or not, so no scenario moves them.
     fixed_sources = score_sources("commute", "lifestyle")
     fixed = with_scores(with_place_signals(places), fixed_sources, settings.clip)
+    # A suburb's rows differ in lifestyle alone, so the same one is best in every scenario.
+    by_lifestyle = Window.partitionBy("suburb_id").orderBy(F.desc_nulls_last("lifestyle_norm"))
+    is_best = (F.row_number().over(by_lifestyle) == 1).alias("is_best")
+    fixed = materialize(fixed.select("suburb_id", *fixed_sources, is_best))
+
     signals = price_signals(settings)
     varying = prices.withColumns(signals).select("scenario", "suburb_id", *signals)
-    rows = materialize(varying.join(fixed.select("suburb_id", *fixed_sources), "suburb_id"))
-
+    rows = materialize(lookup_join(varying, fixed, ["suburb_id"], "left"))
     sources = score_sources("affordability", "growth")
-    scored = with_scores(rows, sources, settings.clip, ["scenario"])
-    scored = scored.select("scenario", "suburb_id", composite(weights).alias("composite"))
-    return with_rank(materialize(scored), comparable(F.col("composite")), keys=["scenario"])
+    scored = with_scores(rows, sources, settings.clip, ["scenario"]).select(
+        "scenario", "suburb_id", "is_best", composite(weights).alias("composite")
+    )
+    ranked = with_rank(materialize(scored), comparable(F.col("composite")), keys=["scenario"])
+    return ranked.filter("is_best").drop("is_best")
 
 
 def rank_changes(

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from areascore.functions.text import quote_name
+
 
 def constant_array(values: Sequence[float | str], element_type: str) -> Column:
     """A constant array, sent to the JVM in one call where ``lit`` would make one per element."""
@@ -23,14 +25,9 @@ def count_below(ascending: Column, length: int, value: Column) -> Column:
     return F.aggregate(constant_array(strides, "int"), F.lit(0), advance)
 
 
-def interpolate(lower: Column, upper: Column, position: Column) -> Column:
-    """The value at a fractional ``position``, given the values at the whole positions around it."""
-    return lower + (upper - lower) * (position % 1)
-
-
-def sorted_quantile(ascending: Column, fraction: float) -> Column:
-    """The linearly interpolated quantile of a sorted array; null if it is empty."""
-    position = (F.size(ascending) - 1) * float(fraction)
-    lower = F.get(ascending, F.floor(position).cast("int"))
-    upper = F.get(ascending, F.ceil(position).cast("int"))
-    return interpolate(lower, upper, position)
+def sorted_quantile(ascending: str, fraction: float) -> Column:
+    """The linearly interpolated quantile of the named sorted array; null if that is empty."""
+    values = quote_name(ascending)
+    position = f"((size({values}) - 1) * {float(fraction)!r}D)"
+    lower, upper = (f"get({values}, int({whole}({position})))" for whole in ("floor", "ceil"))
+    return F.expr(f"{lower} + ({upper} - {lower}) * ({position} % 1)")

@@ -1 +1 @@
-"""Statistical models. Each is fitted with Spark and judged on rows that it has not seen."""
+"""Statistical models. Each is fitted with Spark and tested on rows that it has not seen."""

@@ -7,7 +7,7 @@ directly, and only the prices near the middle are needed to look it up.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,12 +50,8 @@ def rank_intervals(
         "*", F.posexplode("current").alias("scenario", "median_current")
     ).withColumn("median_base", F.get("base", "scenario"))
     prices = growth_of(medians, settings, ["scenario", "suburb_id"])
-    ranks = (
-        rank_scenarios(places, prices, settings, weights)
-        .groupBy("suburb_id", "scenario")
-        .agg(F.min("rank").alias("rank"))
-    )
-    is_observed, rank, ranks_drawn = F.col("scenario") == OBSERVED, F.col("rank"), F.col("drawn")
+    ranks = rank_scenarios(places, prices, settings, weights)
+    is_observed, rank = F.col("scenario") == OBSERVED, F.col("rank")
     per_suburb = ranks.groupBy("suburb_id").agg(
         F.min(F.when(is_observed, rank)).alias("rank"),
         F.sort_array(F.collect_list(F.when(~is_observed, rank))).alias("drawn"),
@@ -71,9 +67,9 @@ def rank_intervals(
             "suburb_name",
             F.col("n_current").alias("n_sales_12m"),
             "rank",
-            F.floor(sorted_quantile(ranks_drawn, tail)).alias("rank_low"),
-            sorted_quantile(ranks_drawn, 0.5).alias("rank_median"),
-            F.ceil(sorted_quantile(ranks_drawn, 1 - tail)).alias("rank_high"),
+            F.floor(sorted_quantile("drawn", tail)).alias("rank_low"),
+            sorted_quantile("drawn", 0.5).alias("rank_median"),
+            F.ceil(sorted_quantile("drawn", 1 - tail)).alias("rank_high"),
             "top_share",
         )
     )
@@ -93,10 +89,10 @@ def resampled_medians(sales: DataFrame, settings: Settings, resamples: int, seed
         .agg(F.sort_array(F.collect_list(F.struct("n_below", "price"))).alias("ladder"))
     )
 
-    @F.pandas_udf("array<double>")
-    def draw(seeds: pd.Series, sizes: pd.Series, starts: pd.Series, values: pd.Series) -> pd.Series:
-        groups = zip(seeds, sizes, starts, values)
-        return pd.Series([_medians(*group, resamples) for group in groups], dtype=object)
+    @F.arrow_udf("array<double>")
+    def draw(seeds: pa.Array, sizes: pa.Array, starts: pa.Array, values: pa.Array) -> pa.Array:
+        groups = zip(*(column.to_pylist() for column in (seeds, sizes, starts, values)))
+        return pa.array([_medians(*group, resamples) for group in groups], pa.list_(pa.float64()))
 
     # Seeding by group makes the draws the same under any partitioning and after any retry.
     group_seed = F.xxhash64(F.lit(seed), *group)
@@ -109,15 +105,15 @@ def resampled_medians(sales: DataFrame, settings: Settings, resamples: int, seed
     return drawn.groupBy("suburb_id").agg(*columns)
 
 
-def _medians(seed: int, n: int, starts: np.ndarray, prices: np.ndarray, count: int) -> np.ndarray:
+def _medians(seed: int, n: int, starts: list[int], prices: list[int], count: int) -> np.ndarray:
     """The median of ``n`` sorted prices, then those of ``count`` resamples of them.
 
     ``starts`` gives the zero-based place at which each distinct price first occurs.
     """
-    rng = np.random.default_rng(int(seed) % 2**64)
+    rng = np.random.default_rng(seed % 2**64)
     lower = rng.beta((n + 1) // 2, n // 2 + 1, count)
     # For an even count, the other middle draw is the least of the n / 2 that lie above the first.
     upper = lower if n % 2 else lower + (1 - lower) * rng.beta(1, n // 2, count)
     places = np.column_stack([((n - 1) // 2, n // 2), np.floor(np.stack([lower, upper]) * n)])
     steps = np.maximum(np.searchsorted(starts, places, side="right") - 1, 0)
-    return prices[steps].mean(axis=0)
+    return np.take(prices, steps).mean(axis=0)

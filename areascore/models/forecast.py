@@ -4,18 +4,15 @@ The level weighs recent years most. The season is the suburb's own where it has
 show one, and leans on that of the whole area where it has not.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areascore.analysis.offences import month_of, unpivot_months
-from areascore.functions.text import quote_name
+from areascore.analysis.offences import month_at, month_cells
+from areascore.functions.arrays import constant_array
 from areascore.operators.joins import lookup_join
 from areascore.runtime.scratch import materialize
 from areascore.sources.inputs import InputError
-from areascore.stages.crime import month_columns
+from areascore.stages.crime import month_columns, named_records
 from areascore.stages.suburbs import name_index
 
 MONTHS_PER_YEAR = 12
@@ -23,7 +20,6 @@ MONTHS_PER_YEAR = 12
 YEARLY_DECAY = 0.4
 # A suburb's own season counts as much as the area's once its history holds this many offences.
 SEASON_PRIOR = 10_000
-MEASURES = ("actual", "baseline", "lifetime", "recent")
 
 
 def forecast_last_year(counts: DataFrame, suburbs: DataFrame) -> DataFrame:
@@ -31,15 +27,7 @@ def forecast_last_year(counts: DataFrame, suburbs: DataFrame) -> DataFrame:
 
     ``actual`` is what happened, and ``baseline`` the same month a year earlier.
     """
-    months = month_columns(counts)
-    if len(months) < 2 * MONTHS_PER_YEAR:
-        raise InputError(f"a forecast needs 24 months of offences, not {len(months)}")
-    per_name = (
-        unpivot_months(counts, partial(_summaries, months))
-        .dropna(subset="suburb")
-        .groupBy("name_key", "month_start")
-        .agg(*(F.sum(name).alias(name) for name in MEASURES))
-    )
+    per_name = _seasonal_sums(counts)
     series = materialize(lookup_join(name_index(suburbs), per_name, ["name_key"]).drop("name_key"))
 
     area_total = series.agg(F.sum("lifetime")).scalar()
@@ -67,27 +55,34 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _summaries(months: Sequence[str], block: Sequence[str]) -> Column:
-    """One row per held-out month, with what a ``block`` of the columns adds to its measures.
+def _seasonal_sums(counts: DataFrame) -> DataFrame:
+    """Per name and held-out month, sums over that calendar month in different years.
 
-    The measures are sums over that calendar month in different years. Only ``actual`` sees the
-    held-out year.
+    Only ``actual`` sees the held-out year. ``lifetime`` is the plain sum of all earlier years,
+    and ``recent`` their weighted mean.
     """
-
-    def weighted_sum(weights: Mapping[str, str]) -> str:
-        terms = (f"coalesce({quote_name(m)}, 0L) * {w}" for m, w in weights.items() if m in block)
-        return " + ".join(terms) or "0L"
-
-    def summary(place: int) -> str:
-        target, *history = months[place::-MONTHS_PER_YEAR]
-        decay = [YEARLY_DECAY**age for age in range(len(history))]
-        recent = {month: f"{weight / sum(decay)!r}D" for month, weight in zip(history, decay)}
-        return f"""struct(
-            DATE '{month_of(target)}' AS month_start,
-            {weighted_sum({target: "1"})} AS actual,
-            {weighted_sum({history[0]: "1"})} AS baseline,
-            {weighted_sum(dict.fromkeys(history, "1"))} AS lifetime,
-            double({weighted_sum(recent)}) AS recent)"""
-
-    held_out = range(len(months) - MONTHS_PER_YEAR, len(months))
-    return F.expr(f"inline(array({', '.join(map(summary, held_out))}))")
+    n_months = len(month_columns(counts))
+    if n_months < 2 * MONTHS_PER_YEAR:
+        raise InputError(f"a forecast needs 24 months of offences, not {n_months}")
+    decay = [YEARLY_DECAY**age for age in range(n_months // MONTHS_PER_YEAR - 1)]
+    weights = constant_array([weight / sum(decay) for weight in decay], "double")
+
+    place, offences, years_back = F.col("place"), F.col("offences"), F.col("years_back")
+    terms = {
+        "actual": F.when(years_back == 0, offences),
+        "baseline": F.when(years_back == 1, offences),
+        "lifetime": F.when(years_back > 0, offences),
+        "recent": offences * F.get(weights, years_back - 1),
+    }
+    per_spelling = (
+        month_cells(counts, "suburb")
+        .withColumn("years_back", ((n_months - 1 - place) / MONTHS_PER_YEAR).cast("int"))
+        .filter((years_back == 0) | (offences != 0))
+        .groupBy("suburb", (place + MONTHS_PER_YEAR * years_back).alias("target"))
+        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    )
+    return (
+        named_records(per_spelling)
+        .groupBy("name_key", month_at(counts, F.col("target")).alias("month_start"))
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in terms))
+    )

@@ -9,7 +9,7 @@ are cut into ``d + 1`` pieces instead, of which ``d`` edits must leave one whole
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areascore.runtime.limits import SHUFFLE_PARTITIONS
+from areascore.runtime.limits import spread
 
 # Up to this length, a known text is signed by deletions; beyond it, by pieces.
 SHORT_TEXT = 48
@@ -21,9 +21,8 @@ def similar_texts(queries: DataFrame, known: DataFrame, max_edits: int) -> DataF
     The distance counts insertions, deletions and substitutions of code points. Repeated input
     values give one pair.
     """
-    partitions = SHUFFLE_PARTITIONS.get(queries.sparkSession)
-    queries = queries.select("query").dropna().distinct().repartition(partitions, "query")
-    known = known.select("text").dropna().distinct().repartition(partitions, "text")
+    queries = spread(queries.select("query").dropna().distinct(), "query")
+    known = spread(known.select("text").dropna().distinct(), "text")
     query_length, text_length = F.length("query"), F.length("text")
 
     probes = _deletions(queries.filter(query_length <= SHORT_TEXT + max_edits), max_edits).union(

@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 from areascore.functions.geo import haversine_km, unit_vector, z_order
 from areascore.functions.measures import comparable, total_of
 from areascore.operators.joins import lookup_join
-from areascore.operators.ranking import top_rows_per_group
-from areascore.runtime.limits import SHUFFLE_PARTITIONS
-from areascore.runtime.scratch import materialize, reusable
+from areascore.operators.ranking import sorted_runs, top_rows_per_group
+from areascore.runtime.limits import spread
+from areascore.runtime.scratch import reusable
 
 AXES = ("x", "y", "z")
 BITS_PER_LEVEL = 4
-# monotonically_increasing_id counts rows in its low bits and partitions above them.
-ROW_ID_BITS = 33
 # A few micrometres on the unit sphere: keeps targets that tie once distances are rounded.
 TIE_MARGIN = 1e-12
 
@@ -38,18 +36,17 @@ def nearest_targets(
     """
     needed = k + 1 if exclude_self else k
     packed, levels = _pack(targets, needed)
-    partitions = SHUFFLE_PARTITIONS.get(sources.sparkSession)
     search = (
-        sources.select("id", "lat", "lon")
-        .repartition(partitions, "id")
+        spread(sources.select("id", "lat", "lon"), "id")
         .withColumns({**unit_vector(F.col("lat"), F.col("lon")), "reach": F.lit(math.inf)})
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(2**BITS_PER_LEVEL - 1))))
     )
     for level in range(levels - 2, 0, -1):
         search = reusable(_descend(search, _boxes(packed, level), needed))
 
-    points = packed.select(_block(1).alias("block"), "target_id", "target_lat", "target_lon")
-    pairs = lookup_join(search, points, ["block"])
+    chord = F.sqrt(total_of((F.col(f"target_{axis}") - F.col(axis)) ** 2 for axis in AXES))
+    pairs = lookup_join(search, packed.withColumn("block", _block(1)), ["block"])
+    pairs = pairs.filter(chord <= F.col("reach"))
     if exclude_self:
         pairs = pairs.filter(F.col("id") != F.col("target_id"))
     distance = haversine_km(F.col("lat"), F.col("lon"), F.col("target_lat"), F.col("target_lon"))
@@ -62,22 +59,17 @@ def nearest_targets(
 def _pack(targets: DataFrame, needed: int) -> tuple[DataFrame, int]:
     """Give each target a ``slot`` along the curve; also return how many levels the slots span."""
     # Of many targets at one point, only those with the smallest ids can ever be chosen.
-    candidates = top_rows_per_group(targets, ["lat", "lon"], ["id"], needed).select(
-        F.col("id").alias("target_id"),
-        F.col("lat").alias("target_lat"),
-        F.col("lon").alias("target_lon"),
-        z_order(F.col("lat"), F.col("lon")).alias("curve"),
-    )
-    numbered = materialize(
-        candidates.orderBy("curve", "target_lat", "target_lon")
-        .drop("curve")
-        .withColumn("row_id", F.monotonically_increasing_id())
-    )
-    partition, row = F.shiftright("row_id", ROW_ID_BITS), F.col("row_id") % 2**ROW_ID_BITS
-    greatest = numbered.agg(F.max(partition), F.max(row)).first()
-    partition_bits, row_bits = ((value or 0).bit_length() for value in greatest)
-    packed = numbered.withColumn("slot", F.shiftleft(partition, row_bits) + row)
-    return packed, math.ceil((partition_bits + row_bits) / BITS_PER_LEVEL)
+    candidates = top_rows_per_group(targets, ["lat", "lon"], ["id"], needed)
+    lat, lon = F.col("lat"), F.col("lon")
+    columns = {"id": F.col("id"), "lat": lat, "lon": lon, **unit_vector(lat, lon)}
+    described = (value.alias(f"target_{name}") for name, value in columns.items())
+    on_curve = candidates.select(*described, z_order(lat, lon).alias("curve"))
+    runs = sorted_runs(on_curve, ["curve", "target_lat", "target_lon"])
+    greatest = runs.agg(F.max("_run"), F.max("_row")).first()
+    run_bits, row_bits = ((value or 0).bit_length() for value in greatest)
+    slot = F.shiftleft(F.col("_run").cast("bigint"), row_bits) + F.col("_row")
+    packed = runs.withColumn("slot", slot).drop("curve", "_run", "_row")
+    return packed, math.ceil((run_bits + row_bits) / BITS_PER_LEVEL)
 
 
 def _block(level: int) -> Column:
@@ -86,11 +78,10 @@ def _block(level: int) -> Column:
 
 def _boxes(packed: DataFrame, level: int) -> DataFrame:
     """Size and bounding box of each ``child`` block of ``level``, under its parent ``block``."""
-    place = unit_vector(F.col("target_lat"), F.col("target_lon"))
     return packed.groupBy(_block(level + 1).alias("block"), _block(level).alias("child")).agg(
         F.count("*").alias("n_targets"),
-        *(F.min(place[axis]).alias(f"{axis}_min") for axis in AXES),
-        *(F.max(place[axis]).alias(f"{axis}_max") for axis in AXES),
+        *(F.min(f"target_{axis}").alias(f"{axis}_min") for axis in AXES),
+        *(F.max(f"target_{axis}").alias(f"{axis}_max") for axis in AXES),
     )
 
 

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areascore.functions.arrays import interpolate, sorted_quantile
+from areascore.functions.arrays import sorted_quantile
 from areascore.operators.joins import lookup_join
 from areascore.operators.ranking import value_positions
 from areascore.runtime.limits import MAX_GROUP_ROWS, is_small
@@ -64,7 +64,7 @@ def quantile_of_positions(value: Column, n_values: Column, fraction: float) -> C
     position = (n_values - 1) * float(fraction)
     lower = F.max(F.when(F.col("n_below") <= F.floor(position), value))
     upper = F.max(F.when(F.col("n_below") <= F.ceil(position), value))
-    return interpolate(lower, upper, F.max(F.when(value.isNotNull(), position)))
+    return lower + (upper - lower) * F.max(F.when(value.isNotNull(), position % 1))
 
 
 def _columns_of(quantiles: Mapping[str, Quantile]) -> list[str]:
@@ -81,7 +81,7 @@ def _gathered(
     lists = {column: f"_sorted_{column}" for column in _columns_of(quantiles)}
     gather = [F.sort_array(F.collect_list(column)).alias(name) for column, name in lists.items()]
     results = {
-        name: sorted_quantile(F.col(lists[column]), fraction)
+        name: sorted_quantile(lists[column], fraction)
         for name, (column, fraction) in quantiles.items()
     }
     return df.groupBy(*keys).agg(*aggregates, *gather).withColumns(results).drop(*lists.values())

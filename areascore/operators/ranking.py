@@ -20,6 +20,7 @@ from areascore.runtime.scratch import materialize
 SLICE_PRECISION = 0.05
 # monotonically_increasing_id counts rows in this many low bits, and partitions above them.
 ROW_ID_BITS = 33
+WORKING_COLUMNS = ("_order", "_cuts_below", "_slice", "_offset", "_spread")
 
 
 def with_rank(
@@ -43,7 +44,8 @@ def with_rank(
     return (
         _with_offsets(sliced, keys, weight=F.lit(1))
         .withColumn("_spread", F.when(all_tied, F.spark_partition_id()))
-        .select(*df.columns, F.when(F.col("_order").isNotNull(), rank).alias(name))
+        .withColumn(name, F.when(F.col("_order").isNotNull(), rank))
+        .drop(*WORKING_COLUMNS)
     )
 
 
@@ -59,7 +61,7 @@ def with_rank_among(
     cuts = sorted({row[0] for row in listed.select("_order").collect()} - {None})
     counted = _with_slices(population.select(order.alias("_order")), cuts)
     rank = F.when(F.col("_order").isNotNull(), _global_offset(counted, weight=F.lit(1)) + 1)
-    return _with_slices(listed, cuts).select(*shortlist.columns, rank.alias(name))
+    return _with_slices(listed, cuts).withColumn(name, rank).drop(*WORKING_COLUMNS)
 
 
 def value_positions(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -77,15 +79,20 @@ def value_positions(df: DataFrame, column: str, keys: Sequence[str] = ()) -> Dat
     return positioned.select(*counts.columns, n_below.alias("n_below"))
 
 
-def numbered_rows(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """All rows with a leading ``position`` column that counts from 1 in ``order``.
+def sorted_runs(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Range-sort the rows, and give each its partition as ``_run`` and its ``_row`` in that.
 
-    Spark's range sort spreads the work. The sorted rows are stored with their place in their
-    partition, which fixes it for good, and the sizes of the earlier partitions are added.
+    Both count from 0. The result is stored, so that no retry can number a row differently.
     """
-    stored = materialize(df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()))
-    sliced = stored.withColumn("_slice", F.shiftright("_row_id", ROW_ID_BITS).cast("int"))
-    position = _global_offset(sliced, weight=F.lit(1)) + F.col("_row_id") % 2**ROW_ID_BITS + 1
+    stored = materialize(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    run, row = F.shiftright("_id", ROW_ID_BITS).cast("int"), F.col("_id") % 2**ROW_ID_BITS
+    return stored.withColumns({"_run": run, "_row": row}).drop("_id")
+
+
+def numbered_rows(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """All rows, however many, with a leading ``position`` that counts from 1 in ``order``."""
+    sliced = sorted_runs(df, order).withColumnRenamed("_run", "_slice")
+    position = _global_offset(sliced, weight=F.lit(1)) + F.col("_row") + 1
     return sliced.select(position.alias("position"), *df.columns)
 
 

@@ -43,7 +43,7 @@ def clip_bounds(
 def as_constants(statistics: DataFrame) -> dict[str, Column]:
     """Evaluate a one-row aggregate and return its values as typed constants."""
     row = statistics.first()
-    return {field.name: F.lit(row[field.name]).cast(field.dataType) for field in statistics.schema}
+    return {name: F.lit(row[name]).cast(kind) for name, kind in statistics.dtypes}
 
 
 def with_z_scores(df: DataFrame, signals: Mapping[str, Column]) -> DataFrame:
@@ -66,12 +66,12 @@ def with_scores(
     """
     bounds = clip_bounds(df, list(sources.values()), clip, keys)
     if keys:
-        rows = lookup_join(df, bounds, keys, "left")
-        known = {name: F.col(name) for name in bounds.columns}
+        known = {name: F.col(name) for name in bounds.drop(*keys).columns}
+        rows = lookup_join(df, bounds, keys, "left").select(*df.columns, *known)
     else:
         rows, known = df, as_constants(bounds)
-    scores = [
-        clipped_score(F.col(source), known[f"{source}_low"], known[f"{source}_high"]).alias(name)
+    scores = {
+        name: clipped_score(F.col(source), known[f"{source}_low"], known[f"{source}_high"])
         for name, source in sources.items()
-    ]
-    return rows.select(*df.columns, *scores)
+    }
+    return rows.withColumns(scores).drop(*known)

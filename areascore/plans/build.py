@@ -192,14 +192,21 @@ def _lifestyle_inputs(study: Study) -> DataFrame:
 def _control_totals(warehouse: Warehouse) -> DataFrame:
     """One row per stored output, also for one that is empty."""
 
-    def totals(table: tables.Table) -> DataFrame:
+    def contents(table: tables.Table) -> DataFrame:
         rows = exported_scores(warehouse) if table is tables.SCORES_CSV else warehouse.read(table)
-        control = F.sum(F.col(CONTROL_COLUMNS[table]).cast("double"))
-        return rows.agg(
-            F.lit(table.name).alias("output_name"),
-            F.count("*").alias("n_rows"),
+        control = F.col(CONTROL_COLUMNS[table]).cast("double").alias("control")
+        return rows.select(F.lit(table.name).alias("output_name"), "suburb_id", control)
+
+    outputs = [table for table in CONTROL_COLUMNS if warehouse.exists(table)]
+    names = F.explode(F.lit([table.name for table in outputs])).alias("output_name")
+    placeholders = warehouse.spark.range(1).select(names)
+    rows = reduce(DataFrame.union, map(contents, outputs))
+    return (
+        rows.unionByName(placeholders, allowMissingColumns=True)
+        .groupBy("output_name")
+        .agg(
+            F.count("suburb_id").alias("n_rows"),
             F.count_distinct("suburb_id").alias("n_suburbs"),
-            F.coalesce(control, F.lit(0.0)).alias("control_total"),
+            F.coalesce(F.sum("control"), F.lit(0.0)).alias("control_total"),
         )
-
-    return reduce(DataFrame.union, map(totals, filter(warehouse.exists, CONTROL_COLUMNS)))
+    )

@@ -45,7 +45,8 @@ def sales_upsert(
     last_download = F.translate(F.max(downloaded).cast("string"), " :", "T_")
     pending = pending.withColumn("year", F.year(downloaded))
     # Splitting the backlog once saves scanning all of it again for every year.
-    keyed, keyless = (reusable(part, partition_by="year") for part in _split_by_key(pending, "year"))
+    parts = _split_by_key(pending, "year")
+    keyed, keyless = (reusable(part, partition_by="year") for part in parts)
     for year, until in sorted(pending.groupBy("year").agg(last_download).collect()):
         in_year, batch = F.col("year") == year, BACKLOG_BATCH + until
         _store_delivery(warehouse, keyed.filter(in_year), keyless.filter(in_year), batch)

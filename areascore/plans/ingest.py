@@ -131,7 +131,7 @@ def archive_rebuild(
     shapes, sales, census, crime = _decode(scans, warehouse)
     census = _latest(census, "part", "suburb_id")
     # Each file has its own latest months. Their sum stands in as the table's only month column.
-    labels = [F.lit(None).cast("string").alias(name) for name in ("offence_category", "subcategory")]
+    labels = [F.lit("all").alias(name) for name in ("offence_category", "subcategory")]
     inputs = {
         tables.SUBURB_BOUNDARIES: _latest(shapes.dropna(subset="sal_name21"), "sal_code21"),
         tables.PROPERTY_SALES: sales,

@@ -29,7 +29,7 @@ def suburb_segments(
     seed: int = 1,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Sort suburbs into kinds by their scores, so that buyers can find places like one they know."""
+    """Sort suburbs into kinds by their scores, to help buyers find places like one they know."""
     assigned, centres = segments.segment_suburbs(Study(spark, data_dir, settings).fact, k, seed)
     report("suburb_segments", centres=[centre.asDict() for centre in centres])
     return assigned

@@ -1,4 +1,4 @@
--- Going through text rounds the shortest decimal form of each value.
+-- Each value goes through text, so that its shortest decimal form is what gets rounded.
 -- uses: area_dimension
 SELECT suburb_id, suburb_name,
        round(centroid_lat::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS lat,

@@ -17,6 +17,8 @@ from areascore.stages.prices import window_medians
 from areascore.stages.sales import load_counts
 from areascore.stages.suburbs import scope_counts, scope_outcomes
 
+STEP = "struct<step: string, n_in: bigint, n_out: bigint>"
+
 
 def stage_row_counts(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
@@ -25,10 +27,7 @@ def stage_row_counts(
     study = Study(spark, data_dir, settings)
 
     def steps(counts: DataFrame, **in_and_out: tuple[str, str]) -> DataFrame:
-        rows = [
-            F.struct(F.lit(step).alias("step"), F.col(n_in).alias("n_in"), F.col(out).alias("n_out"))
-            for step, (n_in, out) in in_and_out.items()
-        ]
+        rows = [F.struct(F.lit(step), *names).cast(STEP) for step, names in in_and_out.items()]
         return counts.select(F.inline(F.array(*rows)))
 
     def census_counts(figures: DataFrame) -> DataFrame:
@@ -78,7 +77,7 @@ def clean_sales(
 def current_window_sales(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """The staged sales behind each suburb's current median: the last year's, and any dated later."""
+    """The staged sales behind each suburb's current median: the last year's and later ones."""
     sales = Study(spark, data_dir, settings).staged_sales(settings.current_window)
     return STAGED_SALES.conform(sales)
 

@@ -37,3 +37,14 @@ def is_small(df: DataFrame) -> bool:
     sources = df._jdf.queryExecution().analyzed().collectLeaves()
     stored = sum(sources.apply(i).computeStats().sizeInBytes() for i in range(sources.size()))
     return stored <= SMALL_INPUT_BYTES.get(df.sparkSession)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are few but costly by ``keys``, so that Spark does not merge them again.
+
+    Adaptive execution sizes partitions by their bytes, and would leave such work to a few tasks.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_small(df) else max(cores, SHUFFLE_PARTITIONS.get(spark))
+    return df.repartition(partitions, *keys)

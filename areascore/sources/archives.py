@@ -13,7 +13,7 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from enum import Enum
-from itertools import batched
+from itertools import batched, zip_longest
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-ROWS_PER_BATCH = 10_000
+ROWS_PER_BATCH = 4096
 # The ways in which the standard library reports a damaged, encrypted or exotic archive.
 ZIP_ERRORS = (
     zipfile.BadZipFile,
@@ -67,7 +67,10 @@ def is_archive(source: str | None = None) -> Column:
 def expand_files(
     files: DataFrame, rows_of: Callable[[str, bytes], Iterable[tuple]], columns: str
 ) -> DataFrame:
-    """The rows that ``rows_of(file_path, content)`` yields per file, after their ``file_path``."""
+    """The rows that ``rows_of(file_path, content)`` yields per file, after their ``file_path``.
+
+    A row that is too short for the ``columns`` ends in nulls.
+    """
     schema = StructType.fromDDL(f"file_path string, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
@@ -79,7 +82,9 @@ def expand_files(
             for row in rows_of(path, content.as_py())
         )
         for chunk in batched(rows, ROWS_PER_BATCH):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+            values = list(zip_longest(*chunk))
+            values += [[None] * len(chunk)] * (len(schema) - len(values))
+            yield pa.record_batch(values, schema=arrow_schema)
 
     return files.select("file_path", "content").mapInArrow(expand, schema)
 
@@ -91,13 +96,12 @@ def scan_archives(files: DataFrame, readers: Mapping[str, MemberReader], columns
     the readers' ``columns``. Records count from 1 and have status 'ok'. A part that cannot be read
     gives a single row that says why, so that one pass finds both the data and the rejects.
     """
-    no_record = (None,) * (1 + len(StructType.fromDDL(columns)))
     ok = Status.OK.value
 
     def rows_of(_path: str, content: bytes) -> Iterator[tuple]:
         for part, outcome in open_parts(content, readers).items():
             if isinstance(outcome, Unusable):
-                yield part, outcome.status.value, str(outcome), *no_record
+                yield part, outcome.status.value, str(outcome)
             else:
                 for record_no, record in enumerate(outcome, 1):
                     yield part, ok, None, record_no, *record

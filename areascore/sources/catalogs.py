@@ -88,7 +88,7 @@ def shapefile_profiles(files: DataFrame) -> DataFrame:
 
 
 def file_statuses(files: DataFrame) -> DataFrame:
-    """Whether each file would load, as judged by the very readers that load it."""
+    """Whether each file would load, according to the very readers that load it."""
     readers_by_source = {
         "boundaries": landing.boundary_readers(),
         "census": landing.census_readers(),

@@ -5,7 +5,9 @@ Each scan holds data rows and one row per part that could not be read. Tell them
 """
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,12 +54,7 @@ def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
         return read_input(spark, data_dir, LANDED_FILES)
     if not any(map(folder.contains, SOURCES)):
         raise InputError(f"{data_dir} holds neither {LANDED_FILES.name} nor any of {SOURCES}")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
-    return files.select(
-        F.substr("path", F.lit(len(f"{folder.qualified_path}/") + 1)).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
-    )
+    return _files_under(spark, folder)
 
 
 def sales_readers(headers: Sequence[str] = SALE_HEADERS) -> dict[str, MemberReader]:
@@ -82,31 +79,29 @@ def boundary_readers() -> dict[str, MemberReader]:
 
 def scan_sales(files: DataFrame, headers: Sequence[str] = SALE_HEADERS) -> DataFrame:
     """The raw text under ``headers`` in the first CSV member of each sales archive."""
-    archives = files.filter(is_archive("sales"))
-    scan = scan_archives(archives, sales_readers(headers), "fields array<string>")
-    fields = {column_name(header): F.get("fields", place) for place, header in enumerate(headers)}
-    return scan.withColumns(fields).drop("fields")
+    names = [column_name(header) for header in headers]
+    return _scan_text(files.filter(is_archive("sales")), sales_readers(headers), names)
 
 
 def scan_census(
     files: DataFrame, tables: Mapping[str, Sequence[str]] = CENSUS_HEADERS
 ) -> DataFrame:
     """Code and whole-number columns of the wanted ``tables``; ``part`` holds the table's id."""
+    fields = [f"field_{place}" for place in range(max(map(len, tables.values())))]
     archives = files.filter(is_archive("census"))
-    scan = scan_archives(archives, census_readers(tables), "fields array<string>")
+    scan = _scan_text(archives, census_readers(tables), ["sal_code_2021", *fields])
 
     def number_under(header: str) -> Column:
         cells = (
-            F.when(F.col("part") == table_id, F.get("fields", 1 + headers.index(header)))
+            F.when(F.col("part") == table_id, F.col(fields[headers.index(header)]))
             for table_id, headers in tables.items()
             if header in headers
         )
         return parse_whole_number(F.coalesce(*cells))
 
-    code = F.get("fields", 0)
     numbers = {column_name(name): number_under(name) for names in tables.values() for name in names}
-    columns = {"sal_code_2021": code, "suburb_id": strip_code_token(code), **numbers}
-    return scan.withColumns(columns).drop("fields")
+    suburb_id = strip_code_token(F.col("sal_code_2021"))
+    return scan.withColumns({"suburb_id": suburb_id, **numbers}).drop(*fields)
 
 
 def scan_crime(files: DataFrame, months: int = DEFAULT_SETTINGS.crime_months) -> DataFrame:
@@ -114,7 +109,7 @@ def scan_crime(files: DataFrame, months: int = DEFAULT_SETTINGS.crime_months) ->
     columns = "suburb string, first_month string, last_month string, cells array<string>"
     scan = scan_archives(files.filter(is_archive("crime")), crime_readers(months), columns)
     offences = row_sum(parse_whole_number(F.get("cells", place)) for place in range(months))
-    return scan.withColumn("offences", offences).drop("cells")
+    return scan.withColumns({"suburb": _unless_empty("suburb"), "offences": offences}).drop("cells")
 
 
 def scan_boundaries(files: DataFrame) -> DataFrame:
@@ -123,3 +118,31 @@ def scan_boundaries(files: DataFrame) -> DataFrame:
     archives = files.filter(is_archive("boundaries"))
     scan = scan_archives(archives, boundary_readers(), f"{attributes}, {BOX_COLUMNS}")
     return scan.withColumn("areasqkm21", parse_number(F.col("areasqkm21")))
+
+
+def _scan_text(
+    archives: DataFrame, readers: Mapping[str, MemberReader], names: Sequence[str]
+) -> DataFrame:
+    """Scan CSV fields into text columns, in which an empty field is null."""
+    scan = scan_archives(archives, readers, ", ".join(f"{name} string" for name in names))
+    return scan.withColumns({name: _unless_empty(name) for name in names})
+
+
+def _unless_empty(name: str) -> Column:
+    return F.nullif(F.col(name), F.lit(""))
+
+
+def _files_under(spark: SparkSession, folder: Folder) -> DataFrame:
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
+    root = f"{folder.qualified_path}/"
+    paths = (unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles())
+    listed = (path.removeprefix(root) for path in paths)
+    listing = spark.createDataFrame(pa.table({"file_path": pa.array(listed, pa.string())}))
+    filled = files.select(
+        F.substr("path", F.lit(len(root) + 1)).alias("file_path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        "content",
+    )
+    # Spark lists a file without bytes but gives it no row, which would hide a failed download.
+    empty = listing.join(filled, "file_path", "left_anti").withColumn("content", F.lit(b""))
+    return filled.unionByName(empty, allowMissingColumns=True)

@@ -112,6 +112,15 @@ class Warehouse:
                     break
         return current[::-1]
 
+    def superseded(self, table: Table) -> list[str]:
+        """The folders of earlier versions, which a retention job may drop once nobody reads them.
+
+        A folder is also the record that its batch was stored, so keep those of recent batches.
+        """
+        folder, current = self._folder(table), self.locations(table)
+        paths = (f"{folder.path}/{commit.string}" for commit in _commits(folder))
+        return [path for path in paths if current and path < current[0]]
+
     def compact(self, table: Table) -> None:
         """Rewrite the table as one commit, which any Parquet reader can take as it is."""
         self.replace(table, self.read(table))

@@ -5,6 +5,7 @@ import io
 import zipfile
 from collections.abc import Iterator, Sequence
 from fnmatch import fnmatchcase
+from operator import itemgetter
 from typing import IO
 
 from areascore.sources.archives import MemberReader, Status, Unusable, first_member
@@ -22,13 +23,12 @@ def csv_records(stream: IO[bytes]) -> Iterator[list[str]]:
 def named_columns(member_pattern: str, headers: Sequence[str]) -> MemberReader:
     """Read the given columns, wherever they stand, from the first member that fits the pattern.
 
-    Each record is one list of fields in the order of ``headers``.
+    A record holds its fields in the order of ``headers``; those that it lacks are empty.
     """
 
     def read(archive: zipfile.ZipFile) -> Iterator[tuple]:
         header, records = _open_table(archive, member_pattern)
-        places = _places(header, headers)
-        return ((_pick(record, places),) for record in records)
+        return _picked(records, _places(header, headers))
 
     return read
 
@@ -46,7 +46,7 @@ def trailing_columns(member_pattern: str, key: str, n_labels: int, n_periods: in
         if not window:
             raise Unusable(Status.MISSING_COLUMN, "no period columns")
         ends = header[window[0]], header[window[-1]]
-        return ((*_pick(record, key_place), *ends, _pick(record, window)) for record in records)
+        return ((name, *ends, cells) for name, *cells in _picked(records, [*key_place, *window]))
 
     return read
 
@@ -63,7 +63,9 @@ def _places(header: list[str], wanted: Sequence[str]) -> list[int]:
     return [header.index(name) for name in wanted]
 
 
-def _pick(record: list[str], places: Sequence[int]) -> list[str | None]:
-    """The fields at ``places``; None for those that are empty or beyond a short record's end."""
-    length = len(record)
-    return [(record[place] or None) if place < length else None for place in places]
+def _picked(records: Iterator[list[str]], places: Sequence[int]) -> Iterator[tuple[str, ...]]:
+    """The fields at ``places`` of each record, with '' for those beyond a short record's end."""
+    width = max(places) + 1
+    padded = (record if len(record) >= width else record + [""] * width for record in records)
+    fields = map(itemgetter(*places), padded)
+    return fields if len(places) > 1 else zip(fields)

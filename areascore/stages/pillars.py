@@ -69,4 +69,4 @@ def fact_rows(pillars: DataFrame, settings: Settings) -> DataFrame:
     bounds.
     """
     scored = with_scores(pillars, score_sources(*PILLARS), settings.clip)
-    return scored.filter(is_priced()).select(*FACT.columns)
+    return FACT.conform(scored.filter(is_priced()))

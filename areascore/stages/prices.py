@@ -10,6 +10,7 @@ from areascore.functions.dates import within
 from areascore.functions.measures import guarded_cagr, positive
 from areascore.operators.joins import lookup_join
 from areascore.operators.quantiles import Quantile, grouped_quantiles
+from areascore.runtime.scratch import reusable
 from areascore.stages.suburbs import name_index
 
 
@@ -77,5 +78,6 @@ def price_figures_by_name(valid: DataFrame, suburbs: DataFrame, settings: Settin
     A suburb's sales are those of its name, so they can be reduced to one row per name before they
     meet the dimension. No single sale is joined.
     """
-    per_name = price_figures(valid, settings, ["name_key"])
+    sales = reusable(valid.select("name_key", "contract_date", "price"))
+    per_name = price_figures(sales, settings, ["name_key"])
     return lookup_join(name_index(suburbs), per_name, ["name_key"]).drop("name_key")

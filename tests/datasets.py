@@ -58,9 +58,9 @@ def boundary(code: str, name: str, lat: float = -33.9, lon: float = 151.0, **oth
     return {"sal_code21": code, "sal_name21": name, "ste_code21": "1", **box, **other}
 
 
-def sale(locality: str | None, price: object = 900_000, day: object = "2026-01-10", **other) -> dict:
+def sale(name: str | None, price: object = 900_000, day: object = "2026-01-10", **other) -> dict:
     return {
-        "property_locality": locality,
+        "property_locality": name,
         "purchase_price": None if price is None else str(price),
         "contract_date": None if day is None else str(day),
         "nature_of_property": "R",
@@ -188,7 +188,8 @@ def _sales(rng: random.Random, names: Sequence[str]) -> list[dict]:
             "area_type": ["M", "M", "H", "m", None],
             "primary_purpose": ["RESIDENCE", None],
         }
-        price = rng.choices([rng.randrange(4, 17) * 100_000, *odd_prices, *edge_prices], [90] + [1] * 17)
+        usual_price = rng.randrange(4, 17) * 100_000
+        price = rng.choices([usual_price, *odd_prices, *edge_prices], [90] + [1] * 17)
         dated = rng.choices([day, rng.choice(odd_days), rng.choice(edge_days)], [85, 5, 10])
         other = {**_chosen(rng, choices), "download_date_time": delivered}
         rows.append(sale(_spellings(rng, names), price[0], dated[0], **other))
@@ -221,7 +222,8 @@ def _mesh_blocks(rng: random.Random, codes: Sequence[str]) -> list[dict]:
 
 
 def _transit(rng: random.Random) -> dict[str, list[dict]]:
-    places = [(-33.8731, 151.2069), (-33.8150, 151.0011), (None, 151.0), (math.nan, 0.0), (95.0, 0.0)]
+    places = [(-33.8731, 151.2069), (-33.8150, 151.0011)]
+    places += [(None, 151.0), (math.nan, 0.0), (95.0, 0.0)]
     places += [(-34 + rng.randrange(6) / 16, 150.78125 + rng.randrange(6) / 16) for _ in range(25)]
 
     def clock(minutes: int) -> str | None:
@@ -236,7 +238,10 @@ def _transit(rng: random.Random) -> dict[str, list[dict]]:
             times = {"arrival_time": clock(minutes), "departure_time": clock(minutes)}
             calls.append({"trip_id": trip, "stop_sequence": sequence, "stop_id": stop, **times})
             minutes += rng.choice([0, 10, 10, 20])
-    stops = [{"stop_id": n, "stop_lat": lat, "stop_lon": lon} for n, (lat, lon) in enumerate(places)]
+    stops = [
+        {"stop_id": stop, "stop_lat": lat, "stop_lon": lon}
+        for stop, (lat, lon) in enumerate(places)
+    ]
     return {"transit_stops": stops, "transit_stop_times": calls}
 
 

@@ -135,7 +135,9 @@ def test_archive_directories(spark, data_dir):
         ("census/a/half.zip", 1, "t/", 0, 2, False),
         ("census/a/half.zip", 2, "t/x_G01_NSW_SAL.csv", 38, 2, True),
         ("sales/a/bit_rot.zip", 2, "data.csv", len(SALES_CSV), 3, False),
-        *((f"sales/a/{name}.zip", 0, None, None, 0, None) for name in ("cut", "empty", "no_entries")),
+        ("sales/a/cut.zip", 0, None, None, 0, None),
+        ("sales/a/empty.zip", 0, None, None, 0, None),
+        ("sales/a/no_entries.zip", 0, None, None, 0, None),
     }
 
 
@@ -152,7 +154,9 @@ def test_validation_of_a_real_landing_folder(spark, tmp_path):
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / path).write_bytes(content)
     statuses = ingest.landing_validation(spark, str(folder), output_dir=tmp_path / "out")
-    expected = [(path, path.split("/")[0], len(data), status) for path, (data, status) in FILES.items()]
+    expected = [
+        (path, path.split("/")[0], len(data), status) for path, (data, status) in FILES.items()
+    ]
     assert_rows(statuses, expected)
     rejected = Warehouse(spark, tmp_path / "out").read(ingest.REJECTED_FILES)
     assert_rows(rejected, [row for row in expected if row[-1] != "ok"])
@@ -192,11 +196,12 @@ def test_tables_packed_into_archives_give_the_same_facts(spark, awkward_dir, tmp
 
     # A dBASE field cannot hold a name's outer spaces, nor can CSV tell an empty name from none.
     crime = [{**row, "suburb": row["suburb"] or None} for row in rows("crime_counts")]
-    shapes = [{**row, "sal_name21": row["sal_name21"].strip(" ")} for row in rows("suburb_boundaries")]
+    shapes = rows("suburb_boundaries")
+    shapes = [{**row, "sal_name21": row["sal_name21"].strip(" ")} for row in shapes]
     outdated = [{**row, "sal_name21": "Outdated"} for row in shapes]
     unnamed = [{**row, "sal_name21": None} for row in shapes]
     sales = rows("property_sales")
-    census = {f"census_{table.lower()}": rows(f"census_{table.lower()}") for table in CENSUS_HEADERS}
+    census = {name: rows(name) for name in ("census_g01", "census_g02")}
     pack = {
         f"x_{table}_NSW_SAL.csv": as_csv(records, ["SAL_CODE_2021", *headers])
         for (table, headers), records in zip(CENSUS_HEADERS.items(), census.values())

@@ -14,7 +14,13 @@ from areascore.sources.inputs import InputError
 from areascore.sources.warehouse import Warehouse
 from areascore.stages import scoring
 from tests.datasets import MONTHS, boundary, sale, write_rows, write_tables
-from tests.support import assert_matches_sql, assert_rows, physical_plan, sample_dir, session_settings
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    physical_plan,
+    sample_dir,
+    session_settings,
+)
 
 # The suburbs lie due south of the anchor at equal steps, and no value is clipped.
 SETTINGS = Settings(anchor=Anchor("work", -33.5, 151.0), clip=(0.0, 1.0))

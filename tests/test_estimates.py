@@ -44,7 +44,8 @@ def test_sketches_of_a_suburb_too_busy_to_be_exact(spark):
 
     once = estimates.estimated_turnover(sales).drop("n_sales").collect()
     assert [row.approx_properties for row in once] == pytest.approx([n // 2] * 4, rel=0.03)
-    assert_rows(estimates.estimated_turnover(sales.union(sales).repartition(5)).drop("n_sales"), once)
+    twice = estimates.estimated_turnover(sales.union(sales).repartition(5))
+    assert_rows(twice.drop("n_sales"), once)
 
 
 def test_distinct_properties_are_exact_in_small_groups(spark, awkward_dir):
@@ -81,4 +82,5 @@ def test_busiest_localities(spark, awkward_dir, size):
     assert set(counts[counts > 0.002 * total].index) <= {row.name_key for row in rows}
     for name_key, approx_rows, total_rows in rows:
         assert counts[name_key] >= 0.001 * total
-        assert (approx_rows, total_rows) == (pytest.approx(counts[name_key], abs=total / 1000), total)
+        assert approx_rows == pytest.approx(counts[name_key], abs=0.001 * total)
+        assert total_rows == total

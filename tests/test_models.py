@@ -89,7 +89,10 @@ class TestNatures:
 class TestForecast:
     def test_it_beats_repeating_last_year(self, spark, reported):
         rows = learning.crime_forecast(spark, sample_dir("sf0.01")).toPandas()
-        errors = {f"{c}_error": (rows[c] - rows.actual).abs().sum() for c in ("forecast", "baseline")}
+        errors = {
+            f"{column}_error": (rows[column] - rows.actual).abs().sum()
+            for column in ("forecast", "baseline")
+        }
         assert errors["forecast_error"] < 0.85 * errors["baseline_error"]
         assert reported("crime_forecast") == [pytest.approx(errors)]
 
@@ -121,7 +124,8 @@ class TestSegments:
         assert list(rows.centre_distance) == pytest.approx(distances[rows.index, rows.segment])
         assert (distances.argmin(axis=1) == rows.segment).mean() >= 0.97
         assert (rows.centre_distance**2).sum() < 0.55 * points.var(ddof=0).sum() * len(points)
-        assert sum(centre["size"] for centre in reported("suburb_segments")[0]["centres"]) == len(rows)
+        (figures,) = reported("suburb_segments")
+        assert sum(centre["size"] for centre in figures["centres"]) == len(rows)
 
     @pytest.mark.parametrize("n_distinct", [1, 3, 6])
     def test_few_distinct_suburbs_each_get_a_segment(self, spark, n_distinct):
@@ -175,8 +179,9 @@ class TestBootstrap:
 
     def test_intervals_surround_the_observed_ranking(self, spark, awkward_dir):
         rows = preferences.rank_uncertainty(spark, awkward_dir, resamples=50).toPandas()
-        ranks = sql_result("composite_ranking", awkward_dir).to_pandas().groupby("suburb_id")["rank"]
-        assert dict(zip(rows.suburb_id, rows["rank"])) == ranks.min().to_dict()
+        ranks = sql_result("composite_ranking", awkward_dir).to_pandas()
+        best_ranks = ranks.groupby("suburb_id")["rank"].min()
+        assert dict(zip(rows.suburb_id, rows["rank"])) == best_ranks.to_dict()
         assert rows.rank_median.between(rows.rank_low, rows.rank_high).all()
         assert rows["rank"].between(rows.rank_low, rows.rank_high).mean() > 0.8
         assert (rows.rank_high > rows.rank_low).any() and rows.top_share.between(0, 1).all()

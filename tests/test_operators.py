@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from operator import ge
 
 import numpy as np
 import pytest
@@ -181,7 +182,8 @@ class TestNearest:
             return 2 * EARTH_RADIUS_KM * math.asin(min(half_chord, 1))
 
         for source, *here in sources:
-            reached = [(t, km(here, there)) for t, *there in targets if t != source or not exclude_self]
+            skipped = source if exclude_self else None
+            reached = [(other, km(here, there)) for other, *there in targets if other != skipped]
             reached.sort(key=lambda pair: (round(pair[1], 9), pair[0]))
             for position, (target, distance) in enumerate(reached[:k], 1):
                 yield source, position, target, distance
@@ -266,6 +268,7 @@ def test_skyline_with_a_wide_front(spark, block_rows):
     rng = random.Random(5)
     plane = [(rng.randrange(10), rng.randrange(10)) for _ in range(300)]
     points = [(x, y, 20 - x - y - rng.randrange(3)) for x, y in plane] + [(9, 9, 2)] * 150
-    expected = [p for p in points if not any(q != p and min(np.subtract(q, p)) >= 0 for q in points)]
+    beaten = {p for p in points for q in set(points) if q != p and all(map(ge, q, p))}
+    expected = [point for point in points if point not in beaten]
     frame = local_frame(spark, points, "x int, y int, z int")
     assert_rows(skyline(frame, [F.col(axis) for axis in "xyz"], block_rows), expected)

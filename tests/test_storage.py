@@ -1,5 +1,6 @@
 """Stored tables, the CSV export and scratch space."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -32,6 +33,8 @@ def test_replacing_a_table_does_not_disturb_its_readers(warehouse, notes):
     warehouse.replace(LOG, notes((2, "new")))
     assert_rows(warehouse.read(LOG), [(2, "new")])
     assert_rows(earlier, [(1, "old")])
+    (old_folder,) = warehouse.superseded(LOG)
+    assert all(old_folder in file for file in earlier.inputFiles())
 
 
 def test_a_write_that_stops_before_its_marker_is_invisible(warehouse, notes):
@@ -82,7 +85,7 @@ def test_the_export_gives_back_exactly_what_went_in(spark, warehouse):
     export_scores(warehouse, local_frame(spark, [filled], FACT.ddl))
     folder = export_scores(warehouse, local_frame(spark, rows, FACT.ddl), single_file=True)
 
-    assert sorted(map(tuple, exported_scores(warehouse).collect()), key=repr) == sorted(rows, key=repr)
+    assert Counter(exported_scores(warehouse).collect()) == Counter(rows)
     (file,) = Path(folder).glob("*.csv")
     lines = file.read_text(encoding="utf-8").splitlines()
     assert lines[0] == ",".join(FACT.columns)
