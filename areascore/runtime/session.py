@@ -11,6 +11,9 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative and streaming jobs repeat their plans. These two let them reuse compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -11,10 +11,11 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from enum import Enum
-from itertools import batched, zip_longest
+from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +36,10 @@ ZIP_ERRORS = (
     ValueError,
 )
 
+# Some records, as columns of equal length. Columns that are left off at the end are null.
+Columns = Sequence[pa.Array | Sequence]
 # Checks an archive at once, raising Unusable, and then yields its records lazily.
-MemberReader = Callable[[zipfile.ZipFile], Iterable[tuple]]
+MemberReader = Callable[[zipfile.ZipFile], Iterable[Columns]]
 
 
 class Status(Enum):
@@ -67,24 +70,14 @@ def is_archive(source: str | None = None) -> Column:
 def expand_files(
     files: DataFrame, rows_of: Callable[[str, bytes], Iterable[tuple]], columns: str
 ) -> DataFrame:
-    """The rows that ``rows_of(file_path, content)`` yields per file, after their ``file_path``.
-
-    A row that is too short for the ``columns`` ends in nulls.
-    """
+    """The rows that ``rows_of(file_path, content)`` yields per file, after their ``file_path``."""
     schema = StructType.fromDDL(f"file_path string, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            (path, *row)
-            for batch in batches
-            for path, content in zip(batch["file_path"].to_pylist(), batch["content"])
-            for row in rows_of(path, content.as_py())
-        )
+        rows = ((path, *row) for path, data in _contents(batches) for row in rows_of(path, data))
         for chunk in batched(rows, ROWS_PER_BATCH):
-            values = list(zip_longest(*chunk))
-            values += [[None] * len(chunk)] * (len(schema) - len(values))
-            yield pa.record_batch(values, schema=arrow_schema)
+            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
     return files.select("file_path", "content").mapInArrow(expand, schema)
 
@@ -96,18 +89,31 @@ def scan_archives(files: DataFrame, readers: Mapping[str, MemberReader], columns
     the readers' ``columns``. Records count from 1 and have status 'ok'. A part that cannot be read
     gives a single row that says why, so that one pass finds both the data and the rejects.
     """
-    ok = Status.OK.value
+    outcome_columns = "part string, status string, detail string, record_no bigint"
+    schema = StructType.fromDDL(f"file_path string, {outcome_columns}, {columns}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def batch_of(labels: Sequence[str | None], values: Columns, n_rows: int) -> pa.RecordBatch:
+        given = [*(pa.repeat(pa.scalar(label, pa.string()), n_rows) for label in labels), *values]
+        nulls = [pa.nulls(n_rows, kind) for kind in arrow_schema.types[len(given) :]]
+        return pa.record_batch(given + nulls, schema=arrow_schema)
 
-    def rows_of(_path: str, content: bytes) -> Iterator[tuple]:
+    def pieces(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
         for part, outcome in open_parts(content, readers).items():
             if isinstance(outcome, Unusable):
-                yield part, outcome.status.value, str(outcome)
-            else:
-                for record_no, record in enumerate(outcome, 1):
-                    yield part, ok, None, record_no, *record
+                yield batch_of([path, part, outcome.status.value, str(outcome)], [], 1)
+                continue
+            first = 1
+            for values in filter(None, outcome):
+                n_rows = len(values[0])
+                numbers = np.arange(first, first + n_rows)
+                yield batch_of([path, part, Status.OK.value, None], [numbers, *values], n_rows)
+                first += n_rows
 
-    outcome_columns = "part string, status string, detail string, record_no bigint"
-    return expand_files(files, rows_of, f"{outcome_columns}, {columns}")
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _merged(piece for file in _contents(batches) for piece in pieces(*file))
+
+    return files.select("file_path", "content").mapInArrow(scan, schema)
 
 
 def accepted_records(scan: DataFrame) -> DataFrame:
@@ -123,13 +129,13 @@ def rejected_parts(scan: DataFrame) -> DataFrame:
 
 def open_parts(
     content: bytes, readers: Mapping[str, MemberReader]
-) -> dict[str, Iterable[tuple] | Unusable]:
+) -> dict[str, Iterable[Columns] | Unusable]:
     """For each reader, its records, not yet read, or the reason why it has none."""
     try:
         archive = open_intact(content)
     except Unusable as problem:
         return dict.fromkeys(readers, problem)
-    outcomes: dict[str, Iterable[tuple] | Unusable] = {}
+    outcomes: dict[str, Iterable[Columns] | Unusable] = {}
     for part, reader in readers.items():
         try:
             outcomes[part] = reader(archive)
@@ -169,3 +175,22 @@ def first_member(
         if wanted(member.filename):
             return member
     raise Unusable(Status.MISSING_MEMBER, f"no member like {description}")
+
+
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    for batch in batches:
+        for path, content in zip(batch["file_path"], batch["content"]):
+            yield path.as_py(), content.as_py()
+
+
+def _merged(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the pieces of small files, since every batch has a fixed cost on its way to the JVM."""
+    waiting, n_rows = [], 0
+    for piece in pieces:
+        waiting.append(piece)
+        n_rows += len(piece)
+        if n_rows >= ROWS_PER_BATCH:
+            yield pa.concat_batches(waiting)
+            waiting, n_rows = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)

@@ -19,7 +19,7 @@ from areascore.sources.archives import (
     open_parts,
 )
 from areascore.sources.shapefiles import read_layer
-from areascore.sources.zipped_csv import csv_records
+from areascore.sources.zipped_csv import csv_records, decoded
 
 
 def archive_members(files: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def csv_headers(files: DataFrame, n_records: int) -> DataFrame:
     """Header and first records of each CSV, loose (``member_no`` 0) or in an intact archive."""
 
     def beginning(stream: IO[bytes]) -> tuple[int, list[str], list[list[str]]]:
-        records = csv_records(stream)
+        records = csv_records(decoded(stream))
         header = next(records, [])
         return len(header), header, list(islice(records, n_records))
 

@@ -4,8 +4,9 @@ Each scan holds data rows and one row per part that could not be read. Tell them
 :func:`~areascore.sources.archives.accepted_records` and ``rejected_parts``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
+from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from areascore.config import DEFAULT_SETTINGS
 from areascore.functions.measures import row_sum
 from areascore.functions.parsing import parse_number, parse_whole_number
-from areascore.functions.text import column_name, strip_code_token
+from areascore.functions.text import column_name, quote_name, strip_code_token
 from areascore.runtime.folders import Folder
-from areascore.sources.archives import MemberReader, is_archive, scan_archives
+from areascore.sources.archives import Columns, MemberReader, is_archive, scan_archives
 from areascore.sources.inputs import InputError, read_input
 from areascore.sources.shapefiles import read_layer
 from areascore.sources.tables import CRIME_COUNTS, LANDED_FILES
@@ -74,13 +75,16 @@ def crime_readers(months: int = DEFAULT_SETTINGS.crime_months) -> dict[str, Memb
 
 
 def boundary_readers() -> dict[str, MemberReader]:
-    return {"boundaries": lambda archive: read_layer(archive, BOUNDARY_ATTRIBUTES).records}
+    def read(archive: ZipFile) -> list[Columns]:
+        return [list(zip(*read_layer(archive, BOUNDARY_ATTRIBUTES).records))]
+
+    return {"boundaries": read}
 
 
 def scan_sales(files: DataFrame, headers: Sequence[str] = SALE_HEADERS) -> DataFrame:
     """The raw text under ``headers`` in the first CSV member of each sales archive."""
-    names = [column_name(header) for header in headers]
-    return _scan_text(files.filter(is_archive("sales")), sales_readers(headers), names)
+    columns = _text_columns(map(column_name, headers))
+    return scan_archives(files.filter(is_archive("sales")), sales_readers(headers), columns)
 
 
 def scan_census(
@@ -88,8 +92,8 @@ def scan_census(
 ) -> DataFrame:
     """Code and whole-number columns of the wanted ``tables``; ``part`` holds the table's id."""
     fields = [f"field_{place}" for place in range(max(map(len, tables.values())))]
-    archives = files.filter(is_archive("census"))
-    scan = _scan_text(archives, census_readers(tables), ["sal_code_2021", *fields])
+    columns = _text_columns(["sal_code_2021", *fields])
+    scan = scan_archives(files.filter(is_archive("census")), census_readers(tables), columns)
 
     def number_under(header: str) -> Column:
         cells = (
@@ -106,30 +110,23 @@ def scan_census(
 
 def scan_crime(files: DataFrame, months: int = DEFAULT_SETTINGS.crime_months) -> DataFrame:
     """Each crime record's ``offences`` in its own file's last ``months``; bad cells count as 0."""
-    columns = "suburb string, first_month string, last_month string, cells array<string>"
+    cells = [f"cell_{place}" for place in range(months)]
+    columns = _text_columns(["first_month", "last_month", "suburb", *cells])
     scan = scan_archives(files.filter(is_archive("crime")), crime_readers(months), columns)
-    offences = row_sum(parse_whole_number(F.get("cells", place)) for place in range(months))
-    return scan.withColumns({"suburb": _unless_empty("suburb"), "offences": offences}).drop("cells")
+    offences = row_sum(parse_whole_number(F.col(cell)) for cell in cells)
+    return scan.withColumn("offences", offences).drop(*cells)
 
 
 def scan_boundaries(files: DataFrame) -> DataFrame:
     """Attributes and bounding box of each shape in each boundary archive."""
-    attributes = ", ".join(f"{column_name(name)} string" for name in BOUNDARY_ATTRIBUTES)
+    attributes = _text_columns(map(column_name, BOUNDARY_ATTRIBUTES))
     archives = files.filter(is_archive("boundaries"))
     scan = scan_archives(archives, boundary_readers(), f"{attributes}, {BOX_COLUMNS}")
     return scan.withColumn("areasqkm21", parse_number(F.col("areasqkm21")))
 
 
-def _scan_text(
-    archives: DataFrame, readers: Mapping[str, MemberReader], names: Sequence[str]
-) -> DataFrame:
-    """Scan CSV fields into text columns, in which an empty field is null."""
-    scan = scan_archives(archives, readers, ", ".join(f"{name} string" for name in names))
-    return scan.withColumns({name: _unless_empty(name) for name in names})
-
-
-def _unless_empty(name: str) -> Column:
-    return F.nullif(F.col(name), F.lit(""))
+def _text_columns(names: Iterable[str]) -> str:
+    return ", ".join(f"{quote_name(name)} string" for name in names)
 
 
 def _files_under(spark: SparkSession, folder: Folder) -> DataFrame:

@@ -1,34 +1,58 @@
-"""Readers for CSV members of archives."""
+"""Readers for CSV members of archives.
+
+Text is UTF-8; a byte order mark is dropped and a bad byte becomes U+FFFD. Blank lines are skipped.
+Arrow's parser splits the records a chunk at a time. It insists on the header's number of fields,
+so the few short or long records are handed to the standard library's parser instead.
+"""
 
 import csv
 import io
+import re
 import zipfile
 from collections.abc import Iterator, Sequence
 from fnmatch import fnmatchcase
-from operator import itemgetter
 from typing import IO
 
-from areascore.sources.archives import MemberReader, Status, Unusable, first_member
+import numpy as np
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
+
+from areascore.sources.archives import Columns, MemberReader, Status, Unusable, first_member
 
+CHUNK_CHARACTERS = 4 * 2**20
 MAX_FIELD_LENGTH = 2**31 - 1
+# Matches up to a quoted field that is never closed. A quote opens one only at a field's start.
+CLOSED_TEXT = re.compile(r'(?:[^"]++|(?<=[^,\r\n])"|"(?:[^"]++|"")*+")*+')
+
+
+def decoded(stream: IO[bytes]) -> IO[str]:
+    """A member's text, with its line ends as they are."""
+    return io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
 
 
-def csv_records(stream: IO[bytes]) -> Iterator[list[str]]:
-    """The records of UTF-8 CSV, less any byte order mark and blank lines. Bad bytes are U+FFFD."""
+def csv_records(text: IO[str]) -> Iterator[list[str]]:
+    """Records one by one, each with exactly the fields that it has."""
     csv.field_size_limit(MAX_FIELD_LENGTH)
-    text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
     return filter(None, csv.reader(text))
 
 
-def named_columns(member_pattern: str, headers: Sequence[str]) -> MemberReader:
-    """Read the given columns, wherever they stand, from the first member that fits the pattern.
+def csv_columns(text: IO[str], width: int, places: Sequence[int]) -> Iterator[list[pa.Array]]:
+    """The fields at ``places`` under a header ``width`` wide; null where empty or absent."""
+    while chunk := text.read(CHUNK_CHARACTERS) + text.readline():
+        closed = CLOSED_TEXT.match(chunk).end()
+        while closed < len(chunk) and (more := text.read(len(chunk) - closed) + text.readline()):
+            chunk += more
+            closed = CLOSED_TEXT.match(chunk, closed).end()
+        # A quote that is still open at the end of the member takes in all the rest.
+        yield _split(chunk + ('"\n' if closed < len(chunk) else "\n"), width, places)
 
-    A record holds its fields in the order of ``headers``; those that it lacks are empty.
-    """
 
-    def read(archive: zipfile.ZipFile) -> Iterator[tuple]:
-        header, records = _open_table(archive, member_pattern)
-        return _picked(records, _places(header, headers))
+def named_columns(member_pattern: str, headers: Sequence[str]) -> MemberReader:
+    """Read the given columns, wherever they stand, from the first member that fits the pattern."""
+
+    def read(archive: zipfile.ZipFile) -> Iterator[Columns]:
+        header, text = _open_table(archive, member_pattern)
+        return csv_columns(text, len(header), _places(header, headers))
 
     return read
 
@@ -36,25 +60,26 @@ def named_columns(member_pattern: str, headers: Sequence[str]) -> MemberReader:
 def trailing_columns(member_pattern: str, key: str, n_labels: int, n_periods: int) -> MemberReader:
     """Read a wide time series: its ``key`` column and its last periods, found by position.
 
-    Each record is the key, the first and last period's headers, and the list of period cells.
+    The columns are the first and the last period's header, the key, and up to ``n_periods`` cells.
     """
 
-    def read(archive: zipfile.ZipFile) -> Iterator[tuple]:
-        header, records = _open_table(archive, member_pattern)
-        key_place = _places(header, [key])
+    def read(archive: zipfile.ZipFile) -> Iterator[Columns]:
+        header, text = _open_table(archive, member_pattern)
         window = range(n_labels, len(header))[-n_periods:]
         if not window:
             raise Unusable(Status.MISSING_COLUMN, "no period columns")
+        chunks = csv_columns(text, len(header), [*_places(header, [key]), *window])
         ends = header[window[0]], header[window[-1]]
-        return ((name, *ends, cells) for name, *cells in _picked(records, [*key_place, *window]))
+        return ([*([end] * len(chunk[0]) for end in ends), *chunk] for chunk in chunks)
 
     return read
 
 
-def _open_table(archive: zipfile.ZipFile, pattern: str) -> tuple[list[str], Iterator[list[str]]]:
+def _open_table(archive: zipfile.ZipFile, pattern: str) -> tuple[list[str], IO[str]]:
+    """A member's header, and its text from the first data record on."""
     member = first_member(archive, lambda name: fnmatchcase(name, pattern), pattern)
-    records = csv_records(archive.open(member))
-    return next(records, []), records
+    text = decoded(archive.open(member))
+    return next(csv_records(text), []), text
 
 
 def _places(header: list[str], wanted: Sequence[str]) -> list[int]:
@@ -63,9 +88,40 @@ def _places(header: list[str], wanted: Sequence[str]) -> list[int]:
     return [header.index(name) for name in wanted]
 
 
-def _picked(records: Iterator[list[str]], places: Sequence[int]) -> Iterator[tuple[str, ...]]:
-    """The fields at ``places`` of each record, with '' for those beyond a short record's end."""
-    width = max(places) + 1
-    padded = (record if len(record) >= width else record + [""] * width for record in records)
-    fields = map(itemgetter(*places), padded)
-    return fields if len(places) > 1 else zip(fields)
+def _split(chunk: str, width: int, places: Sequence[int]) -> list[pa.Array]:
+    """The wanted columns of a chunk of whole records."""
+    if "\0" in chunk:
+        # Arrow's vectorised search for delimiters can overlook those that follow a NUL.
+        return _split_one_by_one(chunk, places)
+    ragged: dict[int, str] = {}
+
+    def set_aside(row: arrow_csv.InvalidRow) -> str:
+        ragged[row.number - 1] = row.text
+        return "skip"
+
+    # The blank line keeps Arrow from taking a leading U+FEFF for a byte order mark.
+    data = b"\n" + chunk.encode()
+    wanted = dict.fromkeys(map(str, places), pa.string())
+    table = arrow_csv.read_csv(
+        pa.BufferReader(data),
+        arrow_csv.ReadOptions(
+            column_names=list(map(str, range(width))), block_size=len(data), use_threads=False
+        ),
+        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+        arrow_csv.ConvertOptions(
+            include_columns=wanted, column_types=wanted, null_values=[""], strings_can_be_null=True
+        ),
+    )
+    columns = [table[str(place)].combine_chunks() for place in places]
+    if not ragged:
+        return columns
+    regular = np.delete(np.arange(len(table) + len(ragged)), list(ragged))
+    in_file_order = pa.array(np.argsort(np.append(regular, list(ragged)), kind="stable"))
+    repaired = _split_one_by_one("\n".join(ragged.values()), places)
+    return [pa.concat_arrays(parts).take(in_file_order) for parts in zip(columns, repaired)]
+
+
+def _split_one_by_one(chunk: str, places: Sequence[int]) -> list[pa.Array]:
+    padding = [""] * max(places)
+    records = [record + padding for record in csv_records(io.StringIO(chunk, newline=""))]
+    return [pa.array([record[at] or None for record in records], pa.string()) for at in places]

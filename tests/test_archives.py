@@ -1,14 +1,19 @@
 """Landed archives. All files here are made up for the tests, and many are damaged on purpose."""
 
+import csv
+import io
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from areascore.functions.text import column_name
 from areascore.plans import ingest
-from areascore.sources import tables
+from areascore.sources import tables, zipped_csv
 from areascore.sources.inputs import InputError
 from areascore.sources.landing import BOUNDARY_ATTRIBUTES, CENSUS_HEADERS, SALE_HEADERS
 from areascore.sources.warehouse import Warehouse
@@ -95,6 +100,28 @@ def test_sales_records_and_their_errors(spark, data_dir, tmp_path, reported):
     assert reported("scan_errors")
 
 
+@settings(max_examples=1000, deadline=None, database=None)
+@given(
+    text=st.text(',,""\r\n\n\\\0 aé\N{BYTE ORDER MARK}', max_size=40),
+    width=st.integers(1, 3),
+    chunk=st.integers(1, 50),
+)
+def test_chunked_parsing_agrees_with_reading_record_by_record(text, width, chunk):
+    records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    expected = [[field or None for field in (record + [""] * width)[:width]] for record in records]
+    with patch.object(zipped_csv, "CHUNK_CHARACTERS", chunk):
+        chunks = list(zipped_csv.csv_columns(io.StringIO(text, newline=""), width, range(width)))
+    rows = [[field.as_py() for field in row] for columns in chunks for row in zip(*columns)]
+    assert rows == expected
+
+
+def test_nul_characters_in_a_long_member_hide_no_delimiter():
+    fields = [f"{'x' * (20 + number % 17)}\0" for number in range(60_000)]
+    text = io.StringIO("".join(f"{field},{field}\n" for field in fields), newline="")
+    chunks = zipped_csv.csv_columns(text, 2, [1])
+    assert [field for (column,) in chunks for field in column.to_pylist()] == fields
+
+
 def test_fewer_wanted_columns_let_more_files_in(spark, data_dir):
     areas = ingest.zip_csv_scan(spark, data_dir, headers=["Area"])
     assert ("sales/a/narrow.zip", 1, "1") in areas.collect()
