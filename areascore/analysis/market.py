@@ -23,7 +23,7 @@ from areascore.operators.quantiles import (
     split_by_group_size,
 )
 from areascore.operators.ranking import top_rows, top_rows_per_group, value_positions, with_rank
-from areascore.operators.scaling import as_constants, population_deviation, with_scores
+from areascore.operators.scaling import as_constants, moments, with_scores
 from areascore.runtime.scratch import materialize, reusable
 from areascore.stages.prices import in_current_window, price_figures
 from areascore.stages.sales import dwelling_type, square_metres
@@ -107,12 +107,11 @@ def place_in_market(sales: DataFrame, settings: Settings) -> DataFrame:
     """
     rows = materialize(sales.select("suburb_id", _sale_day(), "price"))
     price = F.col("price").cast("double")
-    totals = rows.agg(F.count(price), F.avg(price), population_deviation(price))
-    n_sales, mean, deviation = as_constants(totals).values()
+    mean, deviation = as_constants(moments(rows, {"price": price})).values()
     positions = value_positions(rows, "price")
-    bounds = [quantile_of_positions(price, n_sales, fraction) for fraction in settings.clip]
+    bounds = [quantile_of_positions(price, fraction) for fraction in settings.clip]
     low, high = as_constants(positions.agg(*bounds).toDF("low", "high")).values()
-    n_dearer = n_sales - F.col("n_below") - F.col("n_equal")
+    n_dearer = F.col("n_values") - F.col("n_below") - F.col("n_equal")
     ranks = positions.select("price", (n_dearer + 1).alias("price_rank"))
     return lookup_join(rows, ranks, ["price"], "left").select(
         *rows.columns,

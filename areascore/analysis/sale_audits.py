@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from areascore.functions.dates import month_start
 from areascore.operators.joins import lookup_join
 from areascore.operators.quantiles import Quantile, grouped_quantiles
-from areascore.runtime.scratch import materialize
+from areascore.runtime.scratch import materialize, reusable
+from areascore.stages.sales import SALE_KEY
 
 # Scales a median absolute deviation to the standard deviation of normally distributed values.
 MAD_TO_DEVIATION = 1.4826
@@ -18,7 +19,8 @@ LATE_AFTER_DAYS = 90
 
 def shared_dealings(valid_sales: DataFrame) -> DataFrame:
     """The dealings that cover several properties, each of which may show the whole price."""
-    records = valid_sales.dropna(subset=["dealing_number", "property_id"])
+    keyed = valid_sales.dropna(subset=SALE_KEY)
+    records = reusable(keyed.select(*SALE_KEY, "contract_date", "price"))
     # Comparing the least and greatest id finds these few dealings without counting distinct ids.
     shared = materialize(
         records.groupBy("dealing_number")

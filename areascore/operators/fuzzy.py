@@ -21,8 +21,9 @@ def similar_texts(queries: DataFrame, known: DataFrame, max_edits: int) -> DataF
     The distance counts insertions, deletions and substitutions of code points. Repeated input
     values give one pair.
     """
-    queries = spread(queries.select("query").dropna().distinct(), "query")
-    known = spread(known.select("text").dropna().distinct(), "text")
+    # Partitioning by the text itself would be dropped as a repeat of what distinct has done.
+    queries = spread(queries.select("query").dropna().distinct(), F.xxhash64("query"))
+    known = spread(known.select("text").dropna().distinct(), F.xxhash64("text"))
     query_length, text_length = F.length("query"), F.length("text")
 
     probes = _deletions(queries.filter(query_length <= SHORT_TEXT + max_edits), max_edits).union(

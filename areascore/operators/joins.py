@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from areascore.functions.measures import row_sum
 from areascore.operators.frequent import frequent_values
 from areascore.runtime.limits import MAX_BROADCAST_BYTES, SHUFFLE_PARTITIONS, is_small
-from areascore.runtime.scratch import reusable
+from areascore.runtime.scratch import materialize
 
 LOOKUP_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 VARIABLE_WIDTH_TYPES = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
@@ -18,22 +18,28 @@ MAX_SALTS = 1024
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    costly_rows: bool = False,
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``lookup`` with few rows per key.
 
-    The lookup is measured. If it fits the broadcast limit, ``rows`` are not shuffled at all.
-    Otherwise both sides are shuffled and the hot keys are salted. Input too small to overload a
-    task is left to Spark's planner.
+    A lookup is broadcast if it comes from small files or is measured to fit the limit, and then
+    ``rows`` are not shuffled at all. Otherwise both sides are shuffled and the hot keys are salted.
+    Finding those takes a pass over ``rows``, before which ``costly_rows`` are stored.
     """
     if how not in LOOKUP_JOIN_TYPES:
         raise ValueError(f"how must be one of {LOOKUP_JOIN_TYPES}, not {how!r}")
-    if is_small(rows):
-        return rows.join(lookup, list(keys), how)
-    lookup = reusable(lookup)
-    if _memory_bytes(lookup) <= MAX_BROADCAST_BYTES.get(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, keys, how)
+    if not is_small(lookup):
+        if is_small(rows) and not costly_rows:
+            return rows.join(lookup, list(keys), how)
+        lookup = materialize(lookup)
+        if _memory_bytes(lookup) > MAX_BROADCAST_BYTES.get(rows.sparkSession):
+            return _salted_join(materialize(rows) if costly_rows else rows, lookup, keys, how)
+    return rows.join(F.broadcast(lookup), list(keys), how)
 
 
 def left_join_all(base: DataFrame, tables: Iterable[DataFrame], key: str) -> DataFrame:

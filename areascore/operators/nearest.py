@@ -17,7 +17,6 @@ from areascore.functions.measures import comparable, total_of
 from areascore.operators.joins import lookup_join
 from areascore.operators.ranking import sorted_runs, top_rows_per_group
 from areascore.runtime.limits import spread
-from areascore.runtime.scratch import reusable
 
 AXES = ("x", "y", "z")
 BITS_PER_LEVEL = 4
@@ -42,10 +41,11 @@ def nearest_targets(
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(2**BITS_PER_LEVEL - 1))))
     )
     for level in range(levels - 2, 0, -1):
-        search = reusable(_descend(search, _boxes(packed, level), needed))
+        search = _descend(search, _boxes(packed, level), needed)
 
     chord = F.sqrt(total_of((F.col(f"target_{axis}") - F.col(axis)) ** 2 for axis in AXES))
-    pairs = lookup_join(search, packed.withColumn("block", _block(1)), ["block"])
+    points = packed.withColumn("block", _block(1))
+    pairs = lookup_join(search, points, ["block"], costly_rows=True)
     pairs = pairs.filter(chord <= F.col("reach"))
     if exclude_self:
         pairs = pairs.filter(F.col("id") != F.col("target_id"))
@@ -97,7 +97,7 @@ def _descend(search: DataFrame, boxes: DataFrame, needed: int) -> DataFrame:
     proven = F.least("reach", F.when(F.col("n_targets") >= needed, far + TIE_MARGIN))
     within_reach = F.col("near") <= F.col("reach")
     return (
-        lookup_join(search, boxes, ["block"])
+        lookup_join(search, boxes, ["block"], costly_rows=True)
         .withColumns({"block": F.col("child"), "near": near, "reach": proven})
         .select(*search.columns, "near")
         .filter(within_reach)

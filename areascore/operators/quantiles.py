@@ -33,85 +33,90 @@ def grouped_quantiles(
     Null values are ignored, and a group without values has null quantiles. Without keys, the
     result is one row.
     """
-    ordinary, large = split_by_group_size(df, keys)
-    if large is None:
-        return _gathered(df, keys, quantiles, aggregates)
+    flagged = _flag_large_groups(df, keys)
+    if flagged is None:
+        return _gathered(df, keys, quantiles, aggregates, F.lit(True))
+    gathered = _gathered(flagged, keys, quantiles, aggregates, F.col("_is_large").isNull())
+    selected = materialize(_selected(flagged.filter("_is_large"), keys, quantiles))
     if not keys:
-        return _selected(df, keys, quantiles, aggregates)
-    gathered = _gathered(ordinary, keys, quantiles, aggregates)
-    return gathered.unionByName(_selected(large, keys, quantiles, aggregates))
+        return gathered.withColumns({name: selected.select(name).scalar() for name in quantiles})
+    renamed = {name: f"_selected_{name}" for name in quantiles}
+    both = gathered.withColumn("_group", _group_of(keys)).join(
+        selected.withColumnsRenamed(renamed), "_group", "left"
+    )
+    merged = {name: F.coalesce(name, other) for name, other in renamed.items()}
+    return both.withColumns(merged).select(*gathered.columns)
 
 
 def split_by_group_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that a task can hold, and those of the others, if there are any."""
-    if is_small(df):
-        return df, None
-    # Two groups with one hash may both be taken for large, which costs time but changes no result.
-    hashed = df.withColumn("_group_hash", F.xxhash64(F.lit(0), *keys))
-    sizes = hashed.groupBy("_group_hash").count()
-    large = materialize(sizes.filter(F.col("count") > MAX_GROUP_ROWS.get(df.sparkSession)))
-    if large.isEmpty():
+    flagged = _flag_large_groups(df, keys)
+    if flagged is None:
         return df, None
-    ordinary_rows, large_rows = (
-        lookup_join(hashed, large, ["_group_hash"], how).drop("_group_hash")
-        for how in ("left_anti", "left_semi")
-    )
-    return ordinary_rows, large_rows
+    is_ordinary = F.col("_is_large").isNull()
+    ordinary, large = flagged.filter(is_ordinary), flagged.filter(~is_ordinary)
+    return ordinary.drop("_is_large"), large.drop("_is_large")
 
 
-def quantile_of_positions(value: Column, n_values: Column, fraction: float) -> Column:
+def quantile_of_positions(value: Column, fraction: float) -> Column:
     """An aggregate over a group's :func:`value_positions` that picks one of its quantiles."""
-    position = (n_values - 1) * float(fraction)
+    position = (F.col("n_values") - 1) * float(fraction)
     lower = F.max(F.when(F.col("n_below") <= F.floor(position), value))
     upper = F.max(F.when(F.col("n_below") <= F.ceil(position), value))
     return lower + (upper - lower) * F.max(F.when(value.isNotNull(), position % 1))
 
 
+def _flag_large_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The rows with ``_is_large``, which is true or null; None if no group is large."""
+    if is_small(df):
+        return None
+    limit = MAX_GROUP_ROWS.get(df.sparkSession)
+    if not keys:
+        return df.withColumn("_is_large", F.lit(True)) if df.count() > limit else None
+    # Two groups with one hash may both be taken for large, which costs time but changes no result.
+    hashed = df.withColumn("_group_hash", F.xxhash64(*keys))
+    sizes = hashed.groupBy("_group_hash").agg((F.count("*") > limit).alias("_is_large"))
+    large = materialize(sizes.filter("_is_large"))
+    if large.isEmpty():
+        return None
+    return lookup_join(hashed, large, ["_group_hash"], "left").drop("_group_hash")
+
+
 def _columns_of(quantiles: Mapping[str, Quantile]) -> list[str]:
     return list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
 
 
+def _group_of(keys: Sequence[str]) -> Column:
+    """The keys as one struct, inside which nulls compare equal in a join as they do in grouping."""
+    return F.struct(F.lit(0).alias("_all"), *keys)
+
+
 def _gathered(
     df: DataFrame,
     keys: Sequence[str],
     quantiles: Mapping[str, Quantile],
     aggregates: Sequence[Column],
+    fits_memory: Column,
 ) -> DataFrame:
-    """One shuffle, for groups known to fit in memory."""
+    """In one shuffle, the aggregates of all groups and the quantiles of those that fit."""
     lists = {column: f"_sorted_{column}" for column in _columns_of(quantiles)}
-    gather = [F.sort_array(F.collect_list(column)).alias(name) for column, name in lists.items()]
-    results = {
-        name: sorted_quantile(lists[column], fraction)
-        for name, (column, fraction) in quantiles.items()
-    }
+    gather = [
+        F.sort_array(F.collect_list(F.when(fits_memory, F.col(column)))).alias(name)
+        for column, name in lists.items()
+    ]
+    results = {name: sorted_quantile(lists[q.column], q.fraction) for name, q in quantiles.items()}
     return df.groupBy(*keys).agg(*aggregates, *gather).withColumns(results).drop(*lists.values())
 
 
-def _selected(
-    df: DataFrame,
-    keys: Sequence[str],
-    quantiles: Mapping[str, Quantile],
-    aggregates: Sequence[Column],
-) -> DataFrame:
-    """A distributed sort of the distinct values, for groups of unbounded size."""
+def _selected(df: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
+    """Quantiles per ``_group`` from a distributed sort of the distinct values."""
     columns = _columns_of(quantiles)
-    # Inside a struct, null keys compare equal in a join just as they do when grouping.
-    group = F.struct(F.lit(0).alias("_all"), *keys).alias("_group")
-    counts = F.array(*map(F.count, columns)).alias("_counts")
-    totals = materialize(df.groupBy(*keys).agg(*aggregates, counts).select("*", group))
-
     values = F.array(*(F.col(column).cast("double") for column in columns))
-    long = df.select(group, F.posexplode(values).alias("_column", "_value"))
-    positions = value_positions(long, "_value", ["_group", "_column"])
+    long = df.select(_group_of(keys), F.posexplode(values)).toDF("_group", "_column", "_value")
 
     def pick(quantile: Quantile) -> Column:
-        index = columns.index(quantile.column)
-        value = F.when(F.col("_column") == index, F.col("_value"))
-        return quantile_of_positions(value, F.col("_counts")[index], quantile.fraction)
-
-    picked = (
-        lookup_join(positions, totals.select("_group", "_counts"), ["_group"])
-        .groupBy("_group")
-        .agg(*(pick(quantile).alias(name) for name, quantile in quantiles.items()))
-    )
-    return totals.join(picked, "_group", "left").drop("_group", "_counts")
+        value = F.when(F.col("_column") == columns.index(quantile.column), F.col("_value"))
+        return quantile_of_positions(value, quantile.fraction)
+
+    positions = value_positions(long, "_value", ["_group", "_column"])
+    return positions.groupBy("_group").agg(*(pick(q).alias(name) for name, q in quantiles.items()))

@@ -20,7 +20,7 @@ from areascore.runtime.scratch import materialize
 SLICE_PRECISION = 0.05
 # monotonically_increasing_id counts rows in this many low bits, and partitions above them.
 ROW_ID_BITS = 33
-WORKING_COLUMNS = ("_order", "_cuts_below", "_slice", "_offset", "_spread")
+WORKING_COLUMNS = ("_order", "_cuts_below", "_slice", "_offset", "_total", "_spread")
 
 
 def with_rank(
@@ -60,14 +60,16 @@ def with_rank_among(
     listed = shortlist.withColumn("_order", order)
     cuts = sorted({row[0] for row in listed.select("_order").collect()} - {None})
     counted = _with_slices(population.select(order.alias("_order")), cuts)
-    rank = F.when(F.col("_order").isNotNull(), _global_offset(counted, weight=F.lit(1)) + 1)
+    n_better = F.get(_slice_starts(counted, weight=F.lit(1)), "_slice")
+    rank = F.when(F.col("_order").isNotNull(), n_better + 1)
     return _with_slices(listed, cuts).withColumn(name, rank).drop(*WORKING_COLUMNS)
 
 
 def value_positions(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
     """One row per group and distinct non-null value, with its place in the group's sort order.
 
-    ``n_equal`` counts the rows that hold the value and ``n_below`` those with a smaller one.
+    ``n_equal`` counts the rows that hold the value, ``n_below`` those with a smaller one, and
+    ``n_values`` all of the group.
     """
     values = df.filter(F.col(column).isNotNull())
     counts = materialize(values.groupBy(*keys, column).agg(F.count("*").alias("n_equal")))
@@ -76,7 +78,8 @@ def value_positions(df: DataFrame, column: str, keys: Sequence[str] = ()) -> Dat
     so_far = Window.partitionBy(*keys, "_slice").orderBy(column)
     n_below = F.col("_offset") + F.sum("n_equal").over(so_far) - F.col("n_equal")
     positioned = _with_offsets(sliced, keys, weight=F.col("n_equal"))
-    return positioned.select(*counts.columns, n_below.alias("n_below"))
+    n_values = F.col("_total").alias("n_values")
+    return positioned.select(*counts.columns, n_below.alias("n_below"), n_values)
 
 
 def sorted_runs(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -92,7 +95,7 @@ def sorted_runs(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def numbered_rows(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """All rows, however many, with a leading ``position`` that counts from 1 in ``order``."""
     sliced = sorted_runs(df, order).withColumnRenamed("_run", "_slice")
-    position = _global_offset(sliced, weight=F.lit(1)) + F.col("_row") + 1
+    position = F.get(_slice_starts(sliced, weight=F.lit(1)), "_slice") + F.col("_row") + 1
     return sliced.select(position.alias("position"), *df.columns)
 
 
@@ -146,17 +149,22 @@ def _with_slices(ordered: DataFrame, cuts: Sequence[float]) -> DataFrame:
 
 
 def _with_offsets(sliced: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
-    """Add ``_offset``, the total weight of the group's earlier slices."""
+    """Add the weight of the group's earlier slices as ``_offset``, and of all as ``_total``."""
     if not keys:
-        return sliced.withColumn("_offset", _global_offset(sliced, weight))
-    sizes = sliced.groupBy(*keys, "_slice").agg(F.sum(weight).alias("_size"))
-    offset = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("_size")
-    offsets = sizes.select(*keys, "_slice", offset.alias("_offset"))
+        starts = _slice_starts(sliced, weight)
+        offset, total = F.get(starts, "_slice"), F.array_max(starts)
+        return sliced.withColumns({"_offset": offset, "_total": total})
+    group, size = Window.partitionBy(*keys), F.sum(weight)
+    offsets = sliced.groupBy(*keys, "_slice").agg(
+        (F.sum(size).over(group.orderBy("_slice")) - size).alias("_offset"),
+        F.sum(size).over(group).alias("_total"),
+    )
     return lookup_join(sliced, offsets, [*keys, "_slice"], "left")
 
 
-def _global_offset(sliced: DataFrame, weight: Column) -> Column:
+def _slice_starts(sliced: DataFrame, weight: Column) -> Column:
+    """A constant array of the weight before each slice, which ends with the total."""
     # One row comes back per slice, and the number of slices does not depend on the data's size.
     sizes = dict(sliced.groupBy("_slice").agg(F.sum(weight)).collect())
-    in_order = (sizes.get(slice_no, 0) for slice_no in range(max(sizes, default=0)))
-    return F.get(constant_array(list(accumulate(in_order, initial=0)), "bigint"), F.col("_slice"))
+    in_order = (sizes.get(slice_no, 0) for slice_no in range(max(sizes, default=0) + 1))
+    return constant_array(list(accumulate(in_order, initial=0)), "bigint")

@@ -5,7 +5,7 @@ Each is a session setting, so a cluster can match them to its executors.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ def is_small(df: DataFrame) -> bool:
     return stored <= SMALL_INPUT_BYTES.get(df.sparkSession)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition rows that are few but costly by ``keys``, so that Spark does not merge them again.
 
     Adaptive execution sizes partitions by their bytes, and would leave such work to a few tasks.
