@@ -8,6 +8,7 @@ from areascore.functions.measures import clipped_score
 from areascore.operators.scaling import as_constants
 from areascore.stages.pillars import RAW_COLUMNS, is_priced
 from areascore.stages.prices import with_price_window
+from areascore.stages.suburbs import for_each_suburb
 
 # The quantile sketch is off by at most one part in this many, by rank.
 MEDIAN_ACCURACY = 1000
@@ -16,14 +17,15 @@ CLIP_ACCURACY = 10_000
 DISTINCT_SKETCH_BITS = 14
 
 
-def estimated_medians(sales: DataFrame, settings: Settings) -> DataFrame:
+def estimated_medians(valid: DataFrame, suburbs: DataFrame, settings: Settings) -> DataFrame:
     """Each suburb's median price in the current and the base window, within 0.1% by rank."""
     median = F.percentile_approx("price", 0.5, MEDIAN_ACCURACY).cast("double")
-    return (
-        with_price_window(sales, settings)
-        .groupBy("suburb_id", "price_window")
+    per_name = (
+        with_price_window(valid, settings)
+        .groupBy("name_key", "price_window")
         .agg(F.count("*").alias("n_sales"), median.alias("approx_median"))
     )
+    return for_each_suburb(per_name, suburbs)
 
 
 def estimated_scores(pillars: DataFrame, settings: Settings) -> DataFrame:
@@ -51,15 +53,15 @@ def estimated_scores(pillars: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def estimated_turnover(sales: DataFrame) -> DataFrame:
+def estimated_turnover(valid: DataFrame, suburbs: DataFrame) -> DataFrame:
     """Sales and distinct properties per suburb and year, with 'all' for the totals of either.
 
     The totals merge the sketches of the finest groups, so each sale is read once. A sketch keeps
     the smallest hashes, which makes its estimate independent of row order and of repeats.
     """
     finest = (
-        sales.dropna(subset="property_id")
-        .groupBy("suburb_id", F.year("contract_date").alias("year"))
+        valid.dropna(subset="property_id")
+        .groupBy("name_key", F.year("contract_date").alias("year"))
         .agg(
             F.count("*").alias("n_sales"),
             F.theta_sketch_agg("property_id", DISTINCT_SKETCH_BITS).alias("sketch"),
@@ -67,7 +69,8 @@ def estimated_turnover(sales: DataFrame) -> DataFrame:
     )
     distinct = F.theta_sketch_estimate(F.theta_union_agg("sketch", DISTINCT_SKETCH_BITS))
     return (
-        finest.cube("suburb_id", "year")
+        for_each_suburb(finest, suburbs)
+        .cube("suburb_id", "year")
         .agg(F.sum("n_sales").alias("n_sales"), distinct.alias("approx_properties"))
         .select(
             F.coalesce("suburb_id", F.lit("all")).alias("area"),

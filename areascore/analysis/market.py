@@ -1,4 +1,8 @@
-"""Views of the housing market, from staged sales. All medians and percentiles are exact."""
+"""Views of the housing market. All medians and percentiles are exact.
+
+A view that looks at one suburb at a time takes ``valid`` sales and works per locality name. One
+that pools suburbs takes ``staged`` sales, in which a sale counts once for each suburb of its name.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,28 +31,39 @@ from areascore.operators.scaling import as_constants, moments, with_scores
 from areascore.runtime.scratch import materialize, reusable
 from areascore.stages.prices import in_current_window, price_figures
 from areascore.stages.sales import dwelling_type, square_metres
+from areascore.stages.suburbs import for_each_suburb, name_index
 
 WEEKS_PER_YEAR = 52
-SUBMARKET = ("suburb_id", "dwelling_type")
+SUBMARKET = ("name_key", "dwelling_type")
+
 
+def busiest_names(valid: DataFrame, suburbs: DataFrame, k: int, min_sales: int) -> DataFrame:
+    """The ``k`` suburb names with most sales. Only their medians are worked out.
 
-def busiest_names(sales: DataFrame, k: int, min_sales: int) -> DataFrame:
-    """The ``k`` suburb names with most sales. Only their medians are worked out."""
-    recent = reusable(sales.select("suburb_name", _sale_day(), "price"))
-    activity = recent.groupBy("suburb_name").agg(
-        F.count("*").alias("n_sales"), F.max("contract_date").alias("latest_sale")
+    Suburbs with one name each bring all of its sales, which multiplies the count but leaves the
+    median as it is.
+    """
+    sales = reusable(valid.select("name_key", "contract_date", "price"))
+    activity = sales.groupBy("name_key").agg(
+        F.count("*").alias("n_records"), F.max("contract_date").alias("latest_sale")
+    )
+    active = (
+        lookup_join(activity, name_index(suburbs, "suburb_name"), ["name_key"])
+        .groupBy("name_key", "suburb_name", "latest_sale")
+        .agg(F.sum("n_records").alias("n_sales"))
+        .filter(F.col("n_sales") >= min_sales)
     )
-    active = activity.filter(F.col("n_sales") >= min_sales)
     busiest = top_rows(active, [F.desc("n_sales"), "suburb_name"], k)
-    their_sales = reusable(lookup_join(recent, busiest, ["suburb_name"]))
+    their_sales = lookup_join(sales, busiest, ["name_key"])
     priced = grouped_quantiles(their_sales, busiest.columns, {"median": Quantile("price")})
     median = round_to_whole(F.col("median")).alias("median_12m")
     return priced.select("position", "suburb_name", "n_sales", median, "latest_sale")
 
 
-def affordability_by_dwelling_type(sales: DataFrame, settings: Settings) -> DataFrame:
+def affordability_by_type(valid: DataFrame, suburbs: DataFrame, settings: Settings) -> DataFrame:
     """Price figures per suburb and dwelling type. Each type is scored against its own kind."""
-    figures = materialize(price_figures(reusable(_typed(sales)), settings, SUBMARKET))
+    per_name = price_figures(reusable(_typed(valid)), settings, SUBMARKET)
+    figures = materialize(for_each_suburb(per_name, suburbs))
     suburb_sales = F.sum("n_sales_12m").over(Window.partitionBy("suburb_id"))
     described = figures.drop("n_sales_5yr_ago").withColumns(
         {
@@ -60,52 +75,56 @@ def affordability_by_dwelling_type(sales: DataFrame, settings: Settings) -> Data
     return with_scores(described, sources, settings.clip, ["dwelling_type"])
 
 
-def trailing_medians(sales: DataFrame, settings: Settings, n_months: int) -> DataFrame:
+def trailing_medians(
+    valid: DataFrame, suburbs: DataFrame, settings: Settings, n_months: int
+) -> DataFrame:
     """Each suburb's twelve-month median at each of the last ``n_months`` whole months.
 
     A sale counts in twelve windows but is shuffled once: its suburb's prices are sorted together,
     and each window picks from that list. Only a suburb too large for one task has its sales
     repeated per window and spread over the cluster.
     """
+    # Months are numbered from January of year 0.
     last = settings.as_of.year * 12 + settings.as_of.month - 2
     first = last - n_months + 1
     sold = (F.year("contract_date") * 12 + F.month("contract_date") - 1).alias("sold")
-    dated = sales.select("suburb_id", sold, "price").filter(F.col("sold").between(first - 11, last))
-    ordinary, large = split_by_group_size(reusable(dated), ["suburb_id"])
+    dated = valid.select("name_key", sold, "price").filter(F.col("sold").between(first - 11, last))
+    ordinary, large = split_by_group_size(reusable(dated), ["name_key"])
 
     month = F.col("month")
     in_window = F.filter("history", lambda sale: sale["sold"].between(month - 11, month))
     medians = (
-        ordinary.groupBy("suburb_id")
+        ordinary.groupBy("name_key")
         .agg(F.sort_array(F.collect_list(F.struct("price", "sold"))).alias("history"))
         .withColumn("month", F.explode(F.sequence(F.lit(first), F.lit(last))))
         .withColumn("prices", in_window["price"])
-        .select("suburb_id", month, F.size("prices"), sorted_quantile("prices", 0.5))
-        .toDF("suburb_id", "month", "n_sales", "median_price")
+        .select("name_key", month, F.size("prices"), sorted_quantile("prices", 0.5))
+        .toDF("name_key", "month", "n_sales", "median_price")
     )
     if large is not None:
         windows = F.explode(F.sequence("sold", F.col("sold") + 11))
         repeated = large.withColumn("month", windows).filter(month.between(first, last))
         median, count = {"median_price": Quantile("price")}, F.count("*").alias("n_sales")
-        medians = medians.union(grouped_quantiles(repeated, ["suburb_id", "month"], median, count))
+        medians = medians.union(grouped_quantiles(repeated, ["name_key", "month"], median, count))
 
-    year_before = Window.partitionBy("suburb_id").orderBy(month).rangeBetween(-12, -12)
+    year_before = Window.partitionBy("name_key").orderBy(month).rangeBetween(-12, -12)
     sound = F.when(F.col("n_sales") >= settings.min_window_sales, F.col("median_price"))
-    return medians.select(
-        "suburb_id",
+    series = medians.select(
+        "name_key",
         F.make_date(F.floor(month / 12), month % 12 + 1, F.lit(1)).alias("month_start"),
         F.col("n_sales").cast("bigint"),
         "median_price",
         relative_change(sound, F.max(sound).over(year_before)).alias("yearly_change"),
-    ).filter(F.col("n_sales") > 0)
+    )
+    return for_each_suburb(series.filter(F.col("n_sales") > 0), suburbs)
 
 
-def place_in_market(sales: DataFrame, settings: Settings) -> DataFrame:
+def place_in_market(staged: DataFrame, settings: Settings) -> DataFrame:
     """Each sale's rank, z-score, clipped price and 0-100 score among all sales.
 
     Ranks and percentiles are worked out on the distinct prices, so the sales are never sorted.
     """
-    rows = materialize(sales.select("suburb_id", _sale_day(), "price"))
+    rows = materialize(staged.select("suburb_id", F.col("contract_date").cast("date"), "price"))
     price = F.col("price").cast("double")
     mean, deviation = as_constants(moments(rows, {"price": price})).values()
     positions = value_positions(rows, "price")
@@ -122,7 +141,7 @@ def place_in_market(sales: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def regional_prices(sales: DataFrame, regions: DataFrame, settings: Settings) -> DataFrame:
+def regional_prices(staged: DataFrame, regions: DataFrame, settings: Settings) -> DataFrame:
     """Yearly sales figures per council, per greater region and overall.
 
     Every level's median comes from the sales' own prices, never from the medians below it.
@@ -135,7 +154,7 @@ def regional_prices(sales: DataFrame, regions: DataFrame, settings: Settings) ->
         )
         for level, code in codes.items()
     ]
-    yearly = sales.select("suburb_id", F.year("contract_date").alias("sale_year"), "price")
+    yearly = staged.select("suburb_id", F.year("contract_date").alias("sale_year"), "price")
     placed = reusable(lookup_join(yearly, regions.drop("n_blocks"), ["suburb_id"], "left"))
     rows = placed.select(F.inline(F.array(*levels)), *yearly.columns)
 
@@ -168,26 +187,29 @@ def income_ratios(prices: DataFrame, household_medians: DataFrame) -> DataFrame:
     return with_rank(materialize(ratios), years_of_income, "income_rank", descending=False)
 
 
-def square_metre_rates(sales: DataFrame) -> DataFrame:
+def square_metre_rates(valid: DataFrame, suburbs: DataFrame) -> DataFrame:
     """Quartiles of the price per square metre, per suburb and dwelling type."""
     rate = (F.col("price") / square_metres()).alias("rate")
-    rates = _typed(sales, rate).select(*SUBMARKET, "rate")
+    rates = _typed(valid, rate).select(*SUBMARKET, "rate")
     quartiles = {
         "p25_per_sqm": Quantile("rate", 0.25),
         "median_per_sqm": Quantile("rate", 0.5),
         "p75_per_sqm": Quantile("rate", 0.75),
     }
     counts = F.count("*").alias("n_sales"), F.count("rate").alias("n_sized")
-    return grouped_quantiles(reusable(rates), SUBMARKET, quartiles, *counts)
+    per_name = grouped_quantiles(reusable(rates), SUBMARKET, quartiles, *counts)
+    return for_each_suburb(per_name, suburbs)
 
 
-def with_comparables(sales: DataFrame, settings: Settings, k: int, max_age_days: int) -> DataFrame:
+def with_comparables(
+    valid: DataFrame, suburbs: DataFrame, settings: Settings, k: int, max_age_days: int
+) -> DataFrame:
     """Price each sale of the last year against the ``k`` latest earlier ones of its submarket.
 
     All sales of a day share their comparables, and a day supplies at most its ``k`` dearest sales.
     So the search runs over one row per day, however busy the suburb is.
     """
-    rows = reusable(_typed(sales, F.col("property_id")))
+    rows = reusable(_typed(valid, F.col("property_id")))
     day = [*SUBMARKET, "contract_date"]
     dearest = top_rows_per_group(rows.drop("property_id"), day, [F.desc("price")], k)
     offers = F.collect_list(F.struct("contract_date", "price")).alias("offers")
@@ -209,8 +231,8 @@ def with_comparables(sales: DataFrame, settings: Settings, k: int, max_age_days:
         )
     )
     premium = relative_change(F.col("price"), F.col("comparable_price"))
-    return lookup_join(rows.filter(in_current_window(settings)), benchmarks, day, "left").select(
-        "suburb_id",
+    priced = lookup_join(rows.filter(in_current_window(settings)), benchmarks, day, "left").select(
+        "name_key",
         "property_id",
         "dwelling_type",
         "contract_date",
@@ -219,13 +241,10 @@ def with_comparables(sales: DataFrame, settings: Settings, k: int, max_age_days:
         "comparable_price",
         premium.alias("premium"),
     )
+    return for_each_suburb(priced, suburbs)
 
 
-def _sale_day() -> Column:
-    return F.col("contract_date").cast("date").alias("contract_date")
-
-
-def _typed(sales: DataFrame, *more: Column) -> DataFrame:
+def _typed(valid: DataFrame, *more: Column) -> DataFrame:
     """The few columns of a sale that analyses by dwelling type need."""
     kind = dwelling_type().alias("dwelling_type")
-    return sales.select("suburb_id", kind, _sale_day(), "price", *more)
+    return valid.select("name_key", kind, "contract_date", "price", *more)

@@ -19,7 +19,7 @@ from areascore.runtime.scratch import materialize, reusable
 from areascore.sources.inputs import InputError
 from areascore.sources.tables import CRIME_COUNTS
 from areascore.stages.crime import month_columns, named_records
-from areascore.stages.suburbs import name_index
+from areascore.stages.suburbs import for_each_suburb, name_index
 
 # Month headers are English whatever the machine's locale is.
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
@@ -97,7 +97,7 @@ def category_mix(records: DataFrame, suburbs: DataFrame) -> DataFrame:
         .agg(F.sum("offences").alias("offences"))
         .filter(F.col("offences") > 0)
     )
-    mix = materialize(lookup_join(name_index(suburbs), per_name, ["name_key"]).drop("name_key"))
+    mix = materialize(for_each_suburb(per_name, suburbs))
     all_offences = mix.agg(F.sum("offences")).scalar()
     area_shares = (
         mix.groupBy("category")

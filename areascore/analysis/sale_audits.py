@@ -8,6 +8,7 @@ from areascore.operators.joins import lookup_join
 from areascore.operators.quantiles import Quantile, grouped_quantiles
 from areascore.runtime.scratch import materialize, reusable
 from areascore.stages.sales import SALE_KEY
+from areascore.stages.suburbs import for_each_suburb
 
 # Scales a median absolute deviation to the standard deviation of normally distributed values.
 MAD_TO_DEVIATION = 1.4826
@@ -51,14 +52,14 @@ def shared_dealings(valid_sales: DataFrame) -> DataFrame:
     )
 
 
-def price_outliers(sales: DataFrame, threshold: float) -> DataFrame:
+def price_outliers(valid_sales: DataFrame, suburbs: DataFrame, threshold: float) -> DataFrame:
     """The sales whose log price is over ``threshold`` robust deviations from the local norm.
 
     The norm of a suburb and year is a median and the spread a median distance from it, so the
     outliers being sought cannot mask themselves.
     """
-    group = ["suburb_id", "year"]
-    rows = materialize(sales.select("suburb_id", F.col("contract_date").cast("date"), "price"))
+    group = ["name_key", "year"]
+    rows = materialize(valid_sales.select("name_key", "contract_date", "price"))
     rows = rows.withColumns({"year": F.year("contract_date"), "log_price": F.log("price")})
     n_group = F.count("*").alias("n_group")
     centres = grouped_quantiles(rows, group, {"centre": Quantile("log_price")}, n_group)
@@ -68,13 +69,14 @@ def price_outliers(sales: DataFrame, threshold: float) -> DataFrame:
     distances = lookup_join(rows, centres, group).withColumn("distance", F.abs(offset))
     carried = [F.max(name).alias(name) for name in ("centre", "n_group")]
     norms = grouped_quantiles(distances, group, {"spread": Quantile("distance")}, *carried)
-    return (
+    outliers = (
         lookup_join(rows, norms.filter(F.col("spread") >= MIN_SPREAD), group)
         .withColumn("robust_z", offset / (MAD_TO_DEVIATION * F.col("spread")))
         .filter(F.abs("robust_z") > threshold)
         .withColumn("typical_price", F.exp("centre"))
-        .select("suburb_id", "contract_date", "price", "typical_price", "n_group", "robust_z")
+        .select("name_key", "contract_date", "price", "typical_price", "n_group", "robust_z")
     )
+    return for_each_suburb(outliers, suburbs)
 
 
 def publication_lags(valid_sales: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from areascore.operators.joins import lookup_join
 from areascore.runtime.scratch import materialize
 from areascore.sources.inputs import InputError
 from areascore.stages.crime import month_columns, named_records
-from areascore.stages.suburbs import name_index
+from areascore.stages.suburbs import for_each_suburb
 
 MONTHS_PER_YEAR = 12
 # In the level, each year counts this much of the year after it.
@@ -27,8 +27,7 @@ def forecast_last_year(counts: DataFrame, suburbs: DataFrame) -> DataFrame:
 
     ``actual`` is what happened, and ``baseline`` the same month a year earlier.
     """
-    per_name = _seasonal_sums(counts)
-    series = materialize(lookup_join(name_index(suburbs), per_name, ["name_key"]).drop("name_key"))
+    series = materialize(for_each_suburb(_seasonal_sums(counts), suburbs))
 
     area_total = series.agg(F.sum("lifetime")).scalar()
     area_season = (

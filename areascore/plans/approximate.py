@@ -15,8 +15,9 @@ def approx_suburb_medians(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Each suburb's current and base median price, estimated to within 0.1% by rank."""
-    sales = Study(spark, data_dir, settings).staged_sales(*settings.price_windows)
-    return estimates.estimated_medians(sales, settings)
+    study = Study(spark, data_dir, settings)
+    sales = study.valid_sales(*settings.price_windows)
+    return estimates.estimated_medians(sales, study.suburbs, settings)
 
 
 def approx_pillar_scores(
@@ -30,7 +31,8 @@ def approx_distinct_properties(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """About how many different properties changed hands, per suburb and year and in total."""
-    return estimates.estimated_turnover(Study(spark, data_dir, settings).staged_sales())
+    study = Study(spark, data_dir, settings)
+    return estimates.estimated_turnover(study.valid_sales(settings.history), study.suburbs)
 
 
 def approx_busiest_localities(

@@ -16,16 +16,18 @@ def dwelling_type_affordability(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Prices and affordability of houses and units apart, so that units stop flattering suburbs."""
-    sales = Study(spark, data_dir, settings).staged_sales(*settings.price_windows)
-    return market.affordability_by_dwelling_type(sales, settings)
+    study = Study(spark, data_dir, settings)
+    sales = study.valid_sales(*settings.price_windows)
+    return market.affordability_by_type(sales, study.suburbs, settings)
 
 
 def rolling_median_prices(
     spark: SparkSession, data_dir: str, *, months: int = 48, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Each suburb's twelve-month median month by month, to see whether growth is sustained."""
-    sales = Study(spark, data_dir, settings).staged_sales()
-    return market.trailing_medians(sales, settings, months)
+    study = Study(spark, data_dir, settings)
+    sales = study.valid_sales(settings.history)
+    return market.trailing_medians(sales, study.suburbs, settings, months)
 
 
 def sale_price_scaling(
@@ -56,8 +58,8 @@ def price_per_sqm(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Quartiles of the last year's price per square metre, for each suburb's houses and units."""
-    sales = Study(spark, data_dir, settings).staged_sales(settings.current_window)
-    return market.square_metre_rates(sales)
+    study = Study(spark, data_dir, settings)
+    return market.square_metre_rates(study.valid_sales(settings.current_window), study.suburbs)
 
 
 def comparable_sales(
@@ -69,9 +71,10 @@ def comparable_sales(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Each recent sale's premium over the latest earlier sales of its kind in its suburb."""
+    study = Study(spark, data_dir, settings)
     oldest = max(settings.current_window.start - timedelta(max_age_days), settings.history.start)
-    sales = Study(spark, data_dir, settings).staged_sales(Period(oldest))
-    return market.with_comparables(sales, settings, k, max_age_days)
+    sales = study.valid_sales(Period(oldest))
+    return market.with_comparables(sales, study.suburbs, settings, k, max_age_days)
 
 
 def repeat_sale_pairs(

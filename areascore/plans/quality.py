@@ -73,7 +73,8 @@ def sale_price_outliers(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The staged sales priced far from their suburb's norm, such as typing errors."""
-    return sale_audits.price_outliers(Study(spark, data_dir, settings).staged_sales(), threshold)
+    study = Study(spark, data_dir, settings)
+    return sale_audits.price_outliers(study.valid_sales(settings.history), study.suburbs, threshold)
 
 
 def reporting_lag(

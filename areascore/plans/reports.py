@@ -45,8 +45,8 @@ def busiest_suburbs(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The suburb names with most sales in the last year, with median price and latest sale."""
-    sales = Study(spark, data_dir, settings).staged_sales(settings.current_window)
-    return busiest_names(sales, k, min_sales)
+    study = Study(spark, data_dir, settings)
+    return busiest_names(study.valid_sales(settings.current_window), study.suburbs, k, min_sales)
 
 
 def top_income_suburbs(

@@ -1,7 +1,7 @@
 -- uses: price_growth, nearest_suburbs
 WITH RECURSIVE affordable AS (
     SELECT suburb_id, n_sales_12m FROM price_growth WHERE median_sale_price_12m <= 1200000
-), links AS (
+), links AS MATERIALIZED (
     SELECT unnest([suburb_id, neighbour_id]) AS a, unnest([neighbour_id, suburb_id]) AS b
     FROM nearest_suburbs
     WHERE suburb_id IN (SELECT suburb_id FROM affordable)

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from areascore.config import Settings
 from areascore.functions.dates import within
 from areascore.functions.measures import guarded_cagr, positive
-from areascore.operators.joins import lookup_join
 from areascore.operators.quantiles import Quantile, grouped_quantiles
 from areascore.runtime.scratch import reusable
-from areascore.stages.suburbs import name_index
+from areascore.stages.suburbs import for_each_suburb
 
 
 def in_current_window(settings: Settings) -> Column:
@@ -73,11 +72,6 @@ def price_figures(
 
 
 def price_figures_by_name(valid: DataFrame, suburbs: DataFrame, settings: Settings) -> DataFrame:
-    """The same figures per suburb, straight from valid sales.
-
-    A suburb's sales are those of its name, so they can be reduced to one row per name before they
-    meet the dimension. No single sale is joined.
-    """
+    """The same figures per suburb, straight from valid sales."""
     sales = reusable(valid.select("name_key", "contract_date", "price"))
-    per_name = price_figures(sales, settings, ["name_key"])
-    return lookup_join(name_index(suburbs), per_name, ["name_key"]).drop("name_key")
+    return for_each_suburb(price_figures(sales, settings, ["name_key"]), suburbs)

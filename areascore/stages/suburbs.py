@@ -10,6 +10,7 @@ from areascore.config import Settings
 from areascore.functions.geo import in_box, midpoint
 from areascore.functions.parsing import nan_to_null
 from areascore.functions.text import suburb_name_key
+from areascore.operators.joins import lookup_join
 
 BOX_EDGES = ("lon_min", "lat_min", "lon_max", "lat_max")
 
@@ -72,6 +73,17 @@ def name_index(suburbs: DataFrame, *columns: str) -> DataFrame:
     return suburbs.select(F.col("suburb_name_norm").alias("name_key"), "suburb_id", *columns)
 
 
+def for_each_suburb(per_name: DataFrame, suburbs: DataFrame) -> DataFrame:
+    """Give results per ``name_key`` to every suburb of that name, under a leading ``suburb_id``.
+
+    A suburb's records are just those of its name. So they can be reduced per name first, and no
+    single record has to be joined to a dimension that may be too large to broadcast.
+    """
+    figures = [column for column in per_name.columns if column != "name_key"]
+    matched = lookup_join(per_name, name_index(suburbs), ["name_key"], costly_rows=True)
+    return matched.select("suburb_id", *figures)
+
+
 def _has_shape() -> Column:
     return reduce(and_, (nan_to_null(F.col(edge)).isNotNull() for edge in BOX_EDGES))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from areascore import Settings
 from areascore.analysis import estimates
 from areascore.plans import approximate
-from tests.support import assert_rows, sample_dir, sql_result
+from tests.support import assert_rows, local_frame, sample_dir, sql_result
 
 
 def assert_within_rank(estimate, values, fraction, error):
@@ -34,17 +34,18 @@ def test_medians_of_awkward_sales(spark, awkward_dir):
 def test_sketches_of_a_suburb_too_busy_to_be_exact(spark):
     n = 200_000
     sales = spark.range(n).select(
-        F.lit("hot").alias("suburb_id"),
+        F.lit("hot").alias("name_key"),
         F.lit("2026-01-01").cast("date").alias("contract_date"),
         (F.col("id") * 7919 % n).alias("price"),
         (F.col("id") % (n // 2)).alias("property_id"),
     )
-    median = estimates.estimated_medians(sales, Settings()).first().approx_median
+    suburbs = local_frame(spark, [("1", "hot")], "suburb_id string, suburb_name_norm string")
+    median = estimates.estimated_medians(sales, suburbs, Settings()).first().approx_median
     assert_within_rank(median, range(n), 0.5, 0.001)
 
-    once = estimates.estimated_turnover(sales).drop("n_sales").collect()
+    once = estimates.estimated_turnover(sales, suburbs).drop("n_sales").collect()
     assert [row.approx_properties for row in once] == pytest.approx([n // 2] * 4, rel=0.03)
-    twice = estimates.estimated_turnover(sales.union(sales).repartition(5))
+    twice = estimates.estimated_turnover(sales.union(sales).repartition(5), suburbs)
     assert_rows(twice.drop("n_sales"), once)
 
 
