@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areascore.runtime.folders import Folder
 from areascore.runtime.limits import is_small
+from areascore.runtime.session import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -39,7 +40,7 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     return f"file:{tempfile.gettempdir()}"
 

@@ -27,3 +27,8 @@ def get_session(
     options = {**SESSION_DEFAULTS, **(overrides or {})}
     builder = SparkSession.builder.appName("areascore").config(map=options)
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process on one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

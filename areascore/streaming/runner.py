@@ -13,7 +13,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from areascore.runtime.folders import Folder
+from areascore.runtime.limits import SHUFFLE_PARTITIONS
 from areascore.runtime.scratch import materialize
+from areascore.runtime.session import is_local
 from areascore.sources.inputs import input_path, read_input
 from areascore.sources.tables import Table
 from areascore.sources.warehouse import Warehouse
@@ -76,7 +78,11 @@ def run_stream(
         .option("checkpointLocation", f"{warehouse.root}/_progress/{name}")
         .trigger(availableNow=True)
     )
-    with _session_defaults(warehouse.spark, STATE_SETTINGS):
+    spark, defaults = warehouse.spark, dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Every shuffle partition opens a state store, and one machine has no use for 200.
+        defaults[SHUFFLE_PARTITIONS.setting] = str(spark.sparkContext.defaultParallelism)
+    with _session_defaults(spark, defaults):
         query = writer.start()
     try:
         query.awaitTermination()

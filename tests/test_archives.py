@@ -2,7 +2,9 @@
 
 import csv
 import io
+import zipfile
 from datetime import date
+from fnmatch import fnmatchcase
 from pathlib import Path
 from unittest.mock import patch
 
@@ -254,8 +256,20 @@ def test_tables_packed_into_archives_give_the_same_facts(spark, awkward_dir, tmp
     assert_matches_sql(ingest.archive_rebuild(spark, folder), "fact_metrics", folder)
 
 
-def test_validation_agrees_with_the_loader_on_the_sample_files(spark):
-    folder = sample_dir("sf0.01")
-    passed = ingest.landing_validation(spark, folder).filter("source = 'sales' AND status = 'ok'")
-    loaded = ingest.zip_csv_scan(spark, folder).select("file_path").distinct()
-    assert_rows(loaded, passed.select("file_path"))
+def test_sample_sales_archives_read_as_with_the_standard_library(spark):
+    folder, expected = sample_dir("sf0.1"), []
+    for file in pq.read_table(Path(folder) / "landed_files.parquet").to_pylist():
+        path, content = file["file_path"], io.BytesIO(file["content"])
+        if not (fnmatchcase(path, "sales/*.zip") and zipfile.is_zipfile(content)):
+            continue
+        archive = zipfile.ZipFile(content)
+        for member in [name for name in archive.namelist() if name.endswith(".csv")][:1]:
+            text = archive.read(member).decode("utf-8-sig", "replace")
+            reader = csv.DictReader(io.StringIO(text, newline=""))
+            if set(SALE_HEADERS) <= set(reader.fieldnames):
+                expected += [
+                    (path, number, *(record[header] or None for header in SALE_HEADERS))
+                    for number, record in enumerate(reader, 1)
+                ]
+    assert expected
+    assert_rows(ingest.zip_csv_scan(spark, folder), expected)
