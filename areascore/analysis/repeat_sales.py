@@ -1,15 +1,15 @@
 """Price growth measured on the same property, which a changing mix of homes cannot distort."""
 
-import math
-from collections import Counter
 from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from areascore.functions.arrays import constant_array
+from areascore.runtime.scratch import materialize
+
 DAYS_PER_YEAR = 365.25
 # Annualising a shorter holding would blow small price changes out of proportion.
 MIN_DAYS_FOR_RETURN = 180
@@ -52,23 +52,22 @@ def quarterly_index(pairs: DataFrame, max_ratio: float) -> DataFrame:
     bought, sold = F.trunc("bought_date", "quarter"), F.trunc("sold_date", "quarter")
     prices = F.col("bought_price"), F.col("sold_price")
     plausible = F.greatest(*prices) <= F.least(*prices) * float(max_ratio)
-    links = (
+    links = materialize(
         pairs.filter((bought != sold) & plausible)
         .groupBy(bought.alias("bought"), sold.alias("sold"))
         .agg(F.count("*").alias("n_pairs"), F.sum(F.log(prices[1] / prices[0])).alias("log_gain"))
-        .collect()
     )
-    n_pairs: Counter[date] = Counter()
-    for link in links:
-        n_pairs.update({link.bought: link.n_pairs, link.sold: link.n_pairs})
-    index = {quarter: 100 * math.exp(level) for quarter, level in _log_levels(links).items()}
-    quarters = sorted(n_pairs)
-    columns = {
-        "quarter_start": pa.array(quarters, pa.date32()),
-        "n_pairs": pa.array(map(n_pairs.get, quarters), pa.int64()),
-        "price_index": pa.array(map(index.get, quarters), pa.float64()),
-    }
-    return pairs.sparkSession.createDataFrame(pa.table(columns))
+    levels = _log_levels(links.collect())
+    level_of = F.map_from_arrays(
+        constant_array([quarter.isoformat() for quarter in levels], "date"),
+        constant_array(list(levels.values()), "double"),
+    )
+    return (
+        links.withColumn("quarter_start", F.explode(F.array("bought", "sold")))
+        .groupBy("quarter_start")
+        .agg(F.sum("n_pairs").alias("n_pairs"))
+        .withColumn("price_index", 100 * F.exp(level_of[F.col("quarter_start")]))
+    )
 
 
 def _log_levels(links: Sequence[Row]) -> dict[date, float]:

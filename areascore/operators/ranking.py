@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from areascore.functions.arrays import constant_array, count_below
 from areascore.operators.joins import lookup_join
 from areascore.runtime.limits import SHUFFLE_PARTITIONS
-from areascore.runtime.scratch import materialize
+from areascore.runtime.scratch import materialize, reusable
 
 # The cuts come from a sketch that is precise to this fraction of a slice.
 SLICE_PRECISION = 0.05
@@ -57,7 +57,7 @@ def with_rank_among(
     The population is only counted against the list's few values, never sorted or shuffled.
     """
     order = (-value).cast("double")
-    listed = shortlist.withColumn("_order", order)
+    listed = reusable(shortlist).withColumn("_order", order)
     cuts = sorted({row[0] for row in listed.select("_order").collect()} - {None})
     counted = _with_slices(population.select(order.alias("_order")), cuts)
     n_better = F.get(_slice_starts(counted, weight=F.lit(1)), "_slice")

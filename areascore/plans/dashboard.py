@@ -1,4 +1,8 @@
-"""Jobs that answer a buyer: rankings, shortlists, headline figures and the map."""
+"""Jobs that answer a buyer: rankings, shortlists, headline figures and the map.
+
+Given an ``output_dir``, each is answered from the export there, so new preferences need no rebuild.
+The inputs and ``settings`` are then used only if there is no export yet.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,11 +28,7 @@ def ranked_shortlist(
     settings: Settings = DEFAULT_SETTINGS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """The buyer's best suburbs, with their overall rank, pillar scores and key figures.
-
-    It is answered from the export in ``output_dir``, so new weights need no rebuild. The inputs
-    and ``settings`` are used only if there is no export yet.
-    """
+    """The buyer's best suburbs, with their overall rank, pillar scores and key figures."""
     return scoring.shortlist(_published(Study(spark, data_dir, settings), output_dir), buyer, k)
 
 
@@ -63,9 +63,11 @@ def eligible_suburbs(
     *,
     buyer: Buyer = DEFAULT_BUYER,
     settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The whole fact rows that pass the buyer's budget and population filters, for further work."""
-    return Study(spark, data_dir, settings).fact.filter(scoring.is_eligible(buyer))
+    fact = _fact(Study(spark, data_dir, settings), output_dir)
+    return fact.filter(scoring.is_eligible(buyer))
 
 
 def composite_ranking(
@@ -74,9 +76,11 @@ def composite_ranking(
     *,
     buyer: Buyer = DEFAULT_BUYER,
     settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Every priced suburb's score and rank, and whether it meets the buyer's budget and filters."""
-    ranked = scoring.rank_suburbs(Study(spark, data_dir, settings).fact, buyer.weights)
+    fact = _fact(Study(spark, data_dir, settings), output_dir)
+    ranked = scoring.rank_suburbs(fact, buyer.weights)
     return ranked.select(
         "suburb_id",
         "suburb_name",
@@ -93,9 +97,10 @@ def shortlist_kpis(
     *,
     buyer: Buyer = DEFAULT_BUYER,
     settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Headline figures: suburbs in play, the best one, and price and commute of the top five."""
-    return scoring.headline_figures(Study(spark, data_dir, settings).fact, buyer)
+    return scoring.headline_figures(_fact(Study(spark, data_dir, settings), output_dir), buyer)
 
 
 def map_points(
@@ -104,9 +109,11 @@ def map_points(
     *,
     buyer: Buyer = DEFAULT_BUYER,
     settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Every eligible suburb with its coordinates, score, rank and ready-made hover labels."""
-    ranked = scoring.rank_suburbs(Study(spark, data_dir, settings).fact, buyer.weights)
+    fact = _fact(Study(spark, data_dir, settings), output_dir)
+    ranked = scoring.rank_suburbs(fact, buyer.weights)
     point = ["centroid_lat", "centroid_lon"]
     return (
         ranked.filter(scoring.is_eligible(buyer))
@@ -133,12 +140,14 @@ def persona_preview(
     buyer: Buyer = DEFAULT_BUYER,
     k: int = 10,
     settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """A quick look at a build: the best suburbs within budget, whatever their population.
 
     The score is the plain weighted sum, not divided by the total weight.
     """
-    affordable = Study(spark, data_dir, settings).fact.filter(scoring.passes_budget(buyer))
+    fact = _fact(Study(spark, data_dir, settings), output_dir)
+    affordable = fact.filter(scoring.passes_budget(buyer))
     scored = affordable.withColumn("composite", scoring.weighted_sum(buyer.weights))
     best = top_rows(scored, scoring.best_first(), k)
     return best.select("position", "suburb_name", *scoring.KEY_FIGURES, "composite")
@@ -150,9 +159,10 @@ def grouped_composite(
     *,
     buyer: Buyer = DEFAULT_BUYER,
     settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """One map mark per suburb name, scored from averaged pillars; unscored if one is missing."""
-    fact = Study(spark, data_dir, settings).fact
+    fact = _fact(Study(spark, data_dir, settings), output_dir)
     return scoring.score_by_name(fact, buyer.weights, "centroid_lat", "centroid_lon")
 
 
@@ -165,10 +175,7 @@ def grouped_leaderboard(
     settings: Settings = DEFAULT_SETTINGS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """The best suburb names, ranked among those within budget that have all four scores.
-
-    Like :func:`ranked_shortlist`, it is answered from the export in ``output_dir``.
-    """
+    """The best suburb names, ranked among those within budget that have all four scores."""
     fact = _published(Study(spark, data_dir, settings), output_dir)
     figures = "median_sale_price_12m", "commute_minutes_cbd"
     affordable = fact.filter(scoring.passes_budget(buyer))
@@ -180,6 +187,11 @@ def grouped_leaderboard(
     return best.select(rank, "suburb_name", "composite", *SCORE_COLUMNS, *figures)
 
 
+def _fact(study: Study, output_dir: str | None) -> DataFrame:
+    """The fact rows: those exported to ``output_dir``, or without one, straight from the inputs."""
+    return _published(study, output_dir) if output_dir else study.fact
+
+
 def _published(study: Study, output_dir: str | None) -> DataFrame:
     """The exported fact rows, built and exported first if need be."""
     warehouse = Warehouse(study.spark, output_dir)

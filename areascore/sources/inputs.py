@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from areascore.runtime.folders import Folder
@@ -19,7 +20,10 @@ def input_path(data_dir: str, table: Table) -> str:
 def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Scan an input with its declared schema. The crime table brings its own month columns."""
     reader = spark.read if table is CRIME_COUNTS else spark.read.schema(table.ddl)
-    return reader.parquet(input_path(data_dir, table))
+    try:
+        return reader.parquet(input_path(data_dir, table))
+    except AnalysisException as error:
+        raise InputError(f"cannot read {table.name}: {error.getMessage()}") from error
 
 
 def check_inputs(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> None:

@@ -9,8 +9,9 @@ from urllib.parse import unquote
 from zipfile import ZipFile
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from areascore.config import DEFAULT_SETTINGS
 from areascore.functions.measures import row_sum
@@ -46,16 +47,40 @@ CRIME_NAME_HEADER = "Suburb"
 BOUNDARY_ATTRIBUTES = ("SAL_CODE21", "SAL_NAME21", "STE_CODE21", "AREASQKM21")
 
 BOX_COLUMNS = "lon_min double, lat_min double, lon_max double, lat_max double"
+BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of landed files in ``data_dir``, or else the files under that folder themselves."""
     folder = Folder(spark, data_dir)
-    if folder.contains(f"{LANDED_FILES.name}.parquet"):
+    if holds_landed_table(folder):
         return read_input(spark, data_dir, LANDED_FILES)
-    if not any(map(folder.contains, SOURCES)):
-        raise InputError(f"{data_dir} holds neither {LANDED_FILES.name} nor any of {SOURCES}")
-    return _files_under(spark, folder)
+    files = files_under(folder, spark.read)
+    # Spark lists a file without bytes but gives it no row, which would hide a failed download.
+    paths = (unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles())
+    listed = (path.removeprefix(f"{folder.qualified_path}/") for path in paths)
+    listing = spark.createDataFrame(pa.table({"file_path": pa.array(listed, pa.string())}))
+    empty = listing.join(files, "file_path", "left_anti").withColumn("content", F.lit(b""))
+    return files.unionByName(empty, allowMissingColumns=True)
+
+
+def holds_landed_table(folder: Folder) -> bool:
+    """Whether the landed files come as a table. If not, ``folder`` must be the landing folder."""
+    if folder.contains(f"{LANDED_FILES.name}.parquet"):
+        return True
+    if any(map(folder.contains, SOURCES)):
+        return False
+    raise InputError(f"{folder.path} holds neither {LANDED_FILES.name} nor any of {SOURCES}")
+
+
+def files_under(folder: Folder, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    """The non-empty files of a landing folder, with paths relative to it."""
+    reader = reader.format("binaryFile").schema(BINARY_FILE_COLUMNS)
+    return reader.load(folder.path, recursiveFileLookup=True).select(
+        F.substr("path", F.lit(len(f"{folder.qualified_path}/") + 1)).alias("file_path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        "content",
+    )
 
 
 def sales_readers(headers: Sequence[str] = SALE_HEADERS) -> dict[str, MemberReader]:
@@ -127,19 +152,3 @@ def scan_boundaries(files: DataFrame) -> DataFrame:
 
 def _text_columns(names: Iterable[str]) -> str:
     return ", ".join(f"{quote_name(name)} string" for name in names)
-
-
-def _files_under(spark: SparkSession, folder: Folder) -> DataFrame:
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
-    root = f"{folder.qualified_path}/"
-    paths = (unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles())
-    listed = (path.removeprefix(root) for path in paths)
-    listing = spark.createDataFrame(pa.table({"file_path": pa.array(listed, pa.string())}))
-    filled = files.select(
-        F.substr("path", F.lit(len(root) + 1)).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
-    )
-    # Spark lists a file without bytes but gives it no row, which would hide a failed download.
-    empty = listing.join(filled, "file_path", "left_anti").withColumn("content", F.lit(b""))
-    return filled.unionByName(empty, allowMissingColumns=True)

@@ -12,6 +12,7 @@ have one writer at a time.
 
 import re
 from collections.abc import Callable
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -125,6 +126,18 @@ class Warehouse:
         """Rewrite the table as one commit, which any Parquet reader can take as it is."""
         self.replace(table, self.read(table))
 
+    def pin_rules(self, job: str, rules: object) -> None:
+        """Note the rules under which a job adds batches here, and refuse other ones later.
+
+        Batches that were staged for different dates or areas would add up to nonsense.
+        """
+        folder = Folder(self.spark, f"{self.root}/_rules/{job}")
+        fingerprint = sha256(repr(rules).encode()).hexdigest()
+        if not (pinned := folder.names()):
+            folder.touch(fingerprint)
+        elif fingerprint not in pinned:
+            raise InputError(f"{self.root} holds {job} under other settings; use a new folder")
+
     def _newest_per_key(self, table: Table, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{table.ddl}, commit string")
         commits = reader.option("basePath", f"{self.root}/{table.name}").parquet(*paths)

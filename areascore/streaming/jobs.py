@@ -13,7 +13,7 @@ from areascore.plans.study import Study
 from areascore.runtime.scratch import materialize, reusable
 from areascore.sources import landing
 from areascore.sources.archives import accepted_records, is_archive
-from areascore.sources.tables import FACT, LANDED_FILES, STAGED_PRICES, STAGED_SALES
+from areascore.sources.tables import FACT, STAGED_PRICES, STAGED_SALES
 from areascore.sources.warehouse import Warehouse
 from areascore.stages import pillars
 from areascore.stages.deliveries import renewed_prices
@@ -21,7 +21,12 @@ from areascore.stages.sales import SALE_KEY, stage_sales, valid_sales
 from areascore.stages.scoring import shortlist
 from areascore.stages.suburbs import name_index
 from areascore.streaming import tables, updates
-from areascore.streaming.runner import BACKLOG_BATCHES, run_stream, stream_input
+from areascore.streaming.runner import (
+    BACKLOG_BATCHES,
+    run_stream,
+    stream_input,
+    stream_landed_files,
+)
 
 
 def stream_sales_staging(
@@ -40,7 +45,8 @@ def stream_sales_staging(
         warehouse.add_batch(STAGED_SALES, stage_sales(valid, suburbs), batch)
 
     raw = stream_input(warehouse, data_dir, tables.SALES_FEED, batches)
-    run_stream(valid_sales(raw, settings, settings.history), warehouse, "staging", append)
+    valid = valid_sales(raw, settings, settings.history)
+    run_stream(valid, warehouse, "staging", append, settings)
     return warehouse.read_or_empty(STAGED_SALES)
 
 
@@ -64,8 +70,8 @@ def stream_archive_ingest(
         entries = updates.ledger_entries(new_files, scan, settings)
         warehouse.add_batch(tables.LOAD_LEDGER, entries, batch)
 
-    landed = stream_input(warehouse, data_dir, LANDED_FILES, batches)
-    run_stream(landed.filter(is_archive("sales")), warehouse, "archives", load)
+    landed = stream_landed_files(warehouse, data_dir, batches)
+    run_stream(landed.filter(is_archive("sales")), warehouse, "archives", load, settings)
     return warehouse.read_or_empty(tables.LOAD_LEDGER)
 
 
@@ -85,7 +91,7 @@ def stream_sale_dedup(
 
     raw = stream_input(warehouse, data_dir, tables.SALES_FEED, batches)
     sightings = updates.version_sightings(valid_sales(raw, settings))
-    run_stream(sightings, warehouse, "versions", append, stateful=True)
+    run_stream(sightings, warehouse, "versions", append, settings, stateful=True)
     return warehouse.read_or_empty(tables.SALE_VERSIONS)
 
 
@@ -107,7 +113,7 @@ def stream_monthly_activity(
 
     raw = stream_input(warehouse, data_dir, tables.SALES_FEED, batches)
     months = updates.monthly_figures(valid_sales(raw, settings, settings.history), settings)
-    run_stream(months, warehouse, "months", upsert, stateful=True)
+    run_stream(months, warehouse, "months", upsert, settings, stateful=True)
     return warehouse.read_or_empty(tables.MONTHLY_ACTIVITY)
 
 
@@ -134,7 +140,7 @@ def stream_sale_revisions(
 
     raw = stream_input(warehouse, data_dir, tables.SALES_FEED, batches)
     valid = valid_sales(raw, settings).select(*tables.PRICE_QUOTES.columns)
-    run_stream(valid, warehouse, "revisions", revise)
+    run_stream(valid, warehouse, "revisions", revise, settings)
     was_corrected = (F.col("version_no") > 1) | F.col("valid_to").isNotNull()
     return warehouse.read_or_empty(tables.PRICE_HISTORY).filter(was_corrected)
 
@@ -168,5 +174,6 @@ def stream_shortlist_refresh(
         warehouse.replace(tables.SHORTLIST, shortlist(fact, buyer, k))
 
     raw = stream_input(warehouse, data_dir, tables.SALES_FEED, batches)
-    run_stream(valid_sales(raw, settings, settings.history), warehouse, "shortlist", refresh)
+    valid = valid_sales(raw, settings, settings.history)
+    run_stream(valid, warehouse, "shortlist", refresh, settings)
     return warehouse.read_or_empty(tables.SHORTLIST)

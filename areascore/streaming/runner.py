@@ -11,13 +11,16 @@ from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from areascore.config import Settings
 from areascore.runtime.folders import Folder
 from areascore.runtime.limits import SHUFFLE_PARTITIONS
 from areascore.runtime.scratch import materialize
 from areascore.runtime.session import is_local
 from areascore.sources.inputs import input_path, read_input
-from areascore.sources.tables import Table
+from areascore.sources.landing import files_under, holds_landed_table
+from areascore.sources.tables import LANDED_FILES, Table
 from areascore.sources.warehouse import Warehouse
 
 BACKLOG_BATCHES = 3
@@ -43,15 +46,17 @@ def stream_input(warehouse: Warehouse, data_dir: str, table: Table, batches: int
     spark, folder = warehouse.spark, input_path(data_dir, table)
     if Folder(spark, folder).is_file():
         folder = _split(warehouse, read_input(spark, data_dir, table), table, batches)
-    n_files = len(spark.read.schema(table.ddl).parquet(folder).inputFiles())
-    files_per_batch = max(math.ceil(n_files / batches), 1)
-    return (
-        spark.readStream.schema(table.ddl)
-        .option("maxFilesPerTrigger", files_per_batch)
-        # By default, Spark would ignore a late file that is a week older than the newest one.
-        .option("maxFileAge", "36500d")
-        .parquet(folder)
-    )
+    backlog = spark.read.schema(table.ddl).parquet(folder)
+    return _paced_reader(backlog, batches).schema(table.ddl).parquet(folder)
+
+
+def stream_landed_files(warehouse: Warehouse, data_dir: str, batches: int) -> DataFrame:
+    """Like :func:`stream_input`, for the table of landed files or the landing folder itself."""
+    spark = warehouse.spark
+    folder = Folder(spark, data_dir)
+    if holds_landed_table(folder):
+        return stream_input(warehouse, data_dir, LANDED_FILES, batches)
+    return files_under(folder, _paced_reader(files_under(folder, spark.read), batches))
 
 
 def run_stream(
@@ -59,13 +64,16 @@ def run_stream(
     warehouse: Warehouse,
     name: str,
     handle: BatchHandler,
+    settings: Settings,
     *,
     stateful: bool = False,
 ) -> None:
     """Pass each micro-batch and its unique name to ``handle``, until no input is waiting.
 
-    A ``stateful`` stream is a running aggregate, and its batches hold the rows that changed.
+    A ``stateful`` stream is a running aggregate, and its batches hold the rows that changed. A
+    stream can be resumed only under the ``settings`` that it began with.
     """
+    warehouse.pin_rules(name, settings)
 
     def on_batch(rows: DataFrame, number: int) -> None:
         # State advances only if a batch is computed in full, which a handler cannot promise: it
@@ -90,6 +98,13 @@ def run_stream(
         query.stop()
 
 
+def _paced_reader(backlog: DataFrame, batches: int) -> DataStreamReader:
+    files_per_batch = max(math.ceil(len(backlog.inputFiles()) / batches), 1)
+    # By default, Spark would ignore a late file that is a week older than the newest one.
+    reader = backlog.sparkSession.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch)
+
+
 def _split(warehouse: Warehouse, rows: DataFrame, table: Table, batches: int) -> str:
     """Store ``rows`` as files enough for the batches, and for the cores that share a big one."""
     deliveries = replace(table, name=f"{table.name}_deliveries")

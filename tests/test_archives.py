@@ -177,12 +177,23 @@ def test_csv_beginnings(spark, data_dir):
     assert not any("bit_rot" in row.file_path or row.member_name == "notes.CSV" for row in profiles)
 
 
-def test_validation_of_a_real_landing_folder(spark, tmp_path):
+@pytest.fixture
+def landing_dir(tmp_path):
     folder = tmp_path / "landing zone"
     for path, content in CONTENTS.items():
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / path).write_bytes(content)
-    statuses = ingest.landing_validation(spark, str(folder), output_dir=tmp_path / "out")
+    return str(folder)
+
+
+def test_the_stream_follows_a_real_landing_folder(spark, landing_dir, tmp_path):
+    ledger = stream_archive_ingest(spark, landing_dir, batches=1, output_dir=tmp_path / "out")
+    assert ("sales/a/cut.zip", "unreadable") in ledger.select("file_path", "status").collect()
+    assert_rows(Warehouse(spark, tmp_path / "out").read(LANDED_SALES), ALL_SALES)
+
+
+def test_validation_of_a_real_landing_folder(spark, landing_dir, tmp_path):
+    statuses = ingest.landing_validation(spark, landing_dir, output_dir=tmp_path / "out")
     expected = [
         (path, path.split("/")[0], len(data), status) for path, (data, status) in FILES.items()
     ]

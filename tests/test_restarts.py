@@ -2,14 +2,16 @@
 
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 from itertools import count
 
 import pytest
 
+from areascore import Settings
 from areascore.jobs import all_jobs
 from areascore.plans import incremental
 from areascore.sources import tables
-from areascore.sources.inputs import read_input
+from areascore.sources.inputs import InputError, read_input
 from areascore.sources.warehouse import Warehouse
 from areascore.streaming.jobs import stream_sale_dedup, stream_sale_revisions
 from tests.datasets import sale, write_rows
@@ -91,10 +93,12 @@ def test_a_late_record_splits_or_joins_versions(deliver):
     assert_rows(history(quote(5, 5000)), [])
 
 
-def test_versions_are_remembered_between_runs(deliver):
+def test_versions_and_settings_are_remembered_between_runs(deliver):
     deliver(stream_sale_dedup, quote(1, "5000"), quote(1, "5000"))
     versions = deliver(stream_sale_dedup, quote(9, "5000.0"), quote(9, "6000"))
     assert_rows(versions.select("price"), [(5000,), (6000,)])
+    with pytest.raises(InputError, match="other settings"):
+        deliver(partial(stream_sale_dedup, settings=Settings(min_price=5500)))
 
 
 def test_the_upsert_goes_on_within_a_year_and_in_any_order(spark, deliver, tmp_path):
