@@ -4,6 +4,10 @@ Each resample draws every suburb's sales again, with replacement, and rebuilds t
 The sales are never copied for this. The middle of ``n`` sorted uniform draws follows a beta
 distribution, so the place that a resample's median has among the sorted prices can be drawn
 directly, and only the prices near the middle are needed to look it up.
+
+Resampling alone understates the doubt about small samples, and sees none in a single sale: the
+variance that it misses is that of one price divided by ``n`` squared. So that much noise is added,
+going by how widely log prices spread within a typical suburb.
 """
 
 import numpy as np
@@ -24,6 +28,7 @@ OBSERVED = 0
 # Prices are kept up to this many times the root of n from the middle. That is eight standard
 # deviations of a resampled median's place, which one draw in 10 ** 15 goes beyond.
 REACH = 4
+GROUP = ("suburb_id", "price_window")
 
 
 def rank_intervals(
@@ -41,11 +46,12 @@ def rank_intervals(
 
     ``rank_low`` to ``rank_high`` holds the central ``coverage`` of them, and ``top_share`` is the
     share of resamples that rank it ``top`` or better. A suburb with several fact rows is given
-    its best rank. A single sale cannot vary, so read the range together with ``n_sales_12m``.
+    its best rank.
     """
     if resamples < 1 or not 0 < coverage <= 1:
         raise ValueError("resamples must be positive, and coverage above 0 and at most 1")
-    draws = materialize(resampled_medians(sales, settings, resamples, seed))
+    windowed = materialize(with_price_window(sales, settings).select(*GROUP, "price"))
+    draws = materialize(resampled_medians(windowed, resamples, _typical_spread(windowed), seed))
     medians = draws.select(
         "*", F.posexplode("current").alias("scenario", "median_current")
     ).withColumn("median_base", F.get("base", "scenario"))
@@ -75,27 +81,26 @@ def rank_intervals(
     )
 
 
-def resampled_medians(sales: DataFrame, settings: Settings, resamples: int, seed: int) -> DataFrame:
+def resampled_medians(prices: DataFrame, resamples: int, spread: float, seed: int) -> DataFrame:
     """Per suburb, both windows' counts and lists of medians: the observed one, then the draws."""
-    group = ["suburb_id", "price_window"]
-    prices = materialize(with_price_window(sales, settings).select(*group, "price"))
-    sizes = prices.groupBy(*group).agg(F.count("*").alias("n"))
+    sizes = prices.groupBy(*GROUP).agg(F.count("*").alias("n"))
     n, first, beyond = F.col("n"), F.col("n_below"), F.col("n_below") + F.col("n_equal")
     central = (beyond >= n / 2 - REACH * F.sqrt(n)) & (first <= n / 2 + REACH * F.sqrt(n))
     ladders = (
-        lookup_join(value_positions(prices, "price", group), sizes, group)
+        lookup_join(value_positions(prices, "price", GROUP), sizes, GROUP)
         .filter(central)
-        .groupBy(*group, "n")
+        .groupBy(*GROUP, "n")
         .agg(F.sort_array(F.collect_list(F.struct("n_below", "price"))).alias("ladder"))
     )
 
     @F.arrow_udf("array<double>")
     def draw(seeds: pa.Array, sizes: pa.Array, starts: pa.Array, values: pa.Array) -> pa.Array:
         groups = zip(*(column.to_pylist() for column in (seeds, sizes, starts, values)))
-        return pa.array([_medians(*group, resamples) for group in groups], pa.list_(pa.float64()))
+        medians = [_medians(*group, resamples, spread) for group in groups]
+        return pa.array(medians, pa.list_(pa.float64()))
 
     # Seeding by group makes the draws the same under any partitioning and after any retry.
-    group_seed = F.xxhash64(F.lit(seed), *group)
+    group_seed = F.xxhash64(F.lit(seed), *GROUP)
     drawn = ladders.withColumn("medians", draw(group_seed, n, "ladder.n_below", "ladder.price"))
     columns = []
     for window in ("current", "base"):
@@ -105,7 +110,15 @@ def resampled_medians(sales: DataFrame, settings: Settings, resamples: int, seed
     return drawn.groupBy("suburb_id").agg(*columns)
 
 
-def _medians(seed: int, n: int, starts: list[int], prices: list[int], count: int) -> np.ndarray:
+def _typical_spread(prices: DataFrame) -> float:
+    """The median, over suburbs and windows, of the standard deviation of log price."""
+    spreads = prices.groupBy(*GROUP).agg(F.stddev_samp(F.log("price")).alias("spread"))
+    return grouped_quantiles(spreads, [], {"typical": Quantile("spread")}).first().typical or 0.0
+
+
+def _medians(
+    seed: int, n: int, starts: list[int], prices: list[int], count: int, spread: float
+) -> np.ndarray:
     """The median of ``n`` sorted prices, then those of ``count`` resamples of them.
 
     ``starts`` gives the zero-based place at which each distinct price first occurs.
@@ -116,4 +129,5 @@ def _medians(seed: int, n: int, starts: list[int], prices: list[int], count: int
     upper = lower if n % 2 else lower + (1 - lower) * rng.beta(1, n // 2, count)
     places = np.column_stack([((n - 1) // 2, n // 2), np.floor(np.stack([lower, upper]) * n)])
     steps = np.maximum(np.searchsorted(starts, places, side="right") - 1, 0)
-    return np.take(prices, steps).mean(axis=0)
+    noise = np.append(0, rng.normal(0, spread / n, count))
+    return np.take(prices, steps).mean(axis=0) * np.exp(noise)

@@ -66,7 +66,8 @@ def price_growth_refresh(
     Returns all suburbs' figures, with the ``change`` that the delivery made to each.
     """
     study, warehouse = Study(spark, data_dir, settings), Warehouse(spark, output_dir)
-    warehouse.pin_rules("prices", (settings, delivery_from))
+    for table in (STAGED_SALES, STAGED_PRICES):
+        warehouse.claim(table, "refresh", settings, delivery_from)
     is_new = F.col("download_date_time") >= midnight(delivery_from)
     staged = study.staged_sales()
     refresh_prices(warehouse, staged.filter(~is_new), f"before-{delivery_from}", settings)

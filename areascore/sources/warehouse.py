@@ -126,17 +126,19 @@ class Warehouse:
         """Rewrite the table as one commit, which any Parquet reader can take as it is."""
         self.replace(table, self.read(table))
 
-    def pin_rules(self, job: str, rules: object) -> None:
-        """Note the rules under which a job adds batches here, and refuse other ones later.
+    def claim(self, table: Table, *owner: object) -> None:
+        """Reserve a table for the job and rules that ``owner`` describes, or fail if it is taken.
 
-        Batches that were staged for different dates or areas would add up to nonsense.
+        Batches added to another job's rows, or to rows for another date or area, would add up to
+        nonsense.
         """
-        folder = Folder(self.spark, f"{self.root}/_rules/{job}")
-        fingerprint = sha256(repr(rules).encode()).hexdigest()
-        if not (pinned := folder.names()):
-            folder.touch(fingerprint)
-        elif fingerprint not in pinned:
-            raise InputError(f"{self.root} holds {job} under other settings; use a new folder")
+        folder = self._folder(table)
+        mark = f"_OWNER-{sha256(repr(owner).encode()).hexdigest()}"
+        if folder.contains(mark):
+            return
+        if folder.names():
+            raise InputError(f"{folder.path} was written by another job or under other settings")
+        folder.touch(mark)
 
     def _newest_per_key(self, table: Table, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{table.ddl}, commit string")

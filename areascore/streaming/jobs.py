@@ -1,7 +1,7 @@
 """Streaming jobs. Each works off the waiting input, stops, and returns its stored result.
 
-Run one again with the same ``output_dir`` to go on after a stop or to take in new files. None has
-a watermark: sales are published years late, so no row is ever dropped for being late.
+Run one again with the same ``output_dir`` and ``settings`` to go on after a stop or to take in new
+files. None has a watermark: sales are published years late, and none may be dropped for that.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,7 @@ def stream_sales_staging(
 ) -> DataFrame:
     """Clean and match sales as they arrive, and append them to the staging table."""
     warehouse = Warehouse(spark, output_dir)
+    warehouse.claim(STAGED_SALES, "staging", settings)
     suburbs = reusable(Study(spark, data_dir, settings).suburbs)
 
     def append(valid: DataFrame, batch: str) -> None:
@@ -46,7 +47,7 @@ def stream_sales_staging(
 
     raw = stream_input(warehouse, data_dir, tables.SALES_FEED, batches)
     valid = valid_sales(raw, settings, settings.history)
-    run_stream(valid, warehouse, "staging", append, settings)
+    run_stream(valid, warehouse, "staging", append)
     return warehouse.read_or_empty(STAGED_SALES)
 
 
@@ -60,6 +61,7 @@ def stream_archive_ingest(
 ) -> DataFrame:
     """Load the records of each newly landed sales archive once, and return the load ledger."""
     warehouse = Warehouse(spark, output_dir)
+    warehouse.claim(tables.LOAD_LEDGER, "archives", settings)
 
     def load(files: DataFrame, batch: str) -> None:
         done = warehouse.read_or_empty(tables.LOAD_LEDGER).select("file_path")
@@ -71,7 +73,7 @@ def stream_archive_ingest(
         warehouse.add_batch(tables.LOAD_LEDGER, entries, batch)
 
     landed = stream_landed_files(warehouse, data_dir, batches)
-    run_stream(landed.filter(is_archive("sales")), warehouse, "archives", load, settings)
+    run_stream(landed.filter(is_archive("sales")), warehouse, "archives", load)
     return warehouse.read_or_empty(tables.LOAD_LEDGER)
 
 
@@ -85,13 +87,14 @@ def stream_sale_dedup(
 ) -> DataFrame:
     """Append each distinct version of a sale once, however much later it is repeated."""
     warehouse = Warehouse(spark, output_dir)
+    warehouse.claim(tables.SALE_VERSIONS, "versions", settings)
 
     def append(sightings: DataFrame, batch: str) -> None:
         warehouse.add_batch(tables.SALE_VERSIONS, sightings.filter("is_new"), batch)
 
     raw = stream_input(warehouse, data_dir, tables.SALES_FEED, batches)
     sightings = updates.version_sightings(valid_sales(raw, settings))
-    run_stream(sightings, warehouse, "versions", append, settings, stateful=True)
+    run_stream(sightings, warehouse, "versions", append, stateful=True)
     return warehouse.read_or_empty(tables.SALE_VERSIONS)
 
 
@@ -105,6 +108,7 @@ def stream_monthly_activity(
 ) -> DataFrame:
     """Keep monthly sales figures per suburb, correcting old months when late records arrive."""
     warehouse = Warehouse(spark, output_dir)
+    warehouse.claim(tables.MONTHLY_ACTIVITY, "months", settings)
     suburb_ids = reusable(name_index(Study(spark, data_dir, settings).suburbs))
 
     def upsert(changed_months: DataFrame, batch: str) -> None:
@@ -113,7 +117,7 @@ def stream_monthly_activity(
 
     raw = stream_input(warehouse, data_dir, tables.SALES_FEED, batches)
     months = updates.monthly_figures(valid_sales(raw, settings, settings.history), settings)
-    run_stream(months, warehouse, "months", upsert, settings, stateful=True)
+    run_stream(months, warehouse, "months", upsert, stateful=True)
     return warehouse.read_or_empty(tables.MONTHLY_ACTIVITY)
 
 
@@ -131,6 +135,7 @@ def stream_sale_revisions(
     history worked out again from its stored quotes.
     """
     warehouse = Warehouse(spark, output_dir)
+    warehouse.claim(tables.PRICE_QUOTES, "revisions", settings)
 
     def revise(valid: DataFrame, batch: str) -> None:
         warehouse.add_batch(tables.PRICE_QUOTES, updates.price_quotes(valid), batch)
@@ -140,7 +145,7 @@ def stream_sale_revisions(
 
     raw = stream_input(warehouse, data_dir, tables.SALES_FEED, batches)
     valid = valid_sales(raw, settings).select(*tables.PRICE_QUOTES.columns)
-    run_stream(valid, warehouse, "revisions", revise, settings)
+    run_stream(valid, warehouse, "revisions", revise)
     was_corrected = (F.col("version_no") > 1) | F.col("valid_to").isNotNull()
     return warehouse.read_or_empty(tables.PRICE_HISTORY).filter(was_corrected)
 
@@ -161,6 +166,7 @@ def stream_shortlist_refresh(
     since one suburb's price can move every clip bound.
     """
     warehouse, study = Warehouse(spark, output_dir), Study(spark, data_dir, settings)
+    warehouse.claim(STAGED_PRICES, "shortlist", settings)
     suburbs, places = reusable(study.suburbs), pillars.with_place_signals(study.places)
 
     def refresh(valid: DataFrame, batch: str) -> None:
@@ -175,5 +181,5 @@ def stream_shortlist_refresh(
 
     raw = stream_input(warehouse, data_dir, tables.SALES_FEED, batches)
     valid = valid_sales(raw, settings, settings.history)
-    run_stream(valid, warehouse, "shortlist", refresh, settings)
+    run_stream(valid, warehouse, "shortlist", refresh)
     return warehouse.read_or_empty(tables.SHORTLIST)

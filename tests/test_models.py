@@ -164,9 +164,9 @@ class TestRepeatSalesIndex:
 class TestBootstrap:
     def test_draws_follow_the_enumeration_of_all_resamples(self, spark):
         prices = {"one": [5], "odd": [1, 2, 2, 7, 9], "even": [1, 4, 4, 10], "many": range(5001)}
-        rows = [(suburb, CUTOFF, price) for suburb in prices for price in prices[suburb]]
-        sales = local_frame(spark, rows, "suburb_id string, contract_date date, price bigint")
-        drawn = bootstrap.resampled_medians(sales, Settings(), resamples=20_000, seed=1)
+        rows = [(suburb, "current", price) for suburb in prices for price in prices[suburb]]
+        sales = local_frame(spark, rows, "suburb_id string, price_window string, price bigint")
+        drawn = bootstrap.resampled_medians(sales, resamples=20_000, spread=0, seed=1)
         for suburb, (observed, *draws) in drawn.select("suburb_id", "current").collect():
             values, n = prices[suburb], len(prices[suburb])
             assert observed == median(values)
@@ -185,3 +185,16 @@ class TestBootstrap:
         assert rows.rank_median.between(rows.rank_low, rows.rank_high).all()
         assert rows["rank"].between(rows.rank_low, rows.rank_high).mean() > 0.8
         assert (rows.rank_high > rows.rank_low).any() and rows.top_share.between(0, 1).all()
+
+    def test_a_single_sale_gives_the_widest_interval(self, spark, tmp_path):
+        levels = {f"Busy {step}": 600_000 + 30_000 * step for step in range(12)}
+        factors = np.linspace(0.6, 1.4, 300)
+        sales = [sale(name, round(levels[name] * factor)) for name in levels for factor in factors]
+        folder = write_tables(
+            tmp_path,
+            suburb_boundaries=[boundary(name, name) for name in [*levels, "Quiet"]],
+            property_sales=[*sales, sale("Quiet", 765_000)],
+        )
+        rows = preferences.rank_uncertainty(spark, folder).collect()
+        widths = {row.suburb_id: row.rank_high - row.rank_low for row in rows}
+        assert widths.pop("Quiet") > 2 * max(widths.values())

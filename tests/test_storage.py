@@ -65,6 +65,16 @@ def test_upserts_replace_all_rows_of_a_key_and_get_compacted(warehouse, notes, m
     assert_rows(warehouse.read(KEYED), [(1, "d"), (2, "c"), (3, "e")])
 
 
+def test_a_table_that_grows_in_batches_has_one_owner(warehouse, notes):
+    warehouse.replace(KEYED, notes((1, "built in one go")))
+    for _ in range(2):
+        warehouse.claim(LOG, "daily", 2026)
+        warehouse.add_batch(LOG, notes((1, "a")), "monday")
+    for table in (LOG, KEYED):
+        with pytest.raises(InputError, match="another job"):
+            warehouse.claim(table, "daily", 2027)
+
+
 def test_a_missing_table_is_named(warehouse):
     with pytest.raises(InputError, match="log"):
         warehouse.read(LOG)
