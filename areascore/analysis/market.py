@@ -89,14 +89,16 @@ def trailing_medians(
     first = last - n_months + 1
     sold = (F.year("contract_date") * 12 + F.month("contract_date") - 1).alias("sold")
     dated = valid.select("name_key", sold, "price").filter(F.col("sold").between(first - 11, last))
-    ordinary, large = split_by_group_size(reusable(dated), ["name_key"])
+    ordinary, large = split_by_group_size(reusable(dated), ["name_key"], uses_per_row=12)
 
     month = F.col("month")
     in_window = F.filter("history", lambda sale: sale["sold"].between(month - 11, month))
+    history = F.sort_array(F.collect_list(F.struct("price", "sold")))
+    span = F.greatest(F.min("sold"), F.lit(first)), F.least(F.max("sold") + 11, F.lit(last))
     medians = (
         ordinary.groupBy("name_key")
-        .agg(F.sort_array(F.collect_list(F.struct("price", "sold"))).alias("history"))
-        .withColumn("month", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        .agg(history.alias("history"), F.sequence(*span).alias("months"))
+        .withColumn("month", F.explode("months"))
         .withColumn("prices", in_window["price"])
         .select("name_key", month, F.size("prices"), sorted_quantile("prices", 0.5))
         .toDF("name_key", "month", "n_sales", "median_price")

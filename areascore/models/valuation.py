@@ -2,13 +2,15 @@
 
 This is a regression of log price with one fixed effect per suburb. Subtracting each suburb's
 means removes those effects, so a handful of coefficients remain however many suburbs there are.
+One aggregate per suburb yields both those means and the normal equations.
 """
 
 import math
+from collections.abc import Sequence
 from datetime import date
+from itertools import combinations_with_replacement
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,20 +46,20 @@ def value_recent_sales(sales: DataFrame, settings: Settings) -> DataFrame:
     median = {"baseline_price": Quantile("price")}
     medians = grouped_quantiles(training, ["suburb_id"], median)
     distance = F.abs(F.col("log_price") - F.log("baseline_price"))
-    examples = materialize(
-        lookup_join(training, medians, ["suburb_id"]).filter(distance <= math.log(MAX_PRICE_FACTOR))
-    )
-    means = [F.avg(name).alias(f"mean_{name}") for name in (*features, "log_price")]
-    local = materialize(examples.groupBy("suburb_id", "baseline_price").agg(*means))
-    market = as_constants(examples.agg(*means))
+    plausible = distance <= math.log(MAX_PRICE_FACTOR)
+    examples = lookup_join(training, medians, ["suburb_id"]).filter(plausible)
+    variables = [*features, "log_price"]
+    local = materialize(_suburb_moments(examples, variables))
+    means = [f"mean_{name}" for name in variables]
+    market = as_constants(local.selectExpr(*(f"sum(n * {m}) / sum(n) AS {m}" for m in means)))
     market |= as_constants(grouped_quantiles(training, [], median))
 
-    centred = {name: F.col(name) - F.col(f"mean_{name}") for name in features}
-    slopes = _fit(lookup_join(examples, local.drop("baseline_price"), ["suburb_id"]), centred)
-    adjustment = total_of(centred[name] * slope for name, slope in slopes.items())
+    effects = zip(features, _slopes(local, variables))
+    adjustment = total_of((F.col(name) - F.col(f"mean_{name}")) * slope for name, slope in effects)
     predicted = F.exp(F.col("mean_log_price") + adjustment).alias("predicted_price")
+    levels = local.select("suburb_id", *market)
     return (
-        lookup_join(rows.filter("held_out"), local, ["suburb_id"], "left")
+        lookup_join(rows.filter("held_out"), levels, ["suburb_id"], "left")
         .withColumns({name: F.coalesce(name, fallback) for name, fallback in market.items()})
         .select(*listed, "baseline_price", predicted)
     )
@@ -91,12 +93,21 @@ def _features(as_of: date) -> dict[str, Column]:
     return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in features.items()}
 
 
-def _fit(examples: DataFrame, centred: dict[str, Column]) -> dict[str, float]:
-    """Each feature's effect on log price within a suburb."""
-    label = F.col("log_price") - F.col("mean_log_price")
-    design = examples.withColumns({**centred, "label": label})
-    if design.filter(F.col("label") != 0).isEmpty():
-        return dict.fromkeys(centred, 0.0)
-    vectors = VectorAssembler(inputCols=list(centred), outputCol="features").transform(design)
-    model = LinearRegression(solver="normal", fitIntercept=False, regParam=RIDGE).fit(vectors)
-    return dict(zip(centred, model.coefficients.toArray().tolist()))
+def _suburb_moments(examples: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Per suburb: ``n`` examples, each variable's mean, and the summed product of each pair."""
+    pairs = combinations_with_replacement(variables, 2)
+    return examples.groupBy("suburb_id", "baseline_price").agg(
+        F.count("*").alias("n"),
+        *(F.expr(f"avg({name}) AS mean_{name}") for name in variables),
+        *(F.expr(f"sum({a} * {b}) AS {a}_by_{b}") for a, b in pairs),
+    )
+
+
+def _slopes(local: DataFrame, variables: Sequence[str]) -> list[float]:
+    """The effect, within a suburb, of each of the other variables on the last one."""
+    pairs = combinations_with_replacement(variables, 2)
+    within = (f"sum({a}_by_{b} - n * mean_{a} * mean_{b}) / sum(n)" for a, b in pairs)
+    upper = np.zeros((len(variables), len(variables)))
+    upper[np.triu_indices_from(upper)] = [value or 0 for value in local.selectExpr(*within).first()]
+    covariance = upper + np.triu(upper, 1).T + RIDGE * np.eye(len(variables))
+    return np.linalg.solve(covariance[:-1, :-1], covariance[:-1, -1]).tolist()

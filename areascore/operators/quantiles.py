@@ -48,9 +48,14 @@ def grouped_quantiles(
     return both.withColumns(merged).select(*gathered.columns)
 
 
-def split_by_group_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that a task can hold, and those of the others, if there are any."""
-    flagged = _flag_large_groups(df, keys)
+def split_by_group_size(
+    df: DataFrame, keys: Sequence[str], uses_per_row: int = 1
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that one task can take, and those of the others, if there are any.
+
+    Work that goes over each row several times lowers the limit by ``uses_per_row``.
+    """
+    flagged = _flag_large_groups(df, keys, uses_per_row)
     if flagged is None:
         return df, None
     is_ordinary = F.col("_is_large").isNull()
@@ -66,11 +71,13 @@ def quantile_of_positions(value: Column, fraction: float) -> Column:
     return lower + (upper - lower) * F.max(F.when(value.isNotNull(), position % 1))
 
 
-def _flag_large_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _flag_large_groups(
+    df: DataFrame, keys: Sequence[str], uses_per_row: int = 1
+) -> DataFrame | None:
     """The rows with ``_is_large``, which is true or null; None if no group is large."""
-    if is_small(df):
+    limit = MAX_GROUP_ROWS.get(df.sparkSession) // uses_per_row
+    if is_small(df, limit):
         return None
-    limit = MAX_GROUP_ROWS.get(df.sparkSession)
     if not keys:
         return df.withColumn("_is_large", F.lit(True)) if df.count() > limit else None
     # Two groups with one hash may both be taken for large, which costs time but changes no result.

@@ -28,15 +28,20 @@ MAX_GROUP_ROWS = Limit("spark.areascore.maxGroupRows", 500_000)
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)
 
 
-def is_small(df: DataFrame) -> bool:
+def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
     """Whether all that ``df`` reads is so little that searching it for hot keys is pointless.
 
     This looks at file sizes that Spark has already listed and runs no job. A source of unknown
-    size is never small.
+    size is never small. Narrow files pack many rows into few bytes, so ``max_rows`` also limits
+    the rows, reckoned at one stored byte per value.
     """
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    stored = sum(sources.apply(i).computeStats().sizeInBytes() for i in range(sources.size()))
-    return stored <= SMALL_INPUT_BYTES.get(df.sparkSession)
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    sources = [leaves.apply(place) for place in range(leaves.size())]
+    sizes = [source.computeStats().sizeInBytes() for source in sources]
+    if sum(sizes) > SMALL_INPUT_BYTES.get(df.sparkSession):
+        return False
+    rows = (size / max(source.output().size(), 1) for source, size in zip(sources, sizes))
+    return max_rows is None or sum(rows) <= max_rows
 
 
 def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
