@@ -19,7 +19,9 @@ CENSUS_CODE_TOKEN = "SAL"
 
 def strip(text: Column) -> Column:
     """Remove outer Unicode white space, including tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a character list is slow, and needless when both ends are visible ASCII.
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def source_name_key(name: Column) -> Column:
@@ -44,7 +46,8 @@ def short_name(name_key: Column) -> Column:
 
 def clean_postcode(postcode: Column) -> Column:
     """Drop the '.0' that a postcode picks up by passing through a floating-point column."""
-    return F.regexp_replace(postcode, r"\.0\z", "")
+    whole = F.left(postcode, F.length(postcode) - len(".0"))
+    return F.when(postcode.endswith(".0"), whole).otherwise(postcode)
 
 
 def strip_code_token(code: Column, token: str = CENSUS_CODE_TOKEN) -> Column:

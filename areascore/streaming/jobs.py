@@ -17,7 +17,7 @@ from areascore.sources.tables import FACT, STAGED_PRICES, STAGED_SALES
 from areascore.sources.warehouse import Warehouse
 from areascore.stages import pillars
 from areascore.stages.deliveries import renewed_prices
-from areascore.stages.sales import SALE_KEY, stage_sales, valid_sales
+from areascore.stages.sales import stage_sales, valid_sales
 from areascore.stages.scoring import shortlist
 from areascore.stages.suburbs import name_index
 from areascore.streaming import tables, updates
@@ -139,9 +139,9 @@ def stream_sale_revisions(
 
     def revise(valid: DataFrame, batch: str) -> None:
         warehouse.add_batch(tables.PRICE_QUOTES, updates.price_quotes(valid), batch)
-        touched = warehouse.read_batch(tables.PRICE_QUOTES, batch).select(*SALE_KEY)
-        quotes = warehouse.read(tables.PRICE_QUOTES).join(touched, list(SALE_KEY), "left_semi")
-        warehouse.add_batch(tables.PRICE_HISTORY, updates.price_versions(quotes), batch)
+        new_quotes = warehouse.read_batch(tables.PRICE_QUOTES, batch)
+        versions = updates.price_versions(warehouse.read(tables.PRICE_QUOTES), new_quotes)
+        warehouse.add_batch(tables.PRICE_HISTORY, versions, batch)
 
     raw = stream_input(warehouse, data_dir, tables.SALES_FEED, batches)
     valid = valid_sales(raw, settings).select(*tables.PRICE_QUOTES.columns)

@@ -1,10 +1,16 @@
 """The transformations inside the streaming jobs."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areascore.config import Settings
-from areascore.functions.dates import month_start
+from areascore.functions.dates import midnight, month_start
+from areascore.operators.joins import lookup_join
+from areascore.operators.ranking import with_rank
+from areascore.runtime.limits import MAX_GROUP_ROWS
+from areascore.runtime.scratch import materialize
 from areascore.sources.archives import Status
 from areascore.stages.deliveries import has_sale_key
 from areascore.stages.sales import SALE_KEY, is_valid, sale_date
@@ -46,22 +52,25 @@ def price_quotes(valid: DataFrame) -> DataFrame:
     return quotes.agg(F.max("price").alias("price"))
 
 
-def price_versions(quotes: DataFrame) -> DataFrame:
-    """One row per unbroken run of one price, for the sales that were quoted more than once.
+def price_versions(quotes: DataFrame, new_quotes: DataFrame) -> DataFrame:
+    """One row per unbroken run of one price, for the sales with new quotes and several in all.
 
-    The windows see one row per download time, however often a sale's record was repeated.
+    Nearly all sales are quoted once, and a count sets them aside before anything is sorted.
     """
-    history = Window.partitionBy(*SALE_KEY).orderBy("valid_from")
-    change = F.col("price") - F.lag("price").over(history)
-    quoted_again = F.lead("price").over(history).isNotNull()
-    return (
-        price_quotes(quotes)
-        .withColumnRenamed("download_date_time", "valid_from")
-        .withColumns({"price_change": change, "quoted_again": quoted_again})
-        .filter(F.coalesce(F.col("price_change") != 0, "quoted_again"))
-        .withColumn("version_no", F.row_number().over(history))
-        .withColumn("valid_to", F.lead("valid_from").over(history))
-    )
+    touched = new_quotes.select(*SALE_KEY).distinct()
+    counts = lookup_join(quotes, touched, SALE_KEY, "left_semi").groupBy(*SALE_KEY).count()
+    requoted = materialize(counts.filter(F.col("count") > 1))
+
+    def series_of(sales: DataFrame) -> DataFrame:
+        their_quotes = price_quotes(lookup_join(quotes, sales, SALE_KEY, "left_semi"))
+        return their_quotes.withColumnRenamed("download_date_time", "valid_from")
+
+    is_large = F.col("count") > MAX_GROUP_ROWS.get(quotes.sparkSession)
+    versions = _versions_by_window(series_of(requoted.filter(~is_large)))
+    large = requoted.filter(is_large)
+    if large.isEmpty():
+        return versions
+    return versions.unionByName(_versions_by_rank(materialize(series_of(large))))
 
 
 def ledger_entries(files: DataFrame, scan: DataFrame, settings: Settings) -> DataFrame:
@@ -75,3 +84,32 @@ def ledger_entries(files: DataFrame, scan: DataFrame, settings: Settings) -> Dat
     entries = files.select("file_path", "modified_at").join(loads, "file_path", "left")
     # An archive that leaves no row in the scan was in order, but held only a header.
     return entries.fillna({"status": Status.OK.value, "n_records": 0, "n_valid": 0})
+
+
+def _versions_by_window(series: DataFrame) -> DataFrame:
+    history = Window.partitionBy(*SALE_KEY).orderBy("valid_from")
+    return (
+        series.withColumn("price_change", F.col("price") - F.lag("price").over(history))
+        .filter(~F.col("price_change").eqNullSafe(0))
+        .withColumn("version_no", F.row_number().over(history))
+        .withColumn("valid_to", F.lead("valid_from").over(history))
+    )
+
+
+def _versions_by_rank(series: DataFrame) -> DataFrame:
+    """The same for sales too large for a window: rows are ranked, and meet neighbours by a join."""
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        time = F.timestamp_diff("MICROSECOND", midnight(date(2000, 1, 1)), "valid_from")
+        return materialize(with_rank(rows, time, "version_no", descending=False, keys=SALE_KEY))
+
+    def beside(rows: DataFrame, step: int, value: Column) -> DataFrame:
+        shifted = rows.select(*SALE_KEY, (F.col("version_no") - step).alias("version_no"), value)
+        return rows.join(shifted, [*SALE_KEY, "version_no"], "left")
+
+    starts = (
+        beside(numbered(series), -1, F.col("price").alias("previous"))
+        .select(*series.columns, (F.col("price") - F.col("previous")).alias("price_change"))
+        .filter(~F.col("price_change").eqNullSafe(0))
+    )
+    return beside(numbered(materialize(starts)), 1, F.col("valid_from").alias("valid_to"))

@@ -39,6 +39,7 @@ TEXT_CASES = {
         None: None,
     },
     text.source_name_key: {"\xa0Alder  Bay (NSW)\t": "alder  bay (nsw)", None: ""},
+    text.strip: {"a b": "a b", "a\N{EM SPACE}": "a", "\x85~": "~", "é": "é", " ": "", "": ""},
     text.short_name: {"elm (upper) (nsw)": "elm", "elm(x)": "elm(x)"},
     text.clean_postcode: {"2026.0": "2026", "2000": "2000", "2.0.0": "2.0", "1.0\n": "1.0\n"},
     text.strip_code_token: {"SAL10SAL2": "102", "sal1": "sal1"},

@@ -1,7 +1,8 @@
 """Incremental and streaming jobs must end the same after a stop, a repeat or a late file."""
 
+import random
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from itertools import count
 
@@ -10,12 +11,15 @@ import pytest
 from areascore import Settings
 from areascore.jobs import all_jobs
 from areascore.plans import incremental
+from areascore.runtime.limits import MAX_GROUP_ROWS
 from areascore.sources import tables
 from areascore.sources.inputs import InputError, read_input
 from areascore.sources.warehouse import Warehouse
 from areascore.streaming.jobs import stream_sale_dedup, stream_sale_revisions
+from areascore.streaming.tables import PRICE_HISTORY, PRICE_QUOTES
+from areascore.streaming.updates import price_versions
 from tests.datasets import sale, write_rows
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, local_frame, session_settings
 
 
 @contextmanager
@@ -93,6 +97,16 @@ def test_a_late_record_splits_or_joins_versions(deliver):
     assert_rows(history(quote(5, 5000)), [])
 
 
+def test_a_sale_too_large_for_a_window_gets_the_same_history(spark):
+    rng = random.Random(2)
+    moments = [day(1) + timedelta(microseconds=step) for step in range(150)]
+    rows = [("D", rng.choice([1, 1, n]), rng.choice(moments), rng.randrange(3)) for n in range(300)]
+    quotes = local_frame(spark, rows * 2, PRICE_QUOTES.ddl)
+    expected = PRICE_HISTORY.conform(price_versions(quotes, quotes)).collect()
+    with session_settings(spark, {MAX_GROUP_ROWS.setting: "20"}):
+        assert_rows(PRICE_HISTORY.conform(price_versions(quotes, quotes)), expected)
+
+
 def test_versions_and_settings_are_remembered_between_runs(deliver):
     deliver(stream_sale_dedup, quote(1, "5000"), quote(1, "5000"))
     versions = deliver(stream_sale_dedup, quote(9, "5000.0"), quote(9, "6000"))
