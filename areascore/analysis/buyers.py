@@ -19,6 +19,7 @@ from areascore.config import Buyer, Weights
 from areascore.functions.measures import TIE_DECIMALS
 from areascore.operators.ranking import top_rows_per_group
 from areascore.runtime.scratch import materialize
+from areascore.sources.tables import FACT
 from areascore.stages.pillars import SCORE_COLUMNS
 from areascore.stages.scoring import TIE_BREAKERS, best_first, is_eligible
 
@@ -29,9 +30,7 @@ LISTED_COLUMNS = (*TIE_BREAKERS, "median_sale_price_12m")
 
 def top_lists(fact: DataFrame, buyers: Mapping[int, Buyer], k: int) -> DataFrame:
     """Each buyer's ``k`` best eligible fact rows, with ``buyer_id``, ``position`` and score."""
-    schema = fact.select(*LISTED_COLUMNS).withColumns(
-        {"buyer_id": F.lit(None).cast("bigint"), "composite": F.lit(None).cast("double")}
-    ).schema
+    schema = f"{FACT.only(*LISTED_COLUMNS).ddl}, buyer_id bigint, composite double"
 
     def best_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tie_order = [(name, "ascending") for name in TIE_BREAKERS]

@@ -28,6 +28,7 @@ from areascore.operators.quantiles import (
 )
 from areascore.operators.ranking import top_rows, top_rows_per_group, value_positions, with_rank
 from areascore.operators.scaling import as_constants, moments, with_scores
+from areascore.runtime.limits import spread
 from areascore.runtime.scratch import materialize, reusable
 from areascore.stages.prices import in_current_window, price_figures
 from areascore.stages.sales import dwelling_type, square_metres
@@ -96,7 +97,8 @@ def trailing_medians(
     history = F.sort_array(F.collect_list(F.struct("price", "sold")))
     span = F.greatest(F.min("sold"), F.lit(first)), F.least(F.max("sold") + 11, F.lit(last))
     medians = (
-        ordinary.groupBy("name_key")
+        spread(ordinary, "name_key")
+        .groupBy("name_key")
         .agg(history.alias("history"), F.sequence(*span).alias("months"))
         .withColumn("month", F.explode("months"))
         .withColumn("prices", in_window["price"])

@@ -21,6 +21,7 @@ from areascore.functions.arrays import sorted_quantile
 from areascore.operators.joins import lookup_join
 from areascore.operators.quantiles import Quantile, grouped_quantiles
 from areascore.operators.ranking import value_positions
+from areascore.runtime import limits
 from areascore.runtime.scratch import materialize
 from areascore.stages.prices import growth_of, with_price_window
 
@@ -53,9 +54,11 @@ def rank_intervals(
         raise ValueError("resamples must be positive, and coverage above 0 and at most 1")
     windowed = materialize(with_price_window(sales, settings).select(*GROUP, "price"))
     draws = materialize(resampled_medians(windowed, resamples, _typical_spread(windowed), seed))
-    medians = draws.select(
-        "*", F.posexplode("current").alias("scenario", "median_current")
-    ).withColumn("median_base", F.get("base", "scenario"))
+    medians = (
+        limits.spread(draws, "suburb_id")
+        .select("*", F.posexplode("current").alias("scenario", "median_current"))
+        .withColumn("median_base", F.get("base", "scenario"))
+    )
     prices = growth_of(medians, settings, ["scenario", "suburb_id"])
     ranks = rank_scenarios(places, prices, settings, weights)
     is_observed, rank = F.col("scenario") == OBSERVED, F.col("rank")

@@ -41,7 +41,7 @@ def nearest_targets(
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(2**BITS_PER_LEVEL - 1))))
     )
     for level in range(levels - 2, 0, -1):
-        search = _descend(search, _boxes(packed, level), needed)
+        search = _descend(search, _boxes(packed, level, needed), needed)
 
     chord = F.sqrt(total_of((F.col(f"target_{axis}") - F.col(axis)) ** 2 for axis in AXES))
     points = packed.withColumn("block", _block(1))
@@ -76,25 +76,37 @@ def _block(level: int) -> Column:
     return F.shiftright("slot", BITS_PER_LEVEL * level)
 
 
-def _boxes(packed: DataFrame, level: int) -> DataFrame:
-    """Size and bounding box of each ``child`` block of ``level``, under its parent ``block``."""
+def _boxes(packed: DataFrame, level: int, needed: int) -> DataFrame:
+    """Each ``child`` block of ``level`` under its parent ``block``, with two bounding boxes.
+
+    One holds all of the child's targets, and the other its witnesses: the first ``needed``.
+    """
+    is_witness = F.col("slot") % 2 ** (BITS_PER_LEVEL * level) < needed
+    coordinates = {axis: F.col(f"target_{axis}") for axis in AXES}
+    coordinates |= {f"witness_{axis}": F.when(is_witness, coordinates[axis]) for axis in AXES}
     return packed.groupBy(_block(level + 1).alias("block"), _block(level).alias("child")).agg(
-        F.count("*").alias("n_targets"),
-        *(F.min(f"target_{axis}").alias(f"{axis}_min") for axis in AXES),
-        *(F.max(f"target_{axis}").alias(f"{axis}_max") for axis in AXES),
+        F.count_if(is_witness).alias("n_witnesses"),
+        *(F.min(value).alias(f"{name}_min") for name, value in coordinates.items()),
+        *(F.max(value).alias(f"{name}_max") for name, value in coordinates.items()),
     )
 
 
 def _descend(search: DataFrame, boxes: DataFrame, needed: int) -> DataFrame:
     """Replace each source's blocks by those of their children that are within its reach.
 
-    A block with enough targets proves that the source need look no further than that block's
-    far corner.
+    A full set of witnesses proves that the source need look no further than their box's far corner.
     """
-    overhangs = [(F.col(f"{a}_min") - F.col(a), F.col(a) - F.col(f"{a}_max")) for a in AXES]
-    near = F.sqrt(total_of(F.greatest(*pair, F.lit(0.0)) ** 2 for pair in overhangs))
-    far = F.sqrt(total_of(F.least(*pair) ** 2 for pair in overhangs))
-    proven = F.least("reach", F.when(F.col("n_targets") >= needed, far + TIE_MARGIN))
+
+    def overhangs(box: str) -> list[tuple[Column, Column]]:
+        """Per axis, how far the source lies below the box and above it; negative if it does not."""
+        return [
+            (F.col(f"{box}{axis}_min") - F.col(axis), F.col(axis) - F.col(f"{box}{axis}_max"))
+            for axis in AXES
+        ]
+
+    near = F.sqrt(total_of(F.greatest(*pair, F.lit(0.0)) ** 2 for pair in overhangs("")))
+    far = F.sqrt(total_of(F.least(*pair) ** 2 for pair in overhangs("witness_")))
+    proven = F.least("reach", F.when(F.col("n_witnesses") == needed, far + TIE_MARGIN))
     within_reach = F.col("near") <= F.col("reach")
     return (
         lookup_join(search, boxes, ["block"], costly_rows=True)

@@ -123,7 +123,8 @@ def _boundaries(rng: random.Random) -> list[dict]:
     names = [
         *("Quorrambel", "Vexholm", "Vexholm", "Vexholm (NSW)", "Tindrawell (Upper - NSW)"),
         *(" Alder  Bay (NSW)\t", "Elm   Bay", 'Ash "Grove", East', "Bäy\nView", "Back\\slash"),
-        *("Ebay", "Ebby", "\U0001f3e0 Hill", "Ａ Hill", "\xa0", "x" * 60 + " heights"),
+        *("Ebay", "Ebby", "\xa0", "x" * 60 + " heights"),
+        *("\N{HOUSE BUILDING} Hill", "\N{FULLWIDTH LATIN CAPITAL LETTER A} Hill"),
         *(f"Plain {letter * 3}" for letter in "abcdefghijklmnopqrstuvwx"),
     ]
     rows = []

@@ -1,11 +1,14 @@
 """The stored build and the buyer's view of it, on an example small enough to work out by hand."""
 
+import re
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from areascore import Anchor, Box, Buyer, Settings, Weights, cli
+from areascore.jobs import all_jobs
 from areascore.plans import build, dashboard, geography
 from areascore.plans.builder import STAGES
 from areascore.plans.study import Study
@@ -153,6 +156,15 @@ def test_the_shortlist_of_the_sample_tables(spark, size):
 
 
 class TestCommandLine:
+    def test_every_job_is_documented(self):
+        listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+        assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(all_jobs())
+
+    def test_a_missing_input_ends_with_a_message(self, spark, tmp_path, capsys, monkeypatch):
+        monkeypatch.setattr(cli, "get_session", lambda master: spark)
+        assert cli.main(["price_growth", str(tmp_path)]) == 1
+        assert "cannot read property_sales" in capsys.readouterr().err
+
     def test_assignments_reach_nested_parameters(self):
         assignments = ["settings.as_of=2024-02-29", 'anchors=[["port", -34, 151]]']
         options = cli.job_options(geography.dual_anchor_commute, assignments)
