@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from areascore.functions.measures import row_sum
 from areascore.operators.frequent import frequent_values
 from areascore.runtime.limits import MAX_BROADCAST_BYTES, SHUFFLE_PARTITIONS, is_small
-from areascore.runtime.scratch import materialize
+from areascore.runtime.scratch import materialize, reusable
 
 LOOKUP_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 VARIABLE_WIDTH_TYPES = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
@@ -27,18 +27,18 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``lookup`` with few rows per key.
 
-    A lookup is broadcast if it comes from small files or is measured to fit the limit, and then
-    ``rows`` are not shuffled at all. Otherwise both sides are shuffled and the hot keys are salted.
-    Finding those takes a pass over ``rows``, before which ``costly_rows`` are stored.
+    A lookup is broadcast only if it is measured to fit the limit, and then ``rows`` are not
+    shuffled at all. Otherwise both sides are shuffled and the hot keys are salted. Finding those
+    takes a pass over ``rows``, before which ``costly_rows`` are stored. A join of two small inputs
+    is not measured and gets no hint, which leaves it to adaptive execution.
     """
     if how not in LOOKUP_JOIN_TYPES:
         raise ValueError(f"how must be one of {LOOKUP_JOIN_TYPES}, not {how!r}")
-    if not is_small(lookup):
-        if is_small(rows) and not costly_rows:
-            return rows.join(lookup, list(keys), how)
-        lookup = materialize(lookup)
-        if _memory_bytes(lookup) > MAX_BROADCAST_BYTES.get(rows.sparkSession):
-            return _salted_join(materialize(rows) if costly_rows else rows, lookup, keys, how)
+    if is_small(lookup) and is_small(rows) and not costly_rows:
+        return rows.join(lookup, list(keys), how)
+    lookup = reusable(lookup)
+    if _memory_bytes(lookup) > MAX_BROADCAST_BYTES.get(rows.sparkSession):
+        return _salted_join(materialize(rows) if costly_rows else rows, lookup, keys, how)
     return rows.join(F.broadcast(lookup), list(keys), how)
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from areascore.functions.arrays import sorted_quantile
 from areascore.operators.joins import lookup_join
 from areascore.operators.ranking import value_positions
-from areascore.runtime.limits import MAX_GROUP_ROWS, is_small
-from areascore.runtime.scratch import materialize
+from areascore.runtime.limits import MAX_GROUP_ROWS
+from areascore.runtime.scratch import materialize, reusable
 
 
 class Quantile(NamedTuple):
@@ -76,14 +76,12 @@ def _flag_large_groups(
 ) -> DataFrame | None:
     """The rows with ``_is_large``, which is true or null; None if no group is large."""
     limit = MAX_GROUP_ROWS.get(df.sparkSession) // uses_per_row
-    if is_small(df, limit):
-        return None
     if not keys:
         return df.withColumn("_is_large", F.lit(True)) if df.count() > limit else None
     # Two groups with one hash may both be taken for large, which costs time but changes no result.
     hashed = df.withColumn("_group_hash", F.xxhash64(*keys))
     sizes = hashed.groupBy("_group_hash").agg((F.count("*") > limit).alias("_is_large"))
-    large = materialize(sizes.filter("_is_large"))
+    large = reusable(sizes.filter("_is_large"))
     if large.isEmpty():
         return None
     return lookup_join(hashed, large, ["_group_hash"], "left").drop("_group_hash")

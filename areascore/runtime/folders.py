@@ -1,22 +1,29 @@
 """Folders on any file system that Spark can reach: local, HDFS or an object store."""
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 class Folder:
     """A folder addressed through the session's Hadoop configuration. It need not exist yet."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession | SparkContext, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_temporary = False
 
     @property
     def qualified_path(self) -> str:
         """The absolute path with its scheme, as Spark reports it for the files inside."""
         return self._fs.makeQualified(self._root).toString()
 
+    @property
+    def uri(self) -> str:
+        """The qualified path with special characters escaped, for clients other than Spark."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The names directly inside the folder, sorted."""
         if not self._fs.exists(self._root):
@@ -40,3 +47,10 @@ class Folder:
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._root)
         self._fs.deleteOnExit(self._root)
+        self._is_temporary = True
+
+    def remove(self, relative_path: str) -> None:
+        """Remove something inside a folder that this object created as a temporary one."""
+        if not self._is_temporary:
+            raise PermissionError(f"{self.path} was not made by this run")
+        self._fs.delete(self._hadoop_path(self._root, relative_path), True)

@@ -19,7 +19,7 @@ class Limit:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# Stored bytes that any task can handle, however they are grouped: an eighth of a scan split.
+# Stored bytes that are cheaper to read again than to copy: an eighth of a scan split.
 SMALL_INPUT_BYTES = Limit("spark.areascore.smallInputBytes", 16 * 2**20)
 # Measured in-memory size up to which a lookup table is sent to every executor.
 MAX_BROADCAST_BYTES = Limit("spark.areascore.maxBroadcastBytes", 64 * 2**20)
@@ -28,20 +28,15 @@ MAX_GROUP_ROWS = Limit("spark.areascore.maxGroupRows", 500_000)
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)
 
 
-def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether all that ``df`` reads is so little that searching it for hot keys is pointless.
+def is_small(df: DataFrame) -> bool:
+    """Whether the files behind ``df`` are so small that extra jobs would cost more than they save.
 
-    This looks at file sizes that Spark has already listed and runs no job. A source of unknown
-    size is never small. Narrow files pack many rows into few bytes, so ``max_rows`` also limits
-    the rows, reckoned at one stored byte per value.
+    This looks at sizes that Spark has already listed and runs no job. Compressed bytes say little
+    about rows or memory, so it never justifies a broadcast or gathering a group: those are measured.
     """
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    sources = [leaves.apply(place) for place in range(leaves.size())]
-    sizes = [source.computeStats().sizeInBytes() for source in sources]
-    if sum(sizes) > SMALL_INPUT_BYTES.get(df.sparkSession):
-        return False
-    rows = (size / max(source.output().size(), 1) for source, size in zip(sources, sizes))
-    return max_rows is None or sum(rows) <= max_rows
+    sizes = (leaves.apply(place).computeStats().sizeInBytes() for place in range(leaves.size()))
+    return sum(sizes) <= SMALL_INPUT_BYTES.get(df.sparkSession)
 
 
 def spread(df: DataFrame, *keys: Column | str) -> DataFrame:

@@ -1,21 +1,63 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
-import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from areascore.runtime.folders import Folder
 from areascore.runtime.limits import is_small
-from areascore.runtime.session import is_local
+from areascore.runtime.session import is_local, session_settings
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+WAREHOUSE_DIR = "spark.sql.warehouse.dir"
+# Once a result is stored, the shuffle files behind it only take up the executors' disks.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+class Scratch:
+    """A set of scratch tables that can be freed before the application ends."""
+
+    def __init__(self) -> None:
+        self._tables: list[tuple[Folder, str]] = []
+
+    @contextmanager
+    def collecting(self) -> Iterator["Scratch"]:
+        """Take charge of every table that :func:`materialize` makes inside the block."""
+        token = _COLLECTOR.set(self._tables)
+        try:
+            yield self
+        finally:
+            _COLLECTOR.reset(token)
+
+    def free(self) -> None:
+        """Delete the tables. DataFrames that read them must not be used again."""
+        while self._tables:
+            folder, name = self._tables.pop()
+            folder.remove(name)
+
+
+_COLLECTOR: ContextVar[list[tuple[Folder, str]] | None] = ContextVar("scratch", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Delete the scratch tables made inside the block when it ends."""
+    scratch = Scratch()
+    try:
+        with scratch.collecting():
+            yield
+    finally:
+        scratch.free()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return f"{_own_folder(spark, _shared_root(spark))}/{label}-{uuid4().hex}"
+    return f"{_scratch_folder(spark).path}/{label}-{uuid4().hex}"
 
 
 def materialize(df: DataFrame, *, partition_by: str | None = None) -> DataFrame:
@@ -26,9 +68,12 @@ def materialize(df: DataFrame, *, partition_by: str | None = None) -> DataFrame:
     reads only its own files.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, "rows")
-    df.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(df.schema).parquet(path)
+    folder, name = _scratch_folder(spark), f"rows-{uuid4().hex}"
+    if (collected := _COLLECTOR.get()) is not None:
+        collected.append((folder, name))
+    with session_settings(spark, FREE_SHUFFLE_FILES):
+        df.write.parquet(f"{folder.path}/{name}", partitionBy=partition_by)
+    return spark.read.schema(df.schema).parquet(f"{folder.path}/{name}")
 
 
 def reusable(df: DataFrame, *, partition_by: str | None = None) -> DataFrame:
@@ -36,17 +81,23 @@ def reusable(df: DataFrame, *, partition_by: str | None = None) -> DataFrame:
     return df if is_small(df) else materialize(df, partition_by=partition_by)
 
 
+def _scratch_folder(spark: SparkSession) -> Folder:
+    return _own_folder(spark.sparkContext, _shared_root(spark))
+
+
 def _shared_root(spark: SparkSession) -> str:
+    """The checkpoint folder, or else the session's warehouse if all executors can reach that."""
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not is_local(spark):
+    warehouse = spark.conf.get(WAREHOUSE_DIR)
+    if warehouse.startswith("file:") and not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    return f"file:{tempfile.gettempdir()}"
+    return warehouse
 
 
 @cache
-def _own_folder(spark: SparkSession, root: str) -> str:
-    folder = Folder(spark, f"{root.rstrip('/')}/areascore-{uuid4().hex}")
+def _own_folder(context: SparkContext, root: str) -> Folder:
+    folder = Folder(context, f"{root.rstrip('/')}/areascore-{uuid4().hex}")
     folder.create_temporary()
-    return folder.path
+    return folder

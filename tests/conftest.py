@@ -4,9 +4,9 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from areascore.runtime.session import get_session
+from areascore.runtime.session import get_session, session_settings
 from tests.datasets import write_awkward_tables
-from tests.support import LARGE_DATA_PLANS, session_settings
+from tests.support import LARGE_DATA_PLANS
 
 
 @pytest.fixture(scope="session")

@@ -19,7 +19,8 @@ from areascore.operators.nearest import nearest_targets
 from areascore.operators.quantiles import Quantile, grouped_quantiles, split_by_group_size
 from areascore.operators.skyline import skyline
 from areascore.runtime.limits import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
-from tests.support import assert_rows, local_frame, physical_plan, session_settings
+from areascore.runtime.session import session_settings
+from tests.support import assert_rows, local_frame, physical_plan
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

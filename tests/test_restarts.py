@@ -12,6 +12,7 @@ from areascore import Settings
 from areascore.jobs import all_jobs
 from areascore.plans import incremental
 from areascore.runtime.limits import MAX_GROUP_ROWS
+from areascore.runtime.session import session_settings
 from areascore.sources import tables
 from areascore.sources.inputs import InputError, read_input
 from areascore.sources.warehouse import Warehouse
@@ -19,7 +20,7 @@ from areascore.streaming.jobs import stream_sale_dedup, stream_sale_revisions
 from areascore.streaming.tables import PRICE_HISTORY, PRICE_QUOTES
 from areascore.streaming.updates import price_versions
 from tests.datasets import sale, write_rows
-from tests.support import assert_matches_sql, assert_rows, local_frame, session_settings
+from tests.support import assert_matches_sql, assert_rows, local_frame
 
 
 @contextmanager
