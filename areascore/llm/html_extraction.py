@@ -37,8 +37,8 @@ CONTAINERS = frozenset("article center div form main section table tbody td tr".
 ARTICLE_TAGS = frozenset({"article", "main"})
 LISTS = frozenset({"div", "ol", "section", "ul"})
 
-# On how many different pages a text must stand in the same place to count as template.
-TEMPLATE_SUPPORT = 4
+# A text is template if it stands in the same place on several pages, and on this share of all.
+TEMPLATE_SHARE = 0.3
 # The share of linked characters from which a list or box is taken for a menu.
 MENU_LINK_SHARE = 0.7
 # The share of an element's weight that makes one child the whole of it.
@@ -108,6 +108,7 @@ class _WrapperReader:
         self._contents: dict[Term, _Contents] = {}
         self._weights: dict[Term, float] = {}
         self._repeated: set[Term] = set()
+        self._support = max(2, TEMPLATE_SHARE * len(wrapper.nodes))
         self._page_chars = self._survey(wrapper, in_repeat=False).chars / len(wrapper.nodes)
         self._weigh(wrapper, in_article=False)
 
@@ -118,7 +119,7 @@ class _WrapperReader:
             region = inner
         # Copies of one article under different addresses make the article itself look constant.
         contents = self._contents_of(region)
-        is_copied = 2 * contents.template_chars > contents.chars
+        is_copied = 2 * contents.template_chars >= contents.chars
         texts = self._texts(region)
         return [t.text for t in texts if is_copied or not self._contents_of(t).template_chars]
 
@@ -128,7 +129,7 @@ class _WrapperReader:
         if tag == TEXT:
             chars = sum(len(node.text) for node in term.nodes)
             link_chars = sum(node.link_chars for node in term.nodes)
-            is_template = not (in_repeat or term.is_slot) and len(term.nodes) >= TEMPLATE_SUPPORT
+            is_template = not (in_repeat or term.is_slot) and len(term.nodes) >= self._support
             own = _Contents(chars, link_chars, chars * is_template)
         else:
             own = _Contents(titles=tag == "h1", articles=tag in ARTICLE_TAGS)

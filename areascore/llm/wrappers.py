@@ -21,6 +21,8 @@ from areascore.llm.html_tokens import TEXT, Node
 # The longest run of siblings that can repeat as a unit, and how far agreement is looked for.
 MAX_SQUARE = 4
 MAX_LOOKAHEAD = 64
+# Elements that form a list with their neighbours even if they have no class.
+LIST_ITEMS = frozenset({"article", "li", "p"})
 
 
 @dataclass(slots=True, eq=False)
@@ -80,6 +82,7 @@ def infer_wrapper(pages: Sequence[Node]) -> Term:
         term.groups = [Group([Term([child])]) for child in term.nodes[0].children]
         for node in term.nodes[1:]:
             term.groups = _align(term.groups, node.children)
+        term.groups = _fold_lists(term.groups)
         waiting.extend(inner for _, inner in terms_inside(term) if inner.nodes[0].tag != TEXT)
     return root
 
@@ -138,20 +141,29 @@ def _fold(done: list[Group], ahead: list[Group], size: int) -> Group:
     """Take the last ``size`` groups and their repeats on both sides, as one repeated group."""
     square = [done.pop() for _ in range(size)][::-1]
     terms = [group.terms[0] for group in square]
-    optional = all(group.optional for group in square)
     for stack, order in ((done, terms[::-1]), (ahead, terms)):
         while _are_alike(_latest(order), _latest(_plain_terms(stack, size))):
             for term in order:
-                optional &= stack[-1].optional
                 term.nodes += stack.pop().terms[0].nodes
-    return Group(terms, optional, repeated=True)
+    return Group(terms, square[0].optional, repeated=True)
+
+
+def _fold_lists(wrapper: list[Group]) -> list[Group]:
+    """Fold the runs of list items that no mismatch revealed, being equally long on all pages."""
+    done, ahead = [], wrapper[::-1]
+    while ahead:
+        done.append(ahead.pop())
+        tag, names = done[-1].terms[0].nodes[0].token
+        if (names or tag in LIST_ITEMS) and _square_size(done, _latest(_plain_terms(ahead, 1))):
+            done.append(_fold(done, ahead, 1))
+    return done
 
 
 def _plain_terms(stack: list[Group], most: int) -> list[Term]:
-    """Terms from the top of a stack, while they do not repeat and are all optional or all not."""
+    """Terms from the top of a stack that can form a square: one optional, or several that are not."""
     terms = []
     for group in stack[: -most - 1 : -1]:
-        if group.repeated or group.optional != stack[-1].optional:
+        if group.repeated or (terms and (group.optional or stack[-1].optional)):
             break
         terms.append(group.terms[0])
     return terms
@@ -162,9 +174,14 @@ def _latest(terms: Sequence[Term]) -> list[Node]:
 
 
 def _are_alike(first: Sequence[Node], second: Sequence[Node]) -> bool:
-    """Whether two runs can be occurrences of one group: equal tokens, and equal openings inside."""
-    return len(first) == len(second) and all(
-        one.token == other.token
-        and not (one.children and other.children and one.children[0].tag != other.children[0].tag)
-        for one, other in zip(first, second)
-    )
+    """Whether two runs can be occurrences of one group."""
+    return len(first) == len(second) and all(map(_open_alike, first, second))
+
+
+def _open_alike(one: Node, other: Node) -> bool:
+    """Whether two elements begin with the same start tags, as far as both go."""
+    while one.token == other.token:
+        if not (one.children and other.children):
+            return True
+        one, other = one.children[0], other.children[0]
+    return False
