@@ -28,11 +28,11 @@ class Scratch:
     @contextmanager
     def collecting(self) -> Iterator["Scratch"]:
         """Take charge of every table that :func:`materialize` makes inside the block."""
-        token = _COLLECTOR.set(self._tables)
+        token = _COLLECTORS.set((*_COLLECTORS.get(), self._tables))
         try:
             yield self
         finally:
-            _COLLECTOR.reset(token)
+            _COLLECTORS.reset(token)
 
     def free(self) -> None:
         """Delete the tables. DataFrames that read them must not be used again."""
@@ -41,7 +41,22 @@ class Scratch:
             folder.remove(name)
 
 
-_COLLECTOR: ContextVar[list[tuple[Folder, str]] | None] = ContextVar("scratch", default=None)
+class Passes:
+    """The passes of a loop, each of which reads only what the one before it stored."""
+
+    def __init__(self) -> None:
+        self._previous = Scratch()
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Run one pass, and then free the tables of the one before."""
+        with Scratch().collecting() as current:
+            yield
+        self._previous.free()
+        self._previous = current
+
+
+_COLLECTORS: ContextVar[tuple[list[tuple[Folder, str]], ...]] = ContextVar("scratch", default=())
 
 
 @contextmanager
@@ -69,7 +84,7 @@ def materialize(df: DataFrame, *, partition_by: str | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     folder, name = _scratch_folder(spark), f"rows-{uuid4().hex}"
-    if (collected := _COLLECTOR.get()) is not None:
+    for collected in _COLLECTORS.get():
         collected.append((folder, name))
     with session_settings(spark, FREE_SHUFFLE_FILES):
         df.write.parquet(f"{folder.path}/{name}", partitionBy=partition_by)
