@@ -46,7 +46,7 @@ def busiest_names(valid: DataFrame, suburbs: DataFrame, k: int, min_sales: int)
     """
     sales = reusable(valid.select("name_key", "contract_date", "price"))
     activity = sales.groupBy("name_key").agg(
-        F.count("*").alias("n_records"), F.max("contract_date").alias("latest_sale")
+        F.count("*").alias("n_records"), F.max("contract_date").cast("date").alias("latest_sale")
     )
     active = (
         lookup_join(activity, name_index(suburbs, "suburb_name"), ["name_key"])

@@ -15,6 +15,7 @@ MAD_TO_DEVIATION = 1.4826
 # A group needs this many sales, and this much spread in log price, to have a norm.
 MIN_GROUP_SALES = 10
 MIN_SPREAD = 1e-9
+OUTLIER_THRESHOLD = 3.5
 LATE_AFTER_DAYS = 90
 
 
@@ -53,30 +54,34 @@ def shared_dealings(valid_sales: DataFrame) -> DataFrame:
 
 
 def price_outliers(valid_sales: DataFrame, suburbs: DataFrame, threshold: float) -> DataFrame:
-    """The sales whose log price is over ``threshold`` robust deviations from the local norm.
+    """The sales whose log price is over ``threshold`` robust deviations from the local norm."""
+    rows = materialize(valid_sales.select("name_key", "contract_date", "price"))
+    outliers = with_price_norms(rows, "name_key").filter(F.abs("robust_z") > threshold)
+    return for_each_suburb(outliers, suburbs)
+
 
-    The norm of a suburb and year is a median and the spread a median distance from it, so the
-    outliers being sought cannot mask themselves.
+def with_price_norms(sales: DataFrame, place: str) -> DataFrame:
+    """Add ``typical_price``, ``n_group`` and ``robust_z``; null where there is no norm.
+
+    The norm of a ``place`` and year is a median and the spread a median distance from it, so the
+    outliers being sought cannot mask themselves. The sales are read several times.
     """
-    group = ["name_key", "year"]
-    rows = materialize(valid_sales.select("name_key", "contract_date", "price"))
-    rows = rows.withColumns({"year": F.year("contract_date"), "log_price": F.log("price")})
+    group = [place, "year"]
+    rows = sales.withColumns({"year": F.year("contract_date"), "log_price": F.log("price")})
     n_group = F.count("*").alias("n_group")
     centres = grouped_quantiles(rows, group, {"centre": Quantile("log_price")}, n_group)
-    centres = centres.filter(F.col("n_group") >= MIN_GROUP_SALES)
+    centres = materialize(centres.filter(F.col("n_group") >= MIN_GROUP_SALES))
 
     offset = F.col("log_price") - F.col("centre")
     distances = lookup_join(rows, centres, group).withColumn("distance", F.abs(offset))
     carried = [F.max(name).alias(name) for name in ("centre", "n_group")]
     norms = grouped_quantiles(distances, group, {"spread": Quantile("distance")}, *carried)
-    outliers = (
-        lookup_join(rows, norms.filter(F.col("spread") >= MIN_SPREAD), group)
-        .withColumn("robust_z", offset / (MAD_TO_DEVIATION * F.col("spread")))
-        .filter(F.abs("robust_z") > threshold)
-        .withColumn("typical_price", F.exp("centre"))
-        .select("name_key", "contract_date", "price", "typical_price", "n_group", "robust_z")
+    return lookup_join(rows, norms.filter(F.col("spread") >= MIN_SPREAD), group, "left").select(
+        *sales.columns,
+        F.exp("centre").alias("typical_price"),
+        "n_group",
+        (offset / (MAD_TO_DEVIATION * F.col("spread"))).alias("robust_z"),
     )
-    return for_each_suburb(outliers, suburbs)
 
 
 def publication_lags(valid_sales: DataFrame) -> DataFrame:

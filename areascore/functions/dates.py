@@ -37,6 +37,11 @@ def within(day: Column, *periods: Period) -> Column:
     return reduce(or_, tests)
 
 
+def in_years_of(year: Column, *periods: Period) -> Column:
+    """Whether any of the periods has a day in the calendar ``year``."""
+    return reduce(or_, (year.between(start.year, (end or date.max).year) for start, end in periods))
+
+
 def month_start(moment: Column) -> Column:
     """The first day of the month, as a date."""
     return F.trunc(moment.cast("date"), "month")

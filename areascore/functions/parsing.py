@@ -10,13 +10,22 @@ DECIMAL_NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 WHOLE_NUMBER = r"\A[+-]?\d++\z"
 ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 CLOCK_TIME = r"\A\d?\d:[0-5]\d:[0-5]\d\z"
-BIGINT_LIMIT = 2.0**63
+# From here on a double loses cents, and the slower decimal type takes over.
+EXACT_DOUBLE_LIMIT = 1e12
 
 
 def parse_number(text: Column) -> Column:
     """A double from decimal text within bigint range; sign, exponent and padding are allowed."""
     number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_NUMBER) & (F.abs(number) < BIGINT_LIMIT), number)
+    in_range = (F.abs(number) < EXACT_DOUBLE_LIMIT) | _exactly_rounded(text).isNotNull()
+    return F.when(text.rlike(DECIMAL_NUMBER) & in_range, number)
+
+
+def nearest_whole(text: Column) -> Column:
+    """The bigint nearest to text that :func:`parse_number` accepts; halves go to the even one."""
+    number = text.try_cast("double")
+    is_exact = F.abs(number) < EXACT_DOUBLE_LIMIT
+    return F.when(is_exact, round_to_whole(number)).otherwise(_exactly_rounded(text))
 
 
 def parse_whole_number(text: Column) -> Column:
@@ -46,3 +55,7 @@ def round_to_whole(number: Column) -> Column:
 def nan_to_null(number: Column) -> Column:
     """Make null the only missing value. Spark sorts NaN above every number."""
     return F.when(~F.isnan(number), number)
+
+
+def _exactly_rounded(text: Column) -> Column:
+    return F.bround(text.try_cast("decimal(38,18)")).try_cast("bigint")

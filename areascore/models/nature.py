@@ -22,6 +22,8 @@ HASHED_FEATURES = 2**16
 # Small, because it is added to every hash bucket and would otherwise drown a rare nature.
 SMOOTHING = 1e-3
 LISTED_COLUMNS = ("property_id", "dealing_number", "download_date_time", "nature_of_property")
+FEATURE_COLUMNS = ("primary_purpose", "zoning", "strata_lot_number", "property_house_number")
+INPUT_COLUMNS = LISTED_COLUMNS + FEATURE_COLUMNS
 
 
 def predict_natures(raw: DataFrame, cutoff: date) -> DataFrame:

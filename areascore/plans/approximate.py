@@ -31,7 +31,7 @@ def approx_distinct_properties(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """About how many different properties changed hands, per suburb and year and in total."""
-    study = Study(spark, data_dir, settings)
+    study = Study(spark, data_dir, settings, ["property_id"])
     return estimates.estimated_turnover(study.valid_sales(settings.history), study.suburbs)
 
 

@@ -16,6 +16,7 @@ from areascore.sources.score_csv import export_scores, exported_scores
 from areascore.sources.warehouse import Warehouse
 from areascore.stages.census import owner_shares
 from areascore.stages.pillars import with_lifestyle
+from areascore.stages.sales import STAGING_COLUMNS
 
 # Each output of a build, with a column whose sum shows at a glance whether its content changed.
 CONTROL_COLUMNS = {
@@ -50,7 +51,7 @@ def sales_staging(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store ``stg_vg_sales``: the recent residential sales, cleaned and tied to suburbs by name."""
-    study = Study(spark, data_dir, settings)
+    study = Study(spark, data_dir, settings, STAGING_COLUMNS)
     return _builder(study, output_dir).store_sales(study.suburbs)
 
 
@@ -105,7 +106,7 @@ def price_growth(
 ) -> DataFrame:
     """Store ``stg_sales_agg``: each suburb's median price of the last year and its growth."""
     prices = Study(spark, data_dir, settings).prices
-    return Warehouse(spark, output_dir).replace(tables.STAGED_PRICES, prices)
+    return Warehouse(spark, output_dir, settings).replace(tables.STAGED_PRICES, prices)
 
 
 def star_join(
@@ -141,10 +142,11 @@ def fact_metrics(
     *,
     settings: Settings = DEFAULT_SETTINGS,
     output_dir: str | None = None,
+    single_file: bool = False,
 ) -> DataFrame:
     """Store and export ``fact_suburb_metrics``: every priced suburb with its four 0-100 scores."""
     study = Study(spark, data_dir, settings)
-    return _builder(study, output_dir).store_fact(study.star)
+    return _builder(study, output_dir, single_file).store_fact(study.star)
 
 
 def score_csv_handoff(
@@ -156,7 +158,7 @@ def score_csv_handoff(
     single_file: bool = False,
 ) -> DataFrame:
     """Export the fact rows as CSV, and return them as a dashboard would read them back."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, settings)
     export_scores(warehouse, Study(spark, data_dir, settings).fact, single_file=single_file)
     return exported_scores(warehouse)
 
@@ -168,6 +170,7 @@ def full_rebuild(
     settings: Settings = DEFAULT_SETTINGS,
     output_dir: str | None = None,
     stages: Sequence[str] = STAGES,
+    single_file: bool = False,
 ) -> DataFrame:
     """Build all eight tables and the export, and return control totals of what is now stored.
 
@@ -175,14 +178,16 @@ def full_rebuild(
     the remaining ``stages``.
     """
     stages = in_running_order(stages)
-    check_inputs(spark, data_dir, [table for stage in stages for table in STAGE_INPUTS[stage]])
-    builder = _builder(Study(spark, data_dir, settings), output_dir)
-    builder.run(stages)
-    return _control_totals(builder.warehouse)
+    needed = [table for stage in stages for table in STAGE_INPUTS[stage]]
+    inputs = check_inputs(spark, data_dir, needed, STAGING_COLUMNS)
+    warehouse = Warehouse(spark, output_dir, settings)
+    Builder(inputs.__getitem__, warehouse, settings, single_file).run(stages)
+    return _control_totals(warehouse)
 
 
-def _builder(study: Study, output_dir: str | None) -> Builder:
-    return Builder(study.read, Warehouse(study.spark, output_dir), study.settings)
+def _builder(study: Study, output_dir: str | None, single_file: bool = False) -> Builder:
+    warehouse = Warehouse(study.spark, output_dir, study.settings)
+    return Builder(study.read, warehouse, study.settings, single_file)
 
 
 def _lifestyle_inputs(study: Study) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from areascore.config import Settings
 from areascore.functions.dates import within
+from areascore.plans.stored import stored_sales
 from areascore.runtime.reporting import report
 from areascore.sources import tables
 from areascore.sources.score_csv import export_scores
@@ -17,8 +18,8 @@ from areascore.stages.suburbs import scope_counts, suburbs_in_scope
 
 # The stages in running order, with the input tables that each one reads.
 STAGE_INPUTS = {
-    "suburbs": (tables.SUBURB_BOUNDARIES.without("rings"),),
-    "sales": (tables.PROPERTY_SALES.only(*sales.STAGING_INPUT_COLUMNS),),
+    "suburbs": (tables.SUBURB_BOUNDARIES,),
+    "sales": (tables.PROPERTY_SALES,),
     "census": (tables.CENSUS_PERSONS, tables.CENSUS_MEDIANS),
     "crime": (tables.CRIME_COUNTS,),
     "commute": (),
@@ -36,15 +37,20 @@ class Builder:
     """
 
     def __init__(
-        self, read: Callable[[Table], DataFrame], warehouse: Warehouse, settings: Settings
+        self,
+        read: Callable[[Table], DataFrame],
+        warehouse: Warehouse,
+        settings: Settings,
+        single_file: bool = False,
     ) -> None:
         self.read = read
         self.warehouse = warehouse
         self.settings = settings
+        self.single_file = single_file
 
     def run(self, stages: Sequence[str] = STAGES) -> None:
         """Run the named stages in order. They share nothing but stored tables, so any can rerun."""
-        stored = self.warehouse.read
+        stored, windows = self.warehouse.read, self.settings.price_windows
 
         def suburbs() -> DataFrame:
             return stored(tables.DIM_SUBURB)
@@ -55,7 +61,7 @@ class Builder:
             "census": lambda: self.store_census(suburbs()),
             "crime": lambda: self.store_crime(suburbs(), stored(tables.STAGED_POPULATION)),
             "commute": lambda: self.store_commute(suburbs()),
-            "prices": lambda: self.store_prices(stored(tables.STAGED_SALES)),
+            "prices": lambda: self.store_prices(stored_sales(self.warehouse, *windows)),
             "fact": lambda: self.store_fact(self._stored_star()),
         }
         for stage in in_running_order(stages):
@@ -69,7 +75,7 @@ class Builder:
         stored = self.warehouse.replace(tables.DIM_SUBURB, suburbs)
         counts = scope_counts(boundaries, self.settings).first().asDict()
         preview = [row.asDict() for row in stored.orderBy(*by_name).take(PREVIEW_ROWS)]
-        report(tables.DIM_SUBURB.name, **counts, n_stored=stored.count(), preview=preview)
+        report(tables.DIM_SUBURB.name, **counts, n_stored=counts["n_in_scope"], preview=preview)
         return stored
 
     def store_sales(self, suburbs: DataFrame) -> DataFrame:
@@ -108,16 +114,15 @@ class Builder:
         commutes = commute.with_commute(suburbs, self.settings)
         return self.warehouse.replace(tables.STAGED_COMMUTE, commutes)
 
-    def store_prices(self, staged_sales: DataFrame) -> DataFrame:
-        counted = staged_sales.filter(prices.in_either_window(self.settings))
-        figures = prices.price_figures(counted, self.settings)
+    def store_prices(self, window_sales: DataFrame) -> DataFrame:
+        figures = prices.price_figures(window_sales, self.settings)
         return self.warehouse.replace(tables.STAGED_PRICES, figures)
 
     def store_fact(self, star: DataFrame) -> DataFrame:
         """Score the star join, store it and export it."""
         signals = pillars.with_raw_pillars(star, self.settings)
         stored = self.warehouse.replace(tables.FACT, pillars.fact_rows(signals, self.settings))
-        export = export_scores(self.warehouse, stored)
+        export = export_scores(self.warehouse, stored, single_file=self.single_file)
         n_unpriced = signals.filter(~pillars.is_priced()).count()
         report(tables.FACT.name, n_dropped_unpriced=n_unpriced, export=export)
         return stored

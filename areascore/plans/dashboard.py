@@ -1,7 +1,8 @@
 """Jobs that answer a buyer: rankings, shortlists, headline figures and the map.
 
 Given an ``output_dir``, each is answered from the export there, so new preferences need no rebuild.
-The inputs and ``settings`` are then used only if there is no export yet.
+The inputs are then used only if there is no export yet, and ``settings`` that are given must be
+those of the export.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,8 +12,10 @@ from areascore.config import DEFAULT_BUYER, DEFAULT_SETTINGS, PILLARS, Buyer, Se
 from areascore.functions.labels import decimal_label, dollar_label, minutes_label, percent_label
 from areascore.functions.measures import comparable
 from areascore.operators.ranking import top_rows
+from areascore.plans.stored import StoredBuild
 from areascore.plans.study import Study
-from areascore.sources.score_csv import export_scores, exported_scores
+from areascore.runtime.scratch import reusable
+from areascore.sources.score_csv import export_scores
 from areascore.sources.tables import SCORES_CSV
 from areascore.sources.warehouse import Warehouse
 from areascore.stages import scoring
@@ -193,8 +196,8 @@ def _fact(study: Study, output_dir: str | None) -> DataFrame:
 
 
 def _published(study: Study, output_dir: str | None) -> DataFrame:
-    """The exported fact rows, built and exported first if need be."""
-    warehouse = Warehouse(study.spark, output_dir)
+    """The exported fact rows, built and exported first if need be. A large export is parsed once."""
+    warehouse = Warehouse(study.spark, output_dir, study.settings)
     if not warehouse.exists(SCORES_CSV):
         export_scores(warehouse, study.fact)
-    return exported_scores(warehouse)
+    return reusable(StoredBuild(study.spark, warehouse.root, study.settings).read(SCORES_CSV))

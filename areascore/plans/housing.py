@@ -10,13 +10,14 @@ from areascore.config import DEFAULT_SETTINGS, Settings
 from areascore.functions.dates import Period
 from areascore.plans.study import Study
 from areascore.sources.tables import MESH_BLOCKS
+from areascore.stages.sales import AREA_COLUMNS, DWELLING_COLUMNS
 
 
 def dwelling_type_affordability(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Prices and affordability of houses and units apart, so that units stop flattering suburbs."""
-    study = Study(spark, data_dir, settings)
+    study = Study(spark, data_dir, settings, DWELLING_COLUMNS)
     sales = study.valid_sales(*settings.price_windows)
     return market.affordability_by_type(sales, study.suburbs, settings)
 
@@ -58,7 +59,7 @@ def price_per_sqm(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Quartiles of the last year's price per square metre, for each suburb's houses and units."""
-    study = Study(spark, data_dir, settings)
+    study = Study(spark, data_dir, settings, DWELLING_COLUMNS + AREA_COLUMNS)
     return market.square_metre_rates(study.valid_sales(settings.current_window), study.suburbs)
 
 
@@ -71,7 +72,7 @@ def comparable_sales(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Each recent sale's premium over the latest earlier sales of its kind in its suburb."""
-    study = Study(spark, data_dir, settings)
+    study = Study(spark, data_dir, settings, ["property_id", *DWELLING_COLUMNS])
     oldest = max(settings.current_window.start - timedelta(max_age_days), settings.history.start)
     sales = study.valid_sales(Period(oldest))
     return market.with_comparables(sales, study.suburbs, settings, k, max_age_days)
@@ -82,7 +83,8 @@ def repeat_sale_pairs(
 ) -> DataFrame:
     """Successive sales of the same property, with the days held and the annual return."""
     until_today = Period(settings.history.start, settings.as_of)
-    return repeat_sales.successive_sales(Study(spark, data_dir, settings).valid_sales(until_today))
+    study = Study(spark, data_dir, settings, ["property_id"])
+    return repeat_sales.successive_sales(study.valid_sales(until_today))
 
 
 def repeat_sales_index(

@@ -14,15 +14,13 @@ from areascore.config import (
     Settings,
     Weights,
 )
-from areascore.functions.dates import midnight, years_before
+from areascore.functions.dates import years_before
 from areascore.functions.measures import comparable
 from areascore.models.bootstrap import rank_intervals
 from areascore.operators.skyline import skyline
-from areascore.plans.study import Study
-from areascore.sources.tables import BUYER_PROFILES, PROPERTY_SALES
+from areascore.plans.study import BackdatedStudy, Study
+from areascore.sources.tables import BUYER_PROFILES
 from areascore.stages.pillars import SCORE_COLUMNS
-from areascore.stages.prices import price_figures_by_name
-from areascore.stages.sales import valid_sales
 from areascore.stages.scoring import is_eligible, rank_suburbs
 
 
@@ -91,9 +89,7 @@ def rank_movers(
     """Which suburbs rose, fell, entered or left since a ranking of the sales known a year ago."""
     study = Study(spark, data_dir, settings)
     then = replace(settings, as_of=years_before(settings.as_of, 1))
-    known = study.read(PROPERTY_SALES).filter(F.col("download_date_time") < midnight(then.as_of))
-    valid_then = valid_sales(known, then, *then.price_windows)
-    prices_then = price_figures_by_name(valid_then, study.suburbs, then)
+    prices_then = BackdatedStudy(spark, data_dir, then).prices
     return scenarios.rank_changes(study.places, study.prices, prices_then, settings, buyer.weights)
 
 

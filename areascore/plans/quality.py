@@ -7,10 +7,16 @@ from areascore.analysis import names, sale_audits
 from areascore.config import DEFAULT_SETTINGS, Settings
 from areascore.plans.study import Study
 from areascore.runtime.reporting import report
-from areascore.sources.tables import CRIME_COUNTS, PROPERTY_SALES, SUBURB_BOUNDARIES, Table
+from areascore.sources.tables import (
+    CRIME_COUNTS,
+    PROPERTY_SALES,
+    SUBURB_BOUNDARIES,
+    VALIDATED_COLUMNS,
+    Table,
+)
 from areascore.sources.warehouse import Warehouse
 from areascore.stages.crime import offences_per_spelling
-from areascore.stages.sales import VALIDATED_COLUMNS, dropped_sales
+from areascore.stages.sales import DELIVERY_COLUMNS, SALE_KEY, dropped_sales
 
 _TRACED = PROPERTY_SALES.only(
     "property_id", "dealing_number", "download_date_time", *VALIDATED_COLUMNS
@@ -26,7 +32,7 @@ def sales_quarantine(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store every raw sale that staging drops, with the reason, so that losses can be audited."""
-    study = Study(spark, data_dir, settings)
+    study = Study(spark, data_dir, settings, _TRACED.columns)
     dropped = dropped_sales(study.read(PROPERTY_SALES), study.suburbs, settings)
     stored = Warehouse(spark, output_dir).replace(QUARANTINE, dropped)
     report(QUARANTINE.name, **dict(stored.groupBy("reason").agg(F.count("*")).collect()))
@@ -62,14 +68,14 @@ def multi_property_dealings(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The dealings that show one total price on several properties, and so inflate medians."""
-    return sale_audits.shared_dealings(Study(spark, data_dir, settings).valid_sales())
+    return sale_audits.shared_dealings(Study(spark, data_dir, settings, SALE_KEY).valid_sales())
 
 
 def sale_price_outliers(
     spark: SparkSession,
     data_dir: str,
     *,
-    threshold: float = 3.5,
+    threshold: float = sale_audits.OUTLIER_THRESHOLD,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The staged sales priced far from their suburb's norm, such as typing errors."""
@@ -81,4 +87,5 @@ def reporting_lag(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """How long sales take to be published, which tells how incomplete recent months still are."""
-    return sale_audits.publication_lags(Study(spark, data_dir, settings).valid_sales())
+    study = Study(spark, data_dir, settings, DELIVERY_COLUMNS)
+    return sale_audits.publication_lags(study.valid_sales())

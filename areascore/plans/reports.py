@@ -1,4 +1,7 @@
-"""Short reports for checking a build by eye: counts, extremes and spot checks."""
+"""Short reports for checking a build by eye: counts, extremes and spot checks.
+
+Given an ``output_dir``, a report describes the build that is stored there and reads no input.
+"""
 
 from collections.abc import Sequence
 
@@ -12,6 +15,7 @@ from areascore.functions.measures import comparable
 from areascore.operators.joins import left_join_all
 from areascore.operators.quantiles import Quantile, grouped_quantiles
 from areascore.operators.ranking import extremes, numbered_rows, top_rows
+from areascore.plans.stored import StoredBuild
 from areascore.plans.study import Study
 from areascore.sources.tables import PROPERTY_SALES, SUBURB_BOUNDARIES
 from areascore.stages.sales import load_counts
@@ -43,10 +47,17 @@ def busiest_suburbs(
     k: int = 10,
     min_sales: int = 5,
     settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The suburb names with most sales in the last year, with median price and latest sale."""
-    study = Study(spark, data_dir, settings)
-    return busiest_names(study.valid_sales(settings.current_window), study.suburbs, k, min_sales)
+    study = _results(spark, data_dir, settings, output_dir)
+    if not output_dir:
+        return busiest_names(study.valid_sales(settings.current_window), study.suburbs, k, min_sales)
+    # Stored sales are tied to their suburbs already, so the exact name serves as their key.
+    name = F.col("suburb_name")
+    sales = study.staged_sales(settings.current_window).withColumn("name_key", name)
+    names = study.suburbs.dropDuplicates(["suburb_name"]).withColumn("suburb_name_norm", name)
+    return busiest_names(sales, names, k, min_sales)
 
 
 def top_income_suburbs(
@@ -56,9 +67,10 @@ def top_income_suburbs(
     k: int = 5,
     residents_above: int = 1000,
     settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The sizeable suburbs with the highest median household income; unknown incomes come last."""
-    study = Study(spark, data_dir, settings)
+    study = _results(spark, data_dir, settings, output_dir)
     figures = left_join_all(study.suburbs, [study.population, study.household_medians], "suburb_id")
     sizeable = figures.filter(F.col("total_pop") > residents_above).select(
         "suburb_id",
@@ -72,10 +84,14 @@ def top_income_suburbs(
 
 
 def crime_match_coverage(
-    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """How many suburbs matched the crime data, how many got a rate and how many did not."""
-    return Study(spark, data_dir, settings).crime_rates.agg(
+    return _results(spark, data_dir, settings, output_dir).crime_rates.agg(
         F.count("*").alias("n_rows"),
         F.count("offences_12mo").alias("n_matched"),
         F.count("crime_per_1000").alias("n_rated"),
@@ -90,11 +106,12 @@ def crime_extremes(
     k: int = 5,
     min_residents: int = 1000,
     settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The lowest and the highest crime rates among sizeable suburbs."""
     rate = F.col("crime_per_1000")
     rated = (
-        Study(spark, data_dir, settings)
+        _results(spark, data_dir, settings, output_dir)
         .crime_rates.filter(rate.isNotNull() & (F.col("total_pop") >= min_residents))
         .select("suburb_id", "suburb_name", "total_pop", "offences_12mo", rate)
     )
@@ -103,12 +120,16 @@ def crime_extremes(
 
 
 def commute_summary(
-    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The shortest, median and longest commute, in minutes."""
     minutes = "commute_minutes_cbd"
     summary = grouped_quantiles(
-        Study(spark, data_dir, settings).commutes,
+        _results(spark, data_dir, settings, output_dir).commutes,
         [],
         {"median": Quantile(minutes)},
         F.min(minutes).alias("min"),
@@ -119,10 +140,15 @@ def commute_summary(
 
 
 def commute_extremes(
-    spark: SparkSession, data_dir: str, *, k: int = 5, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 5,
+    settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The suburbs closest to the anchor and those farthest from it."""
-    commutes = Study(spark, data_dir, settings).commutes
+    commutes = _results(spark, data_dir, settings, output_dir).commutes
     distance = comparable(F.col("distance_km"))
     both_ends = extremes(commutes, distance, BY_NAME, k, ("closest", "farthest"))
     return both_ends.select("side", "position", *_commute_columns())
@@ -134,20 +160,27 @@ def commute_lookup(
     *,
     names: Sequence[str] = SPOT_CHECK_NAMES,
     settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Distance and commute of the suburbs with exactly these names, nearest first."""
-    named = Study(spark, data_dir, settings).commutes.filter(F.col("suburb_name").isin(*names))
+    commutes = _results(spark, data_dir, settings, output_dir).commutes
+    named = commutes.filter(F.col("suburb_name").isin(*names))
     ordered = numbered_rows(named, [comparable(F.col("distance_km")), *BY_NAME])
     return ordered.select(F.col("position").cast("int"), *_commute_columns())
 
 
 def suburb_name_search(
-    spark: SparkSession, data_dir: str, *, text: str = "bay", settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    text: str = "bay",
+    settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The suburbs whose name contains ``text`` in any case, with rounded location and size."""
     matches = F.col("suburb_name_norm").contains(F.lower(F.lit(text)))
     return (
-        Study(spark, data_dir, settings)
+        _results(spark, data_dir, settings, output_dir)
         .suburbs.filter(matches)
         .select(
             "suburb_id",
@@ -160,10 +193,14 @@ def suburb_name_search(
 
 
 def column_coverage(
-    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The number of non-null values in each fact column, best covered first."""
-    return filled_counts(Study(spark, data_dir, settings).fact)
+    return filled_counts(_results(spark, data_dir, settings, output_dir).fact)
 
 
 def pillar_statistics(
@@ -173,6 +210,14 @@ def pillar_statistics(
     return describe_pillars(Study(spark, data_dir, settings).raw_pillars, settings)
 
 
+def _results(
+    spark: SparkSession, data_dir: str, settings: Settings, output_dir: str | None
+) -> Study | StoredBuild:
+    if output_dir:
+        return StoredBuild(spark, output_dir, settings)
+    return Study(spark, data_dir, settings)
+
+
 def _commute_columns() -> list[Column | str]:
     km, minutes = F.round("distance_km", 2), F.round("commute_minutes_cbd", 1)
     return ["suburb_id", "suburb_name", km.alias("km"), minutes.alias("minutes")]

@@ -48,7 +48,7 @@ def crime_rates_current_population(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Crime rates by current resident estimates, beside those by the older census count."""
-    study = Study(spark, data_dir, settings)
+    study = Study(spark, data_dir, settings, [estimate_column])
     blocks, estimates = study.read(MESH_BLOCKS), study.read(REGIONAL_POPULATION)
     residents = offences.current_population(blocks, estimates, estimate_column)
     rate = suppressed_rate(F.col("offences_12mo"), F.col("current_pop"), settings.crime_min_pop)

@@ -1,11 +1,13 @@
 """The shared intermediate results from which every job starts."""
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from areascore.config import DEFAULT_SETTINGS, Settings
-from areascore.functions.dates import Period
+from areascore.functions.dates import Period, midnight
 from areascore.operators.joins import left_join_all
 from areascore.sources import tables
 from areascore.sources.inputs import read_input
@@ -17,18 +19,27 @@ from areascore.stages.suburbs import suburbs_in_scope
 class Study:
     """One folder of inputs under one set of rules. Each result is worked out when first used.
 
-    Nothing is published from here, and a job reads only the inputs that it needs.
+    Nothing is published from here, and a job reads only the inputs that it uses. ``needs`` names
+    the optional input columns among those.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        settings: Settings = DEFAULT_SETTINGS,
+        needs: Collection[str] = (),
     ) -> None:
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
+        self._needs = needs
+        self._scans: dict[Table, DataFrame] = {}
 
     def read(self, table: Table) -> DataFrame:
-        return read_input(self.spark, self.data_dir, table)
+        if table not in self._scans:
+            self._scans[table] = read_input(self.spark, self.data_dir, table, self._needs)
+        return self._scans[table]
 
     def valid_sales(self, *periods: Period) -> DataFrame:
         """Residential, priced and dated records of any place; by default, of all time."""
@@ -37,7 +48,7 @@ class Study:
     def staged_sales(self, *periods: Period) -> DataFrame:
         """The valid sales of the suburbs in scope; by default, all of the kept history."""
         valid = self.valid_sales(*(periods or [self.settings.history]))
-        return sales.stage_sales(valid, self.suburbs)
+        return sales.with_suburbs(valid, self.suburbs)
 
     @cached_property
     def suburbs(self) -> DataFrame:
@@ -96,3 +107,14 @@ class Study:
     def fact(self) -> DataFrame:
         """The priced suburbs with their four scores. It is cheap to scan repeatedly."""
         return pillars.fact_rows(self.raw_pillars, self.settings)
+
+
+class BackdatedStudy(Study):
+    """A study that sees only the sale records delivered before its as-of date."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings) -> None:
+        super().__init__(spark, data_dir, settings, sales.DELIVERY_COLUMNS)
+
+    def valid_sales(self, *periods: Period) -> DataFrame:
+        was_known = F.col("download_date_time") < midnight(self.settings.as_of)
+        return super().valid_sales(*periods).filter(was_known)

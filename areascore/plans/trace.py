@@ -1,6 +1,7 @@
 """Jobs that show the steps inside the build, for tracing a figure back to where it came from."""
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,31 +14,38 @@ from areascore.plans.study import Study
 from areascore.sources.tables import CRIME_COUNTS, PROPERTY_SALES, STAGED_SALES, SUBURB_BOUNDARIES
 from areascore.stages import crime, scoring
 from areascore.stages.pillars import RAW_COLUMNS, SCORE_COLUMNS, is_priced
-from areascore.stages.prices import window_medians
-from areascore.stages.sales import load_counts
+from areascore.stages.prices import in_current_window, in_either_window, window_medians
+from areascore.stages.sales import STAGING_COLUMNS, load_counts, with_staging_columns
 from areascore.stages.suburbs import scope_counts, scope_outcomes
 
-STEP = "struct<step: string, n_in: bigint, n_out: bigint>"
+STEP = "struct<step_no: int, step: string, n_in: bigint, n_out: bigint>"
 
 
 def stage_row_counts(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """How many rows enter and leave each step of the build, without storing anything."""
-    study = Study(spark, data_dir, settings)
+    """How many rows enter and leave each step of the build, in order, without storing anything."""
+    study, numbers = Study(spark, data_dir, settings), count(1)
 
     def steps(counts: DataFrame, **in_and_out: tuple[str, str]) -> DataFrame:
-        rows = [F.struct(F.lit(step), *names).cast(STEP) for step, names in in_and_out.items()]
+        rows = [
+            F.struct(F.lit(next(numbers)), F.lit(step), *map(F.zeroifnull, names)).cast(STEP)
+            for step, names in in_and_out.items()
+        ]
         return counts.select(F.inline(F.array(*rows)))
 
-    def census_counts(figures: DataFrame) -> DataFrame:
-        matched = figures.join(study.suburbs, "suburb_id", "left")
-        return matched.agg(F.count("*").alias("read"), F.count("suburb_name").alias("kept"))
+    def totals(rows: DataFrame, **aggregates: Column) -> DataFrame:
+        named = (value.alias(name) for name, value in aggregates.items())
+        return rows.agg(F.count("*").alias("rows"), *named)
 
-    star_counts = study.star.agg(
-        F.count_distinct("suburb_id").alias("suburbs"),
-        F.count("*").alias("rows"),
-        F.count_if(is_priced()).alias("priced"),
+    def in_scope(figures: DataFrame) -> DataFrame:
+        return totals(figures.join(study.suburbs, "suburb_id", "left"), kept=F.count("suburb_name"))
+
+    n_suburbs = F.count_distinct("suburb_id")
+    per_suburb = study.staged_sales().groupBy("suburb_id").agg(
+        F.count("*").alias("staged"),
+        F.count_if(in_either_window(settings)).alias("counted"),
+        F.bool_or(in_current_window(settings)).alias("priced"),
     )
     parts = [
         steps(
@@ -51,9 +59,35 @@ def stage_row_counts(
             sales_valid=("n_raw", "n_valid"),
             sales_staged=("n_valid", "n_staged"),
         ),
-        steps(census_counts(study.population), population_in_scope=("read", "kept")),
-        steps(census_counts(study.household_medians), medians_in_scope=("read", "kept")),
-        steps(star_counts, star_joined=("suburbs", "rows"), facts_priced=("rows", "priced")),
+        steps(in_scope(study.population), population_in_scope=("rows", "kept")),
+        steps(in_scope(study.household_medians), medians_in_scope=("rows", "kept")),
+        steps(
+            totals(study.crime_records, named=F.count("suburb"), names=F.count_distinct("suburb")),
+            crime_named=("rows", "named"),
+            crime_summed=("named", "names"),
+        ),
+        steps(
+            totals(
+                study.crime_rates,
+                suburbs=n_suburbs,
+                matched=F.count("offences_12mo"),
+                rated=F.count("crime_per_1000"),
+            ),
+            crime_joined=("suburbs", "rows"),
+            crime_matched=("rows", "matched"),
+            crime_rated=("matched", "rated"),
+        ),
+        steps(totals(study.commutes, known=F.count("distance_km")), commutes=("rows", "known")),
+        steps(
+            totals(per_suburb, n=F.sum("staged"), kept=F.sum("counted"), out=F.count_if("priced")),
+            sales_in_windows=("n", "kept"),
+            prices_per_suburb=("kept", "out"),
+        ),
+        steps(
+            totals(study.star, suburbs=n_suburbs, priced=F.count_if(is_priced())),
+            star_joined=("suburbs", "rows"),
+            facts_priced=("rows", "priced"),
+        ),
     ]
     return reduce(DataFrame.union, parts)
 
@@ -69,7 +103,7 @@ def clean_sales(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The valid sales of all years and places, typed and keyed but not yet tied to suburbs."""
-    valid = Study(spark, data_dir, settings).valid_sales()
+    valid = Study(spark, data_dir, settings, ["property_id", "property_post_code"]).valid_sales()
     postcode = clean_postcode(F.col("property_post_code")).alias("postcode")
     return valid.select("property_id", "name_key", postcode, "contract_date", "price")
 
@@ -78,16 +112,16 @@ def current_window_sales(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The staged sales behind each suburb's current median: the last year's and later ones."""
-    sales = Study(spark, data_dir, settings).staged_sales(settings.current_window)
-    return STAGED_SALES.conform(sales)
+    sales = Study(spark, data_dir, settings, STAGING_COLUMNS).staged_sales(settings.current_window)
+    return STAGED_SALES.conform(with_staging_columns(sales))
 
 
 def base_window_sales(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The staged sales against which growth is measured: those of the oldest year kept."""
-    sales = Study(spark, data_dir, settings).staged_sales(settings.base_window)
-    return STAGED_SALES.conform(sales)
+    sales = Study(spark, data_dir, settings, STAGING_COLUMNS).staged_sales(settings.base_window)
+    return STAGED_SALES.conform(with_staging_columns(sales))
 
 
 def window_prices(

@@ -24,11 +24,20 @@ class Folder:
         """The qualified path with special characters escaped, for clients other than Spark."""
         return self._fs.makeQualified(self._root).toUri().toASCIIString()
 
-    def names(self) -> list[str]:
-        """The names directly inside the folder, sorted."""
-        if not self._fs.exists(self._root):
+    def names(self, relative_path: str = ".") -> list[str]:
+        """The names directly inside the folder or one of its subfolders, sorted."""
+        folder = self._hadoop_path(self._root, relative_path)
+        if not self._fs.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(folder))
+
+    def total_bytes(self) -> int:
+        """The size of all files under the folder, as the file system sums it up."""
+        return self._fs.getContentSummary(self._root).getLength()
+
+    def modified_millis(self, relative_path: str = ".") -> int:
+        path = self._hadoop_path(self._root, relative_path)
+        return self._fs.getFileStatus(path).getModificationTime()
 
     def is_file(self) -> bool:
         """Whether the path turns out to be a single file rather than a folder."""
@@ -41,6 +50,14 @@ class Folder:
         """Create an empty file, failing if it exists."""
         self._fs.create(self._hadoop_path(self._root, relative_path), False).close()
 
+    def move(self, source: str, target: str) -> None:
+        """Rename something inside the folder to a path that must not exist yet."""
+        before, after = (self._hadoop_path(self._root, path) for path in (source, target))
+        if self._fs.exists(after):
+            raise FileExistsError(f"{self.path}/{target}")
+        if not (self._fs.mkdirs(after.getParent()) and self._fs.rename(before, after)):
+            raise OSError(f"cannot move {source} to {target} in {self.path}")
+
     def create_temporary(self) -> None:
         """Create the folder, which must be new, to last until the application ends."""
         if self._fs.exists(self._root):

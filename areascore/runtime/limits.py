@@ -25,18 +25,24 @@ SMALL_INPUT_BYTES = Limit("spark.areascore.smallInputBytes", 16 * 2**20)
 MAX_BROADCAST_BYTES = Limit("spark.areascore.maxBroadcastBytes", 64 * 2**20)
 # Rows of one group that a task may hold in memory at once.
 MAX_GROUP_ROWS = Limit("spark.areascore.maxGroupRows", 500_000)
+# Stored bytes of input that one micro-batch of a stream takes in.
+MAX_BATCH_BYTES = Limit("spark.areascore.maxBatchBytes", 32 * 2**30)
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)
 
 
+def stored_bytes(df: DataFrame) -> int:
+    """The size of the files behind ``df``, as Spark has already listed them. This runs no job."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(leaves.apply(place).computeStats().sizeInBytes() for place in range(leaves.size()))
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether the files behind ``df`` are so small that extra jobs would cost more than they save.
 
-    This looks at sizes that Spark has already listed and runs no job. Compressed bytes say little
-    about rows or memory, so it never justifies a broadcast or gathering a group: those are measured.
+    Compressed bytes say little about rows or memory, so this never justifies a broadcast or
+    gathering a group: those are measured.
     """
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (leaves.apply(place).computeStats().sizeInBytes() for place in range(leaves.size()))
-    return sum(sizes) <= SMALL_INPUT_BYTES.get(df.sparkSession)
+    return stored_bytes(df) <= SMALL_INPUT_BYTES.get(df.sparkSession)
 
 
 def spread(df: DataFrame, *keys: Column | str) -> DataFrame:

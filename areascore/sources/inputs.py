@@ -1,6 +1,6 @@
 """Reading the input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,29 +17,43 @@ def input_path(data_dir: str, table: Table) -> str:
     return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Scan an input with its declared schema. The crime table brings its own month columns."""
-    reader = spark.read if table is CRIME_COUNTS else spark.read.schema(table.ddl)
+def read_input(
+    spark: SparkSession, data_dir: str, table: Table, needs: Collection[str] = ()
+) -> DataFrame:
+    """Scan an input with its declared types. The crime table brings its own month columns.
+
+    The result has the table's required columns and those optional ones that the job ``needs``.
+    If the files lack one, it would silently read as null, so that is an :class:`InputError`.
+    """
+    path = input_path(data_dir, table)
     try:
-        return reader.parquet(input_path(data_dir, table))
+        found = spark.read.parquet(path)
     except AnalysisException as error:
         raise InputError(f"cannot read {table.name}: {error.getMessage()}") from error
-
-
-def check_inputs(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> None:
-    """Raise one :class:`InputError` that lists every missing table and column.
-
-    Without this check, a declared column that the files lack would silently read as null.
-    """
-    folder, problems = Folder(spark, data_dir), []
+    wanted = table.without(*(name for name in table.optional if name not in needs))
+    present = {name.lower() for name in found.columns}
+    if missing := [name for name in wanted.columns if name not in present]:
+        raise InputError(f"{table.name} lacks {', '.join(missing)}")
+    if table is not CRIME_COUNTS:
+        return spark.read.schema(wanted.ddl).parquet(path)
+    if len(present) == len(table.columns):
+        raise InputError(f"{table.name} lacks month columns")
+    return found
+
+
+def check_inputs(
+    spark: SparkSession, data_dir: str, tables: Iterable[Table], needs: Collection[str] = ()
+) -> dict[Table, DataFrame]:
+    """Scan several inputs, or raise one :class:`InputError` that lists all that is missing."""
+    folder, scans, problems = Folder(spark, data_dir), {}, []
     for table in tables:
         if not folder.contains(f"{table.name}.parquet"):
             problems.append(f"{table.name} is missing")
             continue
-        found = {name.lower() for name in spark.read.parquet(input_path(data_dir, table)).columns}
-        if missing := [name for name in table.columns if name not in found]:
-            problems.append(f"{table.name} lacks {', '.join(missing)}")
-        elif table is CRIME_COUNTS and len(found) == len(table.columns):
-            problems.append(f"{table.name} lacks month columns")
+        try:
+            scans[table] = read_input(spark, data_dir, table, needs)
+        except InputError as problem:
+            problems.append(str(problem))
     if problems:
         raise InputError(f"cannot use the inputs in {data_dir}: {'; '.join(problems)}")
+    return scans

@@ -2,22 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from areascore.runtime.folders import Folder
 from areascore.sources.inputs import InputError
 from areascore.sources.tables import SCORES_CSV, Table
 from areascore.sources.warehouse import Warehouse
 
 # Standard CSV doubles a quote inside a field, where Spark would put a backslash before it.
 DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
+SINGLE_FILE_NAME = "scores.csv"
 
 
-def write_scores(fact: DataFrame, path: str, *, single_file: bool = False) -> None:
+def write_scores(
+    fact: DataFrame, path: str, *, table: Table = SCORES_CSV, single_file: bool = False
+) -> None:
     """Write the fact rows to a new folder of CSV files, each with a header; null is left empty.
 
-    ``single_file`` is for desktop tools that open one file. It makes one task do the writing.
+    ``single_file`` is for desktop tools: one task then writes one file, named ``scores.csv``.
     """
-    rows = SCORES_CSV.conform(fact)
+    rows = table.conform(fact)
     writer = (rows.repartition(1) if single_file else rows).write
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **DIALECT)
+    if single_file:
+        folder = Folder(fact.sparkSession, path)
+        (written,) = (name for name in folder.names() if name.endswith(".csv"))
+        folder.move(written, SINGLE_FILE_NAME)
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
@@ -38,10 +46,12 @@ def read_scores(spark: SparkSession, path: str) -> DataFrame:
     return SCORES_CSV.conform(rows)
 
 
-def export_scores(warehouse: Warehouse, fact: DataFrame, *, single_file: bool = False) -> str:
-    """Replace the warehouse's export in one step and return the folder that now holds it."""
+def export_scores(
+    warehouse: Warehouse, fact: DataFrame, *, table: Table = SCORES_CSV, single_file: bool = False
+) -> str:
+    """Replace the warehouse's export and return its folder, which is always the same."""
     return warehouse.publish(
-        SCORES_CSV, lambda path: write_scores(fact, path, single_file=single_file)
+        table, lambda path: write_scores(fact, path, table=table, single_file=single_file)
     )
 
 

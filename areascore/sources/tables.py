@@ -1,7 +1,7 @@
 """The declared schema of every table that the jobs read or store."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -17,12 +17,17 @@ class Table:
             earlier ones. Without a key, batches add up.
         merge: In place of a key, a rule of the table's own that reduces the rows of several
             batches to the current ones.
+        partitions: For a stored table, SQL expressions by whose values its files are laid out.
+            They serve to skip files and are no columns of the table.
+        optional: For an input, the columns that only some jobs need.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
+    partitions: Mapping[str, str] = field(default_factory=dict)
+    optional: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -44,7 +49,7 @@ class Table:
 
 # Inputs
 
-PROPERTY_SALES = Table(
+_SALES = Table(
     "property_sales",
     {
         "property_id": "bigint",
@@ -69,6 +74,8 @@ PROPERTY_SALES = Table(
         "property_legal_description": "string",
     },
 )
+VALIDATED_COLUMNS = ("property_locality", "contract_date", "purchase_price", "nature_of_property")
+PROPERTY_SALES = replace(_SALES, optional=tuple(_SALES.without(*VALIDATED_COLUMNS).columns))
 SUBURB_BOUNDARIES = Table(
     "suburb_boundaries",
     {
@@ -82,6 +89,7 @@ SUBURB_BOUNDARIES = Table(
         "lat_max": "double",
         "rings": "array<array<struct<lon:double,lat:double>>>",
     },
+    optional=("rings",),
 )
 CENSUS_PERSONS = Table("census_g01", {"sal_code_2021": "string", "tot_p_p": "bigint"})
 CENSUS_MEDIANS = Table(
@@ -122,7 +130,9 @@ MESH_BLOCKS = Table(
     },
 )
 REGIONAL_POPULATION = Table(
-    "regional_population", {"sa2_code_2021": "bigint", "erp_2024": "bigint", "erp_2025": "bigint"}
+    "regional_population",
+    {"sa2_code_2021": "bigint", "erp_2024": "bigint", "erp_2025": "bigint"},
+    optional=("erp_2024", "erp_2025"),
 )
 TRANSIT_STOPS = Table(
     "transit_stops", {"stop_id": "bigint", "stop_lat": "double", "stop_lon": "double"}
@@ -175,6 +185,7 @@ STAGED_SALES = Table(
         "price": "bigint",
         "purpose": "string",
     },
+    partitions={"contract_year": "year(contract_date)"},
 )
 STAGED_POPULATION = Table("stg_census_g01", {**_SUBURB, "total_pop": "bigint"})
 STAGED_MEDIANS = Table("stg_census_g02", {**_SUBURB, **_MEDIANS})
@@ -222,3 +233,22 @@ FACT = Table(
     },
 )
 SCORES_CSV = Table("scores_csv", FACT.columns)
+STAR_SCHEMA = (
+    DIM_SUBURB,
+    STAGED_SALES,
+    STAGED_POPULATION,
+    STAGED_MEDIANS,
+    STAGED_CRIME,
+    STAGED_COMMUTE,
+    STAGED_PRICES,
+    FACT,
+)
+
+# What the jobs that renew medians batch by batch keep of the sales in the two price windows
+
+HISTORY_BUCKETS = 16
+WINDOW_SALES = Table(
+    "window_sales",
+    STAGED_SALES.only("suburb_id", "contract_date", "price").columns,
+    partitions={"bucket": f"pmod(hash(suburb_id), {HISTORY_BUCKETS})"},
+)

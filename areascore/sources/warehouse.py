@@ -1,22 +1,27 @@
-"""Stored tables that a stopped or repeated job cannot leave half-written or doubled.
+"""Stored tables at fixed paths, which a stopped or repeated job cannot leave half-written.
 
-Every write goes to a new numbered folder, which counts only once a marker file is in it::
+::
 
-    <root>/<table>/commit=00000001-full/    the whole table
-    <root>/<table>/commit=00000002-<batch>/ rows added or updated by one named batch
+    <root>/<table>/                          a table that is replaced as a whole
+    <root>/<table>/commit=00000002-<batch>/  or the rows that one named batch added or updated
+    <root>/<table>/_done/                    the record of the batches that are complete
+    <root>/_drafts/, <root>/_retired/        writes in progress, and versions that were replaced
 
-A table is its last complete full commit and the complete batches after it. Nothing is renamed or
-deleted, so this works on object stores and never pulls files from under a reader. Each table must
-have one writer at a time.
+Everything is written as a draft and then moved into place, so any Parquet or CSV reader finds one
+complete version under ``<root>/<table>``. Retired versions are kept for the owner of the folder to
+delete. Each table must have one writer at a time.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 from hashlib import sha256
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from areascore.functions.text import quote_name
 from areascore.runtime.folders import Folder
 from areascore.runtime.scratch import scratch_path
 from areascore.sources.inputs import InputError
@@ -24,56 +29,77 @@ from areascore.sources.tables import Table
 
 FULL = "full"
 MARKER = "_COMMITTED"
+DONE, DRAFTS, RETIRED = "_done", "_drafts", "_retired"
 MAX_UNMERGED_COMMITS = 32
-COMMIT_NAME = re.compile(r"commit=(?P<number>\d+)-(?P<label>[\w.-]+)")
+# A commit that is labelled full.N stands for all earlier ones from number N on.
+COMMIT_NAME = re.compile(r"commit=(?P<number>\d+)-(?P<label>full\.(?P<since>\d+)|[\w.-]+)")
 
 
 class Warehouse:
-    """The tables under one folder. Without ``root``, they last until the application ends."""
+    """The tables under one folder. Without ``root``, they last until the application ends.
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    What is replaced through this object is stamped as made under ``rules``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, rules: object = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark, "warehouse")
+        self._files = Folder(spark, self.root)
+        self._stamp = _mark("RULES", rules)
+
+    def path(self, table: Table) -> str:
+        """Where other tools find the table."""
+        return f"{self.root}/{table.name}"
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Create or replace ``table`` and return a scan of what was stored."""
-        path = self.publish(table, table.conform(rows).write.parquet)
-        return self.spark.read.schema(table.ddl).parquet(path)
+        self.publish(table, _parquet_writer(table, rows))
+        return self.read(table)
 
     def add_batch(self, table: Table, rows: DataFrame, batch: str) -> None:
         """Append ``rows``, or upsert them if the table has a key, unless ``batch`` is done.
 
         Only the batch is written, so the cost does not grow with the table. Upserts are merged
-        on reading, and compacted once many have piled up.
+        on reading, and batches are compacted once many have piled up.
         """
-        if batch == FULL:
-            raise ValueError(f"{FULL!r} cannot name a batch")
-        if not self.has_batch(table, batch):
-            self.publish(table, table.conform(rows).write.parquet, batch)
-        if (table.key or table.merge) and len(self.locations(table)) > MAX_UNMERGED_COMMITS:
+        if batch.startswith(FULL) or not COMMIT_NAME.fullmatch(f"commit=0-{batch}"):
+            raise ValueError(f"a batch is named with letters, digits and '_.-', not {batch!r}")
+        if self.has_batch(table, batch):
+            return
+        if sum(not commit["since"] for commit in self._current(table)) >= MAX_UNMERGED_COMMITS:
             self.compact(table)
+        self.publish(table, _parquet_writer(table, rows), batch)
 
     def publish(self, table: Table, write: Callable[[str], None], label: str = FULL) -> str:
-        """Call ``write`` with a new folder, then make that folder count. Returns its path."""
-        folder = self._folder(table)
-        last = max((int(commit["number"]) for commit in _commits(folder)), default=0)
-        name = f"commit={last + 1:08d}-{label}"
-        if not COMMIT_NAME.fullmatch(name):
-            raise ValueError(f"a batch name may hold letters, digits and '_.-', not {label!r}")
-        write(f"{folder.path}/{name}")
-        folder.touch(f"{name}/{MARKER}")
-        return f"{folder.path}/{name}"
-
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows. Later commits do not change the DataFrame returned."""
+        """Call ``write`` with a new folder, then move that into place and return where it is."""
+        if label != FULL:
+            if self._whole(table):
+                self._commit(table, _parquet_writer(table, self.read(table)), f"{FULL}.0")
+            return self._commit(table, write, label)
+        draft = self._draft(table, write)
+        self._files.touch(f"{draft}/{self._stamp}")
+        self._retire(table, table.name)
+        return self._put_in_place(draft, table.name, f"{table.name}/{MARKER}")
+
+    def read(self, table: Table, where: Column | None = None) -> DataFrame:
+        """The table's current rows; with ``where``, those in the partitions that it selects."""
         paths = self.locations(table)
         if not paths:
             raise InputError(f"table {table.name} has not been built in {self.root}")
+        rows = self._scan(table, paths)
+        rows = rows if where is None else rows.filter(where)
         if table.key and len(paths) > 1:
-            return self._newest_per_key(table, paths)
-        rows = self.spark.read.schema(table.ddl).parquet(*paths)
+            age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_commit")))
+            rows = rows.withColumn("_age", age).filter(F.col("_age") == 1)
+        rows = rows.select(*table.columns)
         return table.merge(rows) if table.merge and len(paths) > 1 else rows
 
+    def read_touched(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The table's rows in just those partitions to which ``rows`` belong."""
+        ((name, expression),) = table.partitions.items()
+        touched = [value for (value,) in rows.selectExpr(expression).distinct().collect()]
+        return self.read(table, F.col(name).isin(touched))
+
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like :meth:`read`, for a table that has no rows until its first batch arrives."""
         if self.exists(table):
@@ -82,49 +108,74 @@ class Warehouse:
         return self.spark.range(0).limit(0).select(*nulls)
 
     def read_batch(self, table: Table, batch: str) -> DataFrame:
-        """The rows that one finished batch stored."""
-        path = self._batch_path(table, batch)
-        if path is None:
-            raise InputError(f"table {table.name} has no batch {batch!r} in {self.root}")
-        return self.spark.read.schema(table.ddl).parquet(path)
+        """The rows that one finished batch stored. The latest batch is never compacted away."""
+        for commit in self._current(table):
+            if commit["label"] == batch:
+                stored = self._scan(table, [f"{self.path(table)}/{commit.string}"])
+                return stored.select(*table.columns)
+        raise InputError(f"table {table.name} has no batch {batch!r} in {self.root}")
+
+    def register_view(self, table: Table) -> None:
+        """Let SQL in this session address the table by its name.
+
+        The name of a replaced table follows later replacements. That of a table which grows in
+        batches shows those finished by now.
+        """
+        if self._whole(table) != table.name:
+            self.read(table).createOrReplaceTempView(table.name)
+            return
+        columns = ", ".join(map(quote_name, table.columns))
+        files = quote_name(f"{self._files.qualified_path}/{table.name}")
+        view = f"CREATE OR REPLACE TEMPORARY VIEW {table.name}"
+        self.spark.sql(f"{view} AS SELECT {columns} FROM parquet.{files}")
 
     def exists(self, table: Table) -> bool:
         return bool(self.locations(table))
 
     def has_batch(self, table: Table, batch: str) -> bool:
         """Whether ``batch`` was stored completely, even if it has been compacted since."""
-        return self._batch_path(table, batch) is not None
+        return any(commit["label"] == batch for commit in self._finished(table))
 
     def last_batch(self, table: Table, prefix: str) -> str | None:
         """The rest of the name of the last finished batch that starts with ``prefix``, if any."""
-        folder = self._folder(table)
-        for commit in reversed(_commits(folder)):
-            if commit["label"].startswith(prefix) and _is_finished(folder, commit):
-                return commit["label"].removeprefix(prefix)
-        return None
+        labels = (commit["label"] for commit in reversed(self._finished(table)))
+        return next((name.removeprefix(prefix) for name in labels if name.startswith(prefix)), None)
+
+    def follows_rules(self, table: Table) -> bool:
+        """Whether the table exists and was last replaced under this warehouse's ``rules``."""
+        folder = self._whole(table)
+        return folder is not None and self._files.contains(f"{folder}/{self._stamp}")
+
+    def note(self, table: Table, event: str) -> None:
+        """Record that something has happened to a table that grows in batches."""
+        if not self.has_note(table, event):
+            self._files.touch(f"{table.name}/{DONE}/{event}")
+
+    def has_note(self, table: Table, event: str) -> bool:
+        return self._files.contains(f"{table.name}/{DONE}/{event}")
 
     def locations(self, table: Table) -> list[str]:
         """The folders that make up the table now, oldest first."""
-        folder, current = self._folder(table), []
-        for commit in reversed(_commits(folder)):
-            if _is_finished(folder, commit):
-                current.append(f"{folder.path}/{commit.string}")
-                if commit["label"] == FULL:
-                    break
-        return current[::-1]
+        if whole := self._whole(table):
+            return [f"{self.root}/{whole}"]
+        return [f"{self.path(table)}/{commit.string}" for commit in self._current(table)]
 
     def superseded(self, table: Table) -> list[str]:
-        """The folders of earlier versions, which a retention job may drop once nobody reads them.
-
-        A folder is also the record that its batch was stored, so keep those of recent batches.
-        """
-        folder, current = self._folder(table), self.locations(table)
-        paths = (f"{folder.path}/{commit.string}" for commit in _commits(folder))
-        return [path for path in paths if current and path < current[0]]
+        """The folders of earlier versions, which can be deleted without any effect on a job."""
+        retired = (f"{self.root}/{folder}" for folder in self._retired(table))
+        return sorted(set(retired) - set(self.locations(table)))
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table as one commit, which any Parquet reader can take as it is."""
-        self.replace(table, self.read(table))
+        """Rewrite a table's batches as one. What was appended is rewritten only once."""
+        batches = [commit for commit in self._current(table) if not commit["since"]]
+        if not batches:
+            return
+        since, rows = 0, self.read(table)
+        if not (table.key or table.merge):
+            since = int(batches[0]["number"])
+            rows = self._scan(table, [f"{self.path(table)}/{batch.string}" for batch in batches])
+        self.publish(table, _parquet_writer(table, rows), f"{FULL}.{since}")
+        self._retire_strays(table)
 
     def claim(self, table: Table, *owner: object) -> None:
         """Reserve a table for the job and rules that ``owner`` describes, or fail if it is taken.
@@ -132,35 +183,99 @@ class Warehouse:
         Batches added to another job's rows, or to rows for another date or area, would add up to
         nonsense.
         """
-        folder = self._folder(table)
-        mark = f"_OWNER-{sha256(repr(owner).encode()).hexdigest()}"
-        if folder.contains(mark):
+        mark = f"{table.name}/{_mark('OWNER', owner)}"
+        if self._files.contains(mark):
             return
-        if folder.names():
-            raise InputError(f"{folder.path} was written by another job or under other settings")
-        folder.touch(mark)
-
-    def _newest_per_key(self, table: Table, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{table.ddl}, commit string")
-        commits = reader.option("basePath", f"{self.root}/{table.name}").parquet(*paths)
-        age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("commit")))
-        return commits.withColumn("_age", age).filter(F.col("_age") == 1).select(*table.columns)
-
-    def _folder(self, table: Table) -> Folder:
-        return Folder(self.spark, f"{self.root}/{table.name}")
-
-    def _batch_path(self, table: Table, batch: str) -> str | None:
-        folder = self._folder(table)
-        for commit in _commits(folder):
-            if commit["label"] == batch and _is_finished(folder, commit):
-                return f"{folder.path}/{commit.string}"
-        return None
-
-
-def _commits(folder: Folder) -> list[re.Match[str]]:
-    """All commit folders in order, finished or not."""
-    return [match for name in folder.names() if (match := COMMIT_NAME.fullmatch(name))]
-
-
-def _is_finished(folder: Folder, commit: re.Match[str]) -> bool:
-    return folder.contains(f"{commit.string}/{MARKER}")
+        if self._files.names(table.name):
+            raise InputError(f"{self.path(table)} was written by another job or under other settings")
+        self._files.touch(mark)
+
+    def start_over(self, tables: Sequence[Table]) -> None:
+        """Retire the tables in the given order, so that a job can claim them afresh."""
+        for table in tables:
+            self._retire(table, table.name)
+
+    def _commit(self, table: Table, write: Callable[[str], None], label: str) -> str:
+        draft = self._draft(table, write)
+        if self._whole(table) == table.name:
+            self._retire(table, table.name)
+        self._retire_strays(table)
+        number = max((int(commit["number"]) for commit in self._finished(table)), default=0)
+        name = f"commit={number + 1:08d}-{label}"
+        return self._put_in_place(draft, f"{table.name}/{name}", f"{table.name}/{DONE}/{name}")
+
+    def _draft(self, table: Table, write: Callable[[str], None]) -> str:
+        draft = f"{DRAFTS}/{table.name}-{uuid4().hex}"
+        write(f"{self.root}/{draft}")
+        return draft
+
+    def _put_in_place(self, draft: str, place: str, marker: str) -> str:
+        # The marker comes last, because an object store moves a folder file by file.
+        self._files.move(draft, place)
+        self._files.touch(marker)
+        return f"{self.root}/{place}"
+
+    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        """The folders' rows with their partition columns, and each folder's place as ``_commit``."""
+        ddl = ", ".join([table.ddl, *(f"{name} int" for name in table.partitions)])
+        if not (table.key or table.partitions):
+            return self.spark.read.schema(ddl).parquet(*paths)
+        scans = (self.spark.read.schema(ddl).parquet(path) for path in paths)
+        numbered = (scan.withColumn("_commit", F.lit(place)) for place, scan in enumerate(scans))
+        return reduce(DataFrame.unionByName, numbered)
+
+    def _whole(self, table: Table) -> str | None:
+        """The folder of a replaced table: its own, or the last retired if a move was cut short."""
+        if self._files.contains(f"{table.name}/{MARKER}"):
+            return table.name
+        if any(name == DONE or name.startswith("_OWNER") for name in self._files.names(table.name)):
+            return None
+        latest_first = reversed(self._retired(table))
+        return next((old for old in latest_first if self._files.contains(f"{old}/{MARKER}")), None)
+
+    def _finished(self, table: Table) -> list[re.Match[str]]:
+        names = self._files.names(f"{table.name}/{DONE}")
+        return [commit for name in names if (commit := COMMIT_NAME.fullmatch(name))]
+
+    def _current(self, table: Table) -> list[re.Match[str]]:
+        current = []
+        for commit in self._finished(table):
+            if commit["since"]:
+                current = [kept for kept in current if int(kept["number"]) < int(commit["since"])]
+            current.append(commit)
+        return current
+
+    def _retired(self, table: Table) -> list[str]:
+        folder = f"{RETIRED}/{table.name}"
+        return [f"{folder}/{name}" for name in self._files.names(folder) if name.isdigit()]
+
+    def _retire(self, table: Table, folder: str) -> None:
+        if self._files.contains(folder):
+            last = max((int(old.rpartition("/")[2]) for old in self._retired(table)), default=0)
+            self._files.move(folder, f"{RETIRED}/{table.name}/{last + 1:08d}")
+
+    def _retire_strays(self, table: Table) -> None:
+        """Move away commits that were compacted or never finished."""
+        current = {commit.string for commit in self._current(table)}
+        for name in self._files.names(table.name):
+            if COMMIT_NAME.fullmatch(name) and name not in current:
+                self._retire(table, f"{table.name}/{name}")
+
+
+def _mark(kind: str, description: object) -> str:
+    return f"_{kind}-{sha256(repr(description).encode()).hexdigest()}"
+
+
+def _parquet_writer(table: Table, rows: DataFrame) -> Callable[[str], None]:
+    conformed = table.conform(rows)
+
+    def write_partitions(path: str) -> None:
+        partitions = {name: F.expr(expression) for name, expression in table.partitions.items()}
+        # Without the hint, every task would write a small file into every partition.
+        laid_out = conformed.withColumns(partitions).hint("rebalance", *partitions)
+        laid_out.write.parquet(path, partitionBy=list(partitions))
+        if not any("=" in name for name in Folder(rows.sparkSession, path).names()):
+            # Other tools learn the columns of an empty table from a file without rows.
+            conformed.limit(0).write.parquet(path, mode="append")
+
+    return write_partitions if table.partitions else conformed.write.parquet

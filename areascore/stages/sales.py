@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from areascore.config import Settings
 from areascore.functions.dates import Period, within
-from areascore.functions.parsing import parse_date, parse_number, round_to_whole
+from areascore.functions.parsing import nearest_whole, parse_date, parse_number
 from areascore.functions.text import clean_postcode, source_name_key, strip
 from areascore.operators.joins import lookup_join
 from areascore.stages.suburbs import name_index
 
 SQUARE_METRES_PER_HECTARE = 10_000
-VALIDATED_COLUMNS = ("property_locality", "contract_date", "purchase_price", "nature_of_property")
-STAGING_INPUT_COLUMNS = (*VALIDATED_COLUMNS, "property_post_code", "primary_purpose")
+# Groups of the optional input columns, by what they are needed for.
+STAGING_COLUMNS = ("property_post_code", "primary_purpose")
+DWELLING_COLUMNS = ("strata_lot_number",)
+AREA_COLUMNS = ("area", "area_type")
+DELIVERY_COLUMNS = ("download_date_time",)
 # Together, these tell one sale from another. Either may be missing from a record.
 SALE_KEY = ("dealing_number", "property_id")
 
@@ -52,29 +55,37 @@ def valid_sales(raw: DataFrame, settings: Settings, *periods: Period) -> DataFra
 
 def with_types(valid: DataFrame, settings: Settings) -> DataFrame:
     """Add ``name_key`` and a whole-dollar ``price`` to valid records, and type their date."""
-    # Validation has vouched for the text, so plain casts will do.
     return valid.withColumns(
         {
             "name_key": locality_key(),
-            "price": round_to_whole(F.col("purchase_price").try_cast("double")),
+            "price": nearest_whole(F.col("purchase_price")),
             "contract_date": F.try_to_date("contract_date", settings.date_format),
         }
     )
 
 
-def stage_sales(valid: DataFrame, suburbs: DataFrame) -> DataFrame:
+def with_suburbs(valid: DataFrame, suburbs: DataFrame) -> DataFrame:
     """One row per valid sale and suburb of that name, with the raw columns carried along.
 
     A sale's only link to a suburb is its name, so suburbs that share one each get the sale.
     """
-    renamed = valid.withColumns(
+    return lookup_join(valid, name_index(suburbs, "suburb_name"), ["name_key"])
+
+
+def with_staging_columns(sales: DataFrame) -> DataFrame:
+    """Add the descriptive columns of the staging table."""
+    return sales.withColumns(
         {
             "vg_locality": F.col("property_locality"),
             "postcode": clean_postcode(F.col("property_post_code")),
             "purpose": F.col("primary_purpose"),
         }
     )
-    return lookup_join(renamed, name_index(suburbs, "suburb_name"), ["name_key"])
+
+
+def stage_sales(valid: DataFrame, suburbs: DataFrame) -> DataFrame:
+    """The rows of the staging table, with the raw columns carried along."""
+    return with_suburbs(with_staging_columns(valid), suburbs)
 
 
 def dropped_sales(raw: DataFrame, suburbs: DataFrame, settings: Settings) -> DataFrame:

@@ -11,6 +11,7 @@ from areascore.functions.geo import in_box, midpoint
 from areascore.functions.parsing import nan_to_null
 from areascore.functions.text import suburb_name_key
 from areascore.operators.joins import lookup_join
+from areascore.sources.tables import DIM_SUBURB
 
 BOX_EDGES = ("lon_min", "lat_min", "lon_max", "lat_max")
 
@@ -38,8 +39,13 @@ def locate_boundaries(boundaries: DataFrame, settings: Settings) -> DataFrame:
 def suburbs_in_scope(boundaries: DataFrame, settings: Settings, *carried: str) -> DataFrame:
     """The dimension's rows, with any ``carried`` boundary columns. Names may repeat."""
     located = locate_boundaries(boundaries, settings).filter("in_scope")
-    names = "suburb_id", "suburb_name", "suburb_name_norm"
-    return located.select(*names, "centroid_lat", "centroid_lon", "area_sqkm", *carried)
+    return located.select(*DIM_SUBURB.columns, *carried)
+
+
+def suburbs_among(boundaries: DataFrame, members: DataFrame, settings: Settings) -> DataFrame:
+    """The dimension's rows for those ``members``, by id, that have a shape, wherever they lie."""
+    located = locate_boundaries(boundaries, settings).filter(_has_shape())
+    return located.join(members, "suburb_id", "left_semi").select(*DIM_SUBURB.columns)
 
 
 def scope_counts(boundaries: DataFrame, settings: Settings) -> DataFrame:

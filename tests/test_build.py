@@ -1,6 +1,7 @@
 """The stored build and the buyer's view of it, on an example small enough to work out by hand."""
 
 import re
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -9,21 +10,16 @@ import pytest
 
 from areascore import Anchor, Box, Buyer, Settings, Weights, cli
 from areascore.jobs import all_jobs
-from areascore.plans import build, dashboard, geography
+from areascore.plans import build, dashboard, geography, trace
 from areascore.plans.builder import STAGES
 from areascore.plans.study import Study
+from areascore.runtime.session import session_settings
 from areascore.sources import tables
 from areascore.sources.inputs import InputError
 from areascore.sources.warehouse import Warehouse
 from areascore.stages import scoring
 from tests.datasets import MONTHS, boundary, sale, write_rows, write_tables
-from tests.support import (
-    assert_matches_sql,
-    assert_rows,
-    physical_plan,
-    sample_dir,
-    session_settings,
-)
+from tests.support import assert_matches_sql, assert_rows, physical_plan, sample_dir
 
 # The suburbs lie due south of the anchor at equal steps, and no value is clipped.
 SETTINGS = Settings(anchor=Anchor("work", -33.5, 151.0), clip=(0.0, 1.0))
@@ -98,7 +94,7 @@ def test_scoring_by_name_gives_no_score_without_weights(built):
 
 
 def test_a_second_run_stores_the_same_rows_and_reports_its_counts(spark, data_dir, built, reported):
-    before = built.read(tables.FACT)
+    before = built.read(tables.FACT).collect()
     totals = build.full_rebuild(spark, data_dir, settings=SETTINGS, output_dir=built.root)
     assert_rows(built.read(tables.FACT), before)
     assert ("stg_vg_sales", 8, 3, 6_300_000) in totals.collect()
@@ -119,6 +115,59 @@ def test_missing_inputs_are_all_named_before_anything_is_written(spark, tmp_path
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(
+    ("job", "column"),
+    [
+        ("fact_metrics", "purchase_price"),
+        ("sales_staging", "primary_purpose"),
+        ("sales_upsert", "dealing_number"),
+        ("stream_sale_dedup", "property_id"),
+        ("comparable_sales", "strata_lot_number"),
+        ("fixed_path_republish", "download_date_time"),
+    ],
+)
+def test_a_missing_column_stops_a_job_and_leaves_the_build(spark, built, tmp_path, job, column):
+    narrow_dir = write_tables(tmp_path)
+    write_rows(tmp_path / "property_sales.parquet", tables.PROPERTY_SALES.without(column), [])
+    run = all_jobs()[job]
+    options = {"output_dir": built.root} if "output_dir" in run.__kwdefaults__ else {}
+    with pytest.raises(InputError, match=f"lacks {column}"):
+        run(spark, narrow_dir, **options)
+    assert built.read(tables.FACT).count() == 3
+
+
+def test_an_export_does_not_answer_for_other_settings(spark, built):
+    def shortlist(settings):
+        return dashboard.ranked_shortlist(spark, "none", settings=settings, output_dir=built.root)
+
+    assert shortlist(SETTINGS).count() == 2
+    with pytest.raises(InputError, match="other settings"):
+        shortlist(replace(SETTINGS, as_of=date(2025, 1, 1)))
+
+
+def test_the_funnel_counts_every_source_in_order(spark, data_dir):
+    steps = sorted(trace.stage_row_counts(spark, data_dir, settings=SETTINGS).collect())
+    assert [step[1:] for step in steps] == [
+        ("boundaries_with_shape", 6, 5),
+        ("boundaries_in_state", 5, 5),
+        ("boundaries_in_box", 5, 5),
+        ("sales_valid", 11, 9),
+        ("sales_staged", 9, 8),
+        ("population_in_scope", 4, 4),
+        ("medians_in_scope", 0, 0),
+        ("crime_named", 1, 1),
+        ("crime_summed", 1, 1),
+        ("crime_joined", 5, 5),
+        ("crime_matched", 5, 1),
+        ("crime_rated", 1, 1),
+        ("commutes", 5, 5),
+        ("sales_in_windows", 8, 8),
+        ("prices_per_suburb", 8, 3),
+        ("star_joined", 5, 5),
+        ("facts_priced", 5, 3),
+    ]
+
+
 def test_a_stage_names_the_earlier_table_that_it_lacks(spark, data_dir, tmp_path):
     with pytest.raises(InputError, match="dim_suburb"):
         build.full_rebuild(spark, data_dir, output_dir=tmp_path, stages=["commute"])

@@ -1,12 +1,15 @@
 """Stored tables, the CSV export and scratch space."""
 
+import shutil
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from areascore.runtime import scratch
+from areascore.runtime.folders import Folder
 from areascore.sources import warehouse as warehouse_module
 from areascore.sources.inputs import InputError
 from areascore.sources.score_csv import export_scores, exported_scores, read_scores
@@ -28,13 +31,37 @@ def notes(spark):
     return lambda *rows: local_frame(spark, rows, LOG.ddl)
 
 
-def test_replacing_a_table_does_not_disturb_its_readers(warehouse, notes):
-    earlier = warehouse.replace(LOG, notes((1, "old")))
+def test_plain_readers_find_one_version_at_a_fixed_path(spark, warehouse, notes):
+    def write_then_stop(path):
+        notes((3, "unfinished")).write.parquet(path)
+        raise KeyboardInterrupt
+
+    warehouse.replace(LOG, notes((1, "old")))
     warehouse.replace(LOG, notes((2, "new")))
+    with pytest.raises(KeyboardInterrupt):
+        warehouse.publish(LOG, write_then_stop)
     assert_rows(warehouse.read(LOG), [(2, "new")])
-    assert_rows(earlier, [(1, "old")])
+    assert_rows(spark.read.parquet(warehouse.path(LOG)), [(2, "new")])
+    assert_rows(pq.read_table(warehouse.path(LOG)), [(2, "new")])
     (old_folder,) = warehouse.superseded(LOG)
-    assert all(old_folder in file for file in earlier.inputFiles())
+    assert_rows(pq.read_table(old_folder), [(1, "old")])
+
+
+def test_a_stop_between_two_moves_leaves_the_last_version_readable(warehouse, notes, monkeypatch):
+    move = Folder.move
+
+    def stop_before_the_draft_moves(self, source, target):
+        if source.startswith(warehouse_module.DRAFTS):
+            raise KeyboardInterrupt
+        move(self, source, target)
+
+    warehouse.replace(LOG, notes((1, "old")))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, "move", stop_before_the_draft_moves)
+        warehouse.replace(LOG, notes((2, "lost")))
+    assert_rows(warehouse.read(LOG), [(1, "old")])
+    assert warehouse.superseded(LOG) == []
+    assert_rows(warehouse.replace(LOG, notes((3, "new"))), [(3, "new")])
 
 
 def test_a_write_that_stops_before_its_marker_is_invisible(warehouse, notes):
@@ -61,10 +88,26 @@ def test_upserts_replace_all_rows_of_a_key_and_get_compacted(warehouse, notes, m
 
     warehouse.add_batch(KEYED, notes((3, "e")), "third")
     warehouse.add_batch(KEYED, notes((1, "replayed")), "z-first")
+    assert len(warehouse.locations(KEYED)) == 2
+    assert_rows(warehouse.read(KEYED), [(1, "d"), (2, "c"), (3, "e")])
+    warehouse.compact(KEYED)
     assert len(warehouse.locations(KEYED)) == 1
     assert_rows(warehouse.read(KEYED), [(1, "d"), (2, "c"), (3, "e")])
 
 
+def test_appended_batches_are_compacted_once_and_stay_done(spark, warehouse, notes, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_UNMERGED_COMMITS", 2)
+    for number in range(5):
+        warehouse.add_batch(LOG, notes((number, "n")), f"day-{number}")
+    for folder in warehouse.superseded(LOG):
+        shutil.rmtree(folder)
+    warehouse.add_batch(LOG, notes((0, "replayed")), "day-0")
+    assert len(warehouse.locations(LOG)) == 3
+    expected = [(number, "n") for number in range(5)]
+    assert_rows(warehouse.read(LOG), expected)
+    assert_rows(spark.read.parquet(warehouse.path(LOG)).drop("commit"), expected)
+
+
 def test_a_table_that_grows_in_batches_has_one_owner(warehouse, notes):
     warehouse.replace(KEYED, notes((1, "built in one go")))
     for _ in range(2):
@@ -97,6 +140,7 @@ def test_the_export_gives_back_exactly_what_went_in(spark, warehouse):
 
     assert Counter(exported_scores(warehouse).collect()) == Counter(rows)
     (file,) = Path(folder).glob("*.csv")
+    assert file == Path(warehouse.root, "scores_csv", "scores.csv")
     lines = file.read_text(encoding="utf-8").splitlines()
     assert lines[0] == ",".join(FACT.columns)
     assert any(line.endswith("bare" + "," * 22) for line in lines)
@@ -118,6 +162,19 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert_rows(stored, stored)
 
 
+def test_scopes_and_loops_free_their_own_tables_only(spark):
+    def is_there(stored):
+        return Path(stored.inputFiles()[0].removeprefix("file://")).exists()
+
+    outside, passes, made = scratch.materialize(spark.range(1)), scratch.Passes(), []
+    with scratch.scratch_scope():
+        for _ in range(2):
+            with passes.next():
+                made.append(scratch.materialize(spark.range(1)))
+        assert list(map(is_there, made)) == [False, True]
+    assert list(map(is_there, [outside, *made])) == [True, False, False]
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_DIR", "spark.areascore.unsetForThisTest")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
