@@ -1,7 +1,8 @@
 """Jobs that bring stored tables up to date instead of rebuilding them.
 
-Every step is a named batch that the warehouse takes once, so a job that stopped at any point can
-simply be run again with the same ``output_dir``.
+Progress is kept by input file, so files may arrive at any time and hold records of any date. Every
+step is a named batch that the warehouse takes once, so a job that stopped at any point can simply be
+run again with the same ``output_dir``.
 """
 
 from datetime import date
@@ -14,9 +15,18 @@ from areascore.functions.dates import midnight
 from areascore.plans.study import Study
 from areascore.runtime.reporting import report
 from areascore.runtime.scratch import reusable
-from areascore.sources.tables import PROPERTY_SALES, STAGED_PRICES, STAGED_SALES, Table
+from areascore.sources.inputs import check_inputs
+from areascore.sources.intake import DELIVERY, file_ledger, new_deliveries
+from areascore.sources.tables import (
+    PROPERTY_SALES,
+    STAGED_PRICES,
+    STAGED_SALES,
+    WINDOW_SALES,
+    Table,
+)
 from areascore.sources.warehouse import Warehouse
-from areascore.stages import deliveries
+from areascore.stages import deliveries, sales
+from areascore.stages.prices import in_either_window
 from areascore.stages.sales import SALE_KEY
 
 _VERSION = PROPERTY_SALES.only(*SALE_KEY, *deliveries.VERSION_COLUMNS)
@@ -27,29 +37,29 @@ CURRENT_SALES = Table(
 )
 KEYLESS_SALES = Table("sales_without_key", PROPERTY_SALES.columns)
 PRICE_CHANGES = Table("price_changes", {**STAGED_PRICES.columns, "change": "string"})
-BACKLOG_BATCH = "downloaded-until-"
+UPSERTED_FILES = file_ledger("upserted_files")
+REFRESHED_FILES = file_ledger("refreshed_files")
+BACKLOG = "known-before-"
 
 
 def sales_upsert(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the deliveries, a calendar year at a time, into a table of each sale's latest version.
+    """Merge new files, a calendar year at a time, into a table of each sale's latest version.
 
-    A batch is named after its last download time, and a later run goes on from there.
+    Records that do not say which sale they describe go to a table of their own.
     """
+    check_inputs(spark, data_dir, [PROPERTY_SALES], needs=PROPERTY_SALES.columns)
     warehouse = Warehouse(spark, output_dir)
-    downloaded = F.col("download_date_time")
-    pending = Study(spark, data_dir).read(PROPERTY_SALES)
-    if done := warehouse.last_batch(CURRENT_SALES, BACKLOG_BATCH):
-        pending = pending.filter(downloaded > F.lit(done.replace("_", ":")).cast("timestamp_ntz"))
-    last_download = F.translate(F.max(downloaded).cast("string"), " :", "T_")
-    pending = pending.withColumn("year", F.year(downloaded))
-    # Splitting the backlog once saves scanning all of it again for every year.
-    parts = _split_by_key(pending, "year")
-    keyed, keyless = (reusable(part, partition_by="year") for part in parts)
-    for year, until in sorted(pending.groupBy("year").agg(last_download).collect()):
-        in_year, batch = F.col("year") == year, BACKLOG_BATCH + until
-        _store_delivery(warehouse, keyed.filter(in_year), keyless.filter(in_year), batch)
+    for delivery, raw in new_deliveries(warehouse, UPSERTED_FILES, data_dir, PROPERTY_SALES):
+        # Year 0 takes the records without a download time.
+        dated = raw.withColumn("year", F.coalesce(F.year("download_date_time"), F.lit(0)))
+        # Splitting the delivery once saves scanning all of it again for every year.
+        parts = _split_by_key(dated, "year")
+        keyed, keyless = (reusable(part, partition_by="year") for part in parts)
+        for (year,) in sorted(dated.select("year").distinct().collect()):
+            in_year, batch = F.col("year") == year, f"{delivery}-{year}"
+            _store_delivery(warehouse, keyed.filter(in_year), keyless.filter(in_year), batch)
     return warehouse.read_or_empty(CURRENT_SALES)
 
 
@@ -61,17 +71,25 @@ def price_growth_refresh(
     settings: Settings = DEFAULT_SETTINGS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store prices as they were known before a delivery, then update just the suburbs it touches.
+    """Stage new files of sales, and update the price figures of just the suburbs that they touch.
 
-    Returns all suburbs' figures, with the ``change`` that the delivery made to each.
+    Returns all suburbs' figures, with the ``change`` that the latest delivery made to each. The
+    first run stores what was downloaded before ``delivery_from``, and takes the rest for that
+    delivery. It also takes over from a build with equal settings in ``output_dir``.
     """
-    study, warehouse = Study(spark, data_dir, settings), Warehouse(spark, output_dir)
-    for table in (STAGED_SALES, STAGED_PRICES):
-        warehouse.claim(table, "refresh", settings, delivery_from)
-    is_new = F.col("download_date_time") >= midnight(delivery_from)
-    staged = study.staged_sales()
-    refresh_prices(warehouse, staged.filter(~is_new), f"before-{delivery_from}", settings)
-    changes = refresh_prices(warehouse, staged.filter(is_new), f"from-{delivery_from}", settings)
+    study = Study(spark, data_dir, settings, sales.STAGING_COLUMNS + sales.DELIVERY_COLUMNS)
+    feed, suburbs = PROPERTY_SALES.only(*study.read(PROPERTY_SALES).columns), study.suburbs
+    warehouse = _refreshable(Warehouse(spark, output_dir, settings), settings)
+    for delivery, raw in new_deliveries(warehouse, REFRESHED_FILES, data_dir, feed):
+        staged = sales.stage_sales(sales.valid_sales(raw, settings, settings.history), suburbs)
+        if delivery == f"{DELIVERY}1":
+            # After a stop, the day of the first attempt holds.
+            day = warehouse.last_batch(STAGED_SALES, BACKLOG) or delivery_from.isoformat()
+            was_known = F.col("download_date_time") < midnight(date.fromisoformat(day))
+            refresh_prices(warehouse, staged.filter(was_known), BACKLOG + day, settings)
+            staged = staged.filter(~was_known.eqNullSafe(True))
+        refresh_prices(warehouse, staged, delivery, settings)
+    changes = warehouse.read_batch(PRICE_CHANGES, warehouse.last_batch(PRICE_CHANGES, ""))
     figures = warehouse.read(STAGED_PRICES)
     described = figures.join(changes.select("suburb_id", "change"), "suburb_id", "left")
     return described.fillna("unchanged", subset="change")
@@ -82,23 +100,34 @@ def upsert_sales(warehouse: Warehouse, raw: DataFrame, batch: str) -> None:
     _store_delivery(warehouse, *_split_by_key(raw), batch)
 
 
-def refresh_prices(
-    warehouse: Warehouse, staged: DataFrame, batch: str, settings: Settings
-) -> DataFrame:
+def refresh_prices(warehouse: Warehouse, staged: DataFrame, batch: str, settings: Settings) -> None:
     """Add a staged delivery and upsert the price figures of the suburbs that it touches.
 
-    Returns those figures, each with its ``change``: 'inserted' or 'updated'.
+    Those figures are also recorded with their ``change``: 'inserted' or 'updated'.
     """
     warehouse.add_batch(STAGED_SALES, staged, batch)
-    delivery = warehouse.read_batch(STAGED_SALES, batch)
-    renewed = deliveries.renewed_prices(warehouse.read(STAGED_SALES), delivery, settings)
+    counted = warehouse.read_batch(STAGED_SALES, batch).filter(in_either_window(settings))
+    warehouse.add_batch(WINDOW_SALES, counted, batch)
+    history = warehouse.read_touched(WINDOW_SALES, counted)
+    renewed = deliveries.renewed_prices(history, counted, settings)
     known = warehouse.read_or_empty(STAGED_PRICES).select("suburb_id")
     changes = renewed.join(known.withColumn("change", F.lit("updated")), "suburb_id", "left")
     # The changes are recorded before they are applied, after which all suburbs would look known.
     warehouse.add_batch(PRICE_CHANGES, changes.fillna("inserted", subset="change"), batch)
-    recorded = warehouse.read_batch(PRICE_CHANGES, batch)
-    warehouse.add_batch(STAGED_PRICES, recorded, batch)
-    return recorded
+    warehouse.add_batch(STAGED_PRICES, warehouse.read_batch(PRICE_CHANGES, batch), batch)
+
+
+def _refreshable(warehouse: Warehouse, settings: Settings) -> Warehouse:
+    """Claim the tables of the refresh.
+
+    A build does not record which files it read, so after one the sales are staged once more.
+    """
+    kept = STAGED_SALES, STAGED_PRICES
+    if any(map(warehouse.follows_rules, kept)):
+        warehouse.start_over([REFRESHED_FILES, WINDOW_SALES, PRICE_CHANGES, *kept])
+    for table in (*kept, WINDOW_SALES):
+        warehouse.claim(table, "refresh", settings)
+    return warehouse
 
 
 def _split_by_key(raw: DataFrame, *carried: str) -> tuple[DataFrame, DataFrame]:

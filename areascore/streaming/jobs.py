@@ -4,6 +4,8 @@ Run one again with the same ``output_dir`` and ``settings`` to go on after a sto
 files. None has a watermark: sales are published years late, and none may be dropped for that.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,11 @@ from areascore.plans.study import Study
 from areascore.runtime.scratch import materialize, reusable
 from areascore.sources import landing
 from areascore.sources.archives import accepted_records, is_archive
-from areascore.sources.tables import FACT, STAGED_PRICES, STAGED_SALES
+from areascore.sources.tables import FACT, STAGED_PRICES, STAGED_SALES, WINDOW_SALES
 from areascore.sources.warehouse import Warehouse
 from areascore.stages import pillars
 from areascore.stages.deliveries import renewed_prices
-from areascore.stages.sales import stage_sales, valid_sales
+from areascore.stages.sales import stage_sales, valid_sales, with_suburbs
 from areascore.stages.scoring import shortlist
 from areascore.stages.suburbs import name_index
 from areascore.streaming import tables, updates
@@ -63,17 +65,22 @@ def stream_archive_ingest(
     warehouse = Warehouse(spark, output_dir)
     warehouse.claim(tables.LOAD_LEDGER, "archives", settings)
 
-    def load(files: DataFrame, batch: str) -> None:
+    def unrecorded(files: DataFrame) -> DataFrame:
         done = warehouse.read_or_empty(tables.LOAD_LEDGER).select("file_path")
-        new_files = lookup_join(files, done, ["file_path"], "left_anti")
-        scan = materialize(landing.scan_sales(new_files))
+        return lookup_join(files.filter(is_archive("sales")), done, ["file_path"], "left_anti")
+
+    def load(files: DataFrame, batch: str) -> None:
+        new_files = unrecorded(files)
+        scan = landing.scan_sales(new_files)
         warehouse.add_batch(tables.LANDED_SALES, accepted_records(scan), batch)
         # The ledger goes last: a file counts as done only when its records are stored.
         entries = updates.ledger_entries(new_files, scan, settings)
         warehouse.add_batch(tables.LOAD_LEDGER, entries, batch)
 
-    landed = stream_landed_files(warehouse, data_dir, batches)
-    run_stream(landed.filter(is_archive("sales")), warehouse, "archives", load)
+    run_stream(stream_landed_files(warehouse, data_dir, batches), warehouse, "archives", load)
+    # A stream never shows a file without bytes, but failed downloads belong in the ledger.
+    for page in landing.dated_pages(unrecorded(landing.empty_files(spark, data_dir)), data_dir):
+        load(page, f"empty-{uuid4().hex}")
     return warehouse.read_or_empty(tables.LOAD_LEDGER)
 
 
@@ -140,8 +147,8 @@ def stream_sale_revisions(
     def revise(valid: DataFrame, batch: str) -> None:
         warehouse.add_batch(tables.PRICE_QUOTES, updates.price_quotes(valid), batch)
         new_quotes = warehouse.read_batch(tables.PRICE_QUOTES, batch)
-        versions = updates.price_versions(warehouse.read(tables.PRICE_QUOTES), new_quotes)
-        warehouse.add_batch(tables.PRICE_HISTORY, versions, batch)
+        quotes = warehouse.read_touched(tables.PRICE_QUOTES, new_quotes)
+        warehouse.add_batch(tables.PRICE_HISTORY, updates.price_versions(quotes, new_quotes), batch)
 
     raw = stream_input(warehouse, data_dir, tables.SALES_FEED, batches)
     valid = valid_sales(raw, settings).select(*tables.PRICE_QUOTES.columns)
@@ -163,23 +170,27 @@ def stream_shortlist_refresh(
     """Publish a new fact table and shortlist after every batch of sales; return the last list.
 
     Medians are renewed only for the suburbs in a batch. Scores and ranks are renewed for all,
-    since one suburb's price can move every clip bound.
+    since one suburb's price can move every clip bound. Another buyer gets a new list even if no
+    sale has arrived.
     """
-    warehouse, study = Warehouse(spark, output_dir), Study(spark, data_dir, settings)
-    warehouse.claim(STAGED_PRICES, "shortlist", settings)
+    warehouse, study = Warehouse(spark, output_dir, settings), Study(spark, data_dir, settings)
+    lists = Warehouse(spark, warehouse.root, rules=(settings, buyer, k))
     suburbs, places = reusable(study.suburbs), pillars.with_place_signals(study.places)
+    for table in (STAGED_PRICES, WINDOW_SALES):
+        warehouse.claim(table, "shortlist", settings)
 
     def refresh(valid: DataFrame, batch: str) -> None:
-        warehouse.add_batch(tables.RECEIVED_SALES, stage_sales(valid, suburbs), batch)
-        delivery = warehouse.read_batch(tables.RECEIVED_SALES, batch)
-        renewed = renewed_prices(warehouse.read(tables.RECEIVED_SALES), delivery, settings)
+        warehouse.add_batch(WINDOW_SALES, with_suburbs(valid, suburbs), batch)
+        delivery = warehouse.read_batch(WINDOW_SALES, batch)
+        renewed = renewed_prices(warehouse.read_touched(WINDOW_SALES, delivery), delivery, settings)
         warehouse.add_batch(STAGED_PRICES, renewed, batch)
         star = places.join(warehouse.read(STAGED_PRICES), "suburb_id", "left")
         signals = materialize(star.withColumns(pillars.price_signals(settings)))
         fact = warehouse.replace(FACT, pillars.fact_rows(signals, settings))
-        warehouse.replace(tables.SHORTLIST, shortlist(fact, buyer, k))
+        lists.replace(tables.SHORTLIST, shortlist(fact, buyer, k))
 
     raw = stream_input(warehouse, data_dir, tables.SALES_FEED, batches)
-    valid = valid_sales(raw, settings, settings.history)
-    run_stream(valid, warehouse, "shortlist", refresh)
-    return warehouse.read_or_empty(tables.SHORTLIST)
+    run_stream(valid_sales(raw, settings, *settings.price_windows), warehouse, "shortlist", refresh)
+    if warehouse.exists(FACT) and not lists.follows_rules(tables.SHORTLIST):
+        lists.replace(tables.SHORTLIST, shortlist(warehouse.read(FACT), buyer, k))
+    return lists.read_or_empty(tables.SHORTLIST)

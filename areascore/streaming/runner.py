@@ -8,14 +8,13 @@ point and go on without losing or doubling a row.
 import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from areascore.runtime.folders import Folder
-from areascore.runtime.limits import SHUFFLE_PARTITIONS
-from areascore.runtime.scratch import materialize
+from areascore.runtime.limits import MAX_BATCH_BYTES, SHUFFLE_PARTITIONS
+from areascore.runtime.scratch import materialize, scratch_scope
 from areascore.runtime.session import is_local
 from areascore.sources.inputs import input_path, read_input
 from areascore.sources.landing import files_under, holds_landed_table
@@ -37,25 +36,24 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 
 def stream_input(warehouse: Warehouse, data_dir: str, table: Table, batches: int) -> DataFrame:
-    """The rows of an input as a stream that takes its present files in about ``batches`` steps.
+    """All declared columns of an input, as a stream in at least ``batches`` steps of bounded size.
 
     A folder is followed in place, so a later run picks up the files added since. A single file
-    cannot be followed; it is split into deliveries once, inside the warehouse.
+    cannot be followed; it is split into deliveries inside the warehouse, and must not change.
     """
-    spark, folder = warehouse.spark, input_path(data_dir, table)
-    if Folder(spark, folder).is_file():
-        folder = _split(warehouse, read_input(spark, data_dir, table), table, batches)
-    backlog = spark.read.schema(table.ddl).parquet(folder)
-    return _paced_reader(backlog, batches).schema(table.ddl).parquet(folder)
+    spark, path = warehouse.spark, input_path(data_dir, table)
+    rows = read_input(spark, data_dir, table, needs=table.columns)
+    if (source := Folder(spark, path)).is_file():
+        path = _split(warehouse, source, rows, table, batches)
+    return _paced_reader(spark, path, batches).schema(table.ddl).parquet(path)
 
 
 def stream_landed_files(warehouse: Warehouse, data_dir: str, batches: int) -> DataFrame:
     """Like :func:`stream_input`, for the table of landed files or the landing folder itself."""
-    spark = warehouse.spark
-    folder = Folder(spark, data_dir)
+    folder = Folder(warehouse.spark, data_dir)
     if holds_landed_table(folder):
         return stream_input(warehouse, data_dir, LANDED_FILES, batches)
-    return files_under(folder, _paced_reader(files_under(folder, spark.read), batches))
+    return files_under(folder, _paced_reader(warehouse.spark, data_dir, batches))
 
 
 def run_stream(
@@ -74,7 +72,8 @@ def run_stream(
     def on_batch(rows: DataFrame, number: int) -> None:
         # State advances only if a batch is computed in full, which a handler cannot promise: it
         # skips a replayed batch that is stored already.
-        handle(materialize(rows) if stateful else rows, f"{name}-{number}")
+        with scratch_scope():
+            handle(materialize(rows) if stateful else rows, f"{name}-{number}")
 
     writer = (
         stream.writeStream.outputMode("update" if stateful else "append")
@@ -94,22 +93,27 @@ def run_stream(
         query.stop()
 
 
-def _paced_reader(backlog: DataFrame, batches: int) -> DataStreamReader:
-    files_per_batch = max(math.ceil(len(backlog.inputFiles()) / batches), 1)
+def _paced_reader(spark: SparkSession, folder: str, batches: int) -> DataStreamReader:
+    # Files are not split, so the share is rounded up generously to avoid a last, tiny batch.
+    share = math.ceil(Folder(spark, folder).total_bytes() / (batches - 0.5))
     # By default, Spark would ignore a late file that is a week older than the newest one.
-    reader = backlog.sparkSession.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", max(min(share, MAX_BATCH_BYTES.get(spark)), 1))
 
 
-def _split(warehouse: Warehouse, rows: DataFrame, table: Table, batches: int) -> str:
+def _split(warehouse: Warehouse, file: Folder, rows: DataFrame, table: Table, batches: int) -> str:
     """Store ``rows`` as files enough for the batches, and for the cores that share a big one."""
-    deliveries = replace(table, name=f"{table.name}_deliveries")
-    if not warehouse.exists(deliveries):
+    identity = file.total_bytes(), file.modified_millis()
+    copies = Warehouse(warehouse.spark, warehouse.root, rules=identity)
+    deliveries = Table(f"{table.name}_deliveries", table.columns)
+    if not copies.exists(deliveries):
         rows_per_batch = max(math.ceil(rows.count() / batches), 1)
         cores = warehouse.spark.sparkContext.defaultParallelism
         rows_per_file = min(max(rows_per_batch // cores, MIN_ROWS_PER_TASK), rows_per_batch)
-        warehouse.publish(deliveries, rows.write.option("maxRecordsPerFile", rows_per_file).parquet)
-    return warehouse.locations(deliveries)[0]
+        copies.publish(deliveries, rows.write.option("maxRecordsPerFile", rows_per_file).parquet)
+    elif not copies.follows_rules(deliveries):
+        raise InputError(f"{file.path} changed after it was loaded; deliver files into a folder")
+    return copies.path(deliveries)
 
 
 @contextmanager

@@ -2,12 +2,12 @@
 
 from areascore.functions.text import column_name
 from areascore.sources.landing import SALE_HEADERS
-from areascore.sources.tables import FACT, PROPERTY_SALES, STAGED_SALES, Table
+from areascore.sources.tables import FACT, HISTORY_BUCKETS, PROPERTY_SALES, VALIDATED_COLUMNS, Table
 from areascore.stages.pillars import SCORE_COLUMNS
-from areascore.stages.sales import SALE_KEY, STAGING_INPUT_COLUMNS
+from areascore.stages.sales import DELIVERY_COLUMNS, SALE_KEY, STAGING_COLUMNS
 from areascore.stages.scoring import KEY_FIGURES
 
-SALES_FEED = PROPERTY_SALES.only(*SALE_KEY, "download_date_time", *STAGING_INPUT_COLUMNS)
+SALES_FEED = PROPERTY_SALES.only(*SALE_KEY, *DELIVERY_COLUMNS, *VALIDATED_COLUMNS, *STAGING_COLUMNS)
 
 _SALE = PROPERTY_SALES.only(*SALE_KEY).columns
 
@@ -45,7 +45,9 @@ MONTHLY_ACTIVITY = Table(
     key=("suburb_id", "month_start"),
 )
 PRICE_QUOTES = Table(
-    "price_quotes", {**_SALE, "download_date_time": "timestamp_ntz", "price": "bigint"}
+    "price_quotes",
+    {**_SALE, "download_date_time": "timestamp_ntz", "price": "bigint"},
+    partitions={"bucket": f"pmod(hash(property_id), {HISTORY_BUCKETS})"},
 )
 PRICE_HISTORY = Table(
     "price_history",
@@ -59,8 +61,6 @@ PRICE_HISTORY = Table(
     },
     key=SALE_KEY,
 )
-# The shortlist job stages into a table of its own, so it can run beside the staging job.
-RECEIVED_SALES = Table("received_sales", STAGED_SALES.columns)
 SHORTLIST = Table(
     "shortlist",
     {

@@ -1,26 +1,34 @@
 """Incremental and streaming jobs must end the same after a stop, a repeat or a late file."""
 
 import random
+import shutil
 from contextlib import contextmanager
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from areascore import Settings
+from areascore import Buyer, Settings
 from areascore.jobs import all_jobs
-from areascore.plans import incremental
-from areascore.runtime.limits import MAX_GROUP_ROWS
+from areascore.plans import build, incremental
+from areascore.runtime.limits import MAX_BATCH_BYTES, MAX_GROUP_ROWS
 from areascore.runtime.session import session_settings
 from areascore.sources import tables
-from areascore.sources.inputs import InputError, read_input
+from areascore.sources.inputs import InputError
 from areascore.sources.warehouse import Warehouse
-from areascore.streaming.jobs import stream_sale_dedup, stream_sale_revisions
-from areascore.streaming.tables import PRICE_HISTORY, PRICE_QUOTES
+from areascore.streaming.jobs import (
+    stream_sale_dedup,
+    stream_sale_revisions,
+    stream_shortlist_refresh,
+)
+from areascore.streaming.runner import run_stream, stream_input
+from areascore.streaming.tables import PRICE_HISTORY, PRICE_QUOTES, SALES_FEED
 from areascore.streaming.updates import price_versions
-from tests.datasets import sale, write_rows
-from tests.support import assert_matches_sql, assert_rows, local_frame
+from tests.datasets import boundary, sale, write_rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, local_frame, sample_dir
 
 
 @contextmanager
@@ -124,6 +132,106 @@ def test_the_upsert_goes_on_within_a_year_and_in_any_order(spark, deliver, tmp_p
 
     warehouse = Warehouse(spark, tmp_path / "out")
     assert_rows(warehouse.read(incremental.KEYLESS_SALES).select("purchase_price"), [("1",)])
-    older = read_input(spark, tmp_path, tables.PROPERTY_SALES).filter("purchase_price = '5000'")
+    older = spark.read.parquet(f"{tmp_path}/property_sales.parquet").filter("purchase_price = '5000'")
     incremental.upsert_sales(warehouse, older, "sent-again")
     assert_rows(incremental.sales_upsert(spark, str(tmp_path), output_dir=warehouse.root), current)
+
+
+@pytest.fixture
+def thirds(tmp_path):
+    """The sample boundaries, and a function that delivers one third of the sample sales."""
+    sample = Path(sample_dir("sf0.001"))
+    shutil.copy(sample / "suburb_boundaries.parquet", tmp_path)
+    sales = pq.read_table(sample / "property_sales.parquet")
+    (folder := tmp_path / "property_sales.parquet").mkdir()
+
+    def deliver(third):
+        rows = sales.take(list(range(third, len(sales), 3)))
+        pq.write_table(rows, folder / f"part {third}.parquet")
+
+    return deliver
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_the_upsert_takes_files_in_any_order(spark, tmp_path, thirds, order):
+    run = partial(incremental.sales_upsert, spark, str(tmp_path), output_dir=tmp_path / "out")
+    thirds(order[0])
+    run()
+    thirds(order[1])
+    with stopping_at_write(4, committed=True):
+        run()
+    thirds(order[2])
+    assert_matches_sql(run(), "sales_upsert", sample_dir("sf0.001"))
+    raw = spark.read.parquet(str(tmp_path / "property_sales.parquet"))
+    keyless = Warehouse(spark, tmp_path / "out").read(incremental.KEYLESS_SALES)
+    assert_rows(keyless, raw.filter("dealing_number IS NULL OR property_id IS NULL"))
+
+
+@pytest.mark.parametrize(("order", "after_build"), [((0, 1, 2), False), ((2, 1, 0), True)])
+def test_the_refresh_takes_files_in_any_order(spark, tmp_path, thirds, order, after_build):
+    data_dir, output_dir = str(tmp_path), tmp_path / "out"
+    run = partial(incremental.price_growth_refresh, spark, data_dir, output_dir=output_dir)
+    thirds(order[0])
+    if after_build:
+        build.sales_staging(spark, data_dir, output_dir=output_dir)
+    else:
+        run()
+    thirds(order[1])
+    with stopping_at_write(3, committed=True):
+        run()
+    thirds(order[2])
+    refreshed = run(delivery_from=date(2026, 5, 1))
+    assert_matches_sql(refreshed.drop("change"), "price_growth", sample_dir("sf0.001"))
+    staged = Warehouse(spark, output_dir).read(tables.STAGED_SALES)
+    assert_matches_sql(staged, "sales_staging", sample_dir("sf0.001"))
+
+
+def test_a_delivery_for_one_suburb_reads_only_its_own_partition(spark, tmp_path):
+    def staged(*rows):
+        filled = [(suburb, "", "", "", datetime(2026, 1, 1), price, "") for suburb, price in rows]
+        return local_frame(spark, filled, tables.STAGED_SALES.ddl)
+
+    warehouse = Warehouse(spark, tmp_path)
+    incremental.refresh_prices(warehouse, staged(*((s, 1000) for s in "abcdef")), "one", Settings())
+    files = list(tmp_path.glob("window_sales/*/*/*.parquet"))
+    others = [f for f in files if "a" not in pq.read_table(f)["suburb_id"].to_pylist()]
+    assert others
+    for file in others:
+        # Deliberately corrupted, so that reading it would fail.
+        file.write_bytes(b"not Parquet")
+    incremental.refresh_prices(warehouse, staged(("a", 3000)), "two", Settings())
+    prices = warehouse.read(tables.STAGED_PRICES).select("suburb_id", "median_sale_price_12m")
+    assert_rows(prices, [("a", 2000), *((suburb, 1000) for suburb in "bcdef")])
+
+
+@pytest.mark.parametrize("job", [incremental.sales_upsert, stream_sale_dedup])
+def test_a_replaced_single_file_is_refused(spark, tmp_path, job):
+    file = tmp_path / "property_sales.parquet"
+    write_rows(file, tables.PROPERTY_SALES, [quote(1, 5000)])
+    job(spark, str(tmp_path), output_dir=tmp_path / "out")
+    write_rows(file, tables.PROPERTY_SALES, [quote(1, 5000), quote(2, 6000)])
+    with pytest.raises(InputError, match="changed after it was loaded"):
+        job(spark, str(tmp_path), output_dir=tmp_path / "out")
+
+
+def test_another_buyer_gets_a_new_list_without_new_sales(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        suburb_boundaries=[boundary("1", "Elm")],
+        property_sales=[sale("ELM", 900_000)],
+        census_g01=[{"sal_code_2021": "SAL1", "tot_p_p": 900}],
+    )
+    run = partial(stream_shortlist_refresh, spark, data_dir, output_dir=tmp_path / "out")
+    assert run().count() == 1
+    assert run(buyer=Buyer(budget=800_000)).count() == 0
+
+
+def test_a_micro_batch_is_bounded_in_bytes(spark, tmp_path):
+    for number in range(4):
+        file = tmp_path / "property_sales.parquet" / f"{number}.parquet"
+        write_rows(file, tables.PROPERTY_SALES, [quote(1, 5000)])
+    warehouse, sizes = Warehouse(spark, tmp_path / "out"), []
+    with session_settings(spark, {MAX_BATCH_BYTES.setting: str(2 * file.stat().st_size)}):
+        stream = stream_input(warehouse, str(tmp_path), SALES_FEED, batches=1)
+    run_stream(stream, warehouse, "sizes", lambda rows, _: sizes.append(rows.count()))
+    assert sizes == [2, 2]
