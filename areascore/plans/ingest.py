@@ -115,13 +115,14 @@ def archive_rebuild(
     *,
     settings: Settings = DEFAULT_SETTINGS,
     output_dir: str | None = None,
+    single_file: bool = False,
 ) -> DataFrame:
     """Build all tables and the export straight from landed archives, and return the fact rows.
 
     All districts are pooled. Where a boundary or census code repeats, the last record of the last
     file by path wins. Sales and offences that are delivered twice count twice.
     """
-    files, warehouse = read_landed_files(spark, data_dir), Warehouse(spark, output_dir)
+    files, warehouse = read_landed_files(spark, data_dir), Warehouse(spark, output_dir, settings)
     scans = [
         landing.scan_boundaries(files),
         landing.scan_sales(files),
@@ -139,18 +140,17 @@ def archive_rebuild(
         tables.CENSUS_MEDIANS: census.filter(F.col("part") == "G02"),
         tables.CRIME_COUNTS: crime.select("suburb", *labels, F.col("offences").alias("per_file")),
     }
-    Builder(inputs.__getitem__, warehouse, settings).run()
+    Builder(inputs.__getitem__, warehouse, settings, single_file).run()
     return warehouse.read(tables.FACT)
 
 
 def _decode(scans: Sequence[DataFrame], warehouse: Warehouse) -> list[DataFrame]:
-    """Run each scan once, store and report what could not be read, and return the records."""
-    decoded = [materialize(scan) for scan in scans]
-    errors = warehouse.replace(SCAN_ERRORS, reduce(DataFrame.union, map(rejected_parts, decoded)))
+    """Store and report what the scans could not read, and return their records."""
+    errors = warehouse.replace(SCAN_ERRORS, reduce(DataFrame.union, map(rejected_parts, scans)))
     if examples := [row.asDict() for row in errors.take(LOGGED_ERRORS)]:
-        (full_list,) = warehouse.locations(SCAN_ERRORS)
+        full_list = warehouse.path(SCAN_ERRORS)
         report(SCAN_ERRORS.name, level=logging.WARNING, full_list=full_list, examples=examples)
-    return [accepted_records(scan) for scan in decoded]
+    return [accepted_records(scan) for scan in scans]
 
 
 def _latest(records: DataFrame, *key: str) -> DataFrame:

@@ -12,8 +12,11 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from enum import Enum
+from functools import partial
 from itertools import batched
+from typing import IO
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from areascore.operators.joins import lookup_join
+from areascore.runtime.limits import stored_bytes
+from areascore.runtime.scratch import materialize
+
 ROWS_PER_BATCH = 4096
+READ_BYTES = 2**16
+# A Parquet row group, below which a scan cannot be split.
+MIN_BYTES_PER_CORE = 128 * 2**20
 # The ways in which the standard library reports a damaged, encrypted or exotic archive.
 ZIP_ERRORS = (
     zipfile.BadZipFile,
@@ -61,6 +71,49 @@ class Unusable(Exception):
         self.status = status
 
 
+class VerifyingArchive(zipfile.ZipFile):
+    """An archive that reports damage as :class:`Unusable`, and inflates no member only to check it
+    if a reader has already gone through it to the end."""
+
+    def __init__(self, content: bytes) -> None:
+        if not content:
+            raise Unusable(Status.EMPTY, "the file has no bytes")
+        with _reporting_damage():
+            super().__init__(io.BytesIO(content))
+        self._verified: set[zipfile.ZipInfo] = set()
+
+    def open(self, member: zipfile.ZipInfo, *options: object) -> io.BufferedReader:
+        with _reporting_damage():
+            stream = super().open(member, *options)
+        return io.BufferedReader(_Member(stream, partial(self._verified.add, member)), READ_BYTES)
+
+    def verify_rest(self) -> None:
+        """Check the members that were not read to their end."""
+        for member in self.infolist():
+            if member not in self._verified:
+                with self.open(member) as stream:
+                    while stream.read(READ_BYTES):
+                        pass
+
+
+class _Member(io.RawIOBase):
+    """A member's bytes. The checksum has been compared by the time ``at_end`` is called."""
+
+    def __init__(self, stream: IO[bytes], at_end: Callable[[], None]) -> None:
+        self._stream, self._at_end = stream, at_end
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        with _reporting_damage():
+            data = self._stream.read(len(buffer))
+        if len(data) < len(buffer):
+            self._at_end()
+        buffer[: len(data)] = data
+        return len(data)
+
+
 def is_archive(source: str | None = None) -> Column:
     """Whether a landed file is named like a ZIP and, if given, lies in the ``source`` folder."""
     path = F.col("file_path")
@@ -88,6 +141,9 @@ def scan_archives(files: DataFrame, readers: Mapping[str, MemberReader], columns
     Returns ``file_path``, the reader's name as ``part``, ``status``, ``detail``, ``record_no`` and
     the readers' ``columns``. Records count from 1 and have status 'ok'. A part that cannot be read
     gives a single row that says why, so that one pass finds both the data and the rejects.
+
+    Members are verified as they are read. The result is stored, and the records of an archive that
+    turned out to be damaged are withdrawn from it.
     """
     outcome_columns = "part string, status string, detail string, record_no bigint"
     schema = StructType.fromDDL(f"file_path string, {outcome_columns}, {columns}")
@@ -98,22 +154,37 @@ def scan_archives(files: DataFrame, readers: Mapping[str, MemberReader], columns
         nulls = [pa.nulls(n_rows, kind) for kind in arrow_schema.types[len(given) :]]
         return pa.record_batch(given + nulls, schema=arrow_schema)
 
+    def records(path: str, part: str, chunks: Iterable[Columns]) -> Iterator[pa.RecordBatch]:
+        first = 1
+        for values in filter(None, chunks):
+            n_rows = len(values[0])
+            numbers = np.arange(first, first + n_rows)
+            yield batch_of([path, part, Status.OK.value, None], [numbers, *values], n_rows)
+            first += n_rows
+
     def pieces(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
-        for part, outcome in open_parts(content, readers).items():
-            if isinstance(outcome, Unusable):
-                yield batch_of([path, part, outcome.status.value, str(outcome)], [], 1)
-                continue
-            first = 1
-            for values in filter(None, outcome):
-                n_rows = len(values[0])
-                numbers = np.arange(first, first + n_rows)
-                yield batch_of([path, part, Status.OK.value, None], [numbers, *values], n_rows)
-                first += n_rows
+        problems = {}
+        try:
+            archive = VerifyingArchive(content)
+            for part, reader in readers.items():
+                try:
+                    yield from records(path, part, reader(archive))
+                except Unusable as problem:
+                    problems[part] = problem
+            archive.verify_rest()
+        except Unusable as damage:
+            problems = dict.fromkeys(readers, damage)
+        for part, problem in problems.items():
+            yield batch_of([path, part, problem.status.value, str(problem)], [], 1)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _merged(piece for file in _contents(batches) for piece in pieces(*file))
 
-    return files.select("file_path", "content").mapInArrow(scan, schema)
+    stored = materialize(_over_all_cores(files).mapInArrow(scan, schema))
+    is_record = F.col("status") == Status.OK.value
+    damaged = stored.filter(F.col("status") == Status.UNREADABLE.value).select("file_path")
+    sound = lookup_join(stored.filter(is_record), damaged, ["file_path"], "left_anti")
+    return sound.union(stored.filter(~is_record))
 
 
 def accepted_records(scan: DataFrame) -> DataFrame:
@@ -145,17 +216,9 @@ def open_parts(
 
 
 def open_intact(content: bytes) -> zipfile.ZipFile:
-    """Open an archive and verify all its checksums, so that no reader fails halfway through."""
-    if not content:
-        raise Unusable(Status.EMPTY, "the file has no bytes")
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        for member in archive.infolist():
-            with archive.open(member) as stream:
-                while stream.read(2**20):
-                    pass
-    except ZIP_ERRORS as error:
-        raise Unusable(Status.UNREADABLE, str(error)) from error
+    """Open an archive and verify all its checksums, for readers that look only at its beginning."""
+    archive = VerifyingArchive(content)
+    archive.verify_rest()
     return archive
 
 
@@ -177,6 +240,23 @@ def first_member(
     raise Unusable(Status.MISSING_MEMBER, f"no member like {description}")
 
 
+@contextmanager
+def _reporting_damage() -> Iterator[None]:
+    try:
+        yield
+    except ZIP_ERRORS as error:
+        raise Unusable(Status.UNREADABLE, str(error)) from error
+
+
+def _over_all_cores(files: DataFrame) -> DataFrame:
+    """Deal out the archives if their scan, which is split by compressed bytes, leaves cores idle."""
+    contents = files.select("file_path", "content")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if stored_bytes(files) >= cores * MIN_BYTES_PER_CORE:
+        return contents
+    return contents.repartition(cores, "file_path")
+
+
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     for batch in batches:
         for path, content in zip(batch["file_path"], batch["content"]):

@@ -68,10 +68,11 @@ def csv_headers(files: DataFrame, n_records: int) -> DataFrame:
 
 def shapefile_profiles(files: DataFrame) -> DataFrame:
     """Per usable boundary archive: its shapefile, attribute names, shape counts and extent."""
+    attributes = landing.BOUNDARY_ATTRIBUTES
 
     def rows_of(_path: str, content: bytes) -> Iterator[tuple]:
         try:
-            layer = read_layer(open_intact(content), landing.BOUNDARY_ATTRIBUTES)
+            layer = read_layer(open_intact(content), attributes)
         except Unusable:
             return
         for record in layer.records:

@@ -4,8 +4,8 @@ Each scan holds data rows and one row per part that could not be read. Tell them
 :func:`~areascore.sources.archives.accepted_records` and ``rejected_parts``.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from urllib.parse import unquote
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import batched
 from zipfile import ZipFile
 
 import pyarrow as pa
@@ -48,6 +48,7 @@ BOUNDARY_ATTRIBUTES = ("SAL_CODE21", "SAL_NAME21", "STE_CODE21", "AREASQKM21")
 
 BOX_COLUMNS = "lon_min double, lat_min double, lon_max double, lat_max double"
 BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+FILES_PER_PAGE = 10_000
 
 
 def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +57,39 @@ def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     if holds_landed_table(folder):
         return read_input(spark, data_dir, LANDED_FILES)
     files = files_under(folder, spark.read)
-    # Spark lists a file without bytes but gives it no row, which would hide a failed download.
-    paths = (unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles())
-    listed = (path.removeprefix(f"{folder.qualified_path}/") for path in paths)
-    listing = spark.createDataFrame(pa.table({"file_path": pa.array(listed, pa.string())}))
-    empty = listing.join(files, "file_path", "left_anti").withColumn("content", F.lit(b""))
-    return files.unionByName(empty, allowMissingColumns=True)
+    return files.unionByName(empty_files(spark, data_dir), allowMissingColumns=True)
+
+
+def empty_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``file_path`` and ``content`` of a landing folder's files without bytes; none for a table.
+
+    Spark lists such a file but gives it no row, which would hide a failed download. Its listing is
+    turned into a DataFrame inside the JVM, so the paths never pass through Python.
+    """
+    folder = Folder(spark, data_dir)
+    if holds_landed_table(folder):
+        return spark.createDataFrame([], LANDED_FILES.without("modified_at").ddl).limit(0)
+    files, java = files_under(folder, spark.read), spark._jvm
+    uris = spark._jsparkSession.createDataset(
+        java.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles()),
+        java.org.apache.spark.sql.Encoders.STRING(),
+    )
+    decoded = F.url_decode(F.replace(F.col("value"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(decoded, r"^(\w+):///", "$1:/")
+    listing = DataFrame(uris.toDF(), spark).select(_relative(path, folder))
+    return listing.join(files, "file_path", "left_anti").withColumn("content", F.lit(b""))
+
+
+def dated_pages(empty: DataFrame, data_dir: str) -> Iterator[DataFrame]:
+    """Some of the :func:`empty_files` with their ``modified_at``, a bounded number at a time."""
+    spark = empty.sparkSession
+    folder = Folder(spark, data_dir)
+    for page in batched(empty.select("file_path").toLocalIterator(), FILES_PER_PAGE):
+        paths = [row.file_path for row in page]
+        times = {"file_path": paths, "millis": [folder.modified_millis(path) for path in paths]}
+        modified_at = F.timestamp_millis("millis").cast("timestamp_ntz").alias("modified_at")
+        dated = spark.createDataFrame(pa.table(times))
+        yield dated.select("file_path", modified_at, F.lit(b"").alias("content"))
 
 
 def holds_landed_table(folder: Folder) -> bool:
@@ -77,7 +105,7 @@ def files_under(folder: Folder, reader: DataFrameReader | DataStreamReader) -> D
     """The non-empty files of a landing folder, with paths relative to it."""
     reader = reader.format("binaryFile").schema(BINARY_FILE_COLUMNS)
     return reader.load(folder.path, recursiveFileLookup=True).select(
-        F.substr("path", F.lit(len(f"{folder.qualified_path}/") + 1)).alias("file_path"),
+        _relative(F.col("path"), folder),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         "content",
     )
@@ -150,5 +178,9 @@ def scan_boundaries(files: DataFrame) -> DataFrame:
     return scan.withColumn("areasqkm21", parse_number(F.col("areasqkm21")))
 
 
+def _relative(path: Column, folder: Folder) -> Column:
+    return F.substr(path, F.lit(len(f"{folder.qualified_path}/") + 1)).alias("file_path")
+
+
 def _text_columns(names: Iterable[str]) -> str:
     return ", ".join(f"{quote_name(name)} string" for name in names)

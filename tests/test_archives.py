@@ -16,6 +16,7 @@ from hypothesis import strategies as st
 from areascore.functions.text import column_name
 from areascore.plans import ingest
 from areascore.sources import tables, zipped_csv
+from areascore.sources.archives import VerifyingArchive
 from areascore.sources.inputs import InputError
 from areascore.sources.landing import BOUNDARY_ATTRIBUTES, CENSUS_HEADERS, SALE_HEADERS
 from areascore.sources.warehouse import Warehouse
@@ -187,11 +188,33 @@ def landing_dir(tmp_path):
 
 
 def test_the_stream_follows_a_real_landing_folder(spark, landing_dir, tmp_path):
-    ledger = stream_archive_ingest(spark, landing_dir, batches=1, output_dir=tmp_path / "out")
-    assert ("sales/a/cut.zip", "unreadable") in ledger.select("file_path", "status").collect()
+    for _ in range(2):
+        ledger = stream_archive_ingest(spark, landing_dir, batches=1, output_dir=tmp_path / "out")
+    expected = [(path, FILES[path][1]) for path in FILES if fnmatchcase(path, "sales/*.zip")]
+    assert ("sales/a/empty.zip", "empty") in expected
+    assert_rows(ledger.dropna(subset="modified_at").select("file_path", "status"), expected)
     assert_rows(Warehouse(spark, tmp_path / "out").read(LANDED_SALES), ALL_SALES)
 
 
+def test_damage_that_shows_only_at_the_end_withdraws_all_records(spark, tmp_path):
+    text = ",".join(SALE_HEADERS) + "\n" + "ELM,1,2,3,4,5,6,7\n" * 300_000
+    sound = zipped({"sales.csv": text + "last", "notes.txt": "note"}, zipfile.ZIP_STORED)
+    # Deliberately corrupted: once the wanted member's last record, once another member.
+    ends = [b"lastPK", b"notePK"]
+    damaged = {f"sales/a/{no}.zip": sound.replace(end, b"XXXXPK") for no, end in enumerate(ends)}
+    data_dir = write_tables(tmp_path, landed_files=landed({"sales/a/sound.zip": sound, **damaged}))
+    records = ingest.zip_csv_scan(spark, data_dir).groupBy("file_path").count()
+    assert_rows(records, [("sales/a/sound.zip", 300_001)])
+
+
+def test_a_member_that_was_read_is_not_inflated_again():
+    archive = VerifyingArchive(zipped({"wanted.csv": "a,b\n" * 50_000, "other.txt": "x"}))
+    archive.read(archive.getinfo("wanted.csv"))
+    with patch.object(archive, "open", wraps=archive.open) as opened:
+        archive.verify_rest()
+    assert [call.args[0].filename for call in opened.call_args_list] == ["other.txt"]
+
+
 def test_validation_of_a_real_landing_folder(spark, landing_dir, tmp_path):
     statuses = ingest.landing_validation(spark, landing_dir, output_dir=tmp_path / "out")
     expected = [
