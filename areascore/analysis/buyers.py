@@ -1,109 +1,92 @@
 """Shortlists for many buyers at once, without a row for every buyer and suburb.
 
-Each task scores its batch of fact rows for every buyer with vector arithmetic and passes on only
-each buyer's best few. Spark then merges those. The arithmetic is that of
-:mod:`areascore.stages.scoring`, term by term, so both give the same lists.
+Buyers and fact rows are both cut into blocks of bounded size. A task scores one block of rows for
+one block of buyers with vector arithmetic, and passes on only each buyer's best few. Spark then
+merges those. The arithmetic is that of :mod:`areascore.stages.scoring`, term by term, so both give
+the same lists.
 """
 
-from collections.abc import Iterator, Mapping
-from dataclasses import astuple, replace
-from functools import reduce
-from itertools import batched, product
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import astuple
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascore.config import Buyer, Weights
 from areascore.functions.measures import TIE_DECIMALS
 from areascore.operators.ranking import top_rows_per_group
+from areascore.runtime.limits import MAX_GROUP_ROWS
 from areascore.runtime.scratch import materialize
-from areascore.sources.tables import FACT
+from areascore.sources.tables import BUYER_PROFILES, FACT
 from areascore.stages.pillars import SCORE_COLUMNS
 from areascore.stages.scoring import TIE_BREAKERS, best_first, is_eligible
 
-# Saved profiles travel to the tasks as parameters, this many at a time.
-PROFILES_PER_PASS = 2000
+PROFILES_PER_TASK = 2000
 LISTED_COLUMNS = (*TIE_BREAKERS, "median_sale_price_12m")
+# How many of the rows with the highest total a task keeps, to rule out the rows that they beat.
+N_LEADERS = 256
 
 
-def top_lists(fact: DataFrame, buyers: Mapping[int, Buyer], k: int) -> DataFrame:
-    """Each buyer's ``k`` best eligible fact rows, with ``buyer_id``, ``position`` and score."""
-    schema = f"{FACT.only(*LISTED_COLUMNS).ddl}, buyer_id bigint, composite double"
+def top_lists(fact: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
+    """Each profile's ``k`` best eligible fact rows, with ``position`` and ``composite``."""
 
-    def best_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def best_of(unsorted: pa.Table, page: pa.Table) -> pa.Table:
         tie_order = [(name, "ascending") for name in TIE_BREAKERS]
-        for unsorted in batches:
-            batch = unsorted.sort_by(tie_order, null_placement="at_start")
-            scores = _pillar_scores(batch)
-            price, residents = _floats(batch["median_sale_price_12m"]), _floats(batch["total_pop"])
-            rows, buyer_ids, composites = [], [], []
-            for buyer_id, buyer in buyers.items():
-                affordable = price <= buyer.budget if buyer.under_budget_only else True
-                eligible = np.flatnonzero(affordable & (residents >= buyer.min_pop))
-                composite = _composite(scores, buyer.weights)
-                best = eligible[_highest(_comparable(composite[eligible]), k)]
-                rows.extend(best)
-                buyer_ids.extend([buyer_id] * len(best))
-                composites.extend(composite[best])
-            yield (
-                batch.select(LISTED_COLUMNS)
-                .take(pa.array(rows, pa.int64()))
-                .append_column("buyer_id", pa.array(buyer_ids, pa.int64()))
-                .append_column("composite", pa.array(composites, pa.float64()))
-            )
+        block = unsorted.sort_by(tie_order, null_placement="at_start")
+        scores = _pillar_scores(block)
+        price, residents = _floats(block["median_sale_price_12m"]), _floats(block["total_pop"])
+        rows, profile_ids, composites = [], [], []
+        for profile in page.to_pylist():
+            affordable = price <= profile["budget"] if profile["under_budget_only"] else True
+            eligible = np.flatnonzero(affordable & (residents >= profile["min_pop"]))
+            composite = _composite(scores, profile)
+            best = eligible[_highest(_comparable(composite[eligible]), k)]
+            rows.extend(best)
+            profile_ids.extend([profile["profile_id"]] * len(best))
+            composites.extend(composite[best])
+        return (
+            block.select(LISTED_COLUMNS)
+            .take(pa.array(rows, pa.int64()))
+            .append_column("profile_id", pa.array(profile_ids, pa.int64()))
+            .append_column("composite", pa.array(composites, pa.float64()))
+        )
 
     needed = fact.select(*LISTED_COLUMNS, "total_pop", *SCORE_COLUMNS)
-    return top_rows_per_group(needed.mapInArrow(best_of, schema), ["buyer_id"], best_first(), k)
+    schema = f"{FACT.only(*LISTED_COLUMNS).ddl}, profile_id bigint, composite double"
+    contenders = _block_by_block(needed, profiles, best_of, schema)
+    return top_rows_per_group(contenders, ["profile_id"], best_first(), k)
 
 
-def ranked_top_lists(fact: DataFrame, buyers: Mapping[int, Buyer], k: int) -> DataFrame:
+def lists_for_profiles(fact: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
     """:func:`top_lists` with each row's ``rank`` among all fact rows, eligible or not.
 
     A second pass counts the rows that beat each listed score, of which there are ``k`` per buyer.
     """
-    lists = materialize(top_lists(fact, buyers, k))
-    best_scores = F.sort_array(F.collect_list("composite"), asc=False)
-    listed = dict(lists.groupBy("buyer_id").agg(best_scores).collect())
-
-    def count_better(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        better = {buyer_id: np.zeros(len(marks), np.int64) for buyer_id, marks in listed.items()}
-        for batch in batches:
-            scores = _pillar_scores(batch)
-            for buyer_id, marks in listed.items():
-                field = np.sort(-_comparable(_composite(scores, buyers[buyer_id].weights)))
-                better[buyer_id] += np.searchsorted(field, -_comparable(np.array(marks)))
-        for buyer_id, counts in better.items():
-            positions = np.arange(1, len(counts) + 1, dtype=np.int32)
-            columns = [np.full(len(counts), buyer_id), positions, counts]
-            yield pa.record_batch(columns, names=["buyer_id", "position", "n_better"])
 
+    def count_better(block: pa.Table, page: pa.Table) -> pa.Table:
+        scores, counts = _pillar_scores(block), []
+        for profile in page.to_pylist():
+            field = np.sort(-_comparable(_composite(scores, profile)))
+            counts.append(np.searchsorted(field, -_comparable(np.array(profile["marks"]))))
+        counts = pa.array(counts, pa.list_(pa.int64()))
+        return pa.table({"profile_id": page["profile_id"], "counts": counts})
+
+    lists = materialize(top_lists(fact, profiles, k))
+    marks = F.sort_array(F.collect_list("composite"), asc=False).alias("marks")
+    marked = materialize(profiles.join(lists.groupBy("profile_id").agg(marks), "profile_id"))
+    schema = "profile_id bigint, counts array<bigint>"
     ranks = (
-        fact.select(*SCORE_COLUMNS)
-        .mapInArrow(count_better, "buyer_id bigint, position int, n_better bigint")
-        .groupBy("buyer_id", "position")
+        _block_by_block(fact.select("suburb_id", *SCORE_COLUMNS), marked, count_better, schema)
+        .select("profile_id", F.posexplode("counts").alias("place", "n_better"))
+        .groupBy("profile_id", (F.col("place") + 1).alias("position"))
         .agg((F.sum("n_better") + 1).alias("rank"))
     )
-    return lists.join(ranks, ["buyer_id", "position"])
-
-
-def lists_for_profiles(fact: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
-    """The ranked top list of every saved profile."""
-    pages = batched(profiles.toLocalIterator(), PROFILES_PER_PASS)
-    lists = [
-        materialize(ranked_top_lists(fact, {row.profile_id: _buyer_of(row) for row in page}, k))
-        for page in pages
-    ]
-    return reduce(DataFrame.unionByName, lists or [ranked_top_lists(fact, {}, k)]).select(
-        F.col("buyer_id").alias("profile_id"),
-        "position",
-        "rank",
-        "suburb_id",
-        "suburb_name",
-        "composite",
-        "median_sale_price_12m",
-    )
+    figures = "suburb_id", "suburb_name", "composite", "median_sale_price_12m"
+    return lists.join(ranks, ["profile_id", "position"]).select(*ranks.columns, *figures)
 
 
 def weight_grid(steps: int) -> list[Weights]:
@@ -117,32 +100,74 @@ def weight_grid(steps: int) -> list[Weights]:
 
 def top_five_frequency(fact: DataFrame, buyer: Buyer, steps: int) -> DataFrame:
     """How often each suburb makes the buyer's top five as the weights run over the whole grid."""
-    variants = dict(enumerate(replace(buyer, weights=weights) for weights in weight_grid(steps)))
-    lists = top_lists(fact.filter(is_eligible(buyer)), variants, 5)
-    n_top5 = F.count_distinct("buyer_id")
+    filters = buyer.budget, buyer.under_budget_only, buyer.min_pop
+    grid = [(no, *astuple(weights), *filters) for no, weights in enumerate(weight_grid(steps))]
+    columns = pa.table(dict(zip(BUYER_PROFILES.columns, zip(*grid))))
+    variants = fact.sparkSession.createDataFrame(columns, BUYER_PROFILES.ddl)
+    lists = top_lists(_without_outclassed(fact.filter(is_eligible(buyer)), 5), variants, 5)
+    n_top5 = F.count_distinct("profile_id")
     return lists.groupBy("suburb_id", "suburb_name").agg(
         n_top5.cast("int").alias("n_top5"),
         F.count_if(F.col("position") == 1).cast("int").alias("n_first"),
         F.min("position").alias("best_position"),
-        (n_top5 / len(variants)).alias("top5_share"),
+        (n_top5 / len(grid)).alias("top5_share"),
     )
 
 
-def _buyer_of(profile: Row) -> Buyer:
-    weights = Weights(profile.w_aff, profile.w_com, profile.w_lif, profile.w_gro)
-    return Buyer(weights, profile.budget, profile.under_budget_only, profile.min_pop)
+def _without_outclassed(fact: DataFrame, k: int) -> DataFrame:
+    """Drop rows that ``k`` others beat on every pillar by more than a tie can bridge.
+
+    No weights that add up to 1 can put such a row among the best ``k``.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaders = np.empty((0, len(SCORE_COLUMNS)))
+        for batch in batches:
+            points = np.column_stack(_pillar_scores(batch))
+            pool = np.vstack([leaders, points])
+            leaders = pool[_highest(pool.sum(axis=1), N_LEADERS)]
+            is_beaten = (leaders[:, None] > points + 2 * 10.0**-TIE_DECIMALS).all(axis=2)
+            yield batch.filter(is_beaten.sum(axis=0) < k)
+
+    needed = fact.select(*LISTED_COLUMNS, "total_pop", *SCORE_COLUMNS)
+    return materialize(needed.mapInArrow(thin, needed.schema))
+
+
+def _block_by_block(
+    rows: DataFrame,
+    profiles: DataFrame,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply ``work`` to each block of rows with each page of profiles."""
+    n_blocks = math.ceil(max(rows.count(), 1) / MAX_GROUP_ROWS.get(rows.sparkSession))
+    n_pages = math.ceil(max(profiles.count(), 1) / PROFILES_PER_TASK)
+
+    def own(key: str, count: int) -> Column:
+        return F.pmod(F.hash(key), F.lit(count))
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    blocks = rows.select("*", own("suburb_id", n_blocks).alias("block"), every(n_pages).alias("page"))
+    pages = profiles.select(
+        "*", every(n_blocks).alias("block"), own("profile_id", n_pages).alias("page")
+    )
+    meetings = blocks.groupBy("block", "page").cogroup(pages.groupBy("block", "page"))
+    return meetings.applyInArrow(work, schema)
 
 
-def _floats(values: pa.Array) -> np.ndarray:
+def _floats(values: pa.ChunkedArray) -> np.ndarray:
     """A numeric column with NaN for null, which fails every comparison just as null does."""
-    return values.to_numpy(zero_copy_only=False).astype(np.float64)
+    return values.to_numpy().astype(np.float64)
 
 
-def _pillar_scores(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [batch[name].fill_null(0.0).to_numpy() for name in SCORE_COLUMNS]
+def _pillar_scores(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    return [rows[name].fill_null(0.0).to_numpy() for name in SCORE_COLUMNS]
 
 
-def _composite(scores: list[np.ndarray], weights: Weights) -> np.ndarray:
+def _composite(scores: list[np.ndarray], profile: dict) -> np.ndarray:
+    weights = Weights(profile["w_aff"], profile["w_com"], profile["w_lif"], profile["w_gro"])
     return sum(score * weight for score, weight in zip(scores, astuple(weights))) / weights.divisor
 
 

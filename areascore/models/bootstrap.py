@@ -3,7 +3,7 @@
 Each resample draws every suburb's sales again, with replacement, and rebuilds the whole ranking.
 The sales are never copied for this. The middle of ``n`` sorted uniform draws follows a beta
 distribution, so the place that a resample's median has among the sorted prices can be drawn
-directly, and only the prices near the middle are needed to look it up.
+directly. Of a suburb too large for one task, only the prices at those places are gathered.
 
 Resampling alone understates the doubt about small samples, and sees none in a single sale: the
 variance that it misses is that of one price divided by ``n`` squared. So that much noise is added,
@@ -12,14 +12,14 @@ going by how widely log prices spread within a typical suburb.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascore.analysis.scenarios import rank_scenarios
 from areascore.config import Settings, Weights
-from areascore.functions.arrays import sorted_quantile
+from areascore.functions.arrays import count_below, sorted_quantile
 from areascore.operators.joins import lookup_join
-from areascore.operators.quantiles import Quantile, grouped_quantiles
+from areascore.operators.quantiles import Quantile, grouped_quantiles, split_by_group_size
 from areascore.operators.ranking import value_positions
 from areascore.runtime import limits
 from areascore.runtime.scratch import materialize
@@ -27,9 +27,6 @@ from areascore.stages.prices import growth_of, with_price_window
 
 # The scenario that holds the sales as they are.
 OBSERVED = 0
-# Prices are kept up to this many times the root of n from the middle. That is eight standard
-# deviations of a resampled median's place, which one draw in 10 ** 15 goes beyond.
-REACH = 4
 GROUP = ("suburb_id", "price_window")
 
 
@@ -87,15 +84,14 @@ def rank_intervals(
 
 def resampled_medians(prices: DataFrame, resamples: int, spread: float, seed: int) -> DataFrame:
     """Per suburb, both windows' counts and lists of medians: the observed one, then the draws."""
-    sizes = prices.groupBy(*GROUP).agg(F.count("*").alias("n"))
-    n, first, beyond = F.col("n"), F.col("n_below"), F.col("n_below") + F.col("n_equal")
-    central = (beyond >= n / 2 - REACH * F.sqrt(n)) & (first <= n / 2 + REACH * F.sqrt(n))
-    ladders = (
-        lookup_join(value_positions(prices, "price", GROUP), sizes, GROUP)
-        .filter(central)
-        .groupBy(*GROUP, "n")
-        .agg(F.sort_array(F.collect_list(F.struct("n_below", "price"))).alias("ladder"))
-    )
+    # Seeding by group makes the draws the same under any partitioning and after any retry.
+    group_seed, n = F.xxhash64(F.lit(seed), *GROUP), F.col("n")
+    ordinary, large = split_by_group_size(prices, GROUP)
+    in_order = F.sort_array(F.collect_list("price"))
+    rungs = F.transform(in_order, lambda price, place: _rung(place.cast("bigint"), price))
+    ladders = ordinary.groupBy(*GROUP).agg(F.count("*").alias("n"), rungs.alias("ladder"))
+    if large is not None:
+        ladders = ladders.union(_drawn_rungs(large, group_seed, resamples))
 
     @F.arrow_udf("array<double>")
     def draw(seeds: pa.Array, sizes: pa.Array, starts: pa.Array, values: pa.Array) -> pa.Array:
@@ -103,8 +99,6 @@ def resampled_medians(prices: DataFrame, resamples: int, spread: float, seed: in
         medians = [_medians(*group, resamples, spread) for group in groups]
         return pa.array(medians, pa.list_(pa.float64()))
 
-    # Seeding by group makes the draws the same under any partitioning and after any retry.
-    group_seed = F.xxhash64(F.lit(seed), *GROUP)
     drawn = ladders.withColumn("medians", draw(group_seed, n, "ladder.n_below", "ladder.price"))
     columns = []
     for window in ("current", "base"):
@@ -114,6 +108,31 @@ def resampled_medians(prices: DataFrame, resamples: int, spread: float, seed: in
     return drawn.groupBy("suburb_id").agg(*columns)
 
 
+def _rung(first_place: Column, price: Column) -> Column:
+    return F.struct(first_place.alias("n_below"), price.alias("price"))
+
+
+def _drawn_rungs(prices: DataFrame, group_seed: Column, resamples: int) -> DataFrame:
+    """For large groups, ``n`` and a ``ladder`` of just the prices on which the draws will land."""
+
+    @F.arrow_udf("array<bigint>")
+    def landing_places(seeds: pa.Array, sizes: pa.Array) -> pa.Array:
+        groups = zip(seeds.to_pylist(), sizes.to_pylist())
+        places = [np.unique(_middle_places(_generator(seed), n, resamples)) for seed, n in groups]
+        return pa.array(places, pa.list_(pa.int64()))
+
+    sizes = prices.groupBy(*GROUP).agg(F.count("*").alias("n"))
+    wanted = materialize(sizes.withColumn("places", landing_places(group_seed, "n")))
+    first, beyond = F.col("n_below"), F.col("n_below") + F.col("n_equal")
+    before, through = (count_below(F.col("places"), 2 * resamples + 2, x) for x in (first, beyond))
+    return (
+        lookup_join(value_positions(prices, "price", GROUP), wanted, GROUP)
+        .filter(before < through)
+        .groupBy(*GROUP, "n")
+        .agg(F.sort_array(F.collect_list(_rung(first, F.col("price")))).alias("ladder"))
+    )
+
+
 def _typical_spread(prices: DataFrame) -> float:
     """The median, over suburbs and windows, of the standard deviation of log price."""
     spreads = prices.groupBy(*GROUP).agg(F.stddev_samp(F.log("price")).alias("spread"))
@@ -125,13 +144,22 @@ def _medians(
 ) -> np.ndarray:
     """The median of ``n`` sorted prices, then those of ``count`` resamples of them.
 
-    ``starts`` gives the zero-based place at which each distinct price first occurs.
+    ``starts`` gives the zero-based place from which each of the ``prices`` holds.
     """
-    rng = np.random.default_rng(seed % 2**64)
+    rng = _generator(seed)
+    steps = np.searchsorted(starts, _middle_places(rng, n, count), side="right") - 1
+    noise = np.append(0, rng.normal(0, spread / n, count))
+    return np.take(prices, steps).mean(axis=0) * np.exp(noise)
+
+
+def _middle_places(rng: np.random.Generator, n: int, count: int) -> np.ndarray:
+    """Where the two middle values lie among ``n`` sorted ones: as observed, then per resample."""
     lower = rng.beta((n + 1) // 2, n // 2 + 1, count)
     # For an even count, the other middle draw is the least of the n / 2 that lie above the first.
     upper = lower if n % 2 else lower + (1 - lower) * rng.beta(1, n // 2, count)
-    places = np.column_stack([((n - 1) // 2, n // 2), np.floor(np.stack([lower, upper]) * n)])
-    steps = np.maximum(np.searchsorted(starts, places, side="right") - 1, 0)
-    noise = np.append(0, rng.normal(0, spread / n, count))
-    return np.take(prices, steps).mean(axis=0) * np.exp(noise)
+    drawn = np.floor(np.stack([lower, upper]) * n)
+    return np.column_stack([((n - 1) // 2, n // 2), drawn]).astype(np.int64)
+
+
+def _generator(seed: int) -> np.random.Generator:
+    return np.random.default_rng(seed % 2**64)

@@ -19,23 +19,30 @@ from areascore.functions.measures import relative_change, total_of, winsorize
 from areascore.operators.joins import lookup_join
 from areascore.operators.quantiles import Quantile, grouped_quantiles
 from areascore.operators.scaling import as_constants
+from areascore.runtime.reporting import report
 from areascore.runtime.scratch import materialize
 from areascore.stages.prices import in_current_window
-from areascore.stages.sales import dwelling_type, square_metres
+from areascore.stages.sales import AREA_COLUMNS, DWELLING_COLUMNS, dwelling_type, square_metres
 
-# Training leaves out prices beyond this factor from their suburb's median: mostly typing errors.
-MAX_PRICE_FACTOR = 4
+INPUT_COLUMNS = ("property_id", *DWELLING_COLUMNS, *AREA_COLUMNS)
+# A price this many times above or below its suburb's median is as likely a typing error as not.
+DOUBTFUL_FACTOR = 4.0
+# How steeply a sale's weight falls around that distance.
+DOUBT_STEEPNESS = 12
 # Areas are clamped to this range of square metres; beyond it, more land adds little to a home.
 SMALLEST_AREA, LARGEST_AREA = 10.0, 4000.0
 # Just enough ridge penalty to keep the fit defined when two features coincide.
 RIDGE = 1e-6
 
 
-def value_recent_sales(sales: DataFrame, settings: Settings) -> DataFrame:
+def value_recent_sales(
+    sales: DataFrame, settings: Settings, doubtful_factor: float = DOUBTFUL_FACTOR
+) -> DataFrame:
     """Learn from the sales before the last year, and price that year's sales.
 
     ``baseline_price`` is the suburb's earlier median. A suburb without earlier sales is treated
     like the market as a whole. Both prices are null if there is nothing to learn from.
+    Every earlier sale counts: by half at ``doubtful_factor`` from that median, and less beyond.
     """
     features = _features(settings.as_of)
     listed = "suburb_id", "property_id", F.col("contract_date").cast("date"), "price"
@@ -46,10 +53,12 @@ def value_recent_sales(sales: DataFrame, settings: Settings) -> DataFrame:
     median = {"baseline_price": Quantile("price")}
     medians = grouped_quantiles(training, ["suburb_id"], median)
     distance = F.abs(F.col("log_price") - F.log("baseline_price"))
-    plausible = distance <= math.log(MAX_PRICE_FACTOR)
-    examples = lookup_join(training, medians, ["suburb_id"]).filter(plausible)
+    weight = 1 / (1 + F.pow(distance / math.log(doubtful_factor), DOUBT_STEEPNESS))
+    examples = lookup_join(training, medians, ["suburb_id"]).withColumn("weight", weight)
     variables = [*features, "log_price"]
     local = materialize(_suburb_moments(examples, variables))
+    counts = local.agg(*(F.sum(name).alias(name) for name in ("n_examples", "n_doubtful")))
+    report("sale_price_training", **counts.first().asDict())
     means = [f"mean_{name}" for name in variables]
     market = as_constants(local.selectExpr(*(f"sum(n * {m}) / sum(n) AS {m}" for m in means)))
     market |= as_constants(grouped_quantiles(training, [], median))
@@ -94,12 +103,14 @@ def _features(as_of: date) -> dict[str, Column]:
 
 
 def _suburb_moments(examples: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Per suburb: ``n`` examples, each variable's mean, and the summed product of each pair."""
+    """Per suburb: the total weight ``n``, weighted means, and weighted sums of all products."""
     pairs = combinations_with_replacement(variables, 2)
     return examples.groupBy("suburb_id", "baseline_price").agg(
-        F.count("*").alias("n"),
-        *(F.expr(f"avg({name}) AS mean_{name}") for name in variables),
-        *(F.expr(f"sum({a} * {b}) AS {a}_by_{b}") for a, b in pairs),
+        F.count("*").alias("n_examples"),
+        F.count_if(F.col("weight") < 0.5).alias("n_doubtful"),
+        F.sum("weight").alias("n"),
+        *(F.expr(f"sum(weight * {name}) / sum(weight) AS mean_{name}") for name in variables),
+        *(F.expr(f"sum(weight * {a} * {b}) AS {a}_by_{b}") for a, b in pairs),
     )
 
 

@@ -1,7 +1,6 @@
 """Iterative computations over edge lists. Every pass is stored, so lineage stays short."""
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import count
 
 import pyarrow as pa
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from areascore.operators.joins import lookup_join
 from areascore.runtime.limits import MAX_GROUP_ROWS
-from areascore.runtime.scratch import materialize
+from areascore.runtime.scratch import Passes, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -44,24 +43,21 @@ def spread_means(known: DataFrame, edges: DataFrame) -> DataFrame:
     of the first answers it gets and keeps it. Returns ``node``, ``value``, ``hops`` and
     ``n_sources`` for the known nodes and for every node reached.
     """
-    frontier = known.select("node", "value", F.lit(0).alias("hops"), F.lit(0).alias("n_sources"))
-    reached = [frontier]
-    waiting = edges.select("node", "other")
+    reached = known.select("node", "value", F.lit(0).alias("hops"), F.lit(0).alias("n_sources"))
+    filled, frontier = reached.limit(0), reached
+    waiting, passes = edges.select("node", "other"), Passes()
     for hops in count(1):
-        # Older values need no second look: whoever could use them is no longer waiting.
-        answers = frontier.select(F.col("node").alias("other"), "value")
-        asked = materialize(lookup_join(waiting, answers, ["other"], "left"))
-        answered = asked.filter(F.col("value").isNotNull())
-        if answered.isEmpty():
-            break
-        frontier = answered.groupBy("node").agg(
-            F.avg("value").alias("value"),
-            F.lit(hops).alias("hops"),
-            F.count("*").cast("int").alias("n_sources"),
-        )
-        reached.append(frontier)
-        waiting = lookup_join(asked.drop("value"), frontier.select("node"), ["node"], "left_anti")
-    return reduce(DataFrame.unionByName, reached)
+        with passes.next():
+            # Older values need no second look: whoever could use them is no longer waiting.
+            answers = frontier.select(F.col("node").alias("other"), "value")
+            asked = materialize(lookup_join(waiting, answers, ["other"], "left"))
+            answered = asked.filter(F.col("value").isNotNull()).groupBy("node")
+            means = answered.agg(F.avg("value"), F.lit(hops), F.count("*").cast("int"))
+            filled = materialize(filled.union(means))
+        frontier = filled.filter(F.col("hops") == hops)
+        if frontier.isEmpty():
+            return reached.union(filled)
+        waiting = asked.drop("value").join(frontier, "node", "left_anti")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A point beaten anywhere is beaten everywhere, so each task first drops what it can on its own.
 The survivors are regrouped into blocks of bounded size and thinned again for as long as that
-pays. Should more than one block remain, the blocks are checked against each other.
+pays. Should more than one block remain, the points are laid out along a grid, so that each block
+covers a small box, and a block meets only those whose box reaches above its own on every axis.
 """
 
 import math
@@ -14,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from areascore.functions.arrays import constant_array, count_below
 from areascore.operators.joins import lookup_join
+from areascore.operators.ranking import numbered_rows
 from areascore.runtime.scratch import materialize
 
 BLOCK_ROWS = 20_000
@@ -39,7 +42,10 @@ def skyline(df: DataFrame, criteria: Sequence[Column], block_rows: int = BLOCK_R
     while 1 < blocks <= previous_blocks / 2:
         front = materialize(_thin_blocks(front, blocks))
         blocks, previous_blocks = math.ceil(front.count() / block_rows), blocks
-    front = _thin_blocks(front, 1) if blocks <= 1 else _check_across_blocks(front, blocks)
+    if blocks <= 1:
+        front = _thin_blocks(front, 1)
+    else:
+        front = _check_across_blocks(_in_boxes(front, blocks, block_rows))
     return lookup_join(contenders, front, names, "left_semi").select(*df.columns)
 
 
@@ -57,22 +63,45 @@ def _thin_blocks(points: DataFrame, blocks: int) -> DataFrame:
     return grouped.applyInPandas(thin, points.schema)
 
 
-def _check_across_blocks(points: DataFrame, blocks: int) -> DataFrame:
-    """Keep the points that survive a meeting with each block. A task holds two blocks."""
+def _in_boxes(points: DataFrame, blocks: int, block_rows: int) -> DataFrame:
+    """Add a ``block`` number, going through a grid that has about one cell per block."""
     axes = points.columns
-    home, every = _home_block(points, blocks), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    holders = points.select(*axes, home.alias("held"), every.alias("rival"))
-    rivals = points.toDF(*axes).select(*axes, every.alias("held"), home.alias("rival"))
+    steps = max(math.ceil(blocks ** (1 / len(axes))), 2)
+    cuts = points.approxQuantile(axes, [step / steps for step in range(1, steps)], 0.01)
+    cells = [
+        count_below(constant_array(own, "double"), len(own), F.col(axis))
+        for axis, own in zip(axes, cuts)
+    ]
+    block = F.floor((F.col("position") - 1) / block_rows).alias("block")
+    return numbered_rows(points, [*cells, *axes]).select(*axes, block)
+
+
+def _check_across_blocks(boxed: DataFrame) -> DataFrame:
+    """Keep the points that survive each block that could beat them. A task holds two blocks."""
+    points = boxed.drop("block")
+    axes = points.columns
+    corners = (F.array(*map(extreme, axes)) for extreme in (F.min, F.max))
+    # One row comes back per block.
+    _, lows, highs = map(np.array, zip(*sorted(boxed.groupBy("block").agg(*corners).collect())))
+    threats = [np.flatnonzero((highs >= low).all(axis=1)) for low in lows]
+    plan = pa.table({"held": np.arange(len(threats)), "threats": threats})
+    pairs = boxed.sparkSession.createDataFrame(plan).select(
+        "held", F.size("threats").alias("n_rivals"), F.explode("threats").alias("rival")
+    )
+    holders = boxed.withColumnRenamed("block", "held").join(pairs, "held")
+    rivals = boxed.withColumnRenamed("block", "rival").join(pairs, "rival")
+    rivals = rivals.toDF(*rivals.columns)
 
     def survivors(held: pd.DataFrame, rival: pd.DataFrame) -> pd.DataFrame:
         left = held[axes].to_numpy()
         for point in rival[axes].to_numpy():
             left = left[~_beaten_by(point, left)]
-        return pd.DataFrame(left, columns=axes)
+        return pd.DataFrame(left, columns=axes).assign(n_rivals=held["n_rivals"].iloc[0])
 
     meetings = holders.groupBy("held", "rival").cogroup(rivals.groupBy("held", "rival"))
-    survived = meetings.applyInPandas(survivors, points.schema).groupBy(*axes).count()
-    return survived.filter(F.col("count") == blocks).drop("count")
+    survived = meetings.applyInPandas(survivors, f"{points.schema.toDDL()}, n_rivals int")
+    counted = survived.groupBy(*axes, "n_rivals").count()
+    return counted.filter(F.col("count") == F.col("n_rivals")).select(*axes)
 
 
 def _unbeaten(points: np.ndarray) -> np.ndarray:

@@ -12,11 +12,18 @@ from areascore.sources.tables import CRIME_COUNTS, PROPERTY_SALES
 
 
 def sale_price_model(
-    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    doubtful_factor: float = valuation.DOUBTFUL_FACTOR,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Value the last year's sales from place, type, size and date, learning from earlier ones."""
-    sales = Study(spark, data_dir, settings).staged_sales()
-    valued = materialize(valuation.value_recent_sales(sales, settings))
+    """Value the last year's sales from place, type, size and date, learning from earlier ones.
+
+    A price that is ``doubtful_factor`` times above or below its suburb's median counts half.
+    """
+    sales = Study(spark, data_dir, settings, valuation.INPUT_COLUMNS).staged_sales()
+    valued = materialize(valuation.value_recent_sales(sales, settings, doubtful_factor))
     report("sale_price_model", **valuation.valuation_errors(valued).first().asDict())
     return valued
 
@@ -49,7 +56,7 @@ def property_nature_classifier(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Classify the records without a usable nature, tested on the last year's deliveries."""
-    raw = Study(spark, data_dir).read(PROPERTY_SALES)
+    raw = Study(spark, data_dir, needs=nature.INPUT_COLUMNS).read(PROPERTY_SALES)
     predictions = materialize(nature.predict_natures(raw, years_before(settings.as_of, 1)))
     quality = nature.precision_and_recall(predictions).first()
     report("property_nature_classifier", natures=quality.asDict(recursive=True))
