@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from areascore.config import Anchor, Box
 from areascore.functions.geo import in_box, km_to_anchor
 from areascore.functions.parsing import parse_clock_seconds
-from areascore.operators.joins import lookup_join
+from areascore.operators.containment import has_whole_rings, points_in_polygons
+from areascore.operators.joins import left_join_all, lookup_join
 from areascore.operators.nearest import nearest_targets
-from areascore.runtime.scratch import materialize
+from areascore.runtime.scratch import Passes, materialize
 
 WALK_MINUTES_PER_KM = 12
 WHOLE_GLOBE = Box(lat_min=-90, lat_max=90, lon_min=-180, lon_max=180)
@@ -37,6 +38,47 @@ def walks_to_stops(points: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
+def service_within(
+    shapes: DataFrame, stops: DataFrame, stop_times: DataFrame, morning_seconds: tuple[int, int]
+) -> DataFrame:
+    """Per suburb, the served stops inside its ``rings`` and the distinct trips that call there.
+
+    The counts are 0 without a stop, and null if the rings are missing or damaged.
+    """
+    points = stops.select("stop_id", "stop_lon", "stop_lat").toDF("stop_id", "lon", "lat")
+    inside = materialize(points_in_polygons(points, shapes.select("suburb_id", "rings")))
+    in_morning = parse_clock_seconds(F.col("departure_time")).between(*morning_seconds)
+    trips = (
+        lookup_join(stop_times, inside.select("stop_id", "suburb_id"), ["stop_id"])
+        .groupBy("suburb_id", "trip_id")
+        .agg(F.bool_or(in_morning).alias("in_morning"))
+        .groupBy("suburb_id")
+        .agg(F.count("*").alias("n_trips"), F.count_if("in_morning").alias("n_morning_trips"))
+    )
+    n_stops = inside.groupBy("suburb_id").agg(F.count("*").alias("n_stops"))
+    known = shapes.select("suburb_id", has_whole_rings(F.col("rings")).alias("is_whole"))
+    counts = (
+        F.when(F.col("is_whole"), F.coalesce(name, F.lit(0))).alias(name)
+        for name in ("n_stops", "n_trips", "n_morning_trips")
+    )
+    return left_join_all(known, [n_stops, trips], "suburb_id").select("suburb_id", *counts)
+
+
+def commutes_by_timetable(
+    points: DataFrame,
+    all_stops: DataFrame,
+    stop_times: DataFrame,
+    anchors: Sequence[Anchor],
+    deadline: int,
+    radius_km: float,
+) -> DataFrame:
+    """Minutes from each suburb point to each anchor, by way of the stop nearest to it."""
+    stops = served_stops(all_stops, stop_times)
+    destinations = destination_stops(stops, anchors, radius_km)
+    departures = latest_departures(stop_times, destinations, deadline)
+    return scheduled_commutes(walks_to_stops(points, stops), departures, anchors, deadline)
+
+
 def destination_stops(stops: DataFrame, anchors: Sequence[Anchor], radius_km: float) -> DataFrame:
     """``anchor`` and ``stop_id`` of the stops that are close enough to count as having arrived."""
     lat, lon = F.col("stop_lat"), F.col("stop_lon")
@@ -62,13 +104,15 @@ def latest_departures(stop_times: DataFrame, destinations: DataFrame, deadline:
         )
     )
     best = improved = destinations.withColumn("leave_seconds", F.lit(deadline))
+    passes = Passes()
     while not improved.isEmpty():
-        previous = best.withColumn("before", F.col("leave_seconds"))
-        merged = materialize(
-            previous.unionByName(_boardings(calls, improved), allowMissingColumns=True)
-            .groupBy("anchor", "stop_id")
-            .agg(F.max("leave_seconds").alias("leave_seconds"), F.max("before").alias("before"))
-        )
+        with passes.next():
+            previous = best.withColumn("before", F.col("leave_seconds"))
+            merged = materialize(
+                previous.unionByName(_boardings(calls, improved), allowMissingColumns=True)
+                .groupBy("anchor", "stop_id")
+                .agg(F.max("leave_seconds").alias("leave_seconds"), F.max("before").alias("before"))
+            )
         best = merged.drop("before")
         improved = merged.filter(~F.col("leave_seconds").eqNullSafe(F.col("before"))).drop("before")
     # Whoever starts at a destination has arrived, whatever a faulty timetable offers from there.

@@ -33,6 +33,7 @@ class Anchor:
 
 
 STUDY_AREA = Box(lat_min=-34.20, lat_max=-33.40, lon_min=150.50, lon_max=151.45)
+METRO_REGION = "1GMET"
 CITY_CENTRE = Anchor("centre", lat=-33.8731, lon=151.2069)
 WESTERN_CENTRE = Anchor("west", lat=-33.8150, lon=151.0011)
 BUSINESS_CENTRES = (CITY_CENTRE, WESTERN_CENTRE)

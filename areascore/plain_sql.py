@@ -1,7 +1,9 @@
 """The jobs' results stated in plain DuckDB SQL, as an independent check on small data.
 
 Each ``sql/<name>.sql`` beside the jobs holds one query. A line ``-- uses: a, b`` names the other
-files that it reads like tables. These statements favour being obviously right over being fast.
+files that it reads like tables. A line ``-- variant: v = a(b=c)`` gives it the table ``v``, which is
+the result of ``a`` with the file ``c`` standing in for ``b``. These statements favour being
+obviously right over being fast.
 """
 
 import re
@@ -10,6 +12,7 @@ from graphlib import TopologicalSorter
 from pathlib import Path
 
 USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+VARIANT = re.compile(r"^-- variant: (\w+) = (\w+)\((.*)\)$", re.MULTILINE)
 
 
 def names() -> set[str]:
@@ -17,14 +20,18 @@ def names() -> set[str]:
     return set(_texts())
 
 
-def statement(name: str) -> str:
+def statement(name: str, **stand_ins: str) -> str:
     """One self-contained query over the input tables."""
-    needs, waiting = {}, [name]
+    texts, needs, waiting = {}, {}, [name]
     while waiting:
         step = waiting.pop()
-        needs[step] = [used for line in USES.findall(_texts()[step]) for used in line.split(", ")]
+        texts[step] = _texts()[stand_ins.get(step, step)]
+        needs[step] = [used for line in USES.findall(texts[step]) for used in line.split(", ")]
         waiting.extend(used for used in needs[step] if used not in needs)
-    steps = (f"{step} AS (\n{_texts()[step]})" for step in TopologicalSorter(needs).static_order())
+        for alias, result, swaps in VARIANT.findall(texts[step]):
+            texts[alias] = statement(result, **dict(re.findall(r"(\w+)=(\w+)", swaps)))
+            needs[step].append(alias)
+    steps = (f"{step} AS (\n{texts[step]})" for step in TopologicalSorter(needs).static_order())
     return f"WITH {', '.join(steps)}\nSELECT * FROM {name}"
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from areascore.analysis import places, transit
-from areascore.config import BUSINESS_CENTRES, DEFAULT_SETTINGS, Anchor, Settings
+from areascore.config import BUSINESS_CENTRES, DEFAULT_SETTINGS, METRO_REGION, Anchor, Settings
 from areascore.plans.study import Study
 from areascore.sources.tables import (
     MESH_BLOCKS,
@@ -16,14 +16,15 @@ from areascore.sources.tables import (
 from areascore.stages.suburbs import locate_boundaries, suburbs_in_scope
 
 NEIGHBOURS = 5
-NINE_O_CLOCK = 9 * 3600
+ARRIVAL_RADIUS_KM = 1.0
+SEVEN_O_CLOCK, NINE_O_CLOCK = 7 * 3600, 9 * 3600
 
 
 def crosswalk_scope(
     spark: SparkSession,
     data_dir: str,
     *,
-    metro_region: str = "1GMET",
+    metro_region: str = METRO_REGION,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Every suburb's official region and council, and where the scope box leaks or misses."""
@@ -37,7 +38,7 @@ def polygon_centroids(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Each suburb's true centre of area, beside the box midpoint that stands in for it."""
-    boundaries = Study(spark, data_dir).read(SUBURB_BOUNDARIES)
+    boundaries = Study(spark, data_dir, needs=["rings"]).read(SUBURB_BOUNDARIES)
     return places.area_centres(suburbs_in_scope(boundaries, settings, "rings"))
 
 
@@ -103,14 +104,30 @@ def timetable_commute(
     *,
     anchors: Sequence[Anchor] = BUSINESS_CENTRES,
     arrive_by_seconds: int = NINE_O_CLOCK,
-    arrival_radius_km: float = 1.0,
+    arrival_radius_km: float = ARRIVAL_RADIUS_KM,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Scheduled travel time from each suburb to each business centre, with unlimited changes."""
     study = Study(spark, data_dir, settings)
+    timetable = study.read(TRANSIT_STOPS), study.read(TRANSIT_STOP_TIMES)
+    return transit.commutes_by_timetable(
+        places.suburb_points(study.suburbs), *timetable, anchors, arrive_by_seconds, arrival_radius_km
+    )
+
+
+def suburb_transit_service(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    morning_seconds: tuple[int, int] = (SEVEN_O_CLOCK, NINE_O_CLOCK),
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """The stops, trips and morning trips inside each suburb's own boundary.
+
+    A suburb near the centre with few of them is one that the straight-line commute overrates.
+    """
+    study = Study(spark, data_dir, settings, ["rings"])
+    shapes = suburbs_in_scope(study.read(SUBURB_BOUNDARIES), settings, "rings")
     stop_times = study.read(TRANSIT_STOP_TIMES)
     stops = transit.served_stops(study.read(TRANSIT_STOPS), stop_times)
-    destinations = transit.destination_stops(stops, anchors, arrival_radius_km)
-    departures = transit.latest_departures(stop_times, destinations, arrive_by_seconds)
-    walks = transit.walks_to_stops(places.suburb_points(study.suburbs), stops)
-    return transit.scheduled_commutes(walks, departures, anchors, arrive_by_seconds)
+    return transit.service_within(shapes, stops, stop_times, morning_seconds)

@@ -9,6 +9,26 @@ from tests.support import assert_matches_sql, physical_plan, sample_dir
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if name in plain_sql.names()]
+FAMILY_SAMPLES = {
+    "price_growth",
+    "composite_ranking",
+    "busiest_suburbs",
+    "window_prices",
+    "sale_price_outliers",
+    "comparable_sales",
+    "crime_category_mix",
+    "suburb_transit_service",
+    "profile_shortlists",
+    "sales_upsert",
+    "stream_monthly_activity",
+}
+
+
+def one_per_family_by_default(names):
+    return [
+        pytest.param(name, marks=[] if name in FAMILY_SAMPLES else pytest.mark.exhaustive)
+        for name in names
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -35,8 +55,7 @@ def test_on_sample_tables(spark, name):
     check(spark, name, sample_dir("sf0.01"))
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", one_per_family_by_default(STATED))
 def test_with_large_data_plans(spark, large_data_plans, awkward_dir, name):
     check(spark, name, awkward_dir)
 
