@@ -76,12 +76,13 @@ def content_findings(
 
 
 def column_profile(name: str, rows: DataFrame) -> DataFrame:
-    """One row per column with its place, type, nulls and, unless it is a double, distinct values."""
+    """Each column's place, type, nulls and, unless it is a double, distinct values."""
 
     def profile(position: int, column: str, kind: str) -> Column:
         distinct = F.lit(None) if kind == "double" else F.count_distinct(column)
         labels = map(F.lit, (name, column, position, kind))
-        return F.struct(*labels, F.count("*"), F.count("*") - F.count(column), distinct).cast(PROFILE)
+        n_null = F.count("*") - F.count(column)
+        return F.struct(*labels, F.count("*"), n_null, distinct).cast(PROFILE)
 
     return _as_rows(rows, *(profile(place, *column) for place, column in enumerate(rows.dtypes, 1)))
 

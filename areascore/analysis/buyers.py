@@ -149,10 +149,8 @@ def _block_by_block(
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    blocks = rows.select("*", own("suburb_id", n_blocks).alias("block"), every(n_pages).alias("page"))
-    pages = profiles.select(
-        "*", every(n_blocks).alias("block"), own("profile_id", n_pages).alias("page")
-    )
+    blocks = rows.withColumns({"block": own("suburb_id", n_blocks), "page": every(n_pages)})
+    pages = profiles.withColumns({"block": every(n_blocks), "page": own("profile_id", n_pages)})
     meetings = blocks.groupBy("block", "page").cogroup(pages.groupBy("block", "page"))
     return meetings.applyInArrow(work, schema)
 

@@ -23,8 +23,13 @@ USAGE_EXAMPLES = """examples:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
-    jobs = all_jobs()
-    parser = _parser(jobs)
+    about = {"description": "Score and rank suburbs with Spark.", "epilog": USAGE_EXAMPLES}
+    return run_command(all_jobs(), argv, prog="areascore", **about)
+
+
+def run_command(jobs: dict[str, Job], argv: Sequence[str] | None, **about: str) -> int:
+    """Like :func:`main`, for any jobs. ``about`` holds the texts of the argument parser."""
+    parser = _parser(jobs, about)
     args = parser.parse_args(argv)
     job = jobs[args.job]
     assignments = args.set + ([f"output_dir={args.output}"] if args.output else [])
@@ -82,13 +87,8 @@ def _shaped_like(example: object, value: object) -> object:
     return value
 
 
-def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="areascore",
-        description="Score and rank suburbs with Spark.",
-        epilog=USAGE_EXAMPLES,
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
+def _parser(jobs: dict[str, Job], texts: dict[str, str]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(formatter_class=argparse.RawDescriptionHelpFormatter, **texts)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         about = inspect.getdoc(job)

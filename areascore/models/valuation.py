@@ -25,9 +25,9 @@ from areascore.stages.prices import in_current_window
 from areascore.stages.sales import AREA_COLUMNS, DWELLING_COLUMNS, dwelling_type, square_metres
 
 INPUT_COLUMNS = ("property_id", *DWELLING_COLUMNS, *AREA_COLUMNS)
-# A price this many times above or below its suburb's median is as likely a typing error as not.
+# Prices more than this many times above or below their suburb's median are mostly typing errors.
 DOUBTFUL_FACTOR = 4.0
-# How steeply a sale's weight falls around that distance.
+# How steeply a sale's weight falls beyond that distance.
 DOUBT_STEEPNESS = 12
 # Areas are clamped to this range of square metres; beyond it, more land adds little to a home.
 SMALLEST_AREA, LARGEST_AREA = 10.0, 4000.0
@@ -42,7 +42,7 @@ def value_recent_sales(
 
     ``baseline_price`` is the suburb's earlier median. A suburb without earlier sales is treated
     like the market as a whole. Both prices are null if there is nothing to learn from.
-    Every earlier sale counts: by half at ``doubtful_factor`` from that median, and less beyond.
+    Every earlier sale counts: fully within ``doubtful_factor`` of that median, ever less beyond.
     """
     features = _features(settings.as_of)
     listed = "suburb_id", "property_id", F.col("contract_date").cast("date"), "price"
@@ -53,7 +53,7 @@ def value_recent_sales(
     median = {"baseline_price": Quantile("price")}
     medians = grouped_quantiles(training, ["suburb_id"], median)
     distance = F.abs(F.col("log_price") - F.log("baseline_price"))
-    weight = 1 / (1 + F.pow(distance / math.log(doubtful_factor), DOUBT_STEEPNESS))
+    weight = F.pow(F.greatest(distance / math.log(doubtful_factor), F.lit(1.0)), -DOUBT_STEEPNESS)
     examples = lookup_join(training, medians, ["suburb_id"]).withColumn("weight", weight)
     variables = [*features, "log_price"]
     local = materialize(_suburb_moments(examples, variables))
@@ -107,7 +107,7 @@ def _suburb_moments(examples: DataFrame, variables: Sequence[str]) -> DataFrame:
     pairs = combinations_with_replacement(variables, 2)
     return examples.groupBy("suburb_id", "baseline_price").agg(
         F.count("*").alias("n_examples"),
-        F.count_if(F.col("weight") < 0.5).alias("n_doubtful"),
+        F.count_if(F.col("weight") < 1).alias("n_doubtful"),
         F.sum("weight").alias("n"),
         *(F.expr(f"sum(weight * {name}) / sum(weight) AS mean_{name}") for name in variables),
         *(F.expr(f"sum(weight * {a} * {b}) AS {a}_by_{b}") for a, b in pairs),

@@ -27,15 +27,29 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``lookup`` with few rows per key.
 
-    A lookup is broadcast only if it is measured to fit the limit, and then ``rows`` are not
-    shuffled at all. Otherwise both sides are shuffled and the hot keys are salted. Finding those
-    takes a pass over ``rows``, before which ``costly_rows`` are stored. A join of two small inputs
-    is not measured and gets no hint, which leaves it to adaptive execution.
+    This is :func:`measured_join`, except that a join of two small inputs is not worth measuring. It
+    gets no hint, which leaves it to adaptive execution.
+    """
+    if how in LOOKUP_JOIN_TYPES and is_small(lookup) and is_small(rows) and not costly_rows:
+        return rows.join(lookup, list(keys), how)
+    return measured_join(rows, lookup, keys, how, costly_rows=costly_rows)
+
+
+def measured_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    costly_rows: bool = False,
+) -> DataFrame:
+    """Broadcast the ``lookup`` if it is measured to fit the limit, so that ``rows`` stay in place.
+
+    Otherwise both sides are shuffled and the hot keys are salted. Finding those takes a pass over
+    ``rows``, before which ``costly_rows`` are stored.
     """
     if how not in LOOKUP_JOIN_TYPES:
         raise ValueError(f"how must be one of {LOOKUP_JOIN_TYPES}, not {how!r}")
-    if is_small(lookup) and is_small(rows) and not costly_rows:
-        return rows.join(lookup, list(keys), how)
     lookup = reusable(lookup)
     if _memory_bytes(lookup) > MAX_BROADCAST_BYTES.get(rows.sparkSession):
         return _salted_join(materialize(rows) if costly_rows else rows, lookup, keys, how)

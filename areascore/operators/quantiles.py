@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from areascore.functions.arrays import sorted_quantile
 from areascore.operators.joins import lookup_join
 from areascore.operators.ranking import value_positions
+from areascore.runtime.footers import most_rows
 from areascore.runtime.limits import MAX_GROUP_ROWS
 from areascore.runtime.scratch import materialize, reusable
 
@@ -76,6 +77,8 @@ def _flag_large_groups(
 ) -> DataFrame | None:
     """The rows with ``_is_large``, which is true or null; None if no group is large."""
     limit = MAX_GROUP_ROWS.get(df.sparkSession) // uses_per_row
+    if most_rows(df) <= limit:
+        return None
     if not keys:
         return df.withColumn("_is_large", F.lit(True)) if df.count() > limit else None
     # Two groups with one hash may both be taken for large, which costs time but changes no result.

@@ -1,8 +1,8 @@
 """The jobs' results stated in plain DuckDB SQL, as an independent check on small data.
 
 Each ``sql/<name>.sql`` beside the jobs holds one query. A line ``-- uses: a, b`` names the other
-files that it reads like tables. A line ``-- variant: v = a(b=c)`` gives it the table ``v``, which is
-the result of ``a`` with the file ``c`` standing in for ``b``. These statements favour being
+files that it reads like tables. A line ``-- variant: v = a(b=c)`` gives it the table ``v``, which
+is the result of ``a`` with the file ``c`` standing in for ``b``. These statements favour being
 obviously right over being fast.
 """
 

@@ -82,8 +82,7 @@ class Builder:
         raw = self.read(tables.PROPERTY_SALES)
         valid = sales.valid_sales(raw, self.settings)
         # Counting valid rows as they pass saves parsing the largest input twice.
-        passing = Observation()
-        counted = valid.observe(passing, F.count("*").alias("rows"))
+        counted, passing = _counted(valid)
         recent = counted.filter(within(F.col("contract_date"), self.settings.history))
         stored = self.warehouse.replace(tables.STAGED_SALES, sales.stage_sales(recent, suburbs))
         n_stored = stored.count()
@@ -94,8 +93,9 @@ class Builder:
 
     def store_census(self, suburbs: DataFrame) -> tuple[DataFrame, DataFrame]:
         def store(table: Table, figures: DataFrame) -> DataFrame:
-            stored = self.warehouse.replace(table, census.stage_census(figures, suburbs))
-            report(table.name, n_read=figures.count(), n_stored=stored.count())
+            staged, written = _counted(census.stage_census(figures, suburbs))
+            stored = self.warehouse.replace(table, staged)
+            report(table.name, n_read=figures.count(), n_stored=written.get["rows"])
             return stored
 
         population = census.population(self.read(tables.CENSUS_PERSONS))
@@ -144,3 +144,9 @@ def in_running_order(stages: Sequence[str]) -> list[str]:
     if unknown := sorted(set(stages) - set(STAGES)):
         raise ValueError(f"unknown stages {unknown}; choose from {list(STAGES)}")
     return [stage for stage in STAGES if stage in stages]
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation that holds their number once they have been written."""
+    observation = Observation()
+    return rows.observe(observation, F.count("*").alias("rows")), observation

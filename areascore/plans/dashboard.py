@@ -196,7 +196,7 @@ def _fact(study: Study, output_dir: str | None) -> DataFrame:
 
 
 def _published(study: Study, output_dir: str | None) -> DataFrame:
-    """The exported fact rows, built and exported first if need be. A large export is parsed once."""
+    """The exported fact rows, built first if need be. A large export is parsed once."""
     warehouse = Warehouse(study.spark, output_dir, study.settings)
     if not warehouse.exists(SCORES_CSV):
         export_scores(warehouse, study.fact)

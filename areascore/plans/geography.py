@@ -110,8 +110,9 @@ def timetable_commute(
     """Scheduled travel time from each suburb to each business centre, with unlimited changes."""
     study = Study(spark, data_dir, settings)
     timetable = study.read(TRANSIT_STOPS), study.read(TRANSIT_STOP_TIMES)
+    points = places.suburb_points(study.suburbs)
     return transit.commutes_by_timetable(
-        places.suburb_points(study.suburbs), *timetable, anchors, arrive_by_seconds, arrival_radius_km
+        points, *timetable, anchors, arrive_by_seconds, arrival_radius_km
     )
 
 

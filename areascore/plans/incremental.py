@@ -1,8 +1,8 @@
 """Jobs that bring stored tables up to date instead of rebuilding them.
 
 Progress is kept by input file, so files may arrive at any time and hold records of any date. Every
-step is a named batch that the warehouse takes once, so a job that stopped at any point can simply be
-run again with the same ``output_dir``.
+step is a named batch that the warehouse takes once, so a job that stopped at any point can simply
+be run again with the same ``output_dir``.
 """
 
 from datetime import date

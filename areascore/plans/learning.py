@@ -20,7 +20,7 @@ def sale_price_model(
 ) -> DataFrame:
     """Value the last year's sales from place, type, size and date, learning from earlier ones.
 
-    A price that is ``doubtful_factor`` times above or below its suburb's median counts half.
+    A price more than ``doubtful_factor`` times above or below its suburb's median counts less.
     """
     sales = Study(spark, data_dir, settings, valuation.INPUT_COLUMNS).staged_sales()
     valued = materialize(valuation.value_recent_sales(sales, settings, doubtful_factor))

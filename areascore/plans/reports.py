@@ -52,7 +52,8 @@ def busiest_suburbs(
     """The suburb names with most sales in the last year, with median price and latest sale."""
     study = _results(spark, data_dir, settings, output_dir)
     if not output_dir:
-        return busiest_names(study.valid_sales(settings.current_window), study.suburbs, k, min_sales)
+        valid = study.valid_sales(settings.current_window)
+        return busiest_names(valid, study.suburbs, k, min_sales)
     # Stored sales are tied to their suburbs already, so the exact name serves as their key.
     name = F.col("suburb_name")
     sales = study.staged_sales(settings.current_window).withColumn("name_key", name)

@@ -249,7 +249,7 @@ def _reporting_damage() -> Iterator[None]:
 
 
 def _over_all_cores(files: DataFrame) -> DataFrame:
-    """Deal out the archives if their scan, which is split by compressed bytes, leaves cores idle."""
+    """Deal out the archives if their scan, split by compressed bytes, leaves cores idle."""
     contents = files.select("file_path", "content")
     cores = files.sparkSession.sparkContext.defaultParallelism
     if stored_bytes(files) >= cores * MIN_BYTES_PER_CORE:

@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from areascore.runtime.folders import Folder
+from areascore.runtime.footers import missing_columns
 from areascore.sources.tables import CRIME_COUNTS, Table
 
 
@@ -25,20 +26,17 @@ def read_input(
     The result has the table's required columns and those optional ones that the job ``needs``.
     If the files lack one, it would silently read as null, so that is an :class:`InputError`.
     """
-    path = input_path(data_dir, table)
+    wanted = table.without(*(name for name in table.optional if name not in needs))
+    reader = spark.read if table is CRIME_COUNTS else spark.read.schema(wanted.ddl)
     try:
-        found = spark.read.parquet(path)
+        scan = reader.parquet(input_path(data_dir, table))
     except AnalysisException as error:
         raise InputError(f"cannot read {table.name}: {error.getMessage()}") from error
-    wanted = table.without(*(name for name in table.optional if name not in needs))
-    present = {name.lower() for name in found.columns}
-    if missing := [name for name in wanted.columns if name not in present]:
+    if missing := missing_columns(scan, wanted.columns):
         raise InputError(f"{table.name} lacks {', '.join(missing)}")
-    if table is not CRIME_COUNTS:
-        return spark.read.schema(wanted.ddl).parquet(path)
-    if len(present) == len(table.columns):
+    if table is CRIME_COUNTS and len(scan.columns) == len(table.columns):
         raise InputError(f"{table.name} lacks month columns")
-    return found
+    return scan
 
 
 def check_inputs(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areascore.runtime.folders import Folder
+from areascore.runtime.footers import missing_columns
 from areascore.runtime.scratch import scratch_scope
 from areascore.sources.inputs import InputError, input_path
 from areascore.sources.tables import Table
@@ -67,10 +68,11 @@ def _new_files(
     files = flagged.orderBy(F.desc("changed"), "file").limit(MAX_DELIVERY_FILES).toArrow()
     if not len(files):
         return None
-    first = f"{folder.path}/{files['file'][0]}"
+    paths = [f"{folder.path}/{file}" for file in files["file"]]
     if files["changed"][0].as_py():
-        raise InputError(f"{first} changed after it was loaded; deliver new rows as new files")
-    present = {name.lower() for name in warehouse.spark.read.parquet(first).columns}
-    if missing := [name for name in table.columns if name not in present]:
-        raise InputError(f"{first} lacks {', '.join(missing)}")
+        raise InputError(f"{paths[0]} changed after it was loaded; deliver new rows as new files")
+    for path in paths:
+        scan = warehouse.spark.read.schema(table.ddl).parquet(path)
+        if missing := missing_columns(scan, table.columns):
+            raise InputError(f"{path} lacks {', '.join(missing)}")
     return warehouse.spark.createDataFrame(files).coalesce(1)

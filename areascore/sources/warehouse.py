@@ -187,7 +187,7 @@ class Warehouse:
         if self._files.contains(mark):
             return
         if self._files.names(table.name):
-            raise InputError(f"{self.path(table)} was written by another job or under other settings")
+            raise InputError(f"{self.path(table)} belongs to another job or to other settings")
         self._files.touch(mark)
 
     def start_over(self, tables: Sequence[Table]) -> None:
@@ -216,7 +216,7 @@ class Warehouse:
         return f"{self.root}/{place}"
 
     def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        """The folders' rows with their partition columns, and each folder's place as ``_commit``."""
+        """The folders' rows and partition columns, with each folder's place as ``_commit``."""
         ddl = ", ".join([table.ddl, *(f"{name} int" for name in table.partitions)])
         if not (table.key or table.partitions):
             return self.spark.read.schema(ddl).parquet(*paths)

@@ -16,7 +16,7 @@ from areascore.runtime.folders import Folder
 from areascore.runtime.limits import MAX_BATCH_BYTES, SHUFFLE_PARTITIONS
 from areascore.runtime.scratch import materialize, scratch_scope
 from areascore.runtime.session import is_local
-from areascore.sources.inputs import input_path, read_input
+from areascore.sources.inputs import InputError, input_path, read_input
 from areascore.sources.landing import files_under, holds_landed_table
 from areascore.sources.tables import LANDED_FILES, Table
 from areascore.sources.warehouse import Warehouse

@@ -35,7 +35,7 @@ class TestValuation:
         assert reported("sale_price_model") == [pytest.approx(figures)]
 
     def test_held_out_prices_change_no_prediction(self, spark, awkward_dir):
-        sales = Study(spark, awkward_dir).staged_sales()
+        sales = Study(spark, awkward_dir, needs=valuation.INPUT_COLUMNS).staged_sales()
         held_out = F.col("contract_date") >= CUTOFF
         altered = sales.withColumn("price", F.when(held_out, 1234).otherwise(F.col("price")))
         first, second = (
@@ -70,7 +70,7 @@ class TestNatures:
             assert min(quality.values()) > 0.8
 
     def test_held_out_natures_change_no_prediction(self, spark, awkward_dir):
-        raw = Study(spark, awkward_dir).read(PROPERTY_SALES)
+        raw = Study(spark, awkward_dir, needs=nature.INPUT_COLUMNS).read(PROPERTY_SALES)
         label = F.when(F.col("download_date_time") < CUTOFF, F.col("nature_of_property"))
         first, second = (
             nature.predict_natures(rows, CUTOFF).drop("nature_of_property").collect()
@@ -81,7 +81,7 @@ class TestNatures:
 
     @pytest.mark.parametrize(("seen", "predicted"), [("V", "V"), ("r", None)])
     def test_with_one_nature_or_none_to_learn_from(self, spark, awkward_dir, seen, predicted):
-        raw = Study(spark, awkward_dir).read(PROPERTY_SALES)
+        raw = Study(spark, awkward_dir, needs=nature.INPUT_COLUMNS).read(PROPERTY_SALES)
         predictions = nature.predict_natures(raw.filter(raw.nature_of_property == seen), CUTOFF)
         assert {row.predicted_nature for row in predictions.collect()} == {predicted}
 

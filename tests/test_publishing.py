@@ -100,7 +100,8 @@ def test_names_work_in_a_new_session_and_follow_a_rebuild(spark, data_dir, wareh
     assert ("stg_crime", "crime_per_1000", 5, "double", 4, 2, None) in described
     assert ("stg_census_g02", "median_age", 5, "bigint", 0, 0, 0) in described
 
-    joined = "SELECT count(price), count(*) FROM dim_suburb LEFT JOIN stg_vg_sales USING (suburb_id)"
+    joined = """SELECT count(price), count(*)
+                FROM dim_suburb LEFT JOIN stg_vg_sales USING (suburb_id)"""
     assert_rows(session.sql(joined), [(7, 8)])
     unsold = Settings(box=Box(-33.6, -33.4, 150, 152), min_price=10**7)
     build.full_rebuild(spark, data_dir, settings=unsold, output_dir=warehouse.root)

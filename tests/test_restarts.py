@@ -132,7 +132,8 @@ def test_the_upsert_goes_on_within_a_year_and_in_any_order(spark, deliver, tmp_p
 
     warehouse = Warehouse(spark, tmp_path / "out")
     assert_rows(warehouse.read(incremental.KEYLESS_SALES).select("purchase_price"), [("1",)])
-    older = spark.read.parquet(f"{tmp_path}/property_sales.parquet").filter("purchase_price = '5000'")
+    delivered = spark.read.parquet(f"{tmp_path}/property_sales.parquet")
+    older = delivered.filter("purchase_price = '5000'")
     incremental.upsert_sales(warehouse, older, "sent-again")
     assert_rows(incremental.sales_upsert(spark, str(tmp_path), output_dir=warehouse.root), current)
 

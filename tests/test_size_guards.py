@@ -1,10 +1,13 @@
 """The limits on broadcasts and gathered groups hold however well a table compresses."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from areascore.operators.joins import lookup_join
 from areascore.operators.quantiles import split_by_group_size
+from areascore.runtime.footers import most_rows
 from areascore.runtime.limits import is_small
 from areascore.runtime.scratch import materialize
 
@@ -12,7 +15,7 @@ from areascore.runtime.scratch import materialize
 @pytest.fixture(scope="module")
 def one_key(spark):
     """Two million equal rows: a few kilobytes as Parquet, but about 100 MB in a hash table."""
-    rows = materialize(spark.range(2_000_000).select(F.lit(1).alias("key"), F.lit(5).alias("value")))
+    rows = materialize(spark.range(2_000_000).selectExpr("1 AS key", "5 AS value"))
     assert is_small(rows)
     return rows
 
@@ -27,3 +30,9 @@ def test_a_large_lookup_in_a_small_file_gets_no_broadcast_hint(spark, one_key, n
     rows = spark.range(n_rows).limit(10).select(F.col("id").cast("int").alias("key"))
     plan = lookup_join(rows, one_key, ["key"])._jdf.queryExecution().analyzed().toString()
     assert "strategy=broadcast" not in plan
+
+
+def test_file_row_counts_do_not_vouch_for_a_plan_that_multiplies_rows(one_key):
+    assert most_rows(one_key.filter("value > 0").select("key")) == 2_000_000
+    multiplied = one_key.select(F.explode(F.array("key", "value"))), one_key.union(one_key)
+    assert all(most_rows(rows) == math.inf for rows in multiplied)

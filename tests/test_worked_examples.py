@@ -99,7 +99,8 @@ def test_polygon_centroids(spark, tmp_path):
         "cancelled": [square(0, 0, 1), square(0, 0, 1, clockwise=False)],
     }
     boundaries = [boundary(name, name, rings=rings) for name, rings in shapes.items()]
-    result = geography.polygon_centroids(spark, write_tables(tmp_path, suburb_boundaries=boundaries))
+    data_dir = write_tables(tmp_path, suburb_boundaries=boundaries)
+    result = geography.polygon_centroids(spark, data_dir)
     expected = [("holed", 7 / 3, 7 / 3), ("islands", 0.5, 2.5), ("cancelled", None, None)]
     assert_rows(result.select("suburb_id", "true_lat", "true_lon"), expected)
 
@@ -128,7 +129,7 @@ def test_rolling_median_prices(spark, tmp_path, either_plan):
     sales += [sale("ELM", 5000, "2026-03-01")] * 2 + [sale("ELM", 8000, "2026-03-31")] * 2
     sales += [sale("ELM", 99_000, "2026-05-01")]
     data_dir = write_tables(tmp_path, suburb_boundaries=ELM, property_sales=sales)
-    first_year = [(date(2025 + month // 12, month % 12 + 1, 1), 3, 4000, None) for month in range(2, 14)]
+    first_year = [(date(2025 + n // 12, n % 12 + 1, 1), 3, 4000, None) for n in range(2, 14)]
     second_year = [(date(2026, month, 1), 4, 6500, 0.625) for month in (3, 4)]
     result = housing.rolling_median_prices(spark, data_dir).drop("suburb_id")
     assert_rows(result, first_year + second_year)
