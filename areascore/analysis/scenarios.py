@@ -40,7 +40,7 @@ def rank_scenarios(
     scored = with_scores(rows, sources, settings.clip, ["scenario"]).select(
         "scenario", "suburb_id", "is_best", composite(weights).alias("composite")
     )
-    ranked = with_rank(materialize(scored), comparable(F.col("composite")), keys=["scenario"])
+    ranked = with_rank(scored, comparable(F.col("composite")), keys=["scenario"])
     return ranked.filter("is_best").drop("is_best")
 
 

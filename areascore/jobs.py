@@ -2,8 +2,9 @@
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,12 +14,16 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """The public functions of the job packages whose first parameters are ``spark, data_dir``."""
-    modules = (
+    """The jobs of all modules in the job packages."""
+    return jobs_in(
         import_module(f"{package.__name__}.{found.name}")
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__)
     )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """The modules' own public functions whose first parameters are ``spark, data_dir``."""
     return {
         name: member
         for module in modules

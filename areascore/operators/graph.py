@@ -21,12 +21,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the row limit of one task, a union-find finishes it.
     """
     row_limit = MAX_GROUP_ROWS.get(edges.sparkSession)
-    edges = materialize(edges.select("node", "other"))
-    merges = []
+    merges, passes = [], Passes()
+    with passes.next():
+        edges = materialize(edges.select("node", "other"))
     for seed in count():
         leaders = materialize(_leaders(edges, seed))
         merges.append(leaders)
-        edges = materialize(_contracted(edges, leaders))
+        with passes.next():
+            edges = materialize(_contracted(edges, leaders))
         if edges.count() <= row_limit:
             break
     labels = edges.coalesce(1).mapInArrow(_union_find, edges.schema)

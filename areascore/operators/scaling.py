@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from areascore.functions.measures import clipped_score, z_score
 from areascore.operators.joins import lookup_join
 from areascore.operators.quantiles import Quantile, grouped_quantiles
+from areascore.runtime.scratch import materialize
 
 
 def population_deviation(value: Column) -> Column:
@@ -67,7 +68,7 @@ def with_scores(
     bounds = clip_bounds(df, list(sources.values()), clip, keys)
     if keys:
         known = {name: F.col(name) for name in bounds.drop(*keys).columns}
-        rows = lookup_join(df, bounds, keys, "left").select(*df.columns, *known)
+        rows = lookup_join(df, materialize(bounds), keys, "left").select(*df.columns, *known)
     else:
         rows, known = df, as_constants(bounds)
     scores = {

@@ -6,7 +6,7 @@ per source. A file that cannot be used is reported and skipped; it never stops a
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ def zip_csv_scan(
     output_dir: str | None = None,
 ) -> DataFrame:
     """The wanted columns of every record in the zipped sales deliveries, as raw text."""
-    scan = landing.scan_sales(read_landed_files(spark, data_dir), headers)
+    scan = landing.scan_sales(read_landed_files(spark, data_dir, "sales"), headers)
     (records,) = _decode([scan], Warehouse(spark, output_dir))
     return records.drop("part")
 
@@ -53,7 +53,7 @@ def zip_table_scan(
     output_dir: str | None = None,
 ) -> DataFrame:
     """The wanted tables and columns out of the multi-table census archives."""
-    scan = landing.scan_census(read_landed_files(spark, data_dir), census_tables)
+    scan = landing.scan_census(read_landed_files(spark, data_dir, "census"), census_tables)
     (records,) = _decode([scan], Warehouse(spark, output_dir))
     return records.withColumnRenamed("part", "table_id")
 
@@ -62,7 +62,7 @@ def shapefile_scan(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """One row per shape in the zipped boundary shapefiles, with attributes and bounding box."""
-    scan = landing.scan_boundaries(read_landed_files(spark, data_dir))
+    scan = landing.scan_boundaries(read_landed_files(spark, data_dir, "boundaries"))
     (records,) = _decode([scan], Warehouse(spark, output_dir))
     return records.drop("part")
 
@@ -75,7 +75,7 @@ def crime_archive_scan(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Each suburb's offences in the latest months of each zipped crime file."""
-    scan = landing.scan_crime(read_landed_files(spark, data_dir), settings.crime_months)
+    scan = landing.scan_crime(read_landed_files(spark, data_dir, "crime"), settings.crime_months)
     (records,) = _decode([scan], Warehouse(spark, output_dir))
     return (
         records.dropna(subset="suburb")
@@ -96,7 +96,7 @@ def csv_header_catalog(spark: SparkSession, data_dir: str, *, n_records: int = 3
 
 def shapefile_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable boundary archive's shapefile, attribute names, record count and extent."""
-    return catalogs.shapefile_profiles(read_landed_files(spark, data_dir))
+    return catalogs.shapefile_profiles(read_landed_files(spark, data_dir, "boundaries"))
 
 
 def landing_validation(
@@ -122,12 +122,13 @@ def archive_rebuild(
     All districts are pooled. Where a boundary or census code repeats, the last record of the last
     file by path wins. Sales and offences that are delivered twice count twice.
     """
-    files, warehouse = read_landed_files(spark, data_dir), Warehouse(spark, output_dir, settings)
+    files = partial(read_landed_files, spark, data_dir)
+    warehouse = Warehouse(spark, output_dir, settings)
     scans = [
-        landing.scan_boundaries(files),
-        landing.scan_sales(files),
-        landing.scan_census(files),
-        landing.scan_crime(files, settings.crime_months),
+        landing.scan_boundaries(files("boundaries")),
+        landing.scan_sales(files("sales")),
+        landing.scan_census(files("census")),
+        landing.scan_crime(files("crime"), settings.crime_months),
     ]
     shapes, sales, census, crime = _decode(scans, warehouse)
     census = _latest(census, "part", "suburb_id")

@@ -51,16 +51,19 @@ BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, c
 FILES_PER_PAGE = 10_000
 
 
-def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of landed files in ``data_dir``, or else the files under that folder themselves."""
+def read_landed_files(spark: SparkSession, data_dir: str, source: str = "") -> DataFrame:
+    """The table of landed files in ``data_dir``, or else the files under that folder themselves.
+
+    A caller that wants only one ``source`` spares the listing and reading of the other subfolders.
+    """
     folder = Folder(spark, data_dir)
     if holds_landed_table(folder):
         return read_input(spark, data_dir, LANDED_FILES)
-    files = files_under(folder, spark.read)
-    return files.unionByName(empty_files(spark, data_dir), allowMissingColumns=True)
+    files = files_under(folder, spark.read, source)
+    return files.unionByName(empty_files(spark, data_dir, source), allowMissingColumns=True)
 
 
-def empty_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def empty_files(spark: SparkSession, data_dir: str, source: str = "") -> DataFrame:
     """``file_path`` and ``content`` of a landing folder's files without bytes; none for a table.
 
     Spark lists such a file but gives it no row, which would hide a failed download. Its listing is
@@ -69,7 +72,7 @@ def empty_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = Folder(spark, data_dir)
     if holds_landed_table(folder):
         return spark.createDataFrame([], LANDED_FILES.without("modified_at").ddl).limit(0)
-    files, java = files_under(folder, spark.read), spark._jvm
+    files, java = files_under(folder, spark.read, source), spark._jvm
     uris = spark._jsparkSession.createDataset(
         java.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles()),
         java.org.apache.spark.sql.Encoders.STRING(),
@@ -101,10 +104,13 @@ def holds_landed_table(folder: Folder) -> bool:
     raise InputError(f"{folder.path} holds neither {LANDED_FILES.name} nor any of {SOURCES}")
 
 
-def files_under(folder: Folder, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+def files_under(
+    folder: Folder, reader: DataFrameReader | DataStreamReader, source: str = ""
+) -> DataFrame:
     """The non-empty files of a landing folder, with paths relative to it."""
     reader = reader.format("binaryFile").schema(BINARY_FILE_COLUMNS)
-    return reader.load(folder.path, recursiveFileLookup=True).select(
+    path = f"{folder.path}/{source}" if source and folder.contains(source) else folder.path
+    return reader.load(path, recursiveFileLookup=True).select(
         _relative(F.col("path"), folder),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         "content",
