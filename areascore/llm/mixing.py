@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from areascore.functions.arrays import count_below
 from areascore.llm.corpus import keyed_rows, texts_of
 from areascore.llm.words import WORD_PATTERN
-from areascore.operators.joins import lookup_join
+from areascore.operators.joins import lookup_join, measured_join
 from areascore.runtime.limits import SHUFFLE_PARTITIONS
 from areascore.runtime.scratch import materialize
 
@@ -93,25 +93,18 @@ class Mix:
         return self._spans().groupBy("row_no", *columns).agg(taken).drop("row_no")
 
     def documents(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs``, once for each pass that takes them.
+        """The rows of ``docs``, unchanged, once for each pass that takes them.
 
-        Where a source's last block ends inside a document, that copy's text ends there as well.
+        A source's last block may end inside a document. That copy counts if half of it is taken.
         """
-        passes = self._spans().filter(F.col("n_words") > 0)
-        passes = passes.groupBy("row_no", "doc_id", "version", "size", "pass_no").agg(
-            F.nullif(F.sum("n_words"), F.col("size")).alias("cut")
-        )
-        copies = passes.groupBy(F.col("doc_id").alias("key"), "version", "cut").count()
+        passes = self._spans().groupBy("row_no", "doc_id", "version", "size", "pass_no")
+        taken = passes.agg(F.sum("n_words").alias("taken")).filter("2 * taken >= greatest(size, 1)")
+        copies = taken.groupBy(F.col("doc_id").alias("key"), "version").count()
         rows = keyed_rows(docs).withColumn("version", _version("row.source", "row.text"))
         if self._has_repeated_rows():
             rows = rows.dropDuplicates(["key", "version"])
-        taken = lookup_join(rows, materialize(copies), ["key", "version"])
-        pieces = F.regexp_extract_all("row.text", F.lit(rf"\G[\x20\x09-\x0D]*{WORD_PATTERN}"), 0)
-        shortened = F.array_join(F.slice(pieces, 1, F.col("cut").cast("int")), "")
-        text = F.when(F.col("cut").isNull(), F.col("row.text")).otherwise(shortened)
-        each_copy = F.explode(F.sequence(F.lit(1), "count"))
-        cut = taken.select(F.col("row").withField("text", text).alias("row"), each_copy)
-        return cut.select("row.*")
+        counted = measured_join(rows, materialize(copies), ["key", "version"])
+        return counted.select("row", F.explode(F.sequence(F.lit(1), "count"))).select("row.*")
 
     def _has_repeated_rows(self) -> bool:
         counts = self.layout.groupBy("doc_id", "version").count()

@@ -60,8 +60,9 @@ def test_sources_meet_their_targets_within_a_block(mix):
         assert own[0].source_size == sum(row.size for row in own)
         assert abs(sum(row.taken for row in own) - targets[source]) <= RULES.block_words
     assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in usage))
-    # In code point order the sources are B, a, hot, wordless, é and null.
-    assert targets["hot"] == pytest.approx(2 * targets["a"]) or targets["a"] < targets["hot"] / 2
+    # In code point order, B, a, hot, wordless, é and null weigh 3, 1, 2, 3, 1 and 2.
+    assert [targets["a"], targets["é"]] == pytest.approx([targets["hot"] / 2] * 2)
+    assert targets["B"] == 2 * sum(row.size for row in usage if source_of[row.doc_id] == "B")
 
 
 def test_blocks_are_equal_and_every_shard_has_the_same_proportions(mix):
@@ -79,15 +80,13 @@ def test_blocks_are_equal_and_every_shard_has_the_same_proportions(mix):
     assert max(blocks) - min(blocks) <= 1
 
 
-def test_the_mixed_documents_hold_exactly_the_words_taken(docs, mix):
-    mixed, texts, found, taken = mix.documents(docs), {r[0]: r[1] for r in ROWS}, Counter(), Counter()
+def test_documents_are_repeated_as_often_as_their_words_are_taken(docs, mix):
+    mixed, texts = mix.documents(docs), {doc_id: text for doc_id, text, _ in ROWS}
+    expected = Counter()
+    for row in mix.usage().filter("size > 0").collect():
+        expected[row.doc_id, texts[row.doc_id]] += (2 * row.taken + row.size) // (2 * row.size)
     assert mixed.columns == docs.columns
-    for row in mixed.collect():
-        assert texts[row.doc_id].startswith(row.text)
-        found[row.doc_id] += len(words_of(row.text))
-    for row in mix.usage().collect():
-        taken[row.doc_id] += row.taken
-    assert found == taken
+    assert Counter(mixed.select("doc_id", "text").collect()) == expected
 
 
 def test_only_the_seed_decides_the_selection(docs, mix):
@@ -98,10 +97,10 @@ def test_only_the_seed_decides_the_selection(docs, mix):
     assert spans(docs, replace(RULES, seed=1)) != Counter(mix.spans().collect())
 
 
-def test_a_very_long_text_is_cut_where_its_source_ends(spark):
+def test_the_last_block_can_end_inside_a_very_long_text(spark):
     docs = corpus(spark, [(n, text, "s") for n, text in enumerate(odd_texts())], ", source string")
-    mixed = plan_mix(docs, {"s": 1}, MixRules(volume=0.5)).documents(docs).collect()
-    assert sum(len(words_of(row.text)) for row in mixed) == pytest.approx(150_007, abs=7)
+    usage = plan_mix(docs, {"s": 1}, MixRules(volume=0.5)).usage().collect()
+    assert sum(row.taken for row in usage) == pytest.approx(150_007, abs=7)
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark):

@@ -1,4 +1,4 @@
-import pytest
+from collections import Counter
 
 import corpus_pipeline
 from areascore.llm.queries import read_table
@@ -8,7 +8,8 @@ from tests.support import local_frame
 
 ITEM = prose(30, 999)
 CLEAN = {number: prose(150, number) for number in range(1, 25)} | {25: odd_texts()[-1]}
-PLANTED = {30: None, 31: "", 32: "12 34", 40: CLEAN[1], 41: CLEAN[2] + "\n", 50: f"{prose(70, 50)} {ITEM}"}
+PLANTED = {30: None, 31: "", 32: "12 34", 40: CLEAN[1], 41: CLEAN[2] + "\n"}
+PLANTED[50] = f"{prose(70, 50)} {ITEM}"
 
 
 def write_tables(spark, folder, texts):
@@ -32,12 +33,13 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path):
         assert docs.dtypes == columns
         docs = materialize(stage(spark, docs, data_dir))
         ids[name] = sorted(row.doc_id for row in docs.select("doc_id").collect())
-        if name == "source_mixing":
-            n_words = sum(len(row.text.split()) for row in docs.select("text").collect())
     assert ids["language_id"] == sorted([*CLEAN, 5, 40, 41, 50])
     assert ids["simhash_dedup"] == [*CLEAN, 50]
     assert ids["decontamination"] == [*CLEAN]
-    assert n_words == pytest.approx(1.5 * sum(len(text.split()) for text in CLEAN.values()), abs=30)
+    copies = Counter(ids["source_mixing"])
+    assert list(copies) == [*CLEAN] and set(copies.values()) == {1, 2}
+    # Document 4 is a source of its own, far too small for its weight.
+    assert copies[4] == 2
     assert ids["token_files"] == ids["source_mixing"]
 
 
