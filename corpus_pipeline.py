@@ -5,7 +5,6 @@ tables. All but the last return documents with their original columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from areascore.llm.decontamination import drop_contaminated
 from areascore.llm.language_id import drop_unidentified, train_language_model
@@ -38,8 +37,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and drop documents until each source has its weight. Texts without words go."""
-    mixed = plan_mix(docs, rotating_weights, MIX_RULES).documents(docs)
-    return mixed.withColumn("n_chars", F.length("text").cast("long"))
+    return plan_mix(docs, rotating_weights, MIX_RULES).documents(docs)
 
 
 def write_tokens(
