@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from areascore.functions.arrays import constant_array, count_below
 from areascore.llm.corpus import (
     keyed_rows,
     places_within,
@@ -32,7 +33,7 @@ from areascore.llm.corpus import (
 )
 from areascore.llm.links import Forest, with_component_ids
 from areascore.llm.words import split_words
-from areascore.operators.joins import lookup_join
+from areascore.operators.joins import lookup_join, measured_join
 from areascore.runtime.scratch import materialize
 
 BITS = 64
@@ -81,7 +82,7 @@ def drop_near_duplicates(
     repeated = surplus.filter("leads").select(F.col("doc_id").alias("key"))
     if repeated.isEmpty():
         return kept
-    copies = lookup_join(keyed_rows(docs), repeated, ["key"], "left_semi")
+    copies = measured_join(keyed_rows(docs), repeated, ["key"], "left_semi")
     once = copies.groupBy("key").agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
     return kept.union(once.select("row.*"))
 
@@ -153,21 +154,13 @@ def _keyed(
     rows: DataFrame, parents: dict[int, Chain], max_distance: int
 ) -> tuple[DataFrame, list[Chain]]:
     """Enter each row under all chains that refine its own, and list those by their numbers."""
-    refined = [
-        (no, chain)
-        for no, parent in parents.items()
-        for chain in ring_chains(parent.key, max_distance)
-    ]
-    masks = {
-        "parent": np.array([no for no, _ in refined], np.int32),
-        "chain": np.arange(len(refined), dtype=np.int32),
-        "mask": np.array([chain.key for _, chain in refined], np.uint64).view(np.int64),
-    }
-    # The number of chains follows from the distance alone, never from the data.
-    table = F.broadcast(rows.sparkSession.createDataFrame(pa.table(masks)))
-    entries = rows.withColumnRenamed("chain", "parent").join(table, "parent")
-    key = F.col("node").bitwiseAND(F.col("mask")).alias("key")
-    return entries.select("chain", key, "node"), [chain for _, chain in refined]
+    chains = [c for parent in parents.values() for c in ring_chains(parent.key, max_distance)]
+    n_each = len(chains) // len(parents)
+    masks = np.array([chain.key for chain in chains], np.uint64).view(np.int64).tolist()
+    first = n_each * count_below(constant_array(list(parents), "int"), len(parents), F.col("chain"))
+    entries = rows.select(F.explode(F.sequence(first, first + n_each - 1)).alias("chain"), "node")
+    key = F.col("node").bitwiseAND(F.get(constant_array(masks, "bigint"), "chain"))
+    return entries.withColumn("key", key), chains
 
 
 def _link_buckets(
