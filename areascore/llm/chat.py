@@ -43,9 +43,7 @@ _CONTROL = _any_of(CONTROL_STRINGS)
 _TEXT = rf"(?:[^<\[]++|(?!{_CONTROL})[<\[])*+"
 _OPENERS = _any_of(opener for opener, _ in MARKERS.values())
 # The groups are the marker of a known role, the name of any other role, and the text.
-TURN_PATTERN = (
-    rf"(?:({_OPENERS})|{re.escape(ROLE)}({_TEXT}){re.escape(SAYS)})({_TEXT}){_CONTROL}"
-)
+TURN_PATTERN = rf"(?:({_OPENERS})|{re.escape(ROLE)}({_TEXT}){re.escape(SAYS)})({_TEXT}){_CONTROL}"
 
 
 def format_conversations(turns: DataFrame, *, turns_per_part: int = 256) -> DataFrame:
@@ -70,13 +68,11 @@ def format_conversations(turns: DataFrame, *, turns_per_part: int = 256) -> Data
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     start = len(BEGIN) + F.coalesce(F.sum(F.length("rendered")).over(earlier), F.lit(0))
     is_escaped = F.col("rendered") != _render(F.col("role"), F.col("text"), _as_it_is)
+    all_turns = F.sort_array(F.collect_list(F.struct("start", "role", "text", "rendered")))
     gathered = (
         rendered.withColumn("start", start)
         .groupBy("conv_id", "part")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("start", "role", "text", "rendered"))).alias("all"),
-            F.count_if(is_escaped).alias("n_escaped"),
-        )
+        .agg(all_turns.alias("all"), F.count_if(is_escaped).alias("n_escaped"))
         .withColumn("text", F.concat(F.lit(BEGIN), F.array_join("all.rendered", "")))
     )
     expected = F.transform("all", lambda turn: _turn(turn["role"], turn["text"]))

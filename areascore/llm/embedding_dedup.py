@@ -98,7 +98,8 @@ def embedding_groups(vectors: DataFrame, calibration: Calibration = Calibration(
     )
     members = materialize(identified.select("vec_id", "node"))
     copies = identified.dropna(subset="node").groupBy("node", "space")
-    distinct = materialize(copies.agg(F.first(embedding).alias("embedding"), F.count("*").alias("n")))
+    merged = F.first(embedding).alias("embedding"), F.count("*").alias("n")
+    distinct = materialize(copies.agg(*merged))
 
     tiles = _tile_pairs(_cells(distinct, calibration), calibration.tile_rows)
     keys = *CELL, "left", "right"

@@ -102,13 +102,13 @@ class Adam:
     def step(self, gradients: Network, learning_rate: float) -> None:
         self._steps += 1
         norm = max(1.0, np.sqrt(sum(np.sum(gradient**2) for gradient in gradients)))
-        rate = learning_rate * (1 - SQUARE_DECAY**self._steps) ** 0.5 / (1 - MEAN_DECAY**self._steps)
+        correction = (1 - SQUARE_DECAY**self._steps) ** 0.5 / (1 - MEAN_DECAY**self._steps)
         for weights, gradient, mean, square in zip(
             self._network, gradients, self._means, self._squares
         ):
             mean += (1 - MEAN_DECAY) * (gradient / norm - mean)
             square += (1 - SQUARE_DECAY) * ((gradient / norm) ** 2 - square)
-            weights -= rate * mean / (np.sqrt(square) + EPSILON)
+            weights -= learning_rate * correction * mean / (np.sqrt(square) + EPSILON)
 
 
 def _both_directions(windows: np.ndarray) -> np.ndarray:

@@ -17,8 +17,8 @@ MAX_DEPTH = 200
 # Elements by their role in the HTML standard.
 BLOCKS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset "
-    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre "
-    "section summary table tbody td tfoot th thead tr ul".split()
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p "
+    "pre section summary table tbody td tfoot th thead tr ul".split()
 )
 BREAKS = frozenset({"br", "hr", "body"})
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})

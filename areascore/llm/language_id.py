@@ -60,10 +60,11 @@ class LanguageModel:
         without languages. A tie goes to the language that sorts first.
         See :mod:`areascore.llm.corpus` for odd rows.
         """
-        return texts_of(docs).mapInArrow(self._pooled, "doc_id long, lang_pred string, score double")
+        schema = "doc_id long, lang_pred string, score double"
+        return texts_of(docs).mapInArrow(self._pooled, schema)
 
     def spans(self, docs: DataFrame) -> DataFrame:
-        """The label of every byte, as runs: ``doc_id``, ``first_byte``, ``n_bytes`` and ``lang``."""
+        """Every byte's label, as runs: ``doc_id``, ``first_byte``, ``n_bytes`` and ``lang``."""
         schema = "doc_id long, first_byte long, n_bytes long, lang string"
         return texts_of(docs).mapInArrow(self._runs, schema)
 

@@ -6,10 +6,10 @@ probability (Teh, 2006)::
 
     s (s + d) ... (s + (T - 1) d) * product over dishes of S(c, t) * parent(dish) ** t
 
-up to a constant, where ``T`` counts all tables and ``S`` are generalised Stirling numbers. The first
-factor ties the dishes together. It is a moment of a gamma variable, so after drawing
-``g ~ Gamma(s / d + T)`` they are independent, with ``P(t)`` proportional to
-``S(c, t) * (d * g * parent(dish)) ** t``. One restaurant can therefore be resampled by many tasks.
+up to a constant, where ``T`` counts all tables and ``S`` are generalised Stirling numbers. The
+first factor ties the dishes together. It is a moment of a gamma variable, so after drawing ``g ~
+Gamma(s / d + T)`` they are independent, with ``P(t)`` proportional to ``S(c, t) * (d * g *
+parent(dish)) ** t``. One restaurant can therefore be resampled by many tasks.
 
 All randomness is a hash of a seed per row, so no draw depends on partitioning or on retries.
 """

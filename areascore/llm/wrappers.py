@@ -54,7 +54,7 @@ class Group:
 
     def matches(self, nodes: Sequence[Node], start: int) -> bool:
         return start + len(self.terms) <= len(nodes) and all(
-            term.nodes[0].token == nodes[place].token for place, term in enumerate(self.terms, start)
+            term.nodes[0].token == nodes[at].token for at, term in enumerate(self.terms, start)
         )
 
     def take(self, nodes: Sequence[Node], start: int) -> int:
@@ -160,7 +160,7 @@ def _fold_lists(wrapper: list[Group]) -> list[Group]:
 
 
 def _plain_terms(stack: list[Group], most: int) -> list[Term]:
-    """Terms from the top of a stack that can form a square: one optional, or several that are not."""
+    """Terms from the top of a stack that can form a square: one optional or several plain ones."""
     terms = []
     for group in stack[: -most - 1 : -1]:
         if group.repeated or (terms and (group.optional or stack[-1].optional)):

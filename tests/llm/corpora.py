@@ -3,13 +3,14 @@
 import random
 import re
 from collections.abc import Iterable
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import local_frame
 
-VOCABULARY = [f"{a}{b}{c}" for a in "bdfgklmnprst" for b in "aeiouéü" for c in ("", "n", "rk", "lle")]
+VOCABULARY = list(map("".join, product("bdfgklmnprst", "aeiouéü", ("", "n", "rk", "lle"))))
 # Names that the operators use for their own working and result columns.
 CLASHING_NAMES = (
     "key row node size score shard group count n fingerprint component_id version part host "

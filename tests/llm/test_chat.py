@@ -9,7 +9,8 @@ from tests.support import assert_rows, local_frame, physical_plan
 
 
 def turns_of(spark, rows):
-    return with_clashes(local_frame(spark, rows, "conv_id long, turn long, role string, text string"))
+    columns = "conv_id long, turn long, role string, text string"
+    return with_clashes(local_frame(spark, rows, columns))
 
 
 def expected_digests(rows):
@@ -44,7 +45,8 @@ def test_only_what_conflicts_is_escaped(spark):
 def test_hostile_and_odd_turns_come_back_exactly(spark):
     # Made-up turns that are pieced together from control strings, escapes and their fragments.
     rng = random.Random(0)
-    pieces = [*CONTROL_STRINGS, *ESCAPES, *ESCAPES.values(), "/s>", "INST]", "#38;", "\n", "é", "$1\\"]
+    pieces = [*CONTROL_STRINGS, *ESCAPES, *ESCAPES.values()]
+    pieces += ["/s>", "INST]", "#38;", "\n", "é", "$1\\"]
 
     def hostile():
         return "".join(rng.choices(pieces, k=rng.randrange(7)))

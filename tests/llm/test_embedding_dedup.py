@@ -27,8 +27,10 @@ def brute_force(rows):
     units = np.array([row[1] for row in rows])
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     labels = np.array([row[2] for row in rows])
-    links = np.argwhere(np.triu((units @ units.T >= 0.93) & (labels[:, None] == labels), 1)).tolist()
-    counts, groups = Counter(end for link in links for end in link), least_ids(range(len(rows)), links)
+    is_link = (units @ units.T >= 0.93) & (labels[:, None] == labels)
+    links = np.argwhere(np.triu(is_link, 1)).tolist()
+    counts = Counter(end for link in links for end in link)
+    groups = least_ids(range(len(rows)), links)
     return [(n, counts[n], groups[n], n == groups[n]) for n in range(len(rows))]
 
 
@@ -62,7 +64,8 @@ def test_work_grows_less_than_the_square_of_a_label():
 
 def test_tiles_give_the_links_of_brute_force(spark):
     rows = clustered_rows()
-    assert_rows(embedding_groups(vectors_of(spark, rows), Calibration(tile_rows=64)), brute_force(rows))
+    groups = embedding_groups(vectors_of(spark, rows), Calibration(tile_rows=64))
+    assert_rows(groups, brute_force(rows))
 
 
 def test_cells_count_each_link_once(spark, monkeypatch):

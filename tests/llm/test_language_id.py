@@ -75,7 +75,7 @@ def test_odd_texts_get_defined_answers(spark, model):
     predicted = sorted(model.predict(corpus(spark, rows)).collect())
     assert len(predicted) == len(rows) - 1
     assert [row.doc_id for row in predicted if row.lang_pred == "und"] == [0, 1, 2, 7]
-    assert all(row.score == 0 if row.lang_pred == "und" else 0 < row.score <= 1 for row in predicted)
+    assert all(score == 0 if lang == "und" else 0 < score <= 1 for _, lang, score in predicted)
     assert model.predict(corpus(spark, [])).collect() == []
 
 

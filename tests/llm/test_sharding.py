@@ -9,6 +9,7 @@ from areascore.llm.sharding import Loads, assign_shards
 from areascore.runtime.session import session_settings
 from tests.llm.corpora import corpus, odd_texts, prose
 
+LOADS = st.lists(st.integers(0, 3000), min_size=1, max_size=6)
 MANY_RUNS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -26,7 +27,7 @@ def plain_schedule(rows, n_shards):
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 3000), min_size=1, max_size=6), st.integers(1, 40), st.integers(0, 400))
+@given(LOADS, st.integers(1, 40), st.integers(0, 400))
 def test_placing_many_equal_groups_at_once_changes_nothing(loads, size, count):
     fast, slow = (Loads([(load, shard) for shard, load in enumerate(loads)]) for _ in range(2))
     fast.place_many(size, count)

@@ -63,10 +63,8 @@ def test_all_documents_come_back_in_order_of_id(spark, folder, expected_ids):
 
 
 def test_a_plain_decompressor_gives_the_bare_ids(folder, expected_ids):
-    data = b""
-    for path in sorted(folder.glob("*.zst")):
-        with zstandard.ZstdDecompressor().stream_reader(path.open("rb"), read_across_frames=True) as f:
-            data += f.read()
+    files = b"".join(path.read_bytes() for path in sorted(folder.glob("*.zst")))
+    data = zstandard.ZstdDecompressor().stream_reader(files, read_across_frames=True).read()
     assert np.frombuffer(data, "<u2").tolist() == [one for _, ids in expected_ids for one in ids]
 
 
