@@ -11,7 +11,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from areascore.llm.blocks import BLOCK_SCHEMA, block_batch, pack, shard_slices, sums_at, unpack
+from areascore.llm.blocks import (
+    BLOCK_SCHEMA,
+    block_batch,
+    pack,
+    ranked,
+    shard_slices,
+    shards_of,
+    sort_order,
+    sorted_distinct,
+    sums_at,
+    unpack,
+)
 from areascore.llm.corpus import text_chunks
 from areascore.llm.words import chained, split_words
 
@@ -19,20 +30,21 @@ END = 0
 
 
 class Tokens(NamedTuple):
-    """The tokens of some texts: sorted distinct ``words``, an index into those for each token,
-    and the number of tokens of each text."""
+    """Some texts as sorted distinct ``words``, each token's index in those, and their lengths."""
 
     words: np.ndarray
     indices: np.ndarray
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Tokens":
-        split = split_words(texts)
-        hashes, indices = split.vocabulary()
-        words, ranks = np.unique(np.append(hashes, np.uint64(END)), return_inverse=True)
-        ended = np.insert(ranks.astype(np.int32)[indices], split.bounds[1:], END)
-        return cls(words, ended, np.diff(split.bounds) + 1)
+    def of(cls, chunk: pa.RecordBatch) -> "Tokens":
+        hashes, lengths = [], []
+        # Smaller pieces stay inside the processor's cache while they are split.
+        for piece in text_chunks([chunk]):
+            split = split_words(piece["text"])
+            hashes.append(np.insert(split.hashes(), split.bounds[1:], END))
+            lengths.append(np.diff(split.bounds) + 1)
+        return cls(*ranked(np.concatenate(hashes)), np.concatenate(lengths))
 
     @classmethod
     def from_block(cls, block: bytes) -> "Tokens":
@@ -66,14 +78,6 @@ class Bigrams(NamedTuple):
         differences, steps, dishes, counts = unpack(block)
         return cls(np.cumsum(differences.view(np.uint64)), np.cumsum(steps), dishes, counts)
 
-    @classmethod
-    def summed(cls, contexts: np.ndarray, dishes: np.ndarray, counts: np.ndarray) -> "Bigrams":
-        """Add up the counts of pairs that are given by their two word hashes."""
-        words, indices = np.unique(np.concatenate([contexts, dishes]), return_inverse=True)
-        codes = indices[: len(counts)] * len(words) + indices[len(counts) :]
-        pairs, places = np.unique(codes, return_inverse=True)
-        return cls(words, *np.divmod(pairs, len(words)), sums_at(places, counts, len(pairs)))
-
     def to_block(self) -> bytes:
         differences = np.diff(self.words, prepend=np.uint64(0))
         return pack(differences, np.diff(self.contexts, prepend=0), self.dishes, self.counts)
@@ -92,14 +96,10 @@ def count_bigrams(texts: DataFrame, n_shards: int, chunk_bytes: int) -> DataFram
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, chunk_bytes):
-            yield _counted(Tokens.of(chunk["text"]), n_shards)
+            yield _counted(Tokens.of(chunk), n_shards)
 
-    def merge(shard: pa.Table) -> pa.Table:
-        parts = (Bigrams.from_block(block.as_py()).hashed for block in shard["block"])
-        merged = Bigrams.summed(*map(np.concatenate, zip(*parts)))
-        return pa.table(block_batch([(shard["shard"][0].as_py(), merged.to_block())]))
-
-    return texts.mapInArrow(count, BLOCK_SCHEMA).groupBy("shard").applyInArrow(merge, BLOCK_SCHEMA)
+    blocks = texts.mapInArrow(count, BLOCK_SCHEMA)
+    return blocks.groupBy("shard").applyInArrow(_merged, BLOCK_SCHEMA)
 
 
 def bigram_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Bigrams]:
@@ -108,13 +108,40 @@ def bigram_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Bigrams]:
 
 
 def _counted(tokens: Tokens, n_shards: int) -> pa.RecordBatch:
-    codes = tokens.contexts.astype(np.int64) * len(tokens.words) + tokens.indices
+    words = tokens.words
+    codes = _pair_codes(tokens.contexts, tokens.indices, len(words))
     pairs, counts = np.unique(codes, return_counts=True)
-    contexts, dishes = (tokens.words[index] for index in np.divmod(pairs, len(tokens.words)))
-    keys = chained(contexts, dishes)
-    order = np.argsort(keys)
-    by_shard = ((shard, order[own]) for shard, own in shard_slices(keys[order], n_shards))
-    return block_batch(
-        (shard, Bigrams.summed(contexts[rows], dishes[rows], counts[rows]).to_block())
-        for shard, rows in by_shard
+    contexts, dishes = _split_codes(pairs, len(words))
+    shards = shards_of(chained(words[contexts], words[dishes]), n_shards)
+    order, renumbered = sort_order(shards), np.empty(len(words), np.int32)
+
+    def block(rows: np.ndarray) -> bytes:
+        ends = np.stack([contexts[rows], dishes[rows]])
+        used = sorted_distinct(ends.ravel())
+        renumbered[used] = np.arange(len(used))
+        return Bigrams(words[used], *renumbered[ends], counts[rows]).to_block()
+
+    return block_batch((shard, block(order[own])) for shard, own in shard_slices(shards[order]))
+
+
+def _merged(shard: pa.Table) -> pa.Table:
+    parts = [Bigrams.from_block(block.as_py()) for block in shard["block"]]
+    words, indices = ranked(np.concatenate([part.words for part in parts]))
+    renumbered = np.split(indices, np.cumsum([len(part.words) for part in parts]))
+    codes = (
+        _pair_codes(own[part.contexts], own[part.dishes], len(words))
+        for part, own in zip(parts, renumbered)
     )
+    pairs, places = ranked(np.concatenate(list(codes)))
+    counts = sums_at(places, np.concatenate([part.counts for part in parts]), len(pairs))
+    merged = Bigrams(words, *_split_codes(pairs, len(words)), counts)
+    return pa.table(block_batch([(shard["shard"][0].as_py(), merged.to_block())]))
+
+
+def _pair_codes(contexts: np.ndarray, dishes: np.ndarray, n_words: int) -> np.ndarray:
+    return contexts.astype(np.int64) << n_words.bit_length() | dishes
+
+
+def _split_codes(codes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    bits = n_words.bit_length()
+    return (codes >> bits).astype(np.int32), (codes & 2**bits - 1).astype(np.int32)

@@ -23,8 +23,8 @@ def pack(*columns: np.ndarray) -> bytes:
     parts = []
     for column in columns:
         width = (int(column.max(initial=0)).bit_length() + 7) // 8
-        planes = column.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
-        parts += struct.pack(HEADER, len(column), width), planes.tobytes()
+        parts.append(struct.pack(HEADER, len(column), width))
+        parts.extend((column >> 8 * byte).astype(np.uint8) for byte in range(width))
     return zstandard.compress(b"".join(parts), 1)
 
 
@@ -42,11 +42,49 @@ def unpack(block: bytes) -> list[np.ndarray]:
     return columns
 
 
-def shard_slices(keys: np.ndarray, n_shards: int) -> Iterator[tuple[int, slice]]:
-    """For sorted unsigned keys, each shard that gets any and which those are."""
-    shards = ((keys >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
+def sort_order(values: np.ndarray) -> np.ndarray:
+    """The stable order of non-negative integers.
+
+    numpy sorts values several times faster than it orders them, so each value's leading bits are
+    sorted together with its place.
+    """
+    place_bits = len(values).bit_length()
+    dropped = max(0, int(values.max(initial=0)).bit_length() + place_bits - 64)
+    tagged = (values >> dropped).astype(np.uint64, copy=False)
+    tagged <<= place_bits
+    tagged |= np.arange(len(values), dtype=np.uint64)
+    tagged.sort()
+    tagged &= 2**place_bits - 1
+    order = tagged.view(np.int64)
+    if dropped and ((nearly := values[order])[1:] < nearly[:-1]).any():
+        return order[np.argsort(nearly, kind="stable")]
+    return order
+
+
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """Like ``np.unique``, which is many times slower for large integers as it hashes them."""
+    ascending = np.sort(values)
+    return ascending[_is_new(ascending)]
+
+
+def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values, and each value's index among them."""
+    order = sort_order(values)
+    is_new = _is_new(ascending := values[order])
+    indices = np.empty(len(values), np.int32)
+    indices[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ascending[is_new], indices
+
+
+def shards_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shard of each unsigned key. It never falls as the key rises."""
+    return ((keys >> 32) * np.uint64(n_shards) >> 32).astype(np.int32)
+
+
+def shard_slices(shards: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """For sorted shard numbers, each distinct one and where it stands."""
     starts = np.flatnonzero(np.diff(shards, prepend=-1)).tolist()
-    return zip(shards[starts].tolist(), map(slice, starts, [*starts[1:], len(keys)]))
+    return zip(shards[starts].tolist(), map(slice, starts, [*starts[1:], len(shards)]))
 
 
 def block_batch(blocks: Iterable[tuple[int, bytes]], sender: int = 0) -> pa.RecordBatch:
@@ -67,7 +105,7 @@ def scatter(
     """Blocks of sorted unsigned ``keys``, stored as differences, and their columns of values."""
     blocks = (
         (shard, pack(np.diff(keys[own], prepend=np.uint64(0)), *(v[own] for v in values)))
-        for shard, own in shard_slices(keys, n_shards)
+        for shard, own in shard_slices(shards_of(keys, n_shards))
     )
     return block_batch(blocks, sender)
 
@@ -82,14 +120,14 @@ def look_up(requests: DataFrame, entries: DataFrame, n_values: int) -> DataFrame
     def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
         keys, *values = sum_by_key(stored, n_values)
         # One more entry, of zeros, stands for every absent key.
-        padded_keys, *values = (np.append(column, column.dtype.type(0)) for column in (keys, *values))
+        padded_keys, *values = (np.pad(column, (0, 1)) for column in (keys, *values))
         blocks = []
         for block in asked["block"]:
             wanted = _unpack_keyed(block.as_py())[0]
             places = np.searchsorted(keys, wanted)
             places[padded_keys[places] != wanted] = len(keys)
             blocks.append(pack(*(column[places] for column in values)))
-        return asked.select(["shard", "sender"]).append_column("block", [pa.array(blocks, "binary")])
+        return asked.drop_columns("block").append_column("block", [pa.array(blocks, pa.binary())])
 
     by_shard = requests.groupBy("shard").cogroup(entries.groupBy("shard"))
     return by_shard.applyInArrow(answer, BLOCK_SCHEMA)
@@ -104,9 +142,9 @@ def gather(answers: pa.Table) -> list[np.ndarray]:
 def sum_by_key(scattered: pa.Table, n_values: int) -> list[np.ndarray]:
     """The sorted distinct keys of one shard's blocks, followed by the sums of their values."""
     nothing = [np.empty(0, np.uint64), *np.empty((n_values, 0), np.int64)]
-    blocks = [_unpack_keyed(block.as_py()) for block in scattered["block"]]
-    keys, *values = (np.concatenate(parts) for parts in zip(nothing, *blocks))
-    distinct, places = np.unique(keys, return_inverse=True)
+    blocks = (_unpack_keyed(block.as_py()) for block in scattered["block"])
+    keys, *values = map(np.concatenate, zip(nothing, *blocks))
+    distinct, places = ranked(keys)
     return [distinct, *(sums_at(places, column, len(distinct)) for column in values)]
 
 
@@ -117,6 +155,12 @@ def sums_at(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return sums
 
 
+def _is_new(ascending: np.ndarray) -> np.ndarray:
+    is_new = np.ones(len(ascending), bool)
+    is_new[1:] = ascending[1:] != ascending[:-1]
+    return is_new
+
+
 def _unpack_keyed(block: bytes) -> list[np.ndarray]:
     differences, *values = unpack(block)
     return [np.cumsum(differences.view(np.uint64)), *values]

@@ -19,11 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascore.operators.joins import lookup_join
+from areascore.runtime.scratch import materialize
+from areascore.runtime.session import session_settings
 
 # Text that a task works on at once. Its working arrays take some ten times as much.
 CHUNK_BYTES = 2**20
 # What a row counts for besides its text, so that a chunk of empty texts is bounded as well.
 ROW_BYTES = 128
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * CHUNK_BYTES)}
 
 
 def texts_of(docs: DataFrame, *extra: Column | str) -> DataFrame:
@@ -43,6 +46,15 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return _identified(docs).select(F.col("doc_id").alias("key"), F.struct("*").alias("row"))
 
 
+def store_pass(result: DataFrame) -> DataFrame:
+    """Materialize the result of a pass over texts, handing them to Python in small batches.
+
+    Spark's usual batches of 64 MiB would be held several times over, in the JVM and in the worker.
+    """
+    with session_settings(result.sparkSession, SMALL_BATCHES):
+        return materialize(result)
+
+
 def text_chunks(
     batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

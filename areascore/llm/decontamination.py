@@ -131,8 +131,7 @@ def shingles_of(texts: pa.Array, width: int) -> tuple[Shingles, np.ndarray]:
     """The shingles of all texts end to end, and the offsets that delimit each text's."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_PUNCTUATION, " ")
     words = split_words(plain, AT_PUNCTUATION)
-    vocabulary, indices = words.vocabulary()
-    word_hashes, n_starts = vocabulary[indices], max(len(indices) - width + 1, 0)
+    word_hashes, n_starts = words.hashes(), max(words.bounds[-1] - width + 1, 0)
     hashes = reduce(chained, (word_hashes[place : place + n_starts] for place in range(width)))
     counts = np.maximum(np.diff(words.bounds) - width + 1, 0)
     owners, places = places_within(counts)

@@ -25,15 +25,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascore.llm.bigrams import Tokens, bigram_blocks, count_bigrams
-from areascore.llm.blocks import BLOCK_SCHEMA, gather, look_up, scatter, sum_by_key, sums_at
-from areascore.llm.corpus import ROW_BYTES, offsets_of, text_chunks, texts_of
+from areascore.llm.blocks import (
+    BLOCK_SCHEMA,
+    gather,
+    look_up,
+    ranked,
+    scatter,
+    sort_order,
+    sorted_distinct,
+    sum_by_key,
+    sums_at,
+)
+from areascore.llm.corpus import ROW_BYTES, offsets_of, store_pass, text_chunks, texts_of
 from areascore.llm.seating import draw_openness, draw_tables
 from areascore.llm.words import chained
-from areascore.runtime.scratch import Scratch, materialize
+from areascore.runtime.scratch import Passes, Scratch, materialize
 
 SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 WORD_COLUMNS = "word", "count", "customers", "context_tables"
-ROWS_AT_ONCE = 500_000
+ROWS_AT_ONCE = 200_000
+TOKENS_AT_ONCE = 2**15
 
 Number = np.ndarray | Column | float
 
@@ -101,7 +112,7 @@ class PitmanYorModel:
         n_shards = max(self.n_shards, _n_chunks(texts, sampling))
         encode = partial(_encode_chunks, chunk_bytes=sampling.chunk_bytes)
         chunks = texts.mapInArrow(encode, "doc_ids array<long>, block binary")
-        chunks = materialize(chunks.withColumn("sender", F.monotonically_increasing_id()))
+        chunks = store_pass(chunks.withColumn("sender", F.monotonically_increasing_id()))
 
         def answers(keys_of: Callable, entries: DataFrame, n_values: int) -> DataFrame:
             ask = partial(_ask, keys_of=keys_of, n_shards=n_shards)
@@ -112,7 +123,7 @@ class PitmanYorModel:
             return rows.mapInArrow(partial(convert, n_shards=n_shards), BLOCK_SCHEMA)
 
         pairs = entries(self.bigrams, _pair_counts).union(entries(self.extra_tables, _pair_tables))
-        about_pairs = answers(lambda tokens: np.unique_counts(tokens.pair_keys).values, pairs, 2)
+        about_pairs = answers(lambda tokens: sorted_distinct(tokens.pair_keys), pairs, 2)
         words = entries(self.words, _word_entries)
         about_words = answers(lambda tokens: tokens.words, words, 1 + 3 * sampling.samples)
         answered = about_pairs.withColumn("is_pair", F.lit(True)).union(
@@ -128,12 +139,14 @@ def train_pitman_yor(docs: DataFrame, sampling: Sampling = Sampling()) -> Pitman
     """Count all tokens of ``docs`` and sample their seating. A seed always gives one model."""
     texts = texts_of(docs)
     n_shards = _n_chunks(texts, sampling)
-    bigrams = materialize(count_bigrams(texts, n_shards, sampling.chunk_bytes))
-    with Scratch().collecting() as inputs:
+    bigrams = store_pass(count_bigrams(texts, n_shards, sampling.chunk_bytes))
+    with Scratch().collecting() as sampler_input:
         repeated = materialize(bigrams.mapInArrow(_repeated, "context long, word long, n long"))
-    with Scratch().collecting() as stale:
-        words = materialize(_first_seating(bigrams, n_shards))
-    totals, extras = [_totals(words)], []
+    vocabulary = materialize(_first_seating(bigrams, n_shards))
+    # A word seen once has one customer and one table on both levels, in every seating.
+    words, settled = vocabulary.filter("count > 1"), vocabulary.filter("count = 1")
+    n_settled, passes = settled.count(), Passes()
+    totals, extras = [_totals(words, n_settled)], []
     for sweep in range(sampling.sweeps):
         is_sample = sweep >= sampling.sweeps - sampling.samples
         extra = _seat_contexts(repeated, words, totals[-1], sampling, sweep)
@@ -143,16 +156,15 @@ def train_pitman_yor(docs: DataFrame, sampling: Sampling = Sampling()) -> Pitman
         if is_sample:
             seating = F.array("customers", "tables", "context_tables")
             words = words.withColumn("seatings", F.concat("seatings", seating))
-        with Scratch().collecting() as fresh:
+        with passes.next():
             words = materialize(words)
-        stale.free()
-        stale = fresh
-        totals.append(_totals(words))
-    inputs.free()
+        totals.append(_totals(words, n_settled))
+    sampler_input.free()
+    settled = settled.withColumn("seatings", F.array_repeat("count", 3 * sampling.samples))
     return PitmanYorModel(
         bigrams,
         reduce(DataFrame.union, extras),
-        words.select("word", "count", "seatings"),
+        words.union(settled).select("word", "count", "seatings"),
         tuple(totals[-sampling.samples :]),
         n_shards,
         sampling,
@@ -177,9 +189,9 @@ def _n_chunks(texts: DataFrame, sampling: Sampling) -> int:
     return math.ceil((n_bytes or 1) / sampling.chunk_bytes)
 
 
-def _totals(words: DataFrame) -> Totals:
+def _totals(words: DataFrame, n_settled: int) -> Totals:
     sums = words.agg(F.sum("count"), F.count("*"), F.sum("customers"), F.sum("tables")).first()
-    return Totals(*(value or 0 for value in sums))
+    return Totals(*((value or 0) + n_settled for value in sums))
 
 
 def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,12 +227,11 @@ def _seat_contexts(
     repeated: DataFrame, words: DataFrame, totals: Totals, sampling: Sampling, sweep: int
 ) -> DataFrame:
     """Resample every repeated pair, and return those that get ``extra`` tables."""
-    frequent = words.filter(F.col("count") > 1)
     parent = _root_probability(F.col("customers"), F.col("tables"), totals, sampling)
-    restaurants = frequent.select(F.col("word").alias("context"), "context_tables")
+    restaurants = words.select(F.col("word").alias("context"), "context_tables")
     # Adaptive execution splits the partitions that frequent words fill in these two joins.
     joined = repeated.join(restaurants, "context").join(
-        frequent.select("word", parent.alias("parent")), "word"
+        words.select("word", parent.alias("parent")), "word"
     )
     seed = F.xxhash64(F.lit(sampling.seed), F.lit(sweep), "context")
     tables = _drawn_tables(F.col("n"), F.col("context_tables"), F.col("parent"), seed, sampling)
@@ -253,7 +264,10 @@ def _drawn_tables(
 
     def draw(*columns: pa.Array) -> pa.Array:
         counts, tables, chances, restaurants, dishes = (column.to_numpy() for column in columns)
-        openness = draw_openness(tables, sampling.discount, sampling.strength, restaurants)
+        seeds, rows = ranked(restaurants.view(np.uint64))
+        seated = np.empty(len(seeds), np.int64)
+        seated[rows] = tables
+        openness = draw_openness(seated, sampling.discount, sampling.strength, seeds)[rows]
         return pa.array(draw_tables(counts, openness * chances, sampling.discount, dishes))
 
     # The draws are repeatable. The mark only keeps Spark from making them again for a filter.
@@ -271,7 +285,7 @@ def _root_probability(
 def _encode_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, chunk_bytes):
         doc_ids = pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"])
-        yield pa.record_batch({"doc_ids": doc_ids, "block": [Tokens.of(chunk["text"]).to_block()]})
+        yield pa.record_batch({"doc_ids": doc_ids, "block": [Tokens.of(chunk).to_block()]})
 
 
 def _ask(
@@ -303,7 +317,7 @@ def _word_entries(batches: Iterable[pa.RecordBatch], n_shards: int) -> Iterator[
 
 
 def _scatter_unsorted(keys: np.ndarray, values: list[np.ndarray], n_shards: int) -> pa.RecordBatch:
-    order = np.argsort(keys)
+    order = sort_order(keys)
     return scatter(keys[order], [column[order] for column in values], n_shards)
 
 
@@ -322,24 +336,25 @@ def _score_chunk(
     chunk: pa.Table, answers: pa.Table, totals: tuple[Totals, ...], sampling: Sampling
 ) -> pa.Table:
     tokens = Tokens.from_block(chunk["block"][0].as_py())
-    contexts, dishes = tokens.contexts, tokens.indices
+    pairs = ranked(tokens.pair_keys)[1]
     pair_counts, pair_extras = gather(answers.filter(pc.field("is_pair")))
-    pairs = np.unique_inverse(tokens.pair_keys).inverse_indices
-    # The prediction is linear in the pair's own tables, so their mean serves for every sample.
-    pair_tables = (np.minimum(pair_counts, 1) + pair_extras / len(totals))[pairs]
-    pair_counts = pair_counts[pairs]
     counts, *seatings = gather(answers.filter(~pc.field("is_pair")))
+    roots = zip(seatings[0::3], seatings[1::3], totals)
+    parents = [_root_probability(*root, sampling) for root in roots]
 
-    probabilities = np.zeros(len(dishes))
-    for sample, root_totals in enumerate(totals):
-        customers, tables, context_tables = seatings[3 * sample : 3 * sample + 3]
-        parent = _root_probability(customers, tables, root_totals, sampling)[dishes]
-        in_context = counts[contexts], context_tables[contexts]
-        probabilities += predictive(pair_counts, pair_tables, *in_context, parent, sampling)
+    def log_probabilities(pair: np.ndarray, context: np.ndarray, dish: np.ndarray) -> np.ndarray:
+        # The prediction is linear in the pair's own tables, so their mean serves for every sample.
+        customers = pair_counts[pair]
+        own = customers, np.minimum(customers, 1) + pair_extras[pair] / len(totals), counts[context]
+        samples = zip(seatings[2::3], parents)
+        chances = (predictive(*own, tables[context], root[dish], sampling) for tables, root in samples)
+        return np.log10(sum(chances) / len(totals))
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, offsets_of(tokens.lengths)[:-1])
 
+    dishes, cuts = tokens.indices, range(TOKENS_AT_ONCE, len(pairs), TOKENS_AT_ONCE)
+    slices = (np.split(column, cuts) for column in (pairs, tokens.contexts, dishes))
     add_one = np.log10((counts + 1) / (totals[0].n_tokens + totals[0].n_words + 1))
     return pa.table(
         {
@@ -347,6 +362,6 @@ def _score_chunk(
             "n_tokens": tokens.lengths,
             "n_known": per_text(np.minimum(counts, 1)[dishes]),
             "base_score": per_text(add_one[dishes]),
-            "score": per_text(np.log10(probabilities / len(totals))),
+            "score": per_text(np.concatenate(list(map(log_probabilities, *slices)))),
         }
     )

@@ -10,6 +10,8 @@ from xxhash import xxh3_64_intdigest
 SPACE = ord(" ")
 # A word, for Spark's own regular expressions: anything between ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+LANE, MAX_LANES = 8, 4
+LANE_MASKS = np.array([256**n_bytes - 1 for n_bytes in range(LANE + 1)], np.uint64)
 
 
 def folding(separators: str) -> bytes:
@@ -32,12 +34,23 @@ class Words(NamedTuple):
     starts: np.ndarray
     bounds: np.ndarray
 
-    def vocabulary(self) -> tuple[np.ndarray, np.ndarray]:
-        """The 64-bit hashes of the distinct words, and each word's index among those."""
-        encoded = cut_bytes(self.joined, self.starts).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashes, encoded.indices.to_numpy()
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word. All but very long words are hashed together, lane by lane."""
+        starts, lengths = self.starts[:-1], np.diff(self.starts) - 1
+        lane_at = np.ndarray(len(self.joined), "<u8", self.joined + bytes(LANE), strides=1)
+
+        def lanes(first: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+            return lane_at[first] & LANE_MASKS.take(n_bytes, mode="clip")
+
+        hashes = chained(lengths.view(np.uint64), lanes(starts, lengths))
+        longer = np.flatnonzero(lengths > LANE)
+        for done in range(LANE, MAX_LANES * LANE, LANE):
+            left = lengths[longer] - done
+            hashes[longer] = chained(hashes[longer], lanes(starts[longer] + done, left))
+            longer = longer[left > LANE]
+        spans = zip(starts[longer].tolist(), self.starts[longer + 1].tolist())
+        hashes[longer] = np.array([xxh3_64_intdigest(self.joined[a:b]) for a, b in spans], np.uint64)
+        return hashes
 
 
 def split_words(texts: pa.Array, translation: bytes = AT_WHITE_SPACE) -> Words:
@@ -69,7 +82,10 @@ def cut_bytes(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryAr
 def chained(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
     """A well-mixed hash of two unsigned 64-bit values, which depends on their order."""
     # The constants and shifts are those of the SplitMix64 generator.
-    mixed = first * np.uint64(0x9E3779B97F4A7C15) + second
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> 31)
+    mixed = first * np.uint64(0x9E3779B97F4A7C15)
+    mixed += second
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> shift
+        mixed *= np.uint64(factor)
+    mixed ^= mixed >> 31
+    return mixed

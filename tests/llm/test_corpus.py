@@ -3,7 +3,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from areascore.llm.blocks import pack, unpack
+from areascore.llm.blocks import pack, ranked, sort_order, unpack
 from areascore.llm.corpus import ROW_BYTES, text_chunks, without_documents
 from areascore.llm.links import Forest
 from areascore.llm.words import split_words
@@ -19,6 +19,21 @@ def test_words_are_those_of_a_regular_expression(texts):
     assert [words[a:b] for a, b in zip(bounds, bounds[1:])] == [words_of(text) for text in texts]
 
 
+def test_words_that_differ_in_any_byte_or_in_length_hash_differently():
+    words = {"a" * n + mark + "a" * m for n in range(40) for m in range(9) for mark in "ab\0"}
+    hashes = split_words(pa.array([" ".join(words)] * 2)).hashes().reshape(2, -1)
+    assert np.array_equal(*hashes)
+    assert len(set(hashes[0])) == len(words)
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1), max_size=40))
+def test_ranking_equals_that_of_numpy(values):
+    values = np.array(values, np.uint64)
+    assert np.array_equal(sort_order(values), np.argsort(values, kind="stable"))
+    assert all(map(np.array_equal, ranked(values), np.unique(values, return_inverse=True)))
+
+
 def test_chunks_keep_all_rows_in_order_and_are_bounded():
     texts = ["x" * (7 * number % 900) for number in range(200)]
     batches = pa.table({"text": texts}).to_batches(max_chunksize=33)

@@ -1,13 +1,15 @@
 import math
 from collections import Counter, defaultdict
 from dataclasses import replace
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from xxhash import xxh3_64_intdigest
 
 from areascore.llm import seating
 from areascore.llm.pitman_yor import Sampling, train_pitman_yor
+from areascore.llm.words import split_words
 from tests.llm.corpora import corpus, odd_texts, prose, words_of
 from tests.support import assert_rows
 
@@ -28,9 +30,13 @@ def scores(spark, model):
     return model.score(corpus(spark, TRAINING + UNSEEN)).collect()
 
 
+@cache
+def key_of(word):
+    return split_words(pa.array([word])).hashes().view(np.int64).item()
+
+
 def pairs_of(text):
-    hashes = [xxh3_64_intdigest(word + b" ") for word in words_of(text)]
-    tokens = [value - 2**64 * (value >= 2**63) for value in hashes]
+    tokens = [key_of(word) for word in words_of(text)]
     return list(zip([0, *tokens], [*tokens, 0]))
 
 
