@@ -1,15 +1,15 @@
 """A hierarchical Pitman-Yor language model over word bigrams (Teh, 2006).
 
 Every context has a Chinese restaurant whose customers are the tokens that follow it. Each of its
-tables sends one customer to a root restaurant that all contexts share, and the root draws its dishes
-evenly from the vocabulary and one unknown word. Gibbs sweeps resample the number of tables of every
-dish on both levels (:mod:`areascore.llm.seating`); within a sweep, all contexts see the root as the
-last sweep left it. A token's probability is the mean of its predictive probability under the last
-few seatings.
-
-The model keeps every word and pair of the corpus, and no part of it is broadcast or collected. A pair
-seen once has one table in every seating, so the sweeps go over repeated pairs only. For scoring, each
-chunk of documents asks the shards of the model about its distinct words and pairs.
+tables sends one customer to a root restaurant that all contexts share, and the root draws its
+dishes evenly from the vocabulary and one unknown word. Gibbs sweeps resample the number of tables
+of every dish on both levels (:mod:`areascore.llm.seating`); within a sweep, all contexts see the
+root as the last sweep left it. A token's probability is the mean of its predictive probability
+under the last few seatings.
+
+The model keeps every word and pair of the corpus, and no part of it is broadcast or collected. A
+pair seen once has one table in every seating, so the sweeps go over repeated pairs only. For
+scoring, each chunk of documents asks the shards of the model about its distinct words and pairs.
 """
 
 import math
@@ -83,9 +83,9 @@ class Totals(NamedTuple):
 class PitmanYorModel:
     """A trained model, stored in the session's scratch space.
 
-    ``bigrams`` holds the blocks of pair counts, and ``extra_tables`` the tables of a pair beyond its
-    first, once for each sample. ``words`` has each word's ``count`` and its ``seatings``: for each
-    sample, its customers and tables in the root and the tables of its own restaurant.
+    ``bigrams`` holds the blocks of pair counts, and ``extra_tables`` the tables of a pair beyond
+    its first, once for each sample. ``words`` has each word's ``count`` and its ``seatings``: for
+    each sample, its customers and tables in the root and the tables of its own restaurant.
     """
 
     bigrams: DataFrame
@@ -106,7 +106,8 @@ class PitmanYorModel:
         ``score`` is the log10 probability of the whole text with its end token. ``base_score`` is
         that under add-one unigrams, as a yardstick, and ``n_known`` counts the tokens seen in
         training. A null or blank text is the end token alone. A model of an empty corpus knows only
-        the unknown word, which then has probability 1. See :mod:`areascore.llm.corpus` for odd rows.
+        the unknown word, which then has probability 1. See :mod:`areascore.llm.corpus` for odd
+        rows.
         """
         texts, sampling = texts_of(docs), self.sampling
         n_shards = max(self.n_shards, _n_chunks(texts, sampling))
@@ -181,7 +182,8 @@ def predictive(
 ) -> Number:
     """The chance that a restaurant's next customer eats a dish with this seating."""
     new_table = (sampling.strength + sampling.discount * all_tables) * parent
-    return (customers - sampling.discount * tables + new_table) / (sampling.strength + all_customers)
+    old_table = customers - sampling.discount * tables
+    return (old_table + new_table) / (sampling.strength + all_customers)
 
 
 def _n_chunks(texts: DataFrame, sampling: Sampling) -> int:
@@ -346,9 +348,8 @@ def _score_chunk(
         # The prediction is linear in the pair's own tables, so their mean serves for every sample.
         customers = pair_counts[pair]
         own = customers, np.minimum(customers, 1) + pair_extras[pair] / len(totals), counts[context]
-        samples = zip(seatings[2::3], parents)
-        chances = (predictive(*own, tables[context], root[dish], sampling) for tables, root in samples)
-        return np.log10(sum(chances) / len(totals))
+        samples = ((tables[context], root[dish]) for tables, root in zip(seatings[2::3], parents))
+        return np.log10(sum(predictive(*own, *rest, sampling) for rest in samples) / len(totals))
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, offsets_of(tokens.lengths)[:-1])

@@ -49,7 +49,8 @@ class Words(NamedTuple):
             hashes[longer] = chained(hashes[longer], lanes(starts[longer] + done, left))
             longer = longer[left > LANE]
         spans = zip(starts[longer].tolist(), self.starts[longer + 1].tolist())
-        hashes[longer] = np.array([xxh3_64_intdigest(self.joined[a:b]) for a, b in spans], np.uint64)
+        digests = (xxh3_64_intdigest(self.joined[start:end]) for start, end in spans)
+        hashes[longer] = np.fromiter(digests, np.uint64)
         return hashes
 
 
