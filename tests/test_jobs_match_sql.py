@@ -9,6 +9,7 @@ from tests.support import assert_matches_sql, physical_plan, sample_dir
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if name in plain_sql.names()]
+COUNTED_EVEN_IF_EMPTY = {"stored_build_audit": "n_checked", "named_table_catalog": "n_rows"}
 FAMILY_SAMPLES = {
     "price_growth",
     "composite_ranking",
@@ -65,5 +66,8 @@ def test_with_large_data_plans(spark, large_data_plans, awkward_dir, name):
 def test_on_empty_tables(spark, empty_dir, name):
     if name in STATED:
         check(spark, name, empty_dir)
+    elif name in COUNTED_EVEN_IF_EMPTY:
+        counts = JOBS[name](spark, empty_dir).select(COUNTED_EVEN_IF_EMPTY[name])
+        assert set(counts.collect()) == {(0,)}
     else:
         assert JOBS[name](spark, empty_dir).collect() == []

@@ -190,7 +190,8 @@ class TestNearest:
                 yield source, position, target, distance
 
     @pytest.fixture(scope="class")
-    def points(self):
+    @classmethod
+    def points(cls):
         """The whole globe, a dense cluster, a stack on one spot, the poles and the date line."""
         rng = random.Random(3)
         places = [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(120)]
