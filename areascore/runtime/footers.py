@@ -1,6 +1,7 @@
 """What Parquet files say about themselves. Reading a footer runs no Spark job."""
 
 import math
+import re
 from collections.abc import Iterable
 from contextlib import closing
 
@@ -13,13 +14,14 @@ NON_EXPANDING = frozenset({"Aggregate", "Deduplicate", "Filter", "Project", "Sor
 
 
 def missing_columns(scan: DataFrame, names: Iterable[str]) -> list[str]:
-    """Those of ``names`` that the first file of a Parquet scan lacks, in any letter case."""
+    """Those of ``names`` that are neither in a Parquet scan's first file nor its partitions."""
     files = scan._jdf.inputFiles()
     if not len(files):
         return list(names)
     with closing(_open(scan.sparkSession, files[0])) as file:
         fields = file.getFileMetaData().getSchema().getFields()
     present = {fields.get(place).getName().lower() for place in range(fields.size())}
+    present.update(re.findall(r"/(\w+)=", files[0].lower()))
     return [name for name in names if name not in present]
 
 

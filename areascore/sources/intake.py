@@ -4,6 +4,7 @@ The files of a delivery are recorded before any of their rows is applied, and th
 as finished after all are. A job that stopped in between is handed the same delivery again.
 """
 
+import re
 from collections.abc import Iterator
 from itertools import count
 
@@ -46,7 +47,7 @@ def new_deliveries(
                 return
             warehouse.add_batch(ledger, files, name)
         recorded = warehouse.read_batch(ledger, name).collect()
-        paths = [f"{folder.path}/{row.file}" for row in recorded]
+        paths = [_literal_path(folder, row.file) for row in recorded]
         with scratch_scope():
             yield name, warehouse.spark.read.schema(table.ddl).parquet(*paths)
         warehouse.note(ledger, name)
@@ -68,7 +69,7 @@ def _new_files(
     files = flagged.orderBy(F.desc("changed"), "file").limit(MAX_DELIVERY_FILES).toArrow()
     if not len(files):
         return None
-    paths = [f"{folder.path}/{file}" for file in files["file"]]
+    paths = [_literal_path(folder, file) for file in files["file"].to_pylist()]
     if files["changed"][0].as_py():
         raise InputError(f"{paths[0]} changed after it was loaded; deliver new rows as new files")
     for path in paths:
@@ -76,3 +77,8 @@ def _new_files(
         if missing := missing_columns(scan, table.columns):
             raise InputError(f"{path} lacks {', '.join(missing)}")
     return warehouse.spark.createDataFrame(files).coalesce(1)
+
+
+def _literal_path(folder: Folder, file: str) -> str:
+    """The file's path, with the characters escaped that Spark would take for a pattern."""
+    return folder.path + "/" + re.sub(r"[][{}*?\\]", r"\\\g<0>", file)

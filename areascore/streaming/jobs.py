@@ -15,6 +15,7 @@ from areascore.plans.study import Study
 from areascore.runtime.scratch import materialize, reusable
 from areascore.sources import landing
 from areascore.sources.archives import accepted_records, is_archive
+from areascore.sources.inputs import check_inputs
 from areascore.sources.tables import FACT, STAGED_PRICES, STAGED_SALES, WINDOW_SALES
 from areascore.sources.warehouse import Warehouse
 from areascore.stages import pillars
@@ -40,6 +41,7 @@ def stream_sales_staging(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Clean and match sales as they arrive, and append them to the staging table."""
+    check_inputs(spark, data_dir, [tables.SALES_FEED])
     warehouse = Warehouse(spark, output_dir)
     warehouse.claim(STAGED_SALES, "staging", settings)
     suburbs = reusable(Study(spark, data_dir, settings).suburbs)
@@ -94,6 +96,7 @@ def stream_sale_dedup(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Append each distinct version of a sale once, however much later it is repeated."""
+    check_inputs(spark, data_dir, [tables.SALES_FEED])
     warehouse = Warehouse(spark, output_dir)
     warehouse.claim(tables.SALE_VERSIONS, "versions", settings)
 
@@ -115,6 +118,7 @@ def stream_monthly_activity(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep monthly sales figures per suburb, correcting old months when late records arrive."""
+    check_inputs(spark, data_dir, [tables.SALES_FEED])
     warehouse = Warehouse(spark, output_dir)
     warehouse.claim(tables.MONTHLY_ACTIVITY, "months", settings)
     suburb_ids = reusable(name_index(Study(spark, data_dir, settings).suburbs))
@@ -142,6 +146,7 @@ def stream_sale_revisions(
     A late record can split a version or join two, so each sale that a batch touches has its whole
     history worked out again from its stored quotes.
     """
+    check_inputs(spark, data_dir, [tables.SALES_FEED])
     warehouse = Warehouse(spark, output_dir)
     warehouse.claim(tables.PRICE_QUOTES, "revisions", settings)
 
@@ -174,6 +179,7 @@ def stream_shortlist_refresh(
     since one suburb's price can move every clip bound. Another buyer gets a new list even if no
     sale has arrived.
     """
+    check_inputs(spark, data_dir, [tables.SALES_FEED])
     warehouse, study = Warehouse(spark, output_dir, settings), Study(spark, data_dir, settings)
     lists = Warehouse(spark, warehouse.root, rules=(settings, buyer, k))
     suburbs, places = reusable(study.suburbs), pillars.with_place_signals(study.places)

@@ -36,13 +36,13 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 
 def stream_input(warehouse: Warehouse, data_dir: str, table: Table, batches: int) -> DataFrame:
-    """All declared columns of an input, as a stream in at least ``batches`` steps of bounded size.
+    """The rows of an input, as a stream in at least ``batches`` steps of bounded size.
 
     A folder is followed in place, so a later run picks up the files added since. A single file
     cannot be followed; it is split into deliveries inside the warehouse, and must not change.
     """
     spark, path = warehouse.spark, input_path(data_dir, table)
-    rows = read_input(spark, data_dir, table, needs=table.columns)
+    rows = read_input(spark, data_dir, table)
     if (source := Folder(spark, path)).is_file():
         path = _split(warehouse, source, rows, table, batches)
     return _paced_reader(spark, path, batches).schema(table.ddl).parquet(path)

@@ -7,7 +7,8 @@ from areascore.stages.pillars import SCORE_COLUMNS
 from areascore.stages.sales import DELIVERY_COLUMNS, SALE_KEY, STAGING_COLUMNS
 from areascore.stages.scoring import KEY_FIGURES
 
-SALES_FEED = PROPERTY_SALES.only(*SALE_KEY, *DELIVERY_COLUMNS, *VALIDATED_COLUMNS, *STAGING_COLUMNS)
+_FED = PROPERTY_SALES.only(*SALE_KEY, *DELIVERY_COLUMNS, *VALIDATED_COLUMNS, *STAGING_COLUMNS)
+SALES_FEED = Table(_FED.name, _FED.columns)
 
 _SALE = PROPERTY_SALES.only(*SALE_KEY).columns
 

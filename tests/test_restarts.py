@@ -148,7 +148,7 @@ def thirds(tmp_path):
 
     def deliver(third):
         rows = sales.take(list(range(third, len(sales), 3)))
-        pq.write_table(rows, folder / f"part {third}.parquet")
+        pq.write_table(rows, folder / f"part [{third}].parquet")
 
     return deliver
 
