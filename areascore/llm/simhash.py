@@ -74,10 +74,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the least id of each group; of repeated rows, one."""
     groups = simhash_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
-    verdicts = groups.groupBy("doc_id").agg(
+    per_id = groups.groupBy("doc_id").agg(
         F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads"), F.count("*").alias("n")
     )
-    surplus = materialize(verdicts.filter(~F.col("leads") | (F.col("n") > 1)))
+    surplus = materialize(per_id.filter(~F.col("leads") | (F.col("n") > 1)))
     kept = without_documents(docs, surplus)
     repeated = surplus.filter("leads").select(F.col("doc_id").alias("key"))
     if repeated.isEmpty():
