@@ -82,6 +82,12 @@ class Bigrams(NamedTuple):
         differences = np.diff(self.words, prepend=np.uint64(0))
         return pack(differences, np.diff(self.contexts, prepend=0), self.dishes, self.counts)
 
+    def repeated(self) -> "Bigrams":
+        """The pairs that were seen more than once, with just their own words."""
+        rows = self.counts > 1
+        used, indices = ranked(np.concatenate([self.contexts[rows], self.dishes[rows]]))
+        return Bigrams(self.words[used], *np.split(indices, 2), self.counts[rows])
+
     @property
     def hashed(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each pair's two word hashes and count."""

@@ -6,7 +6,7 @@ range of 64-bit hash keys, so sorted keys fall into consecutive blocks and compr
 """
 
 import struct
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 HEADER = "<QB"
 HEADER_BYTES = struct.calcsize(HEADER)
 BLOCK_SCHEMA = "shard int, sender long, block binary"
+ROWS_AT_ONCE = 200_000
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -110,6 +111,49 @@ def scatter(
     return block_batch(blocks, sender)
 
 
+def scatter_unsorted(
+    keys: np.ndarray, values: Sequence[np.ndarray], n_shards: int
+) -> pa.RecordBatch:
+    order = sort_order(keys)
+    return scatter(keys[order], [column[order] for column in values], n_shards)
+
+
+def scattered_rows(rows: DataFrame, n_shards: int) -> DataFrame:
+    """The blocks of a table whose first column is the key and whose others are the values."""
+
+    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in larger_batches(batches):
+            keys, *values = (column.to_numpy() for column in batch.columns)
+            yield scatter_unsorted(keys.view(np.uint64), values, n_shards)
+
+    return rows.mapInArrow(convert, BLOCK_SCHEMA)
+
+
+def requests_of(
+    senders: DataFrame, keys_of: Callable[[bytes], np.ndarray], n_shards: int
+) -> DataFrame:
+    """For rows of ``sender`` and ``block``, blocks of the sorted keys that each needs looked up."""
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for sender, block in zip(*batch.columns):
+                yield scatter(keys_of(block.as_py()), [], n_shards, sender.as_py())
+
+    return senders.select("sender", "block").mapInArrow(ask, BLOCK_SCHEMA)
+
+
+def larger_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join a task's batches, so that the blocks made from them are worth compressing."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= ROWS_AT_ONCE:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def look_up(requests: DataFrame, entries: DataFrame, n_values: int) -> DataFrame:
     """Answer each scattered block of keys with a block of their values, for the same sender.
 

@@ -2,91 +2,49 @@
 
 Every context has a Chinese restaurant whose customers are the tokens that follow it. Each of its
 tables sends one customer to a root restaurant that all contexts share, and the root draws its
-dishes evenly from the vocabulary and one unknown word. Gibbs sweeps resample the number of tables
-of every dish on both levels (:mod:`areascore.llm.seating`); within a sweep, all contexts see the
-root as the last sweep left it. A token's probability is the mean of its predictive probability
+dishes evenly from the vocabulary and one unknown word. The seating is sampled by Gibbs sweeps
+(:mod:`areascore.llm.gibbs`), and a token's probability is the mean of its predictive probability
 under the last few seatings.
 
-The model keeps every word and pair of the corpus, and no part of it is broadcast or collected. A
-pair seen once has one table in every seating, so the sweeps go over repeated pairs only. For
+The model keeps every word and pair of the corpus, and no part of it is broadcast or collected. For
 scoring, each chunk of documents asks the shards of the model about its distinct words and pairs.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areascore.llm.bigrams import Tokens, bigram_blocks, count_bigrams
 from areascore.llm.blocks import (
     BLOCK_SCHEMA,
     gather,
+    larger_batches,
     look_up,
     ranked,
-    scatter,
-    sort_order,
+    requests_of,
+    scatter_unsorted,
+    scattered_rows,
     sorted_distinct,
-    sum_by_key,
-    sums_at,
 )
 from areascore.llm.corpus import ROW_BYTES, offsets_of, store_pass, text_chunks, texts_of
-from areascore.llm.seating import draw_openness, draw_tables
+from areascore.llm.gibbs import Sampling, Totals, predictive, root_probability, sample_seatings
 from areascore.llm.words import chained
-from areascore.runtime.scratch import Passes, Scratch, materialize
+from areascore.runtime.scratch import materialize
 
 SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-WORD_COLUMNS = "word", "count", "customers", "context_tables"
-ROWS_AT_ONCE = 200_000
 TOKENS_AT_ONCE = 2**15
 
-Number = np.ndarray | Column | float
-
-
-@dataclass(frozen=True)
-class Sampling:
-    """The prior and the sampler.
-
-    Both levels have the same ``discount`` and ``strength``. Of ``sweeps`` Gibbs sweeps, the last
-    ``samples`` are averaged. A task works on ``chunk_bytes`` of text, or its share of the model, at
-    a time; that changes no result.
-    """
-
-    discount: float = 0.8
-    strength: float = 30.0
-    sweeps: int = 4
-    samples: int = 2
-    seed: int = 0
-    chunk_bytes: int = 8 * 2**20
-
-    def __post_init__(self) -> None:
-        if not (0 < self.discount < 1 and self.strength > 0 and 0 < self.samples <= self.sweeps):
-            raise ValueError("need 0 < discount < 1, strength > 0 and 0 < samples <= sweeps")
-
-
-class Totals(NamedTuple):
-    """The tokens and distinct words of the corpus, and the root's customers and tables."""
-
-    n_tokens: int
-    n_words: int
-    customers: int
-    tables: int
-
 
 @dataclass(frozen=True)
 class PitmanYorModel:
-    """A trained model, stored in the session's scratch space.
-
-    ``bigrams`` holds the blocks of pair counts, and ``extra_tables`` the tables of a pair beyond
-    its first, once for each sample. ``words`` has each word's ``count`` and its ``seatings``: for
-    each sample, its customers and tables in the root and the tables of its own restaurant.
-    """
+    """A trained model: blocks of pair counts, and the parts of their sampled ``Seatings``."""
 
     bigrams: DataFrame
     extra_tables: DataFrame
@@ -116,17 +74,15 @@ class PitmanYorModel:
         chunks = store_pass(chunks.withColumn("sender", F.monotonically_increasing_id()))
 
         def answers(keys_of: Callable, entries: DataFrame, n_values: int) -> DataFrame:
-            ask = partial(_ask, keys_of=keys_of, n_shards=n_shards)
-            requests = chunks.drop("doc_ids").mapInArrow(ask, BLOCK_SCHEMA)
+            requests = requests_of(chunks, lambda data: keys_of(Tokens.from_block(data)), n_shards)
             return materialize(look_up(requests, entries, n_values))
 
-        def entries(rows: DataFrame, convert: Callable) -> DataFrame:
-            return rows.mapInArrow(partial(convert, n_shards=n_shards), BLOCK_SCHEMA)
-
-        pairs = entries(self.bigrams, _pair_counts).union(entries(self.extra_tables, _pair_tables))
-        about_pairs = answers(lambda tokens: sorted_distinct(tokens.pair_keys), pairs, 2)
-        words = entries(self.words, _word_entries)
-        about_words = answers(lambda tokens: tokens.words, words, 1 + 3 * sampling.samples)
+        counts = self.bigrams.mapInArrow(partial(_pair_counts, n_shards), BLOCK_SCHEMA)
+        tables = self.extra_tables.mapInArrow(partial(_pair_tables, n_shards), BLOCK_SCHEMA)
+        about_pairs = answers(lambda own: sorted_distinct(own.pair_keys), counts.union(tables), 2)
+        seatings = [F.get("seatings", n).alias(f"seating_{n}") for n in range(3 * sampling.samples)]
+        words = scattered_rows(self.words.select("word", "count", *seatings), n_shards)
+        about_words = answers(lambda own: own.words, words, 1 + len(seatings))
         answered = about_pairs.withColumn("is_pair", F.lit(True)).union(
             about_words.withColumn("is_pair", F.lit(False))
         )
@@ -141,49 +97,8 @@ def train_pitman_yor(docs: DataFrame, sampling: Sampling = Sampling()) -> Pitman
     texts = texts_of(docs)
     n_shards = _n_chunks(texts, sampling)
     bigrams = store_pass(count_bigrams(texts, n_shards, sampling.chunk_bytes))
-    with Scratch().collecting() as sampler_input:
-        repeated = materialize(bigrams.mapInArrow(_repeated, "context long, word long, n long"))
-    vocabulary = materialize(_first_seating(bigrams, n_shards))
-    # A word seen once has one customer and one table on both levels, in every seating.
-    words, settled = vocabulary.filter("count > 1"), vocabulary.filter("count = 1")
-    n_settled, passes = settled.count(), Passes()
-    totals, extras = [_totals(words, n_settled)], []
-    for sweep in range(sampling.sweeps):
-        is_sample = sweep >= sampling.sweeps - sampling.samples
-        extra = _seat_contexts(repeated, words, totals[-1], sampling, sweep)
-        if is_sample:
-            extras.append(extra := materialize(extra))
-        words = _seat_root(words, extra, totals[-1], sampling, sweep)
-        if is_sample:
-            seating = F.array("customers", "tables", "context_tables")
-            words = words.withColumn("seatings", F.concat("seatings", seating))
-        with passes.next():
-            words = materialize(words)
-        totals.append(_totals(words, n_settled))
-    sampler_input.free()
-    settled = settled.withColumn("seatings", F.array_repeat("count", 3 * sampling.samples))
-    return PitmanYorModel(
-        bigrams,
-        reduce(DataFrame.union, extras),
-        words.union(settled).select("word", "count", "seatings"),
-        tuple(totals[-sampling.samples :]),
-        n_shards,
-        sampling,
-    )
-
-
-def predictive(
-    customers: Number,
-    tables: Number,
-    all_customers: Number,
-    all_tables: Number,
-    parent: Number,
-    sampling: Sampling,
-) -> Number:
-    """The chance that a restaurant's next customer eats a dish with this seating."""
-    new_table = (sampling.strength + sampling.discount * all_tables) * parent
-    old_table = customers - sampling.discount * tables
-    return (old_table + new_table) / (sampling.strength + all_customers)
+    seatings = sample_seatings(bigrams, n_shards, sampling)
+    return PitmanYorModel(bigrams, *seatings, n_shards, sampling)
 
 
 def _n_chunks(texts: DataFrame, sampling: Sampling) -> int:
@@ -191,147 +106,23 @@ def _n_chunks(texts: DataFrame, sampling: Sampling) -> int:
     return math.ceil((n_bytes or 1) / sampling.chunk_bytes)
 
 
-def _totals(words: DataFrame, n_settled: int) -> Totals:
-    sums = words.agg(F.sum("count"), F.count("*"), F.sum("customers"), F.sum("tables")).first()
-    return Totals(*((value or 0) + n_settled for value in sums))
-
-
-def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for bigrams in bigram_blocks(batches):
-        columns = [column[bigrams.counts > 1].view(np.int64) for column in bigrams.hashed]
-        yield pa.record_batch(columns, names=["context", "word", "n"])
-
-
-def _first_seating(bigrams: DataFrame, n_shards: int) -> DataFrame:
-    """One row per word, with one table for every dish. The ``least`` columns keep that state."""
-
-    def per_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, contexts, dishes, counts in bigram_blocks(batches):
-            uses = (np.bincount(index, minlength=len(words)) for index in (dishes, contexts))
-            yield scatter(words, [sums_at(dishes, counts, len(words)), *uses], n_shards)
-
-    def add_up(shard: pa.Table) -> pa.Table:
-        return pa.table([column.view(np.int64) for column in sum_by_key(shard, 3)], WORD_COLUMNS)
-
-    partial_sums = bigrams.mapInArrow(per_shard, BLOCK_SCHEMA).groupBy("shard")
-    words = partial_sums.applyInArrow(add_up, ", ".join(f"{name} long" for name in WORD_COLUMNS))
-    return words.withColumns(
-        {
-            "tables": F.lit(1).cast("long"),
-            "least_customers": F.col("customers"),
-            "least_context_tables": F.col("context_tables"),
-            "seatings": F.array().cast("array<long>"),
-        }
-    )
-
-
-def _seat_contexts(
-    repeated: DataFrame, words: DataFrame, totals: Totals, sampling: Sampling, sweep: int
-) -> DataFrame:
-    """Resample every repeated pair, and return those that get ``extra`` tables."""
-    parent = _root_probability(F.col("customers"), F.col("tables"), totals, sampling)
-    restaurants = words.select(F.col("word").alias("context"), "context_tables")
-    # Adaptive execution splits the partitions that frequent words fill in these two joins.
-    joined = repeated.join(restaurants, "context").join(
-        words.select("word", parent.alias("parent")), "word"
-    )
-    seed = F.xxhash64(F.lit(sampling.seed), F.lit(sweep), "context")
-    tables = _drawn_tables(F.col("n"), F.col("context_tables"), F.col("parent"), seed, sampling)
-    return joined.select("context", "word", (tables - 1).alias("extra")).filter("extra > 0")
-
-
-def _seat_root(
-    words: DataFrame, extra: DataFrame, totals: Totals, sampling: Sampling, sweep: int
-) -> DataFrame:
-    """Send the contexts' tables to the root as customers, and resample the root's tables."""
-    none = F.lit(0).cast("long")
-    roles = F.stack(F.lit(2), "word", "extra", none, "context", none, "extra")
-    sums = extra.select(roles.alias("word", "served", "opened")).groupBy("word")
-    sums = sums.agg(F.sum("served").alias("served"), F.sum("opened").alias("opened"))
-    counted = words.join(sums, "word", "left").withColumns(
-        {
-            "customers": F.col("least_customers") + F.coalesce("served", none),
-            "context_tables": F.col("least_context_tables") + F.coalesce("opened", none),
-        }
-    )
-    seed, even = F.xxhash64(F.lit(sampling.seed), F.lit(sweep)), F.lit(1 / (totals.n_words + 1))
-    tables = _drawn_tables(F.col("customers"), F.lit(totals.tables), even, seed, sampling)
-    return counted.withColumn("tables", tables).select(*words.columns)
-
-
-def _drawn_tables(
-    customers: Column, all_tables: Column, parent: Column, restaurant: Column, sampling: Sampling
-) -> Column:
-    """New tables for the dish ``word``. Rows of one ``restaurant`` seed share its openness."""
-
-    def draw(*columns: pa.Array) -> pa.Array:
-        counts, tables, chances, restaurants, dishes = (column.to_numpy() for column in columns)
-        seeds, rows = ranked(restaurants.view(np.uint64))
-        seated = np.empty(len(seeds), np.int64)
-        seated[rows] = tables
-        openness = draw_openness(seated, sampling.discount, sampling.strength, seeds)[rows]
-        return pa.array(draw_tables(counts, openness * chances, sampling.discount, dishes))
-
-    # The draws are repeatable. The mark only keeps Spark from making them again for a filter.
-    drawing = F.arrow_udf(draw, "long").asNondeterministic()
-    return drawing(customers, all_tables, parent, restaurant, F.xxhash64(restaurant, "word"))
-
-
-def _root_probability(
-    customers: Number, tables: Number, totals: Totals, sampling: Sampling
-) -> Number:
-    even = 1 / (totals.n_words + 1)
-    return predictive(customers, tables, totals.customers, totals.tables, even, sampling)
-
-
 def _encode_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, chunk_bytes):
         doc_ids = pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"])
         yield pa.record_batch({"doc_ids": doc_ids, "block": [Tokens.of(chunk).to_block()]})
 
 
-def _ask(
-    batches: Iterable[pa.RecordBatch], keys_of: Callable[[Tokens], np.ndarray], n_shards: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, sender in zip(batch["block"], batch["sender"]):
-            yield scatter(keys_of(Tokens.from_block(block.as_py())), [], n_shards, sender.as_py())
-
-
-def _pair_counts(batches: Iterable[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+def _pair_counts(n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for bigrams in bigram_blocks(batches):
         contexts, dishes, counts = bigrams.hashed
-        yield _scatter_unsorted(chained(contexts, dishes), [counts, counts * 0], n_shards)
+        yield scatter_unsorted(chained(contexts, dishes), [counts, counts * 0], n_shards)
 
 
-def _pair_tables(batches: Iterable[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
-    for rows in _larger_batches(batches):
+def _pair_tables(n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in larger_batches(batches):
         contexts, dishes, extra = (rows[name].to_numpy() for name in ("context", "word", "extra"))
         keys = chained(contexts.view(np.uint64), dishes.view(np.uint64))
-        yield _scatter_unsorted(keys, [extra * 0, extra], n_shards)
-
-
-def _word_entries(batches: Iterable[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
-    for rows in _larger_batches(batches):
-        seatings = rows["seatings"].flatten().to_numpy().reshape(len(rows), -1)
-        keys = rows["word"].to_numpy().view(np.uint64)
-        yield _scatter_unsorted(keys, [rows["count"].to_numpy(), *seatings.T], n_shards)
-
-
-def _scatter_unsorted(keys: np.ndarray, values: list[np.ndarray], n_shards: int) -> pa.RecordBatch:
-    order = sort_order(keys)
-    return scatter(keys[order], [column[order] for column in values], n_shards)
-
-
-def _larger_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= ROWS_AT_ONCE:
-            yield pa.concat_batches(held)
-            held = []
-    if held:
-        yield pa.concat_batches(held)
+        yield scatter_unsorted(keys, [extra * 0, extra], n_shards)
 
 
 def _score_chunk(
@@ -342,7 +133,7 @@ def _score_chunk(
     pair_counts, pair_extras = gather(answers.filter(pc.field("is_pair")))
     counts, *seatings = gather(answers.filter(~pc.field("is_pair")))
     roots = zip(seatings[0::3], seatings[1::3], totals)
-    parents = [_root_probability(*root, sampling) for root in roots]
+    parents = [root_probability(*root, sampling) for root in roots]
 
     def log_probabilities(pair: np.ndarray, context: np.ndarray, dish: np.ndarray) -> np.ndarray:
         # The prediction is linear in the pair's own tables, so their mean serves for every sample.

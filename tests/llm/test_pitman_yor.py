@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from areascore.llm import seating
-from areascore.llm.pitman_yor import Sampling, train_pitman_yor
+from areascore.llm.gibbs import Sampling
+from areascore.llm.pitman_yor import train_pitman_yor
 from areascore.llm.words import split_words
 from tests.llm.corpora import corpus, odd_texts, prose, words_of
 from tests.support import assert_rows
