@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areascore.operators.joins import lookup_join
+from areascore.operators.joins import measured_join
 from areascore.runtime.scratch import materialize
 from areascore.runtime.session import session_settings
 
@@ -38,7 +38,7 @@ def texts_of(docs: DataFrame, *extra: Column | str) -> DataFrame:
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``unwanted``."""
     ids = unwanted.select(F.col("doc_id").alias("key")).distinct()
-    return lookup_join(keyed_rows(docs), ids, ["key"], "left_anti").select("row.*")
+    return measured_join(keyed_rows(docs), ids, ["key"], "left_anti").select("row.*")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
