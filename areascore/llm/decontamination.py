@@ -29,13 +29,13 @@ from areascore.llm.corpus import (
     ROW_BYTES,
     offsets_of,
     places_within,
+    store_pass,
     text_chunks,
     texts_of,
     without_documents,
 )
 from areascore.llm.hamming_index import HammingIndex, block_flips
 from areascore.llm.words import chained, folding, split_words
-from areascore.runtime.scratch import materialize
 
 AT_PUNCTUATION = folding(string.whitespace + string.punctuation)
 # Latin-1 signs, general punctuation and ideographic punctuation, with their kinds of space.
@@ -116,7 +116,7 @@ def find_contamination(
     """
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
     parts = (_Part(items, rules) for items in _bounded_parts(benchmark, rules.max_part_chars))
-    found = [materialize(texts.mapInArrow(part.search, MATCH_COLUMNS)) for part in parts]
+    found = [store_pass(texts.mapInArrow(part.search, MATCH_COLUMNS)) for part in parts]
     return reduce(DataFrame.union, found)
 
 

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areascore.llm import gru
-from areascore.llm.corpus import places_within, text_chunks, texts_of, without_documents
+from areascore.llm.corpus import places_within, store_pass, text_chunks, texts_of, without_documents
 from areascore.llm.words import bytes_of
-from areascore.runtime.scratch import materialize
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -142,7 +141,7 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
     """The documents for which the model finds a language with at least ``min_score``."""
     is_rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
-    return without_documents(docs, materialize(model.predict(docs).filter(is_rejected)))
+    return without_documents(docs, store_pass(model.predict(docs).filter(is_rejected)))
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:

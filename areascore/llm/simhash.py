@@ -27,6 +27,7 @@ from areascore.functions.arrays import constant_array, count_below
 from areascore.llm.corpus import (
     keyed_rows,
     places_within,
+    store_pass,
     text_chunks,
     texts_of,
     without_documents,
@@ -63,7 +64,7 @@ def simhash_groups(
     """
     if not 0 <= max_distance < BITS // 2:
         raise ValueError(f"max_distance must be from 0 to {BITS // 2 - 1}")
-    members = materialize(fingerprints(docs, shingle_words)).toDF("doc_id", "node")
+    members = store_pass(fingerprints(docs, shingle_words)).toDF("doc_id", "node")
     edges = hamming_links(members.select("node"), max_distance, max_bucket)
     grouped = with_component_ids(members, edges, "doc_id")
     return grouped.select("doc_id", F.col("node").alias("fingerprint"), "component_id")

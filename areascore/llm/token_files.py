@@ -24,12 +24,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from areascore.functions.arrays import constant_array
-from areascore.llm.corpus import text_chunks, texts_of
+from areascore.llm.corpus import store_pass, text_chunks, texts_of
 from areascore.llm.seekable import SeekableReader, SeekableWriter, checksum
 from areascore.llm.tokenizing import Encoder
 from areascore.runtime.folders import Folder
 from areascore.runtime.limits import SHUFFLE_PARTITIONS
-from areascore.runtime.scratch import materialize
 
 MANIFEST = "manifest.parquet"
 MANIFEST_SCHEMA = (
@@ -72,7 +71,7 @@ def write_token_files(
     write = partial(
         _write_part, uri=target.uri, id_type=id_type, max_file_bytes=max_file_bytes
     )
-    files = materialize(in_order.mapInArrow(write, MANIFEST_SCHEMA))
+    files = store_pass(in_order.mapInArrow(write, MANIFEST_SCHEMA))
 
     # One row comes back for each shuffle partition.
     sizes = dict(files.groupBy("part").agg(F.sum("n_tokens")).collect())

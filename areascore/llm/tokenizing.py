@@ -47,6 +47,8 @@ class Encoder:
         n_known = len(self._pieces)
         coded = pa.concat_arrays([self._pieces, cut_bytes(data, cuts)]).dictionary_encode()
         self._pieces = coded.dictionary
+        # Each chunk builds a larger hash table than the last, so Arrow cannot reuse the old memory.
+        pa.default_memory_pool().release_unused()
         if len(self._pieces) > n_known:
             self._ids = pa.concat_arrays([self._ids, self._encode_pieces(self._pieces[n_known:])])
         ids = self._ids.take(coded.indices[n_known:])
