@@ -23,13 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascore.llm.links import Forest, with_component_ids
-from areascore.operators.joins import lookup_join
+from areascore.operators.joins import lookup_join, measured_join
 from areascore.runtime.limits import SHUFFLE_PARTITIONS
 from areascore.runtime.scratch import materialize
 
 # Half the window, in standard deviations of the gap between a pair at the threshold.
 WINDOW_DEVIATIONS = 1.8
-# Sending a vector to one more cell costs about as much as comparing it with this many others.
+# Sending a vector to one more task costs about as much as comparing it with this many others.
 COMPARISONS_PER_COPY = 4096
 MAX_SIGN_BITS = 30
 QUERIES_AT_ONCE = 128
@@ -47,7 +47,7 @@ class Calibration:
     min_cosine: float = 0.93
     recall: float = 0.9999
     n_projections: int = 64
-    tile_rows: int = 1024
+    tile_rows: int = 4096
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -76,7 +76,9 @@ class Calibration:
         """The number of signs that makes the least work for a label of this size."""
 
         def work(bits: int) -> float:
-            return self.rounds(bits) * (n_vectors / 2**bits + COMPARISONS_PER_COPY)
+            cell_rows = n_vectors / 2**bits
+            copies = math.ceil(cell_rows / self.tile_rows)
+            return self.rounds(bits) * (cell_rows + copies * COMPARISONS_PER_COPY)
 
         return min(range(MAX_SIGN_BITS + 1), key=work)
 
@@ -156,7 +158,7 @@ def _digest() -> Column:
 def _cells(distinct: DataFrame, calibration: Calibration) -> DataFrame:
     """Each vector once for every round of its label, with its ``cell`` and the ``earlier`` ones."""
     sizes = distinct.groupBy("space").agg(F.count("*").alias("space_size"))
-    sized = lookup_join(distinct, sizes, ["space"])
+    sized = measured_join(distinct, sizes, ["space"])
     schema = f"{sized.drop('space_size').schema.toDDL()}, cells array<int>"
     routed = sized.mapInArrow(partial(_route, calibration=calibration), schema)
     entries = materialize(routed).select("*", F.posexplode("cells").alias("round", "cell"))
@@ -181,7 +183,7 @@ def _route(batches: Iterable[pa.RecordBatch], calibration: Calibration) -> Itera
 def _tile_pairs(cells: DataFrame, tile_rows: int) -> DataFrame:
     """Cut each cell into tiles, and enter each vector where its tile meets itself or another."""
     sizes = cells.groupBy(*CELL).agg(F.ceil(F.count("*") / tile_rows).alias("n_tiles"))
-    sized = lookup_join(cells, sizes.filter(F.col("n_tiles") > 1), CELL, "left")
+    sized = measured_join(cells, sizes.filter(F.col("n_tiles") > 1), CELL, "left")
     n_tiles = F.coalesce("n_tiles", F.lit(1))
     tiled = sized.withColumn("tile", F.pmod(F.xxhash64("node"), n_tiles))
     met = tiled.withColumn("partner", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
