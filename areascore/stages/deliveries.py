@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from areascore.config import Settings
 from areascore.operators.joins import lookup_join
-from areascore.runtime.scratch import reusable
+from areascore.runtime.scratch import materialize
 from areascore.stages.prices import in_either_window, price_figures
 from areascore.stages.sales import SALE_KEY
 
@@ -51,4 +51,4 @@ def renewed_prices(staged: DataFrame, delivery: DataFrame, settings: Settings) -
     touched = delivery.filter(counted).select("suburb_id").distinct()
     their_sales = lookup_join(staged.filter(counted), touched, ["suburb_id"], "left_semi")
     needed = their_sales.select("suburb_id", "contract_date", "price")
-    return price_figures(reusable(needed), settings)
+    return price_figures(materialize(needed), settings)
