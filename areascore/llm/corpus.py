@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascore.operators.joins import measured_join
@@ -29,6 +29,11 @@ ROW_BYTES = 128
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * CHUNK_BYTES)}
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table that ``data_dir`` holds as ``<name>.parquet``."""
+    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+
+
 def texts_of(docs: DataFrame, *extra: Column | str) -> DataFrame:
     """``doc_id`` and ``text``, neither of them null, and any ``extra`` columns."""
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascore.llm.chat import format_conversations, parse_turns, text_under_mask
+from areascore.llm.corpus import read_table
 from areascore.llm.decontamination import find_contamination
 from areascore.llm.embedding_dedup import embedding_groups
 from areascore.llm.html_extraction import extract_main_text
@@ -30,10 +31,6 @@ N_SHARDS = 8
 MIX_RULES = MixRules(volume=1.5, max_passes=2)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
-
-
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a Pitman-Yor model learned from six sevenths of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), _is_held_out(folds=7)
@@ -100,7 +97,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(read_table(spark, data_dir, "documents"), rotating_weights, MIX_RULES).usage()
 
 
-def token_checksums(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def token_checksums(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and describe each one as it is read back."""
     return tokenize_and_verify(read_table(spark, data_dir, "documents"), output_dir)
 

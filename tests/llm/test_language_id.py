@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from areascore.llm import gru, queries
+from areascore.llm.corpus import read_table
 from areascore.llm.language_id import Training, drop_unidentified, train_language_model
 from tests.llm.corpora import corpus, odd_texts
 from tests.support import sample_dir
@@ -97,5 +98,5 @@ def test_without_labels_nothing_is_identified(spark):
 def test_held_out_sample_documents_are_identified(spark):
     data_dir = sample_dir("sf0.01")
     predicted = queries.predicted_languages(spark, data_dir).filter("held_out")
-    both = predicted.join(queries.read_table(spark, data_dir, "documents"), "doc_id")
+    both = predicted.join(read_table(spark, data_dir, "documents"), "doc_id")
     assert both.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98

@@ -1,7 +1,7 @@
 from collections import Counter
 
 import corpus_pipeline
-from areascore.llm.queries import read_table
+from areascore.llm.corpus import read_table
 from areascore.runtime.scratch import materialize
 from tests.llm.corpora import corpus, odd_texts, prose
 from tests.support import local_frame
