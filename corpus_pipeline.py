@@ -6,10 +6,11 @@ tables. All but the last return documents with their original columns.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from areascore.llm.corpus import read_table
 from areascore.llm.decontamination import drop_contaminated
 from areascore.llm.language_id import drop_unidentified, train_language_model
 from areascore.llm.mixing import plan_mix
-from areascore.llm.queries import MIX_RULES, read_table, rotating_weights, tokenize_and_verify
+from areascore.llm.queries import MIX_RULES, rotating_weights, tokenize_and_verify
 from areascore.llm.simhash import drop_near_duplicates
 from areascore.runtime.scratch import materialize
 
