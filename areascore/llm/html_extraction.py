@@ -6,10 +6,11 @@ a list of records such as comments or teasers, and where the long texts that cha
 page are. The article is the smallest part of the wrapper that holds most of those. What the markup
 itself declares to be navigation, an advert and so on is left out wherever it stands.
 
-A host is divided by a hash of the page id into cohorts of bounded size, each of which infers its own
-wrapper. So every page takes part, is parsed once, and a very large host fills many tasks.
+A host is divided by a hash of the page id into cohorts of bounded size, each of which infers its
+own wrapper. So every page takes part, is parsed once, and a very large host fills many tasks.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areascore.llm.html_tokens import TEXT, Node, parse_page
+from areascore.llm.html_tokens import HEADINGS, TEXT, Node, parse_page
 from areascore.llm.wrappers import Term, infer_wrapper, terms_inside
 from areascore.operators.joins import lookup_join
 from areascore.runtime.limits import spread
@@ -25,25 +26,28 @@ from areascore.runtime.limits import spread
 HOST = r"^(?:[^:/?#]+:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 # Tags, and words in a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "menu", "nav"})
-FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising alert aside banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright disqus footer gdpr hidden "
-    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond search share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split()
+FURNITURE_WORDS = frozenset(
+    "ad ads alert aside complementary contentinfo disqus foot gdpr hidden login masthead modal "
+    "pager recommended replies reply respond search share sharing side signup social".split()
+)
+# These also count as part of a longer word.
+FURNITURE_STEMS = re.compile(
+    "advert|banner|breadcrumb|comment(?!ary)|consent|cookie|copyright|footer|menu|^nav|nav$|"
+    "newsletter|notice|pagination|popup|promo|related|sidebar|sponsor|subscri|toolbar|widget"
 )
 # Elements that can hold a whole article, as opposed to one block or list inside it.
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 ARTICLE_TAGS = frozenset({"article", "main"})
 LISTS = frozenset({"div", "ol", "section", "ul"})
+RECORDS = frozenset({"article", "div", "li"})
 
 # A text is template if it stands in the same place on several pages, and on this share of all.
 TEMPLATE_SHARE = 0.3
-# The share of linked characters from which a list or box is taken for a menu.
-MENU_LINK_SHARE = 0.7
+# A box is a menu or a thread if this share of its characters is in links or in repeated records.
+LISTING_SHARE = 0.7
 # The share of an element's weight that makes one child the whole of it.
 DOMINANT_SHARE = 2 / 3
-# Template texts and repeated records weigh this much, so that neither passes for an article.
+# Template texts weigh this much, so that they pass for the article only if nothing else does.
 MINOR_WEIGHT = 0.1
 
 
@@ -53,8 +57,8 @@ def extract_main_text(
     """For rows of ``page_id``, ``url`` and ``html``: the first two, and the article as ``text``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined by line feeds. A page without an article, or with null ``html``, gets an empty text. Pages
-    without a host share a wrapper, and a page alone on its host is judged by its own markup.
+    joined by line feeds. A page without an article, or with null ``html``, gets an empty text.
+    Pages without a host share a wrapper, and a page alone on its host is judged by its own markup.
     Every row is answered, repeated or without an id, pages of any size are read whole, other
     columns are ignored, and no rows give no result. Of equally heavy parts, the first wins.
     """
@@ -87,13 +91,15 @@ def _extract_cohort(cohort: pa.Table) -> pa.Table:
 
 
 class _Contents(NamedTuple):
-    """What lies inside a term: characters on all pages, and places for titles and articles."""
+    """What lies inside a term: characters on all pages, and numbers of places in the wrapper."""
 
     chars: int = 0
     link_chars: int = 0
     template_chars: int = 0
+    record_chars: int = 0
     titles: int = 0
     articles: int = 0
+    paragraph_runs: int = 0
 
 
 class _WrapperReader:
@@ -109,7 +115,8 @@ class _WrapperReader:
         self._weights: dict[Term, float] = {}
         self._repeated: set[Term] = set()
         self._support = max(2, TEMPLATE_SHARE * len(wrapper.nodes))
-        self._page_chars = self._survey(wrapper, in_repeat=False).chars / len(wrapper.nodes)
+        everything = self._tally(wrapper, repeats=False, may_vary=False)
+        self._page_chars = everything.chars / len(wrapper.nodes)
         self._weigh(wrapper, in_article=False)
 
     def article(self, root: Node) -> list[str]:
@@ -123,23 +130,28 @@ class _WrapperReader:
         texts = self._texts(region)
         return [t.text for t in texts if is_copied or not self._contents_of(t).template_chars]
 
-    def _survey(self, term: Term, in_repeat: bool) -> _Contents:
+    def _tally(self, term: Term, repeats: bool, may_vary: bool) -> _Contents:
         self._term_of.update(dict.fromkeys(term.nodes, term))
         tag = term.nodes[0].tag
+        # A title is never template: a few pages of a host may well share one.
+        may_vary = may_vary or repeats or tag == "h1"
         if tag == TEXT:
             chars = sum(len(node.text) for node in term.nodes)
             link_chars = sum(node.link_chars for node in term.nodes)
-            is_template = not (in_repeat or term.is_slot) and len(term.nodes) >= self._support
+            is_template = not (may_vary or term.is_slot) and len(term.nodes) >= self._support
             own = _Contents(chars, link_chars, chars * is_template)
         else:
             own = _Contents(titles=tag == "h1", articles=tag in ARTICLE_TAGS)
-        # A title is never template: a few pages of a host may well share one.
-        inside = (
-            self._survey(inner, in_repeat or group.repeated or tag == "h1")
-            for group, inner in terms_inside(term)
-        )
-        self._contents[term] = _Contents(*map(sum, zip(own, *inside)))
-        return self._contents[term]
+        inside = [self._tally(one, group.repeated, may_vary) for group, one in terms_inside(term)]
+        contents = _Contents(*map(sum, zip(own, *inside)))
+        if repeats:
+            self._repeated.add(term)
+        if repeats and _is_record(term) and not contents.titles:
+            contents = _Contents(contents.chars, contents.link_chars, record_chars=contents.chars)
+        elif repeats and _is_paragraph(term) and 2 * contents.link_chars < contents.chars:
+            contents = contents._replace(paragraph_runs=1)
+        self._contents[term] = contents
+        return contents
 
     def _weigh(self, term: Term, in_article: bool) -> float:
         """Record the weights of the terms inside, and return their sum over all pages."""
@@ -149,27 +161,29 @@ class _WrapperReader:
             return plain * (MINOR_WEIGHT if contents.template_chars else 1)
         total, in_article = 0.0, in_article or tag in ARTICLE_TAGS
         for group, inner in terms_inside(term):
-            if self._is_furniture(inner, in_article):
-                continue
-            weight = self._weigh(inner, in_article)
-            if group.repeated:
-                self._repeated.add(inner)
-                weight *= MINOR_WEIGHT if _is_record(inner) else 1
-            self._weights[inner] = weight / len(term.nodes if group.repeated else inner.nodes)
-            total += weight
+            if not self._is_furniture(inner, in_article):
+                weight = self._weigh(inner, in_article)
+                self._weights[inner] = weight / len(term.nodes if group.repeated else inner.nodes)
+                total += weight
         return total
 
     def _is_furniture(self, term: Term, in_article: bool) -> bool:
         (tag, names), contents = term.nodes[0].token, self._contents[term]
-        if tag in FURNITURE_TAGS:
+        if tag in FURNITURE_TAGS or self._is_listing(term):
             return True
         is_header = (tag == "header" or "header" in names) and not in_article
-        is_menu = tag in LISTS and contents.link_chars > MENU_LINK_SHARE * contents.chars
-        is_declared = tag == "form" or not FURNITURE_NAMES.isdisjoint(names)
+        is_named = any(name in FURNITURE_WORDS or FURNITURE_STEMS.search(name) for name in names)
         # A form or a class such as "with-sidebar" may also enclose the whole page.
         is_large = 2 * contents.chars > self._page_chars * len(term.nodes)
         is_frame = contents.titles and (is_large or contents.articles)
-        return (is_header or is_menu or is_declared) and not is_frame
+        return (is_header or is_named or tag == "form") and not is_frame
+
+    def _is_listing(self, term: Term) -> bool:
+        """Whether a box is a menu or a thread, and not a frame around one and a short article."""
+        contents = self._contents[term]
+        listed = max(contents.link_chars, contents.record_chars) / max(contents.chars, 1)
+        may_be_frame = contents.titles or contents.articles or contents.paragraph_runs
+        return term.nodes[0].tag in LISTS and listed > LISTING_SHARE and not may_be_frame
 
     def _dominant_child(self, element: Node) -> Node | None:
         """The child that holds the whole article, if there is one."""
@@ -180,17 +194,21 @@ class _WrapperReader:
         options = declared or [term for term in single if children[term].tag in CONTAINERS]
         if element.tag == "article" or not options:
             return None
-        best = max(options, key=lambda term: (self._is_titled_article(term), weights[term]))
-        if self._is_titled_article(best):
+        total = sum(weights.values())
+
+        def is_titled_article(term: Term) -> bool:
+            contents = self._contents[term]
+            has_body = contents.paragraph_runs and weights[term] >= MINOR_WEIGHT * total
+            return bool(contents.titles and (contents.articles or has_body))
+
+        best = max(options, key=lambda term: (is_titled_article(term), weights[term]))
+        if is_titled_article(best):
             return children[best]
         has_title = any(self._contents[term].titles for term in weights if term is not best)
         if has_title and element.tag in CONTAINERS and not self._contents[best].titles:
             return None
         share = MINOR_WEIGHT if declared else DOMINANT_SHARE
-        return children[best] if weights[best] >= share * sum(weights.values()) else None
-
-    def _is_titled_article(self, term: Term) -> bool:
-        return bool(self._contents[term].articles and self._contents[term].titles)
+        return children[best] if weights[best] >= share * total else None
 
     def _texts(self, node: Node) -> Iterator[Node]:
         if node.tag == TEXT:
@@ -204,5 +222,13 @@ class _WrapperReader:
 
 
 def _is_record(term: Term) -> bool:
-    """Whether a repeated element has fixed fields, like a comment, and no run of paragraphs."""
-    return len(term.groups) > 1 and not any(group.repeated for group in term.groups)
+    """Whether an element has fixed fields, like a comment, rather than being a headed section."""
+    tags = [inner.nodes[0].tag for _, inner in terms_inside(term)]
+    is_fixed = len(tags) > 1 and not any(group.repeated for group in term.groups)
+    has_fields = is_fixed and tags[0] not in HEADINGS and set(tags) != {TEXT}
+    return term.nodes[0].tag in RECORDS and has_fields
+
+
+def _is_paragraph(term: Term) -> bool:
+    only_text = all(inner.nodes[0].tag == TEXT for _, inner in terms_inside(term))
+    return only_text and term.nodes[0].tag in ("div", "p")

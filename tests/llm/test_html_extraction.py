@@ -10,7 +10,7 @@ from areascore.llm.wrappers import infer_wrapper
 from tests.llm.corpora import prose, with_clashes
 from tests.support import assert_rows, local_frame
 
-# Made-up sites. The last two give no hint through their tags or class names.
+# Made-up sites. All but the first two give no hint through their tags or class names.
 LAYOUTS = {
     "semantic": (
         "<html><head><title>{title}</title><script>var x='</p>';</script></head><body>"
@@ -31,6 +31,14 @@ LAYOUTS = {
         "<div class=e>Tell your friends</div></div><div class=f>{advert}</div></div>"
         "<div class=g>{comments}</div><div class=h>Printed with care</div>"
     ),
+    "flat": (
+        "<div class=a>{menu}</div><div class=b><h1>{title}</h1>{body}"
+        "<div class=c><h3>What readers say</h3>{comments}</div></div><div class=d>Fine print</div>"
+    ),
+    "nameless": (
+        "<div><div>Site name</div><div>{menu}</div></div><div><div><h1>{title}</h1>{body}</div>"
+        "<div><h3>Elsewhere</h3>{menu}</div></div><div>{comments}</div><div>Fine print</div>"
+    ),
     "tables": (
         "<table><tr><td>{menu}<td><h2>{title}</h2>{body}<td>{advert}</table><p>Printed with care"
     ),
@@ -106,6 +114,24 @@ def test_articles_are_found_in_different_layouts(layout, n_pages):
     assert main_texts(sources) == list(articles)
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_sections_lists_and_quotes_of_an_article_are_kept(layout):
+    def enriched(seed):
+        source, article = page(layout, seed)
+        a, b, c, d = (prose(12, 7 * seed + n) for n in range(4))
+        extras = [
+            (f"<h2>{a}</h2><p>{b} <a href=/x>{c}</a></p>", [a, f"{b} {c}"]),
+            (f"<ul><li>{a}<li>{b}<li>{c}</ul><blockquote><p>{d}</blockquote>", [a, b, c, d]),
+            (f"<table><tr><td>{a}<td>{b}<tr><td>{c}<td>{d}</table>", [a, b, c, d]),
+        ]
+        markup, blocks = extras[seed % 3]
+        last = f"{article.splitlines()[-1]}</p>"
+        return source.replace(last, last + markup), "\n".join([article, *blocks])
+
+    sources, articles = zip(*map(enriched, range(1, 13)))
+    assert main_texts(sources) == list(articles)
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_a_single_page_loses_all_but_unmarked_template_inside_its_article(layout):
     source, article = page(layout, 1)
@@ -135,7 +161,7 @@ def test_copies_of_one_article_are_not_taken_for_template():
 
 def test_every_row_is_answered_and_a_large_host_is_divided(spark):
     layouts = ["obscure"] * 60 + ["semantic", "classes"] * 5
-    made = [(n, f"https://{name}.example/{n}", *page(name, n + 1)) for n, name in enumerate(layouts)]
+    made = [(n, f"//{name}.example/{n}", *page(name, n + 1)) for n, name in enumerate(layouts)]
     paragraphs = [f"paragraph {number}" for number in range(50_000)]
     made += [
         (100, None, "<p>no address", "no address"),
