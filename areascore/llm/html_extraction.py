@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from areascore.llm.html_tokens import HEADINGS, TEXT, Node, parse_page
 from areascore.llm.wrappers import Term, infer_wrapper, terms_inside
-from areascore.operators.joins import lookup_join
+from areascore.operators.joins import measured_join
 from areascore.runtime.limits import spread
 
 HOST = r"^(?:[^:/?#]+:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
@@ -70,7 +70,7 @@ def extract_main_text(
     )
     needed = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / cohort_bytes)
     hosts = located.groupBy("host").agg(F.ceil(needed).alias("n_cohorts"))
-    sized = lookup_join(located, hosts.filter(F.col("n_cohorts") > 1), ["host"], "left")
+    sized = measured_join(located, hosts.filter(F.col("n_cohorts") > 1), ["host"], "left")
     cohort = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_cohorts", F.lit(1)))
     cohorts = spread(sized.withColumn("cohort", cohort).drop("n_cohorts"), "host", "cohort")
     schema = located.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
