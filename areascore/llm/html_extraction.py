@@ -10,31 +10,23 @@ A host is divided by a hash of the page id into cohorts of bounded size, each of
 own wrapper. So every page takes part, is parsed once, and a very large host fills many tasks.
 """
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from itertools import chain, dropwhile
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areascore.llm.html_names import announces_furniture, marks_furniture
 from areascore.llm.html_tokens import HEADINGS, TEXT, Node, parse_page
 from areascore.llm.wrappers import Term, infer_wrapper, terms_inside
 from areascore.operators.joins import measured_join
 from areascore.runtime.limits import spread
 
 HOST = r"^(?:[^:/?#]+:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
-# Tags, and words in a class, id or role, that mark what surrounds an article.
+# Tags that mark what surrounds an article.
 FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "menu", "nav"})
-FURNITURE_WORDS = frozenset(
-    "ad ads alert aside complementary contentinfo disqus foot gdpr hidden login masthead modal "
-    "pager recommended replies reply respond search share sharing side signup social".split()
-)
-# These also count as part of a longer word.
-FURNITURE_STEMS = re.compile(
-    "advert|banner|breadcrumb|comment(?!ary)|consent|cookie|copyright|footer|menu|^nav|nav$|"
-    "newsletter|notice|pagination|popup|promo|related|sidebar|sponsor|subscri|toolbar|widget"
-)
 # Elements that can hold a whole article, as opposed to one block or list inside it.
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 ARTICLE_TAGS = frozenset({"article", "main"})
@@ -101,6 +93,14 @@ class _Contents(NamedTuple):
     articles: int = 0
     paragraph_runs: int = 0
 
+    @property
+    def landmarks(self) -> int:
+        return self.titles + self.articles
+
+    @property
+    def may_hold_article(self) -> bool:
+        return bool(self.landmarks or self.paragraph_runs)
+
 
 class _WrapperReader:
     """Weighs the terms of a wrapper, and reads each page's article from the heavy ones.
@@ -117,6 +117,7 @@ class _WrapperReader:
         self._support = max(2, TEMPLATE_SHARE * len(wrapper.nodes))
         everything = self._tally(wrapper, repeats=False, may_vary=False)
         self._page_chars = everything.chars / len(wrapper.nodes)
+        self._page_landmarks = everything.landmarks
         self._weigh(wrapper, in_article=False)
 
     def article(self, root: Node) -> list[str]:
@@ -127,8 +128,8 @@ class _WrapperReader:
         # Copies of one article under different addresses make the article itself look constant.
         contents = self._contents_of(region)
         is_copied = 2 * contents.template_chars >= contents.chars
-        texts = self._texts(region)
-        return [t.text for t in texts if is_copied or not self._contents_of(t).template_chars]
+        texts = self._texts(region, with_template=is_copied)
+        return [node.text for node in (texts if is_copied else dropwhile(self._is_template, texts))]
 
     def _tally(self, term: Term, repeats: bool, may_vary: bool) -> _Contents:
         self._term_of.update(dict.fromkeys(term.nodes, term))
@@ -169,21 +170,34 @@ class _WrapperReader:
 
     def _is_furniture(self, term: Term, in_article: bool) -> bool:
         (tag, names), contents = term.nodes[0].token, self._contents[term]
-        if tag in FURNITURE_TAGS or self._is_listing(term):
+        if tag in FURNITURE_TAGS or self._is_listing(term) or self._is_announced(term):
             return True
         is_header = (tag == "header" or "header" in names) and not in_article
-        is_named = any(name in FURNITURE_WORDS or FURNITURE_STEMS.search(name) for name in names)
-        # A form or a class such as "with-sidebar" may also enclose the whole page.
+        # A form or a class such as "sidebar-left" may also enclose the whole page.
         is_large = 2 * contents.chars > self._page_chars * len(term.nodes)
-        is_frame = contents.titles and (is_large or contents.articles)
-        return (is_header or is_named or tag == "form") and not is_frame
+        if contents.titles and (is_large or contents.articles):
+            return False
+        is_whole_page = is_large and contents.landmarks == self._page_landmarks
+        is_form = tag == "form" and not (is_whole_page and contents.may_hold_article)
+        return is_header or is_form or marks_furniture(names)
+
+    def _is_announced(self, term: Term) -> bool:
+        """Whether the template opens a small box with a caption such as "Advertisement"."""
+        box = term.nodes[0]
+        if box.tag not in LISTS or not box.children or self._contents[term].may_hold_article:
+            return False
+        caption = box.children[0]
+        while len(caption.children) == 1:
+            (caption,) = caption.children
+        is_caption = self._is_template(caption) and not caption.link_chars
+        return is_caption and announces_furniture(caption.text)
 
     def _is_listing(self, term: Term) -> bool:
         """Whether a box is a menu or a thread, and not a frame around one and a short article."""
         contents = self._contents[term]
         listed = max(contents.link_chars, contents.record_chars) / max(contents.chars, 1)
-        may_be_frame = contents.titles or contents.articles or contents.paragraph_runs
-        return term.nodes[0].tag in LISTS and listed > LISTING_SHARE and not may_be_frame
+        is_box = term.nodes[0].tag in LISTS and not contents.may_hold_article
+        return is_box and listed > LISTING_SHARE
 
     def _dominant_child(self, element: Node) -> Node | None:
         """The child that holds the whole article, if there is one."""
@@ -210,12 +224,22 @@ class _WrapperReader:
         share = MINOR_WEIGHT if declared else DOMINANT_SHARE
         return children[best] if weights[best] >= share * total else None
 
-    def _texts(self, node: Node) -> Iterator[Node]:
+    def _texts(self, node: Node, with_template: bool) -> list[Node]:
+        """The texts inside a node, outside furniture.
+
+        A heading that all articles share, such as "Summary", stays with the text that follows it.
+        """
         if node.tag == TEXT:
-            yield node
-        for child in node.children:
-            if self._term_of[child] in self._weights:
-                yield from self._texts(child)
+            return [node] if with_template or not self._is_template(node) else []
+        parts = [[]]
+        for child in reversed(node.children):
+            introduces = child.tag in HEADINGS and bool(parts[-1])
+            is_read = self._term_of[child] in self._weights
+            parts.append(self._texts(child, with_template or introduces) if is_read else [])
+        return list(chain.from_iterable(reversed(parts)))
+
+    def _is_template(self, text: Node) -> bool:
+        return self._contents_of(text).template_chars > 0
 
     def _contents_of(self, node: Node) -> _Contents:
         return self._contents[self._term_of[node]]

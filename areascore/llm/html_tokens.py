@@ -1,8 +1,8 @@
 """Raw HTML to a well-nested stream of block tags and texts, which is what wrappers describe.
 
-Inline tags are dissolved into their text, scripts and the like are skipped, and missing end tags
-are supplied. The stream is kept as a tree: an element stands for its start tag, its children and
-its end tag.
+Inline tags are dissolved into their text, scripts and hidden phrases are skipped, and missing end
+tags are supplied. The stream is kept as a tree: an element stands for its start tag, its children
+and its end tag.
 """
 
 import html
@@ -10,6 +10,8 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 
+from areascore.llm.html_names import ASIDE, HIDDEN, is_custom, marks_furniture, names_of
+
 TEXT = "#text"
 # Deeper tags only separate texts, as in browsers. This bounds recursion over the tree.
 MAX_DEPTH = 200
@@ -22,6 +24,7 @@ BLOCKS = frozenset(
 )
 BREAKS = frozenset({"br", "hr", "body"})
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+PHRASES = frozenset("a b cite em font i ins label small span strong sub sup time u".split())
 UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
@@ -42,9 +45,6 @@ MARKUP = re.compile(
          | (/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?)""",
     re.DOTALL | re.VERBOSE,
 )
-ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 END_TAGS = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*>?", re.IGNORECASE) for name in UNSEEN}
 
 
@@ -52,8 +52,8 @@ END_TAGS = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*>?", re.IGNORECASE) for
 class Node:
     """An element or a text. Nodes of equal ``token`` can take the same place in a wrapper.
 
-    ``names`` are the words of the element's class, id and role, with ``hidden`` if it is not shown.
-    ``link_chars`` counts the characters of a text that lie inside links.
+    ``names`` say what the markup calls an element. A text is named ``aside`` if all of it lies in
+    phrases that are marked as furniture, and ``link_chars`` counts its characters inside links.
     """
 
     tag: str
@@ -92,6 +92,16 @@ def parse_page(source: str) -> Node:
     return tree.finish()
 
 
+@dataclass(slots=True)
+class _MarkedPhrase:
+    """An open inline element that is hidden or furniture, and the ``depth`` of its block."""
+
+    tag: str
+    is_hidden: bool
+    depth: int
+    nesting: int = 1
+
+
 class _TreeBuilder:
     def __init__(self) -> None:
         self._path = [Node("#page")]
@@ -99,30 +109,39 @@ class _TreeBuilder:
         self._pieces: list[str] = []
         self._link_chars = 0
         self._in_link = False
+        self._phrase: _MarkedPhrase | None = None
+        self._has_unmarked_text = False
 
     def add_text(self, raw: str) -> None:
-        if raw:
+        if raw and not (self._phrase and self._phrase.is_hidden):
             self._pieces.append(piece := html.unescape(raw))
+            self._has_unmarked_text |= not (self._phrase or piece.isspace())
             if self._in_link:
                 self._link_chars += len(" ".join(piece.split()))
 
     def open(self, tag: str, attributes: str) -> None:
         if tag == "a":
             self._in_link = "href" in attributes.lower()
+        if tag in PHRASES:
+            self._open_phrase(tag, attributes)
         elif tag in BREAKS:
             self._end_text()
-        elif tag in BLOCKS:
+        elif tag in BLOCKS or _is_custom_furniture(tag, attributes):
             self._end_text()
             self._supply_end_tags(tag)
             if len(self._path) < MAX_DEPTH:
-                self._path[-1].children.append(element := Node(tag, _names(attributes)))
+                self._path[-1].children.append(element := Node(tag, names_of(tag, attributes)))
                 self._path.append(element)
                 self._open[tag] += 1
 
     def close(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
-        elif tag in BLOCKS or tag in BREAKS:
+        if self._phrase and self._phrase.tag == tag:
+            self._phrase.nesting -= 1
+            if not self._phrase.nesting:
+                self._phrase = None
+        elif tag in BLOCKS or tag in BREAKS or self._open[tag]:
             self._end_text()
             if tag in HEADINGS and self._path[-1].tag in HEADINGS:
                 tag = self._path[-1].tag
@@ -134,6 +153,17 @@ class _TreeBuilder:
         self._end_text()
         return self._path[0]
 
+    def _open_phrase(self, tag: str, attributes: str) -> None:
+        # Links do not nest: a new one ends the last.
+        if self._phrase and self._phrase.tag == tag == "a":
+            self._phrase = None
+        if attributes.endswith("/"):
+            return
+        if self._phrase:
+            self._phrase.nesting += self._phrase.tag == tag
+        elif marks_furniture(names := names_of(tag, attributes)) or tag == "label":
+            self._phrase = _MarkedPhrase(tag, HIDDEN in names, len(self._path))
+
     def _supply_end_tags(self, tag: str) -> None:
         if self._path[-1].tag == "p" or self._path[-1].tag in HEADINGS:
             self._close_through(self._path[-1].tag)
@@ -149,24 +179,18 @@ class _TreeBuilder:
         while closed != tag:
             closed = self._path.pop().tag
             self._open[closed] -= 1
+        if self._phrase and self._phrase.depth > len(self._path):
+            self._phrase = None
 
     def _end_text(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self._path[-1].children.append(Node(TEXT, (), text, self._link_chars))
-            self._pieces, self._link_chars = [], 0
-
-
-def _names(attributes: str) -> tuple[str, ...]:
-    names = set()
-    for name, *spellings in ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), "".join(spellings)
-        if name in ("class", "id", "role"):
-            names.update(word.lower() for word in NAME_WORD.findall(value))
-        elif (
-            name == "hidden"
-            or (name, value) == ("aria-hidden", "true")
-            or (name == "style" and INVISIBLE_STYLE.search(value))
-        ):
-            names.add("hidden")
-    return tuple(sorted(names))
+                names = () if self._has_unmarked_text else (ASIDE,)
+                self._path[-1].children.append(Node(TEXT, names, text, self._link_chars))
+            self._pieces, self._link_chars, self._has_unmarked_text = [], 0, False
+
+
+def _is_custom_furniture(tag: str, attributes: str) -> bool:
+    """Whether a tag like ``<cookie-notice>`` opens a block. Other made-up tags may be inline."""
+    has_content = is_custom(tag) and not attributes.endswith("/")
+    return has_content and marks_furniture(names_of(tag, attributes))

@@ -154,6 +154,67 @@ def test_markup_rules(source, text):
     assert main_texts([source]) == [text]
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+@pytest.mark.parametrize(
+    "insert",
+    [
+        "<span class=ad>{0} <span>{0}</span> {0}</span>",
+        "<ins class=adsense>{0}</ins>",
+        "<a class=sponsored href=/x><div>{0}</div></a>",
+        "<span style='display: none'>{0}</span>",
+        "<cookie-notice><p>{0}</p></cookie-notice>",
+        "<div data-ad-slot=3>{0}</div>",
+        "<section aria-label='Reader comments'><p>{0}</section>",
+        "<label>{0} <input name=q></label>",
+        "<div class=q><h4>Advertisement</h4><p>{0}</div>",
+    ],
+)
+def test_furniture_between_the_paragraphs_is_left_out(layout, insert):
+    def interrupted(seed):
+        source, article = page(layout, seed)
+        return source.replace("</p><p>", f"</p>{insert.format(prose(6, 9 * seed))}<p>", 1), article
+
+    sources, articles = zip(*map(interrupted, range(1, 9)))
+    assert main_texts(sources) == list(articles)
+
+
+@pytest.mark.parametrize(
+    "source, text",
+    [
+        ("<p>see the <a class=related href=/x>other case</a> too", "see the other case too"),
+        ("<p>one <span hidden>secret </span>two", "one two"),
+        ("<p>one<span hidden>never closed<p>two", "one\ntwo"),
+        ("<p><i class=share />one <img hidden>two <unit-name>km</unit-name>", "one two km"),
+        ("<p><a class=share href=/x><a href=/y>one</a> and two", "one and two"),
+    ],
+)
+def test_marked_phrases_take_no_visible_words_out_of_a_sentence(source, text):
+    assert main_texts([source]) == [text]
+
+
+@pytest.mark.parametrize("n_pages", [1, 6])
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<div class='layout has-sidebar'><div>{}</div><div class=sidebar>Elsewhere</div></div>",
+        "<div class='post tag-cookies category-social'>{}</div>",
+        "<form id=page><nav>Home</nav><article>{}</article></form>",
+        "<form id=page><nav>Home</nav><div>{}</div></form>",
+    ],
+)
+def test_an_untitled_article_survives_a_frame_that_looks_like_furniture(frame, n_pages):
+    articles = [[prose(30, 10 * seed + n) for n in range(3)] for seed in range(n_pages)]
+    sources = [frame.format("<p>" + "<p>".join(blocks)) for blocks in articles]
+    assert main_texts(sources) == ["\n".join(blocks) for blocks in articles]
+
+
+def test_headings_that_all_articles_share_are_kept():
+    layout = "<div><h2>Our site</h2><h1>{}</h1><p>{}<h2>{}</h2><p>{}<h2>Read on</h2><nav>Home</nav>"
+    articles = [[prose(4, n), prose(30, n + 10), "Summary", prose(30, n + 20)] for n in range(6)]
+    sources = [layout.format(*blocks) for blocks in articles]
+    assert main_texts(sources) == ["\n".join(blocks) for blocks in articles]
+
+
 def test_copies_of_one_article_are_not_taken_for_template():
     source, article = page("semantic", 3)
     assert main_texts([f"<!-- {number} -->{source}" for number in range(6)]) == [article] * 6
