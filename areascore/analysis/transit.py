@@ -92,29 +92,24 @@ def latest_departures(stop_times: DataFrame, destinations: DataFrame, deadline:
     The search runs backwards from the destinations, for all stops and anchors at once, and each
     pass allows one more ride. It ends when no stop gains a later departure, so the number of
     changes is unlimited. Calls are never paired with each other: a trip is summed up by the last
-    call at which it is worth getting off.
+    call at which it is worth getting off. A pass skips the trips that arrive nowhere in time for
+    its latest goal, which are most of the day's.
     """
-    calls = materialize(
-        stop_times.select(
-            "trip_id",
-            "stop_sequence",
-            "stop_id",
-            parse_clock_seconds(F.col("arrival_time")).alias("arrival"),
-            parse_clock_seconds(F.col("departure_time")).alias("departure"),
-        )
-    )
+    calls = _timed_calls(stop_times)
     best = improved = destinations.withColumn("leave_seconds", F.lit(deadline))
-    passes = Passes()
-    while not improved.isEmpty():
+    passes, latest_goal = Passes(), deadline
+    while latest_goal is not None:
+        in_time = calls.filter(F.col("first_arrival") <= latest_goal)
         with passes.next():
             previous = best.withColumn("before", F.col("leave_seconds"))
             merged = materialize(
-                previous.unionByName(_boardings(calls, improved), allowMissingColumns=True)
+                previous.unionByName(_boardings(in_time, improved), allowMissingColumns=True)
                 .groupBy("anchor", "stop_id")
                 .agg(F.max("leave_seconds").alias("leave_seconds"), F.max("before").alias("before"))
             )
         best = merged.drop("before")
         improved = merged.filter(~F.col("leave_seconds").eqNullSafe(F.col("before"))).drop("before")
+        (latest_goal,) = improved.agg(F.max("leave_seconds")).first()
     # Whoever starts at a destination has arrived, whatever a faulty timetable offers from there.
     arrived = destinations.withColumn("leave_seconds", F.lit(deadline))
     with_arrived = best.unionByName(arrived).groupBy("anchor", "stop_id")
@@ -132,6 +127,19 @@ def scheduled_commutes(
     )
 
 
+def _timed_calls(stop_times: DataFrame) -> DataFrame:
+    """The calls in seconds, stored by their trip's ``first_arrival`` so that scans can skip."""
+    calls = stop_times.select(
+        "trip_id",
+        "stop_sequence",
+        "stop_id",
+        parse_clock_seconds(F.col("arrival_time")).alias("arrival"),
+        parse_clock_seconds(F.col("departure_time")).alias("departure"),
+    )
+    trips = calls.groupBy("trip_id").agg(F.min("arrival").alias("first_arrival"))
+    return materialize(lookup_join(calls, trips, ["trip_id"]).sortWithinPartitions("first_arrival"))
+
+
 def _boardings(calls: DataFrame, goals: DataFrame) -> DataFrame:
     """Every departure from which one ride reaches a goal stop in time."""
     exits = (

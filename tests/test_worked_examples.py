@@ -7,6 +7,7 @@ import pytest
 
 from areascore import Anchor, Buyer, Settings, Weights
 from areascore.analysis.buyers import top_five_frequency
+from areascore.analysis.transit import latest_departures
 from areascore.plans import dashboard, geography, housing, preferences, quality, trace, variants
 from areascore.sources.score_csv import export_scores
 from areascore.sources.tables import FACT
@@ -61,6 +62,22 @@ def test_timetable_commute(spark, tmp_path):
     assert_rows(result.select("stop_id", "leave_seconds", "commute_minutes"), expected)
 
 
+def test_a_late_trip_counts_if_a_faulty_one_runs_back_in_time(spark):
+    calls = [
+        *trip(1, (1, "11:00:00"), (0, "08:00:00")),
+        *trip(2, (2, "10:00:00"), (1, "11:00:00")),
+        *trip(3, (3, "11:00:01"), (1, "11:30:00")),
+    ]
+    columns = (
+        "trip_id long, stop_sequence int, stop_id long, arrival_time string, departure_time string"
+    )
+    stop_times = local_frame(spark, (call.values() for call in calls), columns)
+    destinations = local_frame(spark, [("work", 0)], "anchor string, stop_id long")
+    expected = [("work", stop_id, hour * 3600) for stop_id, hour in enumerate([9, 11, 10])]
+    assert_rows(latest_departures(stop_times, destinations, 9 * 3600), expected)
+    assert_rows(latest_departures(stop_times, destinations.limit(0), 9 * 3600), [])
+
+
 def test_suburb_transit_service(spark, tmp_path):
     rings = [square(-34, 151, 0.5), square(-33.875, 151.125, 0.125, False), square(10, 20, 1)[:-1]]
     shapes = {
