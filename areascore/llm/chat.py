@@ -62,7 +62,9 @@ def format_conversations(turns: DataFrame, *, turns_per_part: int = 256) -> Data
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     part = F.call_function("div", number, F.lit(turns_per_part)).alias("part")
     source = turns.select("conv_id", part, number.alias("turn"), role, text)
-    rendered = source.withColumn("rendered", _render_faithfully(F.col("role"), F.col("text")))
+    # Rendering comes after the shuffle, which would otherwise carry each text twice.
+    by_part = source.repartition("conv_id", "part")
+    rendered = by_part.withColumn("rendered", _render_faithfully(F.col("role"), F.col("text")))
 
     in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)

@@ -23,7 +23,8 @@ from areascore.llm.pitman_yor import train_pitman_yor
 from areascore.llm.sharding import assign_shards
 from areascore.llm.simhash import simhash_groups
 from areascore.llm.token_files import read_token_files, write_token_files
-from areascore.runtime.scratch import scratch_path
+from areascore.operators.joins import measured_join
+from areascore.runtime.scratch import materialize, scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
@@ -135,21 +136,34 @@ def transcript_digests(transcripts: DataFrame) -> DataFrame:
         "part",
         lines.alias("turns"),
         text_under_mask(F.col("text"), F.col("loss_spans")).alias("trained"),
+        F.length("text").alias("n_chars"),
     )
-    gathered = transcripts.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(recovered)).alias("parts"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+    conversations = _parts_by_conversation(transcripts, recovered).select(
+        "conv_id",
+        F.flatten("parts.turns").alias("turns"),
+        F.array_join("parts.trained", "").alias("trained"),
+        F.aggregate("parts.n_chars", F.lit(0).cast("long"), lambda a, b: a + b).alias("n_chars"),
     )
-    all_turns, trained = F.flatten("parts.turns"), F.array_join("parts.trained", "")
-    return gathered.select(
+    return conversations.select(
         "conv_id",
-        F.size(all_turns).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(all_turns, ""), 256).alias("turns_sha256"),
-        F.length(trained).cast("long").alias("loss_chars"),
-        F.sha2(trained, 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.col("n_chars").alias("formatted_chars"),
     )
 
 
+def _parts_by_conversation(transcripts: DataFrame, value: Column) -> DataFrame:
+    """``conv_id`` and the sorted ``value`` of its ``parts``. Only long conversations are moved."""
+    # Inside a struct, null ids are equal in a join.
+    keyed = transcripts.withColumn("key", F.struct("conv_id"))
+    continued = materialize(keyed.filter(F.col("part") != 0).select("key").distinct())
+    short = measured_join(keyed, continued, ["key"], "left_anti")
+    long = measured_join(keyed, continued, ["key"], "left_semi")
+    gathered = long.groupBy("conv_id").agg(F.sort_array(F.collect_list(value)).alias("parts"))
+    return gathered.union(short.select("conv_id", F.array(value)))
+
+
 def _is_held_out(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == 2

@@ -72,5 +72,15 @@ def test_a_long_conversation_is_split_into_parts_without_python(spark):
     assert not any(name in physical_plan(transcripts) for name in ("Python", "Pandas", "InArrow"))
 
 
+def test_short_and_long_conversations_count_all_their_characters(spark):
+    rows = [(conv_id, turn, "user", "made up") for conv_id in (1, None) for turn in range(6)]
+    rows += [(2, 0, "user", "made up"), (3, 9, "user", "made up")]
+    digests = transcript_digests(format_conversations(turns_of(spark, rows), turns_per_part=4))
+    begin, turn = len("<s>"), len("[INST]made up[/INST]")
+    expected = [(conv_id, 6, 2 * begin + 6 * turn) for conv_id in (1, None)]
+    expected += [(conv_id, 1, begin + turn) for conv_id in (2, 3)]
+    assert_rows(digests.select("conv_id", "n_turns", "formatted_chars"), expected)
+
+
 def test_no_turns_give_no_transcripts(spark):
     assert transcript_digests(format_conversations(turns_of(spark, []))).collect() == []
