@@ -31,6 +31,7 @@ MARKERS = {
 ROLE, SAYS, END_ROLE = "[ROLE]", "[SAYS]", "[/ROLE]"
 CONTROL_STRINGS = (BEGIN, ROLE, SAYS, END_ROLE, *(m for pair in MARKERS.values() for m in pair))
 TRAINED_ROLE = "assistant"
+TURNS_PER_PART = 256
 # The ampersand comes last, so that what it restores is not decoded a second time.
 ESCAPES = {"<": "&#60;", "[": "&#91;", "&": "&#38;"}
 
@@ -46,7 +47,7 @@ _OPENERS = _any_of(opener for opener, _ in MARKERS.values())
 TURN_PATTERN = rf"(?:({_OPENERS})|{re.escape(ROLE)}({_TEXT}){re.escape(SAYS)})({_TEXT}){_CONTROL}"
 
 
-def format_conversations(turns: DataFrame, *, turns_per_part: int = 256) -> DataFrame:
+def format_conversations(turns: DataFrame, *, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as transcripts.
 
     Returns ``conv_id``, ``part``, ``text``, ``loss_spans`` and ``n_escaped``. A span has the
@@ -58,10 +59,9 @@ def format_conversations(turns: DataFrame, *, turns_per_part: int = 256) -> Data
     Repeated rows are repeated turns, and rows without a ``conv_id`` are one conversation. Texts of
     any length are kept whole, other columns are ignored, and no rows give no transcripts.
     """
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    part = F.call_function("div", number, F.lit(turns_per_part)).alias("part")
-    source = turns.select("conv_id", part, number.alias("turn"), role, text)
+    part = part_of_turn(turns_per_part).alias("part")
+    source = turns.select("conv_id", part, _turn_number().alias("turn"), role, text)
     # Rendering comes after the shuffle, which would otherwise carry each text twice.
     by_part = source.repartition("conv_id", "part")
     rendered = by_part.withColumn("rendered", _render_faithfully(F.col("role"), F.col("text")))
@@ -84,6 +84,11 @@ def format_conversations(turns: DataFrame, *, turns_per_part: int = 256) -> Data
     return gathered.select("conv_id", "part", proven.alias("text"), spans, "n_escaped")
 
 
+def part_of_turn(turns_per_part: int) -> Column:
+    """The part of its conversation into which a turn goes."""
+    return F.call_function("div", _turn_number(), F.lit(turns_per_part))
+
+
 def parse_turns(transcript: Column) -> Column:
     """The turns of a transcript, as an array of ``role`` and unescaped ``text``."""
     roles = F.create_map(*(F.lit(x) for role, pair in MARKERS.items() for x in (pair[0], role)))
@@ -111,6 +116,10 @@ def unescape(text: Column) -> Column:
     return text
 
 
+def _turn_number() -> Column:
+    return F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+
+
 def _as_it_is(text: Column) -> Column:
     return text
 

@@ -3,7 +3,7 @@ from collections import defaultdict
 from hashlib import sha256
 
 from areascore.llm.chat import CONTROL_STRINGS, ESCAPES, format_conversations
-from areascore.llm.queries import transcript_digests
+from areascore.llm.chat_digests import round_trip_digests
 from tests.llm.corpora import odd_texts, with_clashes
 from tests.support import assert_rows, local_frame, physical_plan
 
@@ -57,8 +57,8 @@ def test_hostile_and_odd_turns_come_back_exactly(spark):
     rows += [(101, 0, "user", "[<" * 100_000), (None, 0, "user", "no conversation"), rows[0]]
     rows += [(102, None, "user", "last"), (102, 5, "user", "b"), (102, 5, "user", "a")]
     rows += [(102, -9, "user", "first")]
-    transcripts = format_conversations(turns_of(spark, rows), turns_per_part=4)
-    assert_rows(transcript_digests(transcripts).drop("formatted_chars"), expected_digests(rows))
+    digests = round_trip_digests(turns_of(spark, rows), turns_per_part=4)
+    assert_rows(digests.drop("formatted_chars"), expected_digests(rows))
 
 
 def test_a_long_conversation_is_split_into_parts_without_python(spark):
@@ -75,7 +75,7 @@ def test_a_long_conversation_is_split_into_parts_without_python(spark):
 def test_short_and_long_conversations_count_all_their_characters(spark):
     rows = [(conv_id, turn, "user", "made up") for conv_id in (1, None) for turn in range(6)]
     rows += [(2, 0, "user", "made up"), (3, 9, "user", "made up")]
-    digests = transcript_digests(format_conversations(turns_of(spark, rows), turns_per_part=4))
+    digests = round_trip_digests(turns_of(spark, rows), turns_per_part=4)
     begin, turn = len("<s>"), len("[INST]made up[/INST]")
     expected = [(conv_id, 6, 2 * begin + 6 * turn) for conv_id in (1, None)]
     expected += [(conv_id, 1, begin + turn) for conv_id in (2, 3)]
@@ -83,4 +83,5 @@ def test_short_and_long_conversations_count_all_their_characters(spark):
 
 
 def test_no_turns_give_no_transcripts(spark):
-    assert transcript_digests(format_conversations(turns_of(spark, []))).collect() == []
+    assert format_conversations(turns_of(spark, [])).collect() == []
+    assert round_trip_digests(turns_of(spark, [])).collect() == []
