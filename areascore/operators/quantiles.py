@@ -8,7 +8,7 @@ are ordered across the cluster, and just the values at the wanted positions are
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areascore.functions.arrays import sorted_quantile
@@ -49,6 +49,27 @@ def grouped_quantiles(
     return both.withColumns(merged).select(*gathered.columns)
 
 
+def counted_medians(counts: DataFrame, keys: Sequence[str], column: str, weight: str) -> DataFrame:
+    """Per group of non-null ``keys``, the ``n_values`` and ``median`` of a frequency table.
+
+    Each row stands for ``weight`` occurrences of its value, and null values are ignored.
+    """
+    ordinary, large = split_by_group_size(counts.dropna(subset=column), keys)
+    group = Window.partitionBy(*keys)
+    so_far = group.orderBy(column).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    positions = ordinary.select(
+        *keys,
+        column,
+        (F.sum(weight).over(so_far) - F.col(weight)).alias("n_below"),
+        F.sum(weight).over(group).alias("n_values"),
+    )
+    if large is not None:
+        sliced = value_positions(large, column, keys, F.col(weight))
+        positions = positions.unionByName(sliced.drop("n_equal"))
+    median = quantile_of_positions(F.col(column).cast("double"), 0.5)
+    return positions.groupBy(*keys).agg(F.max("n_values").alias("n_values"), median.alias("median"))
+
+
 def split_by_group_size(
     df: DataFrame, keys: Sequence[str], uses_per_row: int = 1
 ) -> tuple[DataFrame, DataFrame | None]:

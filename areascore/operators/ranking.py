@@ -65,14 +65,16 @@ def with_rank_among(
     return _with_slices(listed, cuts).withColumn(name, rank).drop(*WORKING_COLUMNS)
 
 
-def value_positions(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
+def value_positions(
+    df: DataFrame, column: str, keys: Sequence[str] = (), weight: Column | int = 1
+) -> DataFrame:
     """One row per group and distinct non-null value, with its place in the group's sort order.
 
     ``n_equal`` counts the rows that hold the value, ``n_below`` those with a smaller one, and
-    ``n_values`` all of the group.
+    ``n_values`` all of the group. A row counts ``weight`` times.
     """
     values = df.filter(F.col(column).isNotNull())
-    counts = materialize(values.groupBy(*keys, column).agg(F.count("*").alias("n_equal")))
+    counts = materialize(values.groupBy(*keys, column).agg(F.sum(F.lit(weight)).alias("n_equal")))
     ordered = counts.withColumn("_order", F.col(column).cast("double"))
     sliced = _with_slices(ordered, _even_cuts(ordered))
     so_far = Window.partitionBy(*keys, "_slice").orderBy(column)

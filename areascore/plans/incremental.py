@@ -18,15 +18,15 @@ from areascore.runtime.scratch import reusable
 from areascore.sources.inputs import check_inputs
 from areascore.sources.intake import DELIVERY, file_ledger, new_deliveries
 from areascore.sources.tables import (
+    PRICE_COUNTS,
     PROPERTY_SALES,
     STAGED_PRICES,
     STAGED_SALES,
-    WINDOW_SALES,
     Table,
 )
 from areascore.sources.warehouse import Warehouse
 from areascore.stages import deliveries, sales
-from areascore.stages.prices import in_either_window
+from areascore.stages.prices import price_counts
 from areascore.stages.sales import SALE_KEY
 
 _VERSION = PROPERTY_SALES.only(*SALE_KEY, *deliveries.VERSION_COLUMNS)
@@ -106,10 +106,7 @@ def refresh_prices(warehouse: Warehouse, staged: DataFrame, batch: str, settings
     Those figures are also recorded with their ``change``: 'inserted' or 'updated'.
     """
     warehouse.add_batch(STAGED_SALES, staged, batch)
-    counted = warehouse.read_batch(STAGED_SALES, batch).filter(in_either_window(settings))
-    warehouse.add_batch(WINDOW_SALES, counted, batch)
-    history = warehouse.read_touched(WINDOW_SALES, counted)
-    renewed = deliveries.renewed_prices(history, counted, settings)
+    renewed = count_prices(warehouse, warehouse.read_batch(STAGED_SALES, batch), batch, settings)
     known = warehouse.read_or_empty(STAGED_PRICES).select("suburb_id")
     changes = renewed.join(known.withColumn("change", F.lit("updated")), "suburb_id", "left")
     # The changes are recorded before they are applied, after which all suburbs would look known.
@@ -117,6 +114,15 @@ def refresh_prices(warehouse: Warehouse, staged: DataFrame, batch: str, settings
     warehouse.add_batch(STAGED_PRICES, warehouse.read_batch(PRICE_CHANGES, batch), batch)
 
 
+def count_prices(
+    warehouse: Warehouse, staged: DataFrame, batch: str, settings: Settings
+) -> DataFrame:
+    """Add a staged delivery to the stored price counts, and return its suburbs' new figures."""
+    warehouse.add_batch(PRICE_COUNTS, price_counts(staged, settings), batch)
+    added = warehouse.read_batch(PRICE_COUNTS, batch)
+    return deliveries.renewed_prices(warehouse.read_touched(PRICE_COUNTS, added), added, settings)
+
+
 def _refreshable(warehouse: Warehouse, settings: Settings) -> Warehouse:
     """Claim the tables of the refresh.
 
@@ -124,8 +130,8 @@ def _refreshable(warehouse: Warehouse, settings: Settings) -> Warehouse:
     """
     kept = STAGED_SALES, STAGED_PRICES
     if any(map(warehouse.follows_rules, kept)):
-        warehouse.start_over([REFRESHED_FILES, WINDOW_SALES, PRICE_CHANGES, *kept])
-    for table in (*kept, WINDOW_SALES):
+        warehouse.start_over([REFRESHED_FILES, PRICE_COUNTS, PRICE_CHANGES, *kept])
+    for table in (*kept, PRICE_COUNTS):
         warehouse.claim(table, "refresh", settings)
     return warehouse
 

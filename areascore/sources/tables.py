@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from areascore.functions.text import quote_name
 
@@ -247,8 +248,10 @@ STAR_SCHEMA = (
 # What the jobs that renew medians batch by batch keep of the sales in the two price windows
 
 HISTORY_BUCKETS = 16
-WINDOW_SALES = Table(
-    "window_sales",
-    STAGED_SALES.only("suburb_id", "contract_date", "price").columns,
+_PRICE_POINT = {"suburb_id": "string", "price_window": "string", "price": "bigint"}
+PRICE_COUNTS = Table(
+    "price_counts",
+    {**_PRICE_POINT, "n_sales": "bigint"},
+    merge=lambda counts: counts.groupBy(*_PRICE_POINT).agg(F.sum("n_sales").alias("n_sales")),
     partitions={"bucket": f"pmod(hash(suburb_id), {HISTORY_BUCKETS})"},
 )

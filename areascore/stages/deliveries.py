@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from areascore.config import Settings
 from areascore.operators.joins import lookup_join
 from areascore.runtime.scratch import materialize
-from areascore.stages.prices import in_either_window, price_figures
+from areascore.stages.prices import price_figures_of_counts
 from areascore.stages.sales import SALE_KEY
 
 # A sale's winning record is the greatest by these columns, compared in this order as raw values.
@@ -41,14 +41,12 @@ def merge_versions(versions: DataFrame) -> DataFrame:
     return merged.select(*SALE_KEY, "winner.*", "first_seen")
 
 
-def renewed_prices(staged: DataFrame, delivery: DataFrame, settings: Settings) -> DataFrame:
-    """Price figures of just the suburbs to whose windows a staged ``delivery`` adds a sale.
+def renewed_prices(counts: DataFrame, new_counts: DataFrame, settings: Settings) -> DataFrame:
+    """Price figures of just the suburbs that have ``new_counts`` of sales per price.
 
     A median cannot be updated from its old value, so these suburbs are worked out again from
-    ``staged``, which must already include the delivery.
+    ``counts``, which must already include the new ones. That takes a row per price, not per sale.
     """
-    counted = in_either_window(settings)
-    touched = delivery.filter(counted).select("suburb_id").distinct()
-    their_sales = lookup_join(staged.filter(counted), touched, ["suburb_id"], "left_semi")
-    needed = their_sales.select("suburb_id", "contract_date", "price")
-    return price_figures(materialize(needed), settings)
+    touched = new_counts.select("suburb_id").distinct()
+    their_counts = lookup_join(counts, touched, ["suburb_id"], "left_semi")
+    return price_figures_of_counts(materialize(their_counts), settings)

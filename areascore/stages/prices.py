@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from areascore.config import Settings
 from areascore.functions.dates import within
 from areascore.functions.measures import guarded_cagr, positive
-from areascore.operators.quantiles import Quantile, grouped_quantiles
+from areascore.operators.quantiles import Quantile, counted_medians, grouped_quantiles
 from areascore.runtime.scratch import reusable
 from areascore.stages.suburbs import for_each_suburb
 
@@ -71,6 +71,23 @@ def price_figures(
     return growth_of(window_medians(sales, settings, keys), settings, keys)
 
 
+def price_counts(staged: DataFrame, settings: Settings) -> DataFrame:
+    """The ``n_sales`` per suburb, window and price: all that the price figures depend on."""
+    windowed = with_price_window(staged.filter(in_either_window(settings)), settings)
+    return windowed.groupBy("suburb_id", "price_window", "price").agg(F.count("*").alias("n_sales"))
+
+
+def price_figures_of_counts(counts: DataFrame, settings: Settings) -> DataFrame:
+    """The same figures per suburb, from :func:`price_counts`."""
+    per_window = counted_medians(counts, ["suburb_id", "price_window"], "price", "n_sales")
+    figures = []
+    for window in ("current", "base"):
+        is_own = F.col("price_window") == window
+        figures.append(F.max(F.when(is_own, F.col("median"))).alias(f"median_{window}"))
+        figures.append(F.max(F.when(is_own, F.col("n_values")).otherwise(0)).alias(f"n_{window}"))
+    return growth_of(per_window.groupBy("suburb_id").agg(*figures), settings, ["suburb_id"])
+
+
 def price_figures_by_name(valid: DataFrame, suburbs: DataFrame, settings: Settings) -> DataFrame:
     """The same figures per suburb, straight from valid sales."""
     sales = reusable(valid.select("name_key", "contract_date", "price"))

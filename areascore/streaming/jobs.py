@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 from areascore.config import DEFAULT_BUYER, DEFAULT_SETTINGS, Buyer, Settings
 from areascore.operators.joins import lookup_join
+from areascore.plans.incremental import count_prices
 from areascore.plans.study import Study
 from areascore.runtime.scratch import materialize, reusable
 from areascore.sources import landing
 from areascore.sources.archives import accepted_records, is_archive
 from areascore.sources.inputs import check_inputs
-from areascore.sources.tables import FACT, STAGED_PRICES, STAGED_SALES, WINDOW_SALES
+from areascore.sources.tables import FACT, PRICE_COUNTS, STAGED_PRICES, STAGED_SALES
 from areascore.sources.warehouse import Warehouse
 from areascore.stages import pillars
-from areascore.stages.deliveries import renewed_prices
-from areascore.stages.sales import stage_sales, valid_sales, with_suburbs
+from areascore.stages.sales import stage_sales, valid_sales
 from areascore.stages.scoring import shortlist
 from areascore.stages.suburbs import name_index
 from areascore.streaming import tables, updates
@@ -175,29 +175,29 @@ def stream_shortlist_refresh(
 ) -> DataFrame:
     """Publish a new fact table and shortlist after every batch of sales; return the last list.
 
-    Medians are renewed only for the suburbs in a batch. Scores and ranks are renewed for all,
-    since one suburb's price can move every clip bound. Another buyer gets a new list even if no
-    sale has arrived.
+    Each batch's staged sales are stored once and never scanned by a later one: medians are renewed
+    from counts per price, and only for the suburbs in the batch. Scores and ranks are renewed for
+    all, since one suburb's price can move every clip bound. Another buyer gets a new list even if
+    no sale has arrived.
     """
     check_inputs(spark, data_dir, [tables.SALES_FEED])
     warehouse, study = Warehouse(spark, output_dir, settings), Study(spark, data_dir, settings)
     lists = Warehouse(spark, warehouse.root, rules=(settings, buyer, k))
     suburbs, places = reusable(study.suburbs), pillars.with_place_signals(study.places)
-    for table in (STAGED_PRICES, WINDOW_SALES):
+    for table in (STAGED_PRICES, PRICE_COUNTS, tables.RECEIVED_SALES):
         warehouse.claim(table, "shortlist", settings)
 
     def refresh(valid: DataFrame, batch: str) -> None:
-        warehouse.add_batch(WINDOW_SALES, with_suburbs(valid, suburbs), batch)
-        delivery = warehouse.read_batch(WINDOW_SALES, batch)
-        renewed = renewed_prices(warehouse.read_touched(WINDOW_SALES, delivery), delivery, settings)
-        warehouse.add_batch(STAGED_PRICES, renewed, batch)
+        warehouse.add_batch(tables.RECEIVED_SALES, stage_sales(valid, suburbs), batch)
+        staged = warehouse.read_batch(tables.RECEIVED_SALES, batch)
+        warehouse.add_batch(STAGED_PRICES, count_prices(warehouse, staged, batch, settings), batch)
         star = places.join(warehouse.read(STAGED_PRICES), "suburb_id", "left")
         signals = materialize(star.withColumns(pillars.price_signals(settings)))
         fact = warehouse.replace(FACT, pillars.fact_rows(signals, settings))
         lists.replace(tables.SHORTLIST, shortlist(fact, buyer, k))
 
     raw = stream_input(warehouse, data_dir, tables.SALES_FEED, batches)
-    run_stream(valid_sales(raw, settings, *settings.price_windows), warehouse, "shortlist", refresh)
+    run_stream(valid_sales(raw, settings, settings.history), warehouse, "shortlist", refresh)
     if warehouse.exists(FACT) and not lists.follows_rules(tables.SHORTLIST):
         lists.replace(tables.SHORTLIST, shortlist(warehouse.read(FACT), buyer, k))
     return lists.read_or_empty(tables.SHORTLIST)

@@ -1,8 +1,17 @@
 """The tables that the streaming jobs follow and keep."""
 
+from dataclasses import replace
+
 from areascore.functions.text import column_name
 from areascore.sources.landing import SALE_HEADERS
-from areascore.sources.tables import FACT, HISTORY_BUCKETS, PROPERTY_SALES, VALIDATED_COLUMNS, Table
+from areascore.sources.tables import (
+    FACT,
+    HISTORY_BUCKETS,
+    PROPERTY_SALES,
+    STAGED_SALES,
+    VALIDATED_COLUMNS,
+    Table,
+)
 from areascore.stages.pillars import SCORE_COLUMNS
 from areascore.stages.sales import DELIVERY_COLUMNS, SALE_KEY, STAGING_COLUMNS
 from areascore.stages.scoring import KEY_FIGURES
@@ -62,6 +71,8 @@ PRICE_HISTORY = Table(
     },
     key=SALE_KEY,
 )
+# No job scans these by year, so they are stored as they come, without a shuffle.
+RECEIVED_SALES = replace(STAGED_SALES, name="received_sales", partitions={})
 SHORTLIST = Table(
     "shortlist",
     {

@@ -16,7 +16,12 @@ from areascore.operators.fuzzy import SHORT_TEXT, similar_texts
 from areascore.operators.graph import connected_components, spread_means
 from areascore.operators.joins import LOOKUP_JOIN_TYPES, lookup_join
 from areascore.operators.nearest import nearest_targets
-from areascore.operators.quantiles import Quantile, grouped_quantiles, split_by_group_size
+from areascore.operators.quantiles import (
+    Quantile,
+    counted_medians,
+    grouped_quantiles,
+    split_by_group_size,
+)
 from areascore.operators.skyline import skyline
 from areascore.runtime.limits import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from areascore.runtime.session import session_settings
@@ -89,6 +94,16 @@ class TestQuantiles:
         result = grouped_quantiles(skewed, ["key"], self.WANTED, F.count("*").alias("n"))
         assert_rows(result, [(key, *self.expected(values)) for key, values in groups.items()])
 
+    def test_from_counts(self, spark, either_plan, skewed_rows):
+        known = [row for row in skewed_rows if None not in row]
+        counts = [(*row, place % 4 + 1) for place, row in enumerate(known)]
+        groups = defaultdict(list)
+        for key, value, times in counts:
+            groups[key] += [value] * times
+        table = local_frame(spark, [*counts, ("a", None, 9)], "key string, value double, n long")
+        expected = [(key, len(values), np.median(values)) for key, values in groups.items()]
+        assert_rows(counted_medians(table, ["key"], "value", "n"), expected)
+
     def test_over_all_rows(self, either_plan, skewed, skewed_rows):
         result = grouped_quantiles(skewed, [], self.WANTED, F.count("*").alias("n"))
         assert_rows(result, [self.expected([value for _, value in skewed_rows])])

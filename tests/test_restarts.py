@@ -25,7 +25,7 @@ from areascore.streaming.jobs import (
     stream_shortlist_refresh,
 )
 from areascore.streaming.runner import run_stream, stream_input
-from areascore.streaming.tables import PRICE_HISTORY, PRICE_QUOTES, SALES_FEED
+from areascore.streaming.tables import PRICE_HISTORY, PRICE_QUOTES, RECEIVED_SALES, SALES_FEED
 from areascore.streaming.updates import price_versions
 from tests.datasets import boundary, sale, write_rows, write_tables
 from tests.support import assert_matches_sql, assert_rows, local_frame, sample_dir
@@ -59,7 +59,7 @@ def stopping_at_write(number, committed):
         ("stream_sale_dedup", 3, False),
         ("stream_monthly_activity", 3, True),
         ("stream_sale_revisions", 4, True),
-        ("stream_shortlist_refresh", 7, False),
+        ("stream_shortlist_refresh", 9, False),
     ],
 )
 def test_a_stopped_job_is_finished_by_running_it_again(
@@ -69,6 +69,9 @@ def test_a_stopped_job_is_finished_by_running_it_again(
     with stopping_at_write(write, committed):
         job(spark, awkward_dir, output_dir=tmp_path)
     assert_matches_sql(job(spark, awkward_dir, output_dir=tmp_path), name, awkward_dir)
+    if job is stream_shortlist_refresh:
+        received = Warehouse(spark, tmp_path).read(RECEIVED_SALES)
+        assert_matches_sql(received, "sales_staging", awkward_dir)
 
 
 @pytest.fixture
@@ -187,14 +190,31 @@ def test_the_refresh_takes_files_in_any_order(spark, tmp_path, thirds, order, af
     assert_matches_sql(staged, "sales_staging", sample_dir("sf0.001"))
 
 
-def test_a_delivery_for_one_suburb_reads_only_its_own_partition(spark, tmp_path):
-    def staged(*rows):
+@pytest.fixture
+def staged(spark):
+    """Staged sales of the current window, from pairs of suburb and price."""
+
+    def sales(*rows):
         filled = [(suburb, "", "", "", datetime(2026, 1, 1), price, "") for suburb, price in rows]
         return local_frame(spark, filled, tables.STAGED_SALES.ddl)
 
+    return sales
+
+
+def test_the_history_behind_medians_grows_with_prices_and_not_with_sales(spark, tmp_path, staged):
+    warehouse = Warehouse(spark, tmp_path)
+    for batch in ("one", "two"):
+        incremental.count_prices(warehouse, staged(*[("a", 1000)] * 50), batch, Settings())
+    warehouse.compact(tables.PRICE_COUNTS)
+    assert spark.read.parquet(warehouse.path(tables.PRICE_COUNTS)).count() == 1
+    figures = incremental.count_prices(warehouse, staged(*[("a", 4000)] * 100), "three", Settings())
+    assert_rows(figures, [("a", 2500.0, 200, None, None)])
+
+
+def test_a_delivery_for_one_suburb_reads_only_its_own_partition(spark, tmp_path, staged):
     warehouse = Warehouse(spark, tmp_path)
     incremental.refresh_prices(warehouse, staged(*((s, 1000) for s in "abcdef")), "one", Settings())
-    files = list(tmp_path.glob("window_sales/*/*/*.parquet"))
+    files = list(tmp_path.glob("price_counts/*/*/*.parquet"))
     others = [f for f in files if "a" not in pq.read_table(f)["suburb_id"].to_pylist()]
     assert others
     for file in others:
