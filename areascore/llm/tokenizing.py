@@ -1,8 +1,10 @@
-"""Texts to token ids with the ``tokenizers`` library, which is asked only once about each word.
+"""Texts to token ids with the ``tokenizers`` library, which is asked once about each common word.
 
 A byte-level tokenizer never merges across the gap before a space that starts a word. Texts are cut
 there, and the ids of a piece that the task has met before are reused. The ids are those of the
 whole text. Tokenizers of any other kind get the whole texts.
+
+Rare words never stop coming, so a task that has met too many pieces keeps only the most used.
 """
 
 from itertools import chain
@@ -17,6 +19,8 @@ from areascore.llm.words import SPACE, bytes_of, cut_bytes
 # The first bytes, in UTF-8, of all white space outside ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 MAX_REMEMBERED_BYTES = 64 * 2**20
+# What a piece takes besides its bytes and ids: offsets, its count and its share of a hash table.
+PIECE_OVERHEAD_BYTES = 96
 PIECES_PER_CALL = 128
 
 
@@ -32,14 +36,22 @@ class Encoder:
         self._starts_word = np.arange(256) > SPACE
         added_leads = [token.content.encode()[0] for token in self._added.values()]
         self._starts_word[[*WIDE_SPACE_LEADS, *added_leads]] = False
-        self._forget()
+        self._pieces = pa.array([], pa.large_binary())
+        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._uses = np.zeros(0, np.int64)
+
+    @property
+    def remembered_bytes(self) -> int:
+        """The memory that goes to the pieces met so far."""
+        n_bytes = bytes_of(self._pieces)[1][-1] + self._ids.values.nbytes
+        return int(n_bytes) + PIECE_OVERHEAD_BYTES * len(self._pieces)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and the offsets that delimit each text's."""
         if self._token_bytes is None:
             return self._encode_each(texts)
-        if self._pieces.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
-            self._forget()
+        while self.remembered_bytes > MAX_REMEMBERED_BYTES:
+            self._forget_rarer_half()
         data, offsets = bytes_of(texts)
         is_cut = self._is_gap(data, offsets)
         is_cut[offsets] = True
@@ -51,7 +63,10 @@ class Encoder:
         pa.default_memory_pool().release_unused()
         if len(self._pieces) > n_known:
             self._ids = pa.concat_arrays([self._ids, self._encode_pieces(self._pieces[n_known:])])
-        ids = self._ids.take(coded.indices[n_known:])
+        met = coded.indices[n_known:]
+        uses = np.bincount(met, minlength=len(self._pieces))
+        uses[:n_known] += self._uses
+        self._uses, ids = uses, self._ids.take(met)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.LargeListArray:
@@ -95,6 +110,8 @@ class Encoder:
         sizes[list(self._added)] = [len(token.content.encode()) for token in self._added.values()]
         return sizes
 
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+    def _forget_rarer_half(self) -> None:
+        kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
+        self._pieces, self._ids = self._pieces.take(kept), self._ids.take(kept)
+        # Old counts fade, so that the words of a new source or language can displace them.
+        self._uses = self._uses[kept] // 2

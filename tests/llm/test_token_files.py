@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
+from areascore.llm import tokenizing
 from areascore.llm.seekable import DamagedFile, SeekableReader
 from areascore.llm.token_files import read_token_files, write_token_files
 from areascore.llm.tokenizing import Encoder
@@ -97,3 +98,16 @@ def test_a_used_folder_is_left_alone(spark, folder):
 def test_an_empty_corpus_gives_no_files(spark, tmp_path):
     assert write_token_files(corpus(spark, []), str(tmp_path), tokenizer_file(), end_id=0).isEmpty()
     assert read_token_files(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("limit", [0, 60_000])
+def test_ever_new_words_fill_no_memory_and_change_no_ids(monkeypatch, limit):
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", limit)
+    definition = tokenizer_file().read_text(encoding="utf-8")
+    encoder, tokenizer, sizes = Encoder(definition), Tokenizer.from_str(definition), []
+    for seed in range(10, 50):
+        text = " ".join([prose(300, seed), *(f"w{seed}x{number}" for number in range(200))])
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        sizes.append(encoder.remembered_bytes)
+    assert max(sizes) < limit + 2 * sizes[0]
