@@ -13,15 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascore.llm.chat import format_conversations
-from areascore.llm.corpus import read_table
+from areascore.llm.clustering import cluster_embeddings
+from areascore.llm.corpus import read_table, store_pass
 from areascore.llm.decontamination import find_contamination
 from areascore.llm.embedding_dedup import embedding_groups
 from areascore.llm.html_extraction import extract_main_text
 from areascore.llm.language_id import train_language_model
 from areascore.llm.mixing import MixRules, Source, plan_mix
 from areascore.llm.pitman_yor import train_pitman_yor
+from areascore.llm.prefix_trie import build_prefix_trie
 from areascore.llm.sharding import assign_shards
 from areascore.llm.simhash import simhash_groups
+from areascore.llm.suffix_dedup import remove_repeats
 from areascore.llm.token_files import read_token_files, write_token_files
 from areascore.runtime.scratch import scratch_path
 
@@ -65,6 +68,25 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_groups(read_table(spark, data_dir, "embeddings"))
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster and distance, with the inertias and a digest of its centroid."""
+    clustered = cluster_embeddings(read_table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return clustered.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when all repeated passages go, and a digest of what it keeps."""
+    summary = remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+    return store_pass(summary)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with its place and similarity."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -82,6 +104,11 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_conversations(read_table(spark, data_dir, "conversations"))
 
 
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct beginning of a conversation, with what sharing it saves."""
+    return build_prefix_trie(read_table(spark, data_dir, "conversations")).nodes
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot. Shards are balanced by bytes and keep equal texts together.
 
