@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 DECIMAL_NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 WHOLE_NUMBER = r"\A[+-]?\d++\z"
 ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+ISO_TIMESTAMP = r"\A\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,9})?)?)?\z"
+INFINITY = r"\A[+-]?(?i:inf|infinity)\z"
 CLOCK_TIME = r"\A\d?\d:[0-5]\d:[0-5]\d\z"
 # From here on a double loses cents, and the slower decimal type takes over.
 EXACT_DOUBLE_LIMIT = 1e12
@@ -40,6 +42,17 @@ def parse_date(text: Column, pattern: str | None = None) -> Column:
     return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
 
 
+def parse_field(text: Column, kind: str) -> Column:
+    """A CSV field as the Spark type ``kind``: a string, whole number, double or zoneless timestamp.
+
+    A whole number may end in '.0', as it does after passing through a floating-point column.
+    """
+    if kind in ("int", "bigint"):
+        return parse_whole_number(F.regexp_replace(F.trim(text), r"\.0*\z", "")).try_cast(kind)
+    patterns = {"double": f"{DECIMAL_NUMBER}|{INFINITY}", "timestamp_ntz": ISO_TIMESTAMP}
+    return text if kind == "string" else F.when(text.rlike(patterns[kind]), text.try_cast(kind))
+
+
 def parse_clock_seconds(text: Column) -> Column:
     """Seconds since the day began, from H:MM:SS or HH:MM:SS. The hours may pass 23."""
     parts = F.split(text, ":").try_cast("array<int>")

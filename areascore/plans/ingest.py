@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascore.config import DEFAULT_SETTINGS, Settings
+from areascore.functions.parsing import parse_field
 from areascore.operators.ranking import top_rows_per_group
 from areascore.plans.builder import Builder
 from areascore.runtime.reporting import report
-from areascore.runtime.scratch import materialize
+from areascore.runtime.scratch import materialize, scratch_scope
 from areascore.sources import catalogs, landing, tables
 from areascore.sources.archives import Status, accepted_records, rejected_parts
+from areascore.sources.inputs import InputError
 from areascore.sources.landing import read_landed_files
 from areascore.sources.tables import Table
 from areascore.sources.warehouse import Warehouse
@@ -29,6 +31,11 @@ REJECTED_FILES = Table(
     "rejected_files",
     {"file_path": "string", "source": "string", "size_bytes": "bigint", "status": "string"},
 )
+# It is named like the input table, so the output folder serves other jobs as their input folder.
+RAW_SALES = Table(
+    f"{tables.PROPERTY_SALES.name}.parquet",
+    {"record_no": "bigint", **tables.PROPERTY_SALES.columns},
+)
 LOGGED_ERRORS = 5
 
 
@@ -45,6 +52,27 @@ def zip_csv_scan(
     return records.drop("part")
 
 
+def load_sales_archive(
+    spark: SparkSession, archive: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Store the whole sales history in one archive, of any size, as the typed table of raw sales.
+
+    Every record is kept, and numbered in file order. Empty fields, and numbers and times that do
+    not parse, are null. A broken archive or a missing header is an :class:`InputError`, and leaves
+    the table as it was.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    with scratch_scope():
+        scan = landing.scan_bulk_sales(spark, archive)
+        if problem := rejected_parts(scan).first():
+            raise InputError(f"cannot load {archive}: {problem.detail} ({problem.status})")
+        kinds = tables.PROPERTY_SALES.columns.items()
+        typed = {name: parse_field(F.col(name), kind) for name, kind in kinds}
+        stored = warehouse.replace(RAW_SALES, accepted_records(scan).withColumns(typed))
+    report(tables.PROPERTY_SALES.name, archive=archive, n_loaded=stored.count())
+    return stored
+
+
 def zip_table_scan(
     spark: SparkSession,
     data_dir: str,

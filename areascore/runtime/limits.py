@@ -27,6 +27,12 @@ MAX_BROADCAST_BYTES = Limit("spark.areascore.maxBroadcastBytes", 64 * 2**20)
 MAX_GROUP_ROWS = Limit("spark.areascore.maxGroupRows", 500_000)
 # Stored bytes of input that one micro-batch of a stream takes in.
 MAX_BATCH_BYTES = Limit("spark.areascore.maxBatchBytes", 32 * 2**30)
+# Rows of one stored file, which is also the most that an update rewrites for one key.
+MAX_FILE_ROWS = Limit("spark.areascore.maxFileRows", 4_000_000)
+# Suburbs in one bucket of the tables that the star join brings together.
+BUCKET_ROWS = Limit("spark.areascore.bucketRows", 1_000_000)
+# Inflated bytes of a ZIP member that one task parses alone.
+MAX_MEMBER_BYTES = Limit("spark.areascore.maxMemberBytes", 16 * 2**20)
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)
 
 

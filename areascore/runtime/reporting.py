@@ -2,6 +2,9 @@
 
 import json
 import logging
+from typing import Any
+
+from pyspark.sql import Observation
 
 LOGGER = logging.getLogger("areascore")
 
@@ -10,3 +13,8 @@ def report(topic: str, *, level: int = logging.INFO, **figures: object) -> None:
     """Log one line of figures. Handlers also get them as the record's ``topic`` and ``figures``."""
     text = json.dumps(figures, default=str, ensure_ascii=False)
     LOGGER.log(level, "%s %s", topic, text, extra={"topic": topic, "figures": figures})
+
+
+def observed(observation: Observation) -> dict[str, Any]:
+    """The figures of a finished query. There are none if Spark dropped that part of it as empty."""
+    return observation.get if observation._jo.getRow().size() else {}

@@ -75,19 +75,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch_folder(spark).path}/{label}-{uuid4().hex}"
 
 
-def materialize(df: DataFrame, *, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    df: DataFrame, *, partition_by: str | None = None, rows_per_group: int | None = None
+) -> DataFrame:
     """Compute ``df`` once into a scratch Parquet table and return a scan of it.
 
     This cuts the lineage. Unlike with a checkpoint, later steps read only the columns they need,
     and the planner knows the table's true size. With ``partition_by``, a filter on that column
-    reads only its own files.
+    reads only its own files. Very wide rows need a low ``rows_per_group``, which bounds what a
+    writer or reader holds in memory.
     """
     spark = df.sparkSession
     folder, name = _scratch_folder(spark), f"rows-{uuid4().hex}"
     for collected in _COLLECTORS.get():
         collected.append((folder, name))
+    options = {"parquet.block.row.count.limit": rows_per_group} if rows_per_group else {}
     with session_settings(spark, FREE_SHUFFLE_FILES):
-        df.write.parquet(f"{folder.path}/{name}", partitionBy=partition_by)
+        df.write.options(**options).parquet(f"{folder.path}/{name}", partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(f"{folder.path}/{name}")
 
 

@@ -2,15 +2,17 @@
 
 Spark cannot open ZIP members, so this one step runs in Python, inside the tasks that scan the
 files. Readers only split members into text fields; typing, filtering and grouping stay in Spark.
-A deflated member cannot be split, so the unit of parallelism is the archive, and its records are
-streamed out in batches rather than held in memory.
+Archives are streamed and never held in memory. A deflated member has to be inflated by one task,
+but if it is large, that task only cuts it into chunks of whole records, and all tasks parse those.
 """
 
 import io
 import lzma
+import math
 import struct
 import zipfile
 import zlib
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from enum import Enum
@@ -20,17 +22,25 @@ from typing import IO
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from areascore.operators.joins import lookup_join
-from areascore.runtime.limits import stored_bytes
+from areascore.runtime.limits import MAX_MEMBER_BYTES, stored_bytes
+from areascore.runtime.reporting import observed
 from areascore.runtime.scratch import materialize
+from areascore.sources.file_access import file_handles, opened_files, size_of
 
 ROWS_PER_BATCH = 4096
+BYTES_PER_BATCH = 2**20
 READ_BYTES = 2**16
+OUTCOME_COLUMNS = "file_path string, part string, status string, detail string, record_no bigint"
+CHUNK_COLUMNS = "header array<string>, text string"
+CHUNKS_PER_ROW_GROUP = 4
+# In place of a status, this marks an archive that the first pass leaves to be divided.
+LARGE = "large"
 # A Parquet row group, below which a scan cannot be split.
 MIN_BYTES_PER_CORE = 128 * 2**20
 # The ways in which the standard library reports a damaged, encrypted or exotic archive.
@@ -52,6 +62,27 @@ Columns = Sequence[pa.Array | Sequence]
 MemberReader = Callable[[zipfile.ZipFile], Iterable[Columns]]
 
 
+class DivisibleReader(ABC):
+    """A ``MemberReader`` whose parsing can be left to other tasks than the one that inflates."""
+
+    def __call__(self, archive: zipfile.ZipFile) -> Iterable[Columns]:
+        header, texts = self.cut(archive)
+        return map(partial(self.parse, header), texts)
+
+    def chunks(self, archive: zipfile.ZipFile) -> Iterable[Columns]:
+        """A ``MemberReader`` whose records are the unparsed chunks, with the ``CHUNK_COLUMNS``."""
+        header, texts = self.cut(archive)
+        return ([[header], [text]] for text in texts)
+
+    @abstractmethod
+    def cut(self, archive: zipfile.ZipFile) -> tuple[list[str], Iterator[str]]:
+        """The member's header, already checked, and its text in bounded chunks of whole records."""
+
+    @abstractmethod
+    def parse(self, header: list[str], text: str) -> Columns:
+        """The records of one chunk."""
+
+
 class Status(Enum):
     """What became of a landed file. Where several apply, the first one counts."""
 
@@ -75,11 +106,11 @@ class VerifyingArchive(zipfile.ZipFile):
     """An archive that reports damage as :class:`Unusable`, and inflates no member only to check it
     if a reader has already gone through it to the end."""
 
-    def __init__(self, content: bytes) -> None:
-        if not content:
+    def __init__(self, file: IO[bytes]) -> None:
+        if not size_of(file):
             raise Unusable(Status.EMPTY, "the file has no bytes")
         with _reporting_damage():
-            super().__init__(io.BytesIO(content))
+            super().__init__(file)
         self._verified: set[zipfile.ZipInfo] = set()
 
     def open(self, member: zipfile.ZipInfo, *options: object) -> io.BufferedReader:
@@ -121,18 +152,18 @@ def is_archive(source: str | None = None) -> Column:
 
 
 def expand_files(
-    files: DataFrame, rows_of: Callable[[str, bytes], Iterable[tuple]], columns: str
+    files: DataFrame, rows_of: Callable[[str, IO[bytes]], Iterable[tuple]], columns: str
 ) -> DataFrame:
-    """The rows that ``rows_of(file_path, content)`` yields per file, after their ``file_path``."""
+    """The rows that ``rows_of(file_path, file)`` yields per file, after their ``file_path``."""
     schema = StructType.fromDDL(f"file_path string, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((path, *row) for path, data in _contents(batches) for row in rows_of(path, data))
+        rows = ((path, *row) for path, file in opened_files(batches) for row in rows_of(path, file))
         for chunk in batched(rows, ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    return files.select("file_path", "content").mapInArrow(expand, schema)
+    return file_handles(files).mapInArrow(expand, schema)
 
 
 def scan_archives(files: DataFrame, readers: Mapping[str, MemberReader], columns: str) -> DataFrame:
@@ -145,46 +176,24 @@ def scan_archives(files: DataFrame, readers: Mapping[str, MemberReader], columns
     Members are verified as they are read. The result is stored, and the records of an archive that
     turned out to be damaged are withdrawn from it.
     """
-    outcome_columns = "part string, status string, detail string, record_no bigint"
-    schema = StructType.fromDDL(f"file_path string, {outcome_columns}, {columns}")
-    arrow_schema = to_arrow_schema(schema)
-
-    def batch_of(labels: Sequence[str | None], values: Columns, n_rows: int) -> pa.RecordBatch:
-        given = [*(pa.repeat(pa.scalar(label, pa.string()), n_rows) for label in labels), *values]
-        nulls = [pa.nulls(n_rows, kind) for kind in arrow_schema.types[len(given) :]]
-        return pa.record_batch(given + nulls, schema=arrow_schema)
-
-    def records(path: str, part: str, chunks: Iterable[Columns]) -> Iterator[pa.RecordBatch]:
-        first = 1
-        for values in filter(None, chunks):
-            n_rows = len(values[0])
-            numbers = np.arange(first, first + n_rows)
-            yield batch_of([path, part, Status.OK.value, None], [numbers, *values], n_rows)
-            first += n_rows
-
-    def pieces(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
-        problems = {}
-        try:
-            archive = VerifyingArchive(content)
-            for part, reader in readers.items():
-                try:
-                    yield from records(path, part, reader(archive))
-                except Unusable as problem:
-                    problems[part] = problem
-            archive.verify_rest()
-        except Unusable as damage:
-            problems = dict.fromkeys(readers, damage)
-        for part, problem in problems.items():
-            yield batch_of([path, part, problem.status.value, str(problem)], [], 1)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _merged(piece for file in _contents(batches) for piece in pieces(*file))
-
-    stored = materialize(_over_all_cores(files).mapInArrow(scan, schema))
-    is_record = F.col("status") == Status.OK.value
-    damaged = stored.filter(F.col("status") == Status.UNREADABLE.value).select("file_path")
-    sound = lookup_join(stored.filter(is_record), damaged, ["file_path"], "left_anti")
-    return sound.union(stored.filter(~is_record))
+    is_divisible = all(isinstance(reader, DivisibleReader) for reader in readers.values())
+    limit = MAX_MEMBER_BYTES.get(files.sparkSession) if is_divisible else math.inf
+    is_large, put_off = F.col("status") == LARGE, Observation()
+    first_pass = _read_archives(files, readers, columns, limit)
+    scan = materialize(first_pass.observe(put_off, F.count_if(is_large).alias("n_large")))
+    if not observed(put_off).get("n_large"):
+        return _without_damage(scan)
+
+    large_paths = scan.filter(is_large).select("file_path")
+    large = lookup_join(files, large_paths, ["file_path"], "left_semi")
+    cutters = {part: reader.chunks for part, reader in readers.items()}
+    cut = _read_archives(large, cutters, CHUNK_COLUMNS, math.inf)
+    chunks = _without_damage(materialize(cut, rows_per_group=CHUNKS_PER_ROW_GROUP))
+    return (
+        _without_damage(scan.filter(~is_large))
+        .unionByName(_parse_chunks(accepted_records(chunks), readers, columns))
+        .unionByName(rejected_parts(chunks), allowMissingColumns=True)
+    )
 
 
 def accepted_records(scan: DataFrame) -> DataFrame:
@@ -199,11 +208,11 @@ def rejected_parts(scan: DataFrame) -> DataFrame:
 
 
 def open_parts(
-    content: bytes, readers: Mapping[str, MemberReader]
+    file: IO[bytes], readers: Mapping[str, MemberReader]
 ) -> dict[str, Iterable[Columns] | Unusable]:
     """For each reader, its records, not yet read, or the reason why it has none."""
     try:
-        archive = open_intact(content)
+        archive = open_intact(file)
     except Unusable as problem:
         return dict.fromkeys(readers, problem)
     outcomes: dict[str, Iterable[Columns] | Unusable] = {}
@@ -215,17 +224,17 @@ def open_parts(
     return outcomes
 
 
-def open_intact(content: bytes) -> zipfile.ZipFile:
+def open_intact(file: IO[bytes]) -> zipfile.ZipFile:
     """Open an archive and verify all its checksums, for readers that look only at its beginning."""
-    archive = VerifyingArchive(content)
+    archive = VerifyingArchive(file)
     archive.verify_rest()
     return archive
 
 
-def directory_of(content: bytes) -> list[zipfile.ZipInfo]:
-    """An archive's entries, without inflating any; none if it has no readable directory."""
+def directory_of(file: IO[bytes]) -> list[zipfile.ZipInfo]:
+    """An archive's entries, read from its end alone; none if it has no readable directory."""
     try:
-        return zipfile.ZipFile(io.BytesIO(content)).infolist()
+        return zipfile.ZipFile(file).infolist()
     except ZIP_ERRORS:
         return []
 
@@ -248,29 +257,103 @@ def _reporting_damage() -> Iterator[None]:
         raise Unusable(Status.UNREADABLE, str(error)) from error
 
 
-def _over_all_cores(files: DataFrame) -> DataFrame:
-    """Deal out the archives if their scan, split by compressed bytes, leaves cores idle."""
-    contents = files.select("file_path", "content")
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if stored_bytes(files) >= cores * MIN_BYTES_PER_CORE:
-        return contents
-    return contents.repartition(cores, "file_path")
+def _read_archives(
+    files: DataFrame, readers: Mapping[str, MemberReader], columns: str, max_member_bytes: float
+) -> DataFrame:
+    """The rows of a scan before damage is taken into account, each archive read by one task."""
+    schema = StructType.fromDDL(f"{OUTCOME_COLUMNS}, {columns}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def pieces(path: str, file: IO[bytes]) -> Iterator[pa.RecordBatch]:
+        problems = {}
+        try:
+            archive = VerifyingArchive(file)
+            if any(member.file_size > max_member_bytes for member in archive.infolist()):
+                yield _batch_of(arrow_schema, [path, None, LARGE], [], 1)
+                return
+            for part, reader in readers.items():
+                try:
+                    yield from _numbered(arrow_schema, [path, part], reader(archive))
+                except Unusable as problem:
+                    problems[part] = problem
+            archive.verify_rest()
+        except Unusable as damage:
+            problems = dict.fromkeys(readers, damage)
+        for part, problem in problems.items():
+            yield _batch_of(arrow_schema, [path, part, problem.status.value, str(problem)], [], 1)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _merged(piece for file in opened_files(batches) for piece in pieces(*file))
+
+    return _over_all_cores(file_handles(files), "file_path").mapInArrow(read, schema)
+
+
+def _parse_chunks(
+    chunks: DataFrame, readers: Mapping[str, DivisibleReader], columns: str
+) -> DataFrame:
+    """Parse chunks in any task, and count each one's records on from the chunks before it."""
+    schema = StructType.fromDDL(f"chunk_no bigint, {OUTCOME_COLUMNS}, {columns}")
+    arrow_schema, key = to_arrow_schema(schema), ["chunk_no", "file_path", "part"]
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells in (cells for batch in batches for cells in zip(*batch.columns)):
+            chunk_no, path, part, header, text = (cell.as_py() for cell in cells)
+            records = readers[part].parse(header, text)
+            yield from _numbered(arrow_schema, [chunk_no, path, part], [records])
+
+    texts = chunks.withColumnRenamed("record_no", "chunk_no").select(*key, "header", "text")
+    parsed = materialize(_over_all_cores(texts, *key).mapInArrow(parse, schema))
+    so_far = Window.partitionBy("file_path", "part").orderBy("chunk_no")
+    n_before = (F.sum("count").over(so_far) - F.col("count")).alias("n_before")
+    placed = lookup_join(parsed, parsed.groupBy(*key).count().select(*key, n_before), key)
+    numbered = placed.withColumn("record_no", F.col("n_before") + F.col("record_no"))
+    return numbered.drop("chunk_no", "n_before")
+
+
+def _without_damage(scan: DataFrame) -> DataFrame:
+    is_record = F.col("status") == Status.OK.value
+    damaged = scan.filter(F.col("status") == Status.UNREADABLE.value).select("file_path")
+    sound = lookup_join(scan.filter(is_record), damaged, ["file_path"], "left_anti")
+    return sound.union(scan.filter(~is_record))
+
+
+def _over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out archives or chunks if their scan, split by compressed bytes, leaves cores idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if stored_bytes(rows) >= cores * MIN_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(cores, *keys)
+
+
+def _numbered(
+    schema: pa.Schema, labels: Sequence[object], chunks: Iterable[Columns]
+) -> Iterator[pa.RecordBatch]:
+    """Accepted records after the ``labels`` that come before their status, counted from 1."""
+    first = 1
+    for values in filter(None, chunks):
+        n_rows = len(values[0])
+        numbers = np.arange(first, first + n_rows)
+        yield _batch_of(schema, [*labels, Status.OK.value, None], [numbers, *values], n_rows)
+        first += n_rows
 
 
-def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    for batch in batches:
-        for path, content in zip(batch["file_path"], batch["content"]):
-            yield path.as_py(), content.as_py()
+def _batch_of(
+    schema: pa.Schema, labels: Sequence[object], values: Columns, n_rows: int
+) -> pa.RecordBatch:
+    constants = (pa.scalar(label, kind) for label, kind in zip(labels, schema.types))
+    given = [*(pa.repeat(constant, n_rows) for constant in constants), *values]
+    nulls = [pa.nulls(n_rows, kind) for kind in schema.types[len(given) :]]
+    return pa.record_batch(given + nulls, schema=schema)
 
 
 def _merged(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the pieces of small files, since every batch has a fixed cost on its way to the JVM."""
-    waiting, n_rows = [], 0
+    waiting, n_bytes = [], 0
     for piece in pieces:
         waiting.append(piece)
-        n_rows += len(piece)
-        if n_rows >= ROWS_PER_BATCH:
+        n_bytes += piece.get_total_buffer_size()
+        if n_bytes >= BYTES_PER_BATCH:
             yield pa.concat_batches(waiting)
-            waiting, n_rows = [], 0
+            waiting, n_bytes = [], 0
     if waiting:
         yield pa.concat_batches(waiting)

@@ -1,6 +1,5 @@
 """Tables that describe a landing folder, for finding out what arrived before loading it."""
 
-import io
 from collections.abc import Iterator
 from itertools import islice
 from typing import IO
@@ -18,15 +17,19 @@ from areascore.sources.archives import (
     open_intact,
     open_parts,
 )
+from areascore.sources.file_access import size_of
 from areascore.sources.shapefiles import read_layer
 from areascore.sources.zipped_csv import csv_records, decoded
 
 
 def archive_members(files: DataFrame) -> DataFrame:
-    """One row per entry of each ZIP; an archive without readable entries gets ``member_no`` 0."""
+    """One row per entry of each ZIP; an archive without readable entries gets ``member_no`` 0.
 
-    def rows_of(_path: str, content: bytes) -> Iterator[tuple]:
-        entries = directory_of(content)
+    Of a file in a landing folder, only the directory at its end is fetched.
+    """
+
+    def rows_of(_path: str, file: IO[bytes]) -> Iterator[tuple]:
+        entries = directory_of(file)
         if not entries:
             yield 0, None, None, 0
         for member_no, entry in enumerate(entries, 1):
@@ -46,12 +49,12 @@ def csv_headers(files: DataFrame, n_records: int) -> DataFrame:
         header = next(records, [])
         return len(header), header, list(islice(records, n_records))
 
-    def rows_of(path: str, content: bytes) -> Iterator[tuple]:
+    def rows_of(path: str, file: IO[bytes]) -> Iterator[tuple]:
         if path.endswith(".csv"):
-            yield 0, None, *beginning(io.BytesIO(content))
+            yield 0, None, *beginning(file)
             return
         try:
-            archive = open_intact(content)
+            archive = open_intact(file)
         except Unusable:
             return
         for member_no, member in enumerate(archive.infolist(), 1):
@@ -70,9 +73,9 @@ def shapefile_profiles(files: DataFrame) -> DataFrame:
     """Per usable boundary archive: its shapefile, attribute names, shape counts and extent."""
     attributes = landing.BOUNDARY_ATTRIBUTES
 
-    def rows_of(_path: str, content: bytes) -> Iterator[tuple]:
+    def rows_of(_path: str, file: IO[bytes]) -> Iterator[tuple]:
         try:
-            layer = read_layer(open_intact(content), attributes)
+            layer = read_layer(open_intact(file), attributes)
         except Unusable:
             return
         for record in layer.records:
@@ -97,13 +100,13 @@ def file_statuses(files: DataFrame) -> DataFrame:
         "sales": landing.sales_readers(),
     }
 
-    def rows_of(path: str, content: bytes) -> Iterator[tuple]:
+    def rows_of(path: str, file: IO[bytes]) -> Iterator[tuple]:
         source = path.partition("/")[0]
-        status = Status.IGNORED
+        status, size_bytes = Status.IGNORED, size_of(file)
         if source in readers_by_source and path.endswith(".zip"):
-            outcomes = open_parts(content, readers_by_source[source]).values()
+            outcomes = open_parts(file, readers_by_source[source]).values()
             problems = (outcome.status for outcome in outcomes if isinstance(outcome, Unusable))
             status = min(problems, key=list(Status).index, default=Status.OK)
-        yield source, len(content), status.value
+        yield source, size_bytes, status.value
 
     return expand_files(files, rows_of, "source string, size_bytes bigint, status string")

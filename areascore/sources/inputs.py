@@ -1,5 +1,6 @@
 """Reading the input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
+import re
 from collections.abc import Collection, Iterable
 
 from pyspark.errors import AnalysisException
@@ -18,6 +19,11 @@ def input_path(data_dir: str, table: Table) -> str:
     return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
 
 
+def literal_path(path: str) -> str:
+    """The path with those characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def read_input(
     spark: SparkSession, data_dir: str, table: Table, needs: Collection[str] = ()
 ) -> DataFrame:

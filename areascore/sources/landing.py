@@ -19,14 +19,37 @@ from areascore.functions.parsing import parse_number, parse_whole_number
 from areascore.functions.text import column_name, quote_name, strip_code_token
 from areascore.runtime.folders import Folder
 from areascore.sources.archives import Columns, MemberReader, is_archive, scan_archives
-from areascore.sources.inputs import InputError, read_input
+from areascore.sources.file_access import uri_for_tasks
+from areascore.sources.inputs import InputError, literal_path, read_input
 from areascore.sources.shapefiles import read_layer
 from areascore.sources.tables import CRIME_COUNTS, LANDED_FILES
-from areascore.sources.zipped_csv import named_columns, trailing_columns
+from areascore.sources.zipped_csv import NamedColumns, TrailingColumns
 
 SOURCES = ("boundaries", "census", "crime", "sales")
 
 # Member names, headers and attributes as their publishers write them.
+ALL_SALE_HEADERS = (
+    "Property ID",
+    "Sale counter",
+    "Download date / time",
+    "Property name",
+    "Property unit number",
+    "Property house number",
+    "Property street name",
+    "Property locality",
+    "Property post code",
+    "Area",
+    "Area type",
+    "Contract date",
+    "Settlement date",
+    "Purchase price",
+    "Zoning",
+    "Nature of property",
+    "Primary purpose",
+    "Strata lot number",
+    "Dealing number",
+    "Property legal description",
+)
 SALE_HEADERS = (
     "Property locality",
     "Property post code",
@@ -107,30 +130,48 @@ def holds_landed_table(folder: Folder) -> bool:
 def files_under(
     folder: Folder, reader: DataFrameReader | DataStreamReader, source: str = ""
 ) -> DataFrame:
-    """The non-empty files of a landing folder, with paths relative to it."""
+    """The non-empty files of a landing folder, or of its ``source``, with paths relative to it.
+
+    This is only a listing, and tasks open the files themselves. On a file system that they cannot
+    reach, Spark reads each file whole instead, which it does up to 2 GiB.
+    """
     reader = reader.format("binaryFile").schema(BINARY_FILE_COLUMNS)
     path = f"{folder.path}/{source}" if source and folder.contains(source) else folder.path
-    return reader.load(path, recursiveFileLookup=True).select(
+    uri = uri_for_tasks(folder)
+    return reader.load(literal_path(path), recursiveFileLookup=True).select(
         _relative(F.col("path"), folder),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
+        F.lit(uri).alias("folder_uri") if uri else "content",
     )
 
 
+def scan_bulk_sales(spark: SparkSession, archive: str) -> DataFrame:
+    """The raw text of all sale columns in the first CSV member of the archive at that path."""
+    file = Folder(spark, archive)
+    if not (file.is_file() and file.total_bytes()):
+        raise InputError(f"cannot load {archive}: it is missing or empty")
+    parent, _, name = file.qualified_path.rpartition("/")
+    listing = files_under(Folder(spark, parent), spark.read, name)
+    if not listing.inputFiles():
+        raise InputError(f"cannot load {archive}: Spark skips names that start with '_' or '.'")
+    columns = _text_columns(map(column_name, ALL_SALE_HEADERS))
+    return scan_archives(listing, sales_readers(ALL_SALE_HEADERS), columns)
+
+
 def sales_readers(headers: Sequence[str] = SALE_HEADERS) -> dict[str, MemberReader]:
-    return {"sales": named_columns("*.csv", headers)}
+    return {"sales": NamedColumns("*.csv", headers)}
 
 
 def census_readers(tables: Mapping[str, Sequence[str]] = CENSUS_HEADERS) -> dict[str, MemberReader]:
     return {
-        table_id: named_columns(f"*_{table_id}{CENSUS_MEMBER_MARK}*", [CENSUS_CODE_HEADER, *names])
+        table_id: NamedColumns(f"*_{table_id}{CENSUS_MEMBER_MARK}*", [CENSUS_CODE_HEADER, *names])
         for table_id, names in tables.items()
     }
 
 
 def crime_readers(months: int = DEFAULT_SETTINGS.crime_months) -> dict[str, MemberReader]:
     n_labels = len(CRIME_COUNTS.columns)
-    return {"crime": trailing_columns("*.csv", CRIME_NAME_HEADER, n_labels, months)}
+    return {"crime": TrailingColumns("*.csv", [CRIME_NAME_HEADER], n_labels, months)}
 
 
 def boundary_readers() -> dict[str, MemberReader]:

@@ -10,6 +10,7 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from typing import IO
 
@@ -17,11 +18,13 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
 
-from areascore.sources.archives import Columns, MemberReader, Status, Unusable, first_member
+from areascore.sources.archives import Columns, DivisibleReader, Status, Unusable, first_member
 
 CHUNK_CHARACTERS = 4 * 2**20
+# A longer record is taken for damage, which would otherwise pull a whole member into memory.
+MAX_RECORD_CHARACTERS = 2**27
 MAX_FIELD_LENGTH = 2**31 - 1
-# Matches up to a quoted field that is never closed. A quote opens one only at a field's start.
+# Text in which every quoted field is closed. A quote opens one only at a field's start.
 CLOSED_TEXT = re.compile(r'(?:[^"]++|(?<=[^,\r\n])"|"(?:[^"]++|"")*+")*+')
 
 
@@ -36,60 +39,69 @@ def csv_records(text: IO[str]) -> Iterator[list[str]]:
     return filter(None, csv.reader(text))
 
 
-def csv_columns(text: IO[str], width: int, places: Sequence[int]) -> Iterator[list[pa.Array]]:
-    """The fields at ``places`` under a header ``width`` wide; null where empty or absent."""
-    while chunk := text.read(CHUNK_CHARACTERS) + text.readline():
-        closed = CLOSED_TEXT.match(chunk).end()
-        while closed < len(chunk) and (more := text.read(len(chunk) - closed) + text.readline()):
-            chunk += more
-            closed = CLOSED_TEXT.match(chunk, closed).end()
+def record_chunks(text: IO[str]) -> Iterator[str]:
+    """The text in chunks that each end with a record."""
+    while chunk := text.read(CHUNK_CHARACTERS) + text.readline(MAX_RECORD_CHARACTERS):
+        lines, size, is_open = [chunk], len(chunk), not CLOSED_TEXT.fullmatch(chunk)
+        while is_open and (line := text.readline(max(MAX_RECORD_CHARACTERS - size, 0))):
+            lines.append(line)
+            size, is_open = size + len(line), not CLOSED_TEXT.fullmatch(f'"{line}')
+        if size >= MAX_RECORD_CHARACTERS:
+            raise Unusable(Status.UNREADABLE, "a record has no end; a quote may be missing")
         # A quote that is still open at the end of the member takes in all the rest.
-        yield _split(chunk + ('"\n' if closed < len(chunk) else "\n"), width, places)
+        yield "".join([*lines, '"\n' if is_open else "\n"])
 
 
-def named_columns(member_pattern: str, headers: Sequence[str]) -> MemberReader:
-    """Read the given columns, wherever they stand, from the first member that fits the pattern."""
+@dataclass(frozen=True)
+class NamedColumns(DivisibleReader):
+    """Reads some columns, wherever they stand, from the first member that fits the pattern."""
 
-    def read(archive: zipfile.ZipFile) -> Iterator[Columns]:
-        header, text = _open_table(archive, member_pattern)
-        return csv_columns(text, len(header), _places(header, headers))
+    member_pattern: str
+    headers: Sequence[str]
 
-    return read
+    def cut(self, archive: zipfile.ZipFile) -> tuple[list[str], Iterator[str]]:
+        pattern = self.member_pattern
+        member = first_member(archive, lambda name: fnmatchcase(name, pattern), pattern)
+        text = decoded(archive.open(member))
+        header = next(csv_records(text), [])
+        self._places(header)
+        return header, record_chunks(text)
 
+    def parse(self, header: list[str], text: str) -> Columns:
+        return split_records(text, len(header), self._places(header))
 
-def trailing_columns(member_pattern: str, key: str, n_labels: int, n_periods: int) -> MemberReader:
-    """Read a wide time series: its ``key`` column and its last periods, found by position.
+    def _places(self, header: list[str]) -> list[int]:
+        if missing := [name for name in self.headers if name not in header]:
+            raise Unusable(Status.MISSING_COLUMN, f"no column {', '.join(missing)}")
+        return [header.index(name) for name in self.headers]
 
-    The columns are the first and the last period's header, the key, and up to ``n_periods`` cells.
-    """
 
-    def read(archive: zipfile.ZipFile) -> Iterator[Columns]:
-        header, text = _open_table(archive, member_pattern)
-        window = range(n_labels, len(header))[-n_periods:]
-        if not window:
-            raise Unusable(Status.MISSING_COLUMN, "no period columns")
-        chunks = csv_columns(text, len(header), [*_places(header, [key]), *window])
-        ends = header[window[0]], header[window[-1]]
-        return ([*([end] * len(chunk[0]) for end in ends), *chunk] for chunk in chunks)
+@dataclass(frozen=True)
+class TrailingColumns(NamedColumns):
+    """Reads a wide time series: some named columns and its last periods, found by position.
 
-    return read
+    The columns are the first and the last period's header, those named, and the periods' cells.
+    """
 
+    n_labels: int
+    n_periods: int
 
-def _open_table(archive: zipfile.ZipFile, pattern: str) -> tuple[list[str], IO[str]]:
-    """A member's header, and its text from the first data record on."""
-    member = first_member(archive, lambda name: fnmatchcase(name, pattern), pattern)
-    text = decoded(archive.open(member))
-    return next(csv_records(text), []), text
+    def parse(self, header: list[str], text: str) -> Columns:
+        cells, periods = super().parse(header, text), self._periods(header)
+        ends = header[periods[0]], header[periods[-1]]
+        return [*([end] * len(cells[0]) for end in ends), *cells]
 
+    def _places(self, header: list[str]) -> list[int]:
+        if not (periods := self._periods(header)):
+            raise Unusable(Status.MISSING_COLUMN, "no period columns")
+        return [*super()._places(header), *periods]
 
-def _places(header: list[str], wanted: Sequence[str]) -> list[int]:
-    if missing := [name for name in wanted if name not in header]:
-        raise Unusable(Status.MISSING_COLUMN, f"no column {', '.join(missing)}")
-    return [header.index(name) for name in wanted]
+    def _periods(self, header: list[str]) -> range:
+        return range(self.n_labels, len(header))[-self.n_periods :]
 
 
-def _split(chunk: str, width: int, places: Sequence[int]) -> list[pa.Array]:
-    """The wanted columns of a chunk of whole records."""
+def split_records(chunk: str, width: int, places: Sequence[int]) -> list[pa.Array]:
+    """The fields at ``places`` under a header ``width`` wide; null where empty or absent."""
     if "\0" in chunk:
         # Arrow's vectorised search for delimiters can overlook those that follow a NUL.
         return _split_one_by_one(chunk, places)

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from areascore.runtime.session import get_session, session_settings
 from tests.datasets import write_awkward_tables
-from tests.support import LARGE_DATA_PLANS
+from tests.support import LARGE_DATA_PLANS, WITHOUT_LINKS
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +14,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.hadoop.fs.viewfs.mounttable.store.link./local": "file:///",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the time zone, so the tests run in an unusual one.
@@ -37,6 +38,12 @@ def either_plan(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("large_data_plans")
 
 
+@pytest.fixture(params=["", WITHOUT_LINKS], ids=["mounted", "remote"])
+def storage(request: pytest.FixtureRequest) -> str:
+    """A prefix for local paths, to run a test on both kinds of file system."""
+    return request.param
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

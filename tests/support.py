@@ -14,16 +14,22 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from areascore import plain_sql
-from areascore.runtime.limits import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, SMALL_INPUT_BYTES
+from areascore.runtime import limits
 
 # Under these limits, even a few rows take the plans that are meant for very large tables.
 LARGE_DATA_PLANS = {
-    SMALL_INPUT_BYTES.setting: "0",
-    MAX_BROADCAST_BYTES.setting: "0",
-    MAX_GROUP_ROWS.setting: "12",
+    limits.SMALL_INPUT_BYTES.setting: "0",
+    limits.MAX_BROADCAST_BYTES.setting: "0",
+    limits.MAX_GROUP_ROWS.setting: "12",
+    limits.MAX_FILE_ROWS.setting: "150",
+    limits.BUCKET_ROWS.setting: "15",
+    limits.MAX_MEMBER_BYTES.setting: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+# Under this prefix, Spark reaches local paths as a file system without links that only it can read.
+WITHOUT_LINKS = "viewfs://store/local"
+
 
 def sample_dir(name: str) -> str:
     """One of the folders of sample tables."""

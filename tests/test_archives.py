@@ -96,7 +96,7 @@ def data_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("landed"), landed_files=landed(CONTENTS))
 
 
-def test_sales_records_and_their_errors(spark, data_dir, tmp_path, reported):
+def test_sales_records_and_their_errors(spark, either_plan, data_dir, tmp_path, reported):
     assert_rows(ingest.zip_csv_scan(spark, data_dir, output_dir=tmp_path), ALL_SALES)
     errors = Warehouse(spark, tmp_path).read(ingest.SCAN_ERRORS).select("file_path", "status")
     assert_rows(errors, [(path, FILES[path][1]) for path in list(FILES)[3:8]])
@@ -113,7 +113,8 @@ def test_chunked_parsing_agrees_with_reading_record_by_record(text, width, chunk
     records = filter(None, csv.reader(io.StringIO(text, newline="")))
     expected = [[field or None for field in (record + [""] * width)[:width]] for record in records]
     with patch.object(zipped_csv, "CHUNK_CHARACTERS", chunk):
-        chunks = list(zipped_csv.csv_columns(io.StringIO(text, newline=""), width, range(width)))
+        texts = list(zipped_csv.record_chunks(io.StringIO(text, newline="")))
+    chunks = (zipped_csv.split_records(text, width, range(width)) for text in texts)
     rows = [[field.as_py() for field in row] for columns in chunks for row in zip(*columns)]
     assert rows == expected
 
@@ -121,7 +122,7 @@ def test_chunked_parsing_agrees_with_reading_record_by_record(text, width, chunk
 def test_nul_characters_in_a_long_member_hide_no_delimiter():
     fields = [f"{'x' * (20 + number % 17)}\0" for number in range(60_000)]
     text = io.StringIO("".join(f"{field},{field}\n" for field in fields), newline="")
-    chunks = zipped_csv.csv_columns(text, 2, [1])
+    chunks = (zipped_csv.split_records(chunk, 2, [1]) for chunk in zipped_csv.record_chunks(text))
     assert [field for (column,) in chunks for field in column.to_pylist()] == fields
 
 
@@ -130,13 +131,13 @@ def test_fewer_wanted_columns_let_more_files_in(spark, data_dir):
     assert ("sales/a/narrow.zip", 1, "1") in areas.collect()
 
 
-def test_a_census_table_counts_without_the_other(spark, data_dir):
+def test_a_census_table_counts_without_the_other(spark, either_plan, data_dir):
     first, second = (1, "SAL10", "10", 12, None, None, None), (2, *[None] * 6)
     expected = [("census/a/half.zip", "G01", *row) for row in (first, second)]
     assert_rows(ingest.zip_table_scan(spark, data_dir), expected)
 
 
-def test_each_crime_file_has_its_own_months(spark, data_dir):
+def test_each_crime_file_has_its_own_months(spark, either_plan, data_dir):
     expected = [
         ("crime/a/long.zip", "Elm", "M2", "M13", 2, 19),
         ("crime/a/long.zip", "ELM", "M2", "M13", 1, 0),
@@ -208,7 +209,8 @@ def test_damage_that_shows_only_at_the_end_withdraws_all_records(spark, tmp_path
 
 
 def test_a_member_that_was_read_is_not_inflated_again():
-    archive = VerifyingArchive(zipped({"wanted.csv": "a,b\n" * 50_000, "other.txt": "x"}))
+    content = zipped({"wanted.csv": "a,b\n" * 50_000, "other.txt": "x"})
+    archive = VerifyingArchive(io.BytesIO(content))
     archive.read(archive.getinfo("wanted.csv"))
     with patch.object(archive, "open", wraps=archive.open) as opened:
         archive.verify_rest()
