@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from areascore.runtime.folders import Folder
+from areascore.runtime.limits import is_small
 from areascore.sources.inputs import InputError
+from areascore.sources.split_csv import read_split_csv
 from areascore.sources.tables import SCORES_CSV, Table
 from areascore.sources.warehouse import Warehouse
 
 # Standard CSV doubles a quote inside a field, where Spark would put a backslash before it.
 DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
+# Any other null marker than '' keeps a quoted empty text apart from an empty field.
+PARSING = {"escape": '"', "mode": "FAILFAST", "nullValue": "\0"}
 SINGLE_FILE_NAME = "scores.csv"
 
 
@@ -28,21 +32,20 @@ def write_scores(
         folder.move(written, SINGLE_FILE_NAME)
 
 
-def read_scores(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export, a file or a folder, with the fact schema. A wrong header or value fails."""
+def read_scores(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read an export, a file or a folder, with the fact schema. A wrong header or value fails.
+
+    Unless the export is small, each file is divided among tasks.
+    """
     # Other tools write a count as 1234.0, which Spark reads as a decimal but not as a bigint.
     columns = SCORES_CSV.columns.items()
-    as_written = {name: "decimal(19,0)" if kind == "bigint" else kind for name, kind in columns}
+    kinds = {name: "decimal(19,0)" if kind == "bigint" else kind for name, kind in columns}
+    as_written = Table(SCORES_CSV.name, kinds)
     rows = spark.read.csv(
-        path,
-        Table(SCORES_CSV.name, as_written).ddl,
-        multiLine=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        # Any other marker than '' keeps a quoted empty text apart from an empty field.
-        nullValue="\0",
-        **DIALECT,
+        path, as_written.ddl, multiLine=True, enforceSchema=False, **(DIALECT | PARSING)
     )
+    if not is_small(rows):
+        rows = read_split_csv(spark, path, as_written, PARSING)
     return SCORES_CSV.conform(rows)
 
 
@@ -57,7 +60,6 @@ def export_scores(
 
 def exported_scores(warehouse: Warehouse) -> DataFrame:
     """The rows of the warehouse's latest complete export."""
-    locations = warehouse.locations(SCORES_CSV)
-    if not locations:
+    if not warehouse.exists(SCORES_CSV):
         raise InputError(f"no scores have been exported to {warehouse.root}")
-    return read_scores(warehouse.spark, locations[-1])
+    return read_scores(warehouse.spark, warehouse.locations(SCORES_CSV))
