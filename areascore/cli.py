@@ -10,21 +10,27 @@ from dataclasses import fields, is_dataclass, replace
 from datetime import date
 
 from areascore.jobs import Job, all_jobs
+from areascore.plans.ingest import load_sales_archive
+from areascore.plans.retention import list_builds, prune_builds, roll_back_build
 from areascore.runtime.reporting import LOGGER
 from areascore.runtime.session import get_session
 from areascore.sources.inputs import InputError
 
+# These start from an archive or from stored tables, and not from a folder of inputs.
+OTHER_COMMANDS = (load_sales_archive, list_builds, prune_builds, roll_back_build)
 USAGE_EXAMPLES = """examples:
   areascore full_rebuild inputs --output tables --set settings.as_of=2026-05-17
   areascore ranked_shortlist inputs --output tables --set buyer.weights.lifestyle=0.5 --set k=5
   areascore commute_lookup inputs --set 'names=["Vexholm", "Tindrawell"]'
+  areascore roll_back_build tables
 """
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
     about = {"description": "Score and rank suburbs with Spark.", "epilog": USAGE_EXAMPLES}
-    return run_command(all_jobs(), argv, prog="areascore", **about)
+    commands = all_jobs() | {command.__name__: command for command in OTHER_COMMANDS}
+    return run_command(commands, argv, prog="areascore", **about)
 
 
 def run_command(jobs: dict[str, Job], argv: Sequence[str] | None, **about: str) -> int:
@@ -41,7 +47,7 @@ def run_command(jobs: dict[str, Job], argv: Sequence[str] | None, **about: str)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     LOGGER.setLevel(logging.INFO)
     try:
-        result = job(get_session(args.master), args.data_dir, **options)
+        result = job(get_session(args.master), args.source, **options)
     except InputError as error:
         print(f"areascore: {error}", file=sys.stderr)
         return 1
@@ -82,6 +88,8 @@ def _assigned(current: object, path: Sequence[str], text: str) -> object:
 def _shaped_like(example: object, value: object) -> object:
     if is_dataclass(example):
         return type(example)(*value)
+    if isinstance(example, date):
+        return date.fromisoformat(value)
     if isinstance(example, tuple):
         return tuple(_shaped_like(example[0], item) for item in value)
     return value
@@ -100,7 +108,8 @@ def _parser(jobs: dict[str, Job], texts: dict[str, str]) -> argparse.ArgumentPar
             epilog="parameters:\n" + "\n".join(f"  {key}={defaults[key]!r}" for key in defaults),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        command.add_argument("data_dir", help="folder of input tables")
+        _, source, *_ = inspect.signature(job).parameters
+        command.add_argument("source", metavar=source, help="the path that the job starts from")
         command.add_argument(
             "--set", action="append", default=[], metavar="NAME=VALUE", help="change a parameter"
         )

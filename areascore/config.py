@@ -1,7 +1,9 @@
 """Everything a user can tune: the study area, the build rules and a buyer's preferences."""
 
+from collections.abc import Mapping
 from dataclasses import astuple, dataclass
 from datetime import date
+from typing import Any
 
 from areascore.functions.dates import Period, years_before
 
@@ -83,6 +85,17 @@ class Settings:
         if not 0 <= self.clip[0] <= self.clip[1] <= 1:
             raise ValueError(f"clip must be two ascending fractions, not {self.clip}")
 
+    @classmethod
+    def from_record(cls, record: Mapping[str, Any]) -> "Settings":
+        """The settings that a build stored as JSON."""
+        typed = {
+            "as_of": date.fromisoformat(record["as_of"]),
+            "box": Box(**record["box"]),
+            "anchor": Anchor(**record["anchor"]),
+            "clip": tuple(record["clip"]),
+        }
+        return cls(**{**record, **typed})
+
     @property
     def history(self) -> Period:
         """The sales that are kept. Like the current window, it takes in future dates."""

@@ -1,7 +1,8 @@
 """Jobs that build the star schema: one table at a time, or all of it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from areascore.config import DEFAULT_SETTINGS, Settings
 from areascore.operators.scaling import with_scores
 from areascore.plans.builder import STAGE_INPUTS, STAGES, Builder, in_running_order
+from areascore.plans.stored import StoredBuild, read_output
 from areascore.plans.study import Study
 from areascore.sources import tables
 from areascore.sources.inputs import check_inputs
@@ -116,6 +118,20 @@ def star_join(
     return Study(spark, data_dir, settings).star
 
 
+def stored_star_join(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The star join of the build in ``output_dir``, read bucket by bucket without a shuffle.
+
+    Without that folder, a temporary build of the inputs is used.
+    """
+    return open_or_build(Study(spark, data_dir, settings), output_dir).star
+
+
 def lifestyle_index(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -174,40 +190,29 @@ def full_rebuild(
 ) -> DataFrame:
     """Build all eight tables and the export, and return control totals of what is now stored.
 
-    The inputs are checked before anything is written. After a stop, run it again, in full or for
-    the remaining ``stages``.
+    The inputs are checked before anything is written. Each stage is published when it is done, so
+    after a stop the job can be run again in full or for the remaining ``stages``.
     """
     stages = in_running_order(stages)
     needed = [table for stage in stages for table in STAGE_INPUTS[stage]]
     inputs = check_inputs(spark, data_dir, needed, STAGING_COLUMNS)
     warehouse = Warehouse(spark, output_dir, settings)
     Builder(inputs.__getitem__, warehouse, settings, single_file).run(stages)
-    return _control_totals(warehouse)
-
-
-def _builder(study: Study, output_dir: str | None, single_file: bool = False) -> Builder:
-    warehouse = Warehouse(study.spark, output_dir, study.settings)
-    return Builder(study.read, warehouse, study.settings, single_file)
+    stored = filter(warehouse.exists, tables.OUTPUTS)
+    return control_totals(spark, {table: read_output(warehouse, table) for table in stored})
 
 
-def _lifestyle_inputs(study: Study) -> DataFrame:
-    return study.places.select("suburb_id", "crime_per_1000", "median_hhd_inc_weekly")
-
-
-def _control_totals(warehouse: Warehouse) -> DataFrame:
-    """One row per stored output, also for one that is empty."""
+def control_totals(spark: SparkSession, outputs: Mapping[tables.Table, DataFrame]) -> DataFrame:
+    """Rows, suburbs and the sum of the control column of each output, also of an empty one."""
 
-    def contents(table: tables.Table) -> DataFrame:
-        rows = exported_scores(warehouse) if table is tables.SCORES_CSV else warehouse.read(table)
+    def contents(table: tables.Table, rows: DataFrame) -> DataFrame:
         control = F.col(CONTROL_COLUMNS[table]).cast("double").alias("control")
         return rows.select(F.lit(table.name).alias("output_name"), "suburb_id", control)
 
-    outputs = [table for table in CONTROL_COLUMNS if warehouse.exists(table)]
     names = F.explode(F.lit([table.name for table in outputs])).alias("output_name")
-    placeholders = warehouse.spark.range(1).select(names)
-    rows = reduce(DataFrame.union, map(contents, outputs))
+    rows = reduce(DataFrame.union, starmap(contents, outputs.items()))
     return (
-        rows.unionByName(placeholders, allowMissingColumns=True)
+        rows.unionByName(spark.range(1).select(names), allowMissingColumns=True)
         .groupBy("output_name")
         .agg(
             F.count("suburb_id").alias("n_rows"),
@@ -215,3 +220,20 @@ def _control_totals(warehouse: Warehouse) -> DataFrame:
             F.coalesce(F.sum("control"), F.lit(0.0)).alias("control_total"),
         )
     )
+
+
+def open_or_build(study: Study, output_dir: str | None) -> StoredBuild:
+    """The build in ``output_dir``. Without that folder, a temporary one is made for the study."""
+    root = Warehouse(study.spark, output_dir).root
+    if not output_dir:
+        full_rebuild(study.spark, study.data_dir, settings=study.settings, output_dir=root)
+    return StoredBuild(study.spark, root, study.settings)
+
+
+def _builder(study: Study, output_dir: str | None, single_file: bool = False) -> Builder:
+    warehouse = Warehouse(study.spark, output_dir, study.settings)
+    return Builder(study.read, warehouse, study.settings, single_file)
+
+
+def _lifestyle_inputs(study: Study) -> DataFrame:
+    return study.places.select("suburb_id", "crime_per_1000", "median_hhd_inc_weekly")

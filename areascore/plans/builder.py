@@ -1,15 +1,21 @@
-"""The stored build: seven stages, each of which reads stored tables and replaces its own."""
+"""The stored build: seven stages, each of which reads stored tables and replaces its own.
+
+Every stage keeps the row counts that it sees with its table. The last one gathers them in
+``build_steps``, and enters the finished build in the folder's history.
+"""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from areascore.config import Settings
 from areascore.functions.dates import within
-from areascore.plans.stored import stored_sales
-from areascore.runtime.reporting import report
+from areascore.plans.stored import stored_sales, stored_star
+from areascore.runtime.limits import stored_bytes
+from areascore.runtime.reporting import observed, report
 from areascore.sources import tables
+from areascore.sources.layout import bucket_count
 from areascore.sources.score_csv import export_scores
 from areascore.sources.tables import Table
 from areascore.sources.warehouse import Warehouse
@@ -27,13 +33,37 @@ STAGE_INPUTS = {
     "fact": (),
 }
 STAGES = tuple(STAGE_INPUTS)
+BUILD_INPUTS = tuple(table for needed in STAGE_INPUTS.values() for table in needed)
+# The steps inside the stages, each with the table that keeps its counts of rows in and out.
+STEPS = {
+    "boundaries_with_shape": (tables.DIM_SUBURB, "n_records", "n_with_shape"),
+    "boundaries_in_state": (tables.DIM_SUBURB, "n_with_shape", "n_in_state"),
+    "boundaries_in_box": (tables.DIM_SUBURB, "n_in_state", "n_in_scope"),
+    "sales_valid": (tables.STAGED_SALES, "n_raw", "n_valid"),
+    "sales_staged": (tables.STAGED_SALES, "n_valid", "n_stored"),
+    "population_in_scope": (tables.STAGED_POPULATION, "n_read", "n_stored"),
+    "medians_in_scope": (tables.STAGED_MEDIANS, "n_read", "n_stored"),
+    "crime_named": (tables.STAGED_CRIME, "n_read", "n_named"),
+    "crime_summed": (tables.STAGED_CRIME, "n_named", "n_spellings"),
+    "crime_joined": (tables.STAGED_CRIME, "n_suburbs", "n_stored"),
+    "crime_matched": (tables.STAGED_CRIME, "n_stored", "n_matched"),
+    "crime_rated": (tables.STAGED_CRIME, "n_matched", "n_rated"),
+    "commutes": (tables.STAGED_COMMUTE, "n_stored", "n_measured"),
+    "sales_in_windows": (tables.STAGED_PRICES, "n_staged", "n_in_windows"),
+    "prices_per_suburb": (tables.STAGED_PRICES, "n_in_windows", "n_stored"),
+    "star_joined": (tables.FACT, "n_suburbs", "n_joined"),
+    "facts_priced": (tables.FACT, "n_joined", "n_stored"),
+}
+# Staging keeps about a tenth of a raw record's bytes, and divides them among several years.
+RAW_BYTES_PER_WRITER = 2 * 2**30
 PREVIEW_ROWS = 5
 
 
 class Builder:
     """Stores the tables of a build from the inputs that ``read`` supplies.
 
-    Each ``store_*`` method takes the earlier results that it needs and returns what it stored.
+    Each ``store_*`` method takes the earlier results that it needs, publishes all its outputs
+    together and returns what it stored.
     """
 
     def __init__(
@@ -56,87 +86,141 @@ class Builder:
             return stored(tables.DIM_SUBURB)
 
         steps = {
-            "suburbs": self.store_suburbs,
+            "suburbs": self._store_dimensions,
             "sales": lambda: self.store_sales(suburbs()),
             "census": lambda: self.store_census(suburbs()),
             "crime": lambda: self.store_crime(suburbs(), stored(tables.STAGED_POPULATION)),
             "commute": lambda: self.store_commute(suburbs()),
             "prices": lambda: self.store_prices(stored_sales(self.warehouse, *windows)),
-            "fact": lambda: self.store_fact(self._stored_star()),
+            "fact": self._finish,
         }
         for stage in in_running_order(stages):
-            steps[stage]()
+            with self.warehouse.publication():
+                steps[stage]()
             report("stage_done", stage=stage, output=self.warehouse.root)
 
     def store_suburbs(self) -> DataFrame:
-        boundaries = self.read(tables.SUBURB_BOUNDARIES)
+        boundaries, table = self.read(tables.SUBURB_BOUNDARIES), tables.DIM_SUBURB
         by_name = "suburb_name", "suburb_id"
         suburbs = suburbs_in_scope(boundaries, self.settings).orderBy(*by_name)
-        stored = self.warehouse.replace(tables.DIM_SUBURB, suburbs)
         counts = scope_counts(boundaries, self.settings).first().asDict()
+        with self.warehouse.publication():
+            self.warehouse.replace(table, suburbs)
+            self.warehouse.annotate(table, **counts)
+        stored = self.warehouse.read(table)
         preview = [row.asDict() for row in stored.orderBy(*by_name).take(PREVIEW_ROWS)]
-        report(tables.DIM_SUBURB.name, **counts, n_stored=counts["n_in_scope"], preview=preview)
+        report(table.name, **counts, n_stored=counts["n_in_scope"], preview=preview)
         return stored
 
     def store_sales(self, suburbs: DataFrame) -> DataFrame:
-        raw = self.read(tables.PROPERTY_SALES)
-        valid = sales.valid_sales(raw, self.settings)
+        raw, table = self.read(tables.PROPERTY_SALES), tables.STAGED_SALES
+        valid, passing = sales.valid_sales(raw, self.settings), Observation()
         # Counting valid rows as they pass saves parsing the largest input twice.
-        counted, passing = _counted(valid)
+        counted = valid.observe(passing, F.count("*").alias("n_valid"))
         recent = counted.filter(within(F.col("contract_date"), self.settings.history))
-        stored = self.warehouse.replace(tables.STAGED_SALES, sales.stage_sales(recent, suburbs))
-        n_stored = stored.count()
-        # When a join turns out empty, Spark may drop the observed scan from the plan.
-        n_valid = passing.get["rows"] if n_stored else valid.count()
-        report(tables.STAGED_SALES.name, n_raw=raw.count(), n_valid=n_valid, n_stored=n_stored)
-        return stored
-
-    def store_census(self, suburbs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        def store(table: Table, figures: DataFrame) -> DataFrame:
-            staged, written = _counted(census.stage_census(figures, suburbs))
-            stored = self.warehouse.replace(table, staged)
-            report(table.name, n_read=figures.count(), n_stored=written.get["rows"])
-            return stored
-
-        population = census.population(self.read(tables.CENSUS_PERSONS))
-        medians = census.household_medians(self.read(tables.CENSUS_MEDIANS))
-        return store(tables.STAGED_POPULATION, population), store(tables.STAGED_MEDIANS, medians)
+        cores = raw.sparkSession.sparkContext.defaultParallelism
+        writers = max(cores, min(stored_bytes(raw) // RAW_BYTES_PER_WRITER, 2**30))
+        staged = sales.stage_sales(recent, suburbs).coalesce(writers)
+        with self.warehouse.publication():
+            n_stored = self._store(table, staged, bucketed=False)["n_stored"]
+            # When a join turns out empty, Spark may drop the observed scan from the plan.
+            n_valid = passing.get["n_valid"] if n_stored else valid.count()
+            self.warehouse.annotate(table, n_raw=raw.count(), n_valid=n_valid)
+        report(table.name, **self.warehouse.figures(table))
+        return self.warehouse.read(table)
+
+    def store_census(self, suburbs: DataFrame) -> list[DataFrame]:
+        outputs = {
+            tables.STAGED_POPULATION: census.population(self.read(tables.CENSUS_PERSONS)),
+            tables.STAGED_MEDIANS: census.household_medians(self.read(tables.CENSUS_MEDIANS)),
+        }
+        with self.warehouse.publication():
+            for table, figures in outputs.items():
+                stored = self._store(table, census.stage_census(figures, suburbs))
+                self.warehouse.annotate(table, n_read=(n_read := figures.count()))
+                report(table.name, n_read=n_read, **stored)
+        return [self.warehouse.read(table) for table in outputs]
 
     def store_crime(self, suburbs: DataFrame, population: DataFrame) -> DataFrame:
-        counts = self.read(tables.CRIME_COUNTS)
+        counts, table = self.read(tables.CRIME_COUNTS), tables.STAGED_CRIME
         months = crime.recent_months(counts, self.settings)
         spellings = crime.offences_per_spelling(crime.recent_offences(counts, self.settings))
         rates = crime.with_crime_rates(suburbs, spellings, population, self.settings)
-        report(tables.STAGED_CRIME.name, first_month=months[0], last_month=months[-1])
-        return self.warehouse.replace(tables.STAGED_CRIME, rates)
+        names = counts.agg(F.count("*"), F.count("suburb"), F.count_distinct("suburb"))
+        read = names.toDF("n_read", "n_named", "n_spellings").first().asDict()
+        matched, rated = F.count("offences_12mo"), F.count("crime_per_1000")
+        with self.warehouse.publication():
+            self._store(table, rates, n_matched=matched, n_rated=rated)
+            self.warehouse.annotate(table, **read)
+        report(table.name, first_month=months[0], last_month=months[-1])
+        return self.warehouse.read(table)
 
     def store_commute(self, suburbs: DataFrame) -> DataFrame:
         commutes = commute.with_commute(suburbs, self.settings)
-        return self.warehouse.replace(tables.STAGED_COMMUTE, commutes)
+        self._store(tables.STAGED_COMMUTE, commutes, n_measured=F.count("distance_km"))
+        return self.warehouse.read(tables.STAGED_COMMUTE)
 
     def store_prices(self, window_sales: DataFrame) -> DataFrame:
-        figures = prices.price_figures(window_sales, self.settings)
-        return self.warehouse.replace(tables.STAGED_PRICES, figures)
+        with self.warehouse.publication():
+            self._store(tables.STAGED_PRICES, prices.price_figures(window_sales, self.settings))
+            self.warehouse.annotate(tables.STAGED_PRICES, n_in_windows=window_sales.count())
+        return self.warehouse.read(tables.STAGED_PRICES)
 
     def store_fact(self, star: DataFrame) -> DataFrame:
         """Score the star join, store it and export it."""
-        signals = pillars.with_raw_pillars(star, self.settings)
-        stored = self.warehouse.replace(tables.FACT, pillars.fact_rows(signals, self.settings))
-        export = export_scores(self.warehouse, stored, single_file=self.single_file)
-        n_unpriced = signals.filter(~pillars.is_priced()).count()
-        report(tables.FACT.name, n_dropped_unpriced=n_unpriced, export=export)
-        return stored
-
-    def _stored_star(self) -> DataFrame:
-        staged = (
-            tables.STAGED_POPULATION,
-            tables.STAGED_MEDIANS,
-            tables.STAGED_PRICES,
-            tables.STAGED_CRIME,
-            tables.STAGED_COMMUTE,
-        )
-        stored = self.warehouse.read
-        return pillars.join_star(stored(tables.DIM_SUBURB), map(stored, staged))
+        signals, warehouse = pillars.with_raw_pillars(star, self.settings), self.warehouse
+        fact, n_joined = pillars.fact_rows(signals, self.settings), signals.count()
+        with warehouse.publication():
+            n_stored = self._store(tables.FACT, fact, bucketed=False)["n_stored"]
+            warehouse.annotate(tables.FACT, n_joined=n_joined)
+            stored = warehouse.read(tables.FACT)
+            export = export_scores(warehouse, stored, single_file=self.single_file)
+        report(tables.FACT.name, n_dropped_unpriced=n_joined - n_stored, export=export)
+        return warehouse.read(tables.FACT)
+
+    def _store(
+        self, table: Table, rows: DataFrame, bucketed: bool = True, **counts: Column
+    ) -> dict[str, int]:
+        """Replace a table, and keep its ``n_stored`` and other ``counts``, taken during the write."""
+        named = (count.alias(name) for name, count in counts.items())
+        written, warehouse = Observation(), self.warehouse
+        counted = table.conform(rows).observe(written, F.count("*").alias("n_stored"), *named)
+        buckets = warehouse.figures(tables.SUBURBS_BY_ID).get("buckets") if bucketed else None
+        with warehouse.publication():
+            warehouse.replace(table, counted, buckets)
+            figures = dict.fromkeys(["n_stored", *counts], 0) | observed(written)
+            warehouse.annotate(table, **figures)
+        return figures
+
+    def _store_dimensions(self) -> None:
+        suburbs, warehouse = self.store_suburbs(), self.warehouse
+        n_suburbs = warehouse.figures(tables.DIM_SUBURB)["n_in_scope"]
+        warehouse.replace(tables.SUBURBS_BY_ID, suburbs, bucket_count(warehouse.spark, n_suburbs))
+        warehouse.annotate(tables.DIM_SUBURB, has_bucketed_copy=True)
+
+    def _finish(self) -> None:
+        """Store the facts. If all stages have run under these settings, that makes a build."""
+        warehouse = self.warehouse
+        self.store_fact(stored_star(warehouse))
+        is_updated_in_batches = any(map(warehouse.is_claimed, tables.OUTPUTS))
+        if all(map(warehouse.follows_rules, tables.OUTPUTS)) and not is_updated_in_batches:
+            with warehouse.publication(as_build=True):
+                warehouse.replace(tables.BUILD_STEPS, self._steps())
+        elif warehouse.exists(tables.BUILD_STEPS):
+            warehouse.start_over([tables.BUILD_STEPS])
+
+    def _steps(self) -> DataFrame:
+        figures = self.warehouse.figures
+        shared = {
+            "n_suburbs": figures(tables.DIM_SUBURB)["n_in_scope"],
+            "n_staged": figures(tables.STAGED_SALES)["n_stored"],
+        }
+        rows = []
+        for number, (step, (table, n_in, n_out)) in enumerate(STEPS.items(), 1):
+            counts = shared | figures(table)
+            rows.append(f"({number}, '{step}', {counts[n_in]}, {counts[n_out]})")
+        steps = self.warehouse.spark.sql(f"VALUES {', '.join(rows)}")
+        return steps.toDF(*tables.BUILD_STEPS.columns).coalesce(1)
 
 
 def in_running_order(stages: Sequence[str]) -> list[str]:
@@ -144,9 +228,3 @@ def in_running_order(stages: Sequence[str]) -> list[str]:
     if unknown := sorted(set(stages) - set(STAGES)):
         raise ValueError(f"unknown stages {unknown}; choose from {list(STAGES)}")
     return [stage for stage in STAGES if stage in stages]
-
-
-def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """The same rows, and an observation that holds their number once they have been written."""
-    observation = Observation()
-    return rows.observe(observation, F.count("*").alias("rows")), observation

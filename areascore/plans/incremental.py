@@ -7,14 +7,13 @@ be run again with the same ``output_dir``.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascore.config import DEFAULT_SETTINGS, Settings
-from areascore.functions.dates import midnight
 from areascore.plans.study import Study
 from areascore.runtime.reporting import report
-from areascore.runtime.scratch import reusable
+from areascore.runtime.scratch import materialize, reusable
 from areascore.sources.inputs import check_inputs
 from areascore.sources.intake import DELIVERY, file_ledger, new_deliveries
 from areascore.sources.tables import (
@@ -33,6 +32,7 @@ _VERSION = PROPERTY_SALES.only(*SALE_KEY, *deliveries.VERSION_COLUMNS)
 CURRENT_SALES = Table(
     "current_sales",
     {**_VERSION.columns, "first_seen": "timestamp_ntz"},
+    key=SALE_KEY,
     merge=deliveries.merge_versions,
 )
 KEYLESS_SALES = Table("sales_without_key", PROPERTY_SALES.columns)
@@ -85,11 +85,11 @@ def price_growth_refresh(
         if delivery == f"{DELIVERY}1":
             # After a stop, the day of the first attempt holds.
             day = warehouse.last_batch(STAGED_SALES, BACKLOG) or delivery_from.isoformat()
-            was_known = F.col("download_date_time") < midnight(date.fromisoformat(day))
+            was_known = sales.was_known_by(date.fromisoformat(day))
             refresh_prices(warehouse, staged.filter(was_known), BACKLOG + day, settings)
             staged = staged.filter(~was_known.eqNullSafe(True))
         refresh_prices(warehouse, staged, delivery, settings)
-    changes = warehouse.read_batch(PRICE_CHANGES, warehouse.last_batch(PRICE_CHANGES, ""))
+    changes = warehouse.read_appended(PRICE_CHANGES)
     figures = warehouse.read(STAGED_PRICES)
     described = figures.join(changes.select("suburb_id", "change"), "suburb_id", "left")
     return described.fillna("unchanged", subset="change")
@@ -105,21 +105,27 @@ def refresh_prices(warehouse: Warehouse, staged: DataFrame, batch: str, settings
 
     Those figures are also recorded with their ``change``: 'inserted' or 'updated'.
     """
-    warehouse.add_batch(STAGED_SALES, staged, batch)
-    renewed = count_prices(warehouse, warehouse.read_batch(STAGED_SALES, batch), batch, settings)
-    known = warehouse.read_or_empty(STAGED_PRICES).select("suburb_id")
-    changes = renewed.join(known.withColumn("change", F.lit("updated")), "suburb_id", "left")
-    # The changes are recorded before they are applied, after which all suburbs would look known.
-    warehouse.add_batch(PRICE_CHANGES, changes.fillna("inserted", subset="change"), batch)
-    warehouse.add_batch(STAGED_PRICES, warehouse.read_batch(PRICE_CHANGES, batch), batch)
+    with warehouse.publication():
+        if warehouse.has_batch(STAGED_SALES, batch):
+            return
+        warehouse.add_batch(STAGED_SALES, staged, batch)
+        renewed = count_prices(warehouse, warehouse.read_appended(STAGED_SALES), batch, settings)
+        known = warehouse.read_or_empty(STAGED_PRICES).select("suburb_id")
+        changes = renewed.join(known.withColumn("change", F.lit("updated")), "suburb_id", "left")
+        warehouse.add_batch(PRICE_CHANGES, changes.fillna("inserted", subset="change"), batch)
+        warehouse.add_batch(STAGED_PRICES, warehouse.read_appended(PRICE_CHANGES), batch)
 
 
 def count_prices(
-    warehouse: Warehouse, staged: DataFrame, batch: str, settings: Settings
+    warehouse: Warehouse,
+    staged: DataFrame,
+    batch: str,
+    settings: Settings,
+    weight: Column | int = 1,
 ) -> DataFrame:
     """Add a staged delivery to the stored price counts, and return its suburbs' new figures."""
-    warehouse.add_batch(PRICE_COUNTS, price_counts(staged, settings), batch)
-    added = warehouse.read_batch(PRICE_COUNTS, batch)
+    added = materialize(price_counts(staged, settings, weight))
+    warehouse.add_batch(PRICE_COUNTS, added, batch)
     return deliveries.renewed_prices(warehouse.read_touched(PRICE_COUNTS, added), added, settings)
 
 
@@ -129,7 +135,7 @@ def _refreshable(warehouse: Warehouse, settings: Settings) -> Warehouse:
     A build does not record which files it read, so after one the sales are staged once more.
     """
     kept = STAGED_SALES, STAGED_PRICES
-    if any(map(warehouse.follows_rules, kept)):
+    if any(warehouse.follows_rules(table) and not warehouse.is_claimed(table) for table in kept):
         warehouse.start_over([REFRESHED_FILES, PRICE_COUNTS, PRICE_CHANGES, *kept])
     for table in (*kept, PRICE_COUNTS):
         warehouse.claim(table, "refresh", settings)
@@ -143,6 +149,7 @@ def _split_by_key(raw: DataFrame, *carried: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _store_delivery(warehouse: Warehouse, keyed: DataFrame, keyless: DataFrame, batch: str) -> None:
-    warehouse.add_batch(KEYLESS_SALES, keyless, batch)
-    warehouse.add_batch(CURRENT_SALES, deliveries.latest_versions(keyed), batch)
+    with warehouse.publication():
+        warehouse.add_batch(KEYLESS_SALES, keyless, batch)
+        warehouse.add_batch(CURRENT_SALES, deliveries.latest_versions(keyed), batch)
     report(CURRENT_SALES.name, batch=batch)

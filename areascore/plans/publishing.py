@@ -10,15 +10,15 @@ from areascore.analysis.build_audits import column_profile, content_findings, li
 from areascore.config import DEFAULT_SETTINGS, Settings
 from areascore.functions.dates import years_before
 from areascore.plans import reports
-from areascore.plans.build import full_rebuild
-from areascore.plans.builder import STAGE_INPUTS, Builder
-from areascore.plans.stored import OUTPUTS, StoredBuild
+from areascore.plans.build import full_rebuild, open_or_build
+from areascore.plans.builder import BUILD_INPUTS, Builder
+from areascore.plans.stored import StoredBuild
 from areascore.plans.study import BackdatedStudy, Study
 from areascore.runtime.reporting import report
 from areascore.runtime.scratch import materialize
 from areascore.sources.inputs import check_inputs
 from areascore.sources.score_csv import SINGLE_FILE_NAME, read_scores
-from areascore.sources.tables import FACT, SCORES_CSV, STAR_SCHEMA
+from areascore.sources.tables import FACT, OUTPUTS, SCORES_CSV, STAR_SCHEMA
 from areascore.sources.warehouse import Warehouse
 from areascore.stages.pillars import SCORE_COLUMNS
 from areascore.stages.sales import DELIVERY_COLUMNS
@@ -47,8 +47,7 @@ def fixed_path_republish(
     The table is always ``fact_suburb_metrics`` and the export ``scores_csv/scores.csv``. The result
     shows what a tool that knows only those paths finds there after each publication.
     """
-    inputs = [table for needed in STAGE_INPUTS.values() for table in needed]
-    check_inputs(spark, data_dir, inputs, DELIVERY_COLUMNS)
+    check_inputs(spark, data_dir, BUILD_INPUTS, DELIVERY_COLUMNS)
     then = replace(settings, as_of=years_before(settings.as_of, 1))
     root = Warehouse(spark, output_dir).root
     earlier = _publish(BackdatedStudy(spark, data_dir, then), root)
@@ -64,18 +63,17 @@ def stored_build_audit(
 ) -> DataFrame:
     """Count a stored build's broken links, gaps, repeats, stale prices and rows not exported.
 
-    Only the outputs in ``output_dir`` are read, and the short reports on them are logged. Without
-    that folder, a temporary build of the inputs is audited.
+    Only the outputs in ``output_dir`` are read, and judged by the settings stored with them. The
+    short reports on them are logged. Without that folder, a temporary build is audited.
     """
-    root = output_dir or _built(spark, data_dir, settings, None)
-    build = StoredBuild(spark, root, settings)
+    build = open_or_build(Study(spark, data_dir, settings), output_dir)
     build.check(*OUTPUTS)
     for job in AUDIT_REPORTS:
-        rows = job(spark, data_dir, settings=settings, output_dir=root).collect()
+        rows = job(spark, data_dir, settings=settings, output_dir=build.warehouse.root).collect()
         report(job.__name__, rows=[row.asDict() for row in rows])
     outputs = {table: build.read(table) for table in OUTPUTS}
-    current_sales = build.staged_sales(settings.current_window)
-    return link_findings(outputs).union(content_findings(outputs, current_sales, settings))
+    current_sales = build.staged_sales(build.settings.current_window)
+    return link_findings(outputs).union(content_findings(outputs, current_sales, build.settings))
 
 
 def named_table_catalog(

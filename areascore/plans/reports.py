@@ -56,7 +56,7 @@ def busiest_suburbs(
         return busiest_names(valid, study.suburbs, k, min_sales)
     # Stored sales are tied to their suburbs already, so the exact name serves as their key.
     name = F.col("suburb_name")
-    sales = study.staged_sales(settings.current_window).withColumn("name_key", name)
+    sales = study.staged_sales(study.settings.current_window).withColumn("name_key", name)
     names = study.suburbs.dropDuplicates(["suburb_name"]).withColumn("suburb_name_norm", name)
     return busiest_names(sales, names, k, min_sales)
 

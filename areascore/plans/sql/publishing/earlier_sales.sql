@@ -1,5 +1,5 @@
 -- The staged sales as known a year ago, moved a year forward so that the usual windows apply.
 -- uses: parsed_sales, area_dimension
-SELECT suburb_id, price, sold + INTERVAL 1 YEAR AS sold
+SELECT s.* REPLACE (sold + INTERVAL 1 YEAR AS sold), suburb_id, suburb_name
 FROM parsed_sales s JOIN area_dimension ON suburb_name_norm = name_key
 WHERE is_valid AND s.sold >= DATE '2020-05-17' AND download_date_time < DATE '2025-05-17'

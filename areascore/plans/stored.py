@@ -7,39 +7,48 @@ from areascore.config import DEFAULT_SETTINGS, Settings
 from areascore.functions.dates import Period, in_years_of, within
 from areascore.sources import tables
 from areascore.sources.inputs import InputError
-from areascore.sources.score_csv import exported_scores
+from areascore.sources.score_csv import exported_scores, read_scores
 from areascore.sources.tables import Table
 from areascore.sources.warehouse import Warehouse
+from areascore.stages.pillars import join_star
 
-OUTPUTS = (*tables.STAR_SCHEMA, tables.SCORES_CSV)
+STAR_POINTS = (
+    tables.STAGED_POPULATION,
+    tables.STAGED_MEDIANS,
+    tables.STAGED_PRICES,
+    tables.STAGED_CRIME,
+    tables.STAGED_COMMUTE,
+)
 
 
 class StoredBuild:
     """The stored tables under the names that a ``Study`` gives to the same results.
 
     No input is read and nothing is written. A caller that passes ``settings`` of its own is refused
-    tables that were built under others; one that leaves the default takes the build as it is.
+    tables that were built under others. One that leaves the default takes the build as it is, and
+    finds in ``settings`` those that were stored with its price figures.
     """
 
     def __init__(
         self, spark: SparkSession, output_dir: str, settings: Settings = DEFAULT_SETTINGS
     ) -> None:
         self.warehouse = Warehouse(spark, output_dir, settings)
-        self.settings = settings
+        self._insists = settings is not DEFAULT_SETTINGS
+        outputs = tables.STAGED_PRICES, tables.STAGED_SALES, *tables.OUTPUTS
+        stored = next(filter(None, map(self.warehouse.rules_of, outputs)), None)
+        self.settings = Settings.from_record(stored) if stored and not self._insists else settings
 
     def read(self, table: Table) -> DataFrame:
         self.check(table)
-        is_export = table is tables.SCORES_CSV
-        return exported_scores(self.warehouse) if is_export else self.warehouse.read(table)
+        return read_output(self.warehouse, table)
 
     def check(self, *outputs: Table) -> None:
         """Raise an :class:`InputError` if any of the outputs is missing or has other settings."""
         warehouse = self.warehouse
         if missing := [table.name for table in outputs if not warehouse.exists(table)]:
             raise InputError(f"{warehouse.root} lacks {', '.join(missing)}; run full_rebuild first")
-        if self.settings is DEFAULT_SETTINGS:
-            return
-        if foreign := [table.name for table in outputs if not warehouse.follows_rules(table)]:
+        foreign = [table.name for table in outputs if not warehouse.follows_rules(table)]
+        if foreign and self._insists:
             raise InputError(f"{warehouse.root} holds {', '.join(foreign)} for other settings")
 
     def staged_sales(self, *periods: Period) -> DataFrame:
@@ -66,11 +75,35 @@ class StoredBuild:
     def commutes(self) -> DataFrame:
         return self.read(tables.STAGED_COMMUTE)
 
+    @property
+    def star(self) -> DataFrame:
+        self.check(tables.DIM_SUBURB, *STAR_POINTS)
+        return stored_star(self.warehouse)
+
     @property
     def fact(self) -> DataFrame:
         return self.read(tables.FACT)
 
 
+def read_output(warehouse: Warehouse, table: Table) -> DataFrame:
+    """One of a build's tables, or its export."""
+    return exported_scores(warehouse) if table is tables.SCORES_CSV else warehouse.read(table)
+
+
+def read_as_outsider(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The same as a tool finds it that knows only its fixed path, format and columns."""
+    if table is tables.SCORES_CSV:
+        return read_scores(warehouse.spark, warehouse.path(table))
+    return table.conform(warehouse.spark.read.schema(table.ddl).parquet(warehouse.path(table)))
+
+
+def stored_star(warehouse: Warehouse) -> DataFrame:
+    """The star join of the stored tables. Those that a build has bucketed are not shuffled."""
+    has_copy = warehouse.figures(tables.DIM_SUBURB).get("has_bucketed_copy")
+    suburbs = warehouse.read_bucketed(tables.SUBURBS_BY_ID if has_copy else tables.DIM_SUBURB)
+    return join_star(suburbs, (warehouse.read_bucketed(t).hint("merge") for t in STAR_POINTS))
+
+
 def stored_sales(warehouse: Warehouse, *periods: Period) -> DataFrame:
     """The staged sales of some periods, read from the partitions of their years alone."""
     in_years = warehouse.read(tables.STAGED_SALES, in_years_of(F.col("contract_year"), *periods))

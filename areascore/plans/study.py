@@ -4,10 +4,9 @@ from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from areascore.config import DEFAULT_SETTINGS, Settings
-from areascore.functions.dates import Period, midnight
+from areascore.functions.dates import Period
 from areascore.operators.joins import left_join_all
 from areascore.sources import tables
 from areascore.sources.inputs import read_input
@@ -116,5 +115,4 @@ class BackdatedStudy(Study):
         super().__init__(spark, data_dir, settings, sales.DELIVERY_COLUMNS)
 
     def valid_sales(self, *periods: Period) -> DataFrame:
-        was_known = F.col("download_date_time") < midnight(self.settings.as_of)
-        return super().valid_sales(*periods).filter(was_known)
+        return super().valid_sales(*periods).filter(sales.was_known_by(self.settings.as_of))

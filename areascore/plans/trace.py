@@ -1,8 +1,5 @@
 """Jobs that show the steps inside the build, for tracing a figure back to where it came from."""
 
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,86 +7,28 @@ from areascore.config import DEFAULT_BUYER, DEFAULT_SETTINGS, PILLARS, Buyer, Se
 from areascore.functions.measures import clipped_score, winsorize
 from areascore.functions.text import clean_postcode, quote_name
 from areascore.operators.scaling import as_constants, clip_bounds
+from areascore.plans.build import open_or_build
 from areascore.plans.study import Study
-from areascore.sources.tables import CRIME_COUNTS, PROPERTY_SALES, STAGED_SALES, SUBURB_BOUNDARIES
+from areascore.sources.tables import BUILD_STEPS, CRIME_COUNTS, STAGED_SALES, SUBURB_BOUNDARIES
 from areascore.stages import crime, scoring
-from areascore.stages.pillars import RAW_COLUMNS, SCORE_COLUMNS, is_priced
-from areascore.stages.prices import in_current_window, in_either_window, window_medians
-from areascore.stages.sales import STAGING_COLUMNS, load_counts, with_staging_columns
-from areascore.stages.suburbs import scope_counts, scope_outcomes
-
-STEP = "struct<step_no: int, step: string, n_in: bigint, n_out: bigint>"
+from areascore.stages.pillars import RAW_COLUMNS, SCORE_COLUMNS
+from areascore.stages.prices import window_medians
+from areascore.stages.sales import STAGING_COLUMNS, with_staging_columns
+from areascore.stages.suburbs import scope_outcomes
 
 
 def stage_row_counts(
-    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """How many rows enter and leave each step of the build, in order, without storing anything."""
-    study, numbers = Study(spark, data_dir, settings), count(1)
-
-    def steps(counts: DataFrame, **in_and_out: tuple[str, str]) -> DataFrame:
-        rows = [
-            F.struct(F.lit(next(numbers)), F.lit(step), *map(F.zeroifnull, names)).cast(STEP)
-            for step, names in in_and_out.items()
-        ]
-        return counts.select(F.inline(F.array(*rows)))
-
-    def totals(rows: DataFrame, **aggregates: Column) -> DataFrame:
-        named = (value.alias(name) for name, value in aggregates.items())
-        return rows.agg(F.count("*").alias("rows"), *named)
-
-    def in_scope(figures: DataFrame) -> DataFrame:
-        return totals(figures.join(study.suburbs, "suburb_id", "left"), kept=F.count("suburb_name"))
-
-    n_suburbs = F.count_distinct("suburb_id")
-    per_suburb = study.staged_sales().groupBy("suburb_id").agg(
-        F.count("*").alias("staged"),
-        F.count_if(in_either_window(settings)).alias("counted"),
-        F.bool_or(in_current_window(settings)).alias("priced"),
-    )
-    parts = [
-        steps(
-            scope_counts(study.read(SUBURB_BOUNDARIES), settings),
-            boundaries_with_shape=("n_records", "n_with_shape"),
-            boundaries_in_state=("n_with_shape", "n_in_state"),
-            boundaries_in_box=("n_in_state", "n_in_scope"),
-        ),
-        steps(
-            load_counts(study.read(PROPERTY_SALES), study.suburbs, settings),
-            sales_valid=("n_raw", "n_valid"),
-            sales_staged=("n_valid", "n_staged"),
-        ),
-        steps(in_scope(study.population), population_in_scope=("rows", "kept")),
-        steps(in_scope(study.household_medians), medians_in_scope=("rows", "kept")),
-        steps(
-            totals(study.crime_records, named=F.count("suburb"), names=F.count_distinct("suburb")),
-            crime_named=("rows", "named"),
-            crime_summed=("named", "names"),
-        ),
-        steps(
-            totals(
-                study.crime_rates,
-                suburbs=n_suburbs,
-                matched=F.count("offences_12mo"),
-                rated=F.count("crime_per_1000"),
-            ),
-            crime_joined=("suburbs", "rows"),
-            crime_matched=("rows", "matched"),
-            crime_rated=("matched", "rated"),
-        ),
-        steps(totals(study.commutes, known=F.count("distance_km")), commutes=("rows", "known")),
-        steps(
-            totals(per_suburb, n=F.sum("staged"), kept=F.sum("counted"), out=F.count_if("priced")),
-            sales_in_windows=("n", "kept"),
-            prices_per_suburb=("kept", "out"),
-        ),
-        steps(
-            totals(study.star, suburbs=n_suburbs, priced=F.count_if(is_priced())),
-            star_joined=("suburbs", "rows"),
-            facts_priced=("rows", "priced"),
-        ),
-    ]
-    return reduce(DataFrame.union, parts)
+    """How many rows entered and left each step of the build in ``output_dir``, as it counted them.
+
+    Neither an input nor another output is read. Without that folder, a temporary build is made.
+    """
+    return open_or_build(Study(spark, data_dir, settings), output_dir).read(BUILD_STEPS)
 
 
 def boundary_outcomes(

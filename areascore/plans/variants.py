@@ -91,9 +91,10 @@ def upgraded_rebuild(
 
     warehouse = Warehouse(spark, output_dir)
     ranking = ranked.withColumn("eligible", scoring.is_eligible(buyer))
-    stored = warehouse.replace(UPGRADED_RANKING, ranking)
-    export_scores(warehouse, stored, table=UPGRADED_CSV, single_file=single_file)
-    return stored
+    with warehouse.publication():
+        stored = warehouse.replace(UPGRADED_RANKING, ranking)
+        export_scores(warehouse, stored, table=UPGRADED_CSV, single_file=single_file)
+    return warehouse.read(UPGRADED_RANKING)
 
 
 def curated_rebuild(

@@ -4,7 +4,6 @@ The files of a delivery are recorded before any of their rows is applied, and th
 as finished after all are. A job that stopped in between is handed the same delivery again.
 """
 
-import re
 from collections.abc import Iterator
 from itertools import count
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from areascore.runtime.folders import Folder
 from areascore.runtime.footers import missing_columns
 from areascore.runtime.scratch import scratch_scope
-from areascore.sources.inputs import InputError, input_path
+from areascore.sources.inputs import InputError, input_path, literal_path
 from areascore.sources.tables import Table
 from areascore.sources.warehouse import Warehouse
 
@@ -39,18 +38,18 @@ def new_deliveries(
     last = int(warehouse.last_batch(ledger, DELIVERY) or 1)
     for number in count(last):
         name = f"{DELIVERY}{number}"
-        if warehouse.has_note(ledger, name):
+        if warehouse.figures(ledger).get("applied") == name:
             continue
         if not warehouse.has_batch(ledger, name):
             files = _new_files(warehouse, ledger, folder, table)
             if files is None:
                 return
             warehouse.add_batch(ledger, files, name)
-        recorded = warehouse.read_batch(ledger, name).collect()
-        paths = [_literal_path(folder, row.file) for row in recorded]
+        recorded = warehouse.read_appended(ledger).collect()
+        paths = [f"{folder.path}/{literal_path(row.file)}" for row in recorded]
         with scratch_scope():
             yield name, warehouse.spark.read.schema(table.ddl).parquet(*paths)
-        warehouse.note(ledger, name)
+        warehouse.annotate(ledger, applied=name)
 
 
 def _new_files(
@@ -69,7 +68,7 @@ def _new_files(
     files = flagged.orderBy(F.desc("changed"), "file").limit(MAX_DELIVERY_FILES).toArrow()
     if not len(files):
         return None
-    paths = [_literal_path(folder, file) for file in files["file"].to_pylist()]
+    paths = [f"{folder.path}/{literal_path(file)}" for file in files["file"].to_pylist()]
     if files["changed"][0].as_py():
         raise InputError(f"{paths[0]} changed after it was loaded; deliver new rows as new files")
     for path in paths:
@@ -77,8 +76,3 @@ def _new_files(
         if missing := missing_columns(scan, table.columns):
             raise InputError(f"{path} lacks {', '.join(missing)}")
     return warehouse.spark.createDataFrame(files).coalesce(1)
-
-
-def _literal_path(folder: Folder, file: str) -> str:
-    """The file's path, with the characters escaped that Spark would take for a pattern."""
-    return folder.path + "/" + re.sub(r"[][{}*?\\]", r"\\\g<0>", file)

@@ -14,10 +14,11 @@ class Table:
     """A table's name and its columns' Spark types, in order.
 
     Attributes:
-        key: For a table that is updated in batches, the columns by which a batch's rows replace
-            earlier ones. Without a key, batches add up.
-        merge: In place of a key, a rule of the table's own that reduces the rows of several
-            batches to the current ones.
+        key: For a table that is updated in batches, the columns, never null, by which a batch's
+            rows replace earlier ones. Without a key, batches add up.
+        merge: In place of that replacement, a rule that reduces each key's earlier and new rows to
+            the current ones.
+        order: For a stored table without a key, the columns by which its files are sorted.
         partitions: For a stored table, SQL expressions by whose values its files are laid out.
             They serve to skip files and are no columns of the table.
         optional: For an input, the columns that only some jobs need.
@@ -27,6 +28,7 @@ class Table:
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
+    order: tuple[str, ...] = ()
     partitions: Mapping[str, str] = field(default_factory=dict)
     optional: tuple[str, ...] = ()
 
@@ -186,6 +188,7 @@ STAGED_SALES = Table(
         "price": "bigint",
         "purpose": "string",
     },
+    order=("contract_date", "suburb_id"),
     partitions={"contract_year": "year(contract_date)"},
 )
 STAGED_POPULATION = Table("stg_census_g01", {**_SUBURB, "total_pop": "bigint"})
@@ -244,14 +247,24 @@ STAR_SCHEMA = (
     STAGED_PRICES,
     FACT,
 )
+OUTPUTS = (*STAR_SCHEMA, SCORES_CSV)
+# The dimension is published in name order. Joins use this copy, which is bucketed by id.
+SUBURBS_BY_ID = replace(DIM_SUBURB, name="dim_suburb_by_id")
+BUILD_STEPS = Table(
+    "build_steps", {"step_no": "int", "step": "string", "n_in": "bigint", "n_out": "bigint"}
+)
 
 # What the jobs that renew medians batch by batch keep of the sales in the two price windows
 
-HISTORY_BUCKETS = 16
 _PRICE_POINT = {"suburb_id": "string", "price_window": "string", "price": "bigint"}
+
+
+def _net_counts(counts: DataFrame) -> DataFrame:
+    """Counts added up. A withdrawn sale counts as minus one, and a price without sales goes."""
+    summed = counts.groupBy(*_PRICE_POINT).agg(F.sum("n_sales").alias("n_sales"))
+    return summed.filter(F.col("n_sales") != 0)
+
+
 PRICE_COUNTS = Table(
-    "price_counts",
-    {**_PRICE_POINT, "n_sales": "bigint"},
-    merge=lambda counts: counts.groupBy(*_PRICE_POINT).agg(F.sum("n_sales").alias("n_sales")),
-    partitions={"bucket": f"pmod(hash(suburb_id), {HISTORY_BUCKETS})"},
+    "price_counts", {**_PRICE_POINT, "n_sales": "bigint"}, tuple(_PRICE_POINT), _net_counts
 )

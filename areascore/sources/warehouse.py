@@ -1,281 +1,260 @@
-"""Stored tables at fixed paths, which a stopped or repeated job cannot leave half-written.
+"""Stored tables at fixed paths, where any Parquet or CSV reader finds each current row once.
 
-::
-
-    <root>/<table>/                          a table that is replaced as a whole
-    <root>/<table>/commit=00000002-<batch>/  or the rows that one named batch added or updated
-    <root>/<table>/_done/                    the record of the batches that are complete
-    <root>/_drafts/, <root>/_retired/        writes in progress, and versions that were replaced
-
-Everything is written as a draft and then moved into place, so any Parquet or CSV reader finds one
-complete version under ``<root>/<table>``. Retired versions are kept for the owner of the folder to
-delete. Each table must have one writer at a time.
+Every change writes a new version of its table, and a publication switches all the tables that it
+changed together (:mod:`areascore.sources.releases`). A batch rewrites only the files that can hold
+its keys and shares the others with the version before, so nothing is merged on reading.
 """
 
-import re
-from collections.abc import Callable, Sequence
-from functools import reduce
-from hashlib import sha256
-from uuid import uuid4
+import json
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import asdict, is_dataclass, replace
+from functools import partial, reduce
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascore.functions.text import quote_name
-from areascore.runtime.folders import Folder
-from areascore.runtime.scratch import scratch_path
+from areascore.operators.joins import lookup_join
+from areascore.runtime.scratch import reusable, scratch_path
+from areascore.sources import layout
 from areascore.sources.inputs import InputError
+from areascore.sources.releases import Entry, Releases, Writer
+from areascore.sources.switching import Version
 from areascore.sources.tables import Table
 
-FULL = "full"
-MARKER = "_COMMITTED"
-DONE, DRAFTS, RETIRED = "_done", "_drafts", "_retired"
-MAX_UNMERGED_COMMITS = 32
-# A commit that is labelled full.N stands for all earlier ones from number N on.
-COMMIT_NAME = re.compile(r"commit=(?P<number>\d+)-(?P<label>full\.(?P<since>\d+)|[\w.-]+)")
-
 
 class Warehouse:
     """The tables under one folder. Without ``root``, they last until the application ends.
 
-    What is replaced through this object is stamped as made under ``rules``.
+    What is written through this object is recorded as made under ``rules``.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, rules: object = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark, "warehouse")
-        self._files = Folder(spark, self.root)
-        self._stamp = _mark("RULES", rules)
+        self.releases = Releases(spark, self.root)
+        self._rules = _as_record(rules)
+        self._pending: dict[str, Entry] | None = None
+        self._is_build = False
 
-    def path(self, table: Table) -> str:
-        """Where other tools find the table."""
-        return f"{self.root}/{table.name}"
+    @contextmanager
+    def publication(self, *, as_build: bool = False) -> Iterator[None]:
+        """Show all changes inside the block at its end, or none. Only this object sees them before.
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Create or replace ``table`` and return a scan of what was stored."""
-        self.publish(table, _parquet_writer(table, rows))
+        Blocks may be nested, and the outermost one counts. A publication ``as_build`` is kept in
+        the folder's history.
+        """
+        if self._pending is not None:
+            self._is_build |= as_build
+            yield
+            return
+        self.releases.repair()
+        changed = self._pending = {}
+        self._is_build = as_build
+        try:
+            yield
+            if changed:
+                self.releases.publish(changed, as_build=self._is_build)
+        finally:
+            self._pending = None
+            self.releases.free(changed)
+
+    def publish(
+        self, table: Table, write: Writer, batch: str | None = None, kept: Iterable[str] = ()
+    ) -> str:
+        """Make the files that ``write`` puts in a new folder the table, and return its path.
+
+        A named ``batch`` continues the table instead, and its ``kept`` files stay.
+        """
+        with self.publication():
+            entry = self._pending[table.name] = self._entry(table)
+            base = self._version(table) if batch else None
+            version = self.releases.add_version(table.name, write, base, kept)
+            entry = replace(entry, batches=[*entry.batches, batch]) if batch else Entry()
+            self._set(table, replace(entry, version=version, rules=self._rules))
+        return self.path(table)
+
+    def replace(self, table: Table, rows: DataFrame, buckets: int | None = None) -> DataFrame:
+        """Create or replace ``table``, perhaps in ``buckets`` by suburb, and return a scan of it."""
+        with self.publication():
+            if buckets:
+                self.publish(table, partial(layout.write_bucketed, table, rows, buckets))
+                self.annotate(table, buckets=buckets)
+            else:
+                self.publish(table, partial(layout.write_in_place, table, rows))
         return self.read(table)
 
     def add_batch(self, table: Table, rows: DataFrame, batch: str) -> None:
-        """Append ``rows``, or upsert them if the table has a key, unless ``batch`` is done.
+        """Append ``rows``, or upsert them if the table has a key, unless ``batch`` is done."""
+
+        def upserted(known: DataFrame) -> DataFrame:
+            if table.merge:
+                return table.merge(known.union(new))
+            keys = new.select(*table.key).distinct()
+            return lookup_join(known, keys, table.key, "left_anti").unionByName(new)
+
+        with self.publication():
+            if self.has_batch(table, batch):
+                return
+            if table.key:
+                new = reusable(table.conform(rows))
+                self.revise(table, new, upserted, batch)
+            else:
+                write = partial(layout.write_in_place, table, rows)
+                self.publish(table, write, batch, self._files(table))
+
+    def revise(
+        self, table: Table, touched: DataFrame, change: Callable[[DataFrame], DataFrame], batch: str
+    ) -> None:
+        """Replace the rows of :meth:`read_touched` by their ``change``, unless ``batch`` is done."""
+        with self.publication():
+            if not self.has_batch(table, batch):
+                files = self._files(table)
+                stale = layout.files_touched(table, files, touched)
+                write = partial(layout.write_by_range, table, change(self._scan(table, stale)))
+                self.publish(table, write, batch, files.keys() - stale)
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many small batches were appended to. They still count as done."""
+        with self.publication():
+            done, rows = self._entry(table), self.read(table)
+            write = layout.write_by_range if table.key or table.order else layout.write_in_place
+            self.publish(table, partial(write, table, rows.hint("rebalance")))
+            self._set(table, replace(done, version=self._entry(table).version))
+
+    def annotate(self, table: Table, **figures: object) -> None:
+        """Keep some figures with a table until it is replaced."""
+        entry = self._entry(table)
+        self._set(table, replace(entry, figures={**entry.figures, **figures}))
 
-        Only the batch is written, so the cost does not grow with the table. Upserts are merged
-        on reading, and batches are compacted once many have piled up.
+    def claim(self, table: Table, *owner: object) -> None:
+        """Reserve a table for the job and rules that ``owner`` describes, or fail if it is taken.
+
+        Batches added to another job's rows, or to rows for another date or area, would add up to
+        nonsense.
         """
-        if batch.startswith(FULL) or not COMMIT_NAME.fullmatch(f"commit=0-{batch}"):
-            raise ValueError(f"a batch is named with letters, digits and '_.-', not {batch!r}")
-        if self.has_batch(table, batch):
-            return
-        if sum(not commit["since"] for commit in self._current(table)) >= MAX_UNMERGED_COMMITS:
-            self.compact(table)
-        self.publish(table, _parquet_writer(table, rows), batch)
-
-    def publish(self, table: Table, write: Callable[[str], None], label: str = FULL) -> str:
-        """Call ``write`` with a new folder, then move that into place and return where it is."""
-        if label != FULL:
-            if self._whole(table):
-                self._commit(table, _parquet_writer(table, self.read(table)), f"{FULL}.0")
-            return self._commit(table, write, label)
-        draft = self._draft(table, write)
-        self._files.touch(f"{draft}/{self._stamp}")
-        self._retire(table, table.name)
-        return self._put_in_place(draft, table.name, f"{table.name}/{MARKER}")
+        with self.publication():
+            entry, claimant = self._entry(table), _as_record(owner)
+            if entry.owner == claimant:
+                return
+            if entry.owner or entry.version or self.releases.folder.names(table.name):
+                raise InputError(f"{self.path(table)} belongs to another job or to other settings")
+            self._set(table, Entry(owner=claimant))
+
+    def start_over(self, tables: Iterable[Table]) -> None:
+        """Withdraw the tables, so that a job can claim them afresh."""
+        with self.publication():
+            for table in tables:
+                self._set(table, Entry())
+
+    def path(self, table: Table) -> str:
+        """Where other tools find the table."""
+        return f"{self.root}/{table.name}"
 
     def read(self, table: Table, where: Column | None = None) -> DataFrame:
         """The table's current rows; with ``where``, those in the partitions that it selects."""
-        paths = self.locations(table)
-        if not paths:
+        if not self.exists(table):
             raise InputError(f"table {table.name} has not been built in {self.root}")
-        rows = self._scan(table, paths)
-        rows = rows if where is None else rows.filter(where)
-        if table.key and len(paths) > 1:
-            age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_commit")))
-            rows = rows.withColumn("_age", age).filter(F.col("_age") == 1)
-        rows = rows.select(*table.columns)
-        return table.merge(rows) if table.merge and len(paths) > 1 else rows
-
-    def read_touched(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The table's rows in just those partitions to which ``rows`` belong."""
-        ((name, expression),) = table.partitions.items()
-        touched = [value for (value,) in rows.selectExpr(expression).distinct().collect()]
-        return self.read(table, F.col(name).isin(touched))
+        return self._scan(table, self._files(table), where)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like :meth:`read`, for a table that has no rows until its first batch arrives."""
-        if self.exists(table):
-            return self.read(table)
-        nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
-        return self.spark.range(0).limit(0).select(*nulls)
-
-    def read_batch(self, table: Table, batch: str) -> DataFrame:
-        """The rows that one finished batch stored. The latest batch is never compacted away."""
-        for commit in self._current(table):
-            if commit["label"] == batch:
-                stored = self._scan(table, [f"{self.path(table)}/{commit.string}"])
-                return stored.select(*table.columns)
-        raise InputError(f"table {table.name} has no batch {batch!r} in {self.root}")
+        return self._scan(table, self._files(table))
 
-    def register_view(self, table: Table) -> None:
-        """Let SQL in this session address the table by its name.
+    def read_touched(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows of just those files that can hold the key, or the order, of any of ``rows``."""
+        return self._scan(table, layout.files_touched(table, self._files(table), rows))
+
+    def read_appended(self, table: Table) -> DataFrame:
+        """The rows that the last batch appended."""
+        return self._scan(table, self._version(table).added)
+
+    def read_bucketed(self, table: Table) -> DataFrame:
+        """Like :meth:`read`, but a join on ``suburb_id`` makes use of the table's buckets, if any."""
+        buckets, files = self.figures(table).get("buckets"), self._files(table)
+        if buckets and all(map(layout.is_bucket_file, files)):
+            (folder,) = self._locate(table, files)
+            return layout.read_bucketed(self.spark, table, buckets, folder)
+        return self.read(table)
 
-        The name of a replaced table follows later replacements. That of a table which grows in
-        batches shows those finished by now.
-        """
-        if self._whole(table) != table.name:
-            self.read(table).createOrReplaceTempView(table.name)
-            return
+    def register_view(self, table: Table) -> None:
+        """Let SQL in this session address the table by its name, also after later changes."""
         columns = ", ".join(map(quote_name, table.columns))
-        files = quote_name(f"{self._files.qualified_path}/{table.name}")
+        files = quote_name(f"{self.releases.folder.qualified_path}/{table.name}")
         view = f"CREATE OR REPLACE TEMPORARY VIEW {table.name}"
         self.spark.sql(f"{view} AS SELECT {columns} FROM parquet.{files}")
 
     def exists(self, table: Table) -> bool:
-        return bool(self.locations(table))
+        return self._entry(table).version is not None
+
+    def is_claimed(self, table: Table) -> bool:
+        return self._entry(table).owner is not None
 
     def has_batch(self, table: Table, batch: str) -> bool:
-        """Whether ``batch`` was stored completely, even if it has been compacted since."""
-        return any(commit["label"] == batch for commit in self._finished(table))
+        if not batch:
+            raise ValueError("a batch needs a name")
+        return batch in self._entry(table).batches
 
     def last_batch(self, table: Table, prefix: str) -> str | None:
-        """The rest of the name of the last finished batch that starts with ``prefix``, if any."""
-        labels = (commit["label"] for commit in reversed(self._finished(table)))
-        return next((name.removeprefix(prefix) for name in labels if name.startswith(prefix)), None)
+        """The rest of the name of the last batch that starts with ``prefix``, if any."""
+        names = reversed(self._entry(table).batches)
+        return next((name.removeprefix(prefix) for name in names if name.startswith(prefix)), None)
 
-    def follows_rules(self, table: Table) -> bool:
-        """Whether the table exists and was last replaced under this warehouse's ``rules``."""
-        folder = self._whole(table)
-        return folder is not None and self._files.contains(f"{folder}/{self._stamp}")
+    def figures(self, table: Table) -> Mapping[str, Any]:
+        """What :meth:`annotate` has kept."""
+        return self._entry(table).figures
 
-    def note(self, table: Table, event: str) -> None:
-        """Record that something has happened to a table that grows in batches."""
-        if not self.has_note(table, event):
-            self._files.touch(f"{table.name}/{DONE}/{event}")
+    def rules_of(self, table: Table) -> Any:
+        """The rules under which the table was last written, as JSON values."""
+        return self._entry(table).rules
 
-    def has_note(self, table: Table, event: str) -> bool:
-        return self._files.contains(f"{table.name}/{DONE}/{event}")
+    def follows_rules(self, table: Table) -> bool:
+        """Whether the table exists and was last written under this warehouse's ``rules``."""
+        return self.exists(table) and self.rules_of(table) == self._rules
 
     def locations(self, table: Table) -> list[str]:
-        """The folders that make up the table now, oldest first."""
-        if whole := self._whole(table):
-            return [f"{self.root}/{whole}"]
-        return [f"{self.path(table)}/{commit.string}" for commit in self._current(table)]
+        """The paths that hold the table's files now; none if it does not exist."""
+        return [path for paths in self._locate(table, self._files(table)).values() for path in paths]
 
     def superseded(self, table: Table) -> list[str]:
-        """The folders of earlier versions, which can be deleted without any effect on a job."""
-        retired = (f"{self.root}/{folder}" for folder in self._retired(table))
-        return sorted(set(retired) - set(self.locations(table)))
+        """The paths of earlier versions, which can be deleted while no job is writing."""
+        return [f"{self.root}/{path}" for path in self.releases.superseded(table.name)]
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table's batches as one. What was appended is rewritten only once."""
-        batches = [commit for commit in self._current(table) if not commit["since"]]
-        if not batches:
-            return
-        since, rows = 0, self.read(table)
-        if not (table.key or table.merge):
-            since = int(batches[0]["number"])
-            rows = self._scan(table, [f"{self.path(table)}/{batch.string}" for batch in batches])
-        self.publish(table, _parquet_writer(table, rows), f"{FULL}.{since}")
-        self._retire_strays(table)
+    def _entry(self, table: Table) -> Entry:
+        entries = {**self.releases.current().tables, **(self._pending or {})}
+        return entries.get(table.name, Entry())
 
-    def claim(self, table: Table, *owner: object) -> None:
-        """Reserve a table for the job and rules that ``owner`` describes, or fail if it is taken.
+    def _set(self, table: Table, entry: Entry) -> None:
+        with self.publication():
+            self._pending[table.name] = entry
 
-        Batches added to another job's rows, or to rows for another date or area, would add up to
-        nonsense.
-        """
-        mark = f"{table.name}/{_mark('OWNER', owner)}"
-        if self._files.contains(mark):
-            return
-        if self._files.names(table.name):
-            raise InputError(f"{self.path(table)} belongs to another job or to other settings")
-        self._files.touch(mark)
-
-    def start_over(self, tables: Sequence[Table]) -> None:
-        """Retire the tables in the given order, so that a job can claim them afresh."""
-        for table in tables:
-            self._retire(table, table.name)
-
-    def _commit(self, table: Table, write: Callable[[str], None], label: str) -> str:
-        draft = self._draft(table, write)
-        if self._whole(table) == table.name:
-            self._retire(table, table.name)
-        self._retire_strays(table)
-        number = max((int(commit["number"]) for commit in self._finished(table)), default=0)
-        name = f"commit={number + 1:08d}-{label}"
-        return self._put_in_place(draft, f"{table.name}/{name}", f"{table.name}/{DONE}/{name}")
-
-    def _draft(self, table: Table, write: Callable[[str], None]) -> str:
-        draft = f"{DRAFTS}/{table.name}-{uuid4().hex}"
-        write(f"{self.root}/{draft}")
-        return draft
-
-    def _put_in_place(self, draft: str, place: str, marker: str) -> str:
-        # The marker comes last, because an object store moves a folder file by file.
-        self._files.move(draft, place)
-        self._files.touch(marker)
-        return f"{self.root}/{place}"
-
-    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        """The folders' rows and partition columns, with each folder's place as ``_commit``."""
+    def _version(self, table: Table) -> Version | None:
+        name = self._entry(table).version
+        return self.releases.switch.version(table.name, name) if name else None
+
+    def _files(self, table: Table) -> layout.KeyRanges:
+        return version.files if (version := self._version(table)) else {}
+
+    def _locate(self, table: Table, files: Iterable[str]) -> dict[str, list[str]]:
+        version = self._version(table)
+        found = self.releases.switch.locate(version, files) if version else {}
+        return {f"{self.root}/{at}": [f"{self.root}/{path}" for path in found[at]] for at in found}
+
+    def _scan(self, table: Table, files: Iterable[str], where: Column | None = None) -> DataFrame:
         ddl = ", ".join([table.ddl, *(f"{name} int" for name in table.partitions)])
-        if not (table.key or table.partitions):
-            return self.spark.read.schema(ddl).parquet(*paths)
-        scans = (self.spark.read.schema(ddl).parquet(path) for path in paths)
-        numbered = (scan.withColumn("_commit", F.lit(place)) for place, scan in enumerate(scans))
-        return reduce(DataFrame.unionByName, numbered)
-
-    def _whole(self, table: Table) -> str | None:
-        """The folder of a replaced table: its own, or the last retired if a move was cut short."""
-        if self._files.contains(f"{table.name}/{MARKER}"):
-            return table.name
-        if any(name == DONE or name.startswith("_OWNER") for name in self._files.names(table.name)):
-            return None
-        latest_first = reversed(self._retired(table))
-        return next((old for old in latest_first if self._files.contains(f"{old}/{MARKER}")), None)
-
-    def _finished(self, table: Table) -> list[re.Match[str]]:
-        names = self._files.names(f"{table.name}/{DONE}")
-        return [commit for name in names if (commit := COMMIT_NAME.fullmatch(name))]
-
-    def _current(self, table: Table) -> list[re.Match[str]]:
-        current = []
-        for commit in self._finished(table):
-            if commit["since"]:
-                current = [kept for kept in current if int(kept["number"]) < int(commit["since"])]
-            current.append(commit)
-        return current
-
-    def _retired(self, table: Table) -> list[str]:
-        folder = f"{RETIRED}/{table.name}"
-        return [f"{folder}/{name}" for name in self._files.names(folder) if name.isdigit()]
-
-    def _retire(self, table: Table, folder: str) -> None:
-        if self._files.contains(folder):
-            last = max((int(old.rpartition("/")[2]) for old in self._retired(table)), default=0)
-            self._files.move(folder, f"{RETIRED}/{table.name}/{last + 1:08d}")
-
-    def _retire_strays(self, table: Table) -> None:
-        """Move away commits that were compacted or never finished."""
-        current = {commit.string for commit in self._current(table)}
-        for name in self._files.names(table.name):
-            if COMMIT_NAME.fullmatch(name) and name not in current:
-                self._retire(table, f"{table.name}/{name}")
-
-
-def _mark(kind: str, description: object) -> str:
-    return f"_{kind}-{sha256(repr(description).encode()).hexdigest()}"
-
-
-def _parquet_writer(table: Table, rows: DataFrame) -> Callable[[str], None]:
-    conformed = table.conform(rows)
-
-    def write_partitions(path: str) -> None:
-        partitions = {name: F.expr(expression) for name, expression in table.partitions.items()}
-        # Without the hint, every task would write a small file into every partition.
-        laid_out = conformed.withColumns(partitions).hint("rebalance", *partitions)
-        laid_out.write.parquet(path, partitionBy=list(partitions))
-        if not any("=" in name for name in Folder(rows.sparkSession, path).names()):
-            # Other tools learn the columns of an empty table from a file without rows.
-            conformed.limit(0).write.parquet(path, mode="append")
-
-    return write_partitions if table.partitions else conformed.write.parquet
+        scans = [
+            self.spark.read.schema(ddl).option("basePath", folder).parquet(*paths)
+            for folder, paths in self._locate(table, files).items()
+        ]
+        if not scans:
+            nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
+            return self.spark.range(0).limit(0).select(*nulls)
+        rows = reduce(DataFrame.union, scans)
+        return (rows if where is None else rows.filter(where)).select(*table.columns)
+
+
+def _as_record(value: object) -> Any:
+    """Settings and the like as JSON values, in which form they are stored and compared."""
+    return json.loads(json.dumps(value, default=lambda v: asdict(v) if is_dataclass(v) else str(v)))

@@ -7,7 +7,7 @@ from areascore.config import Settings
 from areascore.operators.joins import lookup_join
 from areascore.runtime.scratch import materialize
 from areascore.stages.prices import price_figures_of_counts
-from areascore.stages.sales import SALE_KEY
+from areascore.stages.sales import SALE_KEY, STAGING_COLUMNS
 
 # A sale's winning record is the greatest by these columns, compared in this order as raw values.
 VERSION_COLUMNS = (
@@ -17,6 +17,9 @@ VERSION_COLUMNS = (
     "nature_of_property",
     "property_locality",
 )
+# All that staging needs of a record. The further columns only settle ties.
+RECORD_COLUMNS = (*VERSION_COLUMNS, *STAGING_COLUMNS)
+COPIES_AT_ONCE = 2**16
 
 
 def has_sale_key() -> Column:
@@ -41,6 +44,47 @@ def merge_versions(versions: DataFrame) -> DataFrame:
     return merged.select(*SALE_KEY, "winner.*", "first_seen")
 
 
+def winning_records(keyed: DataFrame) -> DataFrame:
+    """The winning record of each sale among the records, with what staging needs of it."""
+    winners = keyed.groupBy(*SALE_KEY).agg(F.max(F.struct(*RECORD_COLUMNS)).alias("winner"))
+    return winners.select(*SALE_KEY, "winner.*")
+
+
+def superseding(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """What changes between two sets of :func:`winning_records`.
+
+    An ``arrived`` record that is new or wins has ``n_copies`` 1, and the one that it beats -1.
+    """
+
+    def packed(records: DataFrame, n_copies: int, name: str) -> DataFrame:
+        record = F.struct(*RECORD_COLUMNS).alias("record")
+        return records.select(*SALE_KEY, F.struct(record, F.lit(n_copies).alias("n")).alias(name))
+
+    pairs = packed(arrived, 1, "new").join(packed(known, -1, "old"), list(SALE_KEY), "left")
+    wins = F.col("old").isNull() | (F.col("new.record") > F.col("old.record"))
+    swaps = pairs.filter(wins).select(*SALE_KEY, F.inline(F.array("new", "old")))
+    return swaps.dropna(subset="n").select(*SALE_KEY, "record.*", F.col("n").alias("n_copies"))
+
+
+def amended(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add to ``rows`` the ``n_copies`` of each distinct row in ``changes``, which may be negative.
+
+    Only the copies of withdrawn rows are counted. All other rows pass through where they are.
+    """
+    whole, is_withdrawn = F.struct(*rows.columns).alias("row"), F.col("n_copies") < 0
+    packed, changes = rows.select(whole), changes.select(whole, "n_copies")
+    withdrawn = changes.filter(is_withdrawn)
+    untouched = lookup_join(packed, withdrawn, ["row"], "left_anti")
+    left = (F.count("*") + F.max("n_copies")).alias("n_copies")
+    remaining = lookup_join(packed, withdrawn, ["row"]).groupBy("row").agg(left)
+
+    counted, n_copies = remaining.union(changes).filter(F.col("n_copies") > 0), F.col("n_copies")
+    first = F.explode(F.sequence(F.lit(1), n_copies, F.lit(COPIES_AT_ONCE)))
+    last = F.least(n_copies, F.col("first") + COPIES_AT_ONCE - 1)
+    copies = counted.withColumn("first", first).select("row", F.explode(F.sequence("first", last)))
+    return untouched.union(copies.select("row")).select("row.*")
+
+
 def renewed_prices(counts: DataFrame, new_counts: DataFrame, settings: Settings) -> DataFrame:
     """Price figures of just the suburbs that have ``new_counts`` of sales per price.
 

@@ -71,10 +71,14 @@ def price_figures(
     return growth_of(window_medians(sales, settings, keys), settings, keys)
 
 
-def price_counts(staged: DataFrame, settings: Settings) -> DataFrame:
-    """The ``n_sales`` per suburb, window and price: all that the price figures depend on."""
+def price_counts(staged: DataFrame, settings: Settings, weight: Column | int = 1) -> DataFrame:
+    """The ``n_sales`` per suburb, window and price: all that the price figures depend on.
+
+    A row counts ``weight`` times, which is negative for withdrawn sales.
+    """
     windowed = with_price_window(staged.filter(in_either_window(settings)), settings)
-    return windowed.groupBy("suburb_id", "price_window", "price").agg(F.count("*").alias("n_sales"))
+    n_sales = F.sum(F.lit(weight)).alias("n_sales")
+    return windowed.groupBy("suburb_id", "price_window", "price").agg(n_sales)
 
 
 def price_figures_of_counts(counts: DataFrame, settings: Settings) -> DataFrame:

@@ -1,10 +1,12 @@
 """Cleaning raw sale records and tying them to suburbs. Repeated records are never merged."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascore.config import Settings
-from areascore.functions.dates import Period, within
+from areascore.functions.dates import Period, midnight, within
 from areascore.functions.parsing import nearest_whole, parse_date, parse_number
 from areascore.functions.text import clean_postcode, source_name_key, strip
 from areascore.operators.joins import lookup_join
@@ -42,6 +44,11 @@ def is_dated_in(settings: Settings, *periods: Period) -> Column:
     return within(F.col("contract_date") if is_iso else sale_date(settings), *periods)
 
 
+def was_known_by(day: date) -> Column:
+    """Whether a record had been delivered when ``day`` began."""
+    return F.col("download_date_time") < midnight(day)
+
+
 def locality_key() -> Column:
     """The ``name_key`` by which a raw record looks for its suburb."""
     return source_name_key(F.col("property_locality")).alias("name_key")

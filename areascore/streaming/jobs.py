@@ -4,6 +4,7 @@ Run one again with the same ``output_dir`` and ``settings`` to go on after a sto
 files. None has a watermark: sales are published years late, and none may be dropped for that.
 """
 
+from dataclasses import asdict
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,7 +76,6 @@ def stream_archive_ingest(
         new_files = unrecorded(files)
         scan = landing.scan_sales(new_files)
         warehouse.add_batch(tables.LANDED_SALES, accepted_records(scan), batch)
-        # The ledger goes last: a file counts as done only when its records are stored.
         entries = updates.ledger_entries(new_files, scan, settings)
         warehouse.add_batch(tables.LOAD_LEDGER, entries, batch)
 
@@ -151,8 +151,8 @@ def stream_sale_revisions(
     warehouse.claim(tables.PRICE_QUOTES, "revisions", settings)
 
     def revise(valid: DataFrame, batch: str) -> None:
-        warehouse.add_batch(tables.PRICE_QUOTES, updates.price_quotes(valid), batch)
-        new_quotes = warehouse.read_batch(tables.PRICE_QUOTES, batch)
+        new_quotes = materialize(updates.price_quotes(valid))
+        warehouse.add_batch(tables.PRICE_QUOTES, new_quotes, batch)
         quotes = warehouse.read_touched(tables.PRICE_QUOTES, new_quotes)
         warehouse.add_batch(tables.PRICE_HISTORY, updates.price_versions(quotes, new_quotes), batch)
 
@@ -182,22 +182,29 @@ def stream_shortlist_refresh(
     """
     check_inputs(spark, data_dir, [tables.SALES_FEED])
     warehouse, study = Warehouse(spark, output_dir, settings), Study(spark, data_dir, settings)
-    lists = Warehouse(spark, warehouse.root, rules=(settings, buyer, k))
     suburbs, places = reusable(study.suburbs), pillars.with_place_signals(study.places)
     for table in (STAGED_PRICES, PRICE_COUNTS, tables.RECEIVED_SALES):
         warehouse.claim(table, "shortlist", settings)
+    request = {"buyer": asdict(buyer), "k": k}
+
+    def publish_shortlist() -> None:
+        with warehouse.publication():
+            warehouse.replace(tables.SHORTLIST, shortlist(warehouse.read(FACT), buyer, k))
+            warehouse.annotate(tables.SHORTLIST, **request)
 
     def refresh(valid: DataFrame, batch: str) -> None:
+        if warehouse.has_batch(tables.RECEIVED_SALES, batch):
+            return
         warehouse.add_batch(tables.RECEIVED_SALES, stage_sales(valid, suburbs), batch)
-        staged = warehouse.read_batch(tables.RECEIVED_SALES, batch)
+        staged = warehouse.read_appended(tables.RECEIVED_SALES)
         warehouse.add_batch(STAGED_PRICES, count_prices(warehouse, staged, batch, settings), batch)
         star = places.join(warehouse.read(STAGED_PRICES), "suburb_id", "left")
         signals = materialize(star.withColumns(pillars.price_signals(settings)))
-        fact = warehouse.replace(FACT, pillars.fact_rows(signals, settings))
-        lists.replace(tables.SHORTLIST, shortlist(fact, buyer, k))
+        warehouse.replace(FACT, pillars.fact_rows(signals, settings))
+        publish_shortlist()
 
     raw = stream_input(warehouse, data_dir, tables.SALES_FEED, batches)
     run_stream(valid_sales(raw, settings, settings.history), warehouse, "shortlist", refresh)
-    if warehouse.exists(FACT) and not lists.follows_rules(tables.SHORTLIST):
-        lists.replace(tables.SHORTLIST, shortlist(warehouse.read(FACT), buyer, k))
-    return lists.read_or_empty(tables.SHORTLIST)
+    if warehouse.exists(FACT) and warehouse.figures(tables.SHORTLIST) != request:
+        publish_shortlist()
+    return warehouse.read_or_empty(tables.SHORTLIST)

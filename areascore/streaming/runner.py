@@ -66,13 +66,14 @@ def run_stream(
 ) -> None:
     """Pass each micro-batch and its unique name to ``handle``, until no input is waiting.
 
-    A ``stateful`` stream is a running aggregate, and its batches hold the rows that changed.
+    All that a batch changes is published together. A ``stateful`` stream is a running aggregate,
+    and its batches hold the rows that changed.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
         # State advances only if a batch is computed in full, which a handler cannot promise: it
         # skips a replayed batch that is stored already.
-        with scratch_scope():
+        with scratch_scope(), warehouse.publication():
             handle(materialize(rows) if stateful else rows, f"{name}-{number}")
 
     writer = (

@@ -4,17 +4,11 @@ from dataclasses import replace
 
 from areascore.functions.text import column_name
 from areascore.sources.landing import SALE_HEADERS
-from areascore.sources.tables import (
-    FACT,
-    HISTORY_BUCKETS,
-    PROPERTY_SALES,
-    STAGED_SALES,
-    VALIDATED_COLUMNS,
-    Table,
-)
+from areascore.sources.tables import FACT, PROPERTY_SALES, STAGED_SALES, VALIDATED_COLUMNS, Table
 from areascore.stages.pillars import SCORE_COLUMNS
 from areascore.stages.sales import DELIVERY_COLUMNS, SALE_KEY, STAGING_COLUMNS
 from areascore.stages.scoring import KEY_FIGURES
+from areascore.streaming.updates import price_quotes
 
 _FED = PROPERTY_SALES.only(*SALE_KEY, *DELIVERY_COLUMNS, *VALIDATED_COLUMNS, *STAGING_COLUMNS)
 SALES_FEED = Table(_FED.name, _FED.columns)
@@ -57,7 +51,8 @@ MONTHLY_ACTIVITY = Table(
 PRICE_QUOTES = Table(
     "price_quotes",
     {**_SALE, "download_date_time": "timestamp_ntz", "price": "bigint"},
-    partitions={"bucket": f"pmod(hash(property_id), {HISTORY_BUCKETS})"},
+    key=(*SALE_KEY, "download_date_time"),
+    merge=price_quotes,
 )
 PRICE_HISTORY = Table(
     "price_history",
@@ -71,7 +66,7 @@ PRICE_HISTORY = Table(
     },
     key=SALE_KEY,
 )
-# No job scans these by year, so they are stored as they come, without a shuffle.
+# No job scans these by year, so they are stored as they come, without a sort.
 RECEIVED_SALES = replace(STAGED_SALES, name="received_sales", partitions={})
 SHORTLIST = Table(
     "shortlist",

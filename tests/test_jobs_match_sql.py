@@ -21,6 +21,8 @@ FAMILY_SAMPLES = {
     "suburb_transit_service",
     "profile_shortlists",
     "sales_upsert",
+    "correction_propagation",
+    "stage_row_counts",
     "stream_monthly_activity",
 }
 
@@ -61,8 +63,7 @@ def test_with_large_data_plans(spark, large_data_plans, awkward_dir, name):
     check(spark, name, awkward_dir)
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", one_per_family_by_default(JOBS))
 def test_on_empty_tables(spark, empty_dir, name):
     if name in STATED:
         check(spark, name, empty_dir)

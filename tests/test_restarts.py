@@ -2,7 +2,6 @@
 
 import random
 import shutil
-from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import count
@@ -14,7 +13,12 @@ import pytest
 from areascore import Buyer, Settings
 from areascore.jobs import all_jobs
 from areascore.plans import build, incremental
-from areascore.runtime.limits import MAX_BATCH_BYTES, MAX_GROUP_ROWS
+from areascore.runtime.limits import (
+    MAX_BATCH_BYTES,
+    MAX_FILE_ROWS,
+    MAX_GROUP_ROWS,
+    SMALL_INPUT_BYTES,
+)
 from areascore.runtime.session import session_settings
 from areascore.sources import tables
 from areascore.sources.inputs import InputError
@@ -28,28 +32,10 @@ from areascore.streaming.runner import run_stream, stream_input
 from areascore.streaming.tables import PRICE_HISTORY, PRICE_QUOTES, RECEIVED_SALES, SALES_FEED
 from areascore.streaming.updates import price_versions
 from tests.datasets import boundary, sale, write_rows, write_tables
+from tests.faults import stopping_at_write
 from tests.support import assert_matches_sql, assert_rows, local_frame, sample_dir
 
 
-@contextmanager
-def stopping_at_write(number, committed):
-    """Stop a job at one of its table writes, just before or just after that write counts."""
-    publish, writes = Warehouse.publish, count(1)
-
-    def stop():
-        raise RuntimeError("stopped for the test")
-
-    def publish_or_stop(self, table, write, *label):
-        if next(writes) != number:
-            return publish(self, table, write, *label)
-        publish(self, table, write if committed else lambda path: (write(path), stop()), *label)
-        return stop()
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="for the test"):
-        patch.setattr(Warehouse, "publish", publish_or_stop)
-        yield
-
-
 @pytest.mark.parametrize(
     ("name", "write", "committed"),
     [
@@ -205,16 +191,17 @@ def test_the_history_behind_medians_grows_with_prices_and_not_with_sales(spark,
     warehouse = Warehouse(spark, tmp_path)
     for batch in ("one", "two"):
         incremental.count_prices(warehouse, staged(*[("a", 1000)] * 50), batch, Settings())
-    warehouse.compact(tables.PRICE_COUNTS)
     assert spark.read.parquet(warehouse.path(tables.PRICE_COUNTS)).count() == 1
     figures = incremental.count_prices(warehouse, staged(*[("a", 4000)] * 100), "three", Settings())
     assert_rows(figures, [("a", 2500.0, 200, None, None)])
 
 
-def test_a_delivery_for_one_suburb_reads_only_its_own_partition(spark, tmp_path, staged):
+def test_a_delivery_for_one_suburb_reads_only_its_own_files(spark, tmp_path, staged):
     warehouse = Warehouse(spark, tmp_path)
-    incremental.refresh_prices(warehouse, staged(*((s, 1000) for s in "abcdef")), "one", Settings())
-    files = list(tmp_path.glob("price_counts/*/*/*.parquet"))
+    with session_settings(spark, {SMALL_INPUT_BYTES.setting: "0", MAX_FILE_ROWS.setting: "2"}):
+        first = staged(*((suburb, 1000) for suburb in "abcdef"))
+        incremental.refresh_prices(warehouse, first, "one", Settings())
+    files = list(tmp_path.glob("price_counts/*.parquet"))
     others = [f for f in files if "a" not in pq.read_table(f)["suburb_id"].to_pylist()]
     assert others
     for file in others:

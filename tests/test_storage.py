@@ -1,5 +1,6 @@
 """Stored tables, the CSV export and scratch space."""
 
+import random
 import shutil
 from collections import Counter
 from pathlib import Path
@@ -9,12 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from areascore.runtime import scratch
-from areascore.runtime.folders import Folder
-from areascore.sources import warehouse as warehouse_module
+from areascore.runtime.limits import MAX_FILE_ROWS, SMALL_INPUT_BYTES
+from areascore.runtime.session import session_settings
 from areascore.sources.inputs import InputError
+from areascore.sources.layout import files_touched
 from areascore.sources.score_csv import export_scores, exported_scores, read_scores
 from areascore.sources.tables import FACT, Table
 from areascore.sources.warehouse import Warehouse
+from tests.faults import bytes_read_by
 from tests.support import assert_rows, local_frame
 
 LOG = Table("log", {"id": "int", "note": "string"})
@@ -43,28 +46,23 @@ def test_plain_readers_find_one_version_at_a_fixed_path(spark, warehouse, notes)
     assert_rows(warehouse.read(LOG), [(2, "new")])
     assert_rows(spark.read.parquet(warehouse.path(LOG)), [(2, "new")])
     assert_rows(pq.read_table(warehouse.path(LOG)), [(2, "new")])
-    (old_folder,) = warehouse.superseded(LOG)
+    (old_folder,) = (path for path in warehouse.superseded(LOG) if Path(path).is_dir())
     assert_rows(pq.read_table(old_folder), [(1, "old")])
 
 
-def test_a_stop_between_two_moves_leaves_the_last_version_readable(warehouse, notes, monkeypatch):
-    move = Folder.move
-
-    def stop_before_the_draft_moves(self, source, target):
-        if source.startswith(warehouse_module.DRAFTS):
-            raise KeyboardInterrupt
-        move(self, source, target)
-
+def test_a_publication_shows_all_its_tables_or_none(warehouse, notes):
     warehouse.replace(LOG, notes((1, "old")))
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Folder, "move", stop_before_the_draft_moves)
-        warehouse.replace(LOG, notes((2, "lost")))
+    with pytest.raises(KeyboardInterrupt), warehouse.publication():
+        assert_rows(warehouse.replace(LOG, notes((2, "lost"))), [(2, "lost")])
+        warehouse.add_batch(KEYED, notes((2, "lost")), "monday")
+        assert_rows(pq.read_table(warehouse.path(LOG)), [(1, "old")])
+        raise KeyboardInterrupt
     assert_rows(warehouse.read(LOG), [(1, "old")])
-    assert warehouse.superseded(LOG) == []
+    assert warehouse.superseded(LOG) == [] and not warehouse.exists(KEYED)
     assert_rows(warehouse.replace(LOG, notes((3, "new"))), [(3, "new")])
 
 
-def test_a_write_that_stops_before_its_marker_is_invisible(warehouse, notes):
+def test_a_write_that_stops_before_it_is_published_is_invisible(warehouse, notes):
     def write_then_stop(path):
         notes((2, "lost")).write.parquet(path)
         raise KeyboardInterrupt
@@ -80,32 +78,61 @@ def test_a_write_that_stops_before_its_marker_is_invisible(warehouse, notes):
     assert_rows(warehouse.read(LOG), [(1, "kept"), (2, "again")])
 
 
-def test_upserts_replace_all_rows_of_a_key_and_get_compacted(warehouse, notes, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_UNMERGED_COMMITS", 2)
+def test_upserts_leave_plain_readers_each_current_row_once(
+    spark, either_plan, tmp_path, storage, notes
+):
+    warehouse = Warehouse(spark, f"{storage}{tmp_path}")
     warehouse.add_batch(KEYED, notes((1, "a"), (1, "b"), (2, "c")), "z-first")
     warehouse.add_batch(KEYED, notes((1, "d")), "a-second")
-    assert_rows(warehouse.read(KEYED), [(1, "d"), (2, "c")])
+    assert_rows(pq.read_table(tmp_path / KEYED.name), [(1, "d"), (2, "c")])
 
     warehouse.add_batch(KEYED, notes((3, "e")), "third")
     warehouse.add_batch(KEYED, notes((1, "replayed")), "z-first")
-    assert len(warehouse.locations(KEYED)) == 2
-    assert_rows(warehouse.read(KEYED), [(1, "d"), (2, "c"), (3, "e")])
+    for rows in (warehouse.read(KEYED), pq.read_table(tmp_path / KEYED.name)):
+        assert_rows(rows, [(1, "d"), (2, "c"), (3, "e")])
     warehouse.compact(KEYED)
-    assert len(warehouse.locations(KEYED)) == 1
     assert_rows(warehouse.read(KEYED), [(1, "d"), (2, "c"), (3, "e")])
 
 
-def test_appended_batches_are_compacted_once_and_stay_done(spark, warehouse, notes, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_UNMERGED_COMMITS", 2)
+def test_a_small_batch_reads_no_more_of_a_longer_history(spark, tmp_path):
+    def rows(n_rows, note):
+        scattered = F.pmod(F.col("id") * 7919, 100_003).alias("id")
+        return spark.range(n_rows).select(scattered, F.lit(note).alias("note"))
+
+    def bytes_read_after(n_rows):
+        warehouse = Warehouse(spark, tmp_path / str(n_rows))
+        warehouse.add_batch(KEYED, rows(n_rows // 2, "old"), "first")
+        warehouse.add_batch(KEYED, rows(n_rows, "old"), "second")
+        n_bytes = bytes_read_by(spark, lambda: warehouse.add_batch(KEYED, rows(3, "new"), "last"))
+        notes = Counter(pq.read_table(warehouse.path(KEYED))["note"].to_pylist())
+        assert notes == {"new": 3, "old": n_rows - 3}
+        return n_bytes
+
+    with session_settings(spark, {SMALL_INPUT_BYTES.setting: "0", MAX_FILE_ROWS.setting: "500"}):
+        assert bytes_read_after(70_000) < 1.2 * bytes_read_after(7_000)
+
+
+def test_just_the_files_whose_range_holds_a_key_are_touched(notes):
+    rng = random.Random(1)
+    files = {f"file-{n}": [low := rng.randrange(99), low + rng.randrange(4)] for n in range(80)}
+    keys = rng.sample(range(-5, 110), 25)
+    expected = {file for file, (low, high) in files.items() if any(low <= k <= high for k in keys)}
+    touched = files_touched(KEYED, files | {"small": None}, notes(*((key, "") for key in keys)))
+    assert touched == expected | {"small"}
+
+
+def test_appended_batches_are_not_rewritten_until_compacted_and_stay_done(warehouse, notes):
+    folder, written = Path(warehouse.path(LOG)), set()
     for number in range(5):
         warehouse.add_batch(LOG, notes((number, "n")), f"day-{number}")
-    for folder in warehouse.superseded(LOG):
-        shutil.rmtree(folder)
+        assert written < (written := set(folder.glob("*.parquet")))
+    warehouse.compact(LOG)
+    for path in warehouse.superseded(LOG):
+        shutil.rmtree(path, ignore_errors=True)
     warehouse.add_batch(LOG, notes((0, "replayed")), "day-0")
-    assert len(warehouse.locations(LOG)) == 3
-    expected = [(number, "n") for number in range(5)]
-    assert_rows(warehouse.read(LOG), expected)
-    assert_rows(spark.read.parquet(warehouse.path(LOG)).drop("commit"), expected)
+    assert len(list(folder.glob("*.parquet"))) == 1
+    for rows in (warehouse.read(LOG), pq.read_table(folder)):
+        assert_rows(rows, [(number, "n") for number in range(5)])
 
 
 def test_a_table_that_grows_in_batches_has_one_owner(warehouse, notes):
@@ -124,10 +151,11 @@ def test_a_missing_table_is_named(warehouse):
     assert warehouse.read_or_empty(LOG).dtypes == list(LOG.columns.items())
 
 
-@pytest.mark.parametrize("batch", ["full", "../elsewhere", ""])
-def test_unsafe_batch_names_are_refused(warehouse, notes, batch):
+def test_a_batch_needs_a_name_which_never_becomes_a_path(warehouse, notes, tmp_path):
     with pytest.raises(ValueError, match="batch"):
-        warehouse.add_batch(LOG, notes(), batch)
+        warehouse.add_batch(LOG, notes(), "")
+    warehouse.add_batch(LOG, notes(), "../elsewhere")
+    assert not list(tmp_path.rglob("*elsewhere*"))
 
 
 def test_the_export_gives_back_exactly_what_went_in(spark, warehouse):
