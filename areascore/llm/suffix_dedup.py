@@ -5,10 +5,10 @@ A suffix array shows only the repeats within its own shard, so shards are formed
 1. Texts are cut into overlapping pieces, such that equal windows lie in pieces with equal anchors
    (:mod:`areascore.llm.anchors`). A piece whose anchor stands nowhere else could meet nothing in
    its shard, and is not sent.
-2. The pieces of an anchor go to one shard, and of equal pieces two are enough. An anchor with too
-   many different pieces, such as one in a common footer, has them cut again with a longer anchor.
-3. Each shard is sorted by induction (:mod:`areascore.llm.induced_sorting`). A window is repeated
-   if its suffix shares a window's length with a neighbour. Nothing else removes a byte.
+2. The pieces of an anchor go to one shard, equal ones once and with their number. An anchor with
+   too many different pieces, such as one in a common footer, has them cut again by a longer anchor.
+3. Each shard is sorted by induction (:mod:`areascore.llm.induced_sorting`). Neighbouring suffixes
+   with a common prefix of a window's length are the occurrences of one window, and are counted.
 4. The findings go back to all copies of a piece, and are merged into spans per document.
 """
 
@@ -78,16 +78,18 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     return texts.join(covers, list(DOCUMENT_KEY), "left").mapInArrow(_cut_out, RESULT_COLUMNS)
 
 
-def repeated_windows(data: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
-    """Whether a window that lies inside a piece starts at each position, and at another as well."""
+def repeated_windows(
+    data: np.ndarray, offsets: np.ndarray, copies: np.ndarray, window: int
+) -> np.ndarray:
+    """For pieces laid end to end and their ``copies``: where a window starts that occurs twice."""
     suffixes = suffix_array(data)
     is_new = (permuted_common_prefixes(data, suffixes) < window)[suffixes]
-    last_starts = np.repeat((offsets[1:] - window).astype(np.int32), np.diff(offsets))
-    is_inside = (np.arange(len(data), dtype=np.int32) <= last_starts)[suffixes]
-    kinds, starts = np.cumsum(is_new, dtype=np.int32)[is_inside], suffixes[is_inside]
-    is_pair = kinds[1:] == kinds[:-1]
+    # A window that runs on into the next piece is no occurrence of anything.
+    lengths = np.column_stack([np.diff(offsets) - window + 1, np.full(len(copies), window - 1)])
+    weights = np.repeat(np.column_stack([copies, 0 * copies]).ravel(), lengths.ravel())[suffixes]
+    kinds = np.cumsum(is_new, dtype=np.int32)
     is_repeated = np.zeros(len(data), bool)
-    is_repeated[starts[1:][is_pair]] = is_repeated[starts[:-1][is_pair]] = True
+    is_repeated[suffixes] = (np.bincount(kinds, weights) > 1)[kinds] & (weights > 0)
     return is_repeated
 
 
@@ -128,32 +130,27 @@ def _per_text(places: DataFrame, key: Sequence[str], name: str) -> DataFrame:
 
 def _search_pieces(pieces: DataFrame, search: RepeatSearch) -> DataFrame:
     """``piece``, ``start`` and ``stop`` of the repeats in each distinct piece."""
-    copies = F.least(F.count("*"), F.lit(2)).cast("int").alias("copies")
-    distinct = pieces.groupBy("anchor", "piece", "data").agg(copies)
-    distinct = materialize(distinct.withColumn("load", F.length("data") * F.col("copies")))
-    loads = distinct.groupBy("anchor").agg(F.sum("load").alias("load"))
+    distinct = materialize(pieces.groupBy("anchor", "piece", "data").agg(F.count("*").alias("n")))
+    loads = distinct.groupBy("anchor").agg(F.sum(F.length("data")).alias("load"))
     total, largest = loads.agg(F.sum("load"), F.max("load")).fillna(0).first()
-    entries = distinct.select(
-        "anchor", "piece", F.explode(F.array_repeat("data", "copies")).alias("data")
-    )
     limit = search.shard_bytes // ANCHORS_PER_SHARD
     if largest <= limit or search.anchor_bytes == search.window:
-        return _search_shards(entries, total, search)
+        return _search_shards(distinct, total, search)
 
     crowded = materialize(loads.filter(F.col("load") > limit).select("anchor"))
-    ordinary = lookup_join(entries, crowded, ["anchor"], "left_anti")
-    to_cut = lookup_join(entries, crowded, ["anchor"], "left_semi")
-    as_texts = to_cut.select(F.col("piece").alias("whole"), "data")
-    found = _search_shards(ordinary, total, search)
-    return found.union(_repeats(as_texts, ["whole"], search.narrowed()))
+    found = _search_shards(lookup_join(distinct, crowded, ["anchor"], "left_anti"), total, search)
+    up_to_twice = F.explode(F.array_repeat("data", F.least("n", F.lit(2)).cast("int")))
+    as_texts = lookup_join(distinct, crowded, ["anchor"], "left_semi").select("piece", up_to_twice)
+    return found.union(_repeats(as_texts.toDF("whole", "data"), ["whole"], search.narrowed()))
 
 
-def _search_shards(entries: DataFrame, n_bytes: int, search: RepeatSearch) -> DataFrame:
-    """Deal the entries to shards by anchor, and sort one shard at a time in each task."""
+def _search_shards(pieces: DataFrame, n_bytes: int, search: RepeatSearch) -> DataFrame:
+    """Deal distinct pieces to shards by anchor, and sort one shard at a time in each task."""
 
     def search_shard(shard: pa.Table) -> pa.Table:
         data, offsets = joined_bytes(shard["data"].combine_chunks())
-        starts = np.flatnonzero(repeated_windows(data, offsets, search.window))
+        copies = shard["n"].to_numpy()
+        starts = np.flatnonzero(repeated_windows(data, offsets, copies, search.window))
         rows = np.repeat(np.arange(len(shard)), np.diff(np.searchsorted(starts, offsets)))
         is_first = np.diff(starts + rows, prepend=-2) > 1
         rows, first, last = rows[is_first], starts[is_first], starts[np.roll(is_first, -1)]
@@ -162,7 +159,7 @@ def _search_shards(entries: DataFrame, n_bytes: int, search: RepeatSearch) -> Da
         return pa.table({"piece": shard["piece"].take(rows), **ends})
 
     n_shards = max(math.ceil(n_bytes / search.shard_bytes), 1)
-    dealt = entries.select(F.pmod(F.xxhash64("anchor"), n_shards).alias("shard"), "piece", "data")
+    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("anchor"), n_shards)).drop("anchor")
     found = dealt.groupBy("shard").applyInArrow(search_shard, "piece binary, start int, stop int")
     return store_pass(found)
 
