@@ -2,10 +2,11 @@
 
 1. The weights become a target for each source, which stops at a number of passes over the source.
 2. The mix is a number of equal blocks. Each goes to the source with the highest quotient
-   ``target / (2 * blocks so far + 1)``. The shards take their blocks from this one sequence in
-   turn, so each has whole-number quotas near the targets and rounding errors do not add up.
+   ``target / (2 * blocks so far + 1)`` among those still short of their target. The shards take
+   their blocks from this one sequence in turn, so each has whole-number quotas near the targets.
 3. A source's documents are laid end to end in a seeded order, pass after pass, and cut into as many
-   blocks as it won. A seeded permutation then selects the blocks that fill each shard's quota.
+   blocks as it won, the last of which ends at the target. A seeded permutation then selects the
+   blocks that fill each shard's quota.
 
 Only sizes and ids are shuffled, and a large source is spread over all tasks.
 """
@@ -52,19 +53,17 @@ class MixRules:
     """How much to take, and in what units.
 
     The mix has ``volume`` times the words of the corpus and goes over no source more than
-    ``max_passes`` times. Blocks have ``block_words`` words, or fewer if the mix would otherwise
-    have less than ``min_blocks``, which would be too coarse to meet the targets.
+    ``max_passes`` times. Blocks have ``block_words`` words, whatever the size of the corpus.
     """
 
     volume: float = 1.0
     max_passes: int = 2
     block_words: int = 256
-    min_blocks: int = 20_000
     n_shards: int = 8
     seed: int = 0
 
     def __post_init__(self) -> None:
-        counts = self.max_passes, self.block_words, self.min_blocks, self.n_shards
+        counts = self.max_passes, self.block_words, self.n_shards
         if self.volume < 0 or min(counts) < 1:
             raise ValueError("volume must not be negative, and the counts must be positive")
 
@@ -74,14 +73,13 @@ class Mix:
     """A planned mix. ``layout`` has each document's size, place and the plan of its source."""
 
     layout: DataFrame
-    block_words: int
     rules: MixRules
 
     def spans(self) -> DataFrame:
         """What the blocks hold: one row for each stretch of a document inside one block.
 
         The columns are ``shard``, ``source``, ``block``, ``doc_id``, ``pass_no``, ``first_word``
-        and ``n_words``. All blocks are equally long, but for the last of an exhausted source.
+        and ``n_words``. All blocks are equally long, but for the last of each source.
         """
         columns = "shard", "source", "block", "doc_id", "pass_no", "first_word", "n_words"
         return self._spans().filter(F.col("n_words") > 0).select(*columns)
@@ -112,7 +110,7 @@ class Mix:
 
     def _spans(self) -> DataFrame:
         """Like :meth:`spans`, with a row of no words for each pass that leaves a document out."""
-        width = F.lit(self.block_words)
+        width = F.lit(self.rules.block_words)
         each_pass = F.explode(F.sequence(F.lit(0), F.lit(self.rules.max_passes - 1)))
         begin = F.col("start") + F.col("pass_no") * F.col("source_size")
         end = F.least(begin + F.col("size"), F.col("n_words"))
@@ -153,10 +151,9 @@ def plan_mix(docs: DataFrame, weights: Weights, rules: MixRules = MixRules()) ->
     shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
     ceilings = [rules.max_passes * size for size in sizes.values()]
     targets = capped_shares(Fraction(rules.volume) * sum(sizes.values()), shares, ceilings)
-    block_words = max(1, min(rules.block_words, sum(targets) // rules.min_blocks))
-    plan = docs.sparkSession.createDataFrame(_plan(sizes, targets, block_words, rules))
+    plan = docs.sparkSession.createDataFrame(_plan(sizes, targets, rules))
     plan = plan.withColumn("origin", F.struct("source"))
-    return Mix(lookup_join(_laid_out(sized, rules.seed), plan, ["origin"]), block_words, rules)
+    return Mix(lookup_join(_laid_out(sized, rules.seed), plan, ["origin"]), rules)
 
 
 def capped_shares(
@@ -207,20 +204,16 @@ def _source_sizes(sized: DataFrame) -> dict[Source, int]:
     return dict(sorted(rows, key=lambda row: (row.source is None, row.source)))
 
 
-def _plan(
-    sizes: Mapping[Source, int], targets: Sequence[Fraction], block_words: int, rules: MixRules
-) -> pa.Table:
+def _plan(sizes: Mapping[Source, int], targets: Sequence[Fraction], rules: MixRules) -> pa.Table:
     """Each source's blocks, its running quota after each shard, and its seeded permutation."""
-    supplies = [-(-rules.max_passes * size // block_words) for size in sizes.values()]
-    total = sum(round(target / block_words) for target in targets)
+    needs = [-(-round(target) // rules.block_words) for target in targets]
     after_shards = [
-        sainte_lague(targets, total * (shard + 1) // rules.n_shards, supplies)
+        sainte_lague(targets, sum(needs) * (shard + 1) // rules.n_shards, needs)
         for shard in range(rules.n_shards)
     ]
     rows = []
     for (source, size), target, quota_ends in zip(sizes.items(), targets, zip(*after_shards)):
-        n_blocks = quota_ends[-1]
-        n_words = min(n_blocks * block_words, rules.max_passes * size)
+        n_blocks, n_words = quota_ends[-1], round(target)
         permutation = _affine_permutation(n_blocks, random.Random(f"{rules.seed} {source!r}"))
         rows.append((source, size, float(target), n_blocks, n_words, quota_ends, *permutation))
     return pa.Table.from_pylist([dict(zip(PLAN_SCHEMA.names, row)) for row in rows], PLAN_SCHEMA)

@@ -10,7 +10,7 @@ from areascore.llm.mixing import MixRules, capped_shares, plan_mix, sainte_lague
 from areascore.llm.queries import rotating_weights
 from tests.llm.corpora import corpus, odd_texts, prose, words_of
 
-RULES = MixRules(volume=1.5, max_passes=2, block_words=16, min_blocks=1, n_shards=4)
+RULES = MixRules(volume=1.5, max_passes=2, block_words=16, n_shards=4)
 SOURCES = ["hot", "hot", "B", "é", None, "hot", "a"]
 ROWS = [(n, prose(5 + 13 * n % 70, n), SOURCES[n % len(SOURCES)]) for n in range(210)]
 ROWS += [ROWS[2], (300, None, "a"), (301, " ", "wordless")]
@@ -47,7 +47,7 @@ def test_what_exceeds_a_ceiling_is_shared_again():
     assert capped_shares(Fraction(120), [3, 1, 2, 0], [30, 500, 50, 9]) == [30, 40, 50, 0]
 
 
-def test_sources_meet_their_targets_within_a_block(mix):
+def test_sources_meet_their_targets_to_the_word(mix):
     usage, source_of = mix.usage().collect(), {doc_id: source for doc_id, _, source in ROWS}
     assert sorted((row.doc_id, row.size) for row in usage) == sorted(
         (doc_id, len(words_of(text))) for doc_id, text, _ in ROWS
@@ -58,7 +58,7 @@ def test_sources_meet_their_targets_within_a_block(mix):
         own = [row for row in usage if source_of[row.doc_id] == source]
         targets[source] = own[0].target
         assert own[0].source_size == sum(row.size for row in own)
-        assert abs(sum(row.taken for row in own) - targets[source]) <= RULES.block_words
+        assert abs(sum(row.taken for row in own) - targets[source]) <= 0.5
     assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in usage))
     # In code point order, B, a, hot, wordless, é and null weigh 3, 1, 2, 3, 1 and 2.
     assert [targets["a"], targets["é"]] == pytest.approx([targets["hot"] / 2] * 2)
@@ -103,5 +103,12 @@ def test_the_last_block_can_end_inside_a_very_long_text(spark):
     assert sum(row.taken for row in usage) == pytest.approx(150_007, abs=7)
 
 
+def test_tiny_sources_get_their_words_beside_millions(spark):
+    rows = [(1, prose(60, 1), "tiny"), (2, prose(190, 2), "small")]
+    rows += [(doc_id, "a " * 100_000, "large") for doc_id in range(3, 43)]
+    mix = plan_mix(corpus(spark, rows, ", source string"), rotating_weights, MixRules(volume=1.5))
+    assert sorted(mix.usage().select("doc_id", "taken").collect())[:2] == [(1, 120), (2, 380)]
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark):
     assert plan_mix(corpus(spark, [], ", source string"), rotating_weights).usage().collect() == []
