@@ -11,16 +11,20 @@ The grammar::
 A text ends at the first control string, and ``&#60;``, ``&#91;`` and ``&#38;`` in it stand for
 ``<``, ``[`` and ``&``. Each turn is rendered as it is and parsed again. While that does not give
 back the same turn, it is escaped one degree further. So nothing that a speaker writes can open or
-close a turn, and harmless text is never touched. The finished transcript is parsed once more and
-compared with all of its turns.
+close a turn, and harmless text is never touched. The joined turns are parsed once more, and
+compared with their source.
 """
 
 import re
 from collections.abc import Callable, Iterable
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from areascore.operators.joins import measured_join
+from areascore.runtime.scratch import materialize
+
 BEGIN = "<s>"
 # What stands before and after the text of each role.
 MARKERS = {
@@ -48,45 +52,33 @@ TURN_PATTERN = rf"(?:({_OPENERS})|{re.escape(ROLE)}({_TEXT}){re.escape(SAYS)})({
 
 
 def format_conversations(turns: DataFrame, *, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as transcripts.
+    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one transcript per id.
 
-    Returns ``conv_id``, ``part``, ``text``, ``loss_spans`` and ``n_escaped``. A span has the
-    ``start``, from 0, and ``length`` in code points of one assistant text. A transcript covers
-    ``turns_per_part`` turn numbers, so a very long conversation becomes several rows, in the order
-    of ``part``, and is spread over many tasks.
+    Returns ``conv_id``, ``text``, ``loss_spans`` and ``n_escaped``. A span has the ``start``, from
+    0, and ``length`` in code points of one assistant text. A long conversation is rendered and
+    proven by many tasks, ``turns_per_part`` turn numbers at a time, which changes no result.
 
     Turns are ordered by number, null last, then by role and text. A null role or text is empty.
     Repeated rows are repeated turns, and rows without a ``conv_id`` are one conversation. Texts of
     any length are kept whole, other columns are ignored, and no rows give no transcripts.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    part = part_of_turn(turns_per_part).alias("part")
-    source = turns.select("conv_id", part, _turn_number().alias("turn"), role, text)
-    # Rendering comes after the shuffle, which would otherwise carry each text twice.
-    by_part = source.repartition("conv_id", "part")
-    rendered = by_part.withColumn("rendered", _render_faithfully(F.col("role"), F.col("text")))
-
-    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    start = len(BEGIN) + F.coalesce(F.sum(F.length("rendered")).over(earlier), F.lit(0))
-    is_escaped = F.col("rendered") != _render(F.col("role"), F.col("text"), _as_it_is)
-    all_turns = F.sort_array(F.collect_list(F.struct("start", "role", "text", "rendered")))
-    gathered = (
-        rendered.withColumn("start", start)
-        .groupBy("conv_id", "part")
-        .agg(all_turns.alias("all"), F.count_if(is_escaped).alias("n_escaped"))
-        .withColumn("text", F.concat(F.lit(BEGIN), F.array_join("all.rendered", "")))
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    part = F.call_function("div", number, F.lit(turns_per_part)).alias("part")
+    # Inside a struct, null ids are equal in a join.
+    keyed = turns.select(F.struct("conv_id").alias("key"), part, number.alias("turn"), role, text)
+    long = materialize(keyed.filter(F.col("part") != 0).select("key").distinct())
+
+    # Only conversations of several parts are shuffled a second time.
+    of_long = _proven_parts(measured_join(keyed, long, ["key"], "left_semi"))
+    of_short = _proven_parts(measured_join(keyed, long, ["key"], "left_anti"))
+    gathered = of_long.groupBy("key").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    return gathered.union(of_short.select("key", F.array("part"))).select(
+        "key.conv_id",
+        F.concat(F.lit(BEGIN), F.array_join("parts.text", "")).alias("text"),
+        _joined_spans(F.col("parts")).alias("loss_spans"),
+        F.aggregate("parts.n_escaped", F.lit(0).cast("long"), add).alias("n_escaped"),
     )
-    expected = F.transform("all", lambda turn: _turn(turn["role"], turn["text"]))
-    failure = F.raise_error(F.format_string("conversation %s does not parse back", "conv_id"))
-    proven = F.when(parse_turns(F.col("text")) == expected, F.col("text")).otherwise(failure)
-    spans = _loss_spans(F.col("all")).alias("loss_spans")
-    return gathered.select("conv_id", "part", proven.alias("text"), spans, "n_escaped")
-
-
-def part_of_turn(turns_per_part: int) -> Column:
-    """The part of its conversation into which a turn goes."""
-    return F.call_function("div", _turn_number(), F.lit(turns_per_part))
 
 
 def parse_turns(transcript: Column) -> Column:
@@ -103,11 +95,21 @@ def parse_turns(transcript: Column) -> Column:
 def text_under_mask(transcript: Column, loss_spans: Column) -> Column:
     """What the model is trained to write: the unescaped text of all spans, with nothing between."""
 
-    def covered(span: Column) -> Column:
-        start, length = (span[name].cast("int") for name in ("start", "length"))
-        return unescape(transcript.substr(start + 1, length))
+    def covered(spans: Column) -> Column:
+        first, last = F.element_at(spans, 1), F.element_at(spans, -1)
+        stretch = _substring(transcript, first.start, last.start + last.length - first.start)
+
+        def texts(text: Column) -> Column:
+            cut = F.transform(spans, lambda s: _substring(text, s.start - first.start, s.length))
+            return F.transform(cut, unescape)
 
-    return F.array_join(F.transform(loss_spans, covered), "")
+        return F.flatten(F.transform(F.array(stretch), texts))
+
+    # Finding a code point takes a walk from the start, so spans are cut from shorter stretches.
+    firsts = F.sequence(F.lit(1), F.size(loss_spans), F.lit(TURNS_PER_PART))
+    runs = F.transform(firsts, lambda first: F.slice(loss_spans, first, TURNS_PER_PART))
+    joined = F.array_join(F.flatten(F.transform(runs, covered)), "")
+    return F.when(F.size(loss_spans) > 0, joined).otherwise("")
 
 
 def unescape(text: Column) -> Column:
@@ -116,8 +118,45 @@ def unescape(text: Column) -> Column:
     return text
 
 
-def _turn_number() -> Column:
-    return F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+def _proven_parts(turns: DataFrame) -> DataFrame:
+    """Each ``part`` of each conversation's ``key``: its number, text, loss spans and escapes."""
+    # Rendering comes after the shuffle, which would otherwise carry each text twice.
+    by_part = turns.repartition("key", "part")
+    rendered = by_part.withColumn("rendered", _render_faithfully(F.col("role"), F.col("text")))
+
+    in_order = Window.partitionBy("key", "part").orderBy("turn", "role", "text")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    is_escaped = F.col("rendered") != _render(F.col("role"), F.col("text"), _as_it_is)
+    all_turns = F.sort_array(F.collect_list(F.struct("start", "role", "text", "rendered")))
+    gathered = (
+        rendered.withColumn("start", F.zeroifnull(F.sum(F.length("rendered")).over(earlier)))
+        .groupBy("key", "part")
+        .agg(all_turns.alias("all"), F.count_if(is_escaped).alias("n_escaped"))
+        .withColumn("text", F.array_join("all.rendered", ""))
+    )
+    expected = F.transform("all", lambda turn: _turn(turn["role"], turn["text"]))
+    failure = F.raise_error(F.format_string("conversation %s does not parse back", "key.conv_id"))
+    proven = F.when(parse_turns(F.col("text")) == expected, F.col("text")).otherwise(failure)
+    spans = _loss_spans(F.col("all")).alias("loss_spans")
+    part = F.struct("part", proven.alias("text"), spans, "n_escaped")
+    return gathered.select("key", part.alias("part"))
+
+
+def _joined_spans(parts: Column) -> Column:
+    """The loss spans of successive parts, counted from the start of the transcript."""
+
+    def append(done: Column, part: Column) -> Column:
+        moved = F.transform(part.loss_spans, lambda s: s.withField("start", done.end + s.start))
+        end = done.end + F.length(part.text)
+        return F.struct(end.alias("end"), F.concat(done.spans, moved).alias("spans"))
+
+    no_spans = F.array().cast("array<struct<start:long,length:long>>").alias("spans")
+    begun = F.struct(F.lit(len(BEGIN)).cast("long").alias("end"), no_spans)
+    return F.aggregate(parts, begun, append)["spans"]
+
+
+def _substring(text: Column, start: Column, length: Column) -> Column:
+    return text.substr(start.cast("int") + 1, length.cast("int"))
 
 
 def _as_it_is(text: Column) -> Column:

@@ -1,63 +1,28 @@
 """Checksums of chat transcripts, by which a training run can verify what it was given."""
 
-from operator import add
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areascore.llm.chat import (
-    TURNS_PER_PART,
-    format_conversations,
-    parse_turns,
-    part_of_turn,
-    text_under_mask,
-)
-from areascore.operators.joins import measured_join
-from areascore.runtime.scratch import materialize
+from areascore.llm.chat import TURNS_PER_PART, format_conversations, parse_turns, text_under_mask
 
 
 def round_trip_digests(turns: DataFrame, *, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Format each conversation, and give counts and SHA-256 digests of what it parses back to.
 
-    A digest cannot be made from pieces, so the parts of a long conversation meet in one row. All
-    other conversations are spared that second shuffle. Odd rows are treated as in
-    :func:`areascore.llm.chat.format_conversations`.
+    Odd rows are treated as in :func:`areascore.llm.chat.format_conversations`.
     """
-    # Inside a struct, null ids are equal in a join.
-    keyed = turns.select("conv_id", "turn", "role", "text", F.struct("conv_id").alias("key"))
-    long = materialize(keyed.filter(part_of_turn(turns_per_part) != 0).select("key").distinct())
-
-    def recovered(how: str) -> DataFrame:
-        chosen = measured_join(keyed, long, ["key"], how)
-        transcripts = format_conversations(chosen, turns_per_part=turns_per_part)
-        return transcripts.select("conv_id", _parsed_part().alias("part"))
-
-    in_order = F.sort_array(F.collect_list("part")).alias("parts")
-    gathered = recovered("left_semi").groupBy("conv_id").agg(in_order)
-    whole = recovered("left_anti").select("conv_id", F.array("part"))
-    conversations = gathered.union(whole).select(
+    recovered = format_conversations(turns, turns_per_part=turns_per_part).select(
         "conv_id",
-        F.flatten("parts.turns").alias("turns"),
-        F.array_join("parts.trained", "").alias("trained"),
-        F.aggregate("parts.n_chars", F.lit(0).cast("long"), add).alias("formatted_chars"),
+        parse_turns(F.col("text")).alias("turns"),
+        text_under_mask(F.col("text"), F.col("loss_spans")).alias("trained"),
+        F.length("text").cast("long").alias("formatted_chars"),
     )
-    return conversations.select(
+    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    return recovered.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length("trained").cast("long").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",
     )
-
-
-def _parsed_part() -> Column:
-    """What one transcript holds, led by its part number so that parts sort in order."""
-    turns = parse_turns(F.col("text"))
-    lines = F.transform(turns, lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
-    return F.struct(
-        "part",
-        lines.alias("turns"),
-        text_under_mask(F.col("text"), F.col("loss_spans")).alias("trained"),
-        F.length("text").alias("n_chars"),
-    )

@@ -1,8 +1,11 @@
 import random
 from collections import defaultdict
 from hashlib import sha256
+from itertools import cycle
 
-from areascore.llm.chat import CONTROL_STRINGS, ESCAPES, format_conversations
+import pytest
+
+from areascore.llm.chat import CONTROL_STRINGS, ESCAPES, MARKERS, format_conversations
 from areascore.llm.chat_digests import round_trip_digests
 from tests.llm.corpora import odd_texts, with_clashes
 from tests.support import assert_rows, local_frame, physical_plan
@@ -61,14 +64,16 @@ def test_hostile_and_odd_turns_come_back_exactly(spark):
     assert_rows(digests.drop("formatted_chars"), expected_digests(rows))
 
 
-def test_a_long_conversation_is_split_into_parts_without_python(spark):
-    rows = [(1, turn, "user", "made up") for turn in range(10)]
-    transcripts = format_conversations(turns_of(spark, rows), turns_per_part=4)
-    assert sorted((t.part, t.text.count("[INST]")) for t in transcripts.collect()) == [
-        (0, 4),
-        (1, 4),
-        (2, 2),
-    ]
+@pytest.mark.parametrize("numbers", [[255, 256], [1000, 2000], [-300, None], range(1200)])
+def test_any_numbering_gives_one_transcript_without_python(spark, numbers):
+    roles = cycle(["user", "assistant"])
+    rows = [(1, number, next(roles), f"made up é{number}") for number in numbers]
+    transcripts = format_conversations(turns_of(spark, rows))
+    ((_, text, spans, _),) = transcripts.collect()
+    assert text == "<s>" + "".join(said.join(MARKERS[role]) for *_, role, said in rows)
+    assert [text[start : start + n] for start, n in spans] == [row[3] for row in rows[1::2]]
+    digests = round_trip_digests(turns_of(spark, rows))
+    assert_rows(digests.drop("formatted_chars"), expected_digests(rows))
     assert not any(name in physical_plan(transcripts) for name in ("Python", "Pandas", "InArrow"))
 
 
@@ -77,7 +82,7 @@ def test_short_and_long_conversations_count_all_their_characters(spark):
     rows += [(2, 0, "user", "made up"), (3, 9, "user", "made up")]
     digests = round_trip_digests(turns_of(spark, rows), turns_per_part=4)
     begin, turn = len("<s>"), len("[INST]made up[/INST]")
-    expected = [(conv_id, 6, 2 * begin + 6 * turn) for conv_id in (1, None)]
+    expected = [(conv_id, 6, begin + 6 * turn) for conv_id in (1, None)]
     expected += [(conv_id, 1, begin + turn) for conv_id in (2, 3)]
     assert_rows(digests.select("conv_id", "n_turns", "formatted_chars"), expected)
 
