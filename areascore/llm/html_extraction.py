@@ -10,8 +10,10 @@ A host is divided by a hash of the page id into cohorts of bounded size, each of
 own wrapper. So every page takes part, is parsed once, and a very large host fills many tasks.
 """
 
-from collections.abc import Sequence
-from itertools import chain, dropwhile
+import sys
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from itertools import dropwhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,6 +34,8 @@ CONTAINERS = frozenset("article center div form main section table tbody td tr".
 ARTICLE_TAGS = frozenset({"article", "main"})
 LISTS = frozenset({"div", "ol", "section", "ul"})
 RECORDS = frozenset({"article", "div", "li"})
+# What an author puts into the items of a list, such as the steps of a recipe.
+STEP_PARTS = frozenset({TEXT, "blockquote", "figure", "ol", "p", "pre", "table", "ul"})
 
 # A text is template if it stands in the same place on several pages, and on this share of all.
 TEMPLATE_SHARE = 0.3
@@ -72,11 +76,23 @@ def extract_main_text(
 def main_texts(sources: Sequence[str]) -> list[str]:
     """The article of each of some pages from one host. Their order does not matter."""
     roots = {source: parse_page(source) for source in sorted(set(sources))}
-    reader = _WrapperReader(infer_wrapper(list(roots.values())))
-    texts = {source: "\n".join(reader.article(root)) for source, root in roots.items()}
+    with _deeper_recursion(max(source.count("<") for source in roots)):
+        reader = _WrapperReader(infer_wrapper(list(roots.values())))
+        texts = {source: "\n".join(reader.article(root)) for source, root in roots.items()}
     return [texts[source] for source in sources]
 
 
+@contextmanager
+def _deeper_recursion(levels: int) -> Iterator[None]:
+    """Calls between Python functions use the heap, so a tree may be as deep as it has tags."""
+    before = sys.getrecursionlimit()
+    sys.setrecursionlimit(before + levels)
+    try:
+        yield
+    finally:
+        sys.setrecursionlimit(before)
+
+
 def _extract_cohort(cohort: pa.Table) -> pa.Table:
     texts = pa.array(main_texts(cohort["html"].to_pylist()), cohort.schema.field("html").type)
     return cohort.select(["page_id", "url"]).append_column("text", [texts])
@@ -114,6 +130,7 @@ class _WrapperReader:
         self._contents: dict[Term, _Contents] = {}
         self._weights: dict[Term, float] = {}
         self._repeated: set[Term] = set()
+        self._innermost: dict[Term, Node] = {}
         self._support = max(2, TEMPLATE_SHARE * len(wrapper.nodes))
         everything = self._tally(wrapper, repeats=False, may_vary=False)
         self._page_chars = everything.chars / len(wrapper.nodes)
@@ -128,7 +145,9 @@ class _WrapperReader:
         # Copies of one article under different addresses make the article itself look constant.
         contents = self._contents_of(region)
         is_copied = 2 * contents.template_chars >= contents.chars
-        texts = self._texts(region, with_template=is_copied)
+        texts: list[Node] = []
+        self._gather_backwards(region, is_copied, texts)
+        texts.reverse()
         return [node.text for node in (texts if is_copied else dropwhile(self._is_template, texts))]
 
     def _tally(self, term: Term, repeats: bool, may_vary: bool) -> _Contents:
@@ -151,7 +170,9 @@ class _WrapperReader:
             contents = _Contents(contents.chars, contents.link_chars, record_chars=contents.chars)
         elif repeats and _is_paragraph(term) and 2 * contents.link_chars < contents.chars:
             contents = contents._replace(paragraph_runs=1)
-        self._contents[term] = contents
+        self._contents[term], children = contents, term.nodes[0].children
+        only_child = len(children) == 1 and self._innermost[self._term_of[children[0]]]
+        self._innermost[term] = only_child or term.nodes[0]
         return contents
 
     def _weigh(self, term: Term, in_article: bool) -> float:
@@ -186,9 +207,7 @@ class _WrapperReader:
         box = term.nodes[0]
         if box.tag not in LISTS or not box.children or self._contents[term].may_hold_article:
             return False
-        caption = box.children[0]
-        while len(caption.children) == 1:
-            (caption,) = caption.children
+        caption = self._innermost[self._term_of[box.children[0]]]
         is_caption = self._is_template(caption) and not caption.link_chars
         return is_caption and announces_furniture(caption.text)
 
@@ -224,19 +243,18 @@ class _WrapperReader:
         share = MINOR_WEIGHT if declared else DOMINANT_SHARE
         return children[best] if weights[best] >= share * total else None
 
-    def _texts(self, node: Node, with_template: bool) -> list[Node]:
-        """The texts inside a node, outside furniture.
+    def _gather_backwards(self, node: Node, with_template: bool, texts: list[Node]) -> None:
+        """Append the texts inside a node and outside furniture, the last one first.
 
         A heading that all articles share, such as "Summary", stays with the text that follows it.
         """
-        if node.tag == TEXT:
-            return [node] if with_template or not self._is_template(node) else []
-        parts = [[]]
+        if node.tag == TEXT and (with_template or not self._is_template(node)):
+            texts.append(node)
+        n_texts = len(texts)
         for child in reversed(node.children):
-            introduces = child.tag in HEADINGS and bool(parts[-1])
-            is_read = self._term_of[child] in self._weights
-            parts.append(self._texts(child, with_template or introduces) if is_read else [])
-        return list(chain.from_iterable(reversed(parts)))
+            introduces, n_texts = child.tag in HEADINGS and len(texts) > n_texts, len(texts)
+            if self._term_of[child] in self._weights:
+                self._gather_backwards(child, with_template or introduces, texts)
 
     def _is_template(self, text: Node) -> bool:
         return self._contents_of(text).template_chars > 0
@@ -246,11 +264,14 @@ class _WrapperReader:
 
 
 def _is_record(term: Term) -> bool:
-    """Whether an element has fixed fields, like a comment, rather than being a headed section."""
-    tags = [inner.nodes[0].tag for _, inner in terms_inside(term)]
+    """Whether an element has fixed fields, like a comment, unlike a headed section or a step."""
+    element, fields = term.nodes[0], [inner.nodes[0] for _, inner in terms_inside(term)]
+    if element.tag == "li" and all(one.tag in STEP_PARTS and not one.names for one in fields):
+        return False
+    tags = [field.tag for field in fields]
     is_fixed = len(tags) > 1 and not any(group.repeated for group in term.groups)
     has_fields = is_fixed and tags[0] not in HEADINGS and set(tags) != {TEXT}
-    return term.nodes[0].tag in RECORDS and has_fields
+    return element.tag in RECORDS and has_fields
 
 
 def _is_paragraph(term: Term) -> bool:

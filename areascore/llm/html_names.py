@@ -1,7 +1,7 @@
 """What a page's markup calls an element, and whether that marks it as furniture of the site."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 HIDDEN, ASIDE, ADVERT = "hidden", "aside", "ad"
 # Words in a class, id or role that mark what surrounds an article.
@@ -11,12 +11,21 @@ FURNITURE_WORDS = frozenset(
 )
 # These also count as part of a longer word.
 FURNITURE_STEMS = re.compile(
-    "^ad(?:box|sby|sense|slot|space|unit)|"
-    "advert|banner|breadcrumb|comment(?!ary)|consent|cookie|copyright|footer|menu|^nav|nav$|"
+    "^ad(?:box|sby|sense|slot|space|unit)|^nav(?:bar|box|igation|item|link|list|wrap)|"
+    "advert|banner|breadcrumb|comment(?!ary)|consent|cookie|copyright|footer|menu|nav$|"
     "newsletter|notice|pagination|popup|promo|related|sidebar|sponsor|subscri|toolbar|widget"
 )
-# A longer caption is a sentence or a title, which may be about anything.
-MAX_CAPTION_WORDS = 2
+# Words that go with those without giving them a topic, as in "related stories" or "top menu".
+COMPANION_WORDS = frozenset(
+    "a and area article articles bar block bottom box buttons container content for form global "
+    "inline latest leave left links list main media more news our page panel post posts primary "
+    "reader readers recent right section site slot stories this thread to top user wrap wrapper "
+    "you your".split()
+)
+# Furniture words that are just as common in the title of a section.
+AMBIGUOUS_WORDS = frozenset("alert foot recommended related search share side social".split())
+# Elements whose id is usually made from their title, so that links can point to them.
+LINK_TARGETS = frozenset("article figure h1 h2 h3 h4 h5 h6 li p section table".split())
 
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 ADVERT_ATTRIBUTE = re.compile(r"data-ad(?:-|$)")
@@ -31,6 +40,8 @@ def names_of(tag: str, attributes: str) -> tuple[str, ...]:
     names = set(_words(tag) if is_custom(tag) else ())
     for name, *spellings in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(spellings)
+        if name == "id" and _is_topic(tag, _words(value)):
+            continue
         if name in ("class", "id", "itemprop", "role"):
             names.update(_words(MODIFIER.sub("", value)))
         elif name == "aria-label" and announces_furniture(value):
@@ -56,8 +67,19 @@ def marks_furniture(names: Iterable[str]) -> bool:
 
 
 def announces_furniture(caption: str) -> bool:
-    """Whether a text is a caption like "Advertisement" or "Related stories"."""
-    return len(caption.split()) <= MAX_CAPTION_WORDS and marks_furniture(_words(caption))
+    """Whether a text is a caption like "Related stories", and no title like "Related work"."""
+    return _is_only_furniture(_words(caption))
+
+
+def _is_only_furniture(words: Sequence[str]) -> bool:
+    telling = [word for word in words if word not in COMPANION_WORDS]
+    return bool(telling) and all(marks_furniture([word]) for word in telling)
+
+
+def _is_topic(tag: str, words: Sequence[str]) -> bool:
+    """Whether an id such as "side-effects" only happens to hold a word that marks furniture."""
+    could_be_title = tag in LINK_TARGETS or not marks_furniture(set(words) - AMBIGUOUS_WORDS)
+    return could_be_title and marks_furniture(words) and not _is_only_furniture(words)
 
 
 def _words(text: str) -> list[str]:

@@ -13,8 +13,8 @@ from dataclasses import dataclass, field
 from areascore.llm.html_names import ASIDE, HIDDEN, is_custom, marks_furniture, names_of
 
 TEXT = "#text"
-# Deeper tags only separate texts, as in browsers. This bounds recursion over the tree.
-MAX_DEPTH = 200
+# Eight digits already lie beyond Unicode, and Python refuses to convert thousands of them.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Elements by their role in the HTML standard.
 BLOCKS = frozenset(
@@ -68,7 +68,7 @@ class Node:
 
 
 def parse_page(source: str) -> Node:
-    """The root of a page's tree. Any input is accepted, in time linear in its length."""
+    """The root of a page's tree. Any input is accepted, however deep its nesting."""
     tree, position, unclosed = _TreeBuilder(), 0, set()
     while markup := MARKUP.search(source, position):
         tree.add_text(source[position : markup.start()])
@@ -114,7 +114,7 @@ class _TreeBuilder:
 
     def add_text(self, raw: str) -> None:
         if raw and not (self._phrase and self._phrase.is_hidden):
-            self._pieces.append(piece := html.unescape(raw))
+            self._pieces.append(piece := html.unescape(_with_short_references(raw)))
             self._has_unmarked_text |= not (self._phrase or piece.isspace())
             if self._in_link:
                 self._link_chars += len(" ".join(piece.split()))
@@ -129,10 +129,9 @@ class _TreeBuilder:
         elif tag in BLOCKS or _is_custom_furniture(tag, attributes):
             self._end_text()
             self._supply_end_tags(tag)
-            if len(self._path) < MAX_DEPTH:
-                self._path[-1].children.append(element := Node(tag, names_of(tag, attributes)))
-                self._path.append(element)
-                self._open[tag] += 1
+            self._path[-1].children.append(element := Node(tag, names_of(tag, attributes)))
+            self._path.append(element)
+            self._open[tag] += 1
 
     def close(self, tag: str) -> None:
         if tag == "a":
@@ -168,7 +167,7 @@ class _TreeBuilder:
         if self._path[-1].tag == "p" or self._path[-1].tag in HEADINGS:
             self._close_through(self._path[-1].tag)
         ended, limits = IMPLIED_ENDS.get(tag, ((), ()))
-        for element in reversed(self._path if ended else ()):
+        for element in reversed(self._path if any(map(self._open.get, ended)) else ()):
             if element.tag in ended:
                 self._close_through(element.tag)
             if element.tag in ended or element.tag in limits:
@@ -190,6 +189,10 @@ class _TreeBuilder:
             self._pieces, self._link_chars, self._has_unmarked_text = [], 0, False
 
 
+def _with_short_references(raw: str) -> str:
+    return LONG_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw
+
+
 def _is_custom_furniture(tag: str, attributes: str) -> bool:
     """Whether a tag like ``<cookie-notice>`` opens a block. Other made-up tags may be inline."""
     has_content = is_custom(tag) and not attributes.endswith("/")

@@ -146,9 +146,10 @@ def test_a_single_page_loses_all_but_unmarked_template_inside_its_article(layout
         ("<p title='a>b'>1 < 2<style>p{}</style><p style='display: none'>x", "1 < 2"),
         ("<nav>only a menu</nav><script>never closed <p>text", ""),
         ("plain text", "plain text"),
-        ("<div>" * 5000 + "deep", "deep"),
+        ("<div>" * 50_000 + "<nav>Home</nav><p>deep</p><footer>Fine print", "deep"),
+        (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000};", "\ufffd A \ufffd"),
     ],
-    ids=["references", "open tags", "attributes", "no article", "no markup", "deep nesting"],
+    ids=["references", "open tags", "attributes", "no article", "no markup", "deep", "digits"],
 )
 def test_markup_rules(source, text):
     assert main_texts([source]) == [text]
@@ -208,6 +209,25 @@ def test_an_untitled_article_survives_a_frame_that_looks_like_furniture(frame, n
     assert main_texts(sources) == ["\n".join(blocks) for blocks in articles]
 
 
+@pytest.mark.parametrize("n_pages", [1, 10])
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<section id=related-work><h2>Related work</h2><p>{}</p></section>",
+        "<section id=cookie-recipes><p>{}</p></section>",
+        "<div id=social-impact><p>{}</p></div><div class=naval-history><p>{}</p></div>",
+        "<h2 id=side-effects>Side effects</h2><p>{}</p>",
+        "<ol>" + "<li><p>{}</p><pre>{}</pre></li>" * 3 + "</ol>",
+    ],
+)
+def test_parts_of_an_article_that_resemble_furniture_are_kept(part, n_pages):
+    layout = f"<article><h1>{{}}</h1><p>{{}}</p>{part}<p>{{}}</p>"
+    articles = [layout.format(*(prose(20, 9 * n + k) for k in range(9))) for n in range(n_pages)]
+    furniture = "<section id=related-posts><p>{0}</section><div id=gpt-ad-1>{0}</div></article>"
+    sources = [article + furniture.format(prose(9, -n)) for n, article in enumerate(articles)]
+    assert main_texts(sources) == ["\n".join(re.findall(">([^<]+)", one)) for one in articles]
+
+
 def test_headings_that_all_articles_share_are_kept():
     layout = "<div><h2>Our site</h2><h1>{}</h1><p>{}<h2>{}</h2><p>{}<h2>Read on</h2><nav>Home</nav>"
     articles = [[prose(4, n), prose(30, n + 10), "Summary", prose(30, n + 20)] for n in range(6)]
