@@ -15,8 +15,9 @@ one pass over the corpus for each part.
 import string
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import cached_property, partial, reduce
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -35,11 +36,16 @@ from areascore.llm.corpus import (
     without_documents,
 )
 from areascore.llm.hamming_index import HammingIndex, block_flips
-from areascore.llm.words import chained, folding, split_words
+from areascore.llm.words import Words, chained, folding, split_words
 
 AT_PUNCTUATION = folding(string.whitespace + string.punctuation)
-# Latin-1 signs, general punctuation and ideographic punctuation, with their kinds of space.
-WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
+# Latin-1 signs, and general, ideographic and full-width punctuation, with their kinds of space.
+WIDE_PUNCTUATION = (
+    r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}\x{3008}-\x{3011}"
+    r"\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
+)
+# Thai, Lao, kana and Han are written without spaces, so each of their characters counts as a word.
+UNSPACED = r"[\x{E00}-\x{EFF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{20000}-\x{2FFFF}]"
 SCREEN_BITS = 22
 WINDOWS_AT_ONCE = 4096
 MATCH_SCHEMA = pa.schema(
@@ -61,12 +67,14 @@ class MatchRules:
     Its fingerprint must be within ``radius`` bits of the item's, and twice the weight that the two
     share must be at least ``min_similarity`` of their joint weight. At a similarity of 0.8,
     fingerprints differ in 13 bits on average and in at most 19 in 97 % of cases.
-    ``max_part_chars`` bounds the benchmark text that is sent to the executors at once.
+    An item of under ``min_passage_words`` stands in any corpus by chance, so it matches only a text
+    that has no other words. ``max_part_chars`` bounds the benchmark text that tasks get at once.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 19
+    min_passage_words: int = 3
     max_part_chars: int = 8 * 2**20
 
     def __post_init__(self) -> None:
@@ -110,13 +118,15 @@ def find_contamination(
 
     The columns are ``doc_id``, ``item_id``, and the ``first_word``, ``n_words`` and ``similarity``
     of the best window, the first if several tie. Case and punctuation are ignored. A document
-    shorter than an item is one window. Texts and items that are null or shorter than a shingle
-    match nothing, and a repeated row of the benchmark counts once.
-    See :mod:`areascore.llm.corpus` for other odd rows.
+    shorter than an item is one window. An item shorter than a shingle is a shingle of its own.
+    Texts and items that are null or have no word match nothing, and a repeated row of the benchmark
+    counts once. See :mod:`areascore.llm.corpus` for other odd rows.
     """
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
-    parts = (_Part(items, rules) for items in _bounded_parts(benchmark, rules.max_part_chars))
-    found = [store_pass(texts.mapInArrow(part.search, MATCH_COLUMNS)) for part in parts]
+    found = [
+        store_pass(texts.mapInArrow(partial(_search, parts=_by_width(items, rules)), MATCH_COLUMNS))
+        for items in _bounded_parts(benchmark, rules.max_part_chars)
+    ]
     return reduce(DataFrame.union, found)
 
 
@@ -127,10 +137,15 @@ def drop_contaminated(
     return without_documents(docs, find_contamination(docs, benchmark, rules))
 
 
-def shingles_of(texts: pa.Array, width: int) -> tuple[Shingles, np.ndarray]:
+def plain_words(texts: pa.Array) -> Words:
+    """The words of the texts, without case and punctuation."""
+    pattern = f"({UNSPACED})|{WIDE_PUNCTUATION}"
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), pattern, r" \1 ")
+    return split_words(spaced, AT_PUNCTUATION)
+
+
+def shingles_of(words: Words, width: int) -> tuple[Shingles, np.ndarray]:
     """The shingles of all texts end to end, and the offsets that delimit each text's."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_PUNCTUATION, " ")
-    words = split_words(plain, AT_PUNCTUATION)
     word_hashes, n_starts = words.hashes(), max(words.bounds[-1] - width + 1, 0)
     hashes = reduce(chained, (word_hashes[place : place + n_starts] for place in range(width)))
     counts = np.maximum(np.diff(words.bounds) - width + 1, 0)
@@ -181,12 +196,13 @@ class _ItemsOfSize:
 
 
 class _Part:
-    """Some of the benchmark's items, grouped by size and ready for searching."""
+    """Some items with shingles of one ``width``, grouped by size and ready for searching."""
 
-    def __init__(self, items: list[tuple[int, str]], rules: MatchRules) -> None:
+    def __init__(self, items: list[tuple[int, str]], rules: MatchRules, width: int) -> None:
+        self._whole_texts_only = width < min(rules.min_passage_words, rules.shingle_words)
+        rules = replace(rules, shingle_words=width)
         self._item_ids, self._rules = [item_id for item_id, _ in items], rules
-        texts = pa.array([text for _, text in items], pa.large_string())
-        shingles, bounds = shingles_of(texts, rules.shingle_words)
+        shingles, bounds = shingles_of(_words_of(items), rules.shingle_words)
         sizes = np.diff(bounds)
         self._by_size = {}
         for size in np.unique(sizes[sizes > 0]).tolist():
@@ -197,33 +213,56 @@ class _Part:
         listed = np.stack([shingles.hashes.view(np.int64), np.repeat(sizes, sizes)])
         self._listed, self._listed_sizes = np.unique(listed, axis=1).copy()
 
-    def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flips = block_flips(self._rules.radius)
-        may_be_listed = np.zeros(2**SCREEN_BITS, bool)
-        may_be_listed[self._listed >> (64 - SCREEN_BITS)] = True
-        for chunk in text_chunks(batches):
-            shingles, bounds = shingles_of(chunk["text"], self._rules.shingle_words)
-            places, sizes = self._shared(shingles.hashes.view(np.int64), may_be_listed)
-            cuts, rows = np.searchsorted(places, bounds), []
-            for doc in np.flatnonzero(np.diff(cuts)):
-                text, own = shingles.part(*bounds[doc : doc + 2]), slice(*cuts[doc : doc + 2])
-                for size in np.unique(sizes[own]).tolist():
-                    shared = places[own][sizes[own] == size] - bounds[doc]
-                    for no, window in self._by_size[size].best_windows(text, shared, flips).items():
-                        match = chunk["doc_id"][doc].as_py(), self._item_ids[no], *window
-                        rows.append(dict(zip(MATCH_SCHEMA.names, match)))
-            yield pa.RecordBatch.from_pylist(rows, MATCH_SCHEMA)
-
-    def _shared(
-        self, hashes: np.ndarray, may_be_listed: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def matches(self, doc_ids: pa.Array, words: Words) -> Iterator[tuple]:
+        """The rows of the result for some documents."""
+        shingles, bounds = shingles_of(words, self._rules.shingle_words)
+        places, sizes = self._shared(shingles.hashes.view(np.int64))
+        cuts = np.searchsorted(places, bounds)
+        is_eligible = np.diff(bounds) == 1 if self._whole_texts_only else True
+        for doc in np.flatnonzero((np.diff(cuts) > 0) & is_eligible):
+            text, own = shingles.part(*bounds[doc : doc + 2]), slice(*cuts[doc : doc + 2])
+            for size in np.unique(sizes[own]).tolist():
+                shared = places[own][sizes[own] == size] - bounds[doc]
+                windows = self._by_size[size].best_windows(text, shared, self._flips)
+                for number, window in windows.items():
+                    yield doc_ids[doc].as_py(), self._item_ids[number], *window
+
+    @cached_property
+    def _flips(self) -> np.ndarray:
+        return block_flips(self._rules.radius)
+
+    @cached_property
+    def _may_be_listed(self) -> np.ndarray:
+        screen = np.zeros(2**SCREEN_BITS, bool)
+        screen[self._listed >> (64 - SCREEN_BITS)] = True
+        return screen
+
+    def _shared(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of listed shingles, in order, each with a size of item that holds it."""
-        places = np.flatnonzero(may_be_listed[hashes >> (64 - SCREEN_BITS)])
+        places = np.flatnonzero(self._may_be_listed[hashes >> (64 - SCREEN_BITS)])
         low, high = (self._listed.searchsorted(hashes[places], end) for end in ("left", "right"))
         hits, repeats = places_within(high - low)
         return places[hits], self._listed_sizes[low[hits] + repeats]
 
 
+def _words_of(items: list[tuple[int, str]]) -> Words:
+    return plain_words(pa.array([text for _, text in items], pa.large_string()))
+
+
+def _by_width(items: list[tuple[int, str]], rules: MatchRules) -> list[_Part]:
+    widths = np.minimum(np.diff(_words_of(items).bounds), rules.shingle_words)
+    used = np.unique(widths[widths > 0]).tolist()
+    return [_Part(list(compress(items, widths == width)), rules, width) for width in used]
+
+
+def _search(batches: Iterable[pa.RecordBatch], parts: list[_Part]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        words = plain_words(chunk["text"])
+        matches = (match for part in parts for match in part.matches(chunk["doc_id"], words))
+        rows = [dict(zip(MATCH_SCHEMA.names, match)) for match in matches]
+        yield pa.RecordBatch.from_pylist(rows, MATCH_SCHEMA)
+
+
 def _bounded_parts(benchmark: DataFrame, max_chars: int) -> Iterator[list[tuple[int, str]]]:
     """Stream the distinct items in lists of about ``max_chars``; there is always one list."""
     items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))

@@ -75,10 +75,18 @@ def test_odd_rows_and_an_item_at_the_end_of_a_very_long_text(spark):
     docs = corpus(spark, [*enumerate(texts), (20, ITEMS[0]), (20, ITEMS[0]), (None, ITEMS[0])])
     benchmark = benchmark_of(spark, [(0, ITEMS[0]), (0, ITEMS[0]), (1, None), (2, ""), (3, "one")])
     expected = [(10, 0, 300_000, 14, 1.0), (20, 0, 0, 14, 1.0), (20, 0, 0, 14, 1.0)]
+    expected += [(doc_id, 3, 0, 1, 1.0) for doc_id in (3, 4)]
     assert_rows(find_contamination(docs, benchmark), expected)
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(10))
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == [0, 1, 2, *range(5, 10)]
+
+
+def test_short_items_and_those_without_spaces_are_found(spark):
+    items = [(1, "Who painted the moon?"), (2, "月亮是谁画的呢？"), (3, "the moon")]
+    texts = [planted(items[0][1], 7), f"他问：{items[1][1]}没人知道。", "who painted the", "The moon."]
+    found = find_contamination(corpus(spark, enumerate(texts)), benchmark_of(spark, items))
+    assert_rows(found, [(0, 1, 7, 4, 1.0), (1, 2, 2, 7, 1.0), (3, 3, 0, 2, 1.0)])
 
 
 def test_empty_tables_match_nothing(spark):
