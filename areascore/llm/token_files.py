@@ -31,6 +31,7 @@ from areascore.runtime.folders import Folder
 from areascore.runtime.limits import SHUFFLE_PARTITIONS
 
 MANIFEST = "manifest.parquet"
+STARTED = "_STARTED"
 MANIFEST_SCHEMA = (
     "part long, file string, first_doc_id long, last_doc_id long, n_documents long, "
     "start long, n_tokens long"
@@ -51,14 +52,12 @@ def write_token_files(
     """Encode every text, append ``end_id`` and write the ids in ascending order of ``doc_id``.
 
     Returns the manifest: one row per file, with its range of ids and the ``start`` and number of
-    its tokens. ``folder`` must be new or empty. A null or empty text is ``end_id`` alone. Rows that
-    share an id get a frame each, next to each other. An empty corpus gives an empty manifest.
-    See :mod:`areascore.llm.corpus` for other odd rows.
+    its tokens. ``folder`` must pass :func:`reserve_folder`. A null or empty text is ``end_id``
+    alone. Rows that share an id get a frame each, next to each other. An empty corpus gives an
+    empty manifest. See :mod:`areascore.llm.corpus` for other odd rows.
     """
     spark = docs.sparkSession
-    target = Folder(spark, folder)
-    if target.names():
-        raise FileExistsError(f"{folder} is not empty")
+    target = reserve_folder(spark, folder)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_type = np.dtype("<u2" if largest_id < 2**16 else "<u4")
@@ -78,10 +77,22 @@ def write_token_files(
     before = accumulate((sizes.get(part, 0) for part in range(len(cuts))), initial=0)
     part_start = F.get(constant_array(list(before), "bigint"), F.col("part").cast("int"))
     manifest = files.withColumn("start", part_start + F.col("start"))
-    manifest.write.parquet(f"{target.path}/{MANIFEST}")
+    draft = f"_{uuid4().hex}.unfinished"
+    manifest.write.parquet(f"{target.path}/{draft}")
+    target.move(draft, MANIFEST)
     return read_manifest(spark, folder)
 
 
+def reserve_folder(spark: SparkSession, folder: str) -> Folder:
+    """Mark a folder for token files. It must be empty, or marked by a run that did not finish."""
+    target = Folder(spark, folder)
+    if not (names := target.names()):
+        target.touch(STARTED)
+    elif MANIFEST in names or STARTED not in names:
+        raise FileExistsError(f"{folder} holds finished token files or something else")
+    return target
+
+
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a folder that :func:`write_token_files` finished."""
     return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{Folder(spark, folder).path}/{MANIFEST}")

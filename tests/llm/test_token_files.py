@@ -14,6 +14,7 @@ from areascore.llm import tokenizing
 from areascore.llm.seekable import DamagedFile, SeekableReader
 from areascore.llm.token_files import read_token_files, write_token_files
 from areascore.llm.tokenizing import Encoder
+from tests.faults import is_stopped
 from tests.llm.corpora import corpus, odd_texts, prose
 
 TRICKY_PIECES = [" ", " ", "\n", "\t", " ", " ", "\x1c", "\x85", "a", "The", "'s", "'", "7"]
@@ -95,6 +96,15 @@ def test_a_used_folder_is_left_alone(spark, folder):
         write_token_files(corpus(spark, []), str(folder), tokenizer_file(), end_id=0)
 
 
+def test_a_stopped_write_is_finished_by_running_it_again(spark, tmp_path):
+    def write():
+        write_token_files(corpus(spark, [(1, "a")]), str(tmp_path), tokenizer_file(), end_id=0)
+
+    assert is_stopped(write, at=0) and list(tmp_path.glob("*.zst"))
+    write()
+    assert read_token_files(spark, str(tmp_path)).select("doc_id", "n_tokens").collect() == [(1, 2)]
+
+
 def test_an_empty_corpus_gives_no_files(spark, tmp_path):
     assert write_token_files(corpus(spark, []), str(tmp_path), tokenizer_file(), end_id=0).isEmpty()
     assert read_token_files(spark, str(tmp_path)).collect() == []
