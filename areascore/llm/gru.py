@@ -1,4 +1,4 @@
-"""A bidirectional gated recurrent network that labels every byte of a window, in numpy.
+"""A bidirectional gated recurrent network that labels every byte of a text, in numpy.
 
 In each direction, with ``s(x) = (1 + tanh x) / 2`` as the logistic function::
 
@@ -8,7 +8,7 @@ In each direction, with ``s(x) = (1 + tanh x) / 2`` as the logistic function::
     state     = state + update * (candidate - state)
 
 A softmax over both directions' states gives the probabilities at a position. Both directions and
-all windows of a batch advance together, so a step is a few operations on large arrays.
+all texts of a batch advance together, so a step is a few operations on large arrays.
 """
 
 from collections.abc import Iterator
@@ -20,6 +20,8 @@ import numpy as np
 PADDING = 256
 N_SYMBOLS = 257
 N_GATES = 3
+# So many texts keep one step of the network inside a core's cache.
+TEXTS_AT_ONCE = 512
 # Adam's decay rates and guard against division by zero (Kingma and Ba, 2015).
 MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-8
 
@@ -52,20 +54,55 @@ def initial_network(n_classes: int, units: int, rng: np.random.Generator) -> Net
     return Network(embedding, weights(N_GATES, 2, units, units), weights(2, n_classes, units))
 
 
-def position_probabilities(network: Network, windows: np.ndarray) -> np.ndarray:
-    """For symbols of shape (position, window), probabilities of shape (position, class, window)."""
-    states = (step.state for step in _run(network, _both_directions(windows)))
-    return _softmax(np.stack([network.output @ state.mT for state in states]))
+def zero_state(network: Network, n_texts: int) -> np.ndarray:
+    """The state at both ends of each text, with the axes (direction, text, unit)."""
+    return np.zeros((2, n_texts, network.embedding.shape[-1]), network.embedding.dtype)
+
+
+def text_logits(network: Network, windows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For symbols of shape (window, position), logits of shape (window, class, position).
+
+    The ``bounds`` delimit the successive windows of each text, of which only the last is padded.
+    Each direction carries its state through all of them.
+    """
+    logits = np.zeros((len(windows), network.output.shape[1], windows.shape[1]), np.float16)
+    longest_first = np.argsort(-np.diff(bounds), kind="stable")
+    starts, ends = bounds[longest_first], bounds[longest_first + 1]
+    state = zero_state(network, len(starts))
+    for done in range(np.diff(bounds).max(initial=0)):
+        n_unfinished = np.count_nonzero(starts + done < ends)
+        for first in range(0, n_unfinished, TEXTS_AT_ONCE):
+            some = slice(first, min(first + TEXTS_AT_ONCE, n_unfinished))
+            ahead, behind = starts[some] + done, ends[some] - 1 - done
+            symbols = _both_directions(windows[ahead].T, windows[behind].T)
+            outputs = []
+            for step in _run(network, symbols, state[:, some]):
+                outputs.append(network.output @ step.state.mT)
+            state[:, some] = step.state
+            forwards, backwards = np.array(outputs).transpose(1, 3, 2, 0)
+            logits[ahead] += forwards
+            logits[behind] += backwards[..., ::-1]
+    return logits
+
+
+def softmax(logits: np.ndarray) -> np.ndarray:
+    """Probabilities along the second axis."""
+    powers = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return powers / powers.sum(axis=1, keepdims=True)
 
 
 def loss_and_gradients(
-    network: Network, windows: np.ndarray, labels: np.ndarray
-) -> tuple[float, Network]:
-    """The mean cross-entropy per byte, and its gradients by backpropagation through time."""
-    symbols = _both_directions(windows)
-    steps = list(_run(network, symbols))
+    network: Network, windows: np.ndarray, labels: np.ndarray, state: np.ndarray
+) -> tuple[float, Network, np.ndarray]:
+    """The mean cross-entropy per byte, and its gradients by backpropagation through time.
+
+    The symbols have the axes (position, window). The third result is the ``state`` after them.
+    """
+    symbols = _both_directions(windows, windows)
+    steps = list(_run(network, symbols, state))
     states = np.stack([step.state for step in steps])
-    probabilities = _softmax(network.output @ states.mT)
+    logits = network.output @ states.mT
+    probabilities = softmax(logits[:, 0] + logits[::-1, 1])
     is_true = labels[:, None, :] == np.arange(probabilities.shape[1])[:, None]
     shares = ((windows != PADDING) / np.sum(windows != PADDING))[:, None, :].astype(states.dtype)
     loss = -np.sum(shares * is_true * np.log(probabilities + np.finfo(states.dtype).tiny))
@@ -87,7 +124,8 @@ def loss_and_gradients(
         d_recurrent += before.mT @ d_products
         d_state = d_state * (1 - update) + (d_products @ network.recurrent.mT).sum(axis=0)
     d_embedding = np.stack([_sums_by_symbol(symbols, d_inputs[:, gate]) for gate in range(N_GATES)])
-    return float(loss), Network(d_embedding, d_recurrent, (d_logits @ states).sum(axis=0))
+    gradients = Network(d_embedding, d_recurrent, (d_logits @ states).sum(axis=0))
+    return float(loss), gradients, steps[-1].state
 
 
 class Adam:
@@ -111,14 +149,12 @@ class Adam:
             weights -= learning_rate * correction * mean / (np.sqrt(square) + EPSILON)
 
 
-def _both_directions(windows: np.ndarray) -> np.ndarray:
+def _both_directions(forwards: np.ndarray, backwards: np.ndarray) -> np.ndarray:
     """Rows of the embedding, by step, direction and window."""
-    return np.stack([windows, windows[::-1] + N_SYMBOLS], axis=1).astype(np.intp)
+    return np.stack([forwards, backwards[::-1] + N_SYMBOLS], axis=1).astype(np.intp)
 
 
-def _run(network: Network, symbols: np.ndarray) -> Iterator[_Step]:
-    units = network.embedding.shape[-1]
-    state = np.zeros((*symbols.shape[1:], units), network.embedding.dtype)
+def _run(network: Network, symbols: np.ndarray, state: np.ndarray) -> Iterator[_Step]:
     for current in symbols:
         gates, products = network.embedding.take(current, axis=1), state @ network.recurrent
         switches, candidate = gates[:2], gates[2]
@@ -135,14 +171,6 @@ def _run(network: Network, symbols: np.ndarray) -> Iterator[_Step]:
         state = after
 
 
-def _softmax(by_direction: np.ndarray) -> np.ndarray:
-    logits = by_direction[:, 0] + by_direction[::-1, 1]
-    logits -= logits.max(axis=1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
-    return logits
-
-
 def _sums_by_symbol(symbols: np.ndarray, values: np.ndarray) -> np.ndarray:
     units = values.shape[-1]
     cells = (symbols[..., None] * units + np.arange(units)).ravel()

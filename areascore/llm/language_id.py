@@ -1,11 +1,12 @@
 """Language identification by a bidirectional recurrent network over bytes.
 
 The network (:mod:`areascore.llm.gru`) is fitted on a bounded sample of labelled documents. It then
-reads every text from end to end, in windows of the length it was trained on, and gives each byte a
-probability for each language. A document's probabilities are the mean over all of its bytes.
-Prediction is one pass without a shuffle.
+reads every text from end to end in both directions, and gives each byte a probability for each
+language. A document's scores are the mean over all of its bytes, where a pair of bytes that the
+sample never had counts for next to nothing. Prediction is one pass without a shuffle.
 """
 
+import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -16,14 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areascore.llm import gru
-from areascore.llm.corpus import places_within, store_pass, text_chunks, texts_of, without_documents
+from areascore.llm.corpus import offsets_of, store_pass, text_chunks, texts_of, without_documents
 from areascore.llm.words import bytes_of
+from areascore.runtime.reporting import report
 
 UNDETERMINED = "und"
+# How often a training window changes the language, and how often it begins a text.
+SWITCH_CHANCE, START_CHANCE = 0.5, 0.25
 LETTER = r"\p{L}"
+UNKNOWN_WEIGHT = np.float32(0.01)
 MAX_LANGUAGES = 1000
-# So many windows keep one step of the network inside a core's cache.
 WINDOWS_AT_ONCE = 512
+# Bytes times languages of the texts that are read side by side. The longest of them sets the number
+# of steps, so fewer would be slower.
+LOGITS_AT_ONCE = 3 * 2**24
 
 
 @dataclass(frozen=True)
@@ -31,11 +38,12 @@ class Training:
     """How the network is fitted.
 
     It learns from at most ``max_documents`` documents, in about equal numbers per language, and
-    from each of them a stretch of ``excerpt_chars`` characters at a seeded place.
+    ``windows_per_document`` windows are drawn from anywhere in each. A window starts from the
+    state after another, mostly of its own language, or else from that at the end of a text.
     """
 
     max_documents: int = 4000
-    excerpt_chars: int = 512
+    windows_per_document: int = 8
     window_bytes: int = 64
     units: int = 16
     steps: int = 240
@@ -51,12 +59,13 @@ class LanguageModel:
     languages: tuple[str, ...]
     network: gru.Network | None
     window_bytes: int
+    known_pairs: np.ndarray | None = None
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, the most probable language ``lang_pred`` and its probability ``score``.
+        """``doc_id``, the most probable language ``lang_pred`` and its ``score``.
 
         A text that is null or has no letter is ``und`` with score 0, as is every text under a model
-        without languages. A tie goes to the language that sorts first.
+        without languages. One in an unknown script scores near 0. A tie goes to the first language.
         See :mod:`areascore.llm.corpus` for odd rows.
         """
         schema = "doc_id long, lang_pred string, score double"
@@ -69,20 +78,25 @@ class LanguageModel:
 
     def _pooled(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array([UNDETERMINED, *self.languages])
-        for chunk in text_chunks(batches):
+        for chunk in self._chunks(batches):
             data, offsets = bytes_of(chunk["text"])
             sums = np.zeros((len(chunk), len(names)))
-            for owners, is_text, probabilities in self._read(data, offsets):
-                np.add.at(sums[:, 1:], owners, (probabilities * is_text[:, None, :]).sum(axis=0).T)
+            for owners, windows, probabilities in self._read(data, offsets):
+                weights = np.where(self._is_known(windows), 1, UNKNOWN_WEIGHT)
+                votes = np.einsum("wcp,wp->wc", probabilities, weights * (windows != gru.PADDING))
+                np.add.at(sums[:, 1:], owners, votes)
             sums[~pc.match_substring_regex(chunk["text"], LETTER).to_numpy(False)] = 0
             scores = np.minimum(sums.max(axis=1) / np.maximum(np.diff(offsets), 1), 1)
             best = names.take(sums.argmax(axis=1))
             yield pa.record_batch({"doc_id": chunk["doc_id"], "lang_pred": best, "score": scores})
 
     def _runs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in self._chunks(batches):
             data, offsets = bytes_of(chunk["text"])
-            parts = [p.argmax(axis=1).T[is_text.T] for _, is_text, p in self._read(data, offsets)]
+            parts = [
+                probabilities.argmax(axis=1)[windows != gru.PADDING].astype(np.int16)
+                for _, windows, probabilities in self._read(data, offsets)
+            ]
             if not parts:
                 continue
             labels = np.concatenate(parts)
@@ -97,19 +111,29 @@ class LanguageModel:
                 }
             )
 
+    def _chunks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return text_chunks(batches, LOGITS_AT_ONCE // max(len(self.languages), 4))
+
     def _read(
         self, data: np.ndarray, offsets: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For successive windows: their texts, which positions hold text, and the probabilities."""
+        """For successive windows: their texts, their symbols and the probabilities."""
         if self.network is None:
             return
-        owners, places = places_within(-(-np.diff(offsets) // self.window_bytes))
-        starts = offsets[owners] + places * self.window_bytes
+        bounds = offsets_of(-(-np.diff(offsets) // self.window_bytes))
+        owners = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        windows = np.full((bounds[-1], self.window_bytes), gru.PADDING, np.int16)
+        for first, text in zip(bounds.tolist(), np.split(data, offsets[1:-1])):
+            windows[first:].ravel()[: len(text)] = text
+        logits = gru.text_logits(self.network, windows, bounds)
         for first in range(0, len(owners), WINDOWS_AT_ONCE):
             some = slice(first, first + WINDOWS_AT_ONCE)
-            windows = _windows(data, starts[some], offsets[owners[some] + 1], self.window_bytes)
-            probabilities = gru.position_probabilities(self.network, windows)
-            yield owners[some], windows != gru.PADDING, probabilities
+            yield owners[some], windows[some], gru.softmax(logits[some].astype(np.float32))
+
+    def _is_known(self, windows: np.ndarray) -> np.ndarray:
+        """Whether the sample had each byte after the one before it; for the first, after any."""
+        later = self.known_pairs[windows[:, :-1], windows[:, 1:]]
+        return np.column_stack([self.known_pairs.any(axis=0)[windows[:, 0]], later])
 
 
 def train_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -123,48 +147,61 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     if not languages:
         return LanguageModel((), None, training.window_bytes)
     data, offsets = bytes_of(sample["excerpt"].combine_chunks())
-    chances = 1 / (len(languages) * np.bincount(labels)[labels])
-    width, rng = training.window_bytes, np.random.default_rng(training.seed)
-    network = gru.initial_network(len(languages), training.units, rng)
-    optimizer = gru.Adam(network)
-    for step in range(training.steps):
-        rows = rng.choice(len(labels), training.batch_windows, p=chances)
-        first, end = offsets[rows], offsets[rows + 1]
-        starts = rng.integers(first, np.maximum(end - width, first), endpoint=True)
-        windows = _windows(data, starts, end, width)
-        targets = np.broadcast_to(labels[rows], windows.shape)
-        _, gradients = gru.loss_and_gradients(network, windows, targets)
-        optimizer.step(gradients, training.learning_rate * (1 - step / training.steps))
-    return LanguageModel(languages, network, width)
+    known_pairs = np.zeros((gru.N_SYMBOLS, gru.N_SYMBOLS), bool)
+    known_pairs[np.roll(data, 1), data] = True
+    network = _fit(data, offsets, np.bincount(labels), training)
+    return LanguageModel(languages, network, training.window_bytes, known_pairs)
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
-    """The documents for which the model finds a language with at least ``min_score``."""
+    """The documents for which the model finds a language with at least ``min_score``.
+
+    A model without languages cannot judge, so it rejects only the texts without a letter.
+    """
+    if not model.languages:
+        report("language_id", level=logging.WARNING, problem="no labelled text to learn from")
+        return without_documents(docs, texts_of(docs).filter(~F.col("text").rlike(LETTER)))
     is_rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
     return without_documents(docs, store_pass(model.predict(docs).filter(is_rejected)))
 
 
-def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
-    """Symbols by position and window, padded from each text's end on."""
-    places = starts + np.arange(width)[:, None]
-    return np.where(places < ends, data.take(places, mode="clip"), np.int16(gru.PADDING))
+def _fit(data: np.ndarray, offsets: np.ndarray, counts: np.ndarray, rules: Training) -> gru.Network:
+    """Train on excerpts that are sorted by language, with the given ``counts`` of each."""
+    size, width, rng = rules.batch_windows, rules.window_bytes, np.random.default_rng(rules.seed)
+    network = gru.initial_network(len(counts), rules.units, rng)
+    optimizer, state = gru.Adam(network), gru.zero_state(network, size)
+    labels = rng.integers(len(counts), size=size)
+    for step in range(rules.steps):
+        switches = rng.random(size) < SWITCH_CHANCE
+        labels = np.where(switches, rng.integers(len(counts), size=size), labels)
+        rows = offsets_of(counts)[labels] + rng.integers(counts[labels])
+        first, end = offsets[rows], offsets[rows + 1]
+        starts = rng.integers(first, np.maximum(end - width, first), endpoint=True)
+        places = starts + np.arange(width)[:, None]
+        windows = np.where(places < end, data.take(places, mode="clip"), np.int16(gru.PADDING))
+        state[:, rng.random(size) < START_CHANCE] = 0
+        targets = np.broadcast_to(labels, windows.shape)
+        _, gradients, state = gru.loss_and_gradients(network, windows, targets, state)
+        optimizer.step(gradients, rules.learning_rate * (1 - step / rules.steps))
+    return network
 
 
 def _balanced_sample(labelled: DataFrame, training: Training) -> pa.Table:
-    """At most ``max_documents`` rows of ``lang`` and ``excerpt``, sorted by both."""
+    """Rows of ``lang`` and ``excerpt`` from at most ``max_documents`` texts, sorted by both."""
     docs = texts_of(labelled, F.col("lang").cast("string")).dropna(subset="lang")
     counts = dict(docs.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
     sizes = F.create_map(*(F.lit(value) for pair in counts.items() for value in pair))
-    lot = F.xxhash64(F.lit(training.seed), "doc_id")
+    lot, per_document = F.xxhash64(F.lit(training.seed), "doc_id"), training.windows_per_document
     # A document's expected place in a shuffle of its own language.
     place = (lot / 2.0**64 + 0.5) * (sizes.cast("map<string, long>")[F.col("lang")] - 1)
-    spare = F.greatest(F.length("text") - training.excerpt_chars, F.lit(0))
-    excerpt = F.substring("text", F.pmod(lot, spare + 1).cast("int") + 1, training.excerpt_chars)
+    spare = F.greatest(F.length("text") - training.window_bytes, F.lit(0))
+    starts = (F.pmod(F.xxhash64(lot, F.lit(n)), spare + 1) for n in range(per_document))
+    cut = (F.substring("text", start.cast("int") + 1, training.window_bytes) for start in starts)
     drawn = docs.filter(place < training.max_documents / max(len(counts), 1))
-    excerpts = drawn.select("lang", excerpt.alias("excerpt"), place.alias("place"))
-    distinct = excerpts.filter(F.col("excerpt").rlike(LETTER)).groupBy("lang", "excerpt")
-    first = distinct.agg(F.min("place").alias("place")).orderBy("place", "lang", "excerpt")
-    sample = first.limit(training.max_documents).toArrow()
+    windows = drawn.select("lang", place.alias("place"), F.array(*cut).alias("all"))
+    bounded = windows.orderBy("place", "lang", "all").limit(training.max_documents)
+    excerpts = bounded.select("lang", F.explode("all").alias("excerpt"))
+    sample = excerpts.filter(F.col("excerpt").rlike(LETTER)).distinct().toArrow()
     return sample.sort_by([("lang", "ascending"), ("excerpt", "ascending")])

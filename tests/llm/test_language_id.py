@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -37,21 +38,40 @@ def test_gradients_equal_finite_differences():
     network.embedding[:, [gru.PADDING, gru.N_SYMBOLS + gru.PADDING]] = 0
     windows, labels = rng.integers(0, 3, (6, 5)), rng.integers(0, 3, (6, 5))
     windows[4:, 0] = gru.PADDING
-    _, gradients = gru.loss_and_gradients(network, windows, labels)
+    state = rng.normal(0, 0.5, (2, 5, 4))
+    _, gradients, _ = gru.loss_and_gradients(network, windows, labels, state)
     for weights, gradient in zip(network, gradients):
         for place in map(tuple, rng.permutation(np.argwhere(gradient))[:25]):
             losses = []
             for change in (1e-6, -2e-6, 1e-6):
                 weights[place] += change
-                losses.append(gru.loss_and_gradients(network, windows, labels)[0])
+                losses.append(gru.loss_and_gradients(network, windows, labels, state)[0])
             assert gradient[place] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-7)
 
 
-def test_padding_changes_no_probability(model):
-    window = np.frombuffer(b"abc dcb", np.uint8).astype(int)[:, None]
-    padded = np.vstack([window, np.full((9, 1), gru.PADDING)])
-    expected = gru.position_probabilities(model.network, window)
-    assert gru.position_probabilities(model.network, padded)[:7] == pytest.approx(expected)
+def plain_logits(network, text):
+    """The network run over a whole text, one byte and one direction at a time."""
+    logits = np.zeros((len(text), network.output.shape[1]))
+    for direction, places in enumerate([range(len(text)), reversed(range(len(text)))]):
+        state = np.zeros(network.embedding.shape[-1])
+        for place in places:
+            read = network.embedding[:, direction * gru.N_SYMBOLS + text[place]]
+            recalled = state @ network.recurrent[:, direction]
+            update, reset = (1 + np.tanh(read[:2] + recalled[:2])) / 2
+            state = (1 - update) * state + update * np.tanh(read[2] + reset * recalled[2])
+            logits[place] += network.output[direction] @ state
+    return logits
+
+
+def test_windows_and_padding_change_nothing_against_a_plain_loop(model, monkeypatch):
+    monkeypatch.setattr(gru, "TEXTS_AT_ONCE", 2)
+    texts = [f"{text_in('up', n)}{text_in('down', n)}".encode() for n in (1, 9, 0, 4, 2)]
+    padded = [[*text, *[gru.PADDING] * (-len(text) % 5)] for text in texts]
+    bounds = np.cumsum([0, *map(len, padded)]) // 5
+    logits = gru.text_logits(model.network, np.array(sum(padded, [])).reshape(-1, 5), bounds)
+    for text, first in zip(texts, bounds):
+        own = logits[first:].transpose(0, 2, 1).reshape(-1, 2)[: len(text)]
+        assert own == pytest.approx(plain_logits(model.network, text), abs=0.02)
 
 
 def test_the_order_of_bytes_and_the_whole_text_decide(spark, model):
@@ -93,6 +113,12 @@ def test_partitioning_does_not_change_the_model(labelled, model):
 def test_without_labels_nothing_is_identified(spark):
     docs = corpus(spark, [(1, "some text", None)], ", lang string")
     assert train_language_model(docs).predict(docs).collect() == [(1, "und", 0.0)]
+    assert drop_unidentified(docs, train_language_model(docs), 0.4).count() == 1
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = replace(model, network=model.network._replace(output=0 * model.network.output))
+    assert undecided.predict(corpus(spark, [(1, "abc")])).collect() == [(1, "down", 0.5)]
 
 
 def test_held_out_sample_documents_are_identified(spark):

@@ -4,7 +4,7 @@ import corpus_pipeline
 from areascore.llm.corpus import read_table
 from areascore.runtime.scratch import materialize
 from tests.llm.corpora import corpus, odd_texts, prose
-from tests.support import local_frame
+from tests.support import local_frame, sample_dir
 
 ITEM = prose(30, 999)
 CLEAN = {number: prose(150, number) for number in range(1, 25)} | {25: odd_texts()[-1]}
@@ -43,6 +43,16 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path):
     assert ids["token_files"] == ids["source_mixing"]
 
 
+def test_the_language_stage_keeps_taught_languages_and_drops_other_scripts(spark):
+    data_dir = sample_dir("sf0.001")
+    # Made-up sentences in Russian and Japanese.
+    texts = [(-1, "Сегодня мы гуляли по старому городу. " * 9), (-2, "今日は古い町を歩きました。" * 9)]
+    foreign = local_frame(spark, texts, "doc_id long, text string")
+    docs = read_table(spark, data_dir, "documents").unionByName(foreign, allowMissingColumns=True)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, data_dir)
+    assert {row.doc_id for row in docs.join(kept, "doc_id", "left_anti").collect()} == {-1, -2}
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, []))
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
