@@ -12,6 +12,7 @@ from areascore.llm.language_id import drop_unidentified, train_language_model
 from areascore.llm.mixing import plan_mix
 from areascore.llm.queries import MIX_RULES, rotating_weights, tokenize_and_verify
 from areascore.llm.simhash import drop_near_duplicates
+from areascore.llm.token_files import reserve_folder
 from areascore.runtime.scratch import materialize
 
 # A text that is half one known language and half another still reaches this.
@@ -19,32 +20,50 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and those in no language that the labelled documents teach.
+    """Drop texts without letters, in a script that no labelled text has, or in no clear language.
 
-    If no document has a ``lang``, nothing can be identified and nothing is kept.
+    Null and empty texts and rows without an id go, and long texts are judged whole. A null ``lang``
+    teaches nothing; if all are null, every text with a letter stays. Repeated rows stay or go
+    together, a tie between two languages passes, and no rows give none. Other columns pass through.
     """
     return drop_unidentified(docs, train_language_model(docs), MIN_LANGUAGE_SCORE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of copies and near copies, and a repeated row once."""
+    """Keep the least id of each group of copies and near copies, and a repeated row once.
+
+    Null and empty texts are copies of one another, long texts are fingerprinted whole, and rows
+    without an id go. No rows give none. Other columns pass through.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item. An empty benchmark drops none."""
+    """Drop documents that contain a benchmark item, anywhere in a text of any length.
+
+    Null and empty texts stay, rows without an id go, and rows that share one stay or go together.
+    An empty benchmark drops nothing, and no rows give none. Other columns pass through.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and drop documents until each source has its weight. Texts without words go."""
+    """Repeat and drop whole documents, however long, until each source has its weight.
+
+    Texts without words and rows without an id go, null is a source of its own, and a repeated row
+    counts each time. Ties go to the earlier source. No rows give none. Other columns pass through.
+    """
     return plan_mix(docs, rotating_weights, MIX_RULES).documents(docs)
 
 
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the token files, and return each copy's place and checksum as read back from them."""
+    """Write the token files, and return each copy's place and checksum as read back from them.
+
+    A null or empty text is the end id alone, long texts are encoded whole, and rows without an id
+    go. Rows that share an id follow one another. No rows give none. Other columns are not read.
+    """
     return tokenize_and_verify(docs, output_dir)
 
 
@@ -64,6 +83,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     without a ``doc_id`` are left out, extra columns pass through, and no documents give no rows.
     """
     docs = read_table(spark, sf_dir, "documents")
+    if output_dir:
+        reserve_folder(spark, output_dir)
     *filters, (_, write) = STAGES
     for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
