@@ -15,7 +15,7 @@ from areascore.plans.stored import stored_sales, stored_star
 from areascore.runtime.limits import stored_bytes
 from areascore.runtime.reporting import observed, report
 from areascore.sources import tables
-from areascore.sources.layout import bucket_count
+from areascore.sources.layout import bucket_count, in_buckets
 from areascore.sources.score_csv import export_scores
 from areascore.sources.tables import Table
 from areascore.sources.warehouse import Warehouse
@@ -181,11 +181,13 @@ class Builder:
     def _store(
         self, table: Table, rows: DataFrame, bucketed: bool = True, **counts: Column
     ) -> dict[str, int]:
-        """Replace a table, and keep its ``n_stored`` and other ``counts``, taken during the write."""
+        """Replace a table, and keep its ``n_stored`` and other ``counts`` from the writers."""
         named = (count.alias(name) for name, count in counts.items())
         written, warehouse = Observation(), self.warehouse
-        counted = table.conform(rows).observe(written, F.count("*").alias("n_stored"), *named)
         buckets = warehouse.figures(tables.SUBURBS_BY_ID).get("buckets") if bucketed else None
+        dealt = in_buckets(table.conform(rows), buckets) if buckets else table.conform(rows)
+        # Before the shuffle, rows would be counted again whenever a lost executor's work is redone.
+        counted = dealt.observe(written, F.count("*").alias("n_stored"), *named)
         with warehouse.publication():
             warehouse.replace(table, counted, buckets)
             figures = dict.fromkeys(["n_stored", *counts], 0) | observed(written)
@@ -194,8 +196,8 @@ class Builder:
 
     def _store_dimensions(self) -> None:
         suburbs, warehouse = self.store_suburbs(), self.warehouse
-        n_suburbs = warehouse.figures(tables.DIM_SUBURB)["n_in_scope"]
-        warehouse.replace(tables.SUBURBS_BY_ID, suburbs, bucket_count(warehouse.spark, n_suburbs))
+        buckets = bucket_count(warehouse.spark, warehouse.figures(tables.DIM_SUBURB)["n_in_scope"])
+        warehouse.replace(tables.SUBURBS_BY_ID, in_buckets(suburbs, buckets), buckets)
         warehouse.annotate(tables.DIM_SUBURB, has_bucketed_copy=True)
 
     def _finish(self) -> None:

@@ -1,8 +1,8 @@
 """A stored build that follows corrected sale records, one delivery at a time.
 
 Beside the usual outputs, the folder keeps each sale's winning record and the number of sales at
-each price. So a delivery needs none of the earlier ones: it withdraws the staged rows of the records
-that it beats, and adds its own. All tables change in one publication.
+each price. So a delivery needs none of the earlier ones: it withdraws the staged rows of the
+records that it beats, and adds its own. All tables change in one publication.
 """
 
 from collections.abc import Sequence
@@ -46,7 +46,7 @@ STAGES_WITHOUT_SALES = ("suburbs", "census", "crime", "commute")
 
 
 class CorrectedBuild:
-    """The build in ``output_dir``. If there is none, one without sales is made from ``data_dir``."""
+    """The build in ``output_dir``. A new one is begun, without sales, from ``data_dir``."""
 
     def __init__(
         self,
@@ -88,7 +88,7 @@ class CorrectedBuild:
         report("delivery_applied", delivery=delivery, output=warehouse.root)
 
     def _staged_changes(self, records: DataFrame, delivery: str) -> DataFrame:
-        """Store the new winners, and return the ``n_copies`` that each staged row gains or loses."""
+        """Store the new winners, and return the ``n_copies`` that staged rows gain or lose."""
         has_key = deliveries.has_sale_key()
         arrived = materialize(deliveries.winning_records(records.filter(has_key)))
         known = self.warehouse.read_touched(WINNING_RECORDS, arrived)
@@ -98,7 +98,8 @@ class CorrectedBuild:
         counted = swaps.unionByName(records.filter(~has_key).withColumn("n_copies", F.lit(1)))
         valid = sales.valid_sales(counted, self.settings, self.settings.history)
         staged = sales.stage_sales(valid, self.warehouse.read(tables.DIM_SUBURB))
-        columns = (F.col(name).cast(kind).alias(name) for name, kind in STAGED_SALES.columns.items())
+        kinds = STAGED_SALES.columns.items()
+        columns = (F.col(name).cast(kind).alias(name) for name, kind in kinds)
         net = staged.groupBy(*columns).agg(F.sum("n_copies").alias("n_copies"))
         return materialize(net.filter(F.col("n_copies") != 0))
 

@@ -39,7 +39,7 @@ def publish_build(
 ) -> DataFrame:
     """Build all nine outputs out of sight, publish them together, and return their control totals.
 
-    Unlike after ``full_rebuild``, readers never see tables of two builds side by side, but a stopped
+    Unlike after ``full_rebuild``, readers never see tables of two builds at once, but a stopped
     run has to start again. A ``backdated`` build uses only the sales delivered before its date.
     """
     warehouse = Warehouse(spark, output_dir, settings)

@@ -2,8 +2,10 @@
 
 import os
 from collections import defaultdict
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from pathlib import Path, PurePosixPath
+from threading import Lock
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -13,6 +15,7 @@ from areascore.runtime.folders import Folder
 
 # Per output folder, the paths that this process made in it. Those of folders end in a slash.
 _MADE: defaultdict[str, set[str]] = defaultdict(set)
+_THREADS = Lock()
 
 
 def output_folder(spark: SparkSession, path: str) -> "OutputFolder":
@@ -30,6 +33,12 @@ class OutputFolder(Folder):
         self._spark = spark
         self._made = _MADE[self.qualified_path]
 
+    @contextmanager
+    def locked(self) -> Iterator[None]:
+        """Keep other writers waiting: those of this process, and on a mounted folder all."""
+        with _THREADS:
+            yield
+
     def data_files(self, folder: str) -> set[str]:
         """The files under a folder, less those that readers skip for a leading '_' or '.'."""
         paths = map(PurePosixPath, self._files_under(folder))
@@ -80,7 +89,7 @@ class OutputFolder(Folder):
             self._made.discard(own)
 
     def _made_under(self, folder: str) -> list[str]:
-        return [path for path in self._made if path.startswith(f"{folder}/")]
+        return [path for path in tuple(self._made) if path.startswith(f"{folder}/")]
 
     def _files_under(self, folder: str) -> list[str]:
         found = []
@@ -119,6 +128,12 @@ class MountedFolder(OutputFolder):
         super().__init__(spark, path)
         self._local = Path(self._fs.makeQualified(self._root).toUri().getPath())
 
+    @contextmanager
+    def locked(self) -> Iterator[None]:
+        with super().locked(), self._with_parents("_lock").open("a") as lock:
+            os.lockf(lock.fileno(), os.F_LOCK, 0)
+            yield
+
     def link(self, path: str, target: str) -> None:
         """Create or redirect a symbolic link in one step. It stays valid if the folder is moved."""
         draft = _draft_of(path)

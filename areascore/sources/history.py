@@ -1,4 +1,4 @@
-"""The builds that an output folder keeps, with their settings: listing, undoing and pruning them."""
+"""The builds that an output folder keeps, with their settings: listing, undoing and pruning."""
 
 from dataclasses import dataclass, replace
 from itertools import takewhile
@@ -70,6 +70,8 @@ class BuildHistory:
             raise ValueError(f"at least one build must be kept, not {keep}")
         builds, current = self.builds(), self._releases.current()
         kept = [build.number for build in builds if build.is_current or build in builds[-keep:]]
+        if not builds:
+            raise InputError(f"{self.root} keeps no build")
         if kept != list(current.builds):
             alone = {table: replace(current.tables[table], previous=None) for table in BUILD_TABLES}
             self._releases.publish(alone, builds=kept)

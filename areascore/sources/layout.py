@@ -1,4 +1,4 @@
-"""How the rows of a stored table are laid out in Parquet files, so that later work can skip some."""
+"""How the rows of a stored table are laid out in Parquet files, so that readers can skip some."""
 
 import math
 import re
@@ -76,10 +76,15 @@ def bucket_count(spark: SparkSession, n_suburbs: int) -> int:
     return max(math.ceil(n_suburbs / BUCKET_ROWS.get(spark)), 1)
 
 
+def in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
+    """The rows with a partition for each bucket, so that each bucket gets one file."""
+    return rows.repartition(buckets, BUCKET_KEY)
+
+
 def write_bucketed(table: Table, rows: DataFrame, buckets: int, path: str) -> None:
-    """Write one file per hash bucket of ``suburb_id``. To other tools they are plain Parquet."""
-    spark, dealt = rows.sparkSession, table.conform(rows).repartition(buckets, BUCKET_KEY)
-    writer = dealt.write.bucketBy(buckets, BUCKET_KEY).sortBy(BUCKET_KEY)
+    """Write files by hash bucket of ``suburb_id``. To other tools they are plain Parquet."""
+    spark = rows.sparkSession
+    writer = table.conform(rows).write.bucketBy(buckets, BUCKET_KEY).sortBy(BUCKET_KEY)
     with _catalog_name(spark) as name:
         writer.saveAsTable(name, "parquet", path=Folder(spark, path).qualified_path)
     _describe_if_empty(spark, table, path)

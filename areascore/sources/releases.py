@@ -7,8 +7,8 @@
     <root>/_releases/<number>/           the records of it and of the builds that are kept
     <root>/_versions/<table>/<version>/  data files, which never change once they are written
 
-A folder must have one writer at a time. Storage is freed only where this run wrote it; what earlier
-runs left is listed for the owner of the folder.
+Each table must have one writer at a time, and so must a whole folder that is not mounted. Storage
+is freed only where this run wrote it; what earlier runs left is listed for the folder's owner.
 """
 
 import json
@@ -107,40 +107,27 @@ class Releases:
         *,
         as_build: bool = False,
         builds: Sequence[int] | None = None,
-    ) -> Release:
+    ) -> None:
         """Switch to a release with some entries changed, and perhaps another list of builds."""
-        before = self.current()
-        number = max(map(int, filter(str.isdigit, self.folder.names(RELEASES))), default=0) + 1
-        tables = dict(before.tables)
-        for table, entry in entries.items():
-            shown = tables.get(table, Entry()).version
-            tables[table] = entry if entry.version == shown else replace(entry, previous=shown)
-        builds = [*(before.builds if builds is None else builds), *([number] if as_build else [])]
-        release = Release(number, tables, builds)
-
-        self.folder.note_made(_folder_of(number))
-        self.folder.write_text(f"{_folder_of(number)}/{RECORD}", json.dumps(asdict(release)))
-        try:
-            self.switch.show(_folder_of(number), release.versions)
-        except BaseException:
-            if before.number:
-                withdrawn = dict.fromkeys(entries) | before.versions
-                self.switch.show(_folder_of(before.number), withdrawn)
-            raise
-        return release
+        with self.folder.locked():
+            before, number = self.current(), max(self._numbers(), default=0) + 1
+            tables = dict(before.tables)
+            for table, entry in entries.items():
+                shown = before.versions.get(table)
+                tables[table] = entry if entry.version == shown else replace(entry, previous=shown)
+            kept = before.builds if builds is None else builds
+            self._switch_to(Release(number, tables, [*kept, number] if as_build else kept), before)
 
     def free(self, tables: Iterable[str]) -> None:
         """Remove this run's superseded records and versions, but for each table's previous one."""
-        current = self.current()
-        for table in tables:
-            spared = current.tables.get(table, Entry()).previous
-            for path in self.superseded(table, spared):
-                self.folder.remove_made(path)
-        # A reader may still be on its way through the release before this one.
-        needed = {current.number, current.number - 1, *current.builds}
-        for name in filter(str.isdigit, self.folder.names(RELEASES)):
-            if int(name) not in needed:
-                self.folder.remove_made(_folder_of(int(name)))
+        with self.folder.locked():
+            current = self.current()
+            for table in tables:
+                for path in self.superseded(table, current.tables.get(table, Entry()).previous):
+                    self.folder.remove_made(path)
+            # A reader may still be on its way through the release before this one.
+            for number in self._numbers() - {current.number, current.number - 1, *current.builds}:
+                self.folder.remove_made(_folder_of(number))
 
     def superseded(self, table: str, spared: str | None = None) -> list[str]:
         """The paths of a table's versions that neither the current release nor a build needs."""
@@ -154,6 +141,21 @@ class Releases:
         paths = (home_of(table, name) for name in self.folder.names(home_of(table, "")))
         return [path for path in paths if path not in needed]
 
+    def _switch_to(self, release: Release, before: Release) -> None:
+        folder = _folder_of(release.number)
+        self.folder.note_made(folder)
+        self.folder.write_text(f"{folder}/{RECORD}", json.dumps(asdict(release)))
+        try:
+            self.switch.show(folder, release.versions)
+        except BaseException:
+            if before.number:
+                restored = dict.fromkeys(release.tables) | before.versions
+                self.switch.show(_folder_of(before.number), restored)
+            raise
+
+    def _numbers(self) -> set[int]:
+        return {int(name) for name in self.folder.names(RELEASES) if name.isdigit()}
+
     def _read(self, folder: str) -> Release:
         text = self.folder.read_text(f"{folder}/{RECORD}")
         if text is None:

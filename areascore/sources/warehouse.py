@@ -21,7 +21,7 @@ from areascore.runtime.scratch import reusable, scratch_path
 from areascore.sources import layout
 from areascore.sources.inputs import InputError
 from areascore.sources.releases import Entry, Releases, Writer
-from areascore.sources.switching import Version
+from areascore.sources.switching import KeyRanges, Version
 from areascore.sources.tables import Table
 
 
@@ -59,7 +59,8 @@ class Warehouse:
                 self.releases.publish(changed, as_build=self._is_build)
         finally:
             self._pending = None
-            self.releases.free(changed)
+            if changed:
+                self.releases.free(changed)
 
     def publish(
         self, table: Table, write: Writer, batch: str | None = None, kept: Iterable[str] = ()
@@ -69,6 +70,7 @@ class Warehouse:
         A named ``batch`` continues the table instead, and its ``kept`` files stay.
         """
         with self.publication():
+            # Listing the table now gets its files freed if the write fails.
             entry = self._pending[table.name] = self._entry(table)
             base = self._version(table) if batch else None
             version = self.releases.add_version(table.name, write, base, kept)
@@ -77,7 +79,7 @@ class Warehouse:
         return self.path(table)
 
     def replace(self, table: Table, rows: DataFrame, buckets: int | None = None) -> DataFrame:
-        """Create or replace ``table``, perhaps in ``buckets`` by suburb, and return a scan of it."""
+        """Create or replace ``table``, perhaps in ``buckets`` by suburb, and return its rows."""
         with self.publication():
             if buckets:
                 self.publish(table, partial(layout.write_bucketed, table, rows, buckets))
@@ -108,7 +110,7 @@ class Warehouse:
     def revise(
         self, table: Table, touched: DataFrame, change: Callable[[DataFrame], DataFrame], batch: str
     ) -> None:
-        """Replace the rows of :meth:`read_touched` by their ``change``, unless ``batch`` is done."""
+        """Replace the rows of :meth:`read_touched` by their ``change``, once for each ``batch``."""
         with self.publication():
             if not self.has_batch(table, batch):
                 files = self._files(table)
@@ -172,7 +174,7 @@ class Warehouse:
         return self._scan(table, self._version(table).added)
 
     def read_bucketed(self, table: Table) -> DataFrame:
-        """Like :meth:`read`, but a join on ``suburb_id`` makes use of the table's buckets, if any."""
+        """Like :meth:`read`, but a join on ``suburb_id`` uses the table's buckets, if any."""
         buckets, files = self.figures(table).get("buckets"), self._files(table)
         if buckets and all(map(layout.is_bucket_file, files)):
             (folder,) = self._locate(table, files)
@@ -216,7 +218,8 @@ class Warehouse:
 
     def locations(self, table: Table) -> list[str]:
         """The paths that hold the table's files now; none if it does not exist."""
-        return [path for paths in self._locate(table, self._files(table)).values() for path in paths]
+        found = self._locate(table, self._files(table))
+        return [path for paths in found.values() for path in paths]
 
     def superseded(self, table: Table) -> list[str]:
         """The paths of earlier versions, which can be deleted while no job is writing."""
@@ -234,7 +237,7 @@ class Warehouse:
         name = self._entry(table).version
         return self.releases.switch.version(table.name, name) if name else None
 
-    def _files(self, table: Table) -> layout.KeyRanges:
+    def _files(self, table: Table) -> KeyRanges:
         return version.files if (version := self._version(table)) else {}
 
     def _locate(self, table: Table, files: Iterable[str]) -> dict[str, list[str]]:

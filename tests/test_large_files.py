@@ -179,7 +179,8 @@ class TestOneLargeExport:
             yield
 
     def facts(self, names):
-        return [(str(n), name, 0.1 + n, None, None, n, *[None] * 18) for n, name in enumerate(names)]
+        blanks = [None] * 18
+        return [(str(n), name, 0.1 + n, None, None, n, *blanks) for n, name in enumerate(names)]
 
     @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
     def test_quoted_line_breaks_across_splits(self, spark, tmp_path, storage, line_end):

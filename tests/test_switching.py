@@ -116,6 +116,17 @@ def test_a_polling_reader_never_finds_the_export_missing_or_partial(spark, tmp_p
     assert seen == sorted(seen) and len(set(seen)) > 10
 
 
+def test_writers_of_different_tables_lose_none_of_each_others_work(spark, tmp_path):
+    def append_to(table):
+        for number in range(20):
+            Warehouse(spark, tmp_path).publish(table, partial(write_parts, number), f"no-{number}")
+
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(append_to, (WHOLE, GROWING)))
+    done = Warehouse(spark, tmp_path).has_batch
+    assert all(done(table, f"no-{number}") for table in (WHOLE, GROWING) for number in range(20))
+
+
 def test_without_links_the_export_is_overwritten_and_never_moved(spark, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, f"{WITHOUT_LINKS}{tmp_path}")
     monkeypatch.delattr(Folder, "move")
