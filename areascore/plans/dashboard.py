@@ -5,6 +5,9 @@ The inputs are then used only if there is no export yet, and ``settings`` that a
 those of the export.
 """
 
+from contextvars import Context
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from areascore.operators.ranking import top_rows
 from areascore.plans.stored import StoredBuild
 from areascore.plans.study import Study
 from areascore.runtime.scratch import reusable
-from areascore.sources.score_csv import export_scores
+from areascore.sources.score_csv import export_scores, exported_scores
 from areascore.sources.tables import SCORES_CSV
 from areascore.sources.warehouse import Warehouse
 from areascore.stages import scoring
@@ -196,8 +199,16 @@ def _fact(study: Study, output_dir: str | None) -> DataFrame:
 
 
 def _published(study: Study, output_dir: str | None) -> DataFrame:
-    """The exported fact rows, built first if need be. A large export is parsed once."""
+    """The exported fact rows, built first if need be."""
     warehouse = Warehouse(study.spark, output_dir, study.settings)
     if not warehouse.exists(SCORES_CSV):
         export_scores(warehouse, study.fact)
-    return reusable(StoredBuild(study.spark, warehouse.root, study.settings).read(SCORES_CSV))
+    StoredBuild(study.spark, warehouse.root, study.settings).check(SCORES_CSV)
+    return _parsed(study.spark, warehouse.root, warehouse.version_of(SCORES_CSV))
+
+
+@lru_cache(maxsize=8)
+def _parsed(spark: SparkSession, root: str, version: str) -> DataFrame:
+    """A session parses each ``version`` of a large export once, whatever it is asked afterwards."""
+    # In an empty context, no scratch scope of the caller takes charge of the parsed rows.
+    return Context().run(lambda: reusable(exported_scores(Warehouse(spark, root))))

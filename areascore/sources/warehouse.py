@@ -124,7 +124,7 @@ class Warehouse:
             done, rows = self._entry(table), self.read(table)
             write = layout.write_by_range if table.key or table.order else layout.write_in_place
             self.publish(table, partial(write, table, rows.hint("rebalance")))
-            self._set(table, replace(done, version=self._entry(table).version))
+            self._set(table, replace(done, version=self.version_of(table)))
 
     def annotate(self, table: Table, **figures: object) -> None:
         """Keep some figures with a table until it is replaced."""
@@ -188,8 +188,12 @@ class Warehouse:
         view = f"CREATE OR REPLACE TEMPORARY VIEW {table.name}"
         self.spark.sql(f"{view} AS SELECT {columns} FROM parquet.{files}")
 
+    def version_of(self, table: Table) -> str | None:
+        """A name for the table's current files that no other version has."""
+        return self._entry(table).version
+
     def exists(self, table: Table) -> bool:
-        return self._entry(table).version is not None
+        return self.version_of(table) is not None
 
     def is_claimed(self, table: Table) -> bool:
         return self._entry(table).owner is not None
@@ -234,7 +238,7 @@ class Warehouse:
             self._pending[table.name] = entry
 
     def _version(self, table: Table) -> Version | None:
-        name = self._entry(table).version
+        name = self.version_of(table)
         return self.releases.switch.version(table.name, name) if name else None
 
     def _files(self, table: Table) -> KeyRanges:

@@ -15,15 +15,17 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from areascore.plans import build, ingest
+from areascore import Buyer, Weights
+from areascore.plans import build, dashboard, ingest
 from areascore.runtime.limits import MAX_MEMBER_BYTES, SMALL_INPUT_BYTES
 from areascore.runtime.session import session_settings
 from areascore.sources import file_access, landing, zipped_csv
 from areascore.sources.archives import Unusable, VerifyingArchive, open_intact
 from areascore.sources.inputs import InputError
 from areascore.sources.landing import ALL_SALE_HEADERS
-from areascore.sources.score_csv import read_scores, write_scores
+from areascore.sources.score_csv import export_scores, read_scores, write_scores
 from areascore.sources.tables import FACT, PROPERTY_SALES
+from areascore.sources.warehouse import Warehouse
 from tests.archive_builders import csv_text, zipped
 from tests.faults import bytes_read_by
 from tests.support import assert_matches_sql, assert_rows, local_frame, physical_plan, sample_dir
@@ -208,6 +210,20 @@ class TestOneLargeExport:
         assert scores.select(F.spark_partition_id()).distinct().count() > 10
         assert_rows(scores, rows)
 
+    def test_other_weights_need_no_new_parse_but_a_new_export_gets_one(self, spark, tmp_path):
+        def names_for(*weights):
+            buyer = Buyer(Weights(*weights))
+            ranking = dashboard.composite_ranking(spark, "none", buyer=buyer, output_dir=tmp_path)
+            return [row.suburb_name for row in ranking.collect()]
+
+        for name in ("Elm", "Oak"):
+            fact = local_frame(spark, self.facts([name]), FACT.ddl)
+            export = export_scores(Warehouse(spark, tmp_path), fact, single_file=True)
+            assert names_for(1, 0, 0, 0) == [name]
+            # Deliberately corrupted, so that reading it again would fail.
+            Path(export, "scores.csv").write_text("no header")
+            assert names_for(0, 1, 0, 0) == [name]
+
     @pytest.mark.parametrize(
         ("header", "record", "message"),
         [
