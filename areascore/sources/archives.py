@@ -31,13 +31,14 @@ from areascore.operators.joins import lookup_join
 from areascore.runtime.limits import MAX_MEMBER_BYTES, stored_bytes
 from areascore.runtime.reporting import observed
 from areascore.runtime.scratch import materialize
-from areascore.sources.file_access import file_handles, opened_files, size_of
+from areascore.sources.file_access import file_handles, opened_files, rows_of_batches, size_of
 
 ROWS_PER_BATCH = 4096
 BYTES_PER_BATCH = 2**20
 READ_BYTES = 2**16
 OUTCOME_COLUMNS = "file_path string, part string, status string, detail string, record_no bigint"
 CHUNK_COLUMNS = "header array<string>, text string"
+COUNT_COLUMNS = "file_path string, part string, chunk_no bigint, n bigint"
 CHUNKS_PER_ROW_GROUP = 4
 # In place of a status, this marks an archive that the first pass leaves to be divided.
 LARGE = "large"
@@ -273,7 +274,7 @@ def _read_archives(
                 return
             for part, reader in readers.items():
                 try:
-                    yield from _numbered(arrow_schema, [path, part], reader(archive))
+                    yield from _numbered(arrow_schema, path, part, reader(archive))
                 except Unusable as problem:
                     problems[part] = problem
             archive.verify_rest()
@@ -291,23 +292,31 @@ def _read_archives(
 def _parse_chunks(
     chunks: DataFrame, readers: Mapping[str, DivisibleReader], columns: str
 ) -> DataFrame:
-    """Parse chunks in any task, and count each one's records on from the chunks before it."""
-    schema = StructType.fromDDL(f"chunk_no bigint, {OUTCOME_COLUMNS}, {columns}")
-    arrow_schema, key = to_arrow_schema(schema), ["chunk_no", "file_path", "part"]
+    """Parse chunks in any task, and number each one's records on from the chunks before it.
+
+    A first pass only counts them. Parsing twice is much cheaper than storing the records between.
+    """
+    schema = StructType.fromDDL(f"{OUTCOME_COLUMNS}, {columns}")
+    arrow_schema, key = to_arrow_schema(schema), ["file_path", "part", "chunk_no"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of_batches(batches):
+            values = readers[row["part"]].parse(row.pop("header"), row.pop("text"))
+            yield pa.RecordBatch.from_pylist([{**row, "n": len(values[0])}])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cells in (cells for batch in batches for cells in zip(*batch.columns)):
-            chunk_no, path, part, header, text = (cell.as_py() for cell in cells)
-            records = readers[part].parse(header, text)
-            yield from _numbered(arrow_schema, [chunk_no, path, part], [records])
+        for row in rows_of_batches(batches):
+            path, part = row["file_path"], row["part"]
+            values = readers[part].parse(row["header"], row["text"])
+            yield from _numbered(arrow_schema, path, part, [values], row["first"])
 
     texts = chunks.withColumnRenamed("record_no", "chunk_no").select(*key, "header", "text")
-    parsed = materialize(_over_all_cores(texts, *key).mapInArrow(parse, schema))
+    counts = materialize(_over_all_cores(texts, *key).mapInArrow(count, COUNT_COLUMNS))
     so_far = Window.partitionBy("file_path", "part").orderBy("chunk_no")
-    n_before = (F.sum("count").over(so_far) - F.col("count")).alias("n_before")
-    placed = lookup_join(parsed, parsed.groupBy(*key).count().select(*key, n_before), key)
-    numbered = placed.withColumn("record_no", F.col("n_before") + F.col("record_no"))
-    return numbered.drop("chunk_no", "n_before")
+    firsts = counts.select(*key, (F.sum("n").over(so_far) - F.col("n") + 1).alias("first"))
+    records = _over_all_cores(lookup_join(texts, firsts, key), *key).mapInArrow(parse, schema)
+    # A status that Spark can see spares the parsing to those who ask only for the rejects.
+    return records.withColumn("status", F.lit(Status.OK.value))
 
 
 def _without_damage(scan: DataFrame) -> DataFrame:
@@ -326,14 +335,13 @@ def _over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _numbered(
-    schema: pa.Schema, labels: Sequence[object], chunks: Iterable[Columns]
+    schema: pa.Schema, path: str, part: str, chunks: Iterable[Columns], first: int = 1
 ) -> Iterator[pa.RecordBatch]:
-    """Accepted records after the ``labels`` that come before their status, counted from 1."""
-    first = 1
+    """Accepted records, numbered from ``first`` on."""
     for values in filter(None, chunks):
         n_rows = len(values[0])
         numbers = np.arange(first, first + n_rows)
-        yield _batch_of(schema, [*labels, Status.OK.value, None], [numbers, *values], n_rows)
+        yield _batch_of(schema, [path, part, Status.OK.value, None], [numbers, *values], n_rows)
         first += n_rows
 
 

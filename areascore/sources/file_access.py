@@ -8,7 +8,7 @@ and a file may be larger than memory.
 import io
 import re
 from collections.abc import Iterable, Iterator
-from typing import IO
+from typing import IO, Any
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
@@ -71,17 +71,22 @@ def file_handles(files: DataFrame) -> DataFrame:
 def opened_files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, IO[bytes]]]:
     """Each row's path and its file, which is closed when the next one is asked for."""
     folders: dict[str, tuple[FileSystem, str]] = {}
+    for row in rows_of_batches(batches):
+        if (uri := row.get("folder_uri")) is None:
+            yield row["file_path"], io.BytesIO(row["content"])
+            continue
+        if uri not in folders:
+            folders[uri] = FileSystem.from_uri(uri)
+        storage, folder = folders[uri]
+        with storage.open_input_file(f"{folder}/{row['file_path']}") as file:
+            yield row["file_path"], io.BufferedReader(RangedFile(file), RANGE_BYTES)
+
+
+def rows_of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+    """Rows with large cells as Python values, only one of them at a time."""
     for batch in batches:
         for cells in zip(*batch.columns):
-            row = {name: cell.as_py() for name, cell in zip(batch.column_names, cells)}
-            if (uri := row.get("folder_uri")) is None:
-                yield row["file_path"], io.BytesIO(row["content"])
-                continue
-            if uri not in folders:
-                folders[uri] = FileSystem.from_uri(uri)
-            storage, folder = folders[uri]
-            with storage.open_input_file(f"{folder}/{row['file_path']}") as file:
-                yield row["file_path"], io.BufferedReader(RangedFile(file), RANGE_BYTES)
+            yield {name: cell.as_py() for name, cell in zip(batch.column_names, cells)}
 
 
 def size_of(file: IO[bytes]) -> int:
