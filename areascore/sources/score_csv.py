@@ -1,11 +1,14 @@
 """The CSV export of the fact table, which is what dashboards read."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from areascore.runtime.folders import Folder
 from areascore.runtime.limits import is_small
+from areascore.runtime.reporting import report
 from areascore.sources.inputs import InputError
-from areascore.sources.split_csv import read_split_csv
+from areascore.sources.split_csv import StrayQuote, read_split_csv
 from areascore.sources.tables import SCORES_CSV, Table
 from areascore.sources.warehouse import Warehouse
 
@@ -35,7 +38,7 @@ def write_scores(
 def read_scores(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read an export, a file or a folder, with the fact schema. A wrong header or value fails.
 
-    Unless the export is small, each file is divided among tasks.
+    Each file is divided among tasks, unless the export is small or has quotes in unquoted fields.
     """
     # Other tools write a count as 1234.0, which Spark reads as a decimal but not as a bigint.
     columns = SCORES_CSV.columns.items()
@@ -45,7 +48,10 @@ def read_scores(spark: SparkSession, path: str | list[str]) -> DataFrame:
         path, as_written.ddl, multiLine=True, enforceSchema=False, **(DIALECT | PARSING)
     )
     if not is_small(rows):
-        rows = read_split_csv(spark, path, as_written, PARSING)
+        try:
+            rows = read_split_csv(spark, path, as_written, PARSING)
+        except StrayQuote as file:
+            report("undivided_export", level=logging.WARNING, stray_quote_in=str(file))
     return SCORES_CSV.conform(rows)
 
 

@@ -15,18 +15,23 @@ from areascore.operators.joins import lookup_join
 from areascore.runtime.scratch import materialize
 from areascore.sources.inputs import InputError
 from areascore.sources.tables import Table
+from areascore.sources.zipped_csv import CLOSED_TEXT
 
 SPLIT = ["file", "split"]
 
 
+class StrayQuote(Exception):
+    """A quote stands where standard CSV has none, so counting quotes does not find the records."""
+
+
 def read_split_csv(
     spark: SparkSession, path: str | list[str], table: Table, options: Mapping[str, str]
 ) -> DataFrame:
     """The records of a UTF-8 file or folder of files, parsed with Spark's CSV ``options``.
 
-    Each file must start with the table's header, and close all its quotes. Line ends are LF or
-    CRLF, and blank lines between records are skipped. Only if some field spans lines are the lines
-    shuffled, once, and then no task holds more than one split.
+    Each file must start with the table's header and have no :class:`StrayQuote`. Line ends are LF
+    or CRLF, and blank lines between records are skipped. Only if some field spans lines are the
+    lines shuffled, once, and then no task holds more than one split at a time.
     """
     n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     lines = spark.read.text(path, lineSep="\n").select(
@@ -37,10 +42,10 @@ def read_split_csv(
         (n_quotes % 2).alias("odd"),
     )
     is_header = (F.col("split") == 0) & _names_columns(table)
-    has_header = F.min_by(is_header, "line_no").alias("has_header")
+    text = _without_return(F.col("text"))
+    has_header = F.min_by(is_header, F.when(text != "", F.col("line_no"))).alias("has_header")
     splits = materialize(lines.groupBy(*SPLIT).agg(F.sum("odd").alias("n_odd"), has_header))
     records = _rejoined(lines, splits) if _check_files(splits, table) else lines
-    text = _without_return(F.col("text"))
     parsed = F.from_csv(text, table.ddl, dict(options)).alias("record")
     return records.filter((text != "") & ~is_header).select(parsed).select("record.*")
 
@@ -58,7 +63,7 @@ def _check_files(splits: DataFrame, table: Table) -> bool:
     if headless:
         raise InputError(f"{headless} does not start with the header of {table.name}")
     if unclosed:
-        raise InputError(f"{unclosed} has a quote that is never closed")
+        raise StrayQuote(unclosed)
     return bool(n_odd)
 
 
@@ -70,8 +75,12 @@ def _rejoined(lines: DataFrame, splits: DataFrame) -> DataFrame:
     starts = splits.select(*SPLIT, F.zeroifnull(F.sum("n_odd").over(in_file)).alias("n_before"))
     n_before = F.col("n_before") + F.zeroifnull(F.sum("odd").over(in_split))
     placed = materialize(lookup_join(lines, starts, SPLIT).withColumn("n_before", n_before))
+    starts_record = F.col("n_before") % 2 == 0
+    opens_nothing = (F.col("odd") == 1) & F.col("text").rlike(f"\\A{CLOSED_TEXT.pattern}\\z")
+    if stray := placed.filter(starts_record & opens_nothing).agg(F.min("file")).first()[0]:
+        raise StrayQuote(stray)
 
-    is_whole = (F.col("odd") == 0) & (F.col("n_before") % 2 == 0)
+    is_whole = starts_record & (F.col("odd") == 0)
     # A record of several lines has just two odd ones, its first and its last.
     parts = placed.filter(~is_whole).groupBy("file", F.floor(F.col("n_before") / 2))
     in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "text")))["text"]

@@ -19,7 +19,7 @@ from areascore import Buyer, Weights
 from areascore.plans import build, dashboard, ingest
 from areascore.runtime.limits import MAX_MEMBER_BYTES, SMALL_INPUT_BYTES
 from areascore.runtime.session import session_settings
-from areascore.sources import file_access, landing, zipped_csv
+from areascore.sources import file_access, zipped_csv
 from areascore.sources.archives import Unusable, VerifyingArchive, open_intact
 from areascore.sources.inputs import InputError
 from areascore.sources.landing import ALL_SALE_HEADERS
@@ -210,6 +210,13 @@ class TestOneLargeExport:
         assert scores.select(F.spark_partition_id()).distinct().count() > 10
         assert_rows(scores, rows)
 
+    @pytest.mark.parametrize("n_records", [1, 2])
+    def test_quotes_inside_unquoted_fields_are_text(self, spark, tmp_path, reported, n_records):
+        lines = ["", ",".join(FACT.columns), *[f'1,Elm 5"{"," * 22}'] * n_records]
+        (tmp_path / "scores.csv").write_text("\n".join(lines))
+        names = read_scores(spark, str(tmp_path)).select("suburb_name")
+        assert names.collect() == [('Elm 5"',)] * n_records and reported("undivided_export")
+
     def test_other_weights_need_no_new_parse_but_a_new_export_gets_one(self, spark, tmp_path):
         def names_for(*weights):
             buyer = Buyer(Weights(*weights))
@@ -228,7 +235,7 @@ class TestOneLargeExport:
         ("header", "record", "message"),
         [
             (list(FACT.columns)[::-1], "", "header"),
-            (FACT.columns, f'1,"Elm{"," * 22}', "never closed"),
+            (FACT.columns, f'1,"Elm{"," * 22}', "FAILED_READ_FILE"),
             (FACT.columns, f"1,Elm,north{',' * 21}", "MALFORMED_RECORD"),
             (FACT.columns, "1,Elm", "MALFORMED_RECORD"),
         ],
