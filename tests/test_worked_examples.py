@@ -1,19 +1,28 @@
 """Jobs on made-up inputs that sit on the edges of their rules, with results worked out by hand."""
 
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from areascore import Anchor, Buyer, Settings, Weights
 from areascore.analysis.buyers import top_five_frequency
 from areascore.analysis.transit import latest_departures
-from areascore.plans import dashboard, geography, housing, preferences, quality, trace, variants
+from areascore.plans import (
+    dashboard,
+    geography,
+    housing,
+    preferences,
+    quality,
+    safety,
+    trace,
+    variants,
+)
 from areascore.sources.score_csv import export_scores
-from areascore.sources.tables import FACT
+from areascore.sources.tables import FACT, MESH_BLOCKS
 from areascore.sources.warehouse import Warehouse
 from areascore.stages.pillars import SCORE_COLUMNS
-from tests.datasets import boundary, sale, square, write_tables
+from tests.datasets import MONTHS, boundary, sale, square, write_tables
 from tests.support import assert_rows, local_frame
 
 ELM = [boundary("1", "Elm")]
@@ -43,6 +52,19 @@ def trip(trip_id, *calls):
     ]
 
 
+def blocks(*rows):
+    """Mesh blocks from a suburb, statistical area, region, council, area and persons each."""
+    return [dict(zip(MESH_BLOCKS.columns, (number, *row))) for number, row in enumerate(rows)]
+
+
+def one_offence_a_month(*names):
+    return [{"suburb": name, **dict.fromkeys(MONTHS, 1)} for name in names]
+
+
+def estimates(*residents):
+    return [{"sa2_code_2021": area, "erp_2025": n} for area, n in enumerate(residents, 1)]
+
+
 def test_timetable_commute(spark, tmp_path):
     lats = {stop_id: -33.5 - stop_id / 8 for stop_id in range(5)}
     data_dir = write_tables(
@@ -256,3 +278,132 @@ def test_curated_rebuild(spark, tmp_path, reported):
 def test_prices_are_exact_over_the_whole_bigint_range(spark, tmp_path, written, price):
     data_dir = write_tables(tmp_path, property_sales=[sale("ELM", written)])
     assert_rows(trace.clean_sales(spark, data_dir).select("price"), [(price,)] if price else [])
+
+
+def test_upgraded_rebuild(spark, tmp_path):
+    lats = {"Elm": -33.5, "Oak": -35.0, "Yew": -33.75, "Ash": -34.0}
+    regions = "1GMET", "1GMET", "1GMET", "1REST"
+    data_dir = write_tables(
+        tmp_path,
+        suburb_boundaries=[boundary(str(n), *place) for n, place in enumerate(lats.items(), 1)],
+        mesh_blocks=blocks(*((str(n), n, code, 9, 1.0, 5) for n, code in enumerate(regions, 1))),
+        regional_population=estimates(1000, 2000, 1000, 1000),
+        crime_counts=one_offence_a_month("Elm", "ELM", "Oak", "Yew"),
+        property_sales=[sale("ELM", 2_400_000), sale("ELM", 600_000, strata_lot_number="7")]
+        + [sale("OAK", 600_000), sale("ASH", 5000)],
+        transit_stops=[stop(n, lat) for n, lat in enumerate(lats.values(), 1)],
+        transit_stop_times=trip(1, (3, "8:00:00"), (2, "8:30:00"), (1, "9:00:00")),
+    )
+    work = [Anchor("work", -33.5, 151.0)]
+    assert_rows(
+        variants.upgraded_rebuild(spark, data_dir, anchors=work, settings=UNCLIPPED),
+        [
+            ("1", "house", "Elm", 2_400_000, 0, 1000, 0, 100, 0, None, 20, 2, False),
+            ("1", "unit", "Elm", 600_000, 0, 1000, 50, 100, 0, None, 37.5, 1, True),
+            ("2", "house", "Oak", 600_000, 30, 2000, 100, 50, 100, None, 70, 1, True),
+        ],
+    )
+
+
+def test_crosswalk_scope(spark, tmp_path):
+    outside = [boundary("3", "Yew", -35.0), boundary("4", "Ash", -35.0)]
+    data_dir = write_tables(
+        tmp_path,
+        suburb_boundaries=[*ELM, boundary("2", "Oak"), *outside],
+        mesh_blocks=blocks(
+            ("1", 1, "1REST", 10, 0.1, 0),
+            ("1", 1, "1REST", 10, 0.2, 0),
+            ("1", 1, "1GMET", 9, 0.3, 0),
+            ("2", 1, "1GMET", 7, math.nan, 0),
+            ("2", 1, "1REST", None, 0.1, 0),
+            ("3", 1, "1GMET", None, -1.0, 0),
+            ("3", 1, "1REST", None, None, 0),
+        ),
+    )
+    assert_rows(
+        geography.crosswalk_scope(spark, data_dir),
+        [
+            ("1", 3, "1GMET", 9, "both"),
+            ("2", 2, "1REST", 7, "box_only"),
+            ("3", 2, "1GMET", None, "region_only"),
+            ("4", 0, None, None, "neither"),
+        ],
+    )
+
+
+def test_region_price_rollup(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        suburb_boundaries=[*ELM, boundary("2", "Oak")],
+        mesh_blocks=blocks(("1", 1, "1GMET", 9, 1.0, 0)),
+        property_sales=[sale("ELM", 2000), sale("ELM", 1_200_000)] * 2 + [sale("OAK", 1_200_001)],
+    )
+    elm, oak = (2026, 4, 1, 601_000, 1), (2026, 1, 1, 1_200_001, 0)
+    assert_rows(
+        housing.region_price_rollup(spark, data_dir),
+        [
+            ("council", "9", *elm),
+            ("council", "unknown", *oak),
+            ("region", "1GMET", *elm),
+            ("region", "unknown", *oak),
+            ("all", "all", 2026, 5, 2, 1_200_000, 0.8),
+        ],
+    )
+
+
+def test_crime_rates_current_population(spark, tmp_path):
+    residents = [("1", 1, 2), ("2", 1, 1), ("2", 1, -4), ("elsewhere", 1, 1), ("3", 2, 0)]
+    data_dir = write_tables(
+        tmp_path,
+        suburb_boundaries=[*ELM, boundary("2", "Oak"), boundary("3", "Yew")],
+        census_g01=[{"sal_code_2021": "SAL2", "tot_p_p": 600}],
+        crime_counts=one_offence_a_month("Elm", "Oak"),
+        mesh_blocks=blocks(*((code, area, "1GMET", 9, 1.0, n) for code, area, n in residents)),
+        regional_population=estimates(1000, 700),
+    )
+    assert_rows(
+        safety.crime_rates_current_population(spark, data_dir),
+        [("1", 12, None, None, 500, 24), ("2", 12, 600, 20, 250, None), ("3", *[None] * 5)],
+    )
+
+
+def test_sales_quarantine(spark, tmp_path):
+    records = {
+        "not_residential": sale(None, "POA", None, nature_of_property="R "),
+        "bad_price": sale(None, "$850,000", None),
+        "low_price": sale(None, "1000", None),
+        "bad_date": sale(None, "1000.4", "2023-02-30"),
+        "no_suburb": sale(None, "1000.4", "2021-05-16"),
+        "too_old": sale("\tElm ", "1000.4", "2021-05-16"),
+    }
+    sales = [{**record, "dealing_number": reason} for reason, record in records.items()] * 2
+    sales.append(sale("\tElm ", "1000.4", "2021-05-17"))
+    data_dir = write_tables(tmp_path, suburb_boundaries=ELM, property_sales=sales)
+    dropped = quality.sales_quarantine(spark, data_dir).select("dealing_number", "reason")
+    assert_rows(dropped, [*zip(records, records)] * 2)
+
+
+def test_reporting_lag(spark, tmp_path):
+    def delivered(day, lag):
+        return sale("ANY", day=day, download_date_time=datetime.fromisoformat(day) + timedelta(lag))
+
+    sales = [delivered("2025-01-31", lag) for lag in (-0.1, 0.9, 90.9, 91)]
+    data_dir = write_tables(tmp_path, property_sales=[*sales, delivered("2031-02-01", -5)])
+    assert_rows(
+        quality.reporting_lag(spark, data_dir),
+        [(date(2025, 1, 1), 4, 1, 1, 90, 90.8), (date(2031, 2, 1), 1, 1, 0, None, None)],
+    )
+
+
+def test_name_key_collisions(spark, tmp_path):
+    names = {"9": "Elm", "10": "Elm (NSW)", "2": "Oak", "3": "Yew"}
+    data_dir = write_tables(
+        tmp_path,
+        suburb_boundaries=[boundary(*named) for named in names.items()],
+        property_sales=[sale("ELM"), sale("ELM"), sale("ELM", day="2021-05-16"), sale("OAK")],
+        crime_counts=one_offence_a_month("Oak", "Oak", "OAK", " oak", "Yew"),
+    )
+    assert_rows(
+        quality.name_key_collisions(spark, data_dir),
+        [("elm", ["10", "9"], 0, 2, 0), ("oak", ["2"], 3, 0, 2)],
+    )
