@@ -212,14 +212,15 @@ class Builder:
             warehouse.start_over([tables.BUILD_STEPS])
 
     def _steps(self) -> DataFrame:
+        """The rows of ``build_steps``. Counts are null for a table that no stage has written."""
         figures = self.warehouse.figures
         shared = {
-            "n_suburbs": figures(tables.DIM_SUBURB)["n_in_scope"],
-            "n_staged": figures(tables.STAGED_SALES)["n_stored"],
+            "n_suburbs": figures(tables.DIM_SUBURB).get("n_in_scope", "NULL"),
+            "n_staged": figures(tables.STAGED_SALES).get("n_stored", "NULL"),
         }
         rows = []
         for number, (step, (table, n_in, n_out)) in enumerate(STEPS.items(), 1):
-            counts = shared | figures(table)
+            counts = {n_in: "NULL", n_out: "NULL"} | shared | figures(table)
             rows.append(f"({number}, '{step}', {counts[n_in]}, {counts[n_out]})")
         steps = self.warehouse.spark.sql(f"VALUES {', '.join(rows)}")
         return steps.toDF(*tables.BUILD_STEPS.columns).coalesce(1)

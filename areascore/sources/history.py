@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from areascore.config import Settings
 from areascore.sources.inputs import InputError
-from areascore.sources.releases import Release, Releases
+from areascore.sources.releases import Entry, Release, Releases
 from areascore.sources.tables import BUILD_STEPS, FACT, OUTPUTS, SUBURBS_BY_ID
 
 BUILD_TABLES = tuple(table.name for table in (*OUTPUTS, SUBURBS_BY_ID, BUILD_STEPS))
@@ -56,8 +56,7 @@ class BuildHistory:
             number = earlier[-1].number
         if number not in (kept := [build.number for build in builds]):
             raise InputError(f"build {number} was pruned or never made; {self.root} keeps {kept}")
-        entries = self._releases.numbered(number).tables
-        self._releases.publish({table: entries[table] for table in BUILD_TABLES})
+        self._releases.publish(_own_entries(self._releases.numbered(number)))
         self._releases.free(BUILD_TABLES)
 
     def prune(self, keep: int) -> list[str]:
@@ -73,7 +72,8 @@ class BuildHistory:
         if not builds:
             raise InputError(f"{self.root} keeps no build")
         if kept != list(current.builds):
-            alone = {table: replace(current.tables[table], previous=None) for table in BUILD_TABLES}
+            entries = _own_entries(current)
+            alone = {table: replace(entry, previous=None) for table, entry in entries.items()}
             self._releases.publish(alone, builds=kept)
         self._releases.repair()
         self._releases.free(BUILD_TABLES)
@@ -91,5 +91,9 @@ class BuildHistory:
         return True
 
 
-def _own_versions(release: Release) -> dict[str, str | None]:
-    return {table: release.versions.get(table) for table in BUILD_TABLES}
+def _own_entries(release: Release) -> dict[str, Entry]:
+    return {table: release.tables.get(table, Entry()) for table in BUILD_TABLES}
+
+
+def _own_versions(release: Release) -> dict[str, str]:
+    return {table: entry.version for table, entry in _own_entries(release).items() if entry.version}

@@ -13,7 +13,6 @@ is freed only where this run wrote it; what earlier runs left is listed for the
 
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
@@ -21,7 +20,6 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from areascore.runtime.output_folders import MountedFolder, output_folder
-from areascore.sources.inputs import InputError
 from areascore.sources.switching import CURRENT, RECORD, KeyRanges, Links, Moves, Version, home_of
 
 RELEASES = "_releases"
@@ -134,10 +132,7 @@ class Releases:
         current, needed = self.current(), set()
         releases = current, *map(self.numbered, current.builds)
         for name in {spared, *(release.versions.get(table) for release in releases)} - {None}:
-            needed |= {home_of(table, name), f"{home_of(table, name)}.json"}
-            with suppress(InputError):
-                version = self.switch.version(table, name)
-                needed.update(self.switch.locate(version, version.files))
+            needed |= self.switch.paths_of(table, name)
         paths = (home_of(table, name) for name in self.folder.names(home_of(table, "")))
         return [path for path in paths if path not in needed]
 

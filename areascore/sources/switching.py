@@ -8,6 +8,7 @@ step. There a single-file export is overwritten, and other tables are moved out
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass
 from pathlib import PurePosixPath
 from uuid import uuid4
@@ -77,10 +78,9 @@ class Switch(ABC):
             raise InputError(f"files of {version.table} are no longer in {self._folder.path}")
         return found
 
-    def stored_folders(self, table: str) -> list[str]:
-        """All folders of a table's versions, apart from its fixed path."""
-        names = self._folder.names(f"{VERSIONS}/{table}")
-        return [home_of(table, name) for name in names if name.isalnum()]
+    def paths_of(self, table: str, name: str) -> set[str]:
+        """The record and the folders that a version needs."""
+        return {home_of(table, name), f"{home_of(table, name)}.json"}
 
     @abstractmethod
     def show(self, release: str, versions: Mapping[str, str | None]) -> None:
@@ -151,6 +151,13 @@ class Moves(Switch):
                 self._put_in_place(self.version(table, name))
                 self._folder.write_text(f"{table}/{MARKER}", name)
 
+    def paths_of(self, table: str, name: str) -> set[str]:
+        paths = super().paths_of(table, name)
+        with suppress(InputError):
+            version = self.version(table, name)
+            paths.update(self.locate(version, version.files))
+        return paths
+
     def _put_in_place(self, version: Version) -> None:
         table, file = version.table, version.named_file
         if not (file and self._folder.data_files(table) <= {file}):
@@ -178,7 +185,8 @@ class Moves(Switch):
         yield version.home
         if not version.named_file:
             yield version.table
-            yield from self.stored_folders(version.table)
+            names = self._folder.names(home_of(version.table, ""))
+            yield from (home_of(version.table, name) for name in names if name.isalnum())
 
     def _shown(self, table: str) -> str | None:
         return self._folder.read_text(f"{table}/{MARKER}")

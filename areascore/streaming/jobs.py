@@ -81,7 +81,7 @@ def stream_archive_ingest(
 
     run_stream(stream_landed_files(warehouse, data_dir, batches), warehouse, "archives", load)
     # A stream never shows a file without bytes, but failed downloads belong in the ledger.
-    empty = unrecorded(landing.empty_files(spark, data_dir, "sales"))
+    empty = materialize(unrecorded(landing.empty_files(spark, data_dir, "sales")))
     for page in landing.dated_pages(empty, data_dir):
         load(page, f"empty-{uuid4().hex}")
     return warehouse.read_or_empty(tables.LOAD_LEDGER)

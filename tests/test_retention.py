@@ -151,6 +151,17 @@ def test_an_unfinished_rebuild_is_rolled_back_to_the_last_build(spark, data_dir,
     assert year_shown(root) == 2026
 
 
+def test_the_jobs_for_single_tables_also_add_up_to_a_build(spark, data_dir, tmp_path):
+    for job in (build.area_dimension, build.sales_staging, build.price_growth):
+        job(spark, data_dir, output_dir=tmp_path)
+    rest = ["census", "crime", "commute", "fact"]
+    build.full_rebuild(spark, data_dir, output_dir=tmp_path, stages=rest, single_file=True)
+    build.full_rebuild(spark, data_dir, output_dir=tmp_path, stages=["suburbs"])
+    (history := BuildHistory(spark, tmp_path)).roll_back()
+    assert years_kept(history) == [(2026, True)] and year_shown(tmp_path) == 2026
+    assert pq.read_table(tmp_path / "build_steps")["n_out"].null_count == 2
+
+
 def test_the_audit_judges_a_build_by_its_own_date(spark, root):
     BuildHistory(spark, root).roll_back()
     findings = publishing.stored_build_audit(spark, "no inputs here", output_dir=root)
