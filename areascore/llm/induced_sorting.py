@@ -7,9 +7,12 @@ prefixes come from their irreducible values (Kärkkäinen, Manzini and Puglisi,
 
 import numpy as np
 
+# All its bits are set, so a bitwise or empties a slot or key.
 EMPTY = -1
 WAVE_BITS = 15
-WAVE_PLACES = np.arange(2**WAVE_BITS)
+# In a run of one symbol each suffix induces the next, and such waves are too short for numpy.
+SHORTEST_WAVE = 64
+EDGE = np.array([True])
 WORD_BYTES = 8
 
 
@@ -46,7 +49,7 @@ def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
 
     # Seeds in any order are enough to sort the substrings from each seed to the next.
     rough = inducer.induce(leftmost[np.argsort(symbols[leftmost], kind="stable")])
-    order = (np.cumsum(is_leftmost, dtype=np.int32) - 1)[rough[is_leftmost[rough]]]
+    order = (np.cumsum(is_leftmost, dtype=np.int32) - 1)[rough.compress(is_leftmost.take(rough))]
     del rough
     names = _name_substrings(symbols, leftmost, order)
     if names.max() + 1 < len(names):
@@ -86,43 +89,65 @@ class _Inducer:
         self._sizes = np.bincount(symbols)
         self._ends = np.cumsum(self._sizes)
         # For each suffix and sweep, the bucket of the suffix before it, if that sweep places it.
-        self._larger_before = np.roll(np.where(is_smaller, EMPTY, symbols), 1)
-        self._smaller_before = np.roll(np.where(is_smaller, symbols, EMPTY), 1)
+        # The low bits are left for its place in a wave, which makes sorting the keys stable.
+        keys = symbols.astype(np.int32 if len(self._sizes) < 2**16 else np.int64) << WAVE_BITS
+        self._larger_before = np.roll(keys | -is_smaller.view(np.int8), 1)
+        self._smaller_before = np.roll(keys | -(~is_smaller).view(np.int8), 1)
         self._smaller_before[0] = EMPTY
-        n_smaller = np.bincount(symbols[is_smaller], minlength=len(self._sizes))
+        n_smaller = np.bincount(symbols.compress(is_smaller), minlength=len(self._sizes))
         classes = np.column_stack([self._sizes - n_smaller, n_smaller]).ravel()
-        self._is_smaller_slot = np.repeat(np.tile([False, True], len(n_smaller)), classes)
+        self._smaller_slots = np.repeat(np.tile(np.int8([0, EMPTY]), len(n_smaller)), classes)
 
     def induce(self, seeds: np.ndarray) -> np.ndarray:
         """Put the ``seeds`` at the ends of their buckets, then sweep forwards and backwards."""
         # Suffix 0 has none before it, so it can stand in the slots that the first sweep skips.
-        slots = np.where(self._is_smaller_slot, np.int32(0), np.int32(EMPTY))
+        slots = (~self._smaller_slots).astype(np.int32)
         buckets = self._symbols[seeds]
         n_seeds_so_far = np.cumsum(np.bincount(buckets, minlength=len(self._sizes)))
         slots[(self._ends - n_seeds_so_far)[buckets] + np.arange(len(seeds))] = seeds
         _sweep(slots, self._larger_before, self._ends - self._sizes)
-        slots[1:][self._is_smaller_slot[1:]] = EMPTY
-        _sweep(slots[::-1], self._smaller_before, len(slots) - self._ends)
-        return slots
+        slots[1:] |= self._smaller_slots[1:]
+        _sweep(backwards := slots[::-1].copy(), self._smaller_before, len(slots) - self._ends)
+        return backwards[::-1].copy()
 
 
-def _sweep(slots: np.ndarray, bucket_before: np.ndarray, heads: np.ndarray) -> None:
-    """Go through the slots, and append the suffix before each to its bucket, a wave at a time."""
-    done, reach = 0, 1
+def _sweep(slots: np.ndarray, keys_before: np.ndarray, heads: np.ndarray) -> None:
+    """Go through the slots, and append the suffix before each to its bucket."""
+    done, reach, places = 0, 1, np.arange(2**WAVE_BITS, dtype=keys_before.dtype)
     while done < len(slots):
         wave = slots[done : done + reach]
         if wave[gap := wave.argmin()] == EMPTY:
             wave = wave[:gap]
-        done, reach = done + len(wave), min(4 * len(wave) + 256, len(WAVE_PLACES))
-
-        buckets = bucket_before.take(wave)
-        (placed,) = (buckets != EMPTY).nonzero()
-        keys = buckets.take(placed).astype(np.int64) << WAVE_BITS | placed
-        keys.sort()
-        buckets, n_ahead = keys >> WAVE_BITS, WAVE_PLACES[: len(keys)].copy()
-        n_ahead[1:] -= np.maximum.accumulate(n_ahead[1:] * (buckets[1:] != buckets[:-1]))
-        slots[heads.take(buckets) + n_ahead] = wave.take(keys & (len(WAVE_PLACES) - 1)) - 1
-        np.add.at(heads, buckets, 1)
+        if len(wave) < SHORTEST_WAVE:
+            wave = slots[done : done + SHORTEST_WAVE]
+            _append_singly(wave.data, keys_before.data, heads.data, slots.data)
+        else:
+            _append_together(wave, keys_before.take(wave) | places[: len(wave)], heads, slots)
+        done, reach = done + len(wave), min(4 * len(wave), len(places))
+
+
+def _append_singly(
+    wave: memoryview, keys_before: memoryview, heads: memoryview, slots: memoryview
+) -> None:
+    for suffix in wave:
+        if (key := keys_before[suffix]) != EMPTY:
+            slots[heads[key >> WAVE_BITS]] = suffix - 1
+            heads[key >> WAVE_BITS] += 1
+
+
+def _append_together(
+    wave: np.ndarray, keys: np.ndarray, heads: np.ndarray, slots: np.ndarray
+) -> None:
+    if not len(keys := keys.compress(keys != EMPTY)):
+        return
+    keys.sort()
+    buckets = keys >> WAVE_BITS
+    (bounds,) = np.concatenate([EDGE, buckets[1:] != buckets[:-1], EDGE]).nonzero()
+    firsts, sizes = bounds[:-1], bounds[1:] - bounds[:-1]
+    starts = heads.take(buckets := buckets.take(firsts))
+    heads[buckets] = starts + sizes
+    targets = (starts - firsts).repeat(sizes) + np.arange(len(keys))
+    slots[targets] = wave.take(keys & (2**WAVE_BITS - 1)) - 1
 
 
 def _match_lengths(data: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

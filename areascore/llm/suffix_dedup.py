@@ -34,6 +34,7 @@ RESULT_COLUMNS = "doc_id long, n_bytes long, spans array<struct<start:int,stop:i
 # Each further cut leaves the anchor this many times fewer places in a window.
 NARROWING = 12
 ANCHORS_PER_SHARD = 4
+PIECES_AT_ONCE = 2**14
 
 
 @dataclass(frozen=True)
@@ -83,14 +84,14 @@ def repeated_windows(
 ) -> np.ndarray:
     """For pieces laid end to end and their ``copies``: where a window starts that occurs twice."""
     suffixes = suffix_array(data)
-    is_new = (permuted_common_prefixes(data, suffixes) < window)[suffixes]
+    is_new = (permuted_common_prefixes(data, suffixes) < window).take(suffixes)
     # A window that runs on into the next piece is no occurrence of anything.
     lengths = np.column_stack([np.diff(offsets) - window + 1, np.full(len(copies), window - 1)])
-    weights = np.repeat(np.column_stack([copies, 0 * copies]).ravel(), lengths.ravel())[suffixes]
-    kinds = np.cumsum(is_new, dtype=np.int32)
-    is_repeated = np.zeros(len(data), bool)
-    is_repeated[suffixes] = (np.bincount(kinds, weights) > 1)[kinds] & (weights > 0)
-    return is_repeated
+    weights = np.column_stack([np.minimum(copies, 2), 0 * copies]).astype(np.int8)
+    weights = np.repeat(weights.ravel(), lengths.ravel())
+    (ranks,) = (weights > 0).take(suffixes).nonzero()
+    kinds, starts = np.cumsum(is_new, dtype=np.int32).take(ranks), suffixes.take(ranks)
+    return np.sort(starts[np.bincount(kinds, weights.take(starts)).take(kinds) > 1])
 
 
 def _repeats(texts: DataFrame, key: Sequence[str], search: RepeatSearch) -> DataFrame:
@@ -149,8 +150,7 @@ def _search_shards(pieces: DataFrame, n_bytes: int, search: RepeatSearch) -> Dat
 
     def search_shard(shard: pa.Table) -> pa.Table:
         data, offsets = joined_bytes(shard["data"].combine_chunks())
-        copies = shard["n"].to_numpy()
-        starts = np.flatnonzero(repeated_windows(data, offsets, copies, search.window))
+        starts = repeated_windows(data, offsets, shard["n"].to_numpy(), search.window)
         rows = np.repeat(np.arange(len(shard)), np.diff(np.searchsorted(starts, offsets)))
         is_first = np.diff(starts + rows, prepend=-2) > 1
         rows, first, last = rows[is_first], starts[is_first], starts[np.roll(is_first, -1)]
@@ -168,13 +168,14 @@ def _slice(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each of a text's ``places``, with the bytes that stand there."""
     for batch in batches:
         rows, texts = batch["places"].value_parent_indices(), batch["data"].to_pylist()
-        wanted = batch["places"].flatten()
-        starts, sizes = wanted.field("start"), wanted.field("n_bytes")
-        places = zip(*(column.to_numpy().tolist() for column in (rows, starts, sizes)))
-        data = pa.array([texts[row][at : at + size] for row, at, size in places], pa.binary())
-        keys = batch.drop_columns(["data", "places"]).take(rows)
-        pieces = {"offset": starts, "anchor": wanted.field("anchor"), "data": data}
-        yield pa.record_batch(dict(zip(keys.column_names, keys.columns)) | pieces)
+        keys, places = batch.drop_columns(["data", "places"]).take(rows), batch["places"].flatten()
+        for first in range(0, len(places), PIECES_AT_ONCE):
+            some = slice(first, first + PIECES_AT_ONCE)
+            starts, sizes, anchors = map(places[some].field, ("start", "n_bytes", "anchor"))
+            cuts = zip(*(column.to_numpy().tolist() for column in (rows[some], starts, sizes)))
+            data = pa.array([texts[row][at : at + size] for row, at, size in cuts], pa.binary())
+            pieces = {"offset": starts, "anchor": anchors, "data": data}
+            yield pa.record_batch(dict(zip(keys.column_names, keys[some].columns)) | pieces)
 
 
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
