@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from areascore.functions.arrays import constant_array
+from areascore.runtime.reporting import observed
 from areascore.runtime.scratch import materialize
 
 Centroids = Sequence[Sequence[int]]
@@ -81,7 +82,7 @@ def integer_vectors(embeddings: DataFrame, kmeans: KMeans = KMeans()) -> DataFra
     squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     norms = Observation()
     stored = materialize(vectors.observe(norms, F.max(squared_norm).alias("largest")))
-    if (norms.get["largest"] or 0) > MAX_SQUARED_NORM:
+    if (observed(norms).get("largest") or 0) > MAX_SQUARED_NORM:
         raise ValueError(f"distances overflow at a scale of {kmeans.scale}; choose a lower one")
     return stored
 
