@@ -1,10 +1,11 @@
 """A bidirectional gated recurrent network that labels every byte of a text, in numpy.
 
-In each direction, with ``s(x) = (1 + tanh x) / 2`` as the logistic function::
+In each direction, with the hard sigmoid ``s(x) = clip(x / 4 + 1 / 2, 0, 1)`` and the softsign
+``t(x) = x / (1 + |x|)``, which cost a fraction of their exponential counterparts::
 
     update    = s(E_update[byte] + state @ U_update)
     reset     = s(E_reset[byte] + state @ U_reset)
-    candidate = tanh(E_candidate[byte] + reset * (state @ U_candidate))
+    candidate = t(E_candidate[byte] + reset * (state @ U_candidate))
     state     = state + update * (candidate - state)
 
 A softmax over both directions' states gives the probabilities at a position. Both directions and
@@ -20,6 +21,7 @@ import numpy as np
 PADDING = 256
 N_SYMBOLS = 257
 N_GATES = 3
+GATE_SLOPE = 0.25
 # So many texts keep one step of the network inside a core's cache.
 TEXTS_AT_ONCE = 512
 # Adam's decay rates and guard against division by zero (Kingma and Ba, 2015).
@@ -59,13 +61,19 @@ def zero_state(network: Network, n_texts: int) -> np.ndarray:
     return np.zeros((2, n_texts, network.embedding.shape[-1]), network.embedding.dtype)
 
 
-def text_logits(network: Network, windows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def text_logits(
+    network: Network, windows: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.floating]:
     """For symbols of shape (window, position), logits of shape (window, class, position).
 
     The ``bounds`` delimit the successive windows of each text, of which only the last is padded.
-    Each direction carries its state through all of them.
+    Each direction carries its state through all of them. To halve their size, the logits are 16-bit
+    multiples of the unit that is returned with them.
     """
-    logits = np.zeros((len(windows), network.output.shape[1], windows.shape[1]), np.float16)
+    # States stay within one of zero, so this bounds every logit.
+    unit = (np.abs(network.output).sum(axis=(0, 2)).max() + 1) / 2**15
+    output = network.output / unit
+    logits = np.zeros((len(windows), network.output.shape[1], windows.shape[1]), np.int16)
     longest_first = np.argsort(-np.diff(bounds), kind="stable")
     starts, ends = bounds[longest_first], bounds[longest_first + 1]
     state = zero_state(network, len(starts))
@@ -75,20 +83,20 @@ def text_logits(network: Network, windows: np.ndarray, bounds: np.ndarray) -> np
             some = slice(first, min(first + TEXTS_AT_ONCE, n_unfinished))
             ahead, behind = starts[some] + done, ends[some] - 1 - done
             symbols = _both_directions(windows[ahead].T, windows[behind].T)
-            outputs = []
-            for step in _run(network, symbols, state[:, some]):
-                outputs.append(network.output @ step.state.mT)
-            state[:, some] = step.state
-            forwards, backwards = np.array(outputs).transpose(1, 3, 2, 0)
+            states = np.array([step.state for step in _run(network, symbols, state[:, some])])
+            state[:, some] = states[-1]
+            forwards, backwards = (output @ states.mT).astype(np.int16).transpose(1, 3, 2, 0)
             logits[ahead] += forwards
             logits[behind] += backwards[..., ::-1]
-    return logits
+    return logits, unit
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
-    """Probabilities along the second axis."""
-    powers = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return powers / powers.sum(axis=1, keepdims=True)
+    """Turn logits into probabilities along the second axis, in place."""
+    logits -= logits.max(axis=1, keepdims=True)
+    np.exp(logits, out=logits)
+    logits /= logits.sum(axis=1, keepdims=True)
+    return logits
 
 
 def loss_and_gradients(
@@ -116,9 +124,9 @@ def loss_and_gradients(
         (update, reset, candidate), recalled, before, _ = steps[position]
         d_state = d_state + d_states[position]
         d_gates = d_inputs[position]
-        d_gates[2] = d_state * update * (1 - candidate**2)
-        d_gates[1] = d_gates[2] * recalled * 2 * reset * (1 - reset)
-        d_gates[0] = d_state * (candidate - before) * 2 * update * (1 - update)
+        d_gates[2] = d_state * update * (1 - np.abs(candidate)) ** 2
+        d_gates[1] = d_gates[2] * recalled * _slope_at(reset)
+        d_gates[0] = d_state * (candidate - before) * _slope_at(update)
         d_products = d_gates.copy()
         d_products[2] *= reset
         d_recurrent += before.mT @ d_products
@@ -155,15 +163,17 @@ def _both_directions(forwards: np.ndarray, backwards: np.ndarray) -> np.ndarray:
 
 
 def _run(network: Network, symbols: np.ndarray, state: np.ndarray) -> Iterator[_Step]:
+    embedding, recurrent = network.embedding.copy(), network.recurrent.copy()
+    embedding[:2] = GATE_SLOPE * embedding[:2] + 0.5
+    recurrent[:2] *= GATE_SLOPE
+    zero, one = map(embedding.dtype.type, (0, 1))
     for current in symbols:
-        gates, products = network.embedding.take(current, axis=1), state @ network.recurrent
+        gates, products = embedding.take(current, axis=1, mode="clip"), state @ recurrent
         switches, candidate = gates[:2], gates[2]
         switches += products[:2]
-        np.tanh(switches, out=switches)
-        switches += 1
-        switches *= 0.5
+        switches.clip(zero, one, out=switches)
         candidate += switches[1] * products[2]
-        np.tanh(candidate, out=candidate)
+        candidate /= np.abs(candidate) + one
         after = candidate - state
         after *= switches[0]
         after += state
@@ -171,6 +181,10 @@ def _run(network: Network, symbols: np.ndarray, state: np.ndarray) -> Iterator[_
         state = after
 
 
+def _slope_at(gate: np.ndarray) -> np.ndarray:
+    return GATE_SLOPE * ((gate > 0) & (gate < 1))
+
+
 def _sums_by_symbol(symbols: np.ndarray, values: np.ndarray) -> np.ndarray:
     units = values.shape[-1]
     cells = (symbols[..., None] * units + np.arange(units)).ravel()

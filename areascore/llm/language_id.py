@@ -30,7 +30,7 @@ MAX_LANGUAGES = 1000
 WINDOWS_AT_ONCE = 512
 # Bytes times languages of the texts that are read side by side. The longest of them sets the number
 # of steps, so fewer would be slower.
-LOGITS_AT_ONCE = 3 * 2**24
+LOGITS_AT_ONCE = 2**26
 
 
 @dataclass(frozen=True)
@@ -125,10 +125,10 @@ class LanguageModel:
         windows = np.full((bounds[-1], self.window_bytes), gru.PADDING, np.int16)
         for first, text in zip(bounds.tolist(), np.split(data, offsets[1:-1])):
             windows[first:].ravel()[: len(text)] = text
-        logits = gru.text_logits(self.network, windows, bounds)
+        logits, unit = gru.text_logits(self.network, windows, bounds)
         for first in range(0, len(owners), WINDOWS_AT_ONCE):
             some = slice(first, first + WINDOWS_AT_ONCE)
-            yield owners[some], windows[some], gru.softmax(logits[some].astype(np.float32))
+            yield owners[some], windows[some], gru.softmax(logits[some] * unit)
 
     def _is_known(self, windows: np.ndarray) -> np.ndarray:
         """Whether the sample had each byte after the one before it; for the first, after any."""

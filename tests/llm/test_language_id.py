@@ -57,8 +57,9 @@ def plain_logits(network, text):
         for place in places:
             read = network.embedding[:, direction * gru.N_SYMBOLS + text[place]]
             recalled = state @ network.recurrent[:, direction]
-            update, reset = (1 + np.tanh(read[:2] + recalled[:2])) / 2
-            state = (1 - update) * state + update * np.tanh(read[2] + reset * recalled[2])
+            update, reset = np.clip((read[:2] + recalled[:2]) / 4 + 0.5, 0, 1)
+            candidate = read[2] + reset * recalled[2]
+            state = (1 - update) * state + update * candidate / (1 + abs(candidate))
             logits[place] += network.output[direction] @ state
     return logits
 
@@ -68,7 +69,8 @@ def test_windows_and_padding_change_nothing_against_a_plain_loop(model, monkeypa
     texts = [f"{text_in('up', n)}{text_in('down', n)}".encode() for n in (1, 9, 0, 4, 2)]
     padded = [[*text, *[gru.PADDING] * (-len(text) % 5)] for text in texts]
     bounds = np.cumsum([0, *map(len, padded)]) // 5
-    logits = gru.text_logits(model.network, np.array(sum(padded, [])).reshape(-1, 5), bounds)
+    windows = np.array(sum(padded, [])).reshape(-1, 5)
+    logits = np.multiply(*gru.text_logits(model.network, windows, bounds))
     for text, first in zip(texts, bounds):
         own = logits[first:].transpose(0, 2, 1).reshape(-1, 2)[: len(text)]
         assert own == pytest.approx(plain_logits(model.network, text), abs=0.02)
