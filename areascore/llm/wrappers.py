@@ -10,17 +10,16 @@ the wrapper more general (Crescenzi, Mecca and Merialdo, "RoadRunner", 2001):
 
 There are no alternatives, so alignment never backtracks. Streams are well nested, so this is done
 one level of tags at a time: first for the children of all roots, then for the children of all the
-elements that came to share a place.
+elements that came to share a place. Neither the length of a repeated run nor the distance to the
+next agreement is limited; a search costs about as much as the stretch that it settles.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import count, islice
 
 from areascore.llm.html_tokens import TEXT, Node
 
-# The longest run of siblings that can repeat as a unit, and how far agreement is looked for.
-MAX_SQUARE = 4
-MAX_LOOKAHEAD = 64
 # Elements that form a list with their neighbours even if they have no class.
 LIST_ITEMS = frozenset({"article", "li", "p"})
 
@@ -95,46 +94,56 @@ def terms_inside(term: Term) -> Iterator[tuple[Group, Term]]:
 def _align(wrapper: list[Group], nodes: Sequence[Node]) -> list[Group]:
     """Generalise a sequence of groups so that it also generates ``nodes``, and bind those."""
     done, ahead, place = [], wrapper[::-1], 0
+    # An agreement stays the nearest until either side has passed it.
+    groups_left, agreed_place = len(ahead), -1
     while ahead or place < len(nodes):
         if ahead and ahead[-1].matches(nodes, place):
             done.append(ahead.pop())
             place = done[-1].take(nodes, place)
-        elif size := _square_size(done, nodes[place : place + MAX_SQUARE]):
+            continue
+        last = _latest(_plain_terms(done, len(done)))[::-1]
+        if size := _square_size(last, nodes[place : place + len(last)]):
             ahead.append(_fold(done, ahead, size))
-        elif size := _square_size(done, _latest(_plain_terms(ahead, MAX_SQUARE))):
+        elif size := _square_size(last, _latest(_plain_terms(ahead, len(last)))):
             done.append(_fold(done, ahead, size))
         else:
-            n_groups, n_nodes = _nearest_agreement(ahead, nodes, place)
-            for _ in range(n_groups):
+            if len(ahead) < groups_left or place > agreed_place:
+                groups_left, agreed_place = _nearest_agreement(ahead, nodes, place)
+            if place == len(nodes) or 0 < groups_left < len(ahead):
                 done.append(ahead.pop())
                 done[-1].optional = True
-            if n_nodes and not n_groups:
+            else:
                 done.append(Group([Term([nodes[place]])], optional=True))
                 place += 1
     return done
 
 
 def _nearest_agreement(ahead: list[Group], nodes: Sequence[Node], place: int) -> tuple[int, int]:
-    """The fewest groups and nodes to pass over until a group matches again."""
-    if place == len(nodes):
-        return 1, 0
-    groups = ahead[: -MAX_LOOKAHEAD - 1 : -1]
-    first_with = {}
-    for skipped, group in enumerate(groups):
-        first_with.setdefault(group.terms[0].nodes[0].token, skipped)
-    options = (
-        (first_with[node.token], extra)
-        for extra, node in enumerate(nodes[place : place + MAX_LOOKAHEAD])
-        if node.token in first_with and groups[first_with[node.token]].matches(nodes, place + extra)
-    )
-    return min(options, key=sum, default=(0, 1))
-
-
-def _square_size(done: list[Group], following: Sequence[Node]) -> int:
-    """How many of the last groups the ``following`` nodes repeat; 0 if they repeat none."""
-    last = _latest(_plain_terms(done, MAX_SQUARE))
-    sizes = range(1, len(last) + 1)
-    return next((size for size in sizes if _are_alike(last[:size][::-1], following[:size])), 0)
+    """The groups left and the place of the match that passes over least; or else both ends."""
+    for reach in (4**power for power in count(1)):
+        opening_with = {}
+        for skipped, group in enumerate(islice(reversed(ahead), reach)):
+            tokens = tuple(term.nodes[0].token for term in group.terms)
+            opening_with.setdefault(tokens[0], {}).setdefault(tokens, skipped)
+        options = (
+            (skipped, extra)
+            for extra, node in enumerate(nodes[place : place + reach])
+            for skipped in opening_with.get(node.token, {}).values()
+            if ahead[-1 - skipped].matches(nodes, place + extra)
+        )
+        ends = len(ahead), len(nodes) - place
+        skipped, extra = min(options, key=sum, default=ends)
+        if skipped + extra < reach or max(ends) <= reach:
+            return len(ahead) - skipped, place + extra
+
+
+def _square_size(last: Sequence[Node], following: Sequence[Node]) -> int:
+    """The fewest of the ``last`` nodes that the ``following`` ones repeat; 0 if they repeat none."""
+    for size in range(1, min(len(last), len(following)) + 1):
+        ends_agree = _are_alike((last[-size], last[-1]), (following[0], following[size - 1]))
+        if ends_agree and _are_alike(last[-size:], following[:size]):
+            return size
+    return 0
 
 
 def _fold(done: list[Group], ahead: list[Group], size: int) -> Group:
@@ -154,7 +163,8 @@ def _fold_lists(wrapper: list[Group]) -> list[Group]:
     while ahead:
         done.append(ahead.pop())
         tag, names = done[-1].terms[0].nodes[0].token
-        if (names or tag in LIST_ITEMS) and _square_size(done, _latest(_plain_terms(ahead, 1))):
+        neighbours = (_latest(_plain_terms(stack, 1)) for stack in (done, ahead))
+        if (names or tag in LIST_ITEMS) and _square_size(*neighbours):
             done.append(_fold(done, ahead, 1))
     return done
 

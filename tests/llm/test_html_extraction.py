@@ -82,6 +82,52 @@ def test_a_square_becomes_a_repeated_group():
     assert wrapper_of(*pages, "<dl></dl>") == expected.replace("+", "*")
 
 
+def box(number: int) -> tuple[str, str]:
+    """An element with a class of its own, and how a wrapper shows it."""
+    name = "x" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+    return f'<div class="{name}">t</div>', f"<div.{name}>t</div>"
+
+
+def boxes(numbers) -> str:
+    return "".join(box(number)[0] for number in numbers)
+
+
+def plain_alignment(first: list[int], second: list[int]) -> str:
+    """The wrapper of two runs of distinct boxes, by trying every pair of places at each step."""
+
+    def optional(numbers):
+        return "".join(f"({box(number)[1]})?" for number in numbers)
+
+    agreements = [(i, j) for j, b in enumerate(second) for i, a in enumerate(first) if a == b]
+    if not agreements:
+        return optional(second + first)
+    i, j = min(agreements, key=sum)
+    rest = plain_alignment(first[i + 1 :], second[j + 1 :])
+    return optional(first[:i] + second[:j]) + box(first[i])[1] + rest
+
+
+@settings(max_examples=200, deadline=None)
+@given(*[st.lists(st.integers(0, 40), unique=True, max_size=30)] * 2)
+def test_alignment_equals_a_plain_search_of_all_places(first, second):
+    assert wrapper_of(boxes(first), boxes(second)) == plain_alignment(first, second)
+
+
+def test_agreement_is_found_at_any_distance():
+    first, second = [0, *range(100, 400), 1], [0, *range(500, 700), 1]
+    assert wrapper_of(boxes(first), boxes(second)) == plain_alignment(first, second)
+
+
+@pytest.mark.parametrize("size", [5, 40])
+def test_a_repeated_run_may_have_any_length(size):
+    pages = boxes(range(size)), 3 * boxes(range(size))
+    expected = f"({''.join(box(number)[1] for number in range(size))})+"
+    assert wrapper_of(*pages) == wrapper_of(*pages[::-1]) == expected
+
+
+def test_very_wide_pages_with_nothing_in_common_are_aligned():
+    assert wrapper_of(boxes(range(20_000)), boxes(range(20_000, 40_000))).count(")?") == 40_000
+
+
 SOUP = st.lists(st.sampled_from("<p> </p> <div> </div> <li> <h2> <br> a b".split()), max_size=16)
 
 
