@@ -24,6 +24,7 @@ from areascore.llm.blocks import (
     unpack,
 )
 from areascore.llm.corpus import text_chunks
+from areascore.llm.routing import Route, deliver
 from areascore.llm.words import chained, split_words
 
 END = 0
@@ -94,18 +95,23 @@ class Bigrams(NamedTuple):
         return self.words[self.contexts], self.words[self.dishes], self.counts
 
 
-def count_bigrams(texts: DataFrame, n_shards: int, chunk_bytes: int) -> DataFrame:
+def count_bigrams(texts: DataFrame, route: Route, chunk_bytes: int) -> DataFrame:
     """One block of :class:`Bigrams` for each shard of the pairs' hashes.
 
     Each chunk is counted before the shuffle, so a frequent pair or word overloads no shard.
     """
+    n_ranges = route.n_ranges
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, chunk_bytes):
-            yield _counted(Tokens.of(chunk), n_shards)
+            yield _cut(_counted(Tokens.of(chunk)), n_ranges)
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        return pa.table(block_batch([(shard["shard"][0].as_py(), _merged(shard).to_block())]))
 
     blocks = texts.mapInArrow(count, BLOCK_SCHEMA)
-    return blocks.groupBy("shard").applyInArrow(_merged, BLOCK_SCHEMA)
+    blocks = deliver(blocks, route, lambda received, finer: _cut(_merged(received), finer))
+    return route.grouped(blocks, "shard").applyInArrow(add_up, BLOCK_SCHEMA)
 
 
 def bigram_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Bigrams]:
@@ -113,12 +119,16 @@ def bigram_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Bigrams]:
     return (Bigrams.from_block(block.as_py()) for batch in batches for block in batch["block"])
 
 
-def _counted(tokens: Tokens, n_shards: int) -> pa.RecordBatch:
+def _counted(tokens: Tokens) -> Bigrams:
     words = tokens.words
     codes = _pair_codes(tokens.contexts, tokens.indices, len(words))
     pairs, counts = np.unique(codes, return_counts=True)
-    contexts, dishes = _split_codes(pairs, len(words))
-    shards = shards_of(chained(words[contexts], words[dishes]), n_shards)
+    return Bigrams(words, *_split_codes(pairs, len(words)), counts)
+
+
+def _cut(bigrams: Bigrams, n_ranges: int) -> pa.RecordBatch:
+    words, contexts, dishes, counts = bigrams
+    shards = shards_of(chained(words[contexts], words[dishes]), n_ranges)
     order, renumbered = sort_order(shards), np.empty(len(words), np.int32)
 
     def block(rows: np.ndarray) -> bytes:
@@ -130,7 +140,7 @@ def _counted(tokens: Tokens, n_shards: int) -> pa.RecordBatch:
     return block_batch((shard, block(order[own])) for shard, own in shard_slices(shards[order]))
 
 
-def _merged(shard: pa.Table) -> pa.Table:
+def _merged(shard: pa.Table) -> Bigrams:
     parts = [Bigrams.from_block(block.as_py()) for block in shard["block"]]
     words, indices = ranked(np.concatenate([part.words for part in parts]))
     renumbered = np.split(indices, np.cumsum([len(part.words) for part in parts]))
@@ -140,8 +150,7 @@ def _merged(shard: pa.Table) -> pa.Table:
     )
     pairs, places = ranked(np.concatenate(list(codes)))
     counts = sums_at(places, np.concatenate([part.counts for part in parts]), len(pairs))
-    merged = Bigrams(words, *_split_codes(pairs, len(words)), counts)
-    return pa.table(block_batch([(shard["shard"][0].as_py(), merged.to_block())]))
+    return Bigrams(words, *_split_codes(pairs, len(words)), counts)
 
 
 def _pair_codes(contexts: np.ndarray, dishes: np.ndarray, n_words: int) -> np.ndarray:

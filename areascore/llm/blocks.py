@@ -1,17 +1,17 @@
 """Shuffling billions of small integer records as compressed blocks instead of rows.
 
 A Spark row costs some thirty bytes and a microsecond in a shuffle, which is several times the text
-that one token stands for. Here a task sends one block of columns to each shard, and a shard is a
-range of 64-bit hash keys, so sorted keys fall into consecutive blocks and compress well.
+that one token stands for. Here a task sends one block of columns for each range of 64-bit hash
+keys, so sorted keys fall into consecutive blocks and compress well. :mod:`areascore.llm.routing`
+carries the blocks to the finest ranges, the shards.
 """
 
 import struct
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
 
 HEADER = "<QB"
 HEADER_BYTES = struct.calcsize(HEADER)
@@ -118,30 +118,6 @@ def scatter_unsorted(
     return scatter(keys[order], [column[order] for column in values], n_shards)
 
 
-def scattered_rows(rows: DataFrame, n_shards: int) -> DataFrame:
-    """The blocks of a table whose first column is the key and whose others are the values."""
-
-    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in larger_batches(batches):
-            keys, *values = (column.to_numpy() for column in batch.columns)
-            yield scatter_unsorted(keys.view(np.uint64), values, n_shards)
-
-    return rows.mapInArrow(convert, BLOCK_SCHEMA)
-
-
-def requests_of(
-    senders: DataFrame, keys_of: Callable[[bytes], np.ndarray], n_shards: int
-) -> DataFrame:
-    """For rows of ``sender`` and ``block``, blocks of the sorted keys that each needs looked up."""
-
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for sender, block in zip(*batch.columns):
-                yield scatter(keys_of(block.as_py()), [], n_shards, sender.as_py())
-
-    return senders.select("sender", "block").mapInArrow(ask, BLOCK_SCHEMA)
-
-
 def larger_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join a task's batches, so that the blocks made from them are worth compressing."""
     held = []
@@ -154,27 +130,17 @@ def larger_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.concat_batches(held)
 
 
-def look_up(requests: DataFrame, entries: DataFrame, n_values: int) -> DataFrame:
-    """Answer each scattered block of keys with a block of their values, for the same sender.
-
-    The values of a key are the sums over its ``entries``, and so zero if it has none. A sender asks
-    for each key once, so a frequent key burdens its shard no more than there are senders.
-    """
-
-    def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        keys, *values = sum_by_key(stored, n_values)
-        # One more entry, of zeros, stands for every absent key.
-        padded_keys, *values = (np.pad(column, (0, 1)) for column in (keys, *values))
-        blocks = []
-        for block in asked["block"]:
-            wanted = _unpack_keyed(block.as_py())[0]
-            places = np.searchsorted(keys, wanted)
-            places[padded_keys[places] != wanted] = len(keys)
-            blocks.append(pack(*(column[places] for column in values)))
-        return asked.drop_columns("block").append_column("block", [pa.array(blocks, pa.binary())])
-
-    by_shard = requests.groupBy("shard").cogroup(entries.groupBy("shard"))
-    return by_shard.applyInArrow(answer, BLOCK_SCHEMA)
+def answer_requests(asked: pa.Table, keys: np.ndarray, *values: np.ndarray) -> pa.Table:
+    """Replace each scattered block of keys by a block of their ``values``; ``keys`` are sorted."""
+    # One more entry, of zeros, stands for every absent key.
+    padded_keys, *values = (np.pad(column, (0, 1)) for column in (keys, *values))
+    blocks = []
+    for block in asked["block"]:
+        wanted = _unpack_keyed(block.as_py())[0]
+        places = np.searchsorted(keys, wanted)
+        places[padded_keys[places] != wanted] = len(keys)
+        blocks.append(pack(*(column[places] for column in values)))
+    return asked.drop_columns("block").append_column("block", [pa.array(blocks, pa.binary())])
 
 
 def gather(answers: pa.Table) -> list[np.ndarray]:

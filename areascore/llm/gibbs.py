@@ -17,16 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areascore.llm.bigrams import Bigrams, bigram_blocks
-from areascore.llm.blocks import (
-    BLOCK_SCHEMA,
-    gather,
-    look_up,
-    requests_of,
-    scatter,
-    scattered_rows,
-    sum_by_key,
-    sums_at,
-)
+from areascore.llm.blocks import BLOCK_SCHEMA, gather, scatter, sum_by_key, sums_at
+from areascore.llm.routing import Route, deliver_sums, delivered_rows, look_up, requests_of
 from areascore.llm.seating import draw_openness, draw_tables
 from areascore.llm.words import chained
 from areascore.runtime.scratch import Passes, Scratch, materialize
@@ -42,7 +34,7 @@ class Sampling:
 
     Both levels have the same ``discount`` and ``strength``. Of ``sweeps`` Gibbs sweeps, the last
     ``samples`` are averaged. A task works on ``chunk_bytes`` of text, or its share of the model, at
-    a time; that changes no result.
+    a time, and sends it on in at most ``fan_out`` blocks; neither changes a result.
     """
 
     discount: float = 0.8
@@ -51,10 +43,13 @@ class Sampling:
     samples: int = 2
     seed: int = 0
     chunk_bytes: int = 8 * 2**20
+    fan_out: int = 1024
 
     def __post_init__(self) -> None:
         if not (0 < self.discount < 1 and self.strength > 0 and 0 < self.samples <= self.sweeps):
             raise ValueError("need 0 < discount < 1, strength > 0 and 0 < samples <= sweeps")
+        if self.fan_out < 2:
+            raise ValueError(f"a fan-out of {self.fan_out} never reaches a second shard")
 
 
 class Totals(NamedTuple):
@@ -79,17 +74,17 @@ class Seatings(NamedTuple):
     totals: tuple[Totals, ...]
 
 
-def sample_seatings(bigrams: DataFrame, n_shards: int, sampling: Sampling) -> Seatings:
+def sample_seatings(bigrams: DataFrame, route: Route, sampling: Sampling) -> Seatings:
     """Run the sampler on blocks of pair counts, starting with one table for every dish."""
     with Scratch().collecting() as sampler_input:
         repeated = materialize(bigrams.mapInArrow(_repeated, "sender long, block binary"))
-    vocabulary = materialize(_first_seating(bigrams, n_shards))
+    vocabulary = materialize(_first_seating(bigrams, route))
     words, settled = vocabulary.filter("count > 1"), vocabulary.filter("count = 1")
     n_settled, passes = settled.count(), Passes()
     totals, extras = [_totals(words, n_settled)], []
     for sweep in range(sampling.sweeps):
         is_sample = sweep >= sampling.sweeps - sampling.samples
-        extra = _seat_contexts(repeated, words, totals[-1], sampling, sweep, n_shards)
+        extra = _seat_contexts(repeated, words, totals[-1], sampling, sweep, route)
         if is_sample:
             extras.append(extra := materialize(extra))
         words = _seat_root(words, extra, totals[-1], sampling, sweep)
@@ -139,18 +134,20 @@ def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"sender": [shard], "block": [repeated.to_block()]})
 
 
-def _first_seating(bigrams: DataFrame, n_shards: int) -> DataFrame:
+def _first_seating(bigrams: DataFrame, route: Route) -> DataFrame:
     """One row per word, with one table for every dish. The ``least`` columns keep that state."""
+    n_ranges = route.n_ranges
 
     def per_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, contexts, dishes, counts in bigram_blocks(batches):
             uses = (np.bincount(index, minlength=len(words)) for index in (dishes, contexts))
-            yield scatter(words, [sums_at(dishes, counts, len(words)), *uses], n_shards)
+            yield scatter(words, [sums_at(dishes, counts, len(words)), *uses], n_ranges)
 
     def add_up(shard: pa.Table) -> pa.Table:
         return pa.table([column.view(np.int64) for column in sum_by_key(shard, 3)], WORD_COLUMNS)
 
-    partial_sums = bigrams.mapInArrow(per_shard, BLOCK_SCHEMA).groupBy("shard")
+    blocks = deliver_sums(bigrams.mapInArrow(per_shard, BLOCK_SCHEMA), route, 3)
+    partial_sums = route.grouped(blocks, "shard")
     words = partial_sums.applyInArrow(add_up, ", ".join(f"{name} long" for name in WORD_COLUMNS))
     return words.withColumns(
         {
@@ -168,7 +165,7 @@ def _seat_contexts(
     totals: Totals,
     sampling: Sampling,
     sweep: int,
-    n_shards: int,
+    route: Route,
 ) -> DataFrame:
     """Resample every repeated pair, and return those that get ``extra`` tables."""
 
@@ -185,8 +182,8 @@ def _seat_contexts(
         return pa.table(rows).filter(drawn > 1)
 
     state = words.select("word", "customers", "tables", "context_tables")
-    requests = requests_of(repeated, lambda block: Bigrams.from_block(block).words, n_shards)
-    answers = look_up(requests, scattered_rows(state, n_shards), 3)
+    requests = requests_of(repeated, lambda block: Bigrams.from_block(block).words, route)
+    answers = look_up(requests, delivered_rows(state, route), route, 3)
     by_block = repeated.groupBy("sender").cogroup(answers.groupBy("sender"))
     return by_block.applyInArrow(resample, "context long, word long, extra long")
 

@@ -26,15 +26,13 @@ from areascore.llm.blocks import (
     BLOCK_SCHEMA,
     gather,
     larger_batches,
-    look_up,
     ranked,
-    requests_of,
     scatter_unsorted,
-    scattered_rows,
     sorted_distinct,
 )
 from areascore.llm.corpus import ROW_BYTES, offsets_of, store_pass, text_chunks, texts_of
 from areascore.llm.gibbs import Sampling, Totals, predictive, root_probability, sample_seatings
+from areascore.llm.routing import Route, deliver_sums, delivered_rows, look_up, requests_of
 from areascore.llm.words import chained
 from areascore.runtime.scratch import materialize
 
@@ -68,20 +66,22 @@ class PitmanYorModel:
         rows.
         """
         texts, sampling = texts_of(docs), self.sampling
-        n_shards = max(self.n_shards, _n_chunks(texts, sampling))
+        route = Route.to(max(self.n_shards, _n_chunks(texts, sampling)), sampling.fan_out)
         encode = partial(_encode_chunks, chunk_bytes=sampling.chunk_bytes)
         chunks = texts.mapInArrow(encode, "doc_ids array<long>, block binary")
         chunks = store_pass(chunks.withColumn("sender", F.monotonically_increasing_id()))
 
         def answers(keys_of: Callable, entries: DataFrame, n_values: int) -> DataFrame:
-            requests = requests_of(chunks, lambda data: keys_of(Tokens.from_block(data)), n_shards)
-            return materialize(look_up(requests, entries, n_values))
+            requests = requests_of(chunks, lambda data: keys_of(Tokens.from_block(data)), route)
+            return materialize(look_up(requests, entries, route, n_values))
 
-        counts = self.bigrams.mapInArrow(partial(_pair_counts, n_shards), BLOCK_SCHEMA)
-        tables = self.extra_tables.mapInArrow(partial(_pair_tables, n_shards), BLOCK_SCHEMA)
+        # A block of counts covers a narrow range of keys already, so it needs no relay.
+        counts = self.bigrams.mapInArrow(partial(_pair_counts, route.n_shards), BLOCK_SCHEMA)
+        tables = self.extra_tables.mapInArrow(partial(_pair_tables, route.n_ranges), BLOCK_SCHEMA)
+        tables = deliver_sums(tables, route, 2)
         about_pairs = answers(lambda own: sorted_distinct(own.pair_keys), counts.union(tables), 2)
         seatings = [F.get("seatings", n).alias(f"seating_{n}") for n in range(3 * sampling.samples)]
-        words = scattered_rows(self.words.select("word", "count", *seatings), n_shards)
+        words = delivered_rows(self.words.select("word", "count", *seatings), route)
         about_words = answers(lambda own: own.words, words, 1 + len(seatings))
         answered = about_pairs.withColumn("is_pair", F.lit(True)).union(
             about_words.withColumn("is_pair", F.lit(False))
@@ -95,10 +95,10 @@ class PitmanYorModel:
 def train_pitman_yor(docs: DataFrame, sampling: Sampling = Sampling()) -> PitmanYorModel:
     """Count all tokens of ``docs`` and sample their seating. A seed always gives one model."""
     texts = texts_of(docs)
-    n_shards = _n_chunks(texts, sampling)
-    bigrams = store_pass(count_bigrams(texts, n_shards, sampling.chunk_bytes))
-    seatings = sample_seatings(bigrams, n_shards, sampling)
-    return PitmanYorModel(bigrams, *seatings, n_shards, sampling)
+    route = Route.to(_n_chunks(texts, sampling), sampling.fan_out)
+    bigrams = store_pass(count_bigrams(texts, route, sampling.chunk_bytes))
+    seatings = sample_seatings(bigrams, route, sampling)
+    return PitmanYorModel(bigrams, *seatings, route.n_shards, sampling)
 
 
 def _n_chunks(texts: DataFrame, sampling: Sampling) -> int:
@@ -118,11 +118,11 @@ def _pair_counts(n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         yield scatter_unsorted(chained(contexts, dishes), [counts, counts * 0], n_shards)
 
 
-def _pair_tables(n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pair_tables(n_ranges: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in larger_batches(batches):
         contexts, dishes, extra = (rows[name].to_numpy() for name in ("context", "word", "extra"))
         keys = chained(contexts.view(np.uint64), dishes.view(np.uint64))
-        yield scatter_unsorted(keys, [extra * 0, extra], n_shards)
+        yield scatter_unsorted(keys, [extra * 0, extra], n_ranges)
 
 
 def _score_chunk(

@@ -14,14 +14,45 @@ parent(dish)) ** t``. One restaurant can therefore be resampled by many tasks.
 All randomness is a hash of a seed per row, so no draw depends on partitioning or on retries.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
+from areascore.llm.stirling import log_stirling, next_row, solve_tilt
 from areascore.llm.words import chained
 
-# Up to this many customers the Stirling numbers are tabulated. Beyond it, the number of tables
-# is drawn from the normal law with the saddle-point mean and variance of the exact one.
-MAX_EXACT_CUSTOMERS = 256
-BISECTIONS = 40
+# Up to this many customers it is cheaper to list every number of tables than to draw by rejection.
+# Both ways draw from the same law.
+MAX_LISTED_CUSTOMERS = 256
+CROWDS_AT_ONCE = 2048
+
+
+class _Slope(NamedTuple):
+    """A line above the log mass of the table counts ``first`` to ``last``, for each dish."""
+
+    first: np.ndarray
+    last: np.ndarray
+    anchor: np.ndarray
+    level: np.ndarray
+    rise: np.ndarray
+
+    def at(self, tables: np.ndarray) -> np.ndarray:
+        return self.level + self.rise * (tables - self.anchor)
+
+    def log_total(self) -> np.ndarray:
+        top, fall, share = self._descent()
+        return self.at(top) + np.log(share / -np.expm1(-fall))
+
+    def draw(self, uniforms: np.ndarray) -> np.ndarray:
+        top, fall, share = self._descent()
+        steps = np.minimum(-np.log1p(-uniforms * share) // fall, self.last - self.first)
+        return (top + np.where(self.rise > 0, -steps, steps)).astype(np.int64)
+
+    def _descent(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The higher end, the rate of the geometric law from there, and its share in the range."""
+        fall = np.maximum(np.abs(self.rise), 1e-100)
+        share = -np.expm1(-fall * (self.last - self.first + 1))
+        return np.where(self.rise > 0, self.last, self.first), fall, share
 
 
 def draw_openness(
@@ -36,41 +67,73 @@ def draw_tables(
 ) -> np.ndarray:
     """For each dish, a number of tables with probability ``S(customers, t) * weight ** t``."""
     tables = np.ones(len(customers), np.int64)
-    many = customers > MAX_EXACT_CUSTOMERS
-    tables[many] = _tables_of_crowds(customers[many], weights[many], discount, seeds[many])
-    log_stirling, uniforms, seated = np.zeros(1), _uniform(seeds, 0), 1
+    many = customers > MAX_LISTED_CUSTOMERS
+    crowds = np.flatnonzero(many)
+    for first in range(0, len(crowds), CROWDS_AT_ONCE):
+        rows = crowds[first : first + CROWDS_AT_ONCE]
+        tables[rows] = _tables_of_crowds(customers[rows], weights[rows], discount, seeds[rows])
+    log_row, uniforms = np.zeros(1), _uniform(seeds, 0)
     for count in np.unique(customers[~many & (customers > 1)]):
-        while seated < count:
-            log_stirling, seated = _seat_one_more(log_stirling, discount), seated + 1
+        while len(log_row) < count:
+            log_row = next_row(log_row, discount)
         rows = np.flatnonzero(customers == count)
-        log_masses = log_stirling + np.log(weights[rows, None]) * np.arange(count)
+        log_masses = log_row + np.log(weights[rows, None]) * np.arange(count)
         masses = np.exp(log_masses - log_masses.max(axis=1, keepdims=True)).cumsum(axis=1)
         tables[rows] += (masses < uniforms[rows, None] * masses[:, -1:]).sum(axis=1)
     return tables
 
 
-def _seat_one_more(log_stirling: np.ndarray, discount: float) -> np.ndarray:
-    """From ``log S(c, 1..c)`` to the next row: a customer joins a table or opens one."""
-    seated = len(log_stirling)
-    joining = log_stirling + np.log(seated - discount * np.arange(1, seated + 1))
-    return np.concatenate([joining[:1], np.logaddexp(joining[1:], log_stirling[:-1]), [0.0]])
-
-
 def _tables_of_crowds(
     customers: np.ndarray, weights: np.ndarray, discount: float, seeds: np.ndarray
 ) -> np.ndarray:
-    """Table sizes are a Poisson process, tilted by ``z ** size`` to hold the right total."""
-    others = customers - 1
-    low, high = np.full(len(others), -50.0), np.full(len(others), 300.0)
-    for _ in range(BISECTIONS):
-        logit = (low + high) / 2
-        log_z, log_rest = -np.logaddexp(0, -logit), -np.logaddexp(0, logit)
-        too_few = np.log(weights) + log_z + (discount - 1) * log_rest < np.log(others)
-        low, high = np.where(too_few, logit, low), np.where(too_few, high, logit)
-    mean = -weights / discount * np.expm1(discount * log_rest)
-    variance = np.maximum(mean - others / (1 + (1 - discount) * np.exp(logit)), 0)
-    drawn = np.rint(mean + np.sqrt(variance) * _normal(seeds, 1))
-    return 1 + np.clip(drawn, 0, others).astype(np.int64)
+    """Draw by rejection, which takes about three Stirling numbers however large a crowd is.
+
+    The law is log-concave, so a line through the log masses of two neighbouring counts lies above
+    all others. One such line on each side of the mean makes a proposal of two geometric laws.
+    """
+    customers, waiting = customers.astype(np.int64), np.arange(len(customers))
+
+    def log_mass(rows: np.ndarray, tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        level, rise = log_stirling(customers[rows], tables, discount)
+        return level + tables * np.log(weights[rows]), rise + np.log(weights[rows])
+
+    def slope(first: np.ndarray, last: np.ndarray, near: np.ndarray) -> _Slope:
+        anchor = np.clip(near, 1, customers - 1).astype(np.int64)
+        return _Slope(first, last, anchor, *log_mass(waiting, anchor))
+
+    mean, deviation = _rough_moments(customers, weights, discount)
+    middle = np.clip(mean, 1, customers - 1).astype(np.int64)
+    below = slope(np.ones_like(middle), middle, mean - deviation)
+    above = slope(middle + 1, customers, mean + deviation)
+    log_share_below = -np.logaddexp(0, above.log_total() - below.log_total())
+
+    tables, stream = np.empty_like(customers), 0
+    while len(waiting):
+        side, place, height = (_uniform(seeds[waiting], stream + step) for step in range(3))
+        is_below = np.log(side) < log_share_below[waiting]
+        line = _Slope(*(np.where(is_below, a[waiting], b[waiting]) for a, b in zip(below, above)))
+        tables[waiting] = drawn = line.draw(place)
+        waiting = waiting[line.at(drawn) + np.log(height) > log_mass(waiting, drawn)[0]]
+        stream += 3
+    return tables
+
+
+def _rough_moments(
+    customers: np.ndarray, weights: np.ndarray, discount: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """About the mean and deviation of the number of tables. An error only costs rejections.
+
+    Table sizes are a Poisson process, tilted by ``z ** size`` to hold the right total.
+    """
+
+    def seated(odds: np.ndarray, log_rest: np.ndarray) -> np.ndarray:
+        return odds * (1 - discount + weights * np.exp(discount * log_rest))
+
+    odds, log_rest = solve_tilt(seated, customers - 1)
+    others = -weights / discount * np.expm1(discount * log_rest)
+    at_first, at_others = (1 - discount) * odds, odds * weights * np.exp(discount * log_rest)
+    variance = others - at_others**2 / (at_others * (1 + at_first) + at_first * (1 + odds))
+    return 1 + others, np.sqrt(np.maximum(variance, 0))
 
 
 def _gamma(shapes: np.ndarray, seeds: np.ndarray) -> np.ndarray:

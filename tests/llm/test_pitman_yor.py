@@ -10,6 +10,8 @@ import pytest
 from areascore.llm import seating
 from areascore.llm.gibbs import Sampling
 from areascore.llm.pitman_yor import train_pitman_yor
+from areascore.llm.routing import Route
+from areascore.llm.stirling import log_stirling, next_row
 from areascore.llm.words import split_words
 from tests.llm.corpora import corpus, odd_texts, prose, words_of
 from tests.support import assert_rows
@@ -89,14 +91,50 @@ def test_the_gibbs_chain_reaches_the_exact_posterior():
         assert found[state] / chains == pytest.approx(chance, abs=0.01)
 
 
-@pytest.mark.parametrize("weight", [0.01, 3.0, 60.0, 5000.0])
-def test_crowded_dishes_follow_the_exact_law_closely(monkeypatch, weight):
-    arguments = np.full(4000, 400), np.full(4000, weight), 0.8, np.arange(4000)
-    approximate = seating.draw_tables(*arguments)
-    monkeypatch.setattr(seating, "MAX_EXACT_CUSTOMERS", 400)
-    exact = seating.draw_tables(*arguments)
-    assert approximate.mean() == pytest.approx(exact.mean(), rel=0.04)
-    assert approximate.std() == pytest.approx(exact.std(), rel=0.1, abs=0.15)
+@cache
+def stirling_row(customers, discount):
+    row = np.zeros(1)
+    while len(row) < customers:
+        row = next_row(row, discount)
+    return row
+
+
+@pytest.mark.parametrize("discount", [0.05, 0.5, 0.8, 0.95])
+@pytest.mark.parametrize("customers", [257, 3000])
+def test_single_stirling_numbers_equal_those_of_the_recurrence(customers, discount):
+    row, tables = stirling_row(customers, discount), np.arange(1, customers + 1)
+    logs, rises = log_stirling(np.full(customers, customers), tables, discount)
+    assert logs == pytest.approx(row - math.lgamma(customers), rel=0, abs=1e-7)
+    assert rises == pytest.approx(np.diff(row, append=-np.inf), rel=0, abs=1e-7)
+
+
+@pytest.mark.parametrize("discount", [0.1, 0.8])
+@pytest.mark.parametrize("weight", [1e-9, 0.01, 0.6, 3.0, 60.0, 5000.0, 1e9])
+def test_crowded_dishes_follow_the_exact_law(weight, discount):
+    n_draws, log_masses = 6000, stirling_row(400, discount) + np.arange(400) * math.log(weight)
+    law = np.exp(log_masses - np.logaddexp.reduce(log_masses)).cumsum()
+    dishes = np.full(n_draws, 400), np.full(n_draws, weight)
+    drawn = seating.draw_tables(*dishes, discount, np.arange(n_draws))
+    found = np.bincount(drawn - 1, minlength=400).cumsum() / n_draws
+    # The Kolmogorov-Smirnov bound that a true sample breaks once in a thousand times.
+    assert np.abs(found - law).max() < 1.95 / math.sqrt(n_draws)
+
+
+@pytest.mark.parametrize("weight", [0.4, 40.0, 4e6])
+def test_the_further_tables_of_a_huge_crowd_are_a_poisson_number(weight):
+    dishes = np.full(4000, 10**12), np.full(4000, weight)
+    further, rate = seating.draw_tables(*dishes, 0.8, np.arange(4000)) - 1, weight / 0.8
+    assert further.mean() == pytest.approx(rate, rel=1e-3, abs=4 * math.sqrt(rate / 4000))
+    assert further.var() == pytest.approx(rate, rel=0.1)
+
+
+@pytest.mark.parametrize("wanted", [1, 64, 1024, 1025, 120_000, 13_000_000])
+def test_a_route_has_a_bounded_fan_out_at_any_size(wanted):
+    route = Route.to(wanted, 1024)
+    fans, rests = np.divmod(route.ranges, (1, *route.ranges[:-1]))
+    assert fans.max() <= 1024 and not rests.any()
+    assert len(fans) == max(math.ceil(math.log2(wanted) / 10), 1)
+    assert wanted <= route.n_shards <= 1.01 * wanted
 
 
 def test_tables_of_contexts_are_the_customers_of_the_root(model):
@@ -144,6 +182,15 @@ def test_chunks_and_partitions_do_not_change_the_model(spark, model):
     assert_rows(again.words, model.words)
 
 
+def test_relays_change_neither_the_model_nor_the_scores(spark, model, scores):
+    relayed = train_pitman_yor(corpus(spark, TRAINING), replace(SAMPLING, fan_out=2))
+    assert len(Route.to(relayed.n_shards, 2).ranges) > 2
+    assert relayed.totals == model.totals
+    assert_rows(relayed.words, model.words)
+    expected = [row for row in scores if row.doc_id != UNSEEN[-1][0]]
+    assert_rows(relayed.score(corpus(spark, TRAINING + UNSEEN[:-1])), expected)
+
+
 def test_empty_corpora(spark):
     blank = train_pitman_yor(corpus(spark, []), Sampling(sweeps=1, samples=1))
     assert blank.score(corpus(spark, [(1, "a b")])).collect() == [(1, 3, 0, 0.0, 0.0, 1.0)]
