@@ -8,24 +8,23 @@ shingles decides.
 A window is not fingerprinted if so little of its weight occurs in any item of its size that it
 could not pass that last test. This is an upper bound and changes no result.
 
-The corpus is never shuffled. The benchmark goes to the executors in parts of a bounded size, with
-one pass over the corpus for each part.
+A benchmark that is measured to be small goes to every task, and the corpus stays in place. A larger
+one is divided into parts, to which the texts are sent that could match there
+(:mod:`areascore.llm.benchmark_parts`). Both plans give the same rows.
 """
 
-import string
-from collections import Counter
+import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
-from functools import cached_property, partial, reduce
+from dataclasses import replace
+from functools import cached_property, partial
 from itertools import compress
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areascore.llm.benchmark_parts import MEETING, meetings
 from areascore.llm.corpus import (
     ROW_BYTES,
     offsets_of,
@@ -36,16 +35,9 @@ from areascore.llm.corpus import (
     without_documents,
 )
 from areascore.llm.hamming_index import HammingIndex, block_flips
-from areascore.llm.words import Words, chained, folding, split_words
+from areascore.llm.shingles import MatchRules, Shingles, plain_words, shingles_of
+from areascore.llm.words import Words
 
-AT_PUNCTUATION = folding(string.whitespace + string.punctuation)
-# Latin-1 signs, and general, ideographic and full-width punctuation, with their kinds of space.
-WIDE_PUNCTUATION = (
-    r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}\x{3008}-\x{3011}"
-    r"\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
-)
-# Thai, Lao, kana and Han are written without spaces, so each of their characters counts as a word.
-UNSPACED = r"[\x{E00}-\x{EFF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{20000}-\x{2FFFF}]"
 SCREEN_BITS = 22
 WINDOWS_AT_ONCE = 4096
 MATCH_SCHEMA = pa.schema(
@@ -60,57 +52,6 @@ MATCH_SCHEMA = pa.schema(
 MATCH_COLUMNS = "doc_id long, item_id long, first_word long, n_words long, similarity double"
 
 
-@dataclass(frozen=True)
-class MatchRules:
-    """When a window counts as an item.
-
-    Its fingerprint must be within ``radius`` bits of the item's, and twice the weight that the two
-    share must be at least ``min_similarity`` of their joint weight. At a similarity of 0.8,
-    fingerprints differ in 13 bits on average and in at most 19 in 97 % of cases.
-    An item of under ``min_passage_words`` stands in any corpus by chance, so it matches only a text
-    that has no other words. ``max_part_chars`` bounds the benchmark text that tasks get at once.
-    """
-
-    shingle_words: int = 5
-    min_similarity: float = 0.8
-    radius: int = 19
-    min_passage_words: int = 3
-    max_part_chars: int = 8 * 2**20
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or self.radius < 0 or not 0 < self.min_similarity <= 1:
-            raise ValueError("need shingle_words >= 1, radius >= 0 and 0 < min_similarity <= 1")
-
-
-class Shingles(NamedTuple):
-    """The hashes of successive shingles and their weights.
-
-    A shingle weighs as much as it has bytes. Frequent words are short, so a run of them says less
-    about where a text comes from than a run of rare ones, and no table of frequencies is needed.
-    """
-
-    hashes: np.ndarray
-    weights: np.ndarray
-
-    def part(self, start: int, stop: int) -> "Shingles":
-        return Shingles(self.hashes[start:stop], self.weights[start:stop])
-
-    def fingerprints(self, size: int) -> np.ndarray:
-        """The weighted SimHash of every window of ``size`` shingles."""
-        bits, weights = np.unpackbits(self.hashes.view(np.uint8)), self.weights[:, None]
-        votes = np.zeros((len(weights) + 1, 64), np.int64)
-        np.cumsum(np.where(bits.reshape(-1, 64), weights, -weights), axis=0, out=votes[1:])
-        return np.packbits(votes[size:] > votes[:-size]).view(np.uint64)
-
-    def similarity(self, other: "Shingles") -> float:
-        """Twice the weight that the two bags share, over their joint weight."""
-        own = self.hashes.tolist()
-        weight_of = dict(zip(own, self.weights.tolist()))
-        common = Counter(own) & Counter(other.hashes.tolist())
-        shared = sum(weight_of[shingle] * times for shingle, times in common.items())
-        return 2 * shared / (self.weights.sum() + other.weights.sum())
-
-
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
@@ -123,11 +64,21 @@ def find_contamination(
     counts once. See :mod:`areascore.llm.corpus` for other odd rows.
     """
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
-    found = [
-        store_pass(texts.mapInArrow(partial(_search, parts=_by_width(items, rules)), MATCH_COLUMNS))
-        for items in _bounded_parts(benchmark, rules.max_part_chars)
-    ]
-    return reduce(DataFrame.union, found)
+    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    items = items.dropna(subset="text").distinct()
+    n_chars = items.agg(F.sum(F.length("text") + ROW_BYTES)).first()[0] or 0
+    if n_chars <= rules.max_part_chars:
+        search = partial(_search, parts=_by_width(items.collect(), rules))
+        return store_pass(texts.mapInArrow(search, MATCH_COLUMNS))
+
+    def search_part(sent: pa.Table, part: pa.Table) -> pa.Table:
+        listed = list(zip(part["item_id"].to_pylist(), part["text"].to_pylist()))
+        found = _search(sent.to_batches(), _by_width(listed, rules))
+        return pa.Table.from_batches(found, MATCH_SCHEMA)
+
+    sent, parts = meetings(texts, items, math.ceil(n_chars / rules.max_part_chars), rules)
+    together = sent.groupBy(*MEETING).cogroup(parts.groupBy(*MEETING))
+    return store_pass(together.applyInArrow(search_part, MATCH_COLUMNS))
 
 
 def drop_contaminated(
@@ -137,24 +88,6 @@ def drop_contaminated(
     return without_documents(docs, find_contamination(docs, benchmark, rules))
 
 
-def plain_words(texts: pa.Array) -> Words:
-    """The words of the texts, without case and punctuation."""
-    pattern = f"({UNSPACED})|{WIDE_PUNCTUATION}"
-    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), pattern, r" \1 ")
-    return split_words(spaced, AT_PUNCTUATION)
-
-
-def shingles_of(words: Words, width: int) -> tuple[Shingles, np.ndarray]:
-    """The shingles of all texts end to end, and the offsets that delimit each text's."""
-    word_hashes, n_starts = words.hashes(), max(words.bounds[-1] - width + 1, 0)
-    hashes = reduce(chained, (word_hashes[place : place + n_starts] for place in range(width)))
-    counts = np.maximum(np.diff(words.bounds) - width + 1, 0)
-    owners, places = places_within(counts)
-    first = words.bounds[owners] + places
-    lengths = words.starts[first + width] - words.starts[first]
-    return Shingles(hashes[first], lengths), offsets_of(counts)
-
-
 class _ItemsOfSize:
     """The items that have ``size`` shingles, and the index of their fingerprints."""
 
@@ -199,7 +132,7 @@ class _Part:
     """Some items with shingles of one ``width``, grouped by size and ready for searching."""
 
     def __init__(self, items: list[tuple[int, str]], rules: MatchRules, width: int) -> None:
-        self._whole_texts_only = width < min(rules.min_passage_words, rules.shingle_words)
+        self._whole_texts_only = rules.needs_whole_text(width)
         rules = replace(rules, shingle_words=width)
         self._item_ids, self._rules = [item_id for item_id, _ in items], rules
         shingles, bounds = shingles_of(_words_of(items), rules.shingle_words)
@@ -250,7 +183,7 @@ def _words_of(items: list[tuple[int, str]]) -> Words:
 
 
 def _by_width(items: list[tuple[int, str]], rules: MatchRules) -> list[_Part]:
-    widths = np.minimum(np.diff(_words_of(items).bounds), rules.shingle_words)
+    widths = rules.widths_of(_words_of(items))
     used = np.unique(widths[widths > 0]).tolist()
     return [_Part(list(compress(items, widths == width)), rules, width) for width in used]
 
@@ -261,16 +194,3 @@ def _search(batches: Iterable[pa.RecordBatch], parts: list[_Part]) -> Iterator[p
         matches = (match for part in parts for match in part.matches(chunk["doc_id"], words))
         rows = [dict(zip(MATCH_SCHEMA.names, match)) for match in matches]
         yield pa.RecordBatch.from_pylist(rows, MATCH_SCHEMA)
-
-
-def _bounded_parts(benchmark: DataFrame, max_chars: int) -> Iterator[list[tuple[int, str]]]:
-    """Stream the distinct items in lists of about ``max_chars``; there is always one list."""
-    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    part, used = [], 0
-    for item_id, text in items.dropna(subset="text").distinct().toLocalIterator():
-        if used >= max_chars:
-            yield part
-            part, used = [], 0
-        part.append((item_id, text))
-        used += len(text) + ROW_BYTES
-    yield part

@@ -4,12 +4,17 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from areascore.llm.benchmark_parts import meetings
+from areascore.llm.corpus import texts_of
 from areascore.llm.decontamination import MatchRules, drop_contaminated, find_contamination
 from areascore.llm.hamming_index import HammingIndex, block_flips
 from tests.llm.corpora import corpus, odd_texts, prose, with_clashes
 from tests.support import assert_rows, local_frame
 
 ITEMS = {number: prose(14 + 9 * (number % 6), 1000 + number) for number in range(12)}
+BOTH_PLANS = pytest.mark.parametrize(
+    "rules", [MatchRules(), MatchRules(max_part_chars=400)], ids=["whole", "in parts"]
+)
 
 
 def benchmark_of(spark, rows):
@@ -70,25 +75,42 @@ def test_matches_equal_those_of_comparing_every_window_with_every_item(spark):
     assert_rows(find_contamination(docs, benchmark, MatchRules(max_part_chars=1500)), expected)
 
 
-def test_odd_rows_and_an_item_at_the_end_of_a_very_long_text(spark):
+@BOTH_PLANS
+def test_odd_rows_and_an_item_at_the_end_of_a_very_long_text(spark, rules):
     texts = [*odd_texts(), f"{odd_texts()[-1]} {ITEMS[0]}"]
     docs = corpus(spark, [*enumerate(texts), (20, ITEMS[0]), (20, ITEMS[0]), (None, ITEMS[0])])
     benchmark = benchmark_of(spark, [(0, ITEMS[0]), (0, ITEMS[0]), (1, None), (2, ""), (3, "one")])
     expected = [(10, 0, 300_000, 14, 1.0), (20, 0, 0, 14, 1.0), (20, 0, 0, 14, 1.0)]
     expected += [(doc_id, 3, 0, 1, 1.0) for doc_id in (3, 4)]
-    assert_rows(find_contamination(docs, benchmark), expected)
+    assert_rows(find_contamination(docs, benchmark, rules), expected)
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == [0, 1, 2, *range(5, 10)]
 
 
-def test_short_items_and_those_without_spaces_are_found(spark):
+@BOTH_PLANS
+def test_short_items_and_those_without_spaces_are_found(spark, rules):
     items = [(1, "Who painted the moon?"), (2, "月亮是谁画的呢？"), (3, "the moon")]
     texts = [planted(items[0][1], 7), f"他问：{items[1][1]}没人知道。", "who painted the", "The moon."]
-    found = find_contamination(corpus(spark, enumerate(texts)), benchmark_of(spark, items))
+    found = find_contamination(corpus(spark, enumerate(texts)), benchmark_of(spark, items), rules)
     assert_rows(found, [(0, 1, 7, 4, 1.0), (1, 2, 2, 7, 1.0), (3, 3, 0, 2, 1.0)])
 
 
-def test_empty_tables_match_nothing(spark):
-    assert find_contamination(corpus(spark, []), benchmark_of(spark, ITEMS.items())).isEmpty()
-    assert find_contamination(corpus(spark, ITEMS.items()), benchmark_of(spark, [])).isEmpty()
+def test_a_question_form_that_all_items_share_sends_no_text_to_a_part(spark):
+    form = "which of the following statements about this passage is true"
+    items = [(number, f"{form} {prose(30, 2000 + number)}") for number in range(60)]
+    texts = [(number, planted(form, number)) for number in range(40)]
+    texts += [(100 + copy, planted(items[7][1], copy)) for copy in range(80)]
+    frames = texts_of(corpus(spark, texts)), local_frame(spark, items, "item_id long, text string")
+    sent = meetings(*frames, 10, MatchRules(max_part_chars=2000))[0].collect()
+    assert sorted(row.doc_id for row in sent) == list(range(100, 180))
+    assert len({row.part for row in sent}) == 1 < len({row.lane for row in sent})
+
+
+@BOTH_PLANS
+def test_empty_tables_match_nothing(spark, rules):
+    docs, benchmark = corpus(spark, ITEMS.items()), benchmark_of(spark, ITEMS.items())
+    assert find_contamination(corpus(spark, []), benchmark, rules).isEmpty()
+    assert find_contamination(docs, benchmark_of(spark, []), rules).isEmpty()
+    wordless = benchmark_of(spark, enumerate(["", "?"] * 5))
+    assert find_contamination(docs, wordless, rules).isEmpty()
