@@ -29,12 +29,15 @@ class MatchRules:
 
     Its fingerprint must be within ``radius`` bits of the item's, and twice the weight that the two
     share must be at least ``min_similarity`` of their joint weight. At a similarity of 0.8,
-    fingerprints differ in 13 bits on average and in at most 19 in 97 % of cases.
+    fingerprints differ in 13 bits on average and in at most 19 in 97 % of cases. A changed word
+    spoils every shingle that holds it, so an item survives one from about 17 words on with shingles
+    of three words, and from about 29 with shingles of five.
+
     An item of under ``min_passage_words`` stands in any corpus by chance, so it matches only a text
     that has no other words. ``max_part_chars`` bounds the benchmark text that tasks get at once.
     """
 
-    shingle_words: int = 5
+    shingle_words: int = 3
     min_similarity: float = 0.8
     radius: int = 19
     min_passage_words: int = 3

@@ -25,9 +25,9 @@ def planted(item: str, seed: int) -> str:
     return f"{prose(seed % 50, seed)} {item} {prose(30, -seed)}"
 
 
-def plain_best_window(text: str, item: str) -> tuple[int, int, float]:
+def plain_best_window(text: str, item: str, width: int) -> tuple[int, int, float]:
     def bag(words):
-        return Counter(" ".join(words[at : at + 5]) for at in range(len(words) - 4))
+        return Counter(" ".join(words[at : at + width]) for at in range(len(words) - width + 1))
 
     def weight(shingles):
         return sum((len(shingle.encode()) + 1) * times for shingle, times in shingles.items())
@@ -50,7 +50,8 @@ def test_the_index_finds_every_fingerprint_within_the_radius(radius):
     assert np.array_equal(found, expected)
 
 
-def test_matches_equal_those_of_comparing_every_window_with_every_item(spark):
+@pytest.mark.parametrize("width", [3, 5])
+def test_matches_equal_those_of_comparing_every_window_with_every_item(spark, width):
     long = ITEMS[5].split()
     texts = [
         *(planted(item, number) for number, item in ITEMS.items()),
@@ -64,15 +65,27 @@ def test_matches_equal_those_of_comparing_every_window_with_every_item(spark):
         *(prose(120, seed) for seed in range(10)),
     ]
     windows = (
-        (doc_id, item_id, *plain_best_window(text, item))
+        (doc_id, item_id, *plain_best_window(text, item, width))
         for doc_id, text in enumerate(texts)
         for item_id, item in ITEMS.items()
     )
     expected = [window for window in windows if window[-1] >= 0.8]
     assert sum(window[-1] < 1 for window in expected) == 3
     docs, benchmark = corpus(spark, enumerate(texts)), benchmark_of(spark, ITEMS.items())
-    assert_rows(find_contamination(docs, benchmark), expected)
-    assert_rows(find_contamination(docs, benchmark, MatchRules(max_part_chars=1500)), expected)
+    for rules in MatchRules(width), MatchRules(width, max_part_chars=1500):
+        assert_rows(find_contamination(docs, benchmark, rules), expected)
+
+
+def test_items_with_a_changed_word_are_found_and_clean_texts_are_not(spark):
+    items = {number: prose(18 + number % 40, 3000 + number).split() for number in range(200)}
+    texts = [(1000 + seed, prose(200, seed)) for seed in range(100)]
+    for number, words in items.items():
+        edited = [*words[: len(words) // 2], "changed", *words[len(words) // 2 + 1 :]]
+        texts.append((number, planted(" ".join(edited), number)))
+    benchmark = benchmark_of(spark, [(number, " ".join(words)) for number, words in items.items()])
+    found = find_contamination(corpus(spark, texts), benchmark).collect()
+    assert len(found) >= 0.9 * len(items)
+    assert all(row.doc_id == row.item_id for row in found)
 
 
 @BOTH_PLANS
