@@ -4,7 +4,9 @@ Unit vectors are projected on many random lines. On each line the values are sor
 collides with those inside a window centred on its own value. Close pairs collide on most lines and
 others on few, so only pairs that reach a certain count get an exact cosine (Huang et al.,
 "Query-aware locality-sensitive hashing", 2015). The count is calibrated, so that a pair right at
-the threshold is found with the stated recall; closer pairs are found more surely.
+the threshold is found with the stated recall; closer pairs are found more surely. A window is the
+difference of two prefixes of a sorted line, so it is read off as a bit set, and counted 64 pairs at
+a time.
 
 Exact copies are merged first and counted by weight. A very large label is then divided, several
 times over, into cells by the signs of further projections, with the same guarantee of recall; this
@@ -121,27 +123,70 @@ def embedding_groups(vectors: DataFrame, calibration: Calibration = Calibration(
     )
 
 
-def collision_counts(
-    queries: np.ndarray, others: np.ndarray, half_window: float
-) -> Iterator[tuple[int, np.ndarray]]:
-    """On how many lines each of ``others`` lies in each query's window, a strip at a time.
+def collision_counts(queries: np.ndarray, others: np.ndarray, half_window: float) -> np.ndarray:
+    """On how many lines each of ``others`` lies in each query's window, as binary digits.
 
-    Both hold projections by line and vector. A strip comes with the number of its first query.
+    Both hold projections by line and vector. The result holds, for each digit from the lowest and
+    each query, the bit set of the others whose count has that digit.
     """
-    rank_type = np.min_scalar_type(others.shape[1])
-    order = np.argsort(others, axis=1)
-    lines, ranks = np.take_along_axis(others, order, axis=1), np.argsort(order).astype(rank_type)
-    low, high = (
-        np.array([line.searchsorted(q + shift, side) for line, q in zip(lines, queries)], rank_type)
-        for shift, side in ((-half_window, "left"), (half_window, "right"))
-    )
-    for first in range(0, queries.shape[1], QUERIES_AT_ONCE):
-        starts, ends = (bound[:, first : first + QUERIES_AT_ONCE, None] for bound in (low, high))
-        counts = np.zeros((starts.shape[1], others.shape[1]), np.uint8)
-        for rank, start, end in zip(ranks, starts, ends):
-            # Unsigned ranks below the window wrap around, so one comparison tests both of its ends.
-            counts += (rank - start < end - start).view(np.uint8)
-        yield first, counts
+    digits = [[] for _ in range(len(others).bit_length() + 1)]
+
+    def carry(place: int) -> None:
+        low, *addends = digits[place]
+        high = low & addends[0]
+        low ^= addends[0]
+        for addend in addends[1:]:
+            high |= np.bitwise_and(low, addend, out=addends[0])
+            low ^= addend
+        digits[place] = [low]
+        digits[place + 1].append(high)
+
+    for centres, line in zip(queries, others):
+        digits[0].append(_window_members(centres, line, half_window))
+        for place, waiting in enumerate(digits):
+            if len(waiting) == 3:
+                carry(place)
+    for place, waiting in enumerate(digits):
+        if len(waiting) > 1:
+            carry(place)
+    return np.stack([waiting[0] for waiting in digits if waiting])
+
+
+def counts_reaching(digits: np.ndarray, least: int) -> np.ndarray:
+    """For each query, the bit set of the others whose :func:`collision_counts` reach ``least``."""
+    reaches = ~np.zeros_like(digits[0])
+    for place, digit in enumerate(digits):
+        reaches = reaches & digit if least >> place & 1 else reaches | digit
+    return reaches
+
+
+def members_of(bit_sets: np.ndarray, size: int) -> np.ndarray:
+    """Bit sets over ``size`` vectors as a mask."""
+    return np.unpackbits(bit_sets.view(np.uint8), -1, count=size, bitorder="little").view(bool)
+
+
+def _window_members(centres: np.ndarray, line: np.ndarray, half_window: float) -> np.ndarray:
+    """For each centre, the bit set of the values on the line that lie in its window."""
+    order, by_centre = np.argsort(line), np.argsort(centres)
+    prefixes = _prefix_sets(order)
+    low, high = np.empty((2, len(centres)), np.intp)
+    low[by_centre] = line[order].searchsorted(centres[by_centre] - half_window, "left")
+    high[by_centre] = line[order].searchsorted(centres[by_centre] + half_window, "right")
+    members = prefixes.take(high, axis=0)
+    members ^= prefixes.take(low, axis=0)
+    return members
+
+
+def _prefix_sets(order: np.ndarray) -> np.ndarray:
+    """The bit sets of the first 0, 1, 2 ... vectors in ``order``, built in runs of 64 at once."""
+    n_words = len(order) // 64 + 1
+    prefixes = np.zeros((64 * n_words, n_words), "<i8")
+    prefixes[np.arange(1, len(order) + 1), order >> 6] = 1 << (order & 63)
+    runs = prefixes.reshape(n_words, 64, n_words)
+    runs[1:, 0] |= np.bitwise_or.accumulate(np.bitwise_or.reduce(runs[:-1], axis=1))
+    for place in range(1, 64):
+        runs[:, place] |= runs[:, place - 1]
+    return prefixes
 
 
 def _has_direction(embedding: Column) -> Column:
@@ -217,10 +262,12 @@ def _candidates(
     all_queries, others = np.flatnonzero(tile == left), np.flatnonzero(tile == right)
     earlier = pair["earlier"].combine_chunks().flatten().to_numpy().reshape(len(pair), -1)
     lines = _project(units, calibration.n_projections, (calibration.seed, 0))
-    enough = calibration.min_collisions
-    strips = collision_counts(lines[:, all_queries], lines[:, others], calibration.half_window)
-    for first, counts in strips:
-        queries, passes = all_queries[first : first + len(counts)], counts >= enough
+    counts = collision_counts(lines[:, all_queries], lines[:, others], calibration.half_window)
+    enough = counts_reaching(counts, calibration.min_collisions)
+    colliding = np.flatnonzero(enough.any(axis=1))
+    for first in range(0, len(colliding), QUERIES_AT_ONCE):
+        strip = colliding[first : first + QUERIES_AT_ONCE]
+        queries, passes = all_queries[strip], members_of(enough[strip], len(others))
         if left[0] == right[0]:
             passes &= queries[:, None] < others
         rows, columns = passes.any(axis=1), passes.any(axis=0)

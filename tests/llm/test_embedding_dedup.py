@@ -5,7 +5,13 @@ import numpy as np
 import pytest
 
 from areascore.llm import embedding_dedup
-from areascore.llm.embedding_dedup import Calibration, collision_counts, embedding_groups
+from areascore.llm.embedding_dedup import (
+    Calibration,
+    collision_counts,
+    counts_reaching,
+    embedding_groups,
+    members_of,
+)
 from tests.llm.corpora import least_ids, with_clashes
 from tests.support import assert_rows, local_frame
 
@@ -34,11 +40,18 @@ def brute_force(rows):
     return [(n, counts[n], groups[n], n == groups[n]) for n in range(len(rows))]
 
 
-def test_collisions_are_counted_in_windows_around_each_query():
+@pytest.mark.parametrize("n_others", [0, 1, 64, 255])
+@pytest.mark.parametrize("n_lines", [1, 2, 9, 63, 64])
+def test_collisions_are_counted_in_windows_around_each_query(n_lines, n_others):
     rng = np.random.default_rng(1)
-    queries, others = rng.normal(size=(9, 300)), rng.normal(size=(9, 255))
-    counts = np.vstack([strip for _, strip in collision_counts(queries, others, 0.6)])
-    assert np.array_equal(counts, (abs(queries[:, :, None] - others[:, None]) <= 0.6).sum(axis=0))
+    queries, others = rng.normal(size=(n_lines, 300)), rng.normal(size=(n_lines, n_others))
+    expected = (abs(queries[:, :, None] - others[:, None]) <= 0.6).sum(axis=0)
+    digits = collision_counts(queries, others, 0.6)
+    counts = sum(members_of(digit, n_others) * 2**place for place, digit in enumerate(digits))
+    assert np.array_equal(counts, expected)
+    for least in range(n_lines + 1):
+        passing = members_of(counts_reaching(digits, least), n_others)
+        assert np.array_equal(passing, expected >= least)
 
 
 @pytest.mark.parametrize("recall", [0.9, 0.999])
