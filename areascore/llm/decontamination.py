@@ -103,17 +103,32 @@ class _ItemsOfSize:
         """For each item in one text, the first word, words and similarity of its best window."""
         rules, size, best = self._rules, min(self._size, len(text.hashes)), {}
         for starts in self._viable_runs(text.weights, shared_places, size):
-            fingerprints = text.part(starts[0], starts[-1] + size).fingerprints(size)
-            windows, rows = self._index.neighbours(fingerprints, rules.radius, flips)
-            for start, row in zip(starts[windows].tolist(), rows.tolist()):
+            run = text.part(starts[0], starts[-1] + size)
+            windows, rows = self._index.neighbours(run.fingerprints(size), rules.radius, flips)
+            may_pass = self._most_similarity(run, rows) >= rules.min_similarity
+            for start, row in zip(starts[windows[may_pass]].tolist(), rows[may_pass].tolist()):
+                number = self._numbers[row]
+                so_far = best[number][2] if number in best else 0
+                if so_far == 1:
+                    continue
                 item = self._items.part(row * self._size, (row + 1) * self._size)
                 similarity = text.part(start, start + size).similarity(item)
-                number = self._numbers[row]
-                is_better = number not in best or similarity > best[number][2]
-                if similarity >= rules.min_similarity and is_better:
+                if similarity >= rules.min_similarity and similarity > so_far:
                     best[number] = start, size + rules.shingle_words - 1, similarity
         return best
 
+    def _most_similarity(self, run: Shingles, rows: np.ndarray) -> np.ndarray:
+        """What no window of a run can exceed with each of these items.
+
+        In a large index, most fingerprints within the radius are there by chance.
+        """
+        distinct, places = np.unique(rows, return_inverse=True)
+        hashes, weights = (column.reshape(-1, self._size)[distinct] for column in self._items)
+        held = np.sort(run.hashes)
+        is_held = held.take(held.searchsorted(hashes), mode="clip") == hashes
+        shared = weights.sum(axis=1, where=is_held)
+        return (2 * shared / (shared + weights.sum(axis=1)))[places]
+
     def _viable_runs(
         self, weights: np.ndarray, shared_places: np.ndarray, size: int
     ) -> list[np.ndarray]:
