@@ -46,22 +46,17 @@ def service_within(
     The counts are 0 without a stop, and null if the rings are missing or damaged.
     """
     points = stops.select("stop_id", "stop_lon", "stop_lat").toDF("stop_id", "lon", "lat")
-    inside = materialize(points_in_polygons(points, shapes.select("suburb_id", "rings")))
     in_morning = parse_clock_seconds(F.col("departure_time")).between(*morning_seconds)
-    trips = (
-        lookup_join(stop_times, inside.select("stop_id", "suburb_id"), ["stop_id"])
-        .groupBy("suburb_id", "trip_id")
-        .agg(F.bool_or(in_morning).alias("in_morning"))
-        .groupBy("suburb_id")
-        .agg(F.count("*").alias("n_trips"), F.count_if("in_morning").alias("n_morning_trips"))
-    )
-    n_stops = inside.groupBy("suburb_id").agg(F.count("*").alias("n_stops"))
+    calls = lookup_join(stop_times, points, ["stop_id"]).withColumnRenamed("trip_id", "id")
+    trips = {"n_trips": calls, "n_morning_trips": calls.filter(in_morning)}
+    inside = points_in_polygons(points, shapes, "suburb_id", trips)
+    served = inside.withColumnRenamed("n_points", "n_stops")
     known = shapes.select("suburb_id", has_whole_rings(F.col("rings")).alias("is_whole"))
     counts = (
         F.when(F.col("is_whole"), F.coalesce(name, F.lit(0))).alias(name)
         for name in ("n_stops", "n_trips", "n_morning_trips")
     )
-    return left_join_all(known, [n_stops, trips], "suburb_id").select("suburb_id", *counts)
+    return left_join_all(known, [served], "suburb_id").select("suburb_id", *counts)
 
 
 def commutes_by_timetable(
