@@ -15,6 +15,9 @@ from areascore.runtime.scratch import materialize, reusable
 LOOKUP_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 VARIABLE_WIDTH_TYPES = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 MAX_SALTS = 1024
+KEY_HASH = "_key_hash"
+# What one hash takes in a broadcast table.
+KEY_HASH_BYTES = 40
 
 
 def lookup_join(
@@ -70,6 +73,29 @@ def left_join_all(base: DataFrame, tables: Iterable[DataFrame], key: str) -> Dat
     return reduce(attach, tables, base)
 
 
+def shared_hashes(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Hashes that cover all keys on both sides, or None if they are too many to broadcast.
+
+    At most the hashes are shuffled, never the rows. The keys must have equal types on both sides,
+    and nulls among them count as equal.
+    """
+    limit = MAX_BROADCAST_BYTES.get(rows.sparkSession) // KEY_HASH_BYTES
+    own, wanted = (df.select(F.xxhash64(*keys).alias(KEY_HASH)).distinct() for df in (rows, others))
+    if others.count() <= limit:
+        return materialize(wanted)
+    shared = materialize(own.join(wanted.hint("merge"), KEY_HASH, "left_semi"))
+    return shared if shared.count() <= limit else None
+
+
+def split_by_hashes(
+    rows: DataFrame, hashes: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key has one of the :func:`shared_hashes`, and the others, all in place."""
+    hashed, lookup = rows.withColumn(KEY_HASH, F.xxhash64(*keys)), F.broadcast(hashes)
+    among, others = (hashed.join(lookup, KEY_HASH, how) for how in ("left_semi", "left_anti"))
+    return among.drop(KEY_HASH), others.drop(KEY_HASH)
+
+
 def _memory_bytes(df: DataFrame) -> int:
     """The size of the rows in Spark's row format, plus their share of a hash table."""
     fixed = F.lit(32 + 8 * len(df.columns))

@@ -91,9 +91,13 @@ class CorrectedBuild:
         """Store the new winners, and return the ``n_copies`` that staged rows gain or lose."""
         has_key = deliveries.has_sale_key()
         arrived = materialize(deliveries.winning_records(records.filter(has_key)))
-        known = self.warehouse.read_touched(WINNING_RECORDS, arrived)
-        swaps = materialize(deliveries.superseding(arrived, known))
-        self.warehouse.add_batch(WINNING_RECORDS, swaps.filter(F.col("n_copies") > 0), delivery)
+        known = self.warehouse.read_matching(WINNING_RECORDS, arrived)
+        swaps = deliveries.superseding(arrived, known)
+        # The first delivery beats nothing, so its swaps are just the stored arrivals.
+        if self.warehouse.exists(WINNING_RECORDS):
+            swaps = materialize(swaps)
+        winners = swaps.filter(F.col("n_copies") > 0)
+        self.warehouse.add_batch(WINNING_RECORDS, winners, delivery, is_stored=True)
 
         counted = swaps.unionByName(records.filter(~has_key).withColumn("n_copies", F.lit(1)))
         valid = sales.valid_sales(counted, self.settings, self.settings.history)

@@ -125,7 +125,7 @@ def count_prices(
 ) -> DataFrame:
     """Add a staged delivery to the stored price counts, and return its suburbs' new figures."""
     added = materialize(price_counts(staged, settings, weight))
-    warehouse.add_batch(PRICE_COUNTS, added, batch)
+    warehouse.add_batch(PRICE_COUNTS, added, batch, is_stored=True)
     return deliveries.renewed_prices(warehouse.read_touched(PRICE_COUNTS, added), added, settings)
 
 

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from areascore.functions.arrays import constant_array, count_below
 from areascore.runtime.folders import Folder
 from areascore.runtime.limits import BUCKET_ROWS, MAX_FILE_ROWS, SMALL_INPUT_BYTES
+from areascore.runtime.session import session_settings
 from areascore.sources.switching import KeyRanges
 from areascore.sources.tables import Table
 
 BUCKET_KEY = "suburb_id"
+# No scan split has room for two files that cost this much to open.
+ONE_FILE_PER_TASK = {"spark.sql.files.openCostInBytes": str(2**34)}
 
 
 def write_in_place(table: Table, rows: DataFrame, path: str) -> None:
@@ -25,29 +28,37 @@ def write_in_place(table: Table, rows: DataFrame, path: str) -> None:
     Each task sorts its own rows, so it has one file open at a time and fills one per partition, up
     to the bound on a file's rows. Within a file, the table's order lets readers skip pages.
     """
-    spark, conformed = rows.sparkSession, table.conform(rows)
-    laid_out = conformed.withColumns({name: F.expr(sql) for name, sql in table.partitions.items()})
+    _write_files(table, rows, path, "errorifexists")
     if table.partitions:
-        laid_out = laid_out.sortWithinPartitions(*table.partitions, *table.order[:1])
-    writer = laid_out.write.option("maxRecordsPerFile", MAX_FILE_ROWS.get(spark))
-    writer.parquet(path, partitionBy=list(table.partitions))
-    if table.partitions:
-        _describe_if_empty(spark, table, path)
+        _describe_if_empty(rows.sparkSession, table, path)
 
 
-def write_by_range(table: Table, rows: DataFrame, path: str) -> KeyRanges:
+def write_by_range(
+    table: Table, rows: DataFrame, path: str, staying: DataFrame | None = None
+) -> KeyRanges:
     """Write files that each hold a range of the table's leading column, and return those ranges.
 
     A small write gets none. The next update then takes it in, so small files do not pile up.
+    ``staying`` is what is left of earlier files. Each is copied by itself, without a shuffle, so
+    its range can only shrink.
     """
-    spark = rows.sparkSession
-    write_in_place(table, rows.orderBy(*(table.key or table.order)), path)
-    if Folder(spark, path).total_bytes() <= SMALL_INPUT_BYTES.get(spark):
-        return {}
-    file = F.substring_index("_metadata.file_path", "/", -1 - len(table.partitions))
-    written, key = spark.read.schema(table.ddl).parquet(path), _range_key(table)
-    ranges = written.groupBy(file).agg(F.min(key), F.max(key))
-    return {file: keys for file, *keys in ranges.collect()}
+    spark, ranges, n_copied = rows.sparkSession, {}, 0
+    if staying is not None:
+        with session_settings(spark, ONE_FILE_PER_TASK):
+            _write_files(table, staying, path, "errorifexists")
+        ranges, n_copied = _key_ranges(spark, table, path), Folder(spark, path).total_bytes()
+    mode = "errorifexists" if staying is None else "append"
+    _write_files(table, rows.orderBy(*(table.key or table.order)), path, mode)
+    if table.partitions:
+        _describe_if_empty(spark, table, path)
+    if Folder(spark, path).total_bytes() - n_copied <= SMALL_INPUT_BYTES.get(spark):
+        return ranges
+    return _key_ranges(spark, table, path)
+
+
+def file_of_row(table: Table) -> Column:
+    """The file from which a row is being read, by the name that it has in the table's ranges."""
+    return F.substring_index(F.input_file_name(), "/", -1 - len(table.partitions))
 
 
 def files_touched(table: Table, files: KeyRanges, rows: DataFrame) -> set[str]:
@@ -106,6 +117,22 @@ def read_bucketed(spark: SparkSession, table: Table, buckets: int, path: str) ->
         return spark.table(name)
 
 
+def _write_files(table: Table, rows: DataFrame, path: str, mode: str) -> None:
+    spark, conformed = rows.sparkSession, table.conform(rows)
+    laid_out = conformed.withColumns({name: F.expr(sql) for name, sql in table.partitions.items()})
+    if table.partitions:
+        laid_out = laid_out.sortWithinPartitions(*table.partitions, *table.order[:1])
+    writer = laid_out.write.option("maxRecordsPerFile", MAX_FILE_ROWS.get(spark))
+    writer.parquet(path, mode=mode, partitionBy=list(table.partitions))
+
+
+def _key_ranges(spark: SparkSession, table: Table, path: str) -> KeyRanges:
+    file = F.substring_index("_metadata.file_path", "/", -1 - len(table.partitions))
+    written, key = spark.read.schema(table.ddl).parquet(path), _range_key(table)
+    ranges = written.groupBy(file).agg(F.min(key), F.max(key))
+    return {file: keys for file, *keys in ranges.collect()}
+
+
 def _describe_if_empty(spark: SparkSession, table: Table, path: str) -> None:
     """Other tools learn the columns of an empty table from a file without rows."""
     if all(name[0] in "_." for name in Folder(spark, path).names()):

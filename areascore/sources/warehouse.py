@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascore.functions.text import quote_name
-from areascore.operators.joins import lookup_join
-from areascore.runtime.scratch import reusable, scratch_path
+from areascore.operators.joins import lookup_join, shared_hashes, split_by_hashes
+from areascore.runtime.limits import is_small
+from areascore.runtime.scratch import materialize, reusable, scratch_path
 from areascore.sources import layout
 from areascore.sources.inputs import InputError
 from areascore.sources.releases import Entry, Releases, Writer
@@ -88,12 +89,19 @@ class Warehouse:
                 self.publish(table, partial(layout.write_in_place, table, rows))
         return self.read(table)
 
-    def add_batch(self, table: Table, rows: DataFrame, batch: str) -> None:
-        """Append ``rows``, or upsert them if the table has a key, unless ``batch`` is done."""
+    def add_batch(
+        self, table: Table, rows: DataFrame, batch: str, *, is_stored: bool = False
+    ) -> None:
+        """Append ``rows``, or upsert them if the table has a key, unless ``batch`` is done.
+
+        An upsert reads its rows several times, so it copies a batch unless that ``is_stored``.
+        """
 
         def upserted(known: DataFrame) -> DataFrame:
             if table.merge:
                 return table.merge(known.union(new))
+            if not self.exists(table):
+                return new
             keys = new.select(*table.key).distinct()
             return lookup_join(known, keys, table.key, "left_anti").unionByName(new)
 
@@ -101,7 +109,7 @@ class Warehouse:
             if self.has_batch(table, batch):
                 return
             if table.key:
-                new = reusable(table.conform(rows))
+                new = table.conform(rows) if is_stored else reusable(table.conform(rows))
                 self.revise(table, new, upserted, batch)
             else:
                 write = partial(layout.write_in_place, table, rows)
@@ -110,13 +118,29 @@ class Warehouse:
     def revise(
         self, table: Table, touched: DataFrame, change: Callable[[DataFrame], DataFrame], batch: str
     ) -> None:
-        """Replace the rows of :meth:`read_touched` by their ``change``, once for each ``batch``."""
+        """Replace the stored rows that are ``touched`` by their ``change``, once per ``batch``.
+
+        Rows are told by the table's key, or else by all their columns. ``change`` may be handed
+        other rows too, and must pass them on. The rest of a large table is not shuffled.
+        """
         with self.publication():
-            if not self.has_batch(table, batch):
-                files = self._files(table)
-                stale = layout.files_touched(table, files, touched)
-                write = partial(layout.write_by_range, table, change(self._scan(table, stale)))
-                self.publish(table, write, batch, files.keys() - stale)
+            if self.has_batch(table, batch):
+                return
+            files, staying = self._files(table), None
+            stale = layout.files_touched(table, files, touched)
+            ranged = {file for file in stale if files[file]}
+            known, candidates = self._scan(table, stale), self._scan(table, ranged)
+            if ranged and (hashes := _shared(table, candidates, touched)) is not None:
+                split = partial(split_by_hashes, hashes=hashes, keys=_identity(table))
+                met, _ = split(candidates.withColumn("_file", layout.file_of_row(table)))
+                met = materialize(met)
+                holding = {file for (file,) in met.select("_file").distinct().collect()}
+                if holding:
+                    _, staying = split(self._scan(table, holding))
+                known = self._scan(table, stale - ranged).unionByName(met.drop("_file"))
+                stale = (stale - ranged) | holding
+            write = partial(layout.write_by_range, table, change(known), staying=staying)
+            self.publish(table, write, batch, files.keys() - stale)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many small batches were appended to. They still count as done."""
@@ -169,6 +193,14 @@ class Warehouse:
         """The rows of just those files that can hold the key, or the order, of any of ``rows``."""
         return self._scan(table, layout.files_touched(table, self._files(table), rows))
 
+    def read_matching(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Like :meth:`read_touched`, less the rows of other keys where that spares a shuffle."""
+        known = self.read_touched(table, rows)
+        if not self.exists(table) or is_small(known):
+            return known
+        hashes = _shared(table, known, rows)
+        return known if hashes is None else split_by_hashes(known, hashes, _identity(table))[0]
+
     def read_appended(self, table: Table) -> DataFrame:
         """The rows that the last batch appended."""
         return self._scan(table, self._version(table).added)
@@ -262,6 +294,15 @@ class Warehouse:
         return (rows if where is None else rows.filter(where)).select(*table.columns)
 
 
+def _identity(table: Table) -> tuple[str, ...]:
+    return table.key or tuple(table.columns)
+
+
+def _shared(table: Table, known: DataFrame, rows: DataFrame) -> DataFrame | None:
+    keys = _identity(table)
+    return shared_hashes(known, table.only(*keys).conform(rows), keys)
+
+
 def _as_record(value: object) -> Any:
     """Settings and the like as JSON values, in which form they are stored and compared."""
     return json.loads(json.dumps(value, default=lambda v: asdict(v) if is_dataclass(v) else str(v)))

@@ -22,6 +22,7 @@ from areascore.sources.tables import PROPERTY_SALES
 from tests.datasets import boundary, sale, write_rows, write_tables
 from tests.faults import stopping_at_write
 from tests.support import assert_matches_sql, assert_rows, local_frame
+from tests.task_metrics import task_rows
 
 SUBURBS = [boundary("1", "Elm"), boundary("2", "Oak", -33.5)]
 
@@ -97,6 +98,23 @@ def test_a_correction_rewrites_only_the_files_that_it_concerns(spark, deliver, r
         assert (len(earlier), len(earlier - files(table))) == (5, 1)
 
 
+def test_corrections_in_every_file_do_not_shuffle_the_history(spark, deliver, tmp_path):
+    def records(numbers, price, month):
+        days = {n: f"2025-07-{10 + n // 200}" for n in numbers}
+        return [
+            record(f"D{n:04}", "ELM", price, month, day=day, primary_purpose=f"use {n}")
+            for n, day in days.items()
+        ]
+
+    limits = {SMALL_INPUT_BYTES.setting: "0", MAX_FILE_ROWS.setting: "500"}
+    with session_settings(spark, {**limits, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        deliver("history", *records(range(4000), 5000, 1))
+        with task_rows(spark, tmp_path) as tasks:
+            staged, _ = deliver("corrections", *records(range(0, 4000, 200), 6000, 2))
+    assert staged == [(1, 5000)] * 3980 + [(1, 6000)] * 20
+    assert sum(task.shuffled for task in tasks) < 2000
+
+
 def test_other_settings_are_refused(spark, root):
     with pytest.raises(InputError, match="other settings"):
         CorrectedBuild(spark, "no inputs here", root, Settings(min_price=5))
