@@ -99,7 +99,8 @@ class Warehouse:
 
         def upserted(known: DataFrame) -> DataFrame:
             if table.merge:
-                return table.merge(known.union(new))
+                # The merge and the sorted write share this one shuffle.
+                return table.merge(known.union(new).repartitionByRange(*table.key))
             if not self.exists(table):
                 return new
             keys = new.select(*table.key).distinct()
