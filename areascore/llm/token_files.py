@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from areascore.functions.arrays import constant_array
 from areascore.llm.corpus import store_pass, text_chunks, texts_of
 from areascore.llm.seekable import SeekableReader, SeekableWriter, checksum
-from areascore.llm.tokenizing import Encoder
+from areascore.llm.tokenizing import worker_encoder
 from areascore.runtime.folders import Folder
 from areascore.runtime.limits import SHUFFLE_PARTITIONS
 
@@ -131,7 +131,7 @@ def _frames(
     encoder, compressor = None, zstandard.ZstdCompressor(level=1)
     end = np.array([end_id], id_type).tobytes()
     for chunk in text_chunks(batches, ENCODED_AT_ONCE):
-        encoder = encoder or Encoder(definition)
+        encoder = encoder or worker_encoder(definition)
         ids, bounds = encoder.encode(chunk["text"])
         ids = ids.astype(id_type)
         contents = [ids[start:stop].tobytes() + end for start, stop in pairwise(bounds.tolist())]

@@ -1,12 +1,15 @@
 """Texts to token ids with the ``tokenizers`` library, which is asked once about each common word.
 
-A byte-level tokenizer never merges across the gap before a space that starts a word. Texts are cut
-there, and the ids of a piece that the task has met before are reused. The ids are those of the
-whole text. Tokenizers of any other kind get the whole texts.
+A byte-level tokenizer never merges across the gap before a space that starts a word, nor a letter
+with the punctuation or line end after it. Texts are cut there, and the ids of a piece that the
+worker has met before are reused. The ids are those of the whole text. Tokenizers of any other kind
+get the whole texts.
 
-Rare words never stop coming, so a task that has met too many pieces keeps only the most used.
+Rare words never stop coming, so a worker that has met too many pieces keeps only the most used.
 """
 
+import string
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -18,6 +21,7 @@ from areascore.llm.words import SPACE, bytes_of, cut_bytes
 
 # The first bytes, in UTF-8, of all white space outside ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+WORD_ENDS = (string.punctuation.replace("_", "") + "\t\n\r").encode()
 MAX_REMEMBERED_BYTES = 64 * 2**20
 # What a piece takes besides its bytes and ids: offsets, its count and its share of a hash table.
 PIECE_OVERHEAD_BYTES = 96
@@ -36,6 +40,9 @@ class Encoder:
         self._starts_word = np.arange(256) > SPACE
         added_leads = [token.content.encode()[0] for token in self._added.values()]
         self._starts_word[[*WIDE_SPACE_LEADS, *added_leads]] = False
+        self._is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+        in_added = "".join(token.content for token in self._added.values()).encode()
+        self._ends_word = bytes(byte in WORD_ENDS and byte not in in_added for byte in range(256))
         self._pieces = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
         self._uses = np.zeros(0, np.int64)
@@ -54,7 +61,7 @@ class Encoder:
             self._forget_rarer_half()
         data, offsets = bytes_of(texts)
         is_cut = self._is_gap(data, offsets)
-        is_cut[offsets] = True
+        is_cut[offsets] = is_cut[self._word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
         n_known = len(self._pieces)
         coded = pa.concat_arrays([self._pieces, cut_bytes(data, cuts)]).dictionary_encode()
@@ -92,6 +99,11 @@ class Encoder:
         is_gap[offsets - 1] = False
         return is_gap
 
+    def _word_ends(self, data: np.ndarray) -> np.ndarray:
+        """The places of the marks that follow a letter and cannot be part of an added token."""
+        marks = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(self._ends_word), bool))
+        return marks[self._is_letter[data[marks]]] + 1
+
     def _is_byte_level(self) -> bool:
         tokenizer, splitter = self._tokenizer, self._tokenizer.pre_tokenizer
         return (
@@ -115,3 +127,9 @@ class Encoder:
         self._pieces, self._ids = self._pieces.take(kept), self._ids.take(kept)
         # Old counts fade, so that the words of a new source or language can displace them.
         self._uses = self._uses[kept] // 2
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> Encoder:
+    """This process's encoder, so that a task starts with the words that earlier ones have met."""
+    return Encoder(definition)

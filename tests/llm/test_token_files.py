@@ -121,3 +121,22 @@ def test_ever_new_words_fill_no_memory_and_change_no_ids(monkeypatch, limit):
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
         sizes.append(encoder.remembered_bytes)
     assert max(sizes) < limit + 2 * sizes[0]
+
+
+def test_a_known_word_is_not_remembered_again_for_each_mark_after_it():
+    definition = tokenizer_file().read_text(encoding="utf-8")
+    encoder, tokenizer, sizes = Encoder(definition), Tokenizer.from_str(definition), []
+    words = [f"{a}{b}{c}" for a in "bcdfghklmn" for b in "aeiou" for c in "prstvwxyz"]
+    for mark in ("", ",", ".", "?!", "'s", "'ll", ":\n", "\n\n", "\t", "-"):
+        text = "".join(f" {word}{mark}" for word in words)
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        sizes.append(encoder.remembered_bytes)
+    assert sizes[-1] < 1.1 * sizes[0]
+
+
+def test_a_worker_keeps_its_encoder_for_the_same_tokenizer_only():
+    first = tokenizing.worker_encoder(tokenizer_file().read_text(encoding="utf-8"))
+    assert tokenizing.worker_encoder(tokenizer_file().read_text(encoding="utf-8")) is first
+    other = tokenizer_file("word_bpe_49k.json").read_text(encoding="utf-8")
+    assert tokenizing.worker_encoder(other) is not first
