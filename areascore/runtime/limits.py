@@ -33,6 +33,8 @@ MAX_FILE_ROWS = Limit("spark.areascore.maxFileRows", 4_000_000)
 BUCKET_ROWS = Limit("spark.areascore.bucketRows", 1_000_000)
 # Inflated bytes of a ZIP member that one task parses alone.
 MAX_MEMBER_BYTES = Limit("spark.areascore.maxMemberBytes", 16 * 2**20)
+# Packed bytes of a deflated CSV member that one task inflates.
+MAX_SPAN_BYTES = Limit("spark.areascore.maxSpanBytes", 16 * 2**20)
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)
 
 

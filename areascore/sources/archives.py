@@ -2,8 +2,9 @@
 
 Spark cannot open ZIP members, so this one step runs in Python, inside the tasks that scan the
 files. Readers only split members into text fields; typing, filtering and grouping stay in Spark.
-Archives are streamed and never held in memory. A deflated member has to be inflated by one task,
-but if it is large, that task only cuts it into chunks of whole records, and all tasks parse those.
+Archives are streamed and never held in memory. A large CSV member is cut into chunks of whole
+records, and all tasks parse those. They also share the cutting, if the member can be divided into
+:mod:`~areascore.sources.spans`. Otherwise one task streams it, and names any damage that it finds.
 """
 
 import io
@@ -13,8 +14,8 @@ import struct
 import zipfile
 import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from enum import Enum
 from functools import partial
 from itertools import batched
@@ -28,10 +29,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from areascore.operators.joins import lookup_join
-from areascore.runtime.limits import MAX_MEMBER_BYTES, stored_bytes
+from areascore.runtime.limits import MAX_MEMBER_BYTES, MAX_SPAN_BYTES, stored_bytes
 from areascore.runtime.reporting import observed
 from areascore.runtime.scratch import materialize
 from areascore.sources.file_access import file_handles, opened_files, rows_of_batches, size_of
+from areascore.sources.spans import (
+    SPAN_COLUMNS,
+    Span,
+    confirmed_spans,
+    member_ranges,
+    span_records,
+    with_files,
+)
 
 ROWS_PER_BATCH = 4096
 BYTES_PER_BATCH = 2**20
@@ -44,6 +53,8 @@ CHUNKS_PER_ROW_GROUP = 4
 LARGE = "large"
 # A Parquet row group, below which a scan cannot be split.
 MIN_BYTES_PER_CORE = 128 * 2**20
+# The same for stored chunks, whose row groups are kept short.
+CHUNK_GROUP_BYTES = 16 * 2**20
 # The ways in which the standard library reports a damaged, encrypted or exotic archive.
 ZIP_ERRORS = (
     zipfile.BadZipFile,
@@ -64,7 +75,7 @@ MemberReader = Callable[[zipfile.ZipFile], Iterable[Columns]]
 
 
 class DivisibleReader(ABC):
-    """A ``MemberReader`` whose parsing can be left to other tasks than the one that inflates."""
+    """A ``MemberReader`` of CSV whose inflating and parsing can be shared among tasks."""
 
     def __call__(self, archive: zipfile.ZipFile) -> Iterable[Columns]:
         header, texts = self.cut(archive)
@@ -75,10 +86,18 @@ class DivisibleReader(ABC):
         header, texts = self.cut(archive)
         return ([[header], [text]] for text in texts)
 
+    @abstractmethod
+    def member(self, archive: zipfile.ZipFile) -> zipfile.ZipInfo:
+        """The member that is to be read."""
+
     @abstractmethod
     def cut(self, archive: zipfile.ZipFile) -> tuple[list[str], Iterator[str]]:
         """The member's header, already checked, and its text in bounded chunks of whole records."""
 
+    @abstractmethod
+    def cut_records(self, records: IO[bytes]) -> Iterator[str]:
+        """Such chunks, from the bytes of some whole records anywhere after the header."""
+
     @abstractmethod
     def parse(self, header: list[str], text: str) -> Columns:
         """The records of one chunk."""
@@ -119,10 +138,10 @@ class VerifyingArchive(zipfile.ZipFile):
             stream = super().open(member, *options)
         return io.BufferedReader(_Member(stream, partial(self._verified.add, member)), READ_BYTES)
 
-    def verify_rest(self) -> None:
+    def verify_rest(self, checked_elsewhere: Collection[zipfile.ZipInfo] = ()) -> None:
         """Check the members that were not read to their end."""
         for member in self.infolist():
-            if member not in self._verified:
+            if member not in self._verified and member not in checked_elsewhere:
                 with self.open(member) as stream:
                     while stream.read(READ_BYTES):
                         pass
@@ -187,13 +206,11 @@ def scan_archives(files: DataFrame, readers: Mapping[str, MemberReader], columns
 
     large_paths = scan.filter(is_large).select("file_path")
     large = lookup_join(files, large_paths, ["file_path"], "left_semi")
-    cutters = {part: reader.chunks for part, reader in readers.items()}
-    cut = _read_archives(large, cutters, CHUNK_COLUMNS, math.inf)
-    chunks = _without_damage(materialize(cut, rows_per_group=CHUNKS_PER_ROW_GROUP))
+    chunks, rejects = _cut_archives(large, readers)
     return (
         _without_damage(scan.filter(~is_large))
-        .unionByName(_parse_chunks(accepted_records(chunks), readers, columns))
-        .unionByName(rejected_parts(chunks), allowMissingColumns=True)
+        .unionByName(_parse_chunks(chunks, readers, columns))
+        .unionByName(rejects, allowMissingColumns=True)
     )
 
 
@@ -289,6 +306,57 @@ def _read_archives(
     return _over_all_cores(file_handles(files), "file_path").mapInArrow(read, schema)
 
 
+def _cut_archives(
+    files: DataFrame, readers: Mapping[str, DivisibleReader]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored chunks of large archives, whose numbers rise in file order, and the rejects."""
+
+    def cut_span(span: Span, file: IO[bytes]) -> Iterator[Span]:
+        texts = readers[span["part"]].cut_records(span_records(span, file))
+        try:
+            for number, text in enumerate(texts, span["span_no"] << 32):
+                yield {"status": Status.OK.value, "record_no": number, "text": text}
+        except Unusable as problem:
+            yield {"status": problem.status.value, "detail": str(problem)}
+
+    def stored(cut: DataFrame) -> DataFrame:
+        return _without_damage(materialize(cut, rows_per_group=CHUNKS_PER_ROW_GROUP))
+
+    cutters = {part: reader.chunks for part, reader in readers.items()}
+    ranges = _member_ranges(files, readers) if "folder_uri" in files.columns else None
+    if ranges is None or not (n_ranges := ranges.count()):
+        chunks = stored(_read_archives(files, cutters, CHUNK_COLUMNS, math.inf))
+        return accepted_records(chunks), rejected_parts(chunks)
+
+    divided = confirmed_spans(ranges, n_ranges, len(readers))
+    undivided = lookup_join(files, divided.select("file_path"), ["file_path"], "left_anti")
+    columns = f"{OUTCOME_COLUMNS}, {CHUNK_COLUMNS}"
+    cut = with_files(divided.repartition(n_ranges), cut_span, columns)
+    chunks = stored(cut.union(_read_archives(undivided, cutters, CHUNK_COLUMNS, math.inf)))
+    # Several spans of a member may report the same fault.
+    return accepted_records(chunks), rejected_parts(chunks).distinct()
+
+
+def _member_ranges(files: DataFrame, readers: Mapping[str, DivisibleReader]) -> DataFrame:
+    """The byte ranges of the wanted members, for archives that need dividing and show no fault."""
+    max_bytes = max(MAX_SPAN_BYTES.get(files.sparkSession), READ_BYTES)
+
+    def ranges(_: Span, file: IO[bytes]) -> Iterator[Span]:
+        with suppress(Unusable):
+            archive = VerifyingArchive(file)
+            members = {part: reader.member(archive) for part, reader in readers.items()}
+            if all(member.compress_size <= max_bytes for member in members.values()):
+                return
+            headers = {part: reader.cut(archive)[0] for part, reader in readers.items()}
+            archive.verify_rest(members.values())
+            for part, member in members.items():
+                for found in member_ranges(file, archive, member, max_bytes):
+                    yield {"part": part, "header": headers[part], **found}
+
+    handles = _over_all_cores(file_handles(files), "file_path")
+    return materialize(with_files(handles, ranges, SPAN_COLUMNS))
+
+
 def _parse_chunks(
     chunks: DataFrame, readers: Mapping[str, DivisibleReader], columns: str
 ) -> DataFrame:
@@ -311,10 +379,11 @@ def _parse_chunks(
             yield from _numbered(arrow_schema, path, part, [values], row["first"])
 
     texts = chunks.withColumnRenamed("record_no", "chunk_no").select(*key, "header", "text")
-    counts = materialize(_over_all_cores(texts, *key).mapInArrow(count, COUNT_COLUMNS))
+    dealt_out = partial(_over_all_cores, group_bytes=CHUNK_GROUP_BYTES)
+    counts = materialize(dealt_out(texts, *key).mapInArrow(count, COUNT_COLUMNS))
     so_far = Window.partitionBy("file_path", "part").orderBy("chunk_no")
     firsts = counts.select(*key, (F.sum("n").over(so_far) - F.col("n") + 1).alias("first"))
-    records = _over_all_cores(lookup_join(texts, firsts, key), *key).mapInArrow(parse, schema)
+    records = dealt_out(lookup_join(texts, firsts, key), *key).mapInArrow(parse, schema)
     # A status that Spark can see spares the parsing to those who ask only for the rejects.
     return records.withColumn("status", F.lit(Status.OK.value))
 
@@ -326,10 +395,12 @@ def _without_damage(scan: DataFrame) -> DataFrame:
     return sound.union(scan.filter(~is_record))
 
 
-def _over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+def _over_all_cores(
+    rows: DataFrame, *keys: str, group_bytes: int = MIN_BYTES_PER_CORE
+) -> DataFrame:
     """Deal out archives or chunks if their scan, split by compressed bytes, leaves cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if stored_bytes(rows) >= cores * MIN_BYTES_PER_CORE:
+    if stored_bytes(rows) >= cores * group_bytes:
         return rows
     return rows.repartition(cores, *keys)
 

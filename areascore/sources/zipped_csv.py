@@ -28,9 +28,9 @@ MAX_FIELD_LENGTH = 2**31 - 1
 CLOSED_TEXT = re.compile(r'(?:[^"]++|(?<=[^,\r\n])"|"(?:[^"]++|"")*+")*+')
 
 
-def decoded(stream: IO[bytes]) -> IO[str]:
+def decoded(stream: IO[bytes], encoding: str = "utf-8-sig") -> IO[str]:
     """A member's text, with its line ends as they are."""
-    return io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
+    return io.TextIOWrapper(stream, encoding=encoding, errors="replace", newline="")
 
 
 def csv_records(text: IO[str]) -> Iterator[list[str]]:
@@ -59,14 +59,19 @@ class NamedColumns(DivisibleReader):
     member_pattern: str
     headers: Sequence[str]
 
-    def cut(self, archive: zipfile.ZipFile) -> tuple[list[str], Iterator[str]]:
+    def member(self, archive: zipfile.ZipFile) -> zipfile.ZipInfo:
         pattern = self.member_pattern
-        member = first_member(archive, lambda name: fnmatchcase(name, pattern), pattern)
-        text = decoded(archive.open(member))
+        return first_member(archive, lambda name: fnmatchcase(name, pattern), pattern)
+
+    def cut(self, archive: zipfile.ZipFile) -> tuple[list[str], Iterator[str]]:
+        text = decoded(archive.open(self.member(archive)))
         header = next(csv_records(text), [])
         self._places(header)
         return header, record_chunks(text)
 
+    def cut_records(self, records: IO[bytes]) -> Iterator[str]:
+        return record_chunks(decoded(records, "utf-8"))
+
     def parse(self, header: list[str], text: str) -> Columns:
         return split_records(text, len(header), self._places(header))
 
